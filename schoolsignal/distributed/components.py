@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.functions.columns import derive, named
-from schoolsignal.sources.scratch import materialize, materialize_and_test
+from schoolsignal.sources.scratch import materialize
 
 
 def links_by_shared_value(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -31,7 +31,8 @@ def with_cluster_id(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     ordered = links.where("a <> b").select(*named(high="greatest(a, b)", low="least(a, b)"))
     edges, moving = materialize(ordered.distinct()), True
     while moving:
-        edges, moving = materialize_and_test(_small_star(_large_star(edges)), "moved")
+        edges = materialize(_small_star(_large_star(edges)))
+        moving = not edges.where("moved").isEmpty()
     roots = edges.select(*named(**{node: "high"}, cluster_id="low"))
     return derive(enrich(rows, roots, node), cluster_id=f"coalesce(cluster_id, {node})")
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from schoolsignal.distributed.joins import enrich
 from schoolsignal.functions.columns import derive, named, over, quoted
+from schoolsignal.sources.scratch import materialize
 
+Wanted = Mapping[str, tuple[str, float]]
+
+SMALL_GROUP_ROWS = 50_000
 # Bins grow with the magnitude of their values and span about a thousandth of it.
 _BIN = "rint(signum(value) * log1p(abs(value)) * 1024)"
 
@@ -15,11 +20,29 @@ _BIN = "rint(signum(value) * log1p(abs(value)) * 1024)"
 def exact_percentiles(df: DataFrame, keys: Sequence[str], **wanted: tuple[str, float]) -> DataFrame:
     """Percentiles per group, interpolated linearly: ``median_speed=("speed", 0.5)``.
 
-    Spark's own ``percentile`` holds a group's distinct values in the memory of one task. Here a
-    histogram of each group shows which narrow bins hold the wanted positions, and only those bins
-    are sorted. Null values are skipped, null keys are groups, and a group without any value has
-    no row.
+    Spark's own ``percentile`` holds a group's values in the memory of one task, so it is used
+    only for groups that a count has shown to be small. ``df`` is read more than once and should be
+    cheap to read. Null values are skipped, null keys are groups, and a group without any value
+    has no row.
     """
+    rows = df.where(" OR ".join(f"{column} IS NOT NULL" for column, _ in wanted.values()))
+    large = rows.groupBy(*keys).count().where(f"count > {SMALL_GROUP_ROWS}")
+    if large.isEmpty():
+        return _in_memory(rows, keys, wanted)
+    large = materialize(large)
+    in_small, in_large = (
+        enrich(rows, large, keys, how, null_safe=True) for how in ("left_anti", "left_semi")
+    )
+    return _in_memory(in_small, keys, wanted).union(_by_histogram(in_large, keys, wanted))
+
+
+def _in_memory(df: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
+    figures = {name: f"percentile({column}, {p}D)" for name, (column, p) in wanted.items()}
+    return df.groupBy(*keys).agg(*named(**figures))
+
+
+def _by_histogram(df: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
+    """A histogram shows which narrow bins hold the wanted positions; only those are sorted."""
     columns = sorted({column for column, _ in wanted.values()})
     fractions = sorted({fraction for _, fraction in wanted.values()})
     stacked = ", ".join(f"{quoted(column)}, double({column})" for column in columns)

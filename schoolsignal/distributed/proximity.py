@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.functions.columns import derive, named
-from schoolsignal.sources.scratch import materialize, materialize_and_test
+from schoolsignal.sources.scratch import materialize
 
 EARTH_RADIUS_METRES = 6_371_000
 AXES = ("x", "y", "z")
@@ -46,10 +46,10 @@ def links_within(places: DataFrame, node: str, scope: str, metres: float) -> Dat
     links = members.select(*named(a="node", b="part"))
     pairs = _neighbouring_cubes(cubes)
     while True:
-        pairs, undecided = materialize_and_test(_judged(pairs, reach), "NOT linked")
+        pairs = materialize(_judged(pairs, reach))
         found = pairs.where("linked").select("a", "b").distinct()
         links = links.unionByName(found)
-        if not undecided:
+        if pairs.where("NOT linked").isEmpty():
             return links
         pairs = pairs.where("NOT linked").join(found, ["a", "b"], "left_anti")
         members, pairs = _split(members, pairs)

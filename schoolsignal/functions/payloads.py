@@ -1,58 +1,63 @@
-"""Typed fields out of the JSON that devices send.
+"""Reading the JSON that devices send.
 
-A payload is parsed once into a variant, and every field is then read on its own, so a value of
-the wrong kind costs that field only. Nothing here raises on bad input.
+A text that is not exactly one complete JSON value gives nothing, a value of the wrong kind costs
+that field only, and nothing here raises on bad input.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from schoolsignal.functions.columns import derive
+
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# Spark's parsers stop after the first value and ignore what follows it. A text is therefore
+# parsed with a marker behind it, which is only found in its place if the text was one value.
+_END = "end of payload"
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'error')"""
+
 
-def parsed(text: str) -> str:
-    """The variant for a text that is exactly one complete JSON value, otherwise null.
+def with_parsed(df: DataFrame, **payloads: tuple[str, str]) -> DataFrame:
+    """Add parsed payloads, each given as ``name=(text column, schema)`` with text leaves.
 
-    The parser stops after the first value. Counting the text's values as the head of an array
-    catches whatever follows.
+    A payload of the expected shape is parsed once. The few others go through ``value_at``, which
+    costs twice as much but keeps every part that does fit.
     """
-    return f"IF(json_array_length(concat('[', {text}, ',0]')) = 2, try_parse_json({text}), NULL)"
+    attempts, results = {}, {}
+    for name, (text, schema) in payloads.items():
+        marked = f"""concat('{{"body":[', {text}, '],"mark":"{_END}"}}')"""
+        envelope = f"body array<{schema}>, mark string, error string"
+        attempts[name] = f"from_json({marked}, '{envelope}', {_STRICT})"
+        as_expected = f"{name}.error IS NULL AND {name}.mark = '{_END}' AND size({name}.body) = 1"
+        results[name] = f"IF({as_expected}, {name}.body[0], {value_at(text, '$', schema)})"
+    return derive(derive(df, **attempts), **results)
 
 
-def is_malformed(text: str) -> str:
-    """True for a text that is present but not one complete JSON value."""
-    return f"({text} IS NOT NULL AND {parsed(text)} IS NULL)"
+def is_json(text: str) -> str:
+    """True for a text that is exactly one complete JSON value, otherwise false."""
+    marked = f"""try_parse_json(concat('[', {text}, ',"{_END}"]'))"""
+    return f"(try_variant_get({marked}, '$[1]', 'string') <=> '{_END}')"
 
 
-def field(payload: str, path: str, sql_type: str = "variant") -> str:
-    """The value at a JSON path, converted by Spark's own lenient rules."""
-    return f"try_variant_get({payload}, '{path}', '{sql_type}')"
+def is_malformed(text: str) -> str:
+    """True for a text that is present but not JSON, an empty one included."""
+    return f"({text} IS NOT NULL AND NOT {is_json(text)})"
 
 
-def text_field(payload: str, path: str) -> str:
-    """A scalar as text; null for an object or array."""
-    kind = f"left(schema_of_variant({field(payload, path)}), 6)"
-    return f"IF({kind} IN ('OBJECT', 'ARRAY<'), NULL, {field(payload, path, 'string')})"
+def value_at(text: str, path: str, sql_type: str) -> str:
+    """The value at a path. As a ``variant``, a JSON null differs from a missing key."""
+    value = f"try_variant_get(try_parse_json({text}), '{path}', '{sql_type}')"
+    return f"IF({is_json(text)}, {value}, NULL)"
 
 
-def integer_field(payload: str, path: str, sql_type: str = "bigint") -> str:
+def as_integer(leaf: str, sql_type: str = "bigint") -> str:
     """Digits with an optional sign, quoted or not; null for anything else, such as 72.2."""
-    digits = f"regexp_extract({field(payload, path, 'string')}, r'{INTEGER_PATTERN}', 0)"
-    return f"""CASE schema_of_variant({field(payload, path)})
-        WHEN 'BIGINT' THEN {field(payload, path, sql_type)}
-        WHEN 'STRING' THEN try_cast({digits} AS {sql_type}) END"""
+    return f"try_cast(regexp_extract({leaf}, r'{INTEGER_PATTERN}', 0) AS {sql_type})"
 
 
-def number_field(payload: str, path: str, sql_type: str = "double") -> str:
+def as_number(leaf: str, sql_type: str = "double") -> str:
     """A number, quoted or not; null for words, "NaN" and booleans included."""
-    digits = f"regexp_extract({field(payload, path, 'string')}, r'{NUMBER_PATTERN}', 0)"
-    return f"try_cast({digits} AS {sql_type})"
-
-
-def json_field(payload: str, path: str) -> str:
-    """Any value as JSON text: null when the key is absent, the text ``null`` for a JSON null.
-
-    Written as a branch so that a consumer who only asks whether it is null renders no text.
-    """
-    value = field(payload, path)
-    return f"IF({value} IS NULL, NULL, coalesce(to_json({value}), 'null'))"
+    return f"IF({leaf} RLIKE r'{NUMBER_PATTERN}', try_cast({leaf} AS {sql_type}), NULL)"

@@ -57,7 +57,7 @@ def _features(school_master: DataFrame, folds: int) -> DataFrame:
             **numbers,
         ),
     )
-    hasher = FeatureHasher(inputCols=list(CATEGORIES), outputCol="kinds", numFeatures=CATEGORY_SLOTS)
+    hasher = FeatureHasher(inputCols=[*CATEGORIES], outputCol="kinds", numFeatures=CATEGORY_SLOTS)
     assembler = VectorAssembler(inputCols=["kinds", *numbers], outputCol="features")
     assembled = assembler.transform(hasher.transform(cleaned))
     return assembled.select("school_uid", "fold", "label", "features")

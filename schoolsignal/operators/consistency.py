@@ -6,7 +6,6 @@ times quality (how close those days came to the daily target).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame

@@ -79,7 +79,8 @@ def provider_coverage(qos: DataFrame) -> DataFrame:
     schools = qos.groupBy("iso3_code", "provider", "school_uid").agg(
         *named(since="min(report_date)")
     )
-    levels = schools.groupingSets([["iso3_code", "provider"], ["iso3_code"]], "iso3_code", "provider")
+    feed = ["iso3_code", "provider"]
+    levels = schools.groupingSets([feed, ["iso3_code"]], *feed)
     return levels.agg(
         *named(
             is_total="grouping(provider) = 1",
@@ -211,7 +212,7 @@ def connectivity_rollup(school_adoption: DataFrame) -> DataFrame:
 
 def _mapped(schools: DataFrame, countries: DataFrame) -> DataFrame:
     """The live registry rows with ``country``, and ``has_country`` where the country is known."""
-    names = countries.selectExpr("id AS country_id", "country_name AS country", "true AS has_country")
+    names = countries.select(*named(country_id="id", country="country_name", has_country="true"))
     return enrich(schools.where("deleted IS NULL"), names, "country_id")
 
 

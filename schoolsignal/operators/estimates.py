@@ -36,7 +36,7 @@ def top_networks(tests: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def distinct_pings(pings: DataFrame, live_schools: DataFrame) -> DataFrame:
-    """Per country and UTC day: the rows received, and the distinct checks and devices, estimated."""
+    """Per country and UTC day: the rows received and the estimated distinct checks and devices."""
     codes = live_schools.select("school_uid", "iso3_code")
     return (
         enrich(pings.where(present("checked_at")), codes, "school_uid", salt=True)

@@ -1,67 +1,84 @@
-"""Flattening the JSON payloads of a raw speed test into typed columns."""
+"""Flattening the JSON payloads of a raw speed test into typed columns.
+
+Spark does not parse a payload whose fields no later step uses.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from schoolsignal.functions.columns import derive
-from schoolsignal.functions.payloads import (
-    integer_field,
-    json_field,
-    number_field,
-    parsed,
-    text_field,
-)
-
-# Where the test client reports each direction: S2C is the download, C2S the upload. It writes
-# either one dotted key or nested keys, and the loss counters are read from the nested form only.
-DOWNLOAD = '$["NDTResult.S2C"]'
-UPLOAD = '$["NDTResult.C2S"]'
-NESTED_DOWNLOAD = "$.NDTResult.S2C"
-ELAPSED = "LastClientMeasurement.ElapsedTime"
-SNAPSHOT = "LastServerMeasurement"
-TCP = f"{SNAPSHOT}.TCPInfo"
+from schoolsignal.functions.payloads import as_integer, as_number, value_at, with_parsed
+
+SERVER_INFO = "struct<City string>"
+CLIENT_INFO = "struct<ISP string, ASN string, IP string, Country string>"
+WIFI_CONNECTIONS = """array<struct<ssid string, model string, quality string, signalLevel string,
+    txRate string, channel string, frequency string>>"""
+
+# S2C is the download and C2S the upload. The test client writes either one dotted key for each
+# or nested keys. Loss counters are read from the nested form, all else from the dotted one.
+_DIRECTION = """struct<LastClientMeasurement struct<ElapsedTime string>,
+    LastServerMeasurement struct<TCPInfo struct<BytesAcked string>>>"""
+RESULTS = f"""struct<`NDTResult.S2C` {_DIRECTION}, `NDTResult.C2S` {_DIRECTION},
+    NDTResult struct<S2C struct<LastServerMeasurement struct<
+        TCPInfo struct<Lost string, BytesRetrans string, BytesSent string>>>>>"""
+_DOWNLOAD, _UPLOAD = "_results.`NDTResult.S2C`", "_results.`NDTResult.C2S`"
+_LOSS = "_results.NDTResult.S2C.LastServerMeasurement.TCPInfo"
+
+
+def _snapshot(key: str) -> str:
+    """A direction's final snapshot as JSON text: null if absent, the text ``null`` if JSON null.
+
+    The inner ``coalesce`` tells Spark that the text is never null, so that a consumer who only
+    asks whether there is a snapshot has none rendered.
+    """
+    direction = f"_results.`{key}`"
+    is_object = f"{direction}.LastServerMeasurement IS NOT NULL"
+    as_sent = f"""get_json_object(results, "$['{key}'].LastServerMeasurement")"""
+    other = value_at("results", f'$["{key}"].LastServerMeasurement', "variant")
+    is_present = f"{is_object} OR ({direction} IS NOT NULL AND {other} IS NOT NULL)"
+    return f"IF({is_present}, coalesce(IF({is_object}, {as_sent}, to_json({other})), 'null'), NULL)"
+
 
 NETWORK_FIELDS = {
-    "server_location": text_field("_server", "$.City"),
-    "detected_isp_raw": text_field("_client", "$.ISP"),
-    "detected_isp_asn": text_field("_client", "$.ASN"),
-    "detected_isp_ip_address": text_field("_client", "$.IP"),
-    "client_country": text_field("_client", "$.Country"),
-    "detected_wifi_ssid": text_field("_wifi", "$[0].ssid"),
-    "detected_wifi_model": text_field("_wifi", "$[0].model"),
-    "detected_wifi_quality": integer_field("_wifi", "$[0].quality", "int"),
-    "detected_wifi_signal": number_field("_wifi", "$[0].signalLevel", "decimal(10, 2)"),
-    "detected_wifi_tx_rate": integer_field("_wifi", "$[0].txRate", "int"),
-    "detected_wifi_channel": integer_field("_wifi", "$[0].channel", "int"),
-    "detected_wifi_frequency": integer_field("_wifi", "$[0].frequency", "int"),
+    "server_location": "_server.City",
+    "detected_isp_raw": "_client.ISP",
+    "detected_isp_asn": "_client.ASN",
+    "detected_isp_ip_address": "_client.IP",
+    "client_country": "_client.Country",
+    "detected_wifi_ssid": "get(_wifi, 0).ssid",
+    "detected_wifi_model": "get(_wifi, 0).model",
+    "detected_wifi_quality": as_integer("get(_wifi, 0).quality", "int"),
+    "detected_wifi_signal": as_number("get(_wifi, 0).signalLevel", "decimal(10, 2)"),
+    "detected_wifi_tx_rate": as_integer("get(_wifi, 0).txRate", "int"),
+    "detected_wifi_channel": as_integer("get(_wifi, 0).channel", "int"),
+    "detected_wifi_frequency": as_integer("get(_wifi, 0).frequency", "int"),
 }
 
 TRANSFER_FIELDS = {
-    "s2c_lost": integer_field("_results", f"{NESTED_DOWNLOAD}.{TCP}.Lost", "int"),
-    "s2c_bytes_retrans": integer_field("_results", f"{NESTED_DOWNLOAD}.{TCP}.BytesRetrans"),
-    "s2c_bytes_sent": integer_field("_results", f"{NESTED_DOWNLOAD}.{TCP}.BytesSent"),
-    "s2c_elapsed_time": number_field("_results", f"{DOWNLOAD}.{ELAPSED}"),
-    "c2s_elapsed_time": number_field("_results", f"{UPLOAD}.{ELAPSED}"),
-    "s2c_bytes_acked": integer_field("_results", f"{DOWNLOAD}.{TCP}.BytesAcked"),
-    "c2s_bytes_acked": integer_field("_results", f"{UPLOAD}.{TCP}.BytesAcked"),
-    "s2c_final_snapshot": json_field("_results", f"{DOWNLOAD}.{SNAPSHOT}"),
-    "c2s_final_snapshot": json_field("_results", f"{UPLOAD}.{SNAPSHOT}"),
+    "s2c_lost": as_integer(f"{_LOSS}.Lost", "int"),
+    "s2c_bytes_retrans": as_integer(f"{_LOSS}.BytesRetrans"),
+    "s2c_bytes_sent": as_integer(f"{_LOSS}.BytesSent"),
+    "s2c_elapsed_time": as_number(f"{_DOWNLOAD}.LastClientMeasurement.ElapsedTime"),
+    "c2s_elapsed_time": as_number(f"{_UPLOAD}.LastClientMeasurement.ElapsedTime"),
+    "s2c_bytes_acked": as_integer(f"{_DOWNLOAD}.LastServerMeasurement.TCPInfo.BytesAcked"),
+    "c2s_bytes_acked": as_integer(f"{_UPLOAD}.LastServerMeasurement.TCPInfo.BytesAcked"),
+    "s2c_final_snapshot": _snapshot("NDTResult.S2C"),
+    "c2s_final_snapshot": _snapshot("NDTResult.C2S"),
 }
 
 
 def with_network_fields(measurements: DataFrame) -> DataFrame:
     """Add the test server, the internet provider and the Wi-Fi network that was in use."""
-    payloads = {"_server": "server_info", "_client": "client_info", "_wifi": "wifi_connections"}
-    return _flatten(measurements, payloads, NETWORK_FIELDS)
+    payloads = {
+        "_server": ("server_info", SERVER_INFO),
+        "_client": ("client_info", CLIENT_INFO),
+        "_wifi": ("wifi_connections", WIFI_CONNECTIONS),
+    }
+    return derive(with_parsed(measurements, **payloads), **NETWORK_FIELDS).drop(*payloads)
 
 
 def with_transfer_fields(measurements: DataFrame) -> DataFrame:
     """Add each direction's duration, bytes and final server snapshot, and the loss counters."""
-    return _flatten(measurements, {"_results": "results"}, TRANSFER_FIELDS)
-
-
-def _flatten(df: DataFrame, payloads: dict[str, str], fields: dict[str, str]) -> DataFrame:
-    """Parse each payload once. Spark skips those whose fields no later step uses."""
-    variants = derive(df, **{name: parsed(column) for name, column in payloads.items()})
-    return derive(variants, **fields).drop(*payloads)
+    parsed = with_parsed(measurements, _results=("results", RESULTS))
+    return derive(parsed, **TRANSFER_FIELDS).drop("_results")

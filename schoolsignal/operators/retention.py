@@ -59,9 +59,9 @@ def cohort_retention(
     sizes = members.groupBy(*cohort).agg(*named(cohort_schools="count(*)"))
     grid = derive(sizes, months_since=f"explode(sequence(0, {age}))")
 
-    active_months = app_tests.select("school_uid", *named(month=month_start("test_date"))).distinct()
+    months = app_tests.select("school_uid", *named(month=month_start("test_date"))).distinct()
     active = (
-        members.join(active_months, "school_uid")
+        members.join(months, "school_uid")
         .groupBy(*cohort, *named(months_since="int(months_between(month, cohort_month))"))
         .agg(*named(active_schools="count(*)"))
     )

@@ -12,7 +12,7 @@ from schoolsignal.distributed.ranking import first_per_key
 from schoolsignal.functions.columns import derive, named, one_of, present
 from schoolsignal.functions.dates import is_weekday, wall_clock
 from schoolsignal.functions.numbers import gigabytes, megabits
-from schoolsignal.functions.payloads import field, parsed
+from schoolsignal.functions.payloads import value_at
 from schoolsignal.operators.payload_fields import (
     NETWORK_FIELDS,
     TRANSFER_FIELDS,
@@ -92,15 +92,23 @@ def normalise(
     The columns of ``MATCH_KEY`` and the school's ``zone_name`` follow, so that the tests can be
     matched again when the registry changes.
     """
-    matched = match_schools(raw_tests(measurements, sources), school_lookup, sources)
-    flattened = with_transfer_fields(with_network_fields(with_local_time(matched)))
+    located = located_tests(measurements, school_lookup, sources)
+    flattened = with_transfer_fields(with_network_fields(located))
     return flattened.selectExpr(*NORMALISED_COLUMNS, *MATCH_KEY[1:], "zone_name")
 
 
+def located_tests(
+    measurements: DataFrame, school_lookup: DataFrame, sources: Sequence[str] = (APP,)
+) -> DataFrame:
+    """``raw_tests`` with their school and local time, for work that needs no payload field."""
+    return with_local_time(match_schools(raw_tests(measurements, sources), school_lookup, sources))
+
+
 def raw_tests(measurements: DataFrame, sources: Sequence[str] = (APP,)) -> DataFrame:
     """Raw tests under the reports' column names and units, before any school is looked up."""
-    from_app = f"test_source = '{APP}'"
-    client_country = field(parsed("client_info"), "$.Country", "string")
+    # A constant lets Spark see that app tests alone need no payload to find their school.
+    from_app = f"test_source = '{APP}'" if SERVER_SIDE in sources else "true"
+    client_country = value_at("client_info", "$.Country", "string")
     return derive(
         measurements.where(one_of("test_source", sources)),
         measurement_id="id",

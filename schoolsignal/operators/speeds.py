@@ -9,7 +9,7 @@ from schoolsignal.distributed.percentiles import exact_percentiles
 from schoolsignal.functions.columns import derive, named, over, present, where_computed
 from schoolsignal.functions.dates import week_start
 from schoolsignal.functions.numbers import hundredths
-from schoolsignal.functions.payloads import integer_field
+from schoolsignal.functions.payloads import as_integer
 from schoolsignal.operators.benchmarks import benchmark_or_default, speed_class
 from schoolsignal.operators.speed_tests import ON_A_SCHOOL_DAY
 from schoolsignal.operators.validity import valid_tests
@@ -55,15 +55,16 @@ def isp_scorecard(tests: DataFrame) -> DataFrame:
     """
     keys = ["iso3_code", "isp_asn"]
     valid = valid_tests(tests.where(present("iso3_code")), present("isp_asn"))
+    counters = "TCPInfo struct<BytesRetrans string, BytesSent string>"
     taken = materialize(
-        derive(valid, snapshot="try_parse_json(s2c_final_snapshot)").select(
+        derive(valid, tcp=f"from_json(s2c_final_snapshot, '{counters}').TCPInfo").select(
             *keys,
             "school_uid",
             "isp_name",
             *named(
                 speed=hundredths("download_speed"),
-                resent=integer_field("snapshot", "$.TCPInfo.BytesRetrans"),
-                sent=integer_field("snapshot", "$.TCPInfo.BytesSent"),
+                resent=as_integer("tcp.BytesRetrans"),
+                sent=as_integer("tcp.BytesSent"),
             ),
         )
     )

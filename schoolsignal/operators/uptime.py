@@ -75,8 +75,8 @@ def with_hourly_rates(totals: DataFrame) -> DataFrame:
 def describe_hours(totals: DataFrame, school_lookup: DataFrame) -> DataFrame:
     """Turn ``hourly_totals`` into report rows. Names are attached last, to keep shuffles narrow."""
     school = ("school_id_govt", "school_name", "country", "admin1", "admin2")
-    hours = enrich(with_hourly_rates(totals), school_lookup.select("school_uid", *school), "school_uid")
-    return hours.select(
+    names = school_lookup.select("school_uid", *school)
+    return enrich(with_hourly_rates(totals), names, "school_uid").select(
         *HOUR_KEY,
         *named(
             local_date="date(local_date_hour)",

@@ -46,7 +46,7 @@ class Limits:
         """The checks, in the order in which reasons are listed."""
         size, shortest, longest = self.min_bytes, self.min_seconds, self.max_seconds
         return (
-            Check("is_complete", "final_snapshot IS NULL", "test incomplete"),
+            Check("is_complete", "unfinished", "test incomplete"),
             Check("is_small", f"bytes_acked < {size}", "insufficient data", f" (<{size} bytes)"),
             Check("is_short", f"elapsed_time < {shortest}", "test too short", f" (<{shortest}s)"),
             Check("is_long", f"elapsed_time > {longest}", "test too long", f" (>{longest}s)"),
@@ -81,7 +81,7 @@ def with_verdicts(tests: DataFrame, limits: Limits = LIMITS) -> DataFrame:
         )
     columns["pass_fail_overall"] = _verdict(checks, *DIRECTIONS)
     columns["reasons_failed_overall"] = _listing(map(_phrase_with_directions, checks))
-    return derive(tests, **columns)
+    return derive(_with_unfinished(tests), **columns).drop(*(f"{d}_unfinished" for d in DIRECTIONS))
 
 
 def valid_tests(tests: DataFrame, condition: str = "true", limits: Limits = LIMITS) -> DataFrame:
@@ -90,13 +90,14 @@ def valid_tests(tests: DataFrame, condition: str = "true", limits: Limits = LIMI
     Give conditions on payload fields here rather than in a later filter; see ``where_computed``.
     """
     failed = " OR ".join(check.fails(*DIRECTIONS) for check in limits.checks())
-    return where_computed(tests.where("download_speed >= 0"), f"NOT ({failed}) AND {condition}")
+    measured = _with_unfinished(tests).where("download_speed >= 0")
+    return where_computed(measured, f"NOT ({failed}) AND {condition}")
 
 
 def failure_rates(tests: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """How many tests fail, and which checks, per country, source and app version."""
     incomplete, small, short, long = (check.fails(*DIRECTIONS) for check in limits.checks())
-    flags = tests.select(
+    flags = _with_unfinished(tests).select(
         "iso3_code",
         "rt_source",
         "app_version",
@@ -121,6 +122,11 @@ def failure_rates(tests: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     )
 
 
+def _with_unfinished(tests: DataFrame) -> DataFrame:
+    """Mark missing snapshots in a step of its own, which spares Spark rendering their text."""
+    return derive(tests, **{f"{d}_unfinished": f"{d}_final_snapshot IS NULL" for d in DIRECTIONS})
+
+
 def _verdict(checks: Iterable[Check], *directions: str) -> str:
     return f"IF({' OR '.join(check.fails(*directions) for check in checks)}, 'fail', 'pass')"
 

@@ -61,6 +61,11 @@ STEPS = {
     "app_tests": Definition(
         speed_tests.raw_tests, ("measurements",), stands_in_for="app_measurements"
     ),
+    "located_app_tests": Definition(
+        speed_tests.located_tests,
+        ("measurements", "school_lookup"),
+        stands_in_for="app_measurements",
+    ),
     "tests": Definition(
         speed_tests.speed_tests,
         ("measurements", "school_lookup"),
@@ -75,7 +80,7 @@ STEPS = {
         uptime.ping_daily_uptime, ("pings", "registry_zones"), ("ping_start",)
     ),
     "device_daily_speed": Definition(
-        uptime.device_daily_speed, ("app_measurements",), ("ping_start",)
+        uptime.device_daily_speed, ("located_app_tests",), ("ping_start",)
     ),
     "device_activity": Definition(adoption.device_activity, ("tests",), ("run_date",)),
     "connectivity_shares": Definition(
@@ -136,7 +141,7 @@ REPORTING_TABLES = {
     ),
     "consistency_history": Definition(
         consistency.consistency_history,
-        ("app_measurements",),
+        ("located_app_tests",),
         ("first_snapshot", "run_date", "daily_target"),
         partition_by="snapshot_date",
     ),

@@ -9,6 +9,7 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
+from schoolsignal.distributed.joins import source_bytes
 from schoolsignal.parallel import in_parallel
 from schoolsignal.plans.datasets import Datasets
 from schoolsignal.plans.definitions import (
@@ -19,11 +20,14 @@ from schoolsignal.plans.definitions import (
 )
 from schoolsignal.settings import DEFAULTS, Settings
 from schoolsignal.sources.files import Folder
-from schoolsignal.sources.scratch import scratch_path
+from schoolsignal.sources.scratch import scratch_path, scratch_scope
 from schoolsignal.sources.tables import Notes, Table
 
 log = logging.getLogger(__name__)
 
+# Below this much input, a folder per test date would hold files of a megabyte or less.
+DAILY_FOLDERS_FROM_BYTES = 2**30
+
 
 def stored_table(spark: SparkSession, output_dir: str, name: str) -> Table:
     """Where ``name`` is kept in an output folder."""
@@ -128,7 +132,11 @@ def _refresh(
 def _store(data: Datasets, output_dir: str, name: str, notes: Notes | None = None) -> None:
     """Companions go first, so that a finished table implies finished companions."""
     for part in (*REPORTING_TABLES[name].companions, name):
-        stored_table(data.spark, output_dir, part).replace(data[part], notes)
+        table = stored_table(data.spark, output_dir, part)
+        with scratch_scope(data.spark):
+            rows = data[part]
+            small = source_bytes(rows) < DAILY_FOLDERS_FROM_BYTES
+            table.replace(rows, notes, by_month=small and table.partition_by == "test_date")
 
 
 def _with_upstream(tables: Iterable[str]) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from schoolsignal.functions.dates import require_monday
 from schoolsignal.operators.consistency import next_snapshot
+from schoolsignal.sources.scratch import scratch_scope
 from schoolsignal.sources.tables import Table
 
 
@@ -25,5 +26,6 @@ def append_snapshot(
         return False
     if stored and monday.isoformat() < max(stored):
         raise ValueError(f"The history already reaches {max(stored)}, so {monday} cannot be added")
-    history.append(next_snapshot(app_measurements, history.read(), monday, daily_target))
+    with scratch_scope(history.spark):
+        history.append(next_snapshot(app_measurements, history.read(), monday, daily_target))
     return True

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from schoolsignal.operators.speed_tests import (
     with_admin_areas,
     with_local_time,
 )
-from schoolsignal.sources.scratch import materialize
+from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table, partition_values
 
 # The table keeps how each test named its school, so that it can be matched again later.
@@ -47,23 +47,13 @@ def merge_delivery(
     def rematch(tests: DataFrame) -> DataFrame:
         return with_admin_areas(match_schools(tests, school_lookup), school_master)
 
-    delivered, stored = materialize(delivered), table.read()
-    delivered_dates = partition_values(delivered, "test_date")
-    changes = describe_changes(table.read(delivered_dates), delivered, STORED_COLUMNS)
-    fresh = materialize(changes.where("change_type <> 'unchanged'").drop("change_type"))
-    superseded = stored.join(fresh, "measurement_id", "left_semi")
-
-    # The registry is consulted once per school and date, not once per stored test.
-    registered = f"struct({', '.join(FROM_REGISTRY)})"
-    matches = stored.select("test_date", *MATCH_KEY, *named(stored_as=registered)).distinct()
-    outdated = rematch(matches).where(f"stored_as <> {registered}")
-
-    touched = (rows.select("test_date") for rows in (fresh, superseded, outdated))
-    dates = partition_values(reduce(DataFrame.union, touched), "test_date")
-    if dates:
-        kept = table.read(dates).join(fresh, "measurement_id", "left_anti")
-        corrected = with_local_time(rematch(kept)).selectExpr(*STORED_COLUMNS)
-        table.replace_partitions(dates, corrected.unionByName(fresh))
+    with scratch_scope(table.spark):
+        fresh = materialize(_new_or_changed(table, materialize(delivered)))
+        dates = _dates_to_rewrite(table.read(), fresh, rematch)
+        if dates:
+            kept = table.read(dates).join(fresh, "measurement_id", "left_anti")
+            corrected = with_local_time(rematch(kept)).selectExpr(*STORED_COLUMNS)
+            table.replace_partitions(dates, corrected.unionByName(fresh))
     return dates
 
 
@@ -77,3 +67,24 @@ def describe_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]
     change = f"IF(earlier IS NULL, 'inserted', IF(earlier = {content}, 'unchanged', 'updated'))"
     compared = derive(after.join(earlier, "measurement_id", "left"), change_type=change)
     return compared.selectExpr("measurement_id", "change_type", *columns[1:])
+
+
+def _new_or_changed(table: Table, delivered: DataFrame) -> DataFrame:
+    same_dates = table.read(partition_values(delivered, "test_date"))
+    changes = describe_changes(same_dates, delivered, STORED_COLUMNS)
+    return changes.where("change_type <> 'unchanged'").drop("change_type")
+
+
+def _dates_to_rewrite(
+    stored: DataFrame, fresh: DataFrame, rematch: Callable[[DataFrame], DataFrame]
+) -> list[str | None]:
+    """The dates that gain a test, lose one to another date, or hold one whose school changed.
+
+    Only key columns are scanned, and the registry is consulted once per school and date.
+    """
+    superseded = stored.join(fresh, "measurement_id", "left_semi")
+    registered = f"struct({', '.join(FROM_REGISTRY)})"
+    matches = stored.select("test_date", *MATCH_KEY, *named(stored_as=registered)).distinct()
+    outdated = rematch(matches).where(f"stored_as <> {registered}")
+    touched = (rows.select("test_date") for rows in (fresh, superseded, outdated))
+    return partition_values(reduce(DataFrame.union, touched), "test_date")

@@ -17,7 +17,7 @@ from schoolsignal.operators.uptime import (
     ping_hourly,
     with_local_hour,
 )
-from schoolsignal.sources.scratch import materialize
+from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table, partition_values
 
 
@@ -57,14 +57,14 @@ def roll_hourly_forward(
     changed = pings.where(f"checked_at >= {midnight(bounds[0])}").where(
         f"checked_at < {midnight(bounds[1])} OR {unprocessed}"
     )
-    touched = materialize(with_local_hour(changed, school_lookup).select(*HOUR_KEY).distinct())
-    dates = partition_values(derive(touched, local_date="date(local_date_hour)"), "local_date")
-
-    current = with_local_hour(pings.where(f"checked_at >= {midnight(since)}"), school_lookup)
-    recounted = hourly_totals(enrich(current, touched, HOUR_KEY, "left_semi", null_safe=True))
-    untouched = enrich(table.read(dates), touched, HOUR_KEY, "left_anti", null_safe=True)
-    rows = untouched.unionByName(describe_hours(recounted, school_lookup))
-    table.replace_partitions(dates, rows, progress)
+    with scratch_scope(table.spark):
+        touched = materialize(with_local_hour(changed, school_lookup).select(*HOUR_KEY).distinct())
+        dates = partition_values(touched, "date(local_date_hour)")
+        current = with_local_hour(pings.where(f"checked_at >= {midnight(since)}"), school_lookup)
+        recounted = hourly_totals(enrich(current, touched, HOUR_KEY, "left_semi", null_safe=True))
+        untouched = enrich(table.read(dates), touched, HOUR_KEY, "left_anti", null_safe=True)
+        rows = untouched.unionByName(describe_hours(recounted, school_lookup))
+        table.replace_partitions(dates, rows, progress)
 
 
 def store_daily_uptime(
@@ -92,6 +92,6 @@ def _stamped_uptime(pings: DataFrame, schools: DataFrame, start: date, run: int)
 
 
 def _received(pings: DataFrame, run_date: date) -> str:
-    """The latest receipt before the run date, so neither a lagging feed nor a bad clock skips any."""
+    """The last receipt before the run date, which a lagging feed or a bad clock cannot outrun."""
     latest = "string(coalesce(max(created_at), TIMESTAMP '0001-01-01'))"
     return pings.where(f"created_at < {midnight(run_date)}").agg(*named(at=latest)).first().at

@@ -89,7 +89,7 @@ def version_share_weekly(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How fast each release spreads among the active devices of each country."""
-    tests = Datasets(spark, data_dir)["app_measurements"]
+    tests = Datasets(spark, data_dir)["located_app_tests"]
     return app_versions.version_share_weekly(tests, settings.first_snapshot, settings.run_date)
 
 

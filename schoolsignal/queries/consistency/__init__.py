@@ -43,14 +43,14 @@ def consistency_target_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How schools move between classes when the daily target rises from the legacy 2 tests."""
-    tests = Datasets(spark, data_dir)["app_measurements"]
+    tests = Datasets(spark, data_dir)["located_app_tests"]
     return consistency.target_comparison(
         tests, settings.first_snapshot, settings.run_date, settings.daily_target
     )
 
 
 def _window_metrics(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    tests = Datasets(spark, data_dir)["app_measurements"]
+    tests = Datasets(spark, data_dir)["located_app_tests"]
     return consistency.window_metrics(
         tests, settings.first_snapshot, settings.run_date, settings.daily_target
     )

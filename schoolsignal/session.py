@@ -18,6 +18,8 @@ PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Writing many small date partitions costs time per file, so keep such writes parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # The JVM does not compile longer methods, which the widest projections would otherwise get.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the legacy encoding, this one has statistics that filters can skip files with.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -28,6 +30,8 @@ AT_STARTUP = {
     # Beyond 2,000 partitions Spark averages block sizes, which would hide hot keys from its
     # skew handling.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The tables share many plan fragments, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

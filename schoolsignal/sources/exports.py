@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolsignal.functions.columns import derive, named, one_of
+from schoolsignal.functions.columns import derive, one_of
 from schoolsignal.functions.payloads import is_malformed
-from schoolsignal.parallel import in_parallel
 from schoolsignal.session import configure
 from schoolsignal.sources.schemas import PAYLOAD_COLUMNS, SCHEMAS, TEST_SOURCES, ddl
-from schoolsignal.sources.scratch import materialize_observed
+from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table
 
 COLUMNS = SCHEMAS["measurements"]
@@ -43,20 +42,17 @@ def load_measurement_exports(spark: SparkSession, files: str, lake_dir: str) ->
     reader = configure(spark).read.schema(ddl(COLUMNS | {"raw_line": "string"}))
     lines = reader.json(str(files), columnNameOfCorruptRecord="raw_line")
     reason = " ".join(f"WHEN {rule} THEN '{text}'" for text, rule in REJECT_RULES.items())
-    rows, seen = materialize_observed(
-        derive(lines, reject_reason=f"CASE {reason} END", source_file="_metadata.file_path"),
-        low="coalesce(min(id), 0)",
-        high="coalesce(max(id), 0)",
-    )
-    # Ids rise with arrival, so their range lets the scan skip nearly all stored files.
-    nearby = f"id IS NULL OR id BETWEEN {seen.get('low', 0)} AND {seen.get('high', 0)}"
+    judged = derive(lines, reject_reason=f"CASE {reason} END", source_file="_metadata.file_path")
     loaded, quarantine = export_tables(spark, lake_dir)
-    usable = rows.where("reject_reason IS NULL").select(*COLUMNS, *named(test_date="date(created_at)"))
-    additions = [
-        (loaded, usable, ["id"]),
-        (quarantine, rows.where("reject_reason IS NOT NULL"), [*COLUMNS, "raw_line"]),
-    ]
-    in_parallel(spark, lambda addition: addition[0].append_new(*addition[1:], nearby), additions)
+    with scratch_scope(spark):
+        rows = materialize(judged)
+        # Ids rise with arrival, so their range lets the scan skip nearly all stored files.
+        low, high = rows.selectExpr("nvl(min(id), 0)", "nvl(max(id), 0)").first()
+        nearby = f"id IS NULL OR id BETWEEN {low} AND {high}"
+        usable = rows.where("reject_reason IS NULL").selectExpr(*COLUMNS)
+        loaded.append_new(derive(usable, test_date="date(created_at)"), ["id"], nearby)
+        rejected = rows.where("reject_reason IS NOT NULL")
+        quarantine.append_new(rejected, [*COLUMNS, "raw_line"], nearby)
 
 
 def load_outcomes(spark: SparkSession, lake_dir: str) -> DataFrame:

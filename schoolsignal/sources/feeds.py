@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolsignal.functions.columns import derive, named
-from schoolsignal.parallel import in_parallel
 from schoolsignal.session import configure
 from schoolsignal.sources.schemas import SCHEMAS, ddl
-from schoolsignal.sources.scratch import materialize_observed
+from schoolsignal.sources.scratch import materialize
 from schoolsignal.sources.tables import Table
 
 COLUMNS = SCHEMAS["qos"]
@@ -44,23 +43,19 @@ def load_provider_feeds(spark: SparkSession, deliveries: str, lake_dir: str) ->
     """
     reader = configure(spark).read.schema(ddl(FILE_COLUMNS | {"raw_line": "string"}))
     folder_name = "regexp_extract(_metadata.file_path, '/(?:iso3_code=)?([^/]*)/[^/]*$', 1)"
-    delivered, seen = materialize_observed(
+    delivered = materialize(
         derive(
             reader.options(**CSV_OPTIONS).csv(str(deliveries)),
             iso3_code=f"url_decode(replace({folder_name}, '+', '%2B'))",
             reject_reason=REJECT_REASON,
             source_file="_metadata.file_path",
-        ),
-        since="string(min(report_date))",
+        )
     )
     feed, quarantine = feed_tables(spark, lake_dir)
     usable = delivered.where("reject_reason IS NULL").selectExpr(*COLUMNS)
-    recent = f"report_date >= '{seen['since']}'" if seen.get("since") else "false"
-    additions = [
-        (feed, usable, list(COLUMNS), recent),
-        (quarantine, delivered.where("reject_reason IS NOT NULL"), [*COLUMNS, "raw_line"], "true"),
-    ]
-    in_parallel(spark, lambda addition: addition[0].append_new(*addition[1:]), additions)
+    (since,) = usable.selectExpr("string(min(report_date))").first()
+    feed.append_new(usable, list(COLUMNS), f"report_date >= '{since}'" if since else "false")
+    quarantine.append_new(delivered.where("reject_reason IS NOT NULL"), [*COLUMNS, "raw_line"])
     return _report(delivered, feed.read())
 
 

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``, under the session's configuration."""
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
 class Folder:
-    """A folder, reached through the session's Hadoop configuration."""
+    """A folder that may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path_class(path)
-        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._root = resolve(spark, path)
 
     def exists(self) -> bool:
         """Whether anything lies at the path."""
@@ -22,7 +27,7 @@ class Folder:
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob; none if the folder is missing."""
         matches = self._fs.globStatus(self._child(pattern)) or []
-        return [matches[index].getPath().getName() for index in range(len(matches))]
+        return [status.getPath().getName() for status in matches]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, without fetching the others."""
@@ -48,5 +53,5 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
 
-    def _child(self, name: str):
-        return self._path_class(self._root, name)
+    def _child(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from schoolsignal.functions.columns import named
+from schoolsignal.sources.files import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in this application's folder under the session's checkpoint directory."""
@@ -29,33 +32,32 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, "step")
     df.write.parquet(path)
+    _written_in_scope.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_observed(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, with some small aggregates taken in the same pass; absent without rows."""
-    observation = Observation()
-    written = materialize(df.observe(observation, *named(**aggregates)))
-    return written, observation.get
-
-
-def materialize_and_test(df: DataFrame, condition: str) -> tuple[DataFrame, bool]:
-    """``materialize``, and whether any row meets ``condition``."""
-    written, seen = materialize_observed(df, found=f"bool_or({condition})")
-    return written, bool(seen.get("found"))
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``materialize`` creates inside the block when the block ends.
 
-
-def materialize_partitioned(df: DataFrame, column: str) -> tuple[DataFrame, list[str | None]]:
-    """``materialize``, and the values of a partition column as text: one per folder it touches."""
-    written, seen = materialize_observed(df, values=f"to_json(collect_set(array(string({column}))))")
-    return written, [value for (value,) in json.loads(seen.get("values", "[]"))]
+    For jobs that store their result, after which nothing refers to the steps on the way.
+    """
+    own_folders: list[str] = []
+    token = _written_in_scope.set(own_folders)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for folder in own_folders:
+            file_system, path = resolve(spark, folder)
+            file_system.delete(path, True)
 
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return _single_machine_root()
 

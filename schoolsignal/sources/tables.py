@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from schoolsignal.functions.columns import named
+from schoolsignal.functions.columns import derive, named, quoted
+from schoolsignal.functions.dates import month_start
 from schoolsignal.sources.files import Folder
 
 # The folder name that Spark gives a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MONTH = "stored_month"
 
 Notes = Mapping[str, Any]
 
@@ -66,6 +68,8 @@ class Table:
         schema, folders = StructType.fromJson(current["schema"]), current["folders"]
         if partitions is not None:
             wanted = _as_text(partitions)
+            if current["partition_by"] == MONTH:
+                return self.read().where(_among(self.partition_by, wanted))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         if not folders:
             nulls = {f.name: f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema}
@@ -80,9 +84,14 @@ class Table:
             raise FileExistsError(f"A table already exists at {self.path}")
         self.replace(rows, notes)
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make ``rows`` the whole table. Earlier notes go with the earlier rows."""
-        self._publish(self._current()["version"], rows, [], dict(notes or {}))
+    def replace(self, rows: DataFrame, notes: Notes | None = None, by_month: bool = False) -> None:
+        """Make ``rows`` the whole table. Earlier notes go with the earlier rows.
+
+        ``by_month`` spares a small table one tiny file per date: its folders are then months, in
+        which the rows are sorted by date. Such a table can only be replaced as a whole.
+        """
+        folders_by = MONTH if by_month else self.partition_by
+        self._publish(self._current()["version"], rows, folders_by, [], dict(notes or {}))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -108,7 +117,8 @@ class Table:
         if current["version"]:
             self._require_same_layout(current, rows)
         kept = [folder for folder in current["folders"] if _partition_of(folder) not in dropped]
-        self._publish(current["version"], rows, kept, current["notes"] | dict(notes or {}))
+        notes = current["notes"] | dict(notes or {})
+        self._publish(current["version"], rows, self.partition_by, kept, notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table does not use. Ask only while no write is running."""
@@ -128,24 +138,30 @@ class Table:
         if stored != offered:
             raise ValueError(f"{self.path} has the columns and partitions {stored}, not {offered}")
 
-    def _publish(self, version: int, rows: DataFrame, kept: list[str], notes: Notes) -> None:
+    def _publish(
+        self, version: int, rows: DataFrame, folders_by: str | None, kept: list[str], notes: Notes
+    ) -> None:
         state = {
             "version": version + 1,
             "schema": rows.schema.jsonValue(),
-            "partition_by": self.partition_by,
-            "folders": kept + self._write(rows),
+            "partition_by": folders_by,
+            "folders": kept + self._write(rows, folders_by),
             "notes": notes,
         }
         self._published.create_text(f"{version + 1:010d}.json", json.dumps(state))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, folders_by: str | None) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
-        if not self.partition_by:
+        if not folders_by:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(f"{self.path}/{write}")
+        if folders_by == MONTH:
+            dated = derive(rows, **{MONTH: month_start(self.partition_by)}).hint("rebalance", MONTH)
+            balanced = dated.sortWithinPartitions(MONTH, self.partition_by)
+        else:
+            balanced = rows.hint("rebalance", folders_by)
+        balanced.write.partitionBy(folders_by).parquet(f"{self.path}/{write}")
         return self._partitions_in(write)
 
     def _partitions_in(self, write: str) -> list[str]:
@@ -163,5 +179,10 @@ def _partition_of(folder: str) -> str | None:
     return None if value == NULL_PARTITION else unquote(value)
 
 
+def _among(column: str, values: Iterable[str | None]) -> str:
+    listed = ", ".join(quoted(value or NULL_PARTITION) for value in values)
+    return f"array_contains(array({listed}), nvl(string({column}), '{NULL_PARTITION}'))"
+
+
 def _as_text(partitions: Iterable[Any]) -> set[str | None]:
     return {None if value is None else str(value) for value in partitions}

@@ -13,8 +13,12 @@ from schoolsignal.functions.columns import derive, named, present
 from schoolsignal.functions.dates import interval, seconds_between
 from schoolsignal.operators.outages import DEVICE, MAX_CHECK_GAP
 from schoolsignal.operators.speed_tests import raw_tests
-from schoolsignal.operators.uptime import HOUR_KEY, hourly_totals, with_hourly_rates, with_local_hour
-from schoolsignal.sources.scratch import materialize_partitioned
+from schoolsignal.operators.uptime import (
+    HOUR_KEY,
+    hourly_totals,
+    with_hourly_rates,
+    with_local_hour,
+)
 from schoolsignal.sources.tables import partition_values
 from schoolsignal.streaming.sinks import (
     PARTITION,
@@ -23,6 +27,7 @@ from schoolsignal.streaming.sinks import (
     Period,
     each_batch,
     period_of,
+    with_periods,
 )
 
 
@@ -76,17 +81,15 @@ def track_sessions(
         reach = new.groupBy(*DEVICE).agg(
             *named(since=f"min(session_start) - {gap}", until=f"max(session_end) + {gap}")
         )
-        reach, first_periods = materialize_partitioned(
-            derive(reach, first_period=period_of("since", period)), "first_period"
-        )
-        later = [name for name in table.partitions() if first_periods and name >= min(first_periods)]
+        reach, starts = with_periods(derive(reach, period=period_of("since", period)))
+        later = [name for name in table.partitions() if starts and name >= min(starts)]
 
         def stored(periods: list[str | None], in_reach: bool) -> DataFrame:
-            beside = enrich(table.rows_in(periods, new), reach, DEVICE)
+            beside = enrich(table.rows_in(periods, new), reach.drop(PARTITION), DEVICE)
             reached = "coalesce(session_end >= since AND session_start <= until, false)"
             return beside.where(f"{reached} = {in_reach}").select(*new.columns)
 
-        pieces, touched = materialize_partitioned(stored(later, True).union(new), PARTITION)
+        pieces, touched = with_periods(stored(later, True).union(new))
         merged = merge_spans(
             pieces,
             DEVICE,
@@ -124,10 +127,10 @@ def match_tests_to_outages(
     )
     events = tests.unionByName(failures, allowMissingColumns=True).where(present(*DEVICE, "at"))
 
-    def pairs(with_tests: DataFrame, with_failures: DataFrame) -> DataFrame:
+    def pairs(test_side: DataFrame, ping_side: DataFrame) -> DataFrame:
         return join_within(
-            with_tests.where("is_test").selectExpr("id AS measurement_id", *DEVICE, "at", PARTITION),
-            with_failures.where("NOT is_test").selectExpr(
+            test_side.where("is_test").selectExpr("id AS measurement_id", *DEVICE, "at", PARTITION),
+            ping_side.where("NOT is_test").selectExpr(
                 "id AS ping_id", *DEVICE, "at AS failed_at", "error_message"
             ),
             DEVICE,

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.functions.columns import derive
-from schoolsignal.sources.scratch import materialize_partitioned
-from schoolsignal.sources.tables import Table
+from schoolsignal.sources.scratch import materialize, scratch_scope
+from schoolsignal.sources.tables import Table, partition_values
 
 # How much time one partition of a job's tables spans. A batch rewrites the partitions it touches,
 # so choose the shortest span that still gives files of a useful size.
@@ -33,7 +33,19 @@ def each_batch(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that hands every batch to ``apply`` and keeps its checkpoint in ``folder``."""
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(apply)
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(apply_and_tidy)
+
+
+def with_periods(rows: DataFrame) -> tuple[DataFrame, list[str | None]]:
+    """``rows``, computed once, and the partitions that they fall into."""
+    written = materialize(rows)
+    return written, partition_values(written, PARTITION)
 
 
 class BatchTable(Table):
@@ -50,7 +62,7 @@ class BatchTable(Table):
         return batch_id == last
 
     def rows_in(self, periods: Sequence[str | None], like: DataFrame) -> DataFrame:
-        """The stored rows of ``periods``; before the first batch, none with the columns of ``like``."""
+        """The stored rows of ``periods``; before the first batch, an empty ``like``."""
         return self.read(periods) if self.exists() else like.where("false")
 
     def apply(self, batch_id: int, replaced: Sequence[str | None], rows: DataFrame) -> None:
@@ -63,7 +75,7 @@ class BatchTable(Table):
         """Combine a batch's partial aggregates with the stored ones of the periods it touches."""
         if self.holds(batch_id):
             return
-        partials, periods = materialize_partitioned(partials, PARTITION)
+        partials, periods = with_periods(partials)
         self.apply(batch_id, periods, merge(self.rows_in(periods, partials).unionByName(partials)))
 
 
@@ -77,7 +89,7 @@ class Ledger(BatchTable):
         batch are searched.
         """
         if not self.holds(batch_id):
-            rows, periods = materialize_partitioned(rows.distinct(), PARTITION)
+            rows, periods = with_periods(rows.distinct())
             known = self.rows_in(periods, rows).select(*key)
             new = derive(enrich(rows, known, key, "left_anti"), batch_id=f"{batch_id}L")
             self.append(new, {"batch_id": batch_id, "periods": periods})

@@ -12,10 +12,17 @@ from schoolsignal.functions.dates import day, require_monday, snapshots_covering
 from schoolsignal.operators.adoption import with_install_status
 from schoolsignal.operators.app_versions import DEVICE
 from schoolsignal.operators.consistency import WINDOW_DAYS
-from schoolsignal.operators.speed_tests import ON_A_SCHOOL_DAY, app_measurements, normalise, raw_tests
+from schoolsignal.operators.speed_tests import ON_A_SCHOOL_DAY, located_tests, normalise, raw_tests
 from schoolsignal.operators.validity import with_verdicts
-from schoolsignal.sources.scratch import materialize_partitioned
-from schoolsignal.streaming.sinks import PARTITION, BatchTable, Period, each_batch, period_of
+from schoolsignal.settings import DEFAULTS
+from schoolsignal.streaming.sinks import (
+    PARTITION,
+    BatchTable,
+    Period,
+    each_batch,
+    period_of,
+    with_periods,
+)
 
 VALIDATED_COLUMNS = (
     "measurement_id",
@@ -73,7 +80,7 @@ def track_devices(measurements: DataFrame, folder: str, buckets: int = 64) -> Da
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = BatchTable(batch.sparkSession, folder, "devices")
         # The state store only advances if the batch is computed, so a replay computes it too.
-        changed, touched = materialize_partitioned(batch, PARTITION)
+        changed, touched = with_periods(batch)
         if not table.holds(batch_id):
             others = table.rows_in(touched, changed).join(changed, list(DEVICE), "left_anti")
             table.apply(batch_id, touched, others.unionByName(changed))
@@ -92,7 +99,7 @@ def count_window_activity(
     measurements: DataFrame,
     school_lookup: DataFrame,
     folder: str,
-    first_snapshot: date,
+    first_snapshot: date = DEFAULTS.first_snapshot,
     period: Period = "week",
 ) -> DataStreamWriter:
     """Keep, per Monday and school, the daily counts of qualifying tests in that Monday's window.
@@ -112,7 +119,7 @@ def count_window_activity(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = (
-            app_measurements(batch, school_lookup)
+            located_tests(batch, school_lookup)
             .where(ON_A_SCHOOL_DAY)
             .groupBy("school_uid", "test_date")
             .agg(*named(tests="count(*)", manual="count_if(notes = 'manual')"))
@@ -128,7 +135,7 @@ def count_window_activity(
 def window_activity(
     spark: SparkSession, folder: str, run_date: date, daily_target: int = 4
 ) -> DataFrame:
-    """The counts behind the consistency score from ``count_window_activity``, up to ``run_date``."""
+    """The counts behind the score, from ``count_window_activity``, up to ``run_date``."""
     windows = BatchTable(spark, folder, "windows").read()
     return windows.where(f"snapshot_date <= {day(run_date)}").select(
         "snapshot_date",

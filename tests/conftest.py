@@ -6,18 +6,35 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from schoolsignal import build_session
+from schoolsignal.sources.schemas import SCHEMAS
 
 pytest.register_assert_rewrite("tests.helpers")
 
+# Apart from ids, the columns that are never null; and the tables whose rows can repeat.
+ALWAYS_FILLED = {
+    "school_status": ["cadence"],
+    "school_master": ["school_uid", "iso3_code"],
+    "school_lists": ["list_name"],
+    "qos": ["iso3_code"],
+    "qos_raw": ["iso3_code"],
+    "master_history": list(SCHEMAS["master_history"]),
+}
+MAY_REPEAT = ("pings", "registrations", "school_lists", "qos", "qos_raw", "country_timezones")
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     conf = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -31,3 +48,23 @@ def spark() -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample data at several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def rough_data(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The medium sample, deliberately corrupted for the tests with nulls and repeated rows."""
+    folder, random = tmp_path_factory.mktemp("rough"), np.random.default_rng(7)
+    for name in SCHEMAS:
+        table = pq.read_table(data_root / "sf0.01" / f"{name}.parquet")
+        everything = np.arange(table.num_rows)
+        # Rows that share an id lose the same values, so that they stay copies.
+        ids = table["id"].to_numpy() if "id" in table.column_names else everything
+        identity = np.unique(ids, return_inverse=True)[1]
+        for index, column in enumerate(table.column_names):
+            if column != "id" and column not in ALWAYS_FILLED.get(name, ()):
+                some_lost = pa.array(everything, mask=random.random(len(ids))[identity] < 0.02)
+                table = table.set_column(index, column, table[column].take(some_lost))
+        if name in MAY_REPEAT:
+            table = pa.concat_tables([table, table.filter(random.random(table.num_rows) < 0.05)])
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)

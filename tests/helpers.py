@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import Any
@@ -28,7 +29,8 @@ def utc(text: str) -> datetime:
 
 def arrow_table(schema: str, rows: Iterable[Row | tuple]) -> pa.Table:
     """Rows for a raw table's name or a column list. Omitted columns are null; times may be text."""
-    columns = to_arrow_schema(StructType.fromDDL(ddl(SCHEMAS[schema]) if schema in SCHEMAS else schema))
+    declared = ddl(SCHEMAS[schema]) if schema in SCHEMAS else schema
+    columns = to_arrow_schema(StructType.fromDDL(declared))
 
     def typed(value: Any, kind: pa.DataType) -> Any:
         if isinstance(value, str) and pa.types.is_timestamp(kind):
@@ -64,6 +66,17 @@ def values(df: DataFrame, *columns: str) -> list[Any]:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def in_order(df: DataFrame, order: str, *columns: str) -> list[Any]:
+    """Like ``values``, sorted by a further column that is not returned."""
+    return [row[1] if len(columns) == 1 else row[1:] for row in values(df, order, *columns)]
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the raw tables in ``folder``."""
     with duckdb.connect() as connection:
