@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schoolsignal.distributed.sizes import fits_broadcast
 from schoolsignal.functions.columns import derive, named
 from schoolsignal.sources.scratch import materialize
 
@@ -53,23 +54,6 @@ def enrich(
     return _join(facts, lookup, [*keys, "_hash"], how, null_safe).drop("_hash")
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark estimates a join as the product of its sides, so on its own it would shuffle the facts
-    before it learns that a lookup built from three small tables is small.
-    """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return source_bytes(df) <= limit
-
-
-def source_bytes(df: DataFrame) -> int:
-    """The stored size of all that ``df`` reads, without running it; huge if any is unknown."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return sum(int(str(size)) for size in sizes)
-
-
 def _salted(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a hot key one of several salts, and its lookup rows all of them.
 

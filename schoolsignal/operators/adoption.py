@@ -14,6 +14,7 @@ from schoolsignal.functions.labels import install_status, yes_if_present
 from schoolsignal.operators.app_versions import DEVICE, highest_version
 from schoolsignal.operators.schools import TAG_LISTS
 from schoolsignal.operators.speed_tests import ON_A_SCHOOL_DAY
+from schoolsignal.sources.scratch import materialize
 
 TOP_K = 5
 # The attributes of a test whose most frequent values are reported, and their columns.
@@ -21,6 +22,17 @@ NETWORKS = {"server": "server_location", "isp": "isp_name", "asn": "isp_asn"}
 SOURCE_AND_NETWORKS = {"source": "rt_source", **NETWORKS}
 
 
+def usage(tests: DataFrame) -> DataFrame:
+    """The few columns of ``tests`` that the summaries here need, written once.
+
+    Each summary groups the tests in several ways, and would otherwise repeat the search for their
+    schools for every one.
+    """
+    identity = ("measurement_id", "rt_source", *DEVICE, "device_id", "app_version")
+    times = ("created_timestamp", "local_created_timestamp", "local_hour", "is_weekday")
+    return materialize(tests.selectExpr(*identity, *times, *NETWORKS.values()))
+
+
 def registration_stats(registrations: DataFrame) -> DataFrame:
     """Per school: its distinct addresses, attempts and devices, and the rows still logged in."""
     return registrations.groupBy("school_uid").agg(

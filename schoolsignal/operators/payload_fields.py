@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from schoolsignal.distributed.sizes import spread_if_small
 from schoolsignal.functions.columns import derive
 from schoolsignal.functions.payloads import as_integer, as_number, value_at, with_parsed
 
@@ -68,17 +69,17 @@ TRANSFER_FIELDS = {
 }
 
 
-def with_network_fields(measurements: DataFrame) -> DataFrame:
-    """Add the test server, the internet provider and the Wi-Fi network that was in use."""
+def with_payload_fields(measurements: DataFrame) -> DataFrame:
+    """Add ``NETWORK_FIELDS`` and ``TRANSFER_FIELDS``.
+
+    The first describe the test server, the internet provider and the Wi-Fi network in use; the
+    second each direction's duration, bytes and final server snapshot, and the loss counters.
+    """
     payloads = {
         "_server": ("server_info", SERVER_INFO),
         "_client": ("client_info", CLIENT_INFO),
         "_wifi": ("wifi_connections", WIFI_CONNECTIONS),
+        "_results": ("results", RESULTS),
     }
-    return derive(with_parsed(measurements, **payloads), **NETWORK_FIELDS).drop(*payloads)
-
-
-def with_transfer_fields(measurements: DataFrame) -> DataFrame:
-    """Add each direction's duration, bytes and final server snapshot, and the loss counters."""
-    parsed = with_parsed(measurements, _results=("results", RESULTS))
-    return derive(parsed, **TRANSFER_FIELDS).drop("_results")
+    parsed = with_parsed(spread_if_small(measurements, "id"), **payloads)
+    return derive(parsed, **NETWORK_FIELDS, **TRANSFER_FIELDS).drop(*payloads)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.functions.columns import derive, named, quoted
 from schoolsignal.functions.dates import midnight, whole_days_between
-from schoolsignal.operators.adoption import app_school_summary
+from schoolsignal.operators.adoption import app_school_summary, usage
 from schoolsignal.operators.routers import provider_feed_daily
+from schoolsignal.operators.schools import with_master_attributes
 
 SCHOOL_DETAILS = ("school_id_govt", "school_name", "admin1", "admin2", "connectivity")
 APP_SUMMARY = (
@@ -61,7 +62,7 @@ def monitoring_sources(
         enrich(rows, own.select("school_uid"), "school_uid", "left_semi")
         for rows in (registrations, tests)
     )
-    summary = app_school_summary(registrations, own, tests)
+    summary = app_school_summary(registrations, own, usage(tests))
     app = (
         _corrected(summary, "first_measurement_date", first_test_corrections or {})
         .where("initial_registration_date IS NOT NULL")
@@ -138,7 +139,7 @@ def _source_label(app_marker: str, router_marker: str) -> str:
 
 def _with_school_details(rows: DataFrame, master: DataFrame, iso3_code: str) -> DataFrame:
     schools = master.where(f"iso3_code = {quoted(iso3_code)}")
-    return enrich(rows, schools.select("school_uid", *SCHOOL_DETAILS), "school_uid")
+    return with_master_attributes(rows, schools, *SCHOOL_DETAILS)
 
 
 def _corrected(schools: DataFrame, column: str, corrections: Mapping[str, datetime]) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from schoolsignal.distributed.joins import enrich
 from schoolsignal.functions.columns import derive, named, over, present
 from schoolsignal.functions.dates import day, mondays_between, month_start, whole_days_between
 from schoolsignal.functions.labels import install_status
@@ -67,3 +68,37 @@ def cohort_retention(
     )
     counts = grid.join(active, [*cohort, "months_since"], "left").fillna(0, ["active_schools"])
     return derive(counts, retention="active_schools / cohort_schools")
+
+
+def installation_funnel(
+    school_master: DataFrame, registrations: DataFrame, app_tests: DataFrame, run_date: date
+) -> DataFrame:
+    """Per country and month of registration, how far the installations got.
+
+    The version funnel lists only installations that sent a test. This one also counts those that
+    never did.
+    """
+    device = ["school_uid", "browser_id"]
+    registered = (
+        registrations.where(present("school_uid", "user_id", "created_at"))
+        .groupBy("school_uid", *named(browser_id="user_id"))
+        .agg(*named(registered_at="min(created_at)"))
+    )
+    tested = app_tests.groupBy(*device).agg(
+        *named(first_test="min(created_timestamp)", last_test="max(created_timestamp)")
+    )
+    codes = school_master.select("school_uid", "iso3_code")
+    silence = whole_days_between("last_test", day(run_date))
+    return (
+        enrich(registered.join(tested, device, "left"), codes, "school_uid")
+        .groupBy("iso3_code", *named(cohort_month=month_start("registered_at")))
+        .agg(
+            *named(
+                registered="count(*)",
+                never_tested="count_if(first_test IS NULL)",
+                tested_in_first_week="count_if(first_test < registered_at + INTERVAL 7 DAYS)",
+                tested_after_a_month="count_if(last_test >= registered_at + INTERVAL 30 DAYS)",
+                still_live=f"count_if({install_status(silence)} = 'live')",
+            )
+        )
+    )

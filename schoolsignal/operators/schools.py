@@ -116,6 +116,15 @@ def school_master_enriched(
     return enrich(with_geography(school_master, countries), versions, "iso3_code")
 
 
+def with_master_attributes(rows: DataFrame, master: DataFrame, *attributes: str) -> DataFrame:
+    """Add master columns to any table with a ``school_uid``; by default all that it lacks.
+
+    The reporting tables carry only a few, so that wide descriptions are not stored on every row.
+    """
+    attributes = attributes or tuple(name for name in master.columns if name not in rows.columns)
+    return enrich(rows, master.select("school_uid", *attributes), "school_uid")
+
+
 def school_tags(school_lists: DataFrame) -> DataFrame:
     """One row of tags per listed school. The greatest of contradicting values wins, flagged."""
 
@@ -164,7 +173,8 @@ def _with_country(schools: DataFrame, country_codes: DataFrame) -> DataFrame:
 def _with_zone(countries: DataFrame, country_timezones: DataFrame, match_names: bool) -> DataFrame:
     """Add the smallest usable zone listed under a country's code, or failing that its name."""
     known = quoted(",".join(_iana_zones(countries.sparkSession)))
-    usable = country_timezones.where(f"find_in_set(zone_name, {known}) > 0")
+    # The list has a few rows per country, so as one partition it is grouped without a shuffle.
+    usable = country_timezones.where(f"find_in_set(zone_name, {known}) > 0").coalesce(1)
     by_code = usable.groupBy(*named(iso3_format="iso3")).agg(*named(zone_name="min(zone_name)"))
     zoned = enrich(countries, by_code, "iso3_format")
     if not match_names:

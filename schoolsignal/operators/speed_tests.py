@@ -16,8 +16,7 @@ from schoolsignal.functions.payloads import value_at
 from schoolsignal.operators.payload_fields import (
     NETWORK_FIELDS,
     TRANSFER_FIELDS,
-    with_network_fields,
-    with_transfer_fields,
+    with_payload_fields,
 )
 from schoolsignal.sources.schemas import APP, SERVER_SIDE, TEST_SOURCES
 
@@ -28,6 +27,7 @@ VOLUMES = ("data_downloaded", "data_uploaded", "data_usage")
 SCHOOL_COLUMNS = ("school_uid", "school_name", "school_id_govt", "country", "iso3_code")
 # How a test names its school: an app test by global id, any other by government id and country.
 MATCH_KEY = ("rt_source", "match_id", "match_country")
+MATCH_DETAILS = (*MATCH_KEY[1:], "zone_name")
 
 NORMALISED_COLUMNS = (
     "measurement_id",
@@ -87,21 +87,17 @@ def speed_tests(measurements: DataFrame, school_lookup: DataFrame) -> DataFrame:
 def normalise(
     measurements: DataFrame, school_lookup: DataFrame, sources: Sequence[str] = TEST_SOURCES
 ) -> DataFrame:
-    """The tests of ``sources`` with ``NORMALISED_COLUMNS``; works on a stream too.
-
-    The columns of ``MATCH_KEY`` and the school's ``zone_name`` follow, so that the tests can be
-    matched again when the registry changes.
-    """
-    located = located_tests(measurements, school_lookup, sources)
-    flattened = with_transfer_fields(with_network_fields(located))
-    return flattened.selectExpr(*NORMALISED_COLUMNS, *MATCH_KEY[1:], "zone_name")
+    """The tests of ``sources`` with ``NORMALISED_COLUMNS``, followed by ``MATCH_DETAILS``."""
+    flattened = with_payload_fields(located_tests(measurements, school_lookup, sources))
+    return flattened.selectExpr(*NORMALISED_COLUMNS, *MATCH_DETAILS)
 
 
 def located_tests(
     measurements: DataFrame, school_lookup: DataFrame, sources: Sequence[str] = (APP,)
 ) -> DataFrame:
     """``raw_tests`` with their school and local time, for work that needs no payload field."""
-    return with_local_time(match_schools(raw_tests(measurements, sources), school_lookup, sources))
+    directory = school_directory(school_lookup, sources)
+    return with_local_time(match_schools(raw_tests(measurements, sources), directory))
 
 
 def raw_tests(measurements: DataFrame, sources: Sequence[str] = (APP,)) -> DataFrame:
@@ -125,16 +121,28 @@ def raw_tests(measurements: DataFrame, sources: Sequence[str] = (APP,)) -> DataF
     )
 
 
-def match_schools(
-    tests: DataFrame, school_lookup: DataFrame, sources: Sequence[str] = TEST_SOURCES
-) -> DataFrame:
-    """Set ``SCHOOL_COLUMNS`` and ``zone_name`` by each test's ``MATCH_KEY``, in a single join.
+def school_directory(school_lookup: DataFrame, sources: Sequence[str] = TEST_SOURCES) -> DataFrame:
+    """One school, with its ``zone_name``, for each ``MATCH_KEY`` that tests can name it by."""
+    columns = (*MATCH_KEY, *SCHOOL_COLUMNS, "zone_name")
+    return reduce(DataFrame.union, (_entries(school_lookup, s).select(*columns) for s in sources))
+
+
+def area_directory(school_lookup: DataFrame, school_master: DataFrame) -> DataFrame:
+    """``school_directory`` with ``admin1`` and ``admin2``, so that tests get both in one join.
+
+    It includes the schools that only the master knows, which have areas and nothing else.
+    """
+    schools = school_lookup.join(school_master.select("school_uid"), "school_uid", "full")
+    return with_admin_areas(school_directory(schools), school_master)
+
+
+def match_schools(tests: DataFrame, directory: DataFrame) -> DataFrame:
+    """Set a directory's columns on the tests of both sources, in a single join.
 
-    ``zone_name`` is null exactly for the tests that find no live school.
+    ``zone_name`` is then null exactly for the tests that have no live school.
     """
-    columns = (*SCHOOL_COLUMNS, "zone_name")
-    entries = [_directory(school_lookup, source).select(*MATCH_KEY, *columns) for source in sources]
-    matched = enrich(tests.drop(*columns), reduce(DataFrame.union, entries), MATCH_KEY, salt=True)
+    unmatched = tests.drop(*(name for name in directory.columns if name not in MATCH_KEY))
+    matched = enrich(unmatched, directory, MATCH_KEY, salt=True)
     return derive(matched, school_uid="IF(rt_source = 'App', match_id, school_uid)")
 
 
@@ -185,7 +193,7 @@ def with_provider(tests: DataFrame) -> DataFrame:
     )
 
 
-def _directory(school_lookup: DataFrame, source: str) -> DataFrame:
+def _entries(school_lookup: DataFrame, source: str) -> DataFrame:
     """The schools under the key by which the tests of ``source`` name them, one per key."""
     if source == APP:
         return derive(school_lookup, rt_source="'App'", match_id="school_uid", match_country="''")

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.functions.columns import derive, named, one_of, present
-from schoolsignal.functions.dates import day, is_weekday, midnight, wall_clock, wall_clock_hour
+from schoolsignal.functions.dates import (
+    day,
+    is_weekday,
+    midnight,
+    wall_clock,
+    wall_clock_hour,
+    week_start,
+)
 from schoolsignal.functions.numbers import rounded_ratio
 from schoolsignal.functions.versions import version_parts
 from schoolsignal.operators.speed_tests import VOLUMES
@@ -25,6 +32,13 @@ TRIGGERS = ("startup", "daily", "manual")
 
 HOUR_KEY = ("school_uid", "browser_id", "local_date_hour")
 DAY_KEY = ("school_uid", "browser_id", "local_date")
+# What is kept of an hour's pings. All of it can be added up when more of them arrive.
+HOURLY_TOTALS = {
+    "ping_records": "count(*)",
+    "connected_pings": "count_if(is_connected)",
+    "latency_sum": "sum(latency)",
+    "latency_count": "count(latency)",
+}
 
 
 def ping_hourly(
@@ -45,21 +59,11 @@ def with_local_hour(pings: DataFrame, school_lookup: DataFrame) -> DataFrame:
     ).drop("zone_name")
 
 
-def hourly_totals(located_pings: DataFrame) -> DataFrame:
-    """Counts and sums per ``HOUR_KEY`` that can be added up later. Copies of a ping count once."""
-    return (
-        located_pings.select(*HOUR_KEY, "id", "is_connected", "latency")
-        .distinct()
-        .groupBy(*HOUR_KEY)
-        .agg(
-            *named(
-                ping_records="count(*)",
-                connected_pings="count_if(is_connected)",
-                latency_sum="sum(latency)",
-                latency_count="count(latency)",
-            )
-        )
-    )
+def hourly_totals(located_pings: DataFrame, *also_by: str) -> DataFrame:
+    """``HOURLY_TOTALS`` per ``HOUR_KEY`` and any further columns. Copies of a ping count once."""
+    keys = (*HOUR_KEY, *also_by)
+    distinct = located_pings.select(*keys, "id", "is_connected", "latency").distinct()
+    return distinct.groupBy(*keys).agg(*named(**HOURLY_TOTALS))
 
 
 def with_hourly_rates(totals: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def with_hourly_rates(totals: DataFrame) -> DataFrame:
     )
 
 
-def describe_hours(totals: DataFrame, school_lookup: DataFrame) -> DataFrame:
+def describe_hours(totals: DataFrame, school_lookup: DataFrame, *keep: str) -> DataFrame:
     """Turn ``hourly_totals`` into report rows. Names are attached last, to keep shuffles narrow."""
     school = ("school_id_govt", "school_name", "country", "admin1", "admin2")
     names = school_lookup.select("school_uid", *school)
@@ -91,6 +95,7 @@ def describe_hours(totals: DataFrame, school_lookup: DataFrame) -> DataFrame:
         "availability",
         "uptime",
         "latency_ping",
+        *keep,
     )
 
 
@@ -165,15 +170,20 @@ def ping_speed_daily(
     The sides pair up by device and day. A day with several app versions repeats its ping figures,
     so those must not be summed across rows.
     """
-    pair = ["browser_id", "local_date"]
     shared = {*DAY_KEY, "country", "app_version"}
     figures = [c for c in ping_daily_uptime.columns + device_daily_speed.columns if c not in shared]
     uptime = materialize(ping_daily_uptime.where(f"local_date <= {day(run_date)}"))
     speed = device_daily_speed.where(f"local_date <= {day(run_date)}").withColumnsRenamed(
         {"school_uid": "test_school_uid", "country": "test_country"}
     )
+    # Rows without a device pair with nothing; their school spreads them over the join's tasks.
+    both = derive(uptime, spread="IF(browser_id IS NULL, school_uid, '')").join(
+        derive(speed, spread="IF(browser_id IS NULL, test_school_uid, '')"),
+        ["browser_id", "local_date", "spread"],
+        "full",
+    )
     paired = derive(
-        uptime.join(speed, pair, "full"),
+        both,
         school_uid="coalesce(school_uid, test_school_uid)",
         country="coalesce(country, test_country)",
     )
@@ -236,5 +246,31 @@ def silent_hours(
     )
 
 
+def school_weekly_uptime(pings: DataFrame, school_lookup: DataFrame) -> DataFrame:
+    """Per live school and local week, the share of observed school hours in which it was online.
+
+    An hour counts once, and as online if any device had a connected check in it. One laptop with
+    broken Wi-Fi therefore does not count against the school's line.
+    """
+    located = with_local_hour(pings.where(present("is_connected")), school_lookup)
+    daytime = _hour_within("local_date_hour", DAYTIME_HOURS)
+    hours = derive(
+        located.where(f"{is_weekday('local_date_hour')} AND {daytime}"),
+        bit="shiftleft(1, hour(local_date_hour))",
+    )
+    days = hours.groupBy("school_uid", *named(local_date="date(local_date_hour)")).agg(
+        *named(heard="bit_count(bit_or(bit))", online="bit_count(bit_or(IF(is_connected, bit, 0)))")
+    )
+    return days.groupBy("school_uid", *named(week_start=week_start("local_date"))).agg(
+        *named(
+            observed_days="count(*)",
+            offline_days="count_if(online = 0)",
+            observed_hours="sum(heard)",
+            online_hours="sum(online)",
+            uptime="sum(online) / sum(heard)",
+        )
+    )
+
+
 def _hour_within(moment: str, hours: tuple[int, int]) -> str:
     return f"hour({moment}) BETWEEN {hours[0]} AND {hours[1]}"

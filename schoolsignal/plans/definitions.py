@@ -71,6 +71,7 @@ STEPS = {
         ("measurements", "school_lookup"),
         stands_in_for="measurement_data",
     ),
+    "usage": Definition(adoption.usage, ("tests",), stands_in_for="measurement_data"),
     "registered_versions": Definition(
         app_versions.registered_versions,
         ("registrations", "app_tests"),
@@ -82,7 +83,7 @@ STEPS = {
     "device_daily_speed": Definition(
         uptime.device_daily_speed, ("located_app_tests",), ("ping_start",)
     ),
-    "device_activity": Definition(adoption.device_activity, ("tests",), ("run_date",)),
+    "device_activity": Definition(adoption.device_activity, ("usage",), ("run_date",)),
     "connectivity_shares": Definition(
         countries.connectivity_shares, ("schools", "school_status", "countries")
     ),
@@ -125,7 +126,7 @@ REPORTING_TABLES = {
     ),
     "registered_schools": Definition(
         adoption.registered_schools,
-        ("master", "tests", "registrations", "school_tags"),
+        ("master", "usage", "registrations", "school_tags"),
         ("run_date",),
     ),
     "registered_devices": Definition(

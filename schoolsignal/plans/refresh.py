@@ -9,7 +9,7 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolsignal.distributed.joins import source_bytes
+from schoolsignal.distributed.sizes import source_bytes
 from schoolsignal.parallel import in_parallel
 from schoolsignal.plans.datasets import Datasets
 from schoolsignal.plans.definitions import (

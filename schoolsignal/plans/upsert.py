@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolsignal.functions.columns import derive, named
+from schoolsignal.operators.payload_fields import with_payload_fields
 from schoolsignal.operators.speed_tests import (
     CONSOLIDATED_COLUMNS,
+    MATCH_DETAILS,
     MATCH_KEY,
     SCHOOL_COLUMNS,
+    area_directory,
     match_schools,
-    speed_tests,
-    with_admin_areas,
+    raw_tests,
     with_local_time,
+    with_provider,
 )
+from schoolsignal.sources.schemas import TEST_SOURCES
 from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table, partition_values
 
 # The table keeps how each test named its school, so that it can be matched again later.
-STORED_COLUMNS = (*CONSOLIDATED_COLUMNS, *MATCH_KEY[1:], "zone_name")
+STORED_COLUMNS = (*CONSOLIDATED_COLUMNS, *MATCH_DETAILS)
 FROM_REGISTRY = (*SCHOOL_COLUMNS, "zone_name", "admin1", "admin2")
 
 
@@ -38,23 +42,21 @@ def merge_delivery(
     Only dates on which some row really changes are rewritten, and those are returned. Delivering
     the same tests again therefore writes nothing.
     """
-    delivered = with_admin_areas(speed_tests(measurements, school_lookup), school_master)
-    delivered = delivered.selectExpr(*STORED_COLUMNS)
-    if not table.exists():
-        table.create(delivered)
-        return list(table.partitions())
-
-    def rematch(tests: DataFrame) -> DataFrame:
-        return with_admin_areas(match_schools(tests, school_lookup), school_master)
-
     with scratch_scope(table.spark):
+        directory = materialize(area_directory(school_lookup, school_master))
+        located = with_local_time(match_schools(raw_tests(measurements, TEST_SOURCES), directory))
+        delivered = with_provider(with_payload_fields(located)).selectExpr(*STORED_COLUMNS)
+        if not table.exists():
+            table.create(delivered)
+            return list(table.partitions())
+
         fresh = materialize(_new_or_changed(table, materialize(delivered)))
-        dates = _dates_to_rewrite(table.read(), fresh, rematch)
+        dates = _dates_to_rewrite(table.read(), fresh, directory)
         if dates:
             kept = table.read(dates).join(fresh, "measurement_id", "left_anti")
-            corrected = with_local_time(rematch(kept)).selectExpr(*STORED_COLUMNS)
+            corrected = with_local_time(match_schools(kept, directory)).selectExpr(*STORED_COLUMNS)
             table.replace_partitions(dates, corrected.unionByName(fresh))
-    return dates
+        return dates
 
 
 def describe_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,7 +78,7 @@ def _new_or_changed(table: Table, delivered: DataFrame) -> DataFrame:
 
 
 def _dates_to_rewrite(
-    stored: DataFrame, fresh: DataFrame, rematch: Callable[[DataFrame], DataFrame]
+    stored: DataFrame, fresh: DataFrame, directory: DataFrame
 ) -> list[str | None]:
     """The dates that gain a test, lose one to another date, or hold one whose school changed.
 
@@ -85,6 +87,6 @@ def _dates_to_rewrite(
     superseded = stored.join(fresh, "measurement_id", "left_semi")
     registered = f"struct({', '.join(FROM_REGISTRY)})"
     matches = stored.select("test_date", *MATCH_KEY, *named(stored_as=registered)).distinct()
-    outdated = rematch(matches).where(f"stored_as <> {registered}")
+    outdated = match_schools(matches, directory).where(f"stored_as <> {registered}")
     touched = (rows.select("test_date") for rows in (fresh, superseded, outdated))
     return partition_values(reduce(DataFrame.union, touched), "test_date")

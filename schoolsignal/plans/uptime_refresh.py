@@ -6,20 +6,21 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolsignal.distributed.joins import enrich
 from schoolsignal.functions.columns import derive, named, quoted
-from schoolsignal.functions.dates import midnight
+from schoolsignal.functions.dates import day, midnight
 from schoolsignal.operators.uptime import (
     HOUR_KEY,
+    HOURLY_TOTALS,
     describe_hours,
     hourly_totals,
     ping_daily_uptime,
-    ping_hourly,
     with_local_hour,
 )
 from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table, partition_values
 
+PART_KEY = ("check_date", "settled")
+
 
 def hourly_table(spark: SparkSession, path: str) -> Table:
     """The table that ``roll_hourly_forward`` maintains."""
@@ -38,33 +39,42 @@ def roll_hourly_forward(
     run_date: date,
     lookback_days: int = 90,
 ) -> None:
-    """Bring the stored ``ping_hourly`` to ``run_date``, given all ``pings`` received so far.
+    """Bring the stored ``ping_hourly`` to ``run_date``, given the table of all ``pings`` so far.
 
-    The table notes how far receipts have been processed. An hour is touched if it has a ping
-    received since then, one without a time of receipt, or one that has just left the look-back.
-    Touched hours are counted afresh from ``pings`` rather than added to, so no rerun can count a
-    ping twice. A change to the registry reaches touched hours only.
+    Only pings received since the mark in the table's notes, or without a time of receipt, are read.
+    Beside its figures each hour keeps ``parts``: its totals by UTC day, so that the look-back can
+    cut through an hour, and by whether their pings lay before the mark. Parts beyond the mark are
+    replaced rather than added to, so no rerun counts a ping twice. Stored hours keep the school
+    they were matched to.
     """
-    since = run_date - timedelta(lookback_days)
-    progress = {"checked_since": since.isoformat(), "received_until": _received(pings, run_date)}
-    earlier = table.notes()
-    if not earlier:
-        table.replace(ping_hourly(pings, school_lookup, run_date, lookback_days), progress)
+    since, notes = run_date - timedelta(lookback_days), table.notes()
+    # Expired hours are gone, so a look-back that reaches further than before starts afresh.
+    resume = "checked_since" in notes and notes["checked_since"] <= since.isoformat()
+    mark = notes["received_until"] if resume else date.min.isoformat()
+    unprocessed = pings.where(f"created_at IS NULL OR created_at >= TIMESTAMP '{mark}'")
+    mark = _last_receipt(unprocessed, run_date) or mark
+    progress = {"checked_since": since.isoformat(), "received_until": mark}
+
+    located = derive(
+        with_local_hour(unprocessed.where(f"checked_at >= {midnight(since)}"), school_lookup),
+        check_date="date(checked_at)",
+        settled=f"(created_at < TIMESTAMP '{mark}') IS TRUE",
+    )
+    new_parts = hourly_totals(located, *PART_KEY)
+    if not resume:
+        table.replace(_assemble_hours(new_parts, school_lookup), progress)
         return
 
-    bounds = sorted([date.fromisoformat(earlier["checked_since"]), since])
-    unprocessed = f"created_at IS NULL OR created_at >= TIMESTAMP '{earlier['received_until']}'"
-    changed = pings.where(f"checked_at >= {midnight(bounds[0])}").where(
-        f"checked_at < {midnight(bounds[1])} OR {unprocessed}"
-    )
     with scratch_scope(table.spark):
-        touched = materialize(with_local_hour(changed, school_lookup).select(*HOUR_KEY).distinct())
-        dates = partition_values(touched, "date(local_date_hour)")
-        current = with_local_hour(pings.where(f"checked_at >= {midnight(since)}"), school_lookup)
-        recounted = hourly_totals(enrich(current, touched, HOUR_KEY, "left_semi", null_safe=True))
-        untouched = enrich(table.read(dates), touched, HOUR_KEY, "left_anti", null_safe=True)
-        rows = untouched.unionByName(describe_hours(recounted, school_lookup))
-        table.replace_partitions(dates, rows, progress)
+        new_parts = materialize(new_parts)
+        # Only these dates can straddle the bound. Earlier ones are dropped without being read.
+        eve = (since - timedelta(1)).isoformat()
+        touched = {eve, since.isoformat(), None}
+        touched.update(partition_values(new_parts, "date(local_date_hour)"))
+        expired = {name for name in table.partitions() if name and name < eve}
+        stored_parts = table.read(touched).selectExpr(*HOUR_KEY, "inline(parts)")
+        parts = stored_parts.where(f"settled AND check_date >= {day(since)}").unionByName(new_parts)
+        table.replace_partitions(touched | expired, _assemble_hours(parts, school_lookup), progress)
 
 
 def store_daily_uptime(
@@ -91,7 +101,18 @@ def _stamped_uptime(pings: DataFrame, schools: DataFrame, start: date, run: int)
     return derive(ping_daily_uptime(pings, schools, start), run_number=f"int({run})")
 
 
-def _received(pings: DataFrame, run_date: date) -> str:
-    """The last receipt before the run date, which a lagging feed or a bad clock cannot outrun."""
-    latest = "string(coalesce(max(created_at), TIMESTAMP '0001-01-01'))"
-    return pings.where(f"created_at < {midnight(run_date)}").agg(*named(at=latest)).first().at
+def _last_receipt(pings: DataFrame, run_date: date) -> str | None:
+    """The last receipt before the run date: a mark that a lagging feed cannot fall behind."""
+    received = pings.where(f"created_at < {midnight(run_date)}")
+    return received.selectExpr("string(max(created_at))").first()[0]
+
+
+def _assemble_hours(parts: DataFrame, school_lookup: DataFrame) -> DataFrame:
+    """Add up each hour's parts. A run gives an hour at most two for each day it has pings on."""
+    hours = parts.groupBy(*HOUR_KEY).agg(
+        *named(
+            **{name: f"sum({name})" for name in HOURLY_TOTALS},
+            parts=f"collect_list(struct({', '.join((*PART_KEY, *HOURLY_TOTALS))}))",
+        )
+    )
+    return describe_hours(hours, school_lookup, "parts")

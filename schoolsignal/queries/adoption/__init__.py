@@ -59,7 +59,7 @@ def device_activity(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def app_school_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered school's use of the app, with its primary and secondary networks."""
     data = Datasets(spark, data_dir)
-    return adoption.app_school_summary(data["registrations"], data["master"], data["tests"])
+    return adoption.app_school_summary(data["registrations"], data["master"], data["usage"])
 
 
 def install_status_transitions(
@@ -96,3 +96,13 @@ def version_share_weekly(
 def device_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installations grouped into machines by shared hardware ids and network addresses."""
     return identity.device_clusters(Datasets(spark, data_dir)["registrations"])
+
+
+def installation_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many of each month's new installations never tested, started at once, or kept going."""
+    data = Datasets(spark, data_dir)
+    return retention.installation_funnel(
+        data["school_master"], data["registrations"], data["app_tests"], settings.run_date
+    )

@@ -1,9 +1,9 @@
 -- Uses: school_hour_tests, mondays
 WITH silences AS (
     SELECT snapshot_date, iso3_code, school_uid,
-        date_sub('hour', max(created_timestamp), snapshot_date::TIMESTAMPTZ) // 24 AS days,
-        date_sub('hour', max(created_timestamp) FILTER (test_date < snapshot_date - 7),
-            (snapshot_date - 7)::TIMESTAMPTZ) // 24 AS before
+        date_sub('hour', max(created_timestamp::TIMESTAMP), snapshot_date::TIMESTAMP) // 24 AS days,
+        date_sub('hour', max(created_timestamp::TIMESTAMP) FILTER (test_date < snapshot_date - 7),
+            (snapshot_date - 7)::TIMESTAMP) // 24 AS before
     FROM mondays JOIN school_hour_tests ON test_date < snapshot_date
     GROUP BY 1, 2, 3
 )

@@ -3,7 +3,7 @@
 WITH activity AS (
     SELECT school_uid, min(local_created_timestamp) AS first_measurement_date,
         max(created_timestamp) AS last_measurement_date,
-        date_sub('hour', last_measurement_date, TIMESTAMPTZ '2025-11-03 00:00:00+00') // 24 AS days,
+        date_sub('hour', last_measurement_date::TIMESTAMP, TIMESTAMP '2025-11-03') // 24 AS days,
         count(DISTINCT device_id) AS num_devices_measured
     FROM school_hour_tests
     GROUP BY school_uid

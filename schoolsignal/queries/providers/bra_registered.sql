@@ -13,7 +13,7 @@ SELECT school_uid, feed_school_id_govt,
     coalesce(fund_tax_exempt, 'FALSE') AS fund_tax_exempt,
     coalesce(fund_install, 'FALSE') AS fund_install,
     first_measurement_date, last_measurement_date, num_days_measured,
-    date_sub('hour', last_measurement_date, TIMESTAMPTZ '2025-11-03 00:00:00+00') // 24
+    date_sub('hour', last_measurement_date::TIMESTAMP, TIMESTAMP '2025-11-03') // 24
         AS days_since_last,
     if(first_measurement_date IS NULL, 'no', 'yes') AS registered
 FROM feed FULL JOIN (SELECT * FROM bra_programme_schools WHERE in_master) USING (school_uid)

@@ -42,13 +42,13 @@ def valid_test_checker(
 
 def network_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The server, provider and Wi-Fi fields of every raw test."""
-    tests = payload_fields.with_network_fields(Datasets(spark, data_dir)["measurements"])
+    tests = payload_fields.with_payload_fields(Datasets(spark, data_dir)["measurements"])
     return tests.selectExpr("id AS measurement_id", *payload_fields.NETWORK_FIELDS)
 
 
 def transfer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The durations, byte counts, loss counters and final snapshots of every raw test."""
-    tests = payload_fields.with_transfer_fields(Datasets(spark, data_dir)["measurements"])
+    tests = payload_fields.with_payload_fields(Datasets(spark, data_dir)["measurements"])
     return tests.selectExpr("id AS measurement_id", *payload_fields.TRANSFER_FIELDS)
 
 

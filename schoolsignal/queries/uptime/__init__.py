@@ -63,3 +63,9 @@ def ping_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every app test with the connection state that its device last reported."""
     data = Datasets(spark, data_dir)
     return outages.ping_context(data["app_tests"], data["pings"])
+
+
+def school_weekly_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's weekly uptime in school hours, over all of its devices together."""
+    data = Datasets(spark, data_dir)
+    return uptime.school_weekly_uptime(data["pings"], data["school_lookup"])

@@ -1,7 +1,7 @@
 """Parquet tables that change in one step.
 
-Every write goes to a new folder and is then published by a small JSON file that names the
-folders a reader should use::
+Spark writes every change to a new folder, which is then published by a small JSON file that names
+the folders a reader should use::
 
     <table>/write_id=w3f9c/test_date=2025-11-03/part-0.parquet
     <table>/_published/0000000007.json
@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
@@ -28,13 +29,25 @@ from schoolsignal.functions.columns import derive, named, quoted
 from schoolsignal.functions.dates import month_start
 from schoolsignal.sources.files import Folder
 
-# The folder name that Spark gives a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# What stands in a folder's name for a null, and for the empty text that Spark would take for one.
+NULL_VALUE, EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__", "__EMPTY_TEXT__"
+# The folder column of a table that is stored by month.
 MONTH = "stored_month"
 
 Notes = Mapping[str, Any]
 
 
+@dataclass(frozen=True)
+class _Version:
+    """The content of one published file. Number 0 stands for a table that does not exist."""
+
+    number: int = 0
+    schema: dict[str, Any] = field(default_factory=dict)
+    folders_by: str | None = None
+    folders: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
 class Table:
     """A stored table, partitioned by at most one column.
 
@@ -54,29 +67,23 @@ class Table:
 
     def notes(self) -> dict[str, Any]:
         """The notes that stand with the current rows."""
-        return self._current()["notes"]
+        return self._current().notes
 
     def partitions(self) -> set[str | None]:
-        """The stored partition values, as text."""
-        return {_partition_of(folder) for folder in self._current()["folders"]}
+        """The values that the table has folders for, as text."""
+        return {_value_of(folder) for folder in self._current().folders}
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the result."""
         current = self._current()
-        if not current["version"]:
+        if not current.number:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema, folders = StructType.fromJson(current["schema"]), current["folders"]
-        if partitions is not None:
-            wanted = _as_text(partitions)
-            if current["partition_by"] == MONTH:
-                return self.read().where(_among(self.partition_by, wanted))
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        if not folders:
-            nulls = {f.name: f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema}
-            return self.spark.range(1).select(*named(**nulls)).where("false")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        if partitions is None:
+            return self._scan(current, current.folders)
+        wanted = _as_text(partitions)
+        if current.folders_by == MONTH:
+            return self._scan(current, current.folders).where(_among(self.partition_by, wanted))
+        return self._scan(current, [name for name in current.folders if _value_of(name) in wanted])
 
     def create(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Store ``rows`` as a new table, and refuse if there is one already."""
@@ -91,7 +98,7 @@ class Table:
         which the rows are sorted by date. Such a table can only be replaced as a whole.
         """
         folders_by = MONTH if by_month else self.partition_by
-        self._publish(self._current()["version"], rows, folders_by, [], dict(notes or {}))
+        self._publish(_Version(self._current().number, folders_by=folders_by), rows, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -114,56 +121,56 @@ class Table:
     ) -> None:
         """Take ``partitions`` out of the table and put ``rows`` in. No other file is touched."""
         current, dropped = self._current(), _as_text(partitions)
-        if current["version"]:
-            self._require_same_layout(current, rows)
-        kept = [folder for folder in current["folders"] if _partition_of(folder) not in dropped]
-        notes = current["notes"] | dict(notes or {})
-        self._publish(current["version"], rows, self.partition_by, kept, notes)
+        if current.number:
+            stored = StructType.fromJson(current.schema).simpleString(), current.folders_by
+            given = rows.schema.simpleString(), self.partition_by
+            if stored != given:
+                raise ValueError(f"{self.path} has columns and partitions {stored}, not {given}")
+        kept = [name for name in current.folders if _value_of(name) not in dropped]
+        rest = _Version(current.number, current.schema, self.partition_by, kept, current.notes)
+        self._publish(rest, rows, notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table does not use. Ask only while no write is running."""
         writes = Folder(self.spark, self.path).names("write_id=*")
         stored = {folder for write in writes for folder in self._partitions_in(write) or [write]}
-        return sorted(f"{self.path}/{name}" for name in stored - set(self._current()["folders"]))
+        return sorted(f"{self.path}/{name}" for name in stored - set(self._current().folders))
 
-    def _current(self) -> dict[str, Any]:
+    def _current(self) -> _Version:
         latest = self._published.last_name("*.json")
-        if latest is None:
-            return {"version": 0, "folders": [], "notes": {}}
-        return json.loads(self._published.read_text(latest))
-
-    def _require_same_layout(self, current: dict[str, Any], rows: DataFrame) -> None:
-        stored = StructType.fromJson(current["schema"]).simpleString(), current["partition_by"]
-        offered = rows.schema.simpleString(), self.partition_by
-        if stored != offered:
-            raise ValueError(f"{self.path} has the columns and partitions {stored}, not {offered}")
-
-    def _publish(
-        self, version: int, rows: DataFrame, folders_by: str | None, kept: list[str], notes: Notes
-    ) -> None:
-        state = {
-            "version": version + 1,
-            "schema": rows.schema.jsonValue(),
-            "partition_by": folders_by,
-            "folders": kept + self._write(rows, folders_by),
-            "notes": notes,
-        }
-        self._published.create_text(f"{version + 1:010d}.json", json.dumps(state))
+        return _Version(**json.loads(self._published.read_text(latest))) if latest else _Version()
+
+    def _publish(self, base: _Version, rows: DataFrame, notes: Notes | None) -> None:
+        """Write ``rows`` and publish them, with what ``base`` holds, as the version after it."""
+        folders = base.folders + self._write(rows, base.folders_by)
+        notes = base.notes | dict(notes or {})
+        new = _Version(base.number + 1, rows.schema.jsonValue(), base.folders_by, folders, notes)
+        self._published.create_text(f"{new.number:010d}.json", json.dumps(asdict(new)))
 
     def _write(self, rows: DataFrame, folders_by: str | None) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
         if not folders_by:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         if folders_by == MONTH:
-            dated = derive(rows, **{MONTH: month_start(self.partition_by)}).hint("rebalance", MONTH)
-            balanced = dated.sortWithinPartitions(MONTH, self.partition_by)
-        else:
-            balanced = rows.hint("rebalance", folders_by)
-        balanced.write.partitionBy(folders_by).parquet(f"{self.path}/{write}")
+            rows = derive(rows, **{MONTH: month_start(self.partition_by)})
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        balanced = rows.replace("", EMPTY_TEXT, folders_by).hint("rebalance", folders_by)
+        ordered = balanced.sortWithinPartitions(folders_by, self.partition_by)
+        ordered.write.partitionBy(folders_by).parquet(f"{self.path}/{write}")
         return self._partitions_in(write)
 
+    def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            nulls = {f.name: f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema}
+            return self.spark.range(1).select(*named(**nulls)).where("false")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        if version.folders_by:
+            rows = rows.replace(EMPTY_TEXT, "", version.folders_by)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
     def _partitions_in(self, write: str) -> list[str]:
         names = Folder(self.spark, f"{self.path}/{write}").names("*=*")
         return [f"{write}/{name}" for name in names]
@@ -174,15 +181,15 @@ def partition_values(rows: DataFrame, column: str) -> list[str | None]:
     return [row[0] for row in rows.selectExpr(f"string({column})").distinct().collect()]
 
 
-def _partition_of(folder: str) -> str | None:
-    value = folder.rsplit("=", 1)[-1]
-    return None if value == NULL_PARTITION else unquote(value)
-
-
-def _among(column: str, values: Iterable[str | None]) -> str:
-    listed = ", ".join(quoted(value or NULL_PARTITION) for value in values)
-    return f"array_contains(array({listed}), nvl(string({column}), '{NULL_PARTITION}'))"
+def _value_of(folder: str) -> str | None:
+    value = unquote(folder.rsplit("=", 1)[-1])
+    return {NULL_VALUE: None, EMPTY_TEXT: ""}.get(value, value)
 
 
 def _as_text(partitions: Iterable[Any]) -> set[str | None]:
     return {None if value is None else str(value) for value in partitions}
+
+
+def _among(date_column: str, dates: Iterable[str | None]) -> str:
+    listed = ", ".join(quoted(value or NULL_VALUE) for value in dates)
+    return f"array_contains(array({listed}), nvl(string({date_column}), '{NULL_VALUE}'))"

@@ -15,6 +15,7 @@ from schoolsignal.operators.outages import DEVICE, MAX_CHECK_GAP
 from schoolsignal.operators.speed_tests import raw_tests
 from schoolsignal.operators.uptime import (
     HOUR_KEY,
+    HOURLY_TOTALS,
     hourly_totals,
     with_hourly_rates,
     with_local_hour,
@@ -37,9 +38,8 @@ def count_hourly_uptime(
     """Keep ping totals per live school, device and local hour. A ping's copies count once."""
 
     def merge(totals: DataFrame) -> DataFrame:
-        key = (*HOUR_KEY, PARTITION)
-        sums = {name: f"sum({name})" for name in totals.columns if name not in key}
-        return totals.groupBy(*key).agg(*named(**sums))
+        sums = {name: f"sum({name})" for name in HOURLY_TOTALS}
+        return totals.groupBy(*HOUR_KEY, PARTITION).agg(*named(**sums))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = _first_sightings(batch, batch_id, folder, period)

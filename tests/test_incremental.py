@@ -3,6 +3,7 @@
 from datetime import date
 
 from schoolsignal.operators.speed_tests import CONSOLIDATED_COLUMNS
+from schoolsignal.operators.uptime import ping_hourly
 from schoolsignal.plans import uptime_refresh, upsert
 from schoolsignal.settings import DEFAULTS
 from tests.helpers import assert_same_rows, in_order, values
@@ -68,10 +69,15 @@ def test_rolling_forward_equals_a_rebuild(spark, tmp_path):
 
     for _ in range(2):
         uptime_refresh.roll_hourly_forward(table, now["pings"], lookup, DEFAULTS.run_date)
-        assert_same_rows(table.read(), now["ping_hourly"])
+        assert_same_rows(table.read().drop("parts"), now["ping_hourly"])
     assert table.read(["2025-09-20"]).inputFiles() == quiet_day
     assert "2025-07-30" not in table.partitions()
 
+    for run_date, lookback in [(date(2025, 11, 10), 60), (date(2025, 11, 10), 120)]:
+        uptime_refresh.roll_hourly_forward(table, now["pings"], lookup, run_date, lookback)
+        rebuilt = ping_hourly(now["pings"], lookup, run_date, lookback)
+        assert_same_rows(table.read().drop("parts"), rebuilt)
+
 
 def test_rebuilding_a_country_leaves_the_others_alone(spark, tmp_path):
     table = uptime_refresh.daily_table(spark, tmp_path)

@@ -3,7 +3,8 @@
 import pytest
 
 from schoolsignal.distributed import joins
-from schoolsignal.distributed.joins import enrich, fits_broadcast
+from schoolsignal.distributed.joins import enrich
+from schoolsignal.distributed.sizes import fits_broadcast
 from schoolsignal.functions.columns import named
 from tests.helpers import frame, plan_of, session_conf, values, without_broadcasts
 

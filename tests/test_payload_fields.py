@@ -4,11 +4,7 @@ import json
 from decimal import Decimal
 
 from schoolsignal.functions.payloads import is_malformed
-from schoolsignal.operators.payload_fields import (
-    TRANSFER_FIELDS,
-    with_network_fields,
-    with_transfer_fields,
-)
+from schoolsignal.operators.payload_fields import TRANSFER_FIELDS, with_payload_fields
 from tests.helpers import frame, records
 from tests.samples import direction, results
 
@@ -31,7 +27,7 @@ NOT_JSON = [
 
 def flatten(spark, column, payloads):
     raw = frame(spark, "measurements", [{column: payload} for payload in payloads])
-    return records(with_transfer_fields(with_network_fields(raw)))
+    return records(with_payload_fields(raw))
 
 
 def test_anything_but_one_json_value_gives_nothing(spark):

@@ -1,8 +1,8 @@
 """The registry, the master and the hand-kept lists."""
 
 from schoolsignal.functions.columns import derive
-from schoolsignal.operators.schools import with_geography
-from tests.helpers import utc, values
+from schoolsignal.operators.schools import with_geography, with_master_attributes
+from tests.helpers import frame, utc, values
 from tests.samples import SCHOOLS, TIMEZONES, school, world
 
 
@@ -49,6 +49,15 @@ def test_further_master_columns_pass_through(spark):
     assert values(wide, "country", "num_teachers") == [("Kenya", 12)]
 
 
+def test_any_table_can_take_on_the_master_columns_it_lacks(spark):
+    master = world(spark, school_master=[("a", "KEN", "007", "Master name")])["master"]
+    rows = frame(spark, "school_uid string, school_name string", [("a", "Own"), ("b", "Stray")])
+    assert values(with_master_attributes(rows, master), "school_name", "country") == [
+        ("Own", "Kenya"),
+        ("Stray", None),
+    ]
+
+
 def test_contradicting_tags_are_flagged(spark):
     lines = [("canton", "a", "North"), ("canton", "a", "north"), ("funding", "c", "x")]
     lines += 2 * [("credit", "b", "paused")] + [("credit", "b", None)]

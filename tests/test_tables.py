@@ -12,7 +12,7 @@ from schoolsignal.sources.scratch import materialize, scratch_path, scratch_scop
 from schoolsignal.sources.tables import Table, partition_values
 from tests.helpers import frame, values
 
-AWKWARD = ["Côte d'Ivoire", "a/b=c", "50%, or so", "007", None]
+AWKWARD = ["Côte d'Ivoire", "a/b=c", "50%, or so", "007", "", None]
 
 
 def rows(spark, *pairs):
@@ -46,7 +46,8 @@ def test_partitions_are_replaced_and_dropped_by_value(spark, tmp_path):
     untouched = table.read(["007"]).inputFiles()
 
     table.replace_partitions(["a/b=c", None, "50%, or so"], rows(spark, ("a/b=c", 2)))
-    assert values(table.read(), "place", "n") == [("007", 1), ("Côte d'Ivoire", 1), ("a/b=c", 2)]
+    expected = [("", 1), ("007", 1), ("Côte d'Ivoire", 1), ("a/b=c", 2)]
+    assert values(table.read(), "place", "n") == expected
     assert table.read(["007"]).inputFiles() == untouched
     assert len(table.superseded_folders()) == 3
 
