@@ -143,6 +143,11 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
     _show(extract_tables(spark, database, args.lake, args.run_id))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that repeated loads have left in a table."""
+    Table(spark, args.table).compact()
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a table that are no longer in use."""
     for folder in Table(spark, args.table).superseded_folders():
@@ -213,5 +218,6 @@ def _parser() -> ArgumentParser:
     extract.add_argument("--properties", type=Path, help="a JSON file of connection properties")
     extract.add_argument("--connections", type=int, default=8, help="per table")
 
+    command("compact", _compact).add_argument("table", help="the path of a stored table")
     command("superseded", _superseded).add_argument("table", help="the path of a stored table")
     return parser

@@ -10,9 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.functions.columns import derive, named
 from schoolsignal.sources.scratch import materialize
 
 
@@ -21,39 +21,50 @@ def links_by_shared_value(rows: DataFrame, node: str, shared: Sequence[str]) ->
 
     Every node is linked to the smallest of its group, which takes n links instead of n² pairs.
     """
-    members = rows.select(*shared, *named(a=node))
-    smallest = members.groupBy(*shared).agg(*named(b="min(a)", largest="max(a)"))
-    return enrich(members, smallest.where("b < largest"), shared, "inner").select("a", "b")
+    members = rows.select(*shared, F.col(node).alias("a"))
+    groups = (
+        members.groupBy(*shared)
+        .agg(F.min("a").alias("b"), F.max("a").alias("largest"))
+        .where(F.col("b") < F.col("largest"))
+    )
+    return enrich(members, groups, shared, "inner").select("a", "b")
 
 
 def with_cluster_id(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``cluster_id``: the smallest node that a row's ``node`` reaches through ``links``."""
-    ordered = links.where("a <> b").select(*named(high="greatest(a, b)", low="least(a, b)"))
-    edges, moving = materialize(ordered.distinct()), True
-    while moving:
+    edges = materialize(
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+        .distinct()
+    )
+    while True:
         edges = materialize(_small_star(_large_star(edges)))
-        moving = not edges.where("moved").isEmpty()
-    roots = edges.select(*named(**{node: "high"}, cluster_id="low"))
-    return derive(enrich(rows, roots, node), cluster_id=f"coalesce(cluster_id, {node})")
+        if edges.where("moved").isEmpty():
+            break
+    roots = edges.select(F.col("high").alias(node), F.col("low").alias("cluster_id"))
+    return enrich(rows, roots, node).withColumn("cluster_id", F.coalesce("cluster_id", node))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that node's own smallest neighbour."""
     hops = _smallest_neighbours(edges).withColumnRenamed("high", "low")
     return enrich(edges.select("high", "low"), hops, "low").select(
-        "high", *named(low="coalesce(smallest, low)", moved="smallest IS NOT NULL")
+        "high",
+        F.coalesce("smallest", "low").alias("low"),
+        F.col("smallest").isNotNull().alias("moved"),
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours under the smallest of them."""
+    high, low, smallest = F.col("high"), F.col("low"), F.col("smallest")
     rewired = enrich(edges, _smallest_neighbours(edges), "high").select(
-        *named(
-            high="IF(low = smallest, high, low)", low="smallest", moved="moved OR low > smallest"
-        )
+        F.when(low == smallest, high).otherwise(low).alias("high"),
+        smallest.alias("low"),
+        (F.col("moved") | (low > smallest)).alias("moved"),
     )
-    return rewired.groupBy("high", "low").agg(*named(moved="bool_or(moved)"))
+    return rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(*named(smallest="min(low)"))
+    return edges.groupBy("high").agg(F.min("low").alias("smallest"))

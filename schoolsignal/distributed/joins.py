@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.sizes import fits_broadcast
-from schoolsignal.functions.columns import derive, named
+from schoolsignal.functions.columns import all_of
 from schoolsignal.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.001
@@ -25,7 +25,7 @@ def enrich(
     how: str = "left",
     *,
     null_safe: bool = False,
-    salt: bool = False,
+    salt_by: str | None = None,
 ) -> DataFrame:
     """Join ``lookup`` onto ``facts`` without sending all rows of a hot key to one task.
 
@@ -38,49 +38,60 @@ def enrich(
         on: The key columns, named alike on both sides.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         null_safe: Whether null keys match each other.
-        salt: Also find hot keys beforehand and spread them explicitly. That takes an extra pass
-            over the key columns, so it suits facts that come straight from storage.
+        salt_by: A column of ``facts`` that varies within a key, such as a time. Give it for raw
+            events, whose shuffle costs enough to justify two small jobs beforehand: the lookup is
+            measured in case it can be broadcast after all, and if not, hot keys are found and
+            spread by this column.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, measure=salt_by is not None):
         return _join(facts, F.broadcast(lookup), keys, how, null_safe)
-    if salt and not facts.isStreaming:
-        facts, lookup = _salted(facts, lookup, keys)
-        return _join(facts, lookup, [*keys, "_salt"], how, null_safe).drop("_salt")
-    # Spark splits a skewed join only between two fresh shuffles, and a lookup that was just
-    # grouped by the key would get none. One more key, derived from the others, ensures both.
-    key_hash = f"xxhash64({', '.join(keys)})"
-    facts, lookup = derive(facts, _hash=key_hash), derive(lookup, _hash=key_hash)
-    return _join(facts, lookup, [*keys, "_hash"], how, null_safe).drop("_hash")
-
-
-def _salted(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    if salt_by and not facts.isStreaming:
+        facts, lookup = _salted(facts, lookup, keys, salt_by)
+    else:
+        # Spark splits a skewed join only between two fresh shuffles, and a lookup that was just
+        # grouped by the key would get none. One more key, derived from the others, ensures both.
+        facts, lookup = (side.withColumn("_salt", F.xxhash64(*keys)) for side in (facts, lookup))
+    return _join(facts, lookup, [*keys, "_salt"], how, null_safe).drop("_salt")
+
+
+def _salted(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str
+) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a hot key one of several salts, and its lookup rows all of them.
 
-    The sample only decides how widely a key is spread; every row is joined whatever it finds. A
-    fact's salt comes from its input partition, which a retried task shares with the lost one and
-    which also separates identical rows.
+    A fact's salt follows from its content, so a retried task picks the same one as the lost task.
     """
-    most = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = f"int(least(ceil(count / {SAMPLE_FRACTION * ROWS_PER_SALT}), {most}))"
-    sampled = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
-    hottest = sampled.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(materialize(hottest.select(*keys, *named(_salts=salts)).where("_salts > 1")))
+    hot = F.broadcast(_hot_keys(facts, keys))
+    salts = F.coalesce("_salts", F.lit(1))
 
-    def with_salt(side: DataFrame, expression: str) -> DataFrame:
-        return derive(_join(side, hot, keys, "left", True), _salt=expression).drop("_salts")
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return _join(side, hot, keys, "left", True).withColumn("_salt", salt).drop("_salts")
 
     return (
-        with_salt(facts, "pmod(spark_partition_id(), coalesce(_salts, 1))"),
-        with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
+        with_salt(facts, F.pmod(F.hash(salt_by), salts)),
+        with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that need several salts, and how many.
+
+    The sample only decides how widely a key is spread; every row is joined whatever it finds. The
+    result is written down so that both sides of the join, and any retry, see the same numbers.
+    """
+    most = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.ceil(F.col("count") / (SAMPLE_FRACTION * ROWS_PER_SALT))
+    sampled = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+    hottest = sampled.where(needed > 1).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    salts = F.least(needed, F.lit(most)).cast("int")
+    return materialize(hottest.select(*keys, salts.alias("_salts")))
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool
 ) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
-    equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
+    pairs = ((F.col(key), F.col(other)) for key, other in renamed.items())
+    condition = all_of(one.eqNullSafe(other) if null_safe else one == other for one, other in pairs)
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.functions.columns import derive, named, over, quoted
+from schoolsignal.functions.columns import any_of, present
 from schoolsignal.sources.scratch import materialize
 
+# Each result column with the column it summarises and the fraction, such as 0.5 for the median.
 Wanted = Mapping[str, tuple[str, float]]
 
 SMALL_GROUP_ROWS = 50_000
-# Bins grow with the magnitude of their values and span about a thousandth of it.
-_BIN = "rint(signum(value) * log1p(abs(value)) * 1024)"
+# Bins are even on a log scale, so each spans about a thousandth of the values in it.
+BINS_PER_LOG_UNIT = 1024
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], **wanted: tuple[str, float]) -> DataFrame:
@@ -25,61 +27,70 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], **wanted: tuple[str, f
     cheap to read. Null values are skipped, null keys are groups, and a group without any value
     has no row.
     """
-    rows = df.where(" OR ".join(f"{column} IS NOT NULL" for column, _ in wanted.values()))
-    large = rows.groupBy(*keys).count().where(f"count > {SMALL_GROUP_ROWS}")
+    rows = df.where(any_of(present(column) for column, _ in wanted.values()))
+    large = materialize(rows.groupBy(*keys).count().where(F.col("count") > SMALL_GROUP_ROWS))
     if large.isEmpty():
         return _in_memory(rows, keys, wanted)
-    large = materialize(large)
-    in_small, in_large = (
-        enrich(rows, large, keys, how, null_safe=True) for how in ("left_anti", "left_semi")
-    )
-    return _in_memory(in_small, keys, wanted).union(_by_histogram(in_large, keys, wanted))
+    in_small = enrich(rows, large, keys, "left_anti", null_safe=True)
+    in_large = enrich(rows, large, keys, "left_semi", null_safe=True)
+    return _in_memory(in_small, keys, wanted).unionByName(_by_histogram(in_large, keys, wanted))
 
 
 def _in_memory(df: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
-    figures = {name: f"percentile({column}, {p}D)" for name, (column, p) in wanted.items()}
-    return df.groupBy(*keys).agg(*named(**figures))
+    return df.groupBy(*keys).agg(
+        *(F.percentile(column, fraction).alias(name) for name, (column, fraction) in wanted.items())
+    )
 
 
 def _by_histogram(df: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
-    """A histogram shows which narrow bins hold the wanted positions; only those are sorted."""
+    """Count the values per bin, then shuffle and sort only the bins that hold a wanted position."""
     columns = sorted({column for column, _ in wanted.values()})
-    fractions = sorted({fraction for _, fraction in wanted.values()})
-    stacked = ", ".join(f"{quoted(column)}, double({column})" for column in columns)
-    values = df.selectExpr(*keys, f"stack({len(columns)}, {stacked}) AS (measure, value)")
-    counts = (
-        values.where("value IS NOT NULL")
-        .groupBy(*keys, "measure", "value")
-        .agg(*named(copies="count(*)"))
-        .select("value", "copies", *named(series=f"struct({', '.join(keys)}, measure)", bin=_BIN))
-    )
-
-    bins = derive(
-        counts.groupBy("series", "bin").agg(*named(size="sum(copies)")),
-        total=f"sum(size) {over(['series'])}",
-        below=f"sum(size) {over(['series'], ['bin'])} - size",
+    series, value = [*keys, "measure"], F.col("value")
+    values = (
+        df.select(*keys, *(F.col(column).cast("double") for column in columns))
+        .unpivot(list(keys), columns, "measure", "value")
+        .where(value.isNotNull())
+        .withColumn("bin", F.rint(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT))
     )
-    holds_a_position = " OR ".join(
-        f"(ceil({_position(fraction)}) >= below AND floor({_position(fraction)}) < below + size)"
-        for fraction in fractions
+    bins = _bins_holding(values, series, {fraction for _, fraction in wanted.values()})
+    in_bin = Window.partitionBy(*series, "bin").orderBy("value")
+    return (
+        enrich(values, materialize(bins), [*series, "bin"], "inner", null_safe=True)
+        .groupBy(*series, "bin", "total", "below", "value")
+        .count()
+        .withColumn("through", F.col("below") + F.sum("count").over(in_bin))
+        .groupBy(*keys)
+        .agg(*(_interpolated(*spec).alias(name) for name, spec in wanted.items()))
     )
-    candidates = derive(
-        counts.join(bins.where(holds_a_position), ["series", "bin"]),
-        through=f"below + sum(copies) {over(['series', 'bin'], ['value'])}",
+
+
+def _bins_holding(values: DataFrame, series: list[str], fractions: set[float]) -> DataFrame:
+    """The bins around each fraction, with their series' ``total`` and the values ``below`` them."""
+    whole_series = Window.partitionBy(*series)
+    size, below = F.col("count"), F.col("below")
+    bins = (
+        values.groupBy(*series, "bin")
+        .count()
+        .withColumn("total", F.sum(size).over(whole_series))
+        .withColumn("below", F.sum(size).over(whole_series.orderBy("bin")) - size)
     )
-    return candidates.groupBy(*named(**{key: f"series.{key}" for key in keys})).agg(
-        *named(**{name: _interpolated(*spec) for name, spec in wanted.items()})
+    holds_a_position = any_of(
+        (F.ceil(position) >= below) & (F.floor(position) < below + size)
+        for position in map(_position, sorted(fractions))
     )
+    return bins.where(holds_a_position).drop("count")
 
 
-def _position(fraction: float) -> str:
+def _position(fraction: float) -> Column:
     """Where a percentile lies in its sorted group, counted from 0."""
-    return f"((total - 1) * {fraction}D)"
+    return (F.col("total") - 1) * fraction
 
 
-def _interpolated(column: str, fraction: float) -> str:
-    position, mine = _position(fraction), f"series.measure = {quoted(column)}"
-    lower = f"min(value) FILTER (WHERE {mine} AND through > floor({position}))"
-    upper = f"min(value) FILTER (WHERE {mine} AND through > ceil({position}))"
-    weight = f"max({position} - floor({position})) FILTER (WHERE {mine})"
-    return f"IF({lower} = {upper}, {lower}, (1 - {weight}) * {lower} + {weight} * {upper})"
+def _interpolated(column: str, fraction: float) -> Column:
+    position, own = _position(fraction), F.col("measure") == column
+    lower, upper = (
+        F.min(F.when(own & (F.col("through") > index), F.col("value")))
+        for index in (F.floor(position), F.ceil(position))
+    )
+    weight = F.max(F.when(own, position - F.floor(position)))
+    return F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper)

@@ -10,11 +10,13 @@ that are neither are split into smaller parts until they are decided, so the res
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.functions.columns import derive, named
+from schoolsignal.functions.columns import all_of
 from schoolsignal.sources.scratch import materialize
 
 EARTH_RADIUS_METRES = 6_371_000
@@ -38,94 +40,112 @@ def links_within(places: DataFrame, node: str, scope: str, metres: float) -> Dat
     """
     reach = 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))
     points = _points(places, node, scope, side=0.999 * reach / math.sqrt(3))
-    cubes = materialize(points.groupBy("scope", "cube").agg(*named(box=_box())))
-    members = enrich(
-        points, cubes.select("scope", "cube", *named(part="box.node")), ["scope", "cube"], "inner"
-    ).select("node", "part", *AXES)
+    cubes = materialize(points.groupBy("scope", "cube").agg(_box()))
+    members = _members(points, cubes, ["scope", "cube"])
 
-    links = members.select(*named(a="node", b="part"))
+    links = members.select(F.col("node").alias("a"), F.col("part").alias("b"))
     pairs = _neighbouring_cubes(cubes)
     while True:
         pairs = materialize(_judged(pairs, reach))
         found = pairs.where("linked").select("a", "b").distinct()
         links = links.unionByName(found)
-        if pairs.where("NOT linked").isEmpty():
+        undecided = pairs.where(~F.col("linked"))
+        if undecided.isEmpty():
             return links
-        pairs = pairs.where("NOT linked").join(found, ["a", "b"], "left_anti")
-        members, pairs = _split(members, pairs)
+        members, pairs = _split(members, undecided.join(found, ["a", "b"], "left_anti"))
 
 
 def _points(places: DataFrame, node: str, scope: str, side: float) -> DataFrame:
-    from_axis = f"{EARTH_RADIUS_METRES} * cos(radians(latitude))"
+    """Each place as a point in metres from the centre of the earth, with the cube it lies in."""
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    from_axis = F.cos(latitude) * EARTH_RADIUS_METRES
     points = places.select(
-        *named(
-            node=node,
-            scope=scope,
-            x=f"{from_axis} * cos(radians(longitude))",
-            y=f"{from_axis} * sin(radians(longitude))",
-            z=f"{EARTH_RADIUS_METRES} * sin(radians(latitude))",
-        )
+        F.col(node).alias("node"),
+        F.col(scope).alias("scope"),
+        (from_axis * F.cos(longitude)).alias("x"),
+        (from_axis * F.sin(longitude)).alias("y"),
+        (F.sin(latitude) * EARTH_RADIUS_METRES).alias("z"),
     )
-    cube = ", ".join(f"floor({axis} / {side}D) AS {axis}" for axis in AXES)
-    return derive(points, cube=f"struct({cube})")
+    cube = F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in AXES))
+    return points.withColumn("cube", cube)
 
 
-def _box() -> str:
+def _box() -> Column:
     """A part's size and bounds, with its smallest node, which names it, and that node's point."""
-    extent = ", ".join(
-        f"min_by({axis}, node) AS {axis}, min({axis}) AS {axis}_min, max({axis}) AS {axis}_max"
-        for axis in AXES
+    fields = [F.min("node").alias("node"), F.count("*").alias("points")]
+    for axis in AXES:
+        fields += [
+            F.min_by(axis, "node").alias(axis),
+            F.min(axis).alias(f"{axis}_min"),
+            F.max(axis).alias(f"{axis}_max"),
+        ]
+    return F.struct(*fields).alias("box")
+
+
+def _members(points: DataFrame, parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Each point with the name of the part that it belongs to."""
+    return enrich(points, parts, keys, "inner").select(
+        "node", F.col("box.node").alias("part"), *AXES
     )
-    return f"struct(min(node) AS node, count(*) AS points, {extent})"
 
 
 def _neighbouring_cubes(cubes: DataFrame) -> DataFrame:
     """Each pair of cubes that may hold points within reach, once."""
 
-    def block(axis: str, shift: int = 0) -> str:
-        return f"floor((cube.{axis} + {shift}) / {BLOCK_SIDE})"
+    def block(axis: str, shift: int = 0) -> Column:
+        return F.floor((F.col(f"cube.{axis}") + shift) / BLOCK_SIDE)
 
-    homes = cubes.select(
-        "scope", "cube", *named(one="box", **{f"block_{axis}": block(axis) for axis in AXES})
-    )
+    homes = cubes.withColumns({f"block_{axis}": block(axis) for axis in AXES})
     visitors = cubes
     for axis in AXES:
-        nearby = f"sequence({block(axis, -CUBES_IN_REACH)}, {block(axis, CUBES_IN_REACH)})"
-        visitors = derive(visitors, **{f"block_{axis}": f"explode({nearby})"})
+        nearby = F.sequence(block(axis, -CUBES_IN_REACH), block(axis, CUBES_IN_REACH))
+        visitors = visitors.withColumn(f"block_{axis}", F.explode(nearby))
     visitors = visitors.withColumnsRenamed({"cube": "other_cube", "box": "other"})
-    close = " AND ".join(f"abs(cube.{a} - other_cube.{a}) <= {CUBES_IN_REACH}" for a in AXES)
+    close = all_of(
+        F.abs(F.col(f"cube.{axis}") - F.col(f"other_cube.{axis}")) <= CUBES_IN_REACH
+        for axis in AXES
+    )
+    a, b = F.col("one.node"), F.col("other.node")
     return (
-        homes.join(visitors, ["scope", *(f"block_{axis}" for axis in AXES)])
-        .where(f"one.node < other.node AND {close}")
-        .select("one", "other", *named(a="one.node", b="other.node"))
+        homes.withColumnRenamed("box", "one")
+        .join(visitors, ["scope", *(f"block_{axis}" for axis in AXES)])
+        .where((a < b) & close)
+        .select("one", "other", a.alias("a"), b.alias("b"))
     )
 
 
 def _judged(pairs: DataFrame, reach: float) -> DataFrame:
     """Drop the pairs of parts that are out of reach, and mark those proven to be within it."""
-    gap = " + ".join(
-        f"pow(greatest(one.{a}_min - other.{a}_max, other.{a}_min - one.{a}_max, 0D), 2)"
-        for a in AXES
-    )
-    distance = " + ".join(f"pow(one.{axis} - other.{axis}, 2)" for axis in AXES)
-    return derive(pairs.where(f"{gap} <= {reach**2}D"), linked=f"{distance} <= {reach**2}D")
+    one, other = F.col("one"), F.col("other")
+
+    def gap(axis: str) -> Column:
+        low, high = f"{axis}_min", f"{axis}_max"
+        return F.greatest(one[low] - other[high], other[low] - one[high], F.lit(0.0))
+
+    def within_reach(offsets: Iterable[Column]) -> Column:
+        return sum(offset * offset for offset in offsets) <= reach**2
+
+    possible = pairs.where(within_reach(map(gap, AXES)))
+    return possible.withColumn("linked", within_reach(one[axis] - other[axis] for axis in AXES))
 
 
 def _split(members: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cut the parts of undecided pairs into at most eight each, and pair up the pieces."""
-    parts = pairs.selectExpr("explode(array(one, other)) AS box").distinct()
-    octant = " + ".join(
-        f"IF({axis} - box.{axis}_min > box.{axis}_max - {axis}, {2**bit}, 0)"
-        for bit, axis in enumerate(AXES)
-    )
-    piece = f"IF(box.points <= {FEW_POINTS}, string(node), string({octant}))"
-    involved = enrich(members, derive(parts, part="box.node"), "part", "inner")
-    members = materialize(derive(involved, piece=piece).drop("box"))
-    pieces = members.groupBy("part", "piece").agg(*named(box=_box()))
-
-    pairs = pairs.select("a", "b", *named(one_part="one.node", other_part="other.node"))
-    for side in ("one", "other"):
-        of_side = pieces.select(*named(**{f"{side}_part": "part", side: "box"}))
+    box = F.col("box")
+
+    def in_upper_half(axis: str) -> Column:
+        return F.col(axis) - box[f"{axis}_min"] > box[f"{axis}_max"] - F.col(axis)
+
+    octant = F.array(*map(in_upper_half, AXES)).cast("string")
+    piece = F.when(box["points"] <= FEW_POINTS, F.col("node").cast("string")).otherwise(octant)
+    parts = pairs.select(F.explode(F.array("one", "other")).alias("box")).distinct()
+    involved = enrich(members, parts.withColumn("part", box["node"]), "part", "inner")
+    members = materialize(involved.withColumn("piece", piece).drop("box"))
+    pieces = members.groupBy("part", "piece").agg(_box())
+
+    sides = ("one", "other")
+    pairs = pairs.select("a", "b", *(F.col(f"{side}.node").alias(f"{side}_part") for side in sides))
+    for side in sides:
+        of_side = pieces.select(F.col("part").alias(f"{side}_part"), box.alias(side))
         pairs = pairs.join(of_side, f"{side}_part").drop(f"{side}_part")
-    renamed = enrich(members, pieces, ["part", "piece"], "inner")
-    return renamed.select("node", *named(part="box.node"), *AXES), pairs
+    return _members(members, pieces, ["part", "piece"]), pairs

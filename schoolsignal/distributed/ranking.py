@@ -4,25 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.functions.columns import derive, named, over, quoted
+from schoolsignal.functions.columns import ColumnOrName, as_column, present
+from schoolsignal.functions.labels import null_if_empty
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Per key, the row with the lowest ``order``, which must be unique and not null."""
-    others = [column for column in df.columns if column not in keys]
-    return df.groupBy(*keys).agg(*named(**{name: f"min_by({name}, {order})" for name in others}))
+    """Per key, the row with the lowest ``order``, which must be unique and not null.
+
+    Each column is an aggregate of its own, so Spark drops those that nothing reads.
+    """
+    lowest = F.col(order)
+    others = (name for name in df.columns if name not in keys)
+    return df.groupBy(*keys).agg(*(F.min_by(name, lowest).alias(name) for name in others))
 
 
 def stack_attributes(
-    df: DataFrame, keys: Sequence[str], attributes: Mapping[str, str]
+    df: DataFrame, keys: Sequence[str], attributes: Mapping[str, ColumnOrName]
 ) -> DataFrame:
     """One row per non-null value of each attribute, given as ``{label: column}``."""
-    pairs = ", ".join(f"{quoted(label)}, {column}" for label, column in attributes.items())
-    stacked = f"stack({len(attributes)}, {pairs}) AS (attribute, attribute_value)"
-    return df.selectExpr(*keys, stacked).where("attribute_value IS NOT NULL")
+    labelled = (as_column(column).alias(label) for label, column in attributes.items())
+    return (
+        df.select(*keys, *labelled)
+        .unpivot(list(keys), list(attributes), "attribute", "attribute_value")
+        .where(present("attribute_value"))
+    )
 
 
 def top_values(
@@ -34,31 +43,39 @@ def top_values(
     Ties go to the smaller value. Spark applies the rank limit on both sides of the shuffle, so a
     key with very many values sends no more than ``k`` of them from each task.
     """
-    counts = (
+    by_frequency = Window.partitionBy(*keys, "attribute").orderBy(
+        F.desc("occurrences"), "attribute_value"
+    )
+    return (
         stack_attributes(df, keys, attributes)
         .groupBy(*keys, "attribute", "attribute_value")
-        .agg(*named(occurrences="count(*)"))
+        .agg(F.count("*").alias("occurrences"))
+        .withColumn("value_rank", F.row_number().over(by_frequency))
+        .where(F.col("value_rank") <= k)
     )
-    by_frequency = over([*keys, "attribute"], ["occurrences DESC", "attribute_value"])
-    return derive(counts, value_rank=f"row_number() {by_frequency}").where(f"value_rank <= {k}")
 
 
 def top_value_lists(
     df: DataFrame, keys: Sequence[str], attributes: Mapping[str, str], k: int
 ) -> DataFrame:
     """``top_values`` as one row per key, with a column like ``a=7; b=2`` for each label."""
+    text = F.concat_ws("=", "attribute_value", "occurrences")
+    entry = F.struct("value_rank", text.alias("text"))
 
-    def listing(label: str) -> str:
-        entries = f"collect_list(entry) FILTER (WHERE attribute = {quoted(label)})"
-        return f"nullif(array_join(sort_array({entries}).text, '; '), '')"
+    def in_rank_order(label: str) -> Column:
+        entries = F.sort_array(F.collect_list(F.when(F.col("attribute") == label, entry)))
+        return null_if_empty(F.array_join(entries["text"], "; ")).alias(label)
 
-    entry = "struct(value_rank, concat(attribute_value, '=', occurrences) AS text)"
-    ranked = derive(top_values(df, keys, attributes, k), entry=entry)
-    return ranked.groupBy(*keys).agg(*named(**{label: listing(label) for label in attributes}))
+    return top_values(df, keys, attributes, k).groupBy(*keys).agg(*map(in_rank_order, attributes))
 
 
 def with_row_number(
-    df: DataFrame, name: str, keys: Sequence[str], *, section: str, order: Sequence[str]
+    df: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    *,
+    section: ColumnOrName,
+    order: Sequence[ColumnOrName],
 ) -> DataFrame:
     """Number each group's rows from 1, by ascending ``section`` and then by ``order``.
 
@@ -66,12 +83,15 @@ def with_row_number(
     task sorts a whole group. ``df`` is read twice and should be cheap to read. Nulls in ``keys``
     are groups.
     """
-    rows, section_keys = derive(df, _section=section), [*keys, "_section"]
+    rows, section_keys = df.withColumn("_section", as_column(section)), [*keys, "_section"]
+    size, sections_so_far = F.count("*"), Window.partitionBy(*keys).orderBy("_section")
     offsets = rows.groupBy(*section_keys).agg(
-        *named(_offset=f"sum(count(*)) {over(keys, ['_section'])} - count(*)")
+        (F.sum(size).over(sections_so_far) - size).alias("_offset")
     )
-    numbered = derive(rows, _number=f"row_number() {over(section_keys, order)}")
-    shifted = enrich(numbered, offsets, section_keys, null_safe=True)
-    return derive(shifted, **{name: "int(_offset + _number)"}).drop(
-        "_section", "_number", "_offset"
+    in_section = Window.partitionBy(*section_keys).orderBy(*order)
+    numbered = rows.withColumn(name, F.row_number().over(in_section))
+    return (
+        enrich(numbered, offsets, section_keys, null_safe=True)
+        .withColumn(name, (F.col("_offset") + F.col(name)).cast("int"))
+        .drop("_section", "_offset")
     )

@@ -1,28 +1,52 @@
-"""Decisions that depend on how much data a DataFrame reads, taken without running it."""
+"""Decisions that depend on the size of a DataFrame."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+# The largest lookup that is broadcast once it has been measured, in uncompressed bytes.
+BROADCAST_LIMIT_SETTING = "spark.schoolsignal.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+# What a value takes in memory beyond its text: its slot in the row, and padding.
+OVERHEAD_PER_VALUE = 16
 # Below this much input per core, a scan is likely to have fewer row groups than there are cores.
 BYTES_PER_CORE = 8 * 2**20
 
 
 def source_bytes(df: DataFrame) -> int:
-    """The stored size of all that ``df`` reads; enormous if any source is of unknown size."""
+    """The stored size of all that ``df`` reads; enormous if any source is of unknown size.
+
+    These are the statistics that ``explain("cost")`` prints, so no job is run.
+    """
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
     return sum(int(str(size)) for size in sizes)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
+def measured_bytes(df: DataFrame) -> int:
+    """The uncompressed size of the rows of ``df``, which is computed to find out."""
+    text = F.concat_ws("", *(df[name].cast("string") for name in df.columns))
+    row_bytes = F.octet_length(text) + OVERHEAD_PER_VALUE * len(df.columns)
+    return df.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def fits_broadcast(df: DataFrame, *, measure: bool = False) -> bool:
+    """Whether ``df`` is small enough to broadcast; never if the session has broadcasts off.
 
-    Spark estimates a join as the product of its sides, so on its own it would shuffle the facts
-    before it learns that a lookup built from three small tables is small.
+    It is when all that it reads lies within ``spark.sql.autoBroadcastJoinThreshold``. Spark
+    estimates a join as the product of its sides, so on its own it would shuffle the facts before
+    it learns that a lookup built from three small tables is small. With ``measure``, a ``df`` that
+    reads more than that still fits if its rows are within ``BROADCAST_LIMIT_SETTING``.
     """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return source_bytes(df) <= limit
+    spark = df.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold < 0:
+        return False
+    if source_bytes(df) <= threshold:
+        return True
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return measure and measured_bytes(df) <= limit
 
 
 def spread_if_small(df: DataFrame, key: str) -> DataFrame:

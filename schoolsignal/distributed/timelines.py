@@ -9,16 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.functions.columns import derive, named, over, present
-from schoolsignal.functions.dates import micros
+from schoolsignal.functions.columns import present
+from schoolsignal.functions.dates import micros, micros_between
+from schoolsignal.functions.numbers import quotient
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-# What follows the last member of a group, given what follows each member.
-_NEXT_AFTER_GROUP = "IF(count(next_at) = count(*), max(next_at), NULL)"
+# A slice of ``join_nearest`` is this many tolerances wide, so few readings are needed in two.
+TOLERANCES_PER_SLICE = 8
 
 
 def state_runs(
@@ -40,56 +40,39 @@ def state_runs(
     Runs are first found within each slice. Only a slice's first and last piece can continue in
     another, so at most two rows per slice meet in the task that stitches a key together.
     """
-
-    def continues(window: str, start: str, end: str) -> str:
-        same_state = f"lag({state}) {window} <=> {state}"
-        if max_gap is None:
-            return same_state
-        gap = f"unix_micros({start}) - unix_micros(lag({end}) {window})"
-        return f"{same_state} AND {gap} <= {micros(max_gap)}"
-
-    in_slice = [*keys, "slice"], [time, *tiebreak]
-    marked = derive(
-        derive(events, slice=_slice(f"unix_micros({time})", slice_width)),
-        starts=f"NOT ({continues(over(*in_slice), time, time)})",
-        previous_state=f"lag({state}) {over(*in_slice)}",
-        next_at=f"lead({time}) {over(*in_slice)}",
-    )
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(time, *tiebreak)
     pieces = (
-        derive(marked, piece=f"count_if(starts) {over(*in_slice, _SO_FAR)}")
-        .groupBy(*keys, "slice", "piece", state)
-        .agg(
-            *named(
-                first_at=f"min({time})",
-                last_at=f"max({time})",
-                events="count(*)",
-                previous_state="max(previous_state) FILTER (WHERE starts)",
-                next_at=_NEXT_AFTER_GROUP,
-            )
+        events.withColumn("slice", _slice(F.unix_micros(time), slice_width))
+        .withColumns(
+            {
+                "starts": _breaks_run(in_slice, state, time, time, max_gap),
+                "previous_state": F.lag(state).over(in_slice),
+                "next_at": F.lead(time).over(in_slice),
+            }
         )
+        .withColumn("piece", F.count_if("starts").over(_so_far(in_slice)))
+        .groupBy(*keys, "slice", "piece", state)
+        .agg(*_run_figures(time, time, F.count("*")))
     )
 
     # Pieces at the edge of a slice share the null lane; inner pieces stay with their slice.
-    in_lane = [*keys, "lane"], ["slice", "piece"]
-    stitched = derive(
-        derive(pieces, lane="IF(piece = 1 OR next_at IS NULL, NULL, slice)"),
-        starts=f"piece > 1 OR NOT ({continues(over(*in_lane), 'first_at', 'last_at')})",
-        previous_state=f"coalesce(previous_state, lag({state}) {over(*in_lane)})",
-        next_at=f"coalesce(next_at, lead(first_at) {over(*in_lane)})",
-    )
+    follows_a_piece = F.col("piece") > 1
+    in_lane = Window.partitionBy(*keys, "lane").orderBy("slice", "piece")
+    first_piece = F.max(F.when(F.col("starts"), F.col("piece")))
+    position = F.struct(F.min("slice").alias("slice"), first_piece.alias("piece"))
+    breaks = _breaks_run(in_lane, state, "first_at", "last_at", max_gap)
     return (
-        derive(stitched, run=f"count_if(starts) {over(*in_lane, _SO_FAR)}")
-        .groupBy(*keys, "lane", "run", state)
-        .agg(
-            *named(
-                first_at="min(first_at)",
-                last_at="max(last_at)",
-                events="sum(events)",
-                previous_state="max(previous_state) FILTER (WHERE starts)",
-                next_at=_NEXT_AFTER_GROUP,
-                position="struct(min(slice) AS slice, max(piece) FILTER (WHERE starts) AS piece)",
-            )
+        pieces.withColumn("lane", F.when(follows_a_piece & present("next_at"), F.col("slice")))
+        .withColumns(
+            {
+                "starts": follows_a_piece | breaks,
+                "previous_state": F.coalesce("previous_state", F.lag(state).over(in_lane)),
+                "next_at": F.coalesce("next_at", F.lead("first_at").over(in_lane)),
+            }
         )
+        .withColumn("run", F.count_if("starts").over(_so_far(in_lane)))
+        .groupBy(*keys, "lane", "run", state)
+        .agg(*_run_figures("first_at", "last_at", F.sum("events")), position.alias("position"))
         .drop("lane", "run")
     )
 
@@ -102,55 +85,46 @@ def join_nearest(
     probe_time: str,
     reading_time: str,
     tolerance: timedelta,
-    priority: str,
+    priority: Column,
     look_ahead: bool = False,
 ) -> DataFrame:
     """Add to every probe the columns of its key's nearest reading within ``tolerance``.
 
     Only readings at or before the probe count unless ``look_ahead`` is set. The earlier of two
-    equally near readings wins, and of simultaneous ones that with the highest ``priority``.
-    Probes without a reading keep nulls.
+    equally near readings wins, and of simultaneous ones that with the highest ``priority``, which
+    must not be null. Probes without a reading keep nulls.
 
     No probe is paired with several candidates: both sides are reduced to distinct instants and
     laid on one timeline, where each instant takes over its neighbour's reading.
     """
-    reach, width = micros(tolerance), 8 * tolerance
+    reach, width = micros(tolerance), TOLERANCES_PER_SLICE * tolerance
     values = [name for name in readings.columns if name not in (*keys, reading_time)]
-    probe_at, reading_at = f"unix_micros({probe_time})", f"unix_micros({reading_time})"
-    first_slice = _slice(f"{reading_at} - {reach if look_ahead else 0}", width)
-    last_slice = _slice(f"{reading_at} + {reach}", width)
+    at = F.col("at")
 
-    asked = probes.where(present(*keys, probe_time)).select(
-        *keys, *named(at=probe_at, slice=_slice(probe_at, width), asked="true")
+    asked = (
+        probes.where(present(*keys, probe_time))
+        .select(*keys, F.unix_micros(probe_time).alias("at"), F.lit(True).alias("asked"))
+        .withColumn("slice", _slice(at, width))
     )
-    offered = readings.where(present(*keys, reading_time)).select(
-        *keys,
-        *values,
-        *named(
-            at=reading_at, rank=priority, slice=f"explode(sequence({first_slice}, {last_slice}))"
-        ),
+    served = F.sequence(_slice(at - reach if look_ahead else at, width), _slice(at + reach, width))
+    offered = (
+        readings.where(present(*keys, reading_time))
+        .select(*keys, *values, F.unix_micros(reading_time).alias("at"), priority.alias("priority"))
+        .withColumn("slice", F.explode(served))
     )
-    best = ", ".join(f"max_by({name}, rank) AS {name}" for name in values)
+    best = F.struct(at, *(F.max_by(name, "priority").alias(name) for name in values))
     instants = (
         asked.unionByName(offered, allowMissingColumns=True)
         .groupBy(*keys, "slice", "at")
-        .agg(*named(asked="max(asked)", reading=f"IF(count(rank) > 0, struct(at, {best}), NULL)"))
+        .agg(F.max("asked").alias("asked"), F.when(F.count("priority") > 0, best).alias("reading"))
     )
-
-    def carried(order: str) -> str:
-        return f"last(reading, true) {over([*keys, 'slice'], [order], _SO_FAR)}"
-
-    neighbours = derive(
-        instants, before=carried("at"), after=carried("at DESC") if look_ahead else "reading"
-    )
-    nearest = "IF(before IS NULL OR after.at - at < at - before.at, after, before)"
     answers = (
-        derive(neighbours.where("asked"), nearest=nearest)
-        .where(f"abs(nearest.at - at) <= {reach}")
-        .selectExpr(
+        _with_nearest_reading(instants, keys, look_ahead)
+        .where(F.col("asked") & (F.abs(F.col("nearest.at") - at) <= reach))
+        .select(
             *keys,
-            f"timestamp_micros(at) AS {probe_time}",
-            f"timestamp_micros(nearest.at) AS {reading_time}",
+            F.timestamp_micros(at).alias(probe_time),
+            F.timestamp_micros("nearest.at").alias(reading_time),
             *(f"nearest.{name}" for name in values),
         )
     )
@@ -171,12 +145,14 @@ def join_within(
     The slice is part of the join key, so a row only meets those close to it in time.
     """
     reach, width = micros(tolerance), 2 * tolerance
-    left_at, right_at = f"unix_micros({left_time})", f"unix_micros({right_time})"
-    first_slice = _slice(f"{right_at} - {reach}", width)
-    candidates = derive(left, slice=_slice(left_at, width)).join(
-        derive(right, slice=f"explode(array({first_slice}, {first_slice} + 1))"), [*keys, "slice"]
+    first_slice = _slice(F.unix_micros(right_time) - reach, width)
+    offered = right.withColumn("slice", F.explode(F.array(first_slice, first_slice + 1)))
+    return (
+        left.withColumn("slice", _slice(F.unix_micros(left_time), width))
+        .join(offered, [*keys, "slice"])
+        .where(F.abs(micros_between(left_time, right_time)) <= reach)
+        .drop("slice")
     )
-    return candidates.where(f"abs({right_at} - {left_at}) <= {reach}").drop("slice")
 
 
 def merge_spans(
@@ -193,17 +169,62 @@ def merge_spans(
     Spans that start in one slice of width ``max_gap`` always merge, so a plain aggregate leaves
     one row per slice. What is then sorted per key is bounded by the calendar, not by the input.
     """
-    merged = named(
-        **{start: f"min({start})", end: f"max({end})"}, **{name: f"sum({name})" for name in totals}
+    merged = [F.min(start).alias(start), F.max(end).alias(end)]
+    merged += [F.sum(name).alias(name) for name in totals]
+    in_order = Window.partitionBy(*keys).orderBy("slice")
+    latest_end = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.groupBy(*keys, _slice(F.unix_micros(start), max_gap).alias("slice"))
+        .agg(*merged)
+        .withColumn("apart", micros_between(latest_end, start) > micros(max_gap))
+        .withColumn("span", F.count_if("apart").over(_so_far(in_order)))
+        .groupBy(*keys, "span")
+        .agg(*merged)
+        .drop("span")
+    )
+
+
+def _breaks_run(
+    order: WindowSpec, state: str, start: str, end: str, max_gap: timedelta | None
+) -> Column:
+    """True for a row that does not continue the one before it."""
+    continues = F.lag(state).over(order).eqNullSafe(F.col(state))
+    if max_gap is not None:
+        continues &= micros_between(F.lag(end).over(order), start) <= micros(max_gap)
+    return ~continues
+
+
+def _run_figures(start: str, end: str, events: Column) -> list[Column]:
+    """The aggregates that turn consecutive events, or consecutive pieces, into one row."""
+    all_are_followed = F.count("next_at") == F.count("*")
+    return [
+        F.min(start).alias("first_at"),
+        F.max(end).alias("last_at"),
+        events.alias("events"),
+        F.max(F.when(F.col("starts"), F.col("previous_state"))).alias("previous_state"),
+        F.when(all_are_followed, F.max("next_at")).alias("next_at"),
+    ]
+
+
+def _with_nearest_reading(instants: DataFrame, keys: Sequence[str], look_ahead: bool) -> DataFrame:
+    """Add ``nearest``: the closest ``reading`` in the instant's slice, however far away."""
+    at, in_slice = F.col("at"), Window.partitionBy(*keys, "slice")
+    carried = F.last("reading", ignorenulls=True)
+    before = carried.over(_so_far(in_slice.orderBy(at)))
+    if not look_ahead:
+        return instants.withColumn("nearest", before)
+    after = carried.over(_so_far(in_slice.orderBy(at.desc())))
+    after_is_nearer = F.isnull("before") | (F.col("after.at") - at < at - F.col("before.at"))
+    return instants.withColumns({"before": before, "after": after}).withColumn(
+        "nearest", F.when(after_is_nearer, F.col("after")).otherwise(F.col("before"))
     )
-    sliced = derive(spans, slice=_slice(f"unix_micros({start})", max_gap))
-    gap = f"unix_micros({start}) - unix_micros(max({end}) {over(keys, ['slice'], _BEFORE)})"
-    marked = derive(sliced.groupBy(*keys, "slice").agg(*merged), apart=f"{gap} > {micros(max_gap)}")
-    numbered = derive(marked, span=f"count_if(apart) {over(keys, ['slice'], _SO_FAR)}")
-    return numbered.groupBy(*keys, "span").agg(*merged).drop("span")
 
 
-def _slice(instant_micros: str, width: timedelta) -> str:
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _slice(instant_micros: Column, width: timedelta) -> Column:
     """The number of the slice that holds an instant, rounding down before 1970 as well."""
     size = micros(width)
-    return f"(({instant_micros} - pmod({instant_micros}, {size})) DIV {size})"
+    return quotient(instant_micros - F.pmod(instant_micros, F.lit(size)), size)

@@ -1,5 +1,4 @@
-"""Row-level expressions shared by the operators.
+"""Column expressions shared by the operators.
 
-Each function takes and returns Spark SQL text, so expressions nest with f-strings and a wide
-table costs one call to the JVM per column. ``columns.named`` turns them into ``Column`` objects.
+Like those of ``pyspark.sql.functions``, they take columns or column names and return a column.
 """

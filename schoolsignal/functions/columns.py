@@ -1,50 +1,47 @@
-"""Turning SQL expressions into columns and filters."""
+"""Building conditions and filtering on them."""
 
 from __future__ import annotations
 
-import re
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
 
-def named(**expressions: str) -> list[Column]:
-    """Columns for ``select`` or ``agg``, given as ``name="expression"``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
+def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column
 
-def derive(df: DataFrame, **expressions: str) -> DataFrame:
-    """Add or replace columns, given as ``name="expression"``."""
-    return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The AND of one or more conditions."""
+    return reduce(operator.and_, conditions)
 
-def quoted(text: str) -> str:
-    """``text`` as a SQL string literal, in which Spark substitutes no ``${variable}`` either."""
-    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The OR of one or more conditions."""
+    return reduce(operator.or_, conditions)
 
-def one_of(column: str, values: Iterable[str]) -> str:
-    """True when ``column`` is exactly one of ``values``."""
-    return f"{column} IN ({', '.join(map(quoted, values))})"
 
+def present(*columns: str) -> Column:
+    """True when none of ``columns`` is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return all_of(F.col(column).isNotNull() for column in columns)
 
-def present(*columns: str) -> str:
-    """True when none of ``columns`` is null."""
-    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
+def is_true(condition: ColumnOrName) -> Column:
+    """The condition, with null counted as false."""
+    return as_column(condition).eqNullSafe(True)
 
-def over(partition_by: Iterable[str], order_by: Iterable[str] = (), frame: str = "") -> str:
-    """A window clause."""
-    order = ", ".join(order_by)
-    return f"OVER (PARTITION BY {', '.join(partition_by)} {order and 'ORDER BY'} {order} {frame})"
 
-
-def where_computed(df: DataFrame, condition: str) -> DataFrame:
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute, computing them only once.
 
     Spark moves a plain filter below the projection that defines its columns and repeats their
     expressions at every mention, which would parse one JSON payload a dozen times. A filter on a
     generated column stays where it is.
     """
-    return df.selectExpr("*", f"explode(array({condition})) AS _keep").where("_keep").drop("_keep")
+    return df.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from schoolsignal.functions.columns import ColumnOrName, as_column
+from schoolsignal.functions.numbers import quotient
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+LEADING_DATE_PATTERN = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def micros(span: timedelta) -> int:
@@ -13,86 +19,87 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def interval(span: timedelta) -> str:
-    """An interval literal."""
-    return f"INTERVAL {micros(span)} MICROSECONDS"
-
+def interval(span: timedelta) -> Column:
+    """A time span as a literal that can be added to a date or timestamp."""
+    return F.make_dt_interval(secs=F.lit(span.total_seconds()))
 
-def day(value: date) -> str:
-    """A date literal."""
-    return f"DATE '{value.isoformat()}'"
 
-
-def midnight(value: date) -> str:
+def midnight(day: date) -> Column:
     """The instant at which a UTC day begins."""
-    return f"TIMESTAMP '{value.isoformat()} 00:00:00Z'"
+    return F.lit(datetime.combine(day, time(), UTC))
 
 
-def require_monday(value: date) -> None:
-    """Raise ``ValueError`` unless ``value`` is a Monday."""
-    if value.weekday() != 0:
-        raise ValueError(f"Snapshots are taken on Mondays, but {value} is a {value:%A}")
+def require_monday(day: date) -> None:
+    """Raise ``ValueError`` unless ``day`` is a Monday."""
+    if day.weekday() != 0:
+        raise ValueError(f"Snapshots are taken on Mondays, but {day} is a {day:%A}")
 
 
-def wall_clock(instant: str, zone: str) -> str:
+def wall_clock(instant: ColumnOrName, zone: ColumnOrName) -> Column:
     """What a clock in ``zone`` shows at ``instant``; null without a zone."""
-    return f"CAST(from_utc_timestamp({instant}, {zone}) AS TIMESTAMP_NTZ)"
+    return F.from_utc_timestamp(instant, as_column(zone)).cast("timestamp_ntz")
 
 
-def wall_clock_hour(instant: str, zone: str) -> str:
+def wall_clock_hour(instant: ColumnOrName, zone: ColumnOrName) -> Column:
     """The start of the hour on a clock in ``zone``, whatever its offset from UTC."""
-    return f"CAST(date_trunc('HOUR', from_utc_timestamp({instant}, {zone})) AS TIMESTAMP_NTZ)"
+    shifted = F.from_utc_timestamp(instant, as_column(zone))
+    return F.date_trunc("hour", shifted).cast("timestamp_ntz")
 
 
-def is_weekday(moment: str) -> str:
+def is_weekday(moment: ColumnOrName) -> Column:
     """True from Monday to Friday."""
-    return f"weekday({moment}) < 5"
+    return F.weekday(moment) < 5
 
 
-def week_start(moment: str) -> str:
+def week_start(moment: ColumnOrName) -> Column:
     """The date of the Monday on or before ``moment``."""
-    return f"trunc({moment}, 'WEEK')"
+    return F.trunc(moment, "week")
 
 
-def month_start(moment: str) -> str:
+def month_start(moment: ColumnOrName) -> Column:
     """The date on which the month of ``moment`` begins."""
-    return f"trunc({moment}, 'MONTH')"
+    return F.trunc(moment, "month")
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds from one instant to another."""
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from one instant to another, with fractions."""
-    return f"(unix_micros({end}) - unix_micros({start})) / {MICROS_PER_SECOND}D"
+    return micros_between(start, end) / MICROS_PER_SECOND
 
 
-def whole_days_between(start: str, end: str) -> str:
+def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole 24-hour periods between two times, truncated toward zero; not a count of midnights."""
-    elapsed = f"unix_micros(timestamp({end})) - unix_micros(timestamp({start}))"
-    return f"(({elapsed}) DIV {MICROS_PER_DAY})"
+    return F.timestamp_diff("DAY", start, end)
 
 
-def leading_date(text: str) -> str:
+def leading_date(text: ColumnOrName) -> Column:
     """The yyyy-MM-dd date that a device's own time stamp starts with, or null."""
-    digits = f"regexp_extract({text}, '^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}', 0)"
-    return f"try_cast({digits} AS DATE)"
+    return F.regexp_extract(text, LEADING_DATE_PATTERN, 0).try_cast("date")
 
 
-def weekdays_between(first: str, last: str) -> str:
+def weekdays_between(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The number of Monday-to-Friday dates from ``first`` through ``last``."""
-    whole_weeks = f"(datediff({week_start(last)}, {week_start(first)}) DIV 7)"
-    return f"(5 * {whole_weeks} + least(weekday({last}) + 1, 5) - least(weekday({first}), 5))"
+    weeks_apart = quotient(F.datediff(week_start(last), week_start(first)), 7)
+    through_last = F.least(F.weekday(last) + 1, F.lit(5))
+    before_first = F.least(F.weekday(first), F.lit(5))
+    return weeks_apart * 5 + through_last - before_first
 
 
-def mondays_between(first: str, last: str) -> str:
+def mondays_between(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The array of Mondays from ``first`` through ``last``; null when there is none."""
-    start = f"next_day(date_sub({first}, 1), 'MON')"
-    return f"IF({start} <= {last}, sequence({start}, {last}, INTERVAL 7 DAYS), NULL)"
+    start = F.next_day(F.date_sub(first, 1), "Mon")
+    return F.when(start <= as_column(last), F.sequence(start, last, F.expr("INTERVAL 7 DAYS")))
 
 
-def snapshots_covering(when: str, first: date, last: date, window_days: int) -> str:
-    """The Mondays from ``first`` through ``last`` whose look-back window holds the date ``when``.
+def snapshots_covering(day: ColumnOrName, first: date, last: date, window_days: int) -> Column:
+    """The Mondays from ``first`` through ``last`` whose look-back window holds a non-null ``day``.
 
     Exploding these four or five dates takes the place of a range join with a calendar.
     """
     return mondays_between(
-        f"greatest({when}, {day(first)})", f"least(date_add({when}, {window_days}), {day(last)})"
+        F.greatest(day, F.lit(first)), F.least(F.date_add(day, window_days), F.lit(last))
     )

@@ -1,24 +1,57 @@
-"""Labels that several reports share."""
+"""Labels and corrections that several reports share."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from schoolsignal.functions.columns import ColumnOrName, as_column
+
 LIVE_DAYS = 21
 AT_RISK_DAYS = 30
 
 
-def install_status(days_silent: str) -> str:
+def install_status(days_silent: ColumnOrName) -> Column:
     """How an installation is doing, by the whole days since its last test."""
-    return f"""CASE WHEN {days_silent} IS NULL THEN 'Unknown'
-        WHEN {days_silent} <= {LIVE_DAYS} THEN 'live'
-        WHEN {days_silent} <= {AT_RISK_DAYS} THEN 'at-risk'
-        ELSE 'drop-off' END"""
+    days = as_column(days_silent)
+    return (
+        F.when(days.isNull(), "Unknown")
+        .when(days <= LIVE_DAYS, "live")
+        .when(days <= AT_RISK_DAYS, "at-risk")
+        .otherwise("drop-off")
+    )
 
 
-def yes_if_present(column: str) -> str:
+def yes_if_present(column: ColumnOrName) -> Column:
     """'Yes' when the column has a value, otherwise 'No'."""
-    return f"IF({column} IS NULL, 'No', 'Yes')"
+    return F.when(as_column(column).isNull(), "No").otherwise("Yes")
+
+
+def folded(text: ColumnOrName) -> Column:
+    """Hand-typed text in the form it is compared in: lower case, without surrounding spaces."""
+    return F.lower(F.trim(text))
+
+
+def answered(text: ColumnOrName, answer: str) -> Column:
+    """True when a hand-typed answer is ``answer`` once ``folded``, otherwise false."""
+    return folded(text).eqNullSafe(answer)
+
+
+def null_if_empty(text: ColumnOrName) -> Column:
+    """The text, or null in place of an empty one."""
+    return F.nullif(text, F.lit(""))
+
+
+def listing(separator: str, items: Iterable[Column]) -> Column:
+    """The non-null ``items`` joined by ``separator``; null when there is none."""
+    return null_if_empty(F.concat_ws(separator, *items))
 
 
-def answered(column: str, answer: str) -> str:
-    """True when a hand-typed answer is ``answer``, ignoring case and surrounding spaces."""
-    return f"(lower(trim({column})) <=> '{answer}')"
+def corrected(value: ColumnOrName, key: ColumnOrName, corrections: Mapping[str, object]) -> Column:
+    """``value``, except for the few keys that have a hand-made correction."""
+    result, key = as_column(value), as_column(key)
+    for corrected_key, correction in corrections.items():
+        result = F.when(key == corrected_key, correction).otherwise(result)
+    return result

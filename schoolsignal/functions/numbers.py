@@ -1,30 +1,45 @@
-"""Rounding that gives the same digits on every run."""
+"""Units, and rounding that gives the same digits on every run."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def rounded_ratio(numerator: str, denominator: str, decimals: int) -> str:
+from schoolsignal.functions.columns import ColumnOrName, as_column
+
+
+def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
+    """Integer division, truncated toward zero. Unlike ``/``, it is exact for any bigint."""
+    return F.call_function("div", as_column(dividend), F.lit(divisor))
+
+
+def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, decimals: int) -> Column:
     """The exact fraction of two integers, rounded with halves away from zero.
 
     Integer arithmetic keeps 29/200 from rounding down just because the nearest double lies below
     0.145. The result is a double, and null unless the denominator is positive.
     """
     scale = 10**decimals
-    top, bottom = f"bigint({numerator})", f"bigint({denominator})"
-    units = f"({2 * scale} * {top} + IF({top} < 0, -{bottom}, {bottom})) DIV (2 * {bottom})"
-    return f"IF({bottom} > 0, ({units}) / {scale}D, NULL)"
+    top, bottom = as_column(numerator).cast("bigint"), as_column(denominator).cast("bigint")
+    half = F.when(top < 0, -bottom).otherwise(bottom)
+    return F.when(bottom > 0, quotient(top * (2 * scale) + half, bottom * 2) / scale)
+
+
+def percentage(part: ColumnOrName, whole: ColumnOrName, decimals: int) -> Column:
+    """``rounded_ratio`` in percent."""
+    return rounded_ratio(as_column(part) * 100, whole, decimals)
 
 
-def megabits(kilobits: str) -> str:
+def megabits(kilobits: ColumnOrName) -> Column:
     """Kilobits as megabits, rounded half up to 2 decimals."""
-    return f"round({kilobits} / 10) / 100"
+    return F.round(as_column(kilobits) / 10) / 100
 
 
-def gigabytes(byte_count: str) -> str:
+def gigabytes(byte_count: ColumnOrName) -> Column:
     """Bytes in the reports' "GB": whole thousands of bytes, divided by 1024 twice."""
-    return f"({byte_count} DIV 1000) / 1048576D"
+    return quotient(byte_count, 1000) / 1024**2
 
 
-def hundredths(value: str) -> str:
+def hundredths(value: ColumnOrName) -> Column:
     """A value with 2 decimals as a whole number, so that its medians compare exactly."""
-    return f"rint({value} * 100)"
+    return F.rint(as_column(value) * 100)

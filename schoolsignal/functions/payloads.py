@@ -6,9 +6,10 @@ that field only, and nothing here raises on bad input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from schoolsignal.functions.columns import derive
+from schoolsignal.functions.columns import ColumnOrName, as_column
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -16,48 +17,49 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Spark's parsers stop after the first value and ignore what follows it. A text is therefore
 # parsed with a marker behind it, which is only found in its place if the text was one value.
 _END = "end of payload"
-_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'error')"""
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 
-def with_parsed(df: DataFrame, **payloads: tuple[str, str]) -> DataFrame:
-    """Add parsed payloads, each given as ``name=(text column, schema)`` with text leaves.
+def with_parsed(df: DataFrame, name: str, text: ColumnOrName, schema: str) -> DataFrame:
+    """Add the column ``name``: the JSON in ``text`` as ``schema``, whose leaves are strings.
 
     A payload of the expected shape is parsed once. The few others go through ``value_at``, which
     costs twice as much but keeps every part that does fit.
     """
-    attempts, results = {}, {}
-    for name, (text, schema) in payloads.items():
-        marked = f"""concat('{{"body":[', {text}, '],"mark":"{_END}"}}')"""
-        envelope = f"body array<{schema}>, mark string, error string"
-        attempts[name] = f"from_json({marked}, '{envelope}', {_STRICT})"
-        as_expected = f"{name}.error IS NULL AND {name}.mark = '{_END}' AND size({name}.body) = 1"
-        results[name] = f"IF({as_expected}, {name}.body[0], {value_at(text, '$', schema)})"
-    return derive(derive(df, **attempts), **results)
+    marked = F.concat(F.lit('{"body":['), text, F.lit(f'],"mark":"{_END}"}}'))
+    attempt = F.from_json(marked, f"body array<{schema}>, mark string, error string", _STRICT)
+    body, mark, error = (F.col(f"{name}.{field}") for field in ("body", "mark", "error"))
+    as_expected = error.isNull() & (mark == _END) & (F.size(body) == 1)
+    parsed = F.when(as_expected, body[0]).otherwise(value_at(text, "$", schema))
+    return df.withColumn(name, attempt).withColumn(name, parsed)
 
 
-def is_json(text: str) -> str:
+def is_json(text: ColumnOrName) -> Column:
     """True for a text that is exactly one complete JSON value, otherwise false."""
-    marked = f"""try_parse_json(concat('[', {text}, ',"{_END}"]'))"""
-    return f"(try_variant_get({marked}, '$[1]', 'string') <=> '{_END}')"
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.try_variant_get(marked, "$[1]", "string").eqNullSafe(_END)
 
 
-def is_malformed(text: str) -> str:
+def is_malformed(text: ColumnOrName) -> Column:
     """True for a text that is present but not JSON, an empty one included."""
-    return f"({text} IS NOT NULL AND NOT {is_json(text)})"
+    return as_column(text).isNotNull() & ~is_json(text)
 
 
-def value_at(text: str, path: str, sql_type: str) -> str:
+def value_at(text: ColumnOrName, path: str, sql_type: str) -> Column:
     """The value at a path. As a ``variant``, a JSON null differs from a missing key."""
-    value = f"try_variant_get(try_parse_json({text}), '{path}', '{sql_type}')"
-    return f"IF({is_json(text)}, {value}, NULL)"
+    return F.when(is_json(text), F.try_variant_get(F.try_parse_json(text), path, sql_type))
 
 
-def as_integer(leaf: str, sql_type: str = "bigint") -> str:
+def as_integer(leaf: ColumnOrName, sql_type: str = "bigint") -> Column:
     """Digits with an optional sign, quoted or not; null for anything else, such as 72.2."""
-    return f"try_cast(regexp_extract({leaf}, r'{INTEGER_PATTERN}', 0) AS {sql_type})"
+    return F.regexp_extract(leaf, INTEGER_PATTERN, 0).try_cast(sql_type)
 
 
-def as_number(leaf: str, sql_type: str = "double") -> str:
+def as_number(leaf: ColumnOrName, sql_type: str = "double") -> Column:
     """A number, quoted or not; null for words, "NaN" and booleans included."""
-    return f"IF({leaf} RLIKE r'{NUMBER_PATTERN}', try_cast({leaf} AS {sql_type}), NULL)"
+    text = as_column(leaf)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(sql_type))

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from schoolsignal.functions.columns import ColumnOrName, as_column
+
 PARTS = ("major", "minor", "patch")
 RELEASE_PATTERN = r"^[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}\z"
 
 
-def version_part(version: str, part: str, max_digits: int = 9) -> str:
+def version_part(version: ColumnOrName, part: str, max_digits: int = 9) -> Column:
     """One dot-separated part as a number; null unless it is nothing but ASCII digits."""
-    text = f"split_part({version}, '.', {PARTS.index(part) + 1})"
-    sql_type = "INT" if max_digits <= 9 else f"DECIMAL({max_digits}, 0)"
-    return rf"try_cast(regexp_extract({text}, r'^[0-9]{{1,{max_digits}}}\z', 0) AS {sql_type})"
+    text = F.split_part(version, F.lit("."), F.lit(PARTS.index(part) + 1))
+    digits = F.regexp_extract(text, rf"^[0-9]{{1,{max_digits}}}\z", 0)
+    return digits.try_cast("int" if max_digits <= 9 else f"decimal({max_digits}, 0)")
 
 
-def version_parts(version: str) -> dict[str, str]:
-    """The expressions for ``major``, ``minor`` and ``patch``: 2.0.1-beta gives 2, 0 and null."""
+def version_parts(version: ColumnOrName) -> dict[str, Column]:
+    """The columns ``major``, ``minor`` and ``patch``: 2.0.1-beta gives 2, 0 and null."""
     return {part: version_part(version, part) for part in PARTS}
 
 
-def version_order(version: str) -> str:
+def version_order(version: ColumnOrName) -> Column:
     """A value that sorts versions by number, so that 1.0.10 follows 1.0.9."""
-    return f"array({', '.join(version_parts(version).values())})"
+    return F.array(*version_parts(version).values())
 
 
-def is_release(version: str) -> str:
+def is_release(version: ColumnOrName) -> Column:
     """True for exactly three numeric parts."""
-    return f"{version} RLIKE r'{RELEASE_PATTERN}'"
+    return as_column(version).rlike(RELEASE_PATTERN)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from schoolsignal.functions.columns import named
+from schoolsignal.functions.labels import answered, folded
 from schoolsignal.models.logistic import fit_probability
 from schoolsignal.parallel import in_parallel
 from schoolsignal.sources.scratch import materialize
@@ -34,28 +36,29 @@ def connection_probability(school_master: DataFrame, folds: int = 4) -> DataFram
     schools = materialize(_features(school_master, folds))
 
     def score(fold: int) -> DataFrame:
-        others = schools.where(f"fold <> {fold} AND label IS NOT NULL")
-        return fit_probability(others, "probability")(schools.where(f"fold = {fold}"))
+        held_out = F.col("fold") == fold
+        examples = schools.where(~held_out & F.col("label").isNotNull())
+        return fit_probability(examples, "probability")(schools.where(held_out))
 
-    scored = reduce(DataFrame.union, in_parallel(schools.sparkSession, score, range(folds)))
-    return scored.selectExpr("school_uid", "label = 1 AS known_connected", "probability")
+    scored = reduce(DataFrame.unionByName, in_parallel(schools.sparkSession, score, range(folds)))
+    known_connected = (F.col("label") == 1).alias("known_connected")
+    return scored.select("school_uid", known_connected, "probability")
 
 
 def _features(school_master: DataFrame, folds: int) -> DataFrame:
     """Hashed categories, and quantities on a log scale with a marker for unusable values."""
     numbers = {}
     for name in QUANTITIES:
-        usable = f"{name} >= 0 AND {name} < double('inf')"
-        numbers[name] = f"IF({usable}, log1p({name}), 0)"
-        numbers[f"{name}_missing"] = f"IF({usable}, 0, 1)"
+        usable = (F.col(name) >= 0) & (F.col(name) < math.inf)
+        numbers[name] = F.when(usable, F.log1p(name)).otherwise(0)
+        numbers[f"{name}_missing"] = F.when(usable, 0).otherwise(1)
+    label = F.when(answered("connectivity", "yes"), 1.0).when(answered("connectivity", "no"), 0.0)
     cleaned = school_master.select(
         "school_uid",
-        *named(
-            fold=f"pmod(xxhash64(school_uid), {folds})",
-            label="CASE lower(trim(connectivity)) WHEN 'yes' THEN 1D WHEN 'no' THEN 0D END",
-            **{name: f"coalesce(lower(trim({name})), '')" for name in CATEGORIES},
-            **numbers,
-        ),
+        F.pmod(F.xxhash64("school_uid"), F.lit(folds)).alias("fold"),
+        label.alias("label"),
+        *(F.coalesce(folded(name), F.lit("")).alias(name) for name in CATEGORIES),
+        *(number.alias(name) for name, number in numbers.items()),
     )
     hasher = FeatureHasher(inputCols=[*CATEGORIES], outputCol="kinds", numFeatures=CATEGORY_SLOTS)
     assembler = VectorAssembler(inputCols=["kinds", *numbers], outputCol="features")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from schoolsignal.functions.columns import derive, named, present
-from schoolsignal.functions.dates import day
+from schoolsignal.functions.columns import is_true, present
 from schoolsignal.models.logistic import fit_probability
 from schoolsignal.sources.scratch import materialize
 
@@ -16,18 +17,6 @@ from schoolsignal.sources.scratch import materialize
 # one in as many days from the cutoff on.
 HORIZON_DAYS = 31
 
-FEATURES = {
-    "silence": "sqrt(days_silent)",
-    "volume": "log1p(recent_tests)",
-    "last_week": "log1p(days_in_week)",
-    "last_fortnight": "log1p(days_in_fortnight)",
-    "last_month": "log1p(days_in_month)",
-    "month_before": "log1p(days_in_month_before)",
-    "manual_share": "manual_tests / recent_tests",
-    "tenure": "log1p(coalesce(days_registered, 0))",
-    "newly_registered": "double(coalesce(recent_registrations, 0) > 0)",
-}
-
 
 def dropoff_risk(
     app_tests: DataFrame, registrations: DataFrame, cutoff: date, past_cutoffs: int = 12
@@ -37,61 +26,80 @@ def dropoff_risk(
     The model learns from weekly earlier cutoffs whose outcomes were all known by ``cutoff``, so
     nothing that happens later changes a risk.
     """
-    earlier = [cutoff - timedelta(HORIZON_DAYS + 7 * weeks) for weeks in range(past_cutoffs)]
-    cutoffs = f"explode(array({', '.join(map(day, [cutoff, *earlier]))}))"
+    earlier = (cutoff - timedelta(HORIZON_DAYS, weeks=weeks) for weeks in range(past_cutoffs))
+    cutoffs = [cutoff, *earlier]
     facts = _testing(app_tests, cutoffs).join(
         _registering(registrations, cutoffs), ["school_uid", "cutoff"], "left"
     )
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    examples = materialize(
-        assembler.transform(derive(facts, **FEATURES)).selectExpr(
-            "school_uid", "cutoff", "recent_tests", "features", "double(dropped_off) AS label"
-        )
-    )
-    with_risk = fit_probability(examples.where(f"cutoff < {day(cutoff)}"), "risk")
+    examples = materialize(_with_features(facts))
+    with_risk = fit_probability(examples.where(F.col("cutoff") < cutoff), "risk")
     # Rounding hides the order in which tasks happened to add up their sums.
-    return with_risk(examples.where(f"cutoff = {day(cutoff)}")).selectExpr(
-        "school_uid", "recent_tests", "label = 1 AS dropped_off", "round(risk, 6) AS risk"
+    return with_risk(examples.where(F.col("cutoff") == cutoff)).select(
+        "school_uid", "recent_tests", "dropped_off", F.round("risk", 6).alias("risk")
+    )
+
+
+def _with_features(facts: DataFrame) -> DataFrame:
+    features = {
+        "silence": F.sqrt("days_silent"),
+        "volume": F.log1p("recent_tests"),
+        "last_week": F.log1p("days_in_week"),
+        "last_fortnight": F.log1p("days_in_fortnight"),
+        "last_month": F.log1p("days_in_month"),
+        "month_before": F.log1p("days_in_month_before"),
+        "manual_share": F.col("manual_tests") / F.col("recent_tests"),
+        "tenure": F.log1p(F.coalesce("days_registered", F.lit(0))),
+        "newly_registered": is_true("registered_recently").cast("double"),
+    }
+    labelled = facts.withColumns(features | {"label": F.col("dropped_off").cast("double")})
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
+    return assembled.select(
+        "school_uid", "cutoff", "recent_tests", "dropped_off", "features", "label"
     )
 
 
-def _testing(app_tests: DataFrame, cutoffs: str) -> DataFrame:
-    """Per school and cutoff, the tests before it (``age`` from 1) and the outcome after it."""
+def _testing(app_tests: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Per cutoff and school active at it, the tests before it and the outcome after it."""
     days = (
         app_tests.where(present("school_uid", "test_date"))
         .groupBy("school_uid", "test_date")
-        .agg(*named(tests="count(*)", manual="count_if(notes = 'manual')"))
+        .agg(F.count("*").alias("tests"), F.count_if(F.col("notes") == "manual").alias("manual"))
     )
-    aged = derive(derive(days, cutoff=cutoffs), age="datediff(cutoff, test_date)")
-    recent = f"age BETWEEN 1 AND {HORIZON_DAYS}"
+    age = F.col("age")
+    recent = age.between(1, HORIZON_DAYS)
     return (
-        aged.where(f"age > {-HORIZON_DAYS} AND age <= {2 * HORIZON_DAYS}")
+        _seen_from(days, "test_date", cutoffs)
+        .where((age > -HORIZON_DAYS) & (age <= 2 * HORIZON_DAYS))
         .groupBy("school_uid", "cutoff")
         .agg(
-            *named(
-                recent_tests=f"sum(tests) FILTER (WHERE {recent})",
-                manual_tests=f"sum(manual) FILTER (WHERE {recent})",
-                days_silent=f"min(age) FILTER (WHERE {recent})",
-                days_in_week="count_if(age BETWEEN 1 AND 7)",
-                days_in_fortnight="count_if(age BETWEEN 1 AND 14)",
-                days_in_month=f"count_if({recent})",
-                days_in_month_before=f"count_if(age > {HORIZON_DAYS})",
-                dropped_off="min(age) > 0",
-            )
+            F.sum(F.when(recent, F.col("tests"))).alias("recent_tests"),
+            F.sum(F.when(recent, F.col("manual"))).alias("manual_tests"),
+            F.min(F.when(recent, age)).alias("days_silent"),
+            F.count_if(age.between(1, 7)).alias("days_in_week"),
+            F.count_if(age.between(1, 14)).alias("days_in_fortnight"),
+            F.count_if(recent).alias("days_in_month"),
+            F.count_if(age > HORIZON_DAYS).alias("days_in_month_before"),
+            (F.min(age) > 0).alias("dropped_off"),
         )
-        .where("recent_tests > 0")
+        .where(F.col("recent_tests") > 0)
     )
 
 
-def _registering(registrations: DataFrame, cutoffs: str) -> DataFrame:
-    days = registrations.selectExpr("school_uid", "date(created_at) AS registered_on").distinct()
-    aged = derive(derive(days, cutoff=cutoffs), age="datediff(cutoff, registered_on)")
+def _registering(registrations: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """Per cutoff and school, how long ago it first registered and whether it did so lately."""
+    days = registrations.select("school_uid", F.to_date("created_at").alias("day")).distinct()
     return (
-        aged.where("age > 0")
+        _seen_from(days, "day", cutoffs)
+        .where(F.col("age") > 0)
         .groupBy("school_uid", "cutoff")
         .agg(
-            *named(
-                days_registered="max(age)", recent_registrations=f"count_if(age <= {HORIZON_DAYS})"
-            )
+            F.max("age").alias("days_registered"),
+            (F.min("age") <= HORIZON_DAYS).alias("registered_recently"),
         )
     )
+
+
+def _seen_from(days: DataFrame, day: str, cutoffs: Sequence[date]) -> DataFrame:
+    """Each day once per ``cutoff``, with its ``age``: 1 on the eve, 0 on the cutoff itself."""
+    per_cutoff = days.withColumn("cutoff", F.explode(F.array(*map(F.lit, cutoffs))))
+    return per_cutoff.withColumn("age", F.datediff("cutoff", day))

@@ -6,8 +6,7 @@ from collections.abc import Callable
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-
-from schoolsignal.functions.columns import derive, named
+from pyspark.sql import functions as F
 
 # With fewer examples of either outcome, a fitted model would only repeat noise.
 MIN_EXAMPLES_PER_LABEL = 10
@@ -21,9 +20,9 @@ def fit_probability(
     Reweighted least squares converges in a few passes where a gradient method takes dozens. With
     too little to learn from, every row gets the smoothed share of positive examples.
     """
-    total, positives = examples.agg(*named(n="count(*)", yes="count_if(label = 1)")).first()
+    total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if min(positives, total - positives) < MIN_EXAMPLES_PER_LABEL:
-        return lambda rows: derive(rows, **{output: f"{(positives + 1) / (total + 2)}D"})
+        return lambda rows: rows.withColumn(output, F.lit((positives + 1) / (total + 2)))
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=regularisation, tol=1e-3, predictionCol=output
     )

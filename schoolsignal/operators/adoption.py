@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.ranking import top_value_lists, top_values
-from schoolsignal.functions.columns import derive, named, over, present
+from schoolsignal.functions.columns import is_true, present
 from schoolsignal.functions.dates import leading_date, midnight, whole_days_between
 from schoolsignal.functions.labels import install_status, yes_if_present
-from schoolsignal.operators.app_versions import DEVICE, highest_version
+from schoolsignal.operators.app_versions import highest_version, latest_version
 from schoolsignal.operators.schools import TAG_LISTS
-from schoolsignal.operators.speed_tests import ON_A_SCHOOL_DAY
+from schoolsignal.operators.speed_tests import from_app, in_school_time
+from schoolsignal.sources.schemas import DEVICE
 from schoolsignal.sources.scratch import materialize
 
 TOP_K = 5
 # The attributes of a test whose most frequent values are reported, and their columns.
 NETWORKS = {"server": "server_location", "isp": "isp_name", "asn": "isp_asn"}
 SOURCE_AND_NETWORKS = {"source": "rt_source", **NETWORKS}
+# One installation on one machine. An installation that was copied has several.
+MACHINE = (*DEVICE, "device_id")
 
 
 def usage(tests: DataFrame) -> DataFrame:
@@ -28,39 +33,41 @@ def usage(tests: DataFrame) -> DataFrame:
     Each summary groups the tests in several ways, and would otherwise repeat the search for their
     schools for every one.
     """
-    identity = ("measurement_id", "rt_source", *DEVICE, "device_id", "app_version")
+    identity = ("measurement_id", "rt_source", *MACHINE, "app_version")
     times = ("created_timestamp", "local_created_timestamp", "local_hour", "is_weekday")
-    return materialize(tests.selectExpr(*identity, *times, *NETWORKS.values()))
+    return materialize(tests.select(*identity, *times, *NETWORKS.values()))
 
 
 def registration_stats(registrations: DataFrame) -> DataFrame:
     """Per school: its distinct addresses, attempts and devices, and the rows still logged in."""
     return registrations.groupBy("school_uid").agg(
-        *named(
-            num_mac_addresses="count(DISTINCT mac_address)",
-            num_registration_attempts="count(DISTINCT created)",
-            num_devices_registered="count(DISTINCT user_id)",
-            first_registration_attempt="min(created_at)",
-            latest_registration_attempt="max(created_at)",
-            devices_still_logged_in="count_if(is_active IS NOT FALSE)",
-        )
+        F.count_distinct("mac_address").alias("num_mac_addresses"),
+        F.count_distinct("created").alias("num_registration_attempts"),
+        F.count_distinct("user_id").alias("num_devices_registered"),
+        F.min("created_at").alias("first_registration_attempt"),
+        F.max("created_at").alias("latest_registration_attempt"),
+        F.count_if(F.coalesce("is_active", F.lit(True))).alias("devices_still_logged_in"),
     )
 
 
 def latest_login_state(registrations: DataFrame) -> DataFrame:
     """Each school's latest registration per login state, and which of them is its newest."""
-    latest = "latest_registration_attempt"
-    states = registrations.groupBy("school_uid", "is_active").agg(
-        *named(**{latest: "max(created_at)"})
+    latest = F.max("created_at")
+    newest = F.max(latest).over(Window.partitionBy("school_uid"))
+    return registrations.groupBy("school_uid", "is_active").agg(
+        latest.alias("latest_registration_attempt"), is_true(latest == newest).alias("is_newest")
     )
-    return derive(states, is_newest=f"({latest} = max({latest}) {over(['school_uid'])}) IS TRUE")
 
 
 def school_top_networks(tests: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each school's most frequent sources, servers, providers and networks in school hours."""
-    ranked = top_values(tests.where(ON_A_SCHOOL_DAY), ["school_uid"], SOURCE_AND_NETWORKS, k)
-    return ranked.selectExpr(
-        "school_uid", "attribute", "value_rank", "attribute_value", "occurrences AS tests"
+    ranked = top_values(tests.where(in_school_time()), ["school_uid"], SOURCE_AND_NETWORKS, k)
+    return ranked.select(
+        "school_uid",
+        "attribute",
+        "value_rank",
+        "attribute_value",
+        F.col("occurrences").alias("tests"),
     )
 
 
@@ -69,24 +76,21 @@ def school_adoption(
 ) -> DataFrame:
     """Every master school with its registrations, its school-hour tests and its install status."""
     activity = (
-        tests.where(ON_A_SCHOOL_DAY)
+        tests.where(in_school_time())
         .groupBy("school_uid")
         .agg(
-            *named(
-                first_measurement_date="min(local_created_timestamp)",
-                last_measurement_date="max(created_timestamp)",
-                num_devices_measured="count(DISTINCT device_id)",
-            )
+            F.min("local_created_timestamp").alias("first_measurement_date"),
+            F.max("created_timestamp").alias("last_measurement_date"),
+            F.count_distinct("device_id").alias("num_devices_measured"),
         )
     )
-    schools = master.join(activity, "school_uid", "left").join(
-        registration_stats(registrations), "school_uid", "left"
-    )
-    return derive(
-        with_install_status(schools, "last_measurement_date", run_date),
-        registered=yes_if_present("first_registration_attempt"),
-        sending_data=yes_if_present("first_measurement_date"),
+    schools = (
+        master.join(activity, "school_uid", "left")
+        .join(registration_stats(registrations), "school_uid", "left")
+        .withColumn("registered", yes_if_present("first_registration_attempt"))
+        .withColumn("sending_data", yes_if_present("first_measurement_date"))
     )
+    return with_install_status(schools, "last_measurement_date", run_date)
 
 
 def registered_schools(
@@ -97,14 +101,13 @@ def registered_schools(
     run_date: date,
 ) -> DataFrame:
     """``school_adoption`` with each school's usual networks, highest app version and tags."""
-    listed = {f"top_{name}s": column for name, column in SOURCE_AND_NETWORKS.items()}
-    networks = top_value_lists(tests.where(ON_A_SCHOOL_DAY), ["school_uid"], listed, TOP_K)
+    networks = _top_lists(tests.where(in_school_time()), ["school_uid"], SOURCE_AND_NETWORKS)
     return (
         school_adoption(master, tests, registrations, run_date)
         .join(networks, "school_uid", "left")
         .join(_highest_app_version(tests), "school_uid", "left")
         .join(school_tags, "school_uid", "left")
-        .selectExpr(
+        .select(
             "school_uid",
             "country",
             "iso3_code",
@@ -123,7 +126,10 @@ def registered_schools(
             "devices_still_logged_in",
             "num_devices_measured",
             "max_app_version",
-            *listed,
+            "top_sources",
+            "top_servers",
+            "top_isps",
+            "top_asns",
             *TAG_LISTS,
         )
     )
@@ -131,28 +137,21 @@ def registered_schools(
 
 def device_activity(tests: DataFrame, run_date: date) -> DataFrame:
     """Per school, installation and machine: test history, last test, networks and status."""
-    keys = (*DEVICE, "device_id")
     local = "local_created_timestamp"
+    test = F.struct("created_timestamp", "measurement_id", local, "app_version", "rt_source")
     # Re-sent tests share a time, so one row per time makes the test count a plain count.
-    test = f"struct(created_timestamp, measurement_id, {local}, app_version, rt_source)"
-    moments = tests.groupBy(*keys, local).agg(*named(latest=f"max({test})"))
-    history = moments.groupBy(*keys).agg(
-        *named(
-            num_measurements=f"count({local})",
-            num_days_measured=f"count(DISTINCT date({local}))",
-            first_measurement_date=f"min({local})",
-            last_measurement_date=f"max(latest).{local}",
-            last_app_version="max(latest).app_version",
-            last_source="max(latest).rt_source",
-        )
-    )
-    listed = {f"top_{name}s": column for name, column in NETWORKS.items()}
-    return enrich(
-        with_install_status(history, "last_measurement_date", run_date),
-        top_value_lists(tests, keys, listed, TOP_K),
-        keys,
-        null_safe=True,
+    moments = tests.groupBy(*MACHINE, local).agg(F.max(test).alias("test"))
+    last_test = F.max("test")
+    history = moments.groupBy(*MACHINE).agg(
+        F.count(local).alias("num_measurements"),
+        F.count_distinct(F.to_date(local)).alias("num_days_measured"),
+        F.min(local).alias("first_measurement_date"),
+        last_test[local].alias("last_measurement_date"),
+        last_test["app_version"].alias("last_app_version"),
+        last_test["rt_source"].alias("last_source"),
     )
+    rated = with_install_status(history, "last_measurement_date", run_date)
+    return enrich(rated, _top_lists(tests, MACHINE, NETWORKS), MACHINE, null_safe=True)
 
 
 def registered_devices(
@@ -169,42 +168,36 @@ def registered_devices(
     Devices that never sent a test are left out unless ``keep_silent``.
     """
     details = ("installed_path", "is_active", "windows_username", "wifi_connections")
-    roster = registrations.selectExpr(
+    roster = registrations.select(
         "school_uid",
-        "user_id AS browser_id",
+        F.col("user_id").alias("browser_id"),
         "device_hardware_id",
-        "created AS initial_registration_date",
-        "app_version AS initial_app_version",
+        F.col("created").alias("initial_registration_date"),
+        F.col("app_version").alias("initial_app_version"),
         *details,
     ).distinct()
-    active = derive(
-        enrich(roster, device_activity, DEVICE, "left" if keep_silent else "inner"),
-        device_id="coalesce(device_hardware_id, device_id)",
-    )
-    devices = active.drop("device_hardware_id").distinct()
-
-    in_master = master.selectExpr("school_uid", "country AS name", "iso3_code AS code")
-    schools = (
-        live_schools.select("school_uid", "country", "iso3_code")
-        .join(in_master, "school_uid", "full")
-        .join(school_tags, "school_uid", "full")
+    devices = (
+        enrich(roster, device_activity, DEVICE, "left" if keep_silent else "inner")
+        .withColumn("device_id", F.coalesce("device_hardware_id", "device_id"))
+        .drop("device_hardware_id")
+        .distinct()
     )
     versions = registered_versions.select(*DEVICE, "current_app_version").distinct()
-    return enrich(enrich(devices, versions, DEVICE), schools, "school_uid").selectExpr(
-        *DEVICE,
-        "device_id",
-        "coalesce(country, name) AS country",
-        "coalesce(iso3_code, code) AS iso3_code",
+    schools = _school_countries(live_schools, master).join(school_tags, "school_uid", "full")
+    return enrich(enrich(devices, versions, DEVICE), schools, "school_uid").select(
+        *MACHINE,
+        "country",
+        "iso3_code",
         "initial_registration_date",
         "initial_app_version",
         *details,
         "current_app_version",
-        *(name for name in device_activity.columns if name not in (*DEVICE, "device_id")),
-        f"{yes_if_present('initial_registration_date')} AS registered",
-        f"{yes_if_present('initial_app_version')} AS installed",
-        f"{yes_if_present('first_measurement_date')} AS sending_data",
+        *(name for name in device_activity.columns if name not in MACHINE),
+        yes_if_present("initial_registration_date").alias("registered"),
+        yes_if_present("initial_app_version").alias("installed"),
+        yes_if_present("first_measurement_date").alias("sending_data"),
         "canton",
-        "coalesce(credit_status, 'not included') AS credit_status",
+        F.coalesce("credit_status", F.lit("not included")).alias("credit_status"),
         "province",
     )
 
@@ -215,50 +208,61 @@ def app_school_summary(registrations: DataFrame, master: DataFrame, tests: DataF
         registrations.where(present("school_uid"))
         .groupBy("school_uid")
         .agg(
-            *named(
-                initial_registration_date=f"min({leading_date('created')})",
-                num_registration_attempts="count(DISTINCT created)",
-            )
+            F.min(leading_date("created")).alias("initial_registration_date"),
+            F.count_distinct("created").alias("num_registration_attempts"),
         )
     )
     tests = tests.where(present("school_uid"))
     activity = tests.groupBy("school_uid").agg(
-        *named(
-            num_measurements="count(*)",
-            num_days_measured="count(DISTINCT date(local_created_timestamp))",
-            first_measurement_date="min(created_timestamp)",
-            last_measurement_date="max(created_timestamp)",
-            last_version="max_by(app_version, struct(created_timestamp, measurement_id))",
-        )
+        F.count("*").alias("num_measurements"),
+        F.count_distinct(F.to_date("local_created_timestamp")).alias("num_days_measured"),
+        F.min("created_timestamp").alias("first_measurement_date"),
+        F.max("created_timestamp").alias("last_measurement_date"),
+        latest_version().alias("last_version"),
     )
-    places = {
-        f"{place}_{name}": f"max(attribute_value) FILTER (WHERE {where})"
-        for name in NETWORKS
-        for rank, place in enumerate(("primary", "secondary"), start=1)
-        for where in [f"attribute = '{name}' AND value_rank = {rank}"]
-    }
-    networks = top_values(tests, ["school_uid"], NETWORKS, 2).groupBy("school_uid")
+    versions = _highest_app_version(tests).withColumnRenamed("max_app_version", "highest_version")
     return (
-        registered.join(master.select("school_uid", "country"), "school_uid", "left")
+        master.select("school_uid", "country")
+        .join(registered, "school_uid", "right")
         .join(activity, "school_uid", "left")
-        .join(_highest_app_version(tests), "school_uid", "left")
-        .join(networks.agg(*named(**places)), "school_uid", "left")
-        .selectExpr(
-            "school_uid",
-            "country",
-            *registered.columns[1:],
-            *activity.columns[1:],
-            "max_app_version AS highest_version",
-            *places,
-        )
+        .join(versions, "school_uid", "left")
+        .join(_leading_networks(tests), "school_uid", "left")
     )
 
 
 def with_install_status(df: DataFrame, last_test: str, run_date: date) -> DataFrame:
     """Add ``days_since_last`` and ``install_status`` from the time in the column ``last_test``."""
-    silent = derive(df, days_since_last=whole_days_between(last_test, midnight(run_date)))
-    return derive(silent, install_status=install_status("days_since_last"))
+    days = whole_days_between(last_test, midnight(run_date))
+    return df.withColumns({"days_since_last": days, "install_status": install_status(days)})
+
+
+def _top_lists(tests: DataFrame, keys: Sequence[str], attributes: Mapping[str, str]) -> DataFrame:
+    """Per key, a column such as ``top_isps`` for each attribute."""
+    listed = {f"top_{name}s": column for name, column in attributes.items()}
+    return top_value_lists(tests, keys, listed, TOP_K)
+
+
+def _leading_networks(tests: DataFrame) -> DataFrame:
+    """Per school, the ``primary_`` and ``secondary_`` value of each of ``NETWORKS``."""
+    ranks = {"primary": 1, "secondary": 2}
+    places = []
+    for name in NETWORKS:
+        for place, rank in ranks.items():
+            holds_place = (F.col("attribute") == name) & (F.col("value_rank") == rank)
+            value = F.max(F.when(holds_place, F.col("attribute_value")))
+            places.append(value.alias(f"{place}_{name}"))
+    ranked = top_values(tests, ["school_uid"], NETWORKS, len(ranks))
+    return ranked.groupBy("school_uid").agg(*places)
 
 
 def _highest_app_version(tests: DataFrame) -> DataFrame:
-    return highest_version(tests.where("rt_source = 'App'")).select("school_uid", "max_app_version")
+    return highest_version(tests.where(from_app())).select("school_uid", "max_app_version")
+
+
+def _school_countries(live_schools: DataFrame, master: DataFrame) -> DataFrame:
+    """Each school's country and code by the registry, and where that has none by the master."""
+    fields = ("country", "iso3_code")
+    fallback = master.select("school_uid", F.struct(*fields).alias("master"))
+    return live_schools.join(fallback, "school_uid", "full").select(
+        "school_uid", *(F.coalesce(name, f"master.{name}").alias(name) for name in fields)
+    )

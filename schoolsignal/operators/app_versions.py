@@ -4,17 +4,33 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.ranking import with_row_number
 from schoolsignal.distributed.timelines import state_runs
-from schoolsignal.functions.columns import derive, named, over, present
+from schoolsignal.functions.columns import present
 from schoolsignal.functions.dates import leading_date, snapshots_covering
-from schoolsignal.functions.versions import is_release, version_order, version_part, version_parts
+from schoolsignal.functions.labels import null_if_empty, yes_if_present
+from schoolsignal.functions.versions import (
+    PARTS,
+    is_release,
+    version_order,
+    version_part,
+    version_parts,
+)
+from schoolsignal.sources.schemas import DEVICE
 from schoolsignal.sources.scratch import materialize
 
-DEVICE = ("school_uid", "browser_id")
+FUNNEL_STAGES = ("initial", "first", "current")
+# The funnel compares parts of any length that a decimal can hold.
+MAX_DECIMAL_DIGITS = 38
+
+
+def latest_version() -> Column:
+    """An aggregate: the ``app_version`` of the latest test, even if it is null."""
+    return F.max_by("app_version", F.struct("created_timestamp", "measurement_id"))
 
 
 def device_versions(app_tests: DataFrame, use_minor: bool = False) -> DataFrame:
@@ -23,23 +39,28 @@ def device_versions(app_tests: DataFrame, use_minor: bool = False) -> DataFrame:
     The current version is the highest by major and patch number, dated by its first use. The
     funnel has always skipped the minor number, so 1.0.9 outranks 1.1.0 unless ``use_minor``.
     """
-    test = "struct(created_timestamp IS NULL AS undated, created_timestamp, measurement_id)"
+    undated = F.isnull("created_timestamp").alias("undated")
     uses = (
         app_tests.where(present(*DEVICE))
         .groupBy(*DEVICE, "app_version")
-        .agg(*named(first_use=f"min({test})", last_at="max(created_timestamp)"))
+        .agg(
+            F.min(F.struct(undated, "created_timestamp", "measurement_id")).alias("first_use"),
+            F.max("created_timestamp").alias("last_used_at"),
+        )
+    )
+    # Negated, the highest number sorts first, and a part that is no number sorts after 0.
+    descending = (
+        F.coalesce(-version_part("app_version", part, MAX_DECIMAL_DIGITS), F.lit(1)).alias(part)
+        for part in (PARTS if use_minor else ("major", "patch"))
     )
-    parts = ("major", "minor", "patch") if use_minor else ("major", "patch")
-    descending = [f"coalesce(-{version_part('app_version', part, 38)}, 1)" for part in parts]
-    highest_then_earliest = f"struct({', '.join(descending)}, first_use)"
+    highest_then_earliest = F.struct(*descending, "first_use")
+    first_used_at = F.col("first_use.created_timestamp")
     return uses.groupBy(*DEVICE).agg(
-        *named(
-            first_app_version="min_by(app_version, first_use)",
-            current_app_version=f"min_by(app_version, {highest_then_earliest})",
-            first_measurement_date="min(first_use.created_timestamp)",
-            last_measurement_date="max(last_at)",
-            version_update_date=f"min_by(first_use.created_timestamp, {highest_then_earliest})",
-        )
+        F.min_by("app_version", "first_use").alias("first_app_version"),
+        F.min_by("app_version", highest_then_earliest).alias("current_app_version"),
+        F.min(first_used_at).alias("first_measurement_date"),
+        F.max("last_used_at").alias("last_measurement_date"),
+        F.min_by(first_used_at, highest_then_earliest).alias("version_update_date"),
     )
 
 
@@ -55,12 +76,10 @@ def registered_versions(
     """
     registered = registrations.select(
         "school_uid",
-        *named(
-            browser_id="user_id",
-            device_id="device_hardware_id",
-            initial_registration_date=leading_date("created"),
-            initial_app_version="app_version",
-        ),
+        F.col("user_id").alias("browser_id"),
+        F.col("device_hardware_id").alias("device_id"),
+        leading_date("created").alias("initial_registration_date"),
+        F.col("app_version").alias("initial_app_version"),
     ).distinct()
     versions = device_versions(app_tests, use_minor)
     return enrich(registered, versions, DEVICE, "left" if keep_silent else "inner")
@@ -74,45 +93,46 @@ def app_version_funnel(
     keep_silent: bool = False,
 ) -> DataFrame:
     """Each registered device from registration through its first test to its current version."""
-    schools = master.select("school_uid", "country", "world_region", "school_id_govt")
+
+    def label(stage: str) -> Column:
+        version = F.coalesce(null_if_empty(f"{stage}_app_version"), F.lit("null"))
+        return F.concat(version, F.lit(f" ({stage})")).alias(f"{stage}_label")
+
+    school = ("country", "world_region", "school_id_govt")
     devices = registered_versions(registrations, app_tests, use_minor, keep_silent)
-    stages = ("initial", "first", "current")
-    labels = {
-        f"{stage}_label": f"concat(coalesce(nullif({stage}_app_version, ''), 'null'), ' ({stage})')"
-        for stage in stages
-    }
-    return enrich(devices, schools, "school_uid").select(
+    server_side = F.lower("initial_app_version").contains("mlab")
+    return enrich(devices, master.select("school_uid", *school), "school_uid").select(
         *DEVICE,
         "device_id",
-        *schools.columns[1:],
-        *named(registered="IF(initial_registration_date IS NULL, 'no', 'yes')"),
+        *school,
+        F.lower(yes_if_present("initial_registration_date")).alias("registered"),
         "initial_registration_date",
-        *named(initial_rt_source="IF(initial_app_version ILIKE '%mlab%', 'mlab', 'App')"),
-        *(f"{stage}_app_version" for stage in stages),
+        F.when(server_side, "mlab").otherwise("App").alias("initial_rt_source"),
+        *(f"{stage}_app_version" for stage in FUNNEL_STAGES),
         "first_measurement_date",
         "last_measurement_date",
         "version_update_date",
-        *named(**labels),
+        *map(label, FUNNEL_STAGES),
     )
 
 
 def highest_version(tests: DataFrame) -> DataFrame:
     """The highest version per source and school, by number; among equals, the one sent first."""
     keys = ("rt_source", "school_uid")
-    best = f"max_by(app_version, struct({version_order('app_version')}, -first_id))"
-    highest = (
+    highest_then_first = F.struct(version_order("app_version"), -F.col("first_id"))
+    return (
         tests.where(present("app_version"))
         .groupBy(*keys, "app_version")
-        .agg(*named(first_id="min(measurement_id)"))
+        .agg(F.min("measurement_id").alias("first_id"))
         .groupBy(*keys)
-        .agg(*named(max_app_version=best))
+        .agg(F.max_by("app_version", highest_then_first).alias("max_app_version"))
+        .withColumns(version_parts("max_app_version"))
     )
-    return derive(highest, **version_parts("max_app_version"))
 
 
 def version_history(app_tests: DataFrame) -> DataFrame:
     """Each device's versions as dated periods, marked as upgrades or rollbacks."""
-    tests = app_tests.where(present(*DEVICE, "created_timestamp")).where(is_release("app_version"))
+    tests = app_tests.where(present(*DEVICE, "created_timestamp") & is_release("app_version"))
     periods = state_runs(
         tests, DEVICE, time="created_timestamp", state="app_version", tiebreak=["measurement_id"]
     )
@@ -120,19 +140,20 @@ def version_history(app_tests: DataFrame) -> DataFrame:
         materialize(periods), "period_number", DEVICE, section="position.slice", order=["position"]
     )
     new, old = version_order("app_version"), version_order("previous_state")
+    change = (
+        F.when(F.col("period_number") == 1, "first")
+        .when(new > old, "upgrade")
+        .when(new < old, "rollback")
+        .otherwise("same")
+    )
     return numbered.select(
         *DEVICE,
         "period_number",
         "app_version",
-        *named(
-            valid_from="first_at",
-            valid_to="next_at",
-            tests="events",
-            change_type=f"""CASE WHEN period_number = 1 THEN 'first'
-                WHEN {new} > {old} THEN 'upgrade'
-                WHEN {new} < {old} THEN 'rollback'
-                ELSE 'same' END""",
-        ),
+        F.col("first_at").alias("valid_from"),
+        F.col("next_at").alias("valid_to"),
+        F.col("events").alias("tests"),
+        change.alias("change_type"),
     )
 
 
@@ -141,19 +162,19 @@ def version_share_weekly(
 ) -> DataFrame:
     """Per Monday and country, the share of recently active devices on each version."""
     device = ("iso3_code", *DEVICE)
-    days = (
+    mondays = snapshots_covering("test_date", first_snapshot, run_date, window_days)
+    # A day's last version stands until the device's next day with a test.
+    next_date = F.lead("test_date").over(Window.partitionBy(*device).orderBy("test_date"))
+    still_stands = F.isnull("next_date") | (F.col("snapshot_date") < F.col("next_date"))
+    in_country = Window.partitionBy("snapshot_date", "iso3_code")
+    return (
         app_measurements.where(present("iso3_code", "browser_id", "test_date"))
         .groupBy(*device, "test_date")
-        .agg(*named(app_version="max_by(app_version, struct(created_timestamp, measurement_id))"))
-    )
-    # A day's last version stands until the device's next day with a test.
-    spans = derive(days, next_date=f"lead(test_date) {over(device, ['test_date'])}")
-    mondays = snapshots_covering("test_date", first_snapshot, run_date, window_days)
-    counts = (
-        derive(spans, snapshot_date=f"explode({mondays})")
-        .where("next_date IS NULL OR snapshot_date < next_date")
+        .agg(latest_version().alias("app_version"))
+        .withColumn("next_date", next_date)
+        .withColumn("snapshot_date", F.explode(mondays))
+        .where(still_stands)
         .groupBy("snapshot_date", "iso3_code", "app_version")
-        .agg(*named(devices="count(*)"))
+        .agg(F.count("*").alias("devices"))
+        .withColumn("device_share", F.col("devices") / F.sum("devices").over(in_country))
     )
-    in_country = over(["snapshot_date", "iso3_code"])
-    return derive(counts, device_share=f"devices / sum(devices) {in_country}")

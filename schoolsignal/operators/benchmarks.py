@@ -2,56 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.percentiles import exact_percentiles
-from schoolsignal.functions.columns import derive, named, over, present, quoted
+from schoolsignal.functions.columns import is_true, present
 from schoolsignal.functions.dates import midnight, month_start, week_start, whole_days_between
+from schoolsignal.functions.labels import yes_if_present
 from schoolsignal.functions.numbers import rounded_ratio
 from schoolsignal.sources.scratch import materialize
 
 DEFAULT_BENCHMARK_MBPS = 50.0
 USABLE_MBPS = 1
 TARGET_MBPS_PER_STUDENT = 1
-FUND_FLAGS = ("fund_tax_exempt", "fund_install")
-
-_RATED = present("school_uid", "report_date", "speed_download_mean", "download_speed_benchmark")
+SPEED_CLASSES = ("good", "moderate", "bad")
+FUND_FLAGS = ["fund_tax_exempt", "fund_install"]
+NOT_FUNDED = "FALSE"
+FEED_MEANS = (
+    "speed_download_mean",
+    "speed_upload_mean",
+    "roundtrip_time_mean",
+    "rtt_packet_loss_pct_mean",
+)
 
 
 def programme_schools(
     school_master: DataFrame, school_lists: DataFrame, iso3_code: str = "BRA"
 ) -> DataFrame:
     """A country's master schools plus the funded schools that the master lacks, one row each."""
-    master = school_master.where(f"iso3_code = {quoted(iso3_code)}")
-    lines = school_lists.where("list_name = 'funding'")
-    flags = {flag: f"max({flag})" for flag in FUND_FLAGS}
-
-    funding = lines.groupBy("school_id_govt").agg(*named(listed_name="max(school_name)", **flags))
-    known = derive(
-        enrich(master, funding, "school_id_govt"),
-        in_master="true",
-        school_name="coalesce(school_name, listed_name)",
+    master = school_master.where(F.col("iso3_code") == iso3_code)
+    lines = school_lists.where(F.col("list_name") == "funding")
+
+    def greatest(*columns: str) -> list[Column]:
+        return [F.max(column).alias(column) for column in columns]
+
+    funding = lines.groupBy("school_id_govt").agg(
+        F.max("school_name").alias("listed_name"), *greatest(*FUND_FLAGS)
+    )
+    known = enrich(master, funding, "school_id_govt").withColumns(
+        {"in_master": F.lit(True), "school_name": F.coalesce("school_name", "listed_name")}
     )
     govt_ids = master.select("school_id_govt").distinct()
     listed_only = (
         enrich(lines.where(present("school_uid")), govt_ids, "school_id_govt", "left_anti")
         .groupBy("school_uid")
-        .agg(
-            *named(
-                in_master="false",
-                school_id_govt="max(school_id_govt)",
-                school_name="max(school_name)",
-                **flags,
-            )
-        )
+        .agg(*greatest("school_id_govt", "school_name", *FUND_FLAGS))
         .join(master, "school_uid", "left_anti")
+        .withColumn("in_master", F.lit(False))
     )
     schools = known.unionByName(listed_only, allowMissingColumns=True)
-    return schools.fillna("FALSE", list(FUND_FLAGS)).select(
+    return schools.fillna(NOT_FUNDED, FUND_FLAGS).select(
         "school_uid",
         "in_master",
         "school_id_govt",
@@ -60,56 +63,52 @@ def programme_schools(
         "admin2",
         "connectivity",
         "num_students",
-        *named(
-            student_band="""CASE WHEN num_students > 300 THEN '300+'
-                WHEN num_students > 200 THEN '201-300'
-                WHEN num_students > 100 THEN '101-200'
-                WHEN num_students > 0 THEN '1-100'
-                ELSE 'Unknown' END""",
-            download_speed_benchmark=benchmark_or_default(),
-        ),
+        _student_band().alias("student_band"),
+        benchmark_or_default().alias("download_speed_benchmark"),
         *FUND_FLAGS,
     )
 
 
-def benchmark_or_default() -> str:
+def benchmark_or_default() -> Column:
     """A school's ``download_speed_benchmark``, or the default where it has none."""
-    return f"coalesce(download_speed_benchmark, {DEFAULT_BENCHMARK_MBPS}D)"
+    return F.coalesce("download_speed_benchmark", F.lit(DEFAULT_BENCHMARK_MBPS))
 
 
-def speed_class(speed: str, benchmark: str) -> str:
+def speed_class(speed: Column, benchmark: Column) -> Column:
     """The weekly class: 'good' from the benchmark on, 'moderate' from 1 Mbps, else 'bad'."""
-    return f"""CASE WHEN {speed} >= {benchmark} THEN 'good'
-        WHEN {speed} < {USABLE_MBPS} THEN 'bad'
-        WHEN {speed} < {benchmark} THEN 'moderate'
-        ELSE 'unknown' END"""
+    return (
+        F.when(speed >= benchmark, "good")
+        .when(speed < USABLE_MBPS, "bad")
+        .when(speed < benchmark, "moderate")
+        .otherwise("unknown")
+    )
 
 
 def feed_registration(
     qos: DataFrame, programme_schools: DataFrame, run_date: date, iso3_code: str = "BRA"
 ) -> DataFrame:
     """For every master school and every school in the feed: whether and since when it reports."""
+    feed_key = ("school_uid", "feed_school_id_govt")
     monitored = (
-        qos.where(f"iso3_code = {quoted(iso3_code)}")
-        .groupBy("school_uid", *named(feed_school_id_govt="school_id_govt"))
+        qos.where(F.col("iso3_code") == iso3_code)
+        .withColumnRenamed("school_id_govt", "feed_school_id_govt")
+        .groupBy(*feed_key)
         .agg(
-            *named(
-                first_measurement_date="min(reported_at)",
-                last_measurement_date="max(reported_at)",
-                num_days_measured="count(DISTINCT report_date)",
-                days_since_last=whole_days_between("max(reported_at)", midnight(run_date)),
-            )
+            F.min("reported_at").alias("first_measurement_date"),
+            F.max("reported_at").alias("last_measurement_date"),
+            F.count_distinct("report_date").alias("num_days_measured"),
+            whole_days_between(F.max("reported_at"), midnight(run_date)).alias("days_since_last"),
         )
     )
-    master = programme_schools.where("in_master").drop("in_master")
-    schools = derive(
-        master.join(monitored, "school_uid", "full").fillna("FALSE", list(FUND_FLAGS)),
-        school_id_govt="coalesce(school_id_govt, feed_school_id_govt)",
-        registered="IF(first_measurement_date IS NULL, 'no', 'yes')",
-    )
-    return schools.select(
-        *monitored.columns[:2], *master.columns[1:], *monitored.columns[2:], "registered"
+    schools = (
+        programme_schools.where("in_master")
+        .drop("in_master")
+        .join(monitored, "school_uid", "full")
+        .fillna(NOT_FUNDED, FUND_FLAGS)
+        .withColumn("school_id_govt", F.coalesce("school_id_govt", "feed_school_id_govt"))
+        .withColumn("registered", F.lower(yes_if_present("first_measurement_date")))
     )
+    return schools.select(*feed_key, *(name for name in schools.columns if name not in feed_key))
 
 
 def daily_benchmark(
@@ -117,85 +116,95 @@ def daily_benchmark(
 ) -> DataFrame:
     """Each school's daily mean speed against its benchmark and the target per student.
 
-    Two long-standing edges are kept: exactly 1 Mbps below the benchmark is 'unknown', and a day
-    without a speed passes the per-student target.
+    Two long-standing edges are kept: a speed of exactly 1 Mbps that misses the benchmark is
+    'unknown', and a day without a speed passes the per-student target.
     """
-    means = (
-        "speed_download_mean",
-        "speed_upload_mean",
-        "roundtrip_time_mean",
-        "rtt_packet_loss_pct_mean",
-    )
     days = (
-        qos.where(f"iso3_code = {quoted(iso3_code)}")
+        qos.where(F.col("iso3_code") == iso3_code)
         .groupBy("school_uid", "school_id_govt", "report_date")
-        .agg(*named(**{m: f"avg({m})" for m in means}, num_measurements="sum(sample_count)"))
+        .agg(
+            *(F.avg(name).alias(name) for name in FEED_MEANS),
+            F.sum("sample_count").alias("num_measurements"),
+        )
     )
+    speed, benchmark = F.col("speed_download_mean"), F.col("download_speed_benchmark")
+    rating = speed_class(speed, benchmark)
+    status = (
+        F.when(rating == "good", "1 - good")
+        .when((rating == "moderate") & (speed != USABLE_MBPS), "2 - moderate")
+        .when(rating == "bad", "3 - bad")
+        .otherwise("unknown")
+    )
+    has_students = F.col("num_students") > 0
+    per_student = F.when(has_students, speed / F.col("num_students"))
+    misses_target = is_true(per_student < TARGET_MBPS_PER_STUDENT)
+    ratings = {
+        "benchmark_status": status,
+        "benchmark_pass_fail": _pass_fail(speed >= benchmark),
+        "benchmark_gap": speed - benchmark,
+        "benchmark_ratio": F.when(benchmark > 0, speed / benchmark),
+        "mbps_per_student": per_student,
+        "mbps_per_student_gap": per_student - TARGET_MBPS_PER_STUDENT,
+        "target_pass_fail": _pass_fail(F.when(has_students, ~misses_target)),
+    }
     schools = programme_schools.drop("in_master", "school_id_govt", "admin2", "connectivity")
-    speed, benchmark = "speed_download_mean", "download_speed_benchmark"
-    per_student = f"IF(num_students > 0, {speed} / num_students, NULL)"
-    return derive(
-        enrich(days, schools, "school_uid").fillna("FALSE", list(FUND_FLAGS)),
-        benchmark_status=f"""CASE {speed_class(speed, benchmark)}
-            WHEN 'good' THEN '1 - good'
-            WHEN 'moderate' THEN IF({speed} = {USABLE_MBPS}, 'unknown', '2 - moderate')
-            WHEN 'bad' THEN '3 - bad'
-            ELSE 'unknown' END""",
-        benchmark_pass_fail=_pass_fail(f"{speed} >= {benchmark}"),
-        benchmark_gap=f"{speed} - {benchmark}",
-        benchmark_ratio=f"IF({benchmark} > 0, {speed} / {benchmark}, NULL)",
-        mbps_per_student=per_student,
-        mbps_per_student_gap=f"{per_student} - {TARGET_MBPS_PER_STUDENT}",
-        target_pass_fail=_pass_fail(
-            f"IF(num_students > 0, ({per_student} >= {TARGET_MBPS_PER_STUDENT}) IS NOT FALSE, NULL)"
-        ),
-    )
+    return enrich(days, schools, "school_uid").fillna(NOT_FUNDED, FUND_FLAGS).withColumns(ratings)
 
 
 def weekly_benchmark(daily_benchmark: DataFrame) -> DataFrame:
-    """Schools per benchmark class and week (``cw_``), against the previous week with data."""
-    school_weeks = daily_benchmark.groupBy(
-        "school_uid", *named(week_start=week_start("report_date"))
-    ).agg(
-        *named(
-            status=speed_class("avg(speed_download_mean)", "avg(download_speed_benchmark)"),
-            per_student="try_divide(avg(speed_download_mean), avg(num_students))",
+    """Schools per benchmark class in each week (``cw_``) and the last one before it (``pw_``)."""
+    speed = F.avg("speed_download_mean")
+    groups = {name: F.col("status") == name for name in (*SPEED_CLASSES, "unknown")}
+    groups["above_target"] = F.col("per_student") >= TARGET_MBPS_PER_STUDENT
+    weeks = (
+        daily_benchmark.groupBy("school_uid", week_start("report_date").alias("week_start"))
+        .agg(
+            speed_class(speed, F.avg("download_speed_benchmark")).alias("status"),
+            F.try_divide(speed, F.avg("num_students")).alias("per_student"),
+        )
+        .groupBy("week_start")
+        .agg(
+            F.count("school_uid").alias("cw_total"),
+            *(
+                F.count_if(present("school_uid") & belongs).alias(f"cw_{name}")
+                for name, belongs in groups.items()
+            ),
+            F.avg("per_student").alias("cw_per_student"),
         )
     )
-    groups = {name: f"status = '{name}'" for name in ("good", "moderate", "bad", "unknown")}
-    groups["above_target"] = f"per_student >= {TARGET_MBPS_PER_STUDENT}"
-    counts = {f"cw_{g}": f"count(school_uid) FILTER (WHERE {rule})" for g, rule in groups.items()}
-    weeks = school_weeks.groupBy("week_start").agg(
-        *named(cw_total="count(school_uid)", **counts, cw_per_student="avg(per_student)")
-    )
-    return derive(
-        _with_previous_week(weeks, [*groups, "per_student"]),
-        **{f"change_{g}": f"cw_{g} - pw_{g}" for g in ("good", "moderate", "bad")},
-        **{f"relative_{g}": rounded_ratio(f"cw_{g} - pw_{g}", f"pw_{g}", 2) for g in groups},
-        relative_per_student="""try_divide(
-            cw_per_student - pw_per_student, round(pw_per_student, 2))""",
-    )
+
+    def change(name: str) -> Column:
+        return F.col(f"cw_{name}") - F.col(f"pw_{name}")
+
+    # The window has no partitions, which is safe at one row per week.
+    in_order = Window.orderBy(F.asc_nulls_last("week_start"))
+    figures = (*groups, "per_student")
+    previous = {f"pw_{name}": F.lag(f"cw_{name}").over(in_order) for name in figures}
+    changes = {
+        **{f"change_{name}": change(name) for name in SPEED_CLASSES},
+        **{f"relative_{name}": rounded_ratio(change(name), f"pw_{name}", 2) for name in groups},
+        "relative_per_student": F.try_divide(change("per_student"), F.round("pw_per_student", 2)),
+    }
+    return weeks.withColumns(previous).withColumns(changes)
 
 
 def below_benchmark_streaks(daily_benchmark: DataFrame) -> DataFrame:
     """The runs of consecutive weeks in which a school's mean speed stayed below its benchmark."""
-    weeks = derive(
-        _speed_per_period(daily_benchmark, week=week_start("report_date")),
-        latest_week=f"max(week) {over(['school_uid'])}",
-    )
+    school = Window.partitionBy("school_uid")
     # Consecutive weeks all lie the same distance from their number in the school's list.
-    number = f"row_number() {over(['school_uid'], ['week'])}"
+    streak = F.date_sub("week", F.row_number().over(school.orderBy("week")) * 7)
     return (
-        derive(weeks.where("speed < benchmark"), streak=f"date_sub(week, 7 * {number})")
+        _speed_per_period(daily_benchmark, week_start("report_date").alias("week"))
+        .withColumn("latest_week", F.max("week").over(school))
+        .where(F.col("speed") < F.col("benchmark"))
+        .withColumn("streak", streak)
         .groupBy("school_uid", "streak")
         .agg(
-            *named(
-                first_week="min(week)",
-                last_week="max(week)",
-                weeks="count(*)",
-                worst_speed="min(speed)",
-                is_open="bool_or(week = latest_week)",
-            )
+            F.min("week").alias("first_week"),
+            F.max("week").alias("last_week"),
+            F.count("*").alias("weeks"),
+            F.min("speed").alias("worst_speed"),
+            (F.max("week") == F.max("latest_week")).alias("is_open"),
         )
         .drop("streak")
     )
@@ -203,36 +212,40 @@ def below_benchmark_streaks(daily_benchmark: DataFrame) -> DataFrame:
 
 def funding_comparison(daily_benchmark: DataFrame) -> DataFrame:
     """Monthly speeds of schools with and without a funded installation, by school size."""
-    groups = {
-        "report_month": month_start("report_date"),
-        "student_band": "student_band",
-        "funded": "upper(fund_install) = 'TRUE'",
-    }
-    months = materialize(_speed_per_period(daily_benchmark, **groups))
-    counts = months.groupBy(*groups).agg(
-        *named(
-            schools="count(*)",
-            schools_at_benchmark="count_if(speed >= benchmark)",
-            benchmark_share="count_if(speed >= benchmark) / count(*)",
-        )
+    keys = ["report_month", "student_band", "funded"]
+    days = daily_benchmark.withColumns(
+        {"report_month": month_start("report_date"), "funded": F.upper("fund_install") == "TRUE"}
+    )
+    months = materialize(_speed_per_period(days, *keys))
+    at_benchmark = F.count_if(F.col("speed") >= F.col("benchmark"))
+    counts = months.groupBy(*keys).agg(
+        F.count("*").alias("schools"),
+        at_benchmark.alias("schools_at_benchmark"),
+        (at_benchmark / F.count("*")).alias("benchmark_share"),
     )
-    medians = exact_percentiles(months, list(groups), median_speed=("speed", 0.5))
-    return counts.join(medians, list(groups))
+    return counts.join(exact_percentiles(months, keys, median_speed=("speed", 0.5)), keys)
 
 
-def _speed_per_period(daily_benchmark: DataFrame, **groups: str) -> DataFrame:
+def _student_band() -> Column:
+    students = F.col("num_students")
     return (
-        daily_benchmark.where(_RATED)
-        .groupBy("school_uid", *named(**groups))
-        .agg(*named(speed="avg(speed_download_mean)", benchmark="max(download_speed_benchmark)"))
+        F.when(students > 300, "300+")
+        .when(students > 200, "201-300")
+        .when(students > 100, "101-200")
+        .when(students > 0, "1-100")
+        .otherwise("Unknown")
     )
 
 
-def _with_previous_week(weeks: DataFrame, figures: Sequence[str]) -> DataFrame:
-    """Add ``pw_*``. The window has no partitions, which is safe at one row per week."""
-    earlier = "OVER (ORDER BY week_start NULLS LAST)"
-    return derive(weeks, **{f"pw_{name}": f"lag(cw_{name}) {earlier}" for name in figures})
+def _speed_per_period(daily_benchmark: DataFrame, *period: Column | str) -> DataFrame:
+    """Each school's mean ``speed`` and its ``benchmark`` per period, over the days with both."""
+    speed, benchmark = "speed_download_mean", "download_speed_benchmark"
+    return (
+        daily_benchmark.where(present("school_uid", "report_date", speed, benchmark))
+        .groupBy("school_uid", *period)
+        .agg(F.avg(speed).alias("speed"), F.max(benchmark).alias("benchmark"))
+    )
 
 
-def _pass_fail(passes: str) -> str:
-    return f"CASE {passes} WHEN true THEN 'pass' WHEN false THEN 'fail' ELSE 'unknown' END"
+def _pass_fail(passes: Column) -> Column:
+    return F.when(passes, "pass").when(~passes, "fail").otherwise("unknown")

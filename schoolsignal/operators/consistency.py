@@ -8,25 +8,30 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.ranking import with_row_number
-from schoolsignal.functions.columns import derive, named, over, present
+from schoolsignal.functions.columns import is_true, present
 from schoolsignal.functions.dates import require_monday, snapshots_covering, weekdays_between
-from schoolsignal.functions.numbers import rounded_ratio
-from schoolsignal.operators.speed_tests import ON_A_SCHOOL_DAY
+from schoolsignal.functions.labels import listing
+from schoolsignal.functions.numbers import percentage, rounded_ratio
+from schoolsignal.operators.speed_tests import in_school_time
+from schoolsignal.settings import DAILY_TARGET
 from schoolsignal.sources.scratch import materialize
 
 WINDOW_DAYS = 30
 MIN_ACTIVE_DAYS = 5
 ALARMING_DROP = 10
+LEGACY_DAILY_TARGET = 2
+# What made the app run a test, as it writes it in notes.
 TRIGGERS = ("startup", "daily", "manual", "first")
-# The classes from rank 1 upwards. Each spans 20 points, and the last has no upper end.
-CLASSES = ("Minimal", "Low", "Moderate", "Good", "Excellent")
-POINTS_PER_CLASS = 20
+# The classes from rank 1 upwards, and the score from which each applies.
+CLASSES = {"Minimal": 0, "Low": 20, "Moderate": 40, "Good": 60, "Excellent": 80}
 
 KEY = ("snapshot_date", "school_uid", "iso3_code")
+# The schools that are ranked against each other.
 LEAGUE = ("snapshot_date", "iso3_code")
 METRIC_COLUMNS = (
     "school_first_date",
@@ -69,68 +74,80 @@ TREND_COLUMNS = (
 
 
 def window_metrics(
-    app_measurements: DataFrame, first_snapshot: date, run_date: date, daily_target: int = 4
+    app_measurements: DataFrame,
+    first_snapshot: date,
+    run_date: date,
+    daily_target: int = DAILY_TARGET,
 ) -> DataFrame:
     """``METRIC_COLUMNS`` and ``is_one_shot`` per Monday and school with a test in the window."""
-    windows = _windows(
-        app_measurements,
-        first_snapshot,
-        run_date,
-        days_meeting_target=f"count_if(tests >= {daily_target})",
-        total_measurements="sum(tests)",
-        quality_pct=_quality(daily_target),
-        **{f"{trigger}_count": f"sum({trigger}_count)" for trigger in TRIGGERS},
+    windows = _per_window(
+        _window_days(app_measurements, first_snapshot, run_date),
+        F.count_if(F.col("tests") >= daily_target).alias("days_meeting_target"),
+        F.sum("tests").alias("total_measurements"),
+        _quality(daily_target).alias("quality_pct"),
+        *(F.sum(f"{trigger}_count").alias(f"{trigger}_count") for trigger in TRIGGERS),
     )
-    return derive(
-        windows,
-        tests_per_active_day=rounded_ratio("total_measurements", "active_days", 2),
-        coverage_pct=rounded_ratio("100 * active_days", "school_weekdays", 1),
-        readiness_pct=rounded_ratio("100 * days_meeting_target", "active_days", 1),
-    ).select(*KEY, *METRIC_COLUMNS, "is_one_shot")
+    ratios = {
+        "tests_per_active_day": rounded_ratio("total_measurements", "active_days", 2),
+        "coverage_pct": percentage("active_days", "school_weekdays", 1),
+        "readiness_pct": percentage("days_meeting_target", "active_days", 1),
+    }
+    return windows.withColumns(ratios).select(*KEY, *METRIC_COLUMNS, "is_one_shot")
 
 
 def with_scores(window_metrics: DataFrame) -> DataFrame:
     """Add ``SCORE_COLUMNS``: the score, its class and the school's place in its country."""
-    scored = derive(
-        window_metrics,
-        data_sufficient=f"active_days >= {MIN_ACTIVE_DAYS}",
-        consistency_score=_score("quality_pct"),
-        classification=_class_name("quality_pct"),
-        classification_rank=f"coalesce({_class_rank('quality_pct')}, 0)",
-        manual_engagement="""CASE WHEN manual_count > 10 THEN 'High'
-            WHEN manual_count >= 3 THEN 'Moderate'
-            WHEN manual_count >= 1 THEN 'Low'
-            ELSE 'None' END""",
+    manual, rank = F.col("manual_count"), _class_rank("quality_pct")
+    engagement = (
+        F.when(manual > 10, "High")
+        .when(manual >= 3, "Moderate")
+        .when(manual >= 1, "Low")
+        .otherwise("None")
+    )
+    scored = window_metrics.withColumns(
+        {
+            "data_sufficient": _has_enough_days(),
+            "consistency_score": _score("quality_pct"),
+            "classification": _class_name(rank),
+            "classification_rank": F.coalesce(rank, F.lit(0)),
+            "manual_engagement": engagement,
+        }
     )
     # Many schools share a score, so the first character of the id splits those ties further.
     ranked = with_row_number(
         materialize(scored),
         "country_rank",
         [*LEAGUE, "data_sufficient"],
-        section="struct(-consistency_score, left(school_uid, 1))",
+        section=F.struct(-F.col("consistency_score"), F.substring("school_uid", 1, 1)),
         order=["school_uid"],
     )
-    return derive(ranked, country_rank="IF(data_sufficient, country_rank, NULL)")
+    place = F.when(F.col("data_sufficient"), F.col("country_rank"))
+    return ranked.withColumn("country_rank", place)
 
 
 def consistency_history(
-    app_measurements: DataFrame, first_snapshot: date, run_date: date, daily_target: int = 4
+    app_measurements: DataFrame,
+    first_snapshot: date,
+    run_date: date,
+    daily_target: int = DAILY_TARGET,
 ) -> DataFrame:
     """Every Monday's metrics and scores, each compared with the school's latest earlier row."""
     scores = with_scores(window_metrics(app_measurements, first_snapshot, run_date, daily_target))
-    earlier = over(["school_uid"], ["snapshot_date"])
-    return _with_trends(
-        derive(scores, **{f"prev_{name}": f"lag({name}) {earlier}" for name in CARRIED_FORWARD})
-    )
+    in_order = Window.partitionBy("school_uid").orderBy("snapshot_date")
+    previous = {f"prev_{name}": F.lag(name).over(in_order) for name in CARRIED_FORWARD}
+    return _with_trends(scores.withColumns(previous))
 
 
 def next_snapshot(
-    app_measurements: DataFrame, earlier_history: DataFrame, monday: date, daily_target: int = 4
+    app_measurements: DataFrame,
+    earlier_history: DataFrame,
+    monday: date,
+    daily_target: int = DAILY_TARGET,
 ) -> DataFrame:
     """The rows of ``consistency_history`` for one Monday, with trends from the stored past."""
     scores = with_scores(window_metrics(app_measurements, monday, monday, daily_target))
     previous = earlier_history.groupBy("school_uid").agg(
-        *named(**{f"prev_{name}": f"max_by({name}, snapshot_date)" for name in CARRIED_FORWARD})
+        *(F.max_by(name, "snapshot_date").alias(f"prev_{name}") for name in CARRIED_FORWARD)
     )
     return _with_trends(scores.join(previous, "school_uid", "left"))
 
@@ -139,111 +156,131 @@ def target_comparison(
     app_measurements: DataFrame,
     first_snapshot: date,
     run_date: date,
-    daily_target: int = 4,
-    legacy_target: int = 2,
+    daily_target: int = DAILY_TARGET,
+    legacy_target: int = LEGACY_DAILY_TARGET,
 ) -> DataFrame:
     """How many schools fall in each pair of classes under two daily targets, from one pass."""
-    windows = _windows(
-        app_measurements,
-        first_snapshot,
-        run_date,
-        legacy_quality=_quality(legacy_target),
-        current_quality=_quality(daily_target),
-    )
-    classes = named(
-        legacy_class=_class_name("legacy_quality"), current_class=_class_name("current_quality")
+    windows = _per_window(
+        _window_days(app_measurements, first_snapshot, run_date),
+        _quality(legacy_target).alias("legacy_quality"),
+        _quality(daily_target).alias("current_quality"),
     )
     return (
-        windows.where(f"active_days >= {MIN_ACTIVE_DAYS}")
-        .groupBy(*LEAGUE, *classes)
+        windows.where(_has_enough_days())
+        .groupBy(
+            *LEAGUE,
+            _class_name(_class_rank("legacy_quality")).alias("legacy_class"),
+            _class_name(_class_rank("current_quality")).alias("current_class"),
+        )
         .agg(
-            *named(
-                schools="count(*)",
-                mean_legacy_score=f"avg({_score('legacy_quality')})",
-                mean_current_score=f"avg({_score('current_quality')})",
-            )
+            F.count("*").alias("schools"),
+            F.avg(_score("legacy_quality")).alias("mean_legacy_score"),
+            F.avg(_score("current_quality")).alias("mean_current_score"),
         )
     )
 
 
-def _windows(tests: DataFrame, first_snapshot: date, run_date: date, **figures: str) -> DataFrame:
-    """Aggregate ``figures`` over the active days in each window of each school.
+def _window_days(tests: DataFrame, first_snapshot: date, run_date: date) -> DataFrame:
+    """Each school's days with a test in school time, once for every window that holds the day.
 
     Tests shrink to one row per school and day before anything else happens. That one aggregate
     also yields the lifetime facts, and a school's days are bounded by the calendar.
     """
     require_monday(first_snapshot)
-    triggered = {f"{name}_count": f"count_if(counts AND notes = '{name}')" for name in TRIGGERS}
-    days = (
-        derive(tests.where(present("school_uid", "test_date")), counts=ON_A_SCHOOL_DAY)
+    qualifies, notes = in_school_time(), F.col("notes")
+    is_active, lifetime = F.col("tests") > 0, Window.partitionBy("school_uid")
+    mondays = snapshots_covering("test_date", first_snapshot, run_date, WINDOW_DAYS)
+    return (
+        tests.where(present("school_uid", "test_date"))
         .groupBy("school_uid", "iso3_code", "test_date")
-        .agg(*named(tests="count_if(counts)", **triggered))
+        .agg(
+            F.count_if(qualifies).alias("tests"),
+            *(F.count_if(qualifies & (notes == name)).alias(f"{name}_count") for name in TRIGGERS),
+        )
+        .withColumn("school_first_date", F.min("test_date").over(lifetime))
+        .withColumn("is_one_shot", F.count_if(is_active).over(lifetime) == 1)
+        .where(is_active)
+        .withColumn("snapshot_date", F.explode(mondays))
     )
-    active_days = derive(
-        days,
-        school_first_date=f"min(test_date) {over(['school_uid'])}",
-        is_one_shot=f"count_if(tests > 0) {over(['school_uid'])} = 1",
-    ).where("tests > 0")
-    mondays = snapshots_covering("test_date", first_snapshot, run_date, WINDOW_DAYS)
-    windows = (
-        derive(active_days, snapshot_date=f"explode({mondays})")
-        .groupBy(*KEY, "school_first_date", "is_one_shot")
-        .agg(*named(active_days="count(*)", **figures))
+
+
+def _per_window(window_days: DataFrame, *figures: Column) -> DataFrame:
+    """Aggregate each window to ``figures``, its active days and the weekdays it could have had."""
+    start = F.greatest("school_first_date", F.date_sub("snapshot_date", WINDOW_DAYS))
+    return (
+        window_days.groupBy(*KEY, "school_first_date", "is_one_shot")
+        .agg(F.count("*").alias("active_days"), *figures)
+        .withColumn("school_weekdays", weekdays_between(start, "snapshot_date"))
     )
-    start = f"greatest(school_first_date, date_sub(snapshot_date, {WINDOW_DAYS}))"
-    return derive(windows, school_weekdays=weekdays_between(start, "snapshot_date"))
 
 
-def _quality(target: int) -> str:
-    return rounded_ratio(f"100 * sum(least(tests, {target}))", f"{target} * count(*)", 1)
+def _quality(target: int) -> Column:
+    """An aggregate: how much of the daily target the active days reached, in percent."""
+    return percentage(F.sum(F.least("tests", F.lit(target))), F.count("*") * target, 1)
+
 
+def _has_enough_days() -> Column:
+    return F.col("active_days") >= MIN_ACTIVE_DAYS
 
-def _raw_score(quality: str) -> tuple[str, str]:
+
+def _raw_score(quality: str) -> tuple[Column, Column]:
     """The unrounded score as an exact fraction, whose numerator is null with too few days."""
-    days = f"IF(active_days >= {MIN_ACTIVE_DAYS}, active_days, NULL)"
-    return f"{days} * bigint(rint({quality} * 10))", "10 * school_weekdays"
+    tenths = F.rint(F.col(quality) * 10).cast("bigint")
+    return F.when(_has_enough_days(), F.col("active_days") * tenths), F.col("school_weekdays") * 10
 
 
-def _score(quality: str) -> str:
+def _score(quality: str) -> Column:
     return rounded_ratio(*_raw_score(quality), 1)
 
 
-def _class_rank(quality: str) -> str:
-    """The class goes by the unrounded score, so a score shown as 80.0 can still be 'Good'."""
+def _class_rank(quality: str) -> Column:
+    """The number of classes whose floor the unrounded score reaches, so 80.0 can be 'Good'."""
     top, bottom = _raw_score(quality)
-    rank = f"int(({top}) DIV ({POINTS_PER_CLASS} * {bottom})) + 1"
-    return f"IF({rank} > {len(CLASSES)}, {len(CLASSES)}, {rank})"
+    return sum((top >= bottom * floor).cast("int") for floor in CLASSES.values())
 
 
-def _class_name(quality: str) -> str:
-    return f"elt({_class_rank(quality)}, {', '.join(map(repr, CLASSES))})"
+def _class_name(rank: Column) -> Column:
+    return F.elt(rank, *map(F.lit, CLASSES))
 
 
 def _with_trends(scores_with_previous: DataFrame) -> DataFrame:
-    changes = materialize(
-        derive(
-            scores_with_previous,
-            score_delta="round(consistency_score - prev_consistency_score, 1)",
-            country_rank_delta="prev_country_rank - country_rank",
-        )
-    )
+    deltas = {
+        "score_delta": F.round(F.col("consistency_score") - F.col("prev_consistency_score"), 1),
+        "country_rank_delta": F.col("prev_country_rank") - F.col("country_rank"),
+    }
+    trends = _with_deterioration(_with_biggest_movers(scores_with_previous.withColumns(deltas)))
+    return trends.select(*KEY, *METRIC_COLUMNS, *SCORE_COLUMNS, *TREND_COLUMNS)
+
+
+def _with_biggest_movers(changes: DataFrame) -> DataFrame:
+    """Mark each league's largest gain and loss, by a join where a window would sort a country."""
+    changes = materialize(changes)
+    delta, best, worst = F.col("score_delta"), F.col("best"), F.col("worst")
     # Stored, the extremes have a known size: a row per Monday and country.
     extremes = materialize(
-        changes.groupBy(*LEAGUE).agg(*named(best="max(score_delta)", worst="min(score_delta)"))
+        changes.groupBy(*LEAGUE).agg(F.max(delta).alias("best"), F.min(delta).alias("worst"))
     )
-    compared = derive(
-        enrich(changes, extremes, LEAGUE, null_safe=True),
-        dropped=f"(score_delta <= -{ALARMING_DROP}) IS TRUE",
-        demoted="score_delta IS NOT NULL AND classification_rank < prev_classification_rank",
+    return enrich(changes, extremes, LEAGUE, null_safe=True).withColumns(
+        {
+            "is_biggest_gainer": is_true((delta == best) & (best > 0)),
+            "is_biggest_decliner": is_true((delta == worst) & (worst < 0)),
+        }
+    )
+
+
+def _with_deterioration(changes: DataFrame) -> DataFrame:
+    dropped = is_true(F.col("score_delta") <= -ALARMING_DROP)
+    lower_class = F.col("classification_rank") < F.col("prev_classification_rank")
+    demoted = present("score_delta") & lower_class
+    reasons = [
+        F.when(dropped, f"Score drop >={ALARMING_DROP}pts"),
+        F.when(demoted, "Band downgrade"),
+    ]
+    short = F.when(dropped & demoted, "both").when(dropped, "Score drop").when(demoted, "Band drop")
+    return changes.withColumns(
+        {
+            "deterioration_flag": dropped | demoted,
+            "deterioration_reason": listing("; ", reasons),
+            "deterioration_reason_short": short,
+        }
     )
-    return derive(
-        compared,
-        deterioration_flag="dropped OR demoted",
-        deterioration_reason=f"""nullif(concat_ws('; ',
-            IF(dropped, 'Score drop >={ALARMING_DROP}pts', NULL),
-            IF(demoted, 'Band downgrade', NULL)), '')""",
-        deterioration_reason_short="""CASE WHEN dropped AND demoted THEN 'both'
-            WHEN dropped THEN 'Score drop' WHEN demoted THEN 'Band drop' END""",
-        is_biggest_gainer="(score_delta = best AND best > 0) IS TRUE",
-        is_biggest_decliner="(score_delta = worst AND worst < 0) IS TRUE",
-    ).selectExpr(*KEY, *METRIC_COLUMNS, *SCORE_COLUMNS, *TREND_COLUMNS)

@@ -4,26 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.ranking import first_per_key
-from schoolsignal.functions.columns import derive, named, over, present, quoted
-from schoolsignal.functions.dates import day, leading_date, midnight
+from schoolsignal.functions.columns import present
+from schoolsignal.functions.dates import leading_date, midnight
 from schoolsignal.functions.labels import answered
-from schoolsignal.functions.numbers import rounded_ratio
-from schoolsignal.operators.schools import GEOGRAPHY
-
-IS_CONNECTED = "connectivity_status IN ('good', 'moderate')"
-
-# The provider feed that counts for each country in the funnel: its code and, where only one
-# provider counts, that provider.
-COUNTRY_FEEDS: Mapping[str, tuple[str, str | None]] = {
-    "Brazil": ("BRA", None),
-    "Kenya": ("KEN", None),
-    "Mongolia": ("MNG", "Mongolia"),
-    "Saint Vincent and the Grenadines": ("VCT", None),
+from schoolsignal.functions.numbers import percentage
+from schoolsignal.operators.schools import WORLD_AREAS
+from schoolsignal.operators.speed_tests import from_app
+
+# The values of schools.connectivity_status that mean a school is online.
+CONNECTED_STATUSES = ("good", "moderate")
+# The areas of the rollup from large to small, and its levels from small to large.
+AREAS = ("iso3_code", "admin1", "admin2")
+AREA_LEVELS = ("admin2", "admin1", "country", "world")
+
+
+class Feed(NamedTuple):
+    """A country's provider feed and, where only one of its providers counts, that provider."""
+
+    iso3_code: str
+    provider: str | None = None
+
+
+# The feed that counts for each country in the funnel.
+COUNTRY_FEEDS: Mapping[str, Feed] = {
+    "Brazil": Feed("BRA"),
+    "Kenya": Feed("KEN"),
+    "Mongolia": Feed("MNG", provider="Mongolia"),
+    "Saint Vincent and the Grenadines": Feed("VCT"),
 }
 
 
@@ -35,59 +49,64 @@ def connectivity_shares(
     The last two classes need the registry and the status record to agree, so a school can be in
     no class and the shares need not add up to 100.
     """
-    weekly = school_status.where("cadence = 'weekly'").selectExpr(
-        "id AS last_weekly_status_id", "school_id AS id", "connectivity", "true AS rated"
+    weekly = school_status.where(F.col("cadence") == "weekly").select(
+        F.col("id").alias("last_weekly_status_id"),
+        F.col("school_id").alias("id"),
+        "connectivity",
+        F.lit(True).alias("rated"),
     )
+    status, rated = F.col("connectivity_status"), F.col("rated")
     classes = {
-        "connected": IS_CONNECTED,
-        "not_connected": "connectivity_status = 'no' AND NOT connectivity",
-        "unknown": "connectivity_status = 'unknown' AND connectivity IS NULL",
+        "connected": _is_connected(),
+        "not_connected": (status == "no") & ~F.col("connectivity"),
+        "unknown": (status == "unknown") & F.isnull("connectivity"),
     }
-    flags = {f"is_{name}": f"bool_or(rated AND {rule})" for name, rule in classes.items()}
     per_school = (
         _mapped(schools, countries)
         .where("has_country")
         .join(weekly, ["id", "last_weekly_status_id"], "left")
         .groupBy("country", "school_uid")
-        .agg(*named(any_rated="bool_or(rated)", **flags))
+        .agg(
+            F.bool_or(rated).alias("rated"),
+            *(F.bool_or(rated & belongs).alias(name) for name, belongs in classes.items()),
+        )
     )
-    figures = {"mapped_schools": "count(school_uid)"}
+    mapped, has_ratings = F.count("school_uid"), F.bool_or(rated) & present("country")
+    figures = [mapped.alias("mapped_schools")]
     for name in classes:
-        members = f"count(school_uid) FILTER (WHERE is_{name})"
-        count = f"IF(bool_or(any_rated) AND country IS NOT NULL, {members}, NULL)"
-        figures[f"{name}_schools"] = count
-        figures[f"{name}_pct"] = rounded_ratio(f"100 * {count}", "count(school_uid)", 2)
-    return per_school.groupBy("country").agg(*named(**figures))
+        members = F.when(has_ratings, F.count_if(present("school_uid") & F.col(name)))
+        share = percentage(members, mapped, 2)
+        figures += [members.alias(f"{name}_schools"), share.alias(f"{name}_pct")]
+    return per_school.groupBy("country").agg(*figures)
 
 
 def unconnected_school_counts(schools: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country, the live registry rows known to be unconnected and those of unknown status."""
+    status = F.col("connectivity_status")
     return (
-        _mapped(schools.where("connectivity_status IN ('no', 'unknown')"), countries)
+        _mapped(schools.where(status.isin("no", "unknown")), countries)
         .groupBy("country")
         .agg(
-            *named(
-                not_connected="count_if(connectivity_status = 'no')",
-                unknown_status="count_if(connectivity_status = 'unknown')",
-            )
+            F.count_if(status == "no").alias("not_connected"),
+            F.count_if(status == "unknown").alias("unknown_status"),
         )
     )
 
 
 def provider_coverage(qos: DataFrame) -> DataFrame:
     """The schools that each feed covers and its first date, per provider and per country."""
-    schools = qos.groupBy("iso3_code", "provider", "school_uid").agg(
-        *named(since="min(report_date)")
-    )
     feed = ["iso3_code", "provider"]
-    levels = schools.groupingSets([feed, ["iso3_code"]], *feed)
-    return levels.agg(
-        *named(
-            is_total="grouping(provider) = 1",
-            schools="count(DISTINCT school_uid)",
-            first_date="min(since)",
+    return (
+        qos.groupBy(*feed, "school_uid")
+        .agg(F.min("report_date").alias("first_date"))
+        .groupingSets([feed, ["iso3_code"]], *feed)
+        .agg(
+            (F.grouping("provider") == 1).alias("is_total"),
+            F.count_distinct("school_uid").alias("schools"),
+            F.min("first_date").alias("first_date"),
         )
-    ).select("iso3_code", "is_total", "provider", "schools", "first_date")
+        .select("iso3_code", "is_total", "provider", "schools", "first_date")
+    )
 
 
 def funnel_summary(
@@ -97,37 +116,21 @@ def funnel_summary(
     master: DataFrame,
     tests: DataFrame,
     qos: DataFrame,
-    feeds: Mapping[str, tuple[str, str | None]] = COUNTRY_FEEDS,
+    feeds: Mapping[str, Feed] = COUNTRY_FEEDS,
 ) -> DataFrame:
     """Per country, the funnel from mapped to registered to measuring schools.
 
     A stage that a country has no data for is null rather than 0.
     """
-    geography = first_per_key(countries, ["country_name"], "id").selectExpr(
-        "country_name AS country", *GEOGRAPHY[1:]
+    geography = first_per_key(countries, ["country_name"], "id").select(
+        F.col("country_name").alias("country"), *WORLD_AREAS
     )
-    registered = (
-        registrations.groupBy("school_uid")
-        .agg(*named(since=f"min({leading_date('created')})"))
-        .join(master.select("school_uid", "country"), "school_uid")
-        .groupBy("country")
-        .agg(*named(registered_schools="count(*)", initial_registration_date="min(since)"))
-    )
-
-    def schools_of(source: str) -> str:
-        return f"sum(bigint(school IS NOT NULL)) FILTER (WHERE rt_source = '{source}')"
-
-    school = "IF(rt_source = 'App', school_uid, school_id_govt)"
-    measuring = (
-        tests.select("country", "rt_source", *named(school=school))
-        .distinct()
-        .groupBy("country")
-        .agg(*named(app_schools=schools_of("App"), mlab_schools=schools_of("Mlab")))
+    return (
+        connectivity_shares.join(geography, "country", "left")
+        .join(_registered_per_country(registrations, master), "country", "left")
+        .join(_measuring_per_country(tests), "country", "left")
+        .join(_feed_reach(qos, feeds), "country", "left")
     )
-    summary = connectivity_shares
-    for stage in (geography, registered, measuring, _feed_reach(qos, feeds)):
-        summary = summary.join(stage, "country", "left")
-    return summary
 
 
 def realtime_connectivity(
@@ -139,88 +142,135 @@ def realtime_connectivity(
     country and day can have two rows.
     """
     mapped = _mapped(schools, countries)
-    additions = mapped.groupBy(*named(status_date="date(created)"), "country").agg(
-        *named(
-            schools_added="count(*)",
-            connected_schools=f"count_if({IS_CONNECTED} AND {present('country', 'created')})",
-        )
+    connected = F.count_if(_is_connected() & present("country", "created"))
+    additions = mapped.groupBy(F.to_date("created").alias("status_date"), "country").agg(
+        F.count("*").alias("schools_added"),
+        connected.alias("connected_schools"),
+        (connected > 0).alias("shares_row"),
     )
-
-    this_week = midnight(run_date - timedelta(run_date.weekday()))
-    enrolled = f"""exists(rt_registrations, entry -> entry.deleted IS NULL
-        AND entry.rt_registered AND entry.rt_registration_date < {this_week})"""
     first_status = (
-        school_status.where("cadence = 'daily'")
-        .groupBy(*named(id="school_id"))
-        .agg(*named(status_date="date(min(created))"))
+        school_status.where(F.col("cadence") == "daily")
+        .groupBy(F.col("school_id").alias("id"))
+        .agg(F.to_date(F.min("created")).alias("status_date"))
     )
+    this_monday = run_date - timedelta(run_date.weekday())
     monitored = (
-        mapped.where(f"has_country AND {enrolled}")
+        mapped.where(F.col("has_country") & _enrolled_before(this_monday))
         .join(first_status, "id", "left")
         .groupBy("status_date", "country")
-        .agg(*named(realtime_schools="count(*)", shares_row="true"))
-    )
-    return (
-        derive(additions, shares_row="connected_schools > 0")
-        .join(monitored, ["status_date", "country", "shares_row"], "full")
-        .drop("shares_row")
-        .fillna(0)
+        .agg(F.count("*").alias("realtime_schools"), F.lit(True).alias("shares_row"))
     )
+    timeline = additions.join(monitored, ["status_date", "country", "shares_row"], "full")
+    return timeline.drop("shares_row").fillna(0)
 
 
 def growth_timeline(realtime_connectivity: DataFrame, run_date: date) -> DataFrame:
     """Running totals of ``realtime_connectivity`` for every day up to ``run_date``."""
-    in_order = over(["country"], ["status_date"])
-    steps = (
-        realtime_connectivity.where(f"country IS NOT NULL AND status_date <= {day(run_date)}")
+    totals = {
+        "total_mapped": "schools_added",
+        "total_connected": "connected_schools",
+        "total_monitored": "realtime_schools",
+    }
+    so_far = Window.partitionBy("country").orderBy("status_date")
+    holds_until = F.coalesce(F.date_sub(F.lead("status_date").over(so_far), 1), F.lit(run_date))
+    return (
+        realtime_connectivity.where(present("country") & (F.col("status_date") <= run_date))
         .groupBy("country", "status_date")
-        .agg(
-            *named(
-                total_mapped=f"sum(sum(schools_added)) {in_order}",
-                total_connected=f"sum(sum(connected_schools)) {in_order}",
-                total_monitored=f"sum(sum(realtime_schools)) {in_order}",
-                holds_until=f"coalesce(date_sub(lead(status_date) {in_order}, 1), {day(run_date)})",
-            )
+        .agg(*(F.sum(F.sum(added)).over(so_far).alias(name) for name, added in totals.items()))
+        .withColumn("dates", F.sequence("status_date", holds_until))
+        .select(
+            "country",
+            F.explode("dates").alias("status_date"),
+            *totals,
+            F.try_divide("total_monitored", "total_mapped").alias("monitored_share"),
         )
     )
-    days = derive(steps, status_date="explode(sequence(status_date, holds_until))")
-    return derive(days, monitored_share="try_divide(total_monitored, total_mapped)").drop(
-        "holds_until"
-    )
 
 
 def connectivity_rollup(school_adoption: DataFrame) -> DataFrame:
     """Connectivity and app adoption totalled per district, province, country and world."""
-    areas = ("iso3_code", "admin1", "admin2")
-    connected, students = answered("connectivity", "yes"), "greatest(num_students, 0)"
+    connected, students = answered("connectivity", "yes"), F.greatest("num_students", F.lit(0))
     figures = {
-        "schools": "count(*)",
-        "connected_schools": f"count_if({connected})",
-        "students": f"sum({students})",
-        "connected_students": f"sum(IF({connected}, {students}, 0))",
-        "app_registered": "count_if(registered = 'Yes')",
-        "app_sending": "count_if(sending_data = 'Yes')",
-        "app_live": "count_if(install_status = 'live')",
+        "schools": F.count("*"),
+        "connected_schools": F.count_if(connected),
+        "students": F.sum(students),
+        "connected_students": F.sum(F.when(connected, students).otherwise(0)),
+        "app_registered": F.count_if(F.col("registered") == "Yes"),
+        "app_sending": F.count_if(F.col("sending_data") == "Yes"),
+        "app_live": F.count_if(F.col("install_status") == "live"),
     }
-    districts = school_adoption.groupBy(*areas).agg(*named(**figures))
-    level = "elt(bit_count(grouping_id()) + 1, 'admin2', 'admin1', 'country', 'world')"
-    totals = districts.rollup(*areas).agg(
-        *named(area_level=level, **{name: f"sum({name})" for name in figures})
+    areas_rolled_up = F.bit_count(F.grouping_id())
+    level = F.elt(areas_rolled_up + 1, *map(F.lit, AREA_LEVELS))
+    # Districts are totalled first, so that the rollup repeats those and not the schools.
+    return (
+        school_adoption.groupBy(*AREAS)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .rollup(*AREAS)
+        .agg(level.alias("area_level"), *(F.sum(name).alias(name) for name in figures))
+        .select("area_level", *AREAS, *figures)
     )
-    return totals.select("area_level", *areas, *figures)
 
 
 def _mapped(schools: DataFrame, countries: DataFrame) -> DataFrame:
     """The live registry rows with ``country``, and ``has_country`` where the country is known."""
-    names = countries.select(*named(country_id="id", country="country_name", has_country="true"))
-    return enrich(schools.where("deleted IS NULL"), names, "country_id")
+    names = countries.select(
+        F.col("id").alias("country_id"),
+        F.col("country_name").alias("country"),
+        F.lit(True).alias("has_country"),
+    )
+    return enrich(schools.where(F.isnull("deleted")), names, "country_id")
+
+
+def _is_connected() -> Column:
+    return F.col("connectivity_status").isin(*CONNECTED_STATUSES)
+
+
+def _enrolled_before(day: date) -> Column:
+    """True for a school with a live enrolment in real-time monitoring from before ``day``."""
+
+    def counts(enrolment: Column) -> Column:
+        in_time = enrolment["rt_registration_date"] < midnight(day)
+        return enrolment["deleted"].isNull() & enrolment["rt_registered"] & in_time
+
+    return F.exists("rt_registrations", counts)
+
+
+def _registered_per_country(registrations: DataFrame, master: DataFrame) -> DataFrame:
+    return (
+        registrations.groupBy("school_uid")
+        .agg(F.min(leading_date("created")).alias("since"))
+        .join(master.select("school_uid", "country"), "school_uid")
+        .groupBy("country")
+        .agg(
+            F.count("*").alias("registered_schools"),
+            F.min("since").alias("initial_registration_date"),
+        )
+    )
+
+
+def _measuring_per_country(tests: DataFrame) -> DataFrame:
+    """Schools that send app tests, by global id, and server-side tests, by government id."""
+    school = F.when(from_app(), F.col("school_uid")).otherwise(F.col("school_id_govt"))
+    one_if_named = present("school").cast("bigint")
+    return (
+        tests.select("country", "rt_source", school.alias("school"))
+        .distinct()
+        .groupBy("country")
+        .agg(
+            F.sum(F.when(from_app(), one_if_named)).alias("app_schools"),
+            F.sum(F.when(~from_app(), one_if_named)).alias("mlab_schools"),
+        )
+    )
 
 
-def _feed_reach(qos: DataFrame, feeds: Mapping[str, tuple[str, str | None]]) -> DataFrame:
-    country = "CAST(NULL AS STRING)"
-    for name, (code, provider) in feeds.items():
-        from_provider = f"provider = {quoted(provider)}" if provider else "true"
-        country = f"IF(iso3_code = {quoted(code)} AND {from_provider}, {quoted(name)}, {country})"
-    return qos.groupBy(*named(country=country)).agg(
-        *named(feed_schools="count(DISTINCT school_uid)", feed_first_date="min(report_date)")
+def _feed_reach(qos: DataFrame, feeds: Mapping[str, Feed]) -> DataFrame:
+    country = F.lit(None).cast("string")
+    for name, feed in feeds.items():
+        belongs = F.col("iso3_code") == feed.iso3_code
+        if feed.provider is not None:
+            belongs &= F.col("provider") == feed.provider
+        country = F.when(belongs, name).otherwise(country)
+    return qos.groupBy(country.alias("country")).agg(
+        F.count_distinct("school_uid").alias("feed_schools"),
+        F.min("report_date").alias("feed_first_date"),
     )

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.ranking import stack_attributes
-from schoolsignal.functions.columns import derive, named, present
-from schoolsignal.functions.dates import day, midnight, month_start
+from schoolsignal.functions.columns import present
+from schoolsignal.functions.dates import midnight, month_start
 from schoolsignal.operators.adoption import NETWORKS, TOP_K
-from schoolsignal.operators.speed_tests import ON_A_SCHOOL_DAY
+from schoolsignal.operators.speed_tests import in_school_time
 from schoolsignal.operators.validity import valid_tests
+from schoolsignal.sources.schemas import DEVICE
 
 # 2^14 registers: a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -21,16 +23,20 @@ TRACKED_VALUES = 128
 # A percentile is off by at most one position in this many.
 PERCENTILE_ACCURACY = 2000
 PERCENTILES = (10, 50, 90, 99)
+# The spans over which active devices are counted, in dates up to and including the day itself.
+ACTIVITY_SPANS = (7, 31)
 
 
 def top_networks(tests: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each school's most frequent servers, providers and networks in school hours, estimated."""
-    values = stack_attributes(tests.where(ON_A_SCHOOL_DAY), ["school_uid"], NETWORKS)
+    top = F.call_function("approx_top_k", "attribute_value", F.lit(k), F.lit(TRACKED_VALUES))
     return (
-        values.groupBy("school_uid", "attribute")
-        .agg(*named(tests="count(*)", top=f"approx_top_k(attribute_value, {k}, {TRACKED_VALUES})"))
-        .selectExpr(
-            "school_uid", "attribute", "tests", "top.item AS top_values", "top.count AS top_counts"
+        stack_attributes(tests.where(in_school_time()), ["school_uid"], NETWORKS)
+        .groupBy("school_uid", "attribute")
+        .agg(
+            F.count("*").alias("tests"),
+            top["item"].alias("top_values"),
+            top["count"].alias("top_counts"),
         )
     )
 
@@ -39,66 +45,73 @@ def distinct_pings(pings: DataFrame, live_schools: DataFrame) -> DataFrame:
     """Per country and UTC day: the rows received and the estimated distinct checks and devices."""
     codes = live_schools.select("school_uid", "iso3_code")
     return (
-        enrich(pings.where(present("checked_at")), codes, "school_uid", salt=True)
-        .groupBy("iso3_code", *named(ping_date="date(checked_at)"))
+        enrich(pings.where(present("checked_at")), codes, "school_uid", salt_by="checked_at")
+        .groupBy("iso3_code", F.to_date("checked_at").alias("ping_date"))
         .agg(
-            *named(
-                ping_rows="count(*)",
-                distinct_checks=f"hll_sketch_estimate({_sketch('app_local_uuid')})",
-                distinct_devices=f"hll_sketch_estimate({_sketch('browser_id')})",
-            )
+            F.count("*").alias("ping_rows"),
+            F.hll_sketch_estimate(_sketch("app_local_uuid")).alias("distinct_checks"),
+            F.hll_sketch_estimate(_sketch("browser_id")).alias("distinct_devices"),
         )
     )
 
 
 def speed_percentiles(tests: DataFrame) -> DataFrame:
     """Per country and month, estimated percentiles of the valid download speeds."""
-    fractions = ", ".join(str(percent / 100) for percent in PERCENTILES)
-    estimates = f"percentile_approx(download_speed, array({fractions}), {PERCENTILE_ACCURACY})"
-    columns = {f"p{percent}": f"{estimates}[{i}]" for i, percent in enumerate(PERCENTILES)}
+    fractions = [percent / 100 for percent in PERCENTILES]
+    estimates = F.percentile_approx("download_speed", fractions, PERCENTILE_ACCURACY)
     return (
         valid_tests(tests.where(present("iso3_code", "test_date")))
-        .groupBy("iso3_code", *named(test_month=month_start("test_date")))
-        .agg(*named(tests="count(*)", **columns))
+        .groupBy("iso3_code", month_start("test_date").alias("test_month"))
+        .agg(
+            F.count("*").alias("tests"),
+            *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)),
+        )
     )
 
 
 def rolling_active_devices(
     pings: DataFrame, app_tests: DataFrame, live_schools: DataFrame, first_day: date, run_date: date
 ) -> DataFrame:
-    """Per country and day, the estimated devices active over the last 7 and the last 31 dates.
+    """Per country and day, the estimated devices active over each of ``ACTIVITY_SPANS``.
 
-    Each day is sketched once; the windows then merge sketches instead of rereading activity.
+    Each day is sketched once. The spans then merge sketches instead of rereading activity, in a
+    window that holds one row per calendar day.
     """
-    earliest, end = midnight(first_day - timedelta(30)), midnight(run_date + timedelta(1))
+    reach, at = max(ACTIVITY_SPANS) - 1, F.col("at")
+    earliest, end = midnight(first_day - timedelta(reach)), midnight(run_date + timedelta(1))
     device_days = (
-        pings.selectExpr("school_uid", "browser_id", "checked_at AS at")
-        .union(app_tests.select("school_uid", "browser_id", "created_timestamp"))
-        .where(f"browser_id IS NOT NULL AND at >= {earliest} AND at < {end}")
-        .selectExpr("school_uid", "browser_id", "date(at) AS active_on")
+        pings.select(*DEVICE, F.col("checked_at").alias("at"))
+        .unionByName(app_tests.select(*DEVICE, F.col("created_timestamp").alias("at")))
+        .where(present("browser_id") & (at >= earliest) & (at < end))
+        .select(*DEVICE, F.to_date(at).alias("active_on"))
         .distinct()
     )
     codes = live_schools.select("school_uid", "iso3_code").where(present("iso3_code"))
-    days = (
+    sketches = (
         enrich(device_days, codes, "school_uid", "inner")
         .groupBy("iso3_code", "active_on")
-        .agg(*named(devices=_sketch("browser_id")))
+        .agg(_sketch("browser_id").alias("devices"))
     )
-    windows = derive(
-        derive(days, age="explode(sequence(0, 30))"), activity_date="date_add(active_on, age)"
-    )
-    return (
-        windows.where(f"activity_date BETWEEN {day(first_day)} AND {day(run_date)}")
-        .groupBy("iso3_code", "activity_date")
-        .agg(
-            *named(
-                devices_7d="hll_sketch_estimate(hll_union_agg(devices) FILTER (WHERE age < 7))",
-                devices_31d="hll_sketch_estimate(hll_union_agg(devices))",
-            )
-        )
+
+    # Quiet days get a row without a sketch for as long as the last active day is within reach.
+    day, country = F.col("activity_date"), Window.partitionBy("iso3_code")
+    next_active = F.lead("active_on").over(country.orderBy("active_on"))
+    last_quiet = F.least(F.date_sub(next_active, 1), F.date_add("active_on", reach))
+    calendar = (
+        sketches.withColumn("dates", F.sequence("active_on", last_quiet))
+        .withColumn("activity_date", F.explode("dates"))
+        .withColumn("devices", F.when(day == F.col("active_on"), F.col("devices")))
     )
 
+    def devices_over(span: int) -> Column:
+        dates = country.orderBy(F.unix_date(day)).rangeBetween(1 - span, Window.currentRow)
+        merged = F.hll_union_agg("devices").over(dates)
+        return F.hll_sketch_estimate(merged).alias(f"devices_{span}d")
+
+    counted = calendar.select("iso3_code", day, *map(devices_over, ACTIVITY_SPANS))
+    return counted.where(day.between(first_day, run_date))
+
 
-def _sketch(column: str) -> str:
+def _sketch(column: str) -> Column:
     """A distinct-count sketch. It is fed hashes because it would skip an empty text."""
-    return f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"
+    return F.hll_sketch_agg(F.when(present(column), F.xxhash64(column)), SKETCH_BITS)

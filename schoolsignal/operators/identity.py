@@ -3,43 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.components import links_by_shared_value, with_cluster_id
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.proximity import links_within
 from schoolsignal.distributed.ranking import stack_attributes
-from schoolsignal.functions.columns import named, one_of
-from schoolsignal.operators.quality import HAS_POSITION
+from schoolsignal.functions.labels import folded
+from schoolsignal.operators.quality import has_position
 
+MACHINE_IDENTIFIERS = ("device_hardware_id", "mac_address")
 # What devices report when they cannot read a hardware id or a network address.
 PLACEHOLDER_IDS = ("", "00:00:00:00:00:00")
 
 
 def device_clusters(registrations: DataFrame) -> DataFrame:
     """Group installations into machines, through chains of shared hardware ids and addresses."""
-    installations = registrations.where("user_id <> ''")
-    kinds = {kind: f"lower(trim({kind}))" for kind in ("device_hardware_id", "mac_address")}
-    identifiers = stack_attributes(installations, ["user_id"], kinds).where(
-        f"NOT {one_of('attribute_value', PLACEHOLDER_IDS)}"
+    installations = registrations.where(F.col("user_id") != "")
+    identifiers = stack_attributes(
+        installations, ["user_id"], {kind: folded(kind) for kind in MACHINE_IDENTIFIERS}
     )
-    links = links_by_shared_value(identifiers, "user_id", ["attribute", "attribute_value"])
+    real = identifiers.where(~F.col("attribute_value").isin(*PLACEHOLDER_IDS))
+    links = links_by_shared_value(real, "user_id", ["attribute", "attribute_value"])
     placed = with_cluster_id(
         installations.select("user_id", "school_uid").distinct(), "user_id", links
     )
     sizes = placed.groupBy("cluster_id").agg(
-        *named(cluster_size="count(DISTINCT user_id)", cluster_schools="count(DISTINCT school_uid)")
+        F.count_distinct("user_id").alias("cluster_size"),
+        F.count_distinct("school_uid").alias("cluster_schools"),
     )
     return enrich(placed.select("user_id", "cluster_id").distinct(), sizes, "cluster_id")
 
 
 def duplicate_schools(school_master: DataFrame, metres: float = 100) -> DataFrame:
     """Group a country's master records, through chains of shared government ids and positions."""
-    same_id = links_by_shared_value(
-        school_master.where("school_id_govt <> ''"), "school_uid", ["iso3_code", "school_id_govt"]
-    )
-    nearby = links_within(school_master.where(HAS_POSITION), "school_uid", "iso3_code", metres)
+    with_id = school_master.where(F.col("school_id_govt") != "")
+    same_id = links_by_shared_value(with_id, "school_uid", ["iso3_code", "school_id_govt"])
+    nearby = links_within(school_master.where(has_position()), "school_uid", "iso3_code", metres)
     placed = with_cluster_id(
         school_master.select("school_uid", "iso3_code"), "school_uid", same_id.unionByName(nearby)
     )
-    sizes = placed.groupBy("cluster_id").agg(*named(cluster_size="count(*)"))
+    sizes = placed.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return enrich(placed, sizes, "cluster_id")

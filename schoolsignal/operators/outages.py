@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.timelines import join_nearest, state_runs
-from schoolsignal.functions.columns import derive, named, present
+from schoolsignal.functions.columns import present
 from schoolsignal.functions.dates import seconds_between
+from schoolsignal.sources.schemas import DEVICE
 
-DEVICE = ("school_uid", "browser_id")
 # Checks are due every 15 minutes, so this bridges one missed check and no more.
 MAX_CHECK_GAP = timedelta(minutes=30)
 
@@ -21,20 +22,19 @@ def outage_episodes(pings: DataFrame, max_gap: timedelta = MAX_CHECK_GAP) -> Dat
     checks = (
         pings.where(present(*DEVICE, "checked_at", "is_connected"))
         .groupBy(*DEVICE, "checked_at")
-        .agg(*named(connected="bool_or(is_connected)"))
+        .agg(F.bool_or("is_connected").alias("connected"))
     )
     runs = state_runs(checks, DEVICE, time="checked_at", state="connected", max_gap=max_gap)
     # A failed check this soon would have continued the run, so the next one is a recovery.
-    soon = f"{seconds_between('last_at', 'next_at')} <= {max_gap.total_seconds()}"
-    episodes = derive(runs.where("NOT connected"), recovered_at=f"IF({soon}, next_at, NULL)")
-    return episodes.select(
+    followed_soon = seconds_between("last_at", "next_at") <= max_gap.total_seconds()
+    recovered_at = F.when(followed_soon, F.col("next_at"))
+    return runs.where(~F.col("connected")).select(
         *DEVICE,
-        *named(started_at="first_at", last_failed_at="last_at"),
-        "recovered_at",
-        *named(
-            failed_checks="events",
-            duration_seconds=seconds_between("first_at", "coalesce(recovered_at, last_at)"),
-        ),
+        F.col("first_at").alias("started_at"),
+        F.col("last_at").alias("last_failed_at"),
+        recovered_at.alias("recovered_at"),
+        F.col("events").alias("failed_checks"),
+        seconds_between("first_at", F.coalesce(recovered_at, "last_at")).alias("duration_seconds"),
     )
 
 
@@ -44,25 +44,32 @@ def area_outage_hours(
     """Per province and UTC hour, the schools that reported and those with no connected check."""
     school_hours = (
         pings.where(present("school_uid", "checked_at", "is_connected"))
-        .groupBy("school_uid", *named(hour_start="date_trunc('HOUR', checked_at)"))
-        .agg(*named(down="NOT bool_or(is_connected)"))
+        .groupBy("school_uid", F.date_trunc("hour", "checked_at").alias("hour_start"))
+        .agg(F.bool_or("is_connected").alias("online"))
     )
     areas = live_schools.select("school_uid", "iso3_code", "admin1")
-    counts = (
+    down, reporting = F.count_if(~F.col("online")), F.count("*")
+    return (
         enrich(school_hours, areas, "school_uid", "inner")
         .groupBy("iso3_code", "admin1", "hour_start")
-        .agg(*named(schools_reporting="count(*)", schools_down="count_if(down)"))
+        .agg(
+            reporting.alias("schools_reporting"),
+            down.alias("schools_down"),
+            ((down >= min_schools) & (down >= reporting * min_share)).alias("is_area_outage"),
+        )
     )
-    needed = f"greatest({min_schools}, {min_share} * schools_reporting)"
-    return derive(counts, is_area_outage=f"schools_down >= {needed}")
 
 
 def ping_context(
     app_tests: DataFrame, pings: DataFrame, max_age: timedelta = MAX_CHECK_GAP
 ) -> DataFrame:
     """For every app test, the last check that its device made shortly before it."""
-    checks = pings.selectExpr(
-        *DEVICE, "checked_at", "id AS ping_id", "is_connected", "latency AS ping_latency"
+    checks = pings.select(
+        *DEVICE,
+        "checked_at",
+        F.col("id").alias("ping_id"),
+        "is_connected",
+        F.col("latency").alias("ping_latency"),
     )
     matched = join_nearest(
         app_tests.select("measurement_id", *DEVICE, "created_timestamp"),
@@ -71,9 +78,9 @@ def ping_context(
         probe_time="created_timestamp",
         reading_time="checked_at",
         tolerance=max_age,
-        priority="ping_id",
+        priority=F.col("ping_id"),
     )
     age = seconds_between("checked_at", "created_timestamp")
     return matched.select(
-        "measurement_id", "ping_id", "is_connected", "ping_latency", *named(ping_age_seconds=age)
+        "measurement_id", "ping_id", "is_connected", "ping_latency", age.alias("ping_age_seconds")
     )

@@ -5,81 +5,133 @@ Spark does not parse a payload whose fields no later step uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.sizes import spread_if_small
-from schoolsignal.functions.columns import derive
 from schoolsignal.functions.payloads import as_integer, as_number, value_at, with_parsed
 
+# The two directions of a test, server to client (download) and client to server (upload), and
+# their keys in the results.
+RESULT_KEYS = {"s2c": "NDTResult.S2C", "c2s": "NDTResult.C2S"}
+
 SERVER_INFO = "struct<City string>"
 CLIENT_INFO = "struct<ISP string, ASN string, IP string, Country string>"
 WIFI_CONNECTIONS = """array<struct<ssid string, model string, quality string, signalLevel string,
     txRate string, channel string, frequency string>>"""
-
-# S2C is the download and C2S the upload. The test client writes either one dotted key for each
-# or nested keys. Loss counters are read from the nested form, all else from the dotted one.
-_DIRECTION = """struct<LastClientMeasurement struct<ElapsedTime string>,
+DIRECTION = """struct<LastClientMeasurement struct<ElapsedTime string>,
     LastServerMeasurement struct<TCPInfo struct<BytesAcked string>>>"""
-RESULTS = f"""struct<`NDTResult.S2C` {_DIRECTION}, `NDTResult.C2S` {_DIRECTION},
+# The test client writes either one dotted key for each direction or nested keys. Loss counters
+# are read from the nested form, all else from the dotted one.
+RESULTS = f"""struct<`NDTResult.S2C` {DIRECTION}, `NDTResult.C2S` {DIRECTION},
     NDTResult struct<S2C struct<LastServerMeasurement struct<
         TCPInfo struct<Lost string, BytesRetrans string, BytesSent string>>>>>"""
-_DOWNLOAD, _UPLOAD = "_results.`NDTResult.S2C`", "_results.`NDTResult.C2S`"
-_LOSS = "_results.NDTResult.S2C.LastServerMeasurement.TCPInfo"
 
+NETWORK_FIELDS = (
+    "server_location",
+    "detected_isp_raw",
+    "detected_isp_asn",
+    "detected_isp_ip_address",
+    "client_country",
+    "detected_wifi_ssid",
+    "detected_wifi_model",
+    "detected_wifi_quality",
+    "detected_wifi_signal",
+    "detected_wifi_tx_rate",
+    "detected_wifi_channel",
+    "detected_wifi_frequency",
+)
+TRANSFER_FIELDS = (
+    "s2c_lost",
+    "s2c_bytes_retrans",
+    "s2c_bytes_sent",
+    "s2c_elapsed_time",
+    "c2s_elapsed_time",
+    "s2c_bytes_acked",
+    "c2s_bytes_acked",
+    "s2c_final_snapshot",
+    "c2s_final_snapshot",
+)
 
-def _snapshot(key: str) -> str:
-    """A direction's final snapshot as JSON text: null if absent, the text ``null`` if JSON null.
 
-    The inner ``coalesce`` tells Spark that the text is never null, so that a consumer who only
-    asks whether there is a snapshot has none rendered.
-    """
-    direction = f"_results.`{key}`"
-    is_object = f"{direction}.LastServerMeasurement IS NOT NULL"
-    as_sent = f"""get_json_object(results, "$['{key}'].LastServerMeasurement")"""
-    other = value_at("results", f'$["{key}"].LastServerMeasurement', "variant")
-    is_present = f"{is_object} OR ({direction} IS NOT NULL AND {other} IS NOT NULL)"
-    return f"IF({is_present}, coalesce(IF({is_object}, {as_sent}, to_json({other})), 'null'), NULL)"
-
-
-NETWORK_FIELDS = {
-    "server_location": "_server.City",
-    "detected_isp_raw": "_client.ISP",
-    "detected_isp_asn": "_client.ASN",
-    "detected_isp_ip_address": "_client.IP",
-    "client_country": "_client.Country",
-    "detected_wifi_ssid": "get(_wifi, 0).ssid",
-    "detected_wifi_model": "get(_wifi, 0).model",
-    "detected_wifi_quality": as_integer("get(_wifi, 0).quality", "int"),
-    "detected_wifi_signal": as_number("get(_wifi, 0).signalLevel", "decimal(10, 2)"),
-    "detected_wifi_tx_rate": as_integer("get(_wifi, 0).txRate", "int"),
-    "detected_wifi_channel": as_integer("get(_wifi, 0).channel", "int"),
-    "detected_wifi_frequency": as_integer("get(_wifi, 0).frequency", "int"),
-}
-
-TRANSFER_FIELDS = {
-    "s2c_lost": as_integer(f"{_LOSS}.Lost", "int"),
-    "s2c_bytes_retrans": as_integer(f"{_LOSS}.BytesRetrans"),
-    "s2c_bytes_sent": as_integer(f"{_LOSS}.BytesSent"),
-    "s2c_elapsed_time": as_number(f"{_DOWNLOAD}.LastClientMeasurement.ElapsedTime"),
-    "c2s_elapsed_time": as_number(f"{_UPLOAD}.LastClientMeasurement.ElapsedTime"),
-    "s2c_bytes_acked": as_integer(f"{_DOWNLOAD}.LastServerMeasurement.TCPInfo.BytesAcked"),
-    "c2s_bytes_acked": as_integer(f"{_UPLOAD}.LastServerMeasurement.TCPInfo.BytesAcked"),
-    "s2c_final_snapshot": _snapshot("NDTResult.S2C"),
-    "c2s_final_snapshot": _snapshot("NDTResult.C2S"),
-}
-
-
-def with_payload_fields(measurements: DataFrame) -> DataFrame:
-    """Add ``NETWORK_FIELDS`` and ``TRANSFER_FIELDS``.
-
-    The first describe the test server, the internet provider and the Wi-Fi network in use; the
-    second each direction's duration, bytes and final server snapshot, and the loss counters.
+def network_fields(measurements: DataFrame) -> DataFrame:
+    """Every test's ``NETWORK_FIELDS``: its server, its internet provider and its Wi-Fi network."""
+    tests = with_wifi_fields(with_connection_fields(spread_if_small(measurements, "id")))
+    return tests.select(F.col("id").alias("measurement_id"), *NETWORK_FIELDS)
+
+
+def transfer_fields(measurements: DataFrame) -> DataFrame:
+    """Every test's ``TRANSFER_FIELDS``: durations, bytes, loss counters and final snapshots."""
+    tests = with_transfer_fields(spread_if_small(measurements, "id"))
+    return tests.select(F.col("id").alias("measurement_id"), *TRANSFER_FIELDS)
+
+
+def with_connection_fields(tests: DataFrame) -> DataFrame:
+    """Add the fields of ``server_info`` and ``client_info``."""
+    tests = with_parsed(tests, "_server", "server_info", SERVER_INFO)
+    tests = with_parsed(tests, "_client", "client_info", CLIENT_INFO)
+    fields = {
+        "server_location": F.col("_server.City"),
+        "detected_isp_raw": F.col("_client.ISP"),
+        "detected_isp_asn": F.col("_client.ASN"),
+        "detected_isp_ip_address": F.col("_client.IP"),
+        "client_country": F.col("_client.Country"),
+    }
+    return tests.withColumns(fields).drop("_server", "_client")
+
+
+def with_wifi_fields(tests: DataFrame) -> DataFrame:
+    """Add the fields of the first network in ``wifi_connections``, which is the one in use."""
+    network = F.get("_wifi", 0)
+    fields = {
+        "detected_wifi_ssid": network["ssid"],
+        "detected_wifi_model": network["model"],
+        "detected_wifi_quality": as_integer(network["quality"], "int"),
+        "detected_wifi_signal": as_number(network["signalLevel"], "decimal(10, 2)"),
+        "detected_wifi_tx_rate": as_integer(network["txRate"], "int"),
+        "detected_wifi_channel": as_integer(network["channel"], "int"),
+        "detected_wifi_frequency": as_integer(network["frequency"], "int"),
+    }
+    parsed = with_parsed(tests, "_wifi", "wifi_connections", WIFI_CONNECTIONS)
+    return parsed.withColumns(fields).drop("_wifi")
+
+
+def with_transfer_fields(tests: DataFrame) -> DataFrame:
+    """Add the fields of ``results``, and the flags that ``has_final_snapshot`` looks for."""
+    loss = F.col("_results.NDTResult.S2C.LastServerMeasurement.TCPInfo")
+    fields = {
+        "s2c_lost": as_integer(loss["Lost"], "int"),
+        "s2c_bytes_retrans": as_integer(loss["BytesRetrans"]),
+        "s2c_bytes_sent": as_integer(loss["BytesSent"]),
+    }
+    for direction, key in RESULT_KEYS.items():
+        fields |= {f"{direction}_{name}": value for name, value in _direction_fields(key).items()}
+    return with_parsed(tests, "_results", "results", RESULTS).withColumns(fields).drop("_results")
+
+
+def has_final_snapshot(tests: DataFrame, direction: str) -> Column:
+    """Whether the server reported on a direction at its end.
+
+    Freshly parsed tests carry a flag for this, which spares Spark rendering and shuffling the
+    snapshot's text. Stored tests have only the text.
     """
-    payloads = {
-        "_server": ("server_info", SERVER_INFO),
-        "_client": ("client_info", CLIENT_INFO),
-        "_wifi": ("wifi_connections", WIFI_CONNECTIONS),
-        "_results": ("results", RESULTS),
+    flag = f"{direction}_has_snapshot"
+    if flag in tests.columns:
+        return F.col(flag)
+    return F.col(f"{direction}_final_snapshot").isNotNull()
+
+
+def _direction_fields(key: str) -> dict[str, Column]:
+    direction = F.col("_results")[key]
+    snapshot = direction["LastServerMeasurement"]
+    is_object = snapshot.isNotNull()
+    # A snapshot that is no object, such as a JSON null, still counts. Only a variant shows it.
+    other_value = value_at("results", f'$["{key}"].LastServerMeasurement', "variant")
+    other = F.when(direction.isNotNull(), other_value)
+    as_sent = F.get_json_object("results", f"$['{key}'].LastServerMeasurement")
+    return {
+        "elapsed_time": as_number(direction["LastClientMeasurement"]["ElapsedTime"]),
+        "bytes_acked": as_integer(snapshot["TCPInfo"]["BytesAcked"]),
+        "has_snapshot": is_object | other.isNotNull(),
+        "final_snapshot": F.when(is_object, as_sent).otherwise(F.to_json(other)),
     }
-    parsed = with_parsed(spread_if_small(measurements, "id"), **payloads)
-    return derive(parsed, **NETWORK_FIELDS, **TRANSFER_FIELDS).drop(*payloads)

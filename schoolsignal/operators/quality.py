@@ -4,24 +4,33 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.percentiles import exact_percentiles
-from schoolsignal.functions.columns import derive, named, present
+from schoolsignal.functions.columns import is_true, present
 from schoolsignal.functions.dates import month_start, seconds_between
-from schoolsignal.functions.labels import answered
-from schoolsignal.operators.speed_tests import normalise
+from schoolsignal.functions.labels import answered, folded, listing
+from schoolsignal.operators.speed_tests import from_app, speed_tests
 from schoolsignal.sources.scratch import materialize
 
-# (0, 0) is what a form without coordinates is saved as.
-HAS_POSITION = """(abs(latitude) <= 90 AND abs(longitude) <= 180
-    AND NOT (latitude = 0 AND longitude = 0)) IS TRUE"""
 EARLIEST_PLAUSIBLE_YEAR = 1000
+# The fields that the registry and the master should agree on.
+SHARED_FIELDS = ("iso3_code", "school_id_govt", "school_name", "admin1", "admin2")
+# The bounds of the classes of upload delay, in seconds.
 HOUR, DAY, WEEK = 3600, 86_400, 604_800
 
 
+def has_position() -> Column:
+    """True for coordinates on earth other than (0, 0), which is how an empty form is saved."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    in_range = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
+    return is_true(in_range & ((latitude != 0) | (longitude != 0)))
+
+
 def integrity_audit(
+    *,
     measurements: DataFrame,
     pings: DataFrame,
     registrations: DataFrame,
@@ -33,14 +42,13 @@ def integrity_audit(
     countries: DataFrame,
 ) -> DataFrame:
     """Per table and check, how many rows point to nothing or repeat a key."""
-    live = schools.where("deleted IS NULL")
-    live_uids = schools.selectExpr("IF(deleted IS NULL, school_uid, NULL) AS school_uid")
-    school_ids = schools.selectExpr("id AS school_id")
-    country_ids = countries.selectExpr("id AS country_id")
-    weekly = school_status.where("cadence = 'weekly'").selectExpr(
-        "id AS last_weekly_status_id", "school_id AS id"
-    )
     pointer = "last_weekly_status_id"
+    live = schools.select(F.when(F.isnull("deleted"), F.col("school_uid")).alias("school_uid"))
+    school_ids = schools.select(F.col("id").alias("school_id"))
+    country_ids = countries.select(F.col("id").alias("country_id"))
+    weekly = school_status.where(F.col("cadence") == "weekly").select(
+        F.col("id").alias(pointer), F.col("school_id").alias("id")
+    )
     checks = {
         ("measurements", "unknown_school"): _orphans(measurements, live, "school_uid"),
         ("pings", "unknown_school"): _orphans(pings, live, "school_uid"),
@@ -49,97 +57,93 @@ def integrity_audit(
         ("qos_raw", "unknown_school"): _orphans(qos_raw, school_master, "school_uid"),
         ("school_status", "unknown_school"): _orphans(school_status, school_ids, "school_id"),
         ("schools", "unknown_country"): _orphans(schools, country_ids, "country_id"),
-        ("schools", "broken_pointer"): _orphans(
-            schools, weekly, "id", pointer, only=present(pointer)
-        ),
+        ("schools", "broken_pointer"): _orphans(schools, weekly, "id", pointer, optional=True),
         ("pings", "repeated_key"): _repeats(pings, "app_local_uuid"),
         ("measurements", "repeated_key"): _repeats(measurements, "browser_id", "created_at"),
-        ("schools", "repeated_key"): _repeats(live_uids, "school_uid"),
+        ("schools", "repeated_key"): _repeats(live, "school_uid"),
         ("school_master", "repeated_key"): _repeats(school_master, "iso3_code", "school_id_govt"),
     }
     totals = (
         per_key.agg(
-            *named(
-                table_name=f"'{table}'",
-                check_name=f"'{check}'",
-                rows_checked="coalesce(sum(count), 0)",
-                rows_failed="coalesce(sum(failed), 0)",
-            )
+            F.lit(table).alias("table_name"),
+            F.lit(check).alias("check_name"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("rows_checked"),
+            F.coalesce(F.sum("failed"), F.lit(0)).alias("rows_failed"),
         )
         for (table, check), per_key in checks.items()
     )
-    return reduce(DataFrame.union, totals)
+    return reduce(DataFrame.unionByName, totals)
 
 
 def master_quality_flags(school_master: DataFrame, current_year: int) -> DataFrame:
     """Flag the master records whose figures cannot all be true."""
     govt_key = ["iso3_code", "school_id_govt"]
-    year = "school_establishment_year"
+    plausible_year = F.col("school_establishment_year").between(
+        EARLIEST_PLAUSIBLE_YEAR, current_year
+    )
+    has_no_power = answered("electricity_availability", "no")
     flags = {
-        "students_discrepancy": "(num_students > pop_within_1km) IS TRUE",
-        "electricity_discrepancy": (
-            f"{answered('electricity_availability', 'no')} AND {answered('connectivity', 'yes')}"
-        ),
-        "year_out_of_range": (
-            f"({year} NOT BETWEEN {EARLIEST_PLAUSIBLE_YEAR} AND {current_year}) IS TRUE"
-        ),
-        "bad_position": f"NOT ({HAS_POSITION})",
-        "repeated_govt_id": "count IS NOT NULL",
+        "students_discrepancy": is_true(F.col("num_students") > F.col("pop_within_1km")),
+        "electricity_discrepancy": has_no_power & answered("connectivity", "yes"),
+        "year_out_of_range": is_true(~plausible_year),
+        "bad_position": ~has_position(),
+        "repeated_govt_id": present("count"),
     }
-    repeated = school_master.groupBy(*govt_key).count().where("count > 1")
-    flagged = enrich(school_master, repeated, govt_key).select(
-        "school_uid", "iso3_code", *named(**flags)
+    repeated = school_master.groupBy(*govt_key).count().where(F.col("count") > 1)
+    flag_count = sum(flag.cast("int") for flag in flags.values())
+    return (
+        enrich(school_master, repeated, govt_key)
+        .withColumns(flags)
+        .select("school_uid", "iso3_code", *flags, flag_count.alias("flag_count"))
     )
-    return derive(flagged, flag_count=" + ".join(f"int({flag})" for flag in flags))
 
 
 def registry_master_diff(live_schools: DataFrame, school_master: DataFrame) -> DataFrame:
     """Per school: whether the registry or the master lacks it, or in which fields they differ."""
-    fields = ("iso3_code", "school_id_govt", "school_name", "admin1", "admin2")
-
-    def differs(name: str) -> str:
-        sides = [f"{side}.{name}" for side in ("registry", "master")]
-        if name == "school_name":
-            sides = [f"lower(trim({side}))" for side in sides]
-        return f"IF({' <=> '.join(sides)}, NULL, '{name}')"
-
-    record = f"struct({', '.join(fields)})"
-    both = live_schools.select("school_uid", *named(registry=record)).join(
-        school_master.select("school_uid", *named(master=record)), "school_uid", "full"
+    registry, master = F.col("registry"), F.col("master")
+
+    def name_if_different(field: str) -> Column:
+        one, other = registry[field], master[field]
+        if field == "school_name":
+            one, other = folded(one), folded(other)
+        return F.when(~one.eqNullSafe(other), field)
+
+    differing = listing(",", map(name_if_different, SHARED_FIELDS))
+    status = (
+        F.when(master.isNull(), "registry only")
+        .when(registry.isNull(), "master only")
+        .when(differing.isNull(), "same")
+        .otherwise("differs")
     )
-    listing = f"nullif(concat_ws(',', {', '.join(map(differs, fields))}), '')"
-    compared = derive(both, differing=f"IF({present('registry', 'master')}, {listing}, NULL)")
-    return compared.select(
-        "school_uid",
-        *named(
-            sync_status="""CASE WHEN master IS NULL THEN 'registry only'
-                WHEN registry IS NULL THEN 'master only'
-                WHEN differing IS NULL THEN 'same'
-                ELSE 'differs' END""",
-            differing_fields="differing",
-            registry_name="registry.school_name",
-            master_name="master.school_name",
-        ),
+    record = F.struct(*SHARED_FIELDS)
+    return (
+        live_schools.select("school_uid", record.alias("registry"))
+        .join(school_master.select("school_uid", record.alias("master")), "school_uid", "full")
+        .select(
+            "school_uid",
+            status.alias("sync_status"),
+            F.when(present("registry", "master"), differing).alias("differing_fields"),
+            registry["school_name"].alias("registry_name"),
+            master["school_name"].alias("master_name"),
+        )
     )
 
 
 def school_match_rate(measurements: DataFrame, school_lookup: DataFrame) -> DataFrame:
     """Per source, month and client country: the tests that found their school, and why not."""
-    tests = derive(
-        normalise(measurements, school_lookup),
-        test_month=month_start("test_date"),
-        client_country="trim(client_country)",
-        found="zone_name IS NOT NULL",
-        keyless="match_id IS NULL OR (rt_source = 'Mlab' AND client_country IS NULL)",
-    )
-    return tests.groupBy("rt_source", "test_month", "client_country").agg(
-        *named(
-            tests="count(*)",
-            matched="count_if(found)",
-            missing_key="count_if(keyless)",
-            not_found="count_if(NOT found AND NOT keyless)",
-            match_rate="count_if(found) / count(*)",
-            matched_schools="count(DISTINCT IF(found, school_uid, NULL))",
+    found = present("zone_name")
+    lacks_key = F.isnull("match_id") | (~from_app() & F.isnull("client_country"))
+    return (
+        speed_tests(measurements, school_lookup)
+        .withColumn("client_country", F.trim("client_country"))
+        .groupBy("rt_source", month_start("test_date").alias("test_month"), "client_country")
+        .agg(
+            F.count("*").alias("tests"),
+            F.count_if(found).alias("matched"),
+            F.count_if(lacks_key).alias("missing_key"),
+            F.count_if(~found & ~lacks_key).alias("not_found"),
+            (F.count_if(found) / F.count("*")).alias("match_rate"),
+            F.count_distinct(F.when(found, F.col("school_uid"))).alias("matched_schools"),
         )
     )
 
@@ -151,42 +155,47 @@ def upload_delay(pings: DataFrame) -> DataFrame:
         .select("id", "checked_at", "created_at")
         .distinct()
         .select(
-            *named(
-                receipt_date="date(created_at)",
-                check_date="date(checked_at)",
-                delay=seconds_between("checked_at", "created_at"),
-            )
+            F.to_date("created_at").alias("receipt_date"),
+            F.to_date("checked_at").alias("check_date"),
+            seconds_between("checked_at", "created_at").alias("delay"),
         )
     )
+    delay = F.col("delay")
     classes = {
-        "pings": "count(*)",
-        "clock_ahead": "count_if(delay < 0)",
-        "within_hour": f"count_if(delay >= 0 AND delay <= {HOUR})",
-        "within_day": f"count_if(delay > {HOUR} AND delay <= {DAY})",
-        "within_week": f"count_if(delay > {DAY} AND delay <= {WEEK})",
-        "later": f"count_if(delay > {WEEK})",
+        "clock_ahead": delay < 0,
+        "within_hour": delay.between(0, HOUR),
+        "within_day": (delay > HOUR) & (delay <= DAY),
+        "within_week": (delay > DAY) & (delay <= WEEK),
+        "later": delay > WEEK,
     }
     counts = delays.groupBy("receipt_date").agg(
-        *named(**classes, dates_touched="count(DISTINCT check_date)")
+        F.count("*").alias("pings"),
+        *(F.count_if(belongs).alias(name) for name, belongs in classes.items()),
+        F.count_distinct("check_date").alias("dates_touched"),
     )
     typical = exact_percentiles(
-        delays.where("delay >= 0"),
+        delays.where(delay >= 0),
         ["receipt_date"],
         median_delay=("delay", 0.5),
         p95_delay=("delay", 0.95),
     )
     return counts.join(typical, "receipt_date", "left").select(
-        "receipt_date", *classes, "median_delay", "p95_delay", "dates_touched"
+        "receipt_date", "pings", *classes, "median_delay", "p95_delay", "dates_touched"
     )
 
 
-def _orphans(rows: DataFrame, parents: DataFrame, *keys: str, only: str = "true") -> DataFrame:
-    """Per key, the rows and those without a parent. Counting first keeps hot keys off the join."""
-    known = derive(parents.select(*keys).distinct(), known="true")
-    matched = rows.groupBy(*keys).count().join(known, list(keys), "left")
-    return derive(matched, failed=f"IF(known IS NULL AND {only}, count, 0)")
+def _orphans(rows: DataFrame, parents: DataFrame, *keys: str, optional: bool = False) -> DataFrame:
+    """Per key, the rows and those without a parent, which a null key needs unless ``optional``.
+
+    Counting first keeps hot keys off the join.
+    """
+    known = parents.select(*keys).distinct().withColumn("known", F.lit(True))
+    fails = F.isnull("known") & present(*keys) if optional else F.isnull("known")
+    per_key = rows.groupBy(*keys).count().join(known, list(keys), "left")
+    return per_key.withColumn("failed", F.when(fails, F.col("count")))
 
 
 def _repeats(rows: DataFrame, *keys: str) -> DataFrame:
     """Per key, the rows and those beyond the first. A key with a null repeats nothing."""
-    return derive(rows.groupBy(*keys).count(), failed=f"IF({present(*keys)}, count - 1, 0)")
+    per_key = rows.groupBy(*keys).count()
+    return per_key.withColumn("failed", F.when(present(*keys), F.col("count") - 1))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.functions.columns import derive, named, quoted
+from schoolsignal.functions.columns import present
 from schoolsignal.functions.dates import midnight, whole_days_between
+from schoolsignal.functions.labels import corrected
 from schoolsignal.operators.adoption import app_school_summary, usage
 from schoolsignal.operators.routers import provider_feed_daily
 from schoolsignal.operators.schools import with_master_attributes
@@ -28,6 +30,8 @@ APP_SUMMARY = (
     "primary_isp",
     "secondary_isp",
 )
+ROUTER_KEY = ("school_uid", "router_id", "router_school_id_govt")
+ROUTER_SUMMARY = ("router_first", "router_last", "router_measurements", "router_days")
 ROUTER_DAY = (
     "num_measurements",
     "speed_download_mean",
@@ -56,39 +60,18 @@ def monitoring_sources(
     ``first_test_corrections`` replaces the time of a school's first app test. A time without a
     zone is taken as UTC.
     """
-    # Only this country's schools are summarised, not the world's.
-    own = master.where(f"country = {quoted(country)}")
-    registrations, tests = (
-        enrich(rows, own.select("school_uid"), "school_uid", "left_semi")
-        for rows in (registrations, tests)
+    app = _app_schools(
+        registrations, master.where(F.col("country") == country), tests, first_test_corrections
     )
-    summary = app_school_summary(registrations, own, usage(tests))
-    app = (
-        _corrected(summary, "first_measurement_date", first_test_corrections or {})
-        .where("initial_registration_date IS NOT NULL")
-        .select("school_uid", *named(**{f"app_{name}": name for name in APP_SUMMARY}))
-    )
-    router_keys = named(router_id="device_id", router_school_id_govt="school_id_govt")
-    routers = (
-        qos_raw.where(f"iso3_code = {quoted(iso3_code)} AND speed_download IS NOT NULL")
-        .groupBy("school_uid", *router_keys)
-        .agg(
-            *named(
-                router_first="min(sampled_at)",
-                router_last="max(sampled_at)",
-                router_measurements="count(*)",
-                router_days="count(DISTINCT report_date)",
-            )
-        )
-    )
-    never = midnight(NEVER)
-    last = f"greatest(nvl(app_last_measurement_date, {never}), nvl(router_last, {never}))"
+    routers = _routers(qos_raw.where(F.col("iso3_code") == iso3_code))
+    last_times = ("app_last_measurement_date", "router_last")
+    last = F.greatest(*(F.coalesce(name, midnight(NEVER)) for name in last_times))
     sources = routers.join(app, "school_uid", "full").select(
-        *routers.columns[:3],
-        *named(rtm_source=_source_label("app_initial_registration_date", "router_measurements")),
-        *app.columns[1:],
-        *routers.columns[3:],
-        *named(days_since_last=whole_days_between(last, midnight(run_date))),
+        *ROUTER_KEY,
+        _source_label("app_initial_registration_date", "router_measurements").alias("rtm_source"),
+        *(f"app_{name}" for name in APP_SUMMARY),
+        *ROUTER_SUMMARY,
+        whole_days_between(last, midnight(run_date)).alias("days_since_last"),
     )
     return _with_school_details(sources, master, iso3_code)
 
@@ -102,51 +85,82 @@ def daily_comparison(
 ) -> DataFrame:
     """Speed tests beside router figures per school and day. The tests repeat per provider."""
     keys = ["school_uid", "report_date"]
+    app_figures = {
+        "app_tests": F.count("*"),
+        "app_devices": F.count_distinct("device_id"),
+        "app_download": F.avg("download_speed"),
+        "app_upload": F.avg("upload_speed"),
+        "app_latency": F.avg("latency"),
+        "detected_isp": F.max("isp_name"),
+        "detected_server": F.max("server_location"),
+        "app_version": F.max("app_version"),
+    }
     app = (
-        tests.where(f"country = {quoted(country)}")
-        .groupBy("school_uid", *named(report_date="test_date"))
-        .agg(
-            *named(
-                app_tests="count(*)",
-                app_devices="count(DISTINCT device_id)",
-                app_download="avg(download_speed)",
-                app_upload="avg(upload_speed)",
-                app_latency="avg(latency)",
-                detected_isp="max(isp_name)",
-                detected_server="max(server_location)",
-                app_version="max(app_version)",
-            )
-        )
+        tests.where(F.col("country") == country)
+        .groupBy("school_uid", F.col("test_date").alias("report_date"))
+        .agg(*(figure.alias(name) for name, figure in app_figures.items()))
     )
-    figures = {f"router_{name}": name for name in ROUTER_DAY}
+    router_figures = {name: f"router_{name}" for name in ROUTER_DAY}
     routers = (
-        provider_feed_daily(qos.where(f"iso3_code = {quoted(iso3_code)}"))
-        .select(*keys, *named(**figures, has_router="true"))
+        provider_feed_daily(qos.where(F.col("iso3_code") == iso3_code))
+        .select(*keys, *ROUTER_DAY, F.lit(True).alias("has_router"))
+        .withColumnsRenamed(router_figures)
         .distinct()
     )
     days = app.join(routers, keys, "full").select(
         *keys,
-        *named(data_source=_source_label("app_tests", "has_router")),
-        *app.columns[2:],
-        *figures,
+        _source_label("app_tests", "has_router").alias("data_source"),
+        *app_figures,
+        *router_figures.values(),
     )
     return _with_school_details(days, school_master, iso3_code)
 
 
-def _source_label(app_marker: str, router_marker: str) -> str:
-    return f"IF({router_marker} IS NULL, 'app', IF({app_marker} IS NULL, 'libre', 'both'))"
+def _app_schools(
+    registrations: DataFrame,
+    master: DataFrame,
+    tests: DataFrame,
+    first_test_corrections: Mapping[str, datetime] | None,
+) -> DataFrame:
+    """``APP_SUMMARY`` for the dated registrations of the schools in ``master``, and no others."""
+    wanted = master.select("school_uid")
+    registrations = enrich(registrations, wanted, "school_uid", "left_semi")
+    tests = enrich(tests, wanted, "school_uid", "left_semi", salt_by="created_timestamp")
+    corrections = {
+        school: moment.replace(tzinfo=moment.tzinfo or UTC)
+        for school, moment in (first_test_corrections or {}).items()
+    }
+    first_test = corrected("first_measurement_date", "school_uid", corrections)
+    return (
+        app_school_summary(registrations, master, usage(tests))
+        .where(present("initial_registration_date"))
+        .withColumn("first_measurement_date", first_test)
+        .select("school_uid", *(F.col(name).alias(f"app_{name}") for name in APP_SUMMARY))
+    )
 
 
-def _with_school_details(rows: DataFrame, master: DataFrame, iso3_code: str) -> DataFrame:
-    schools = master.where(f"iso3_code = {quoted(iso3_code)}")
-    return with_master_attributes(rows, schools, *SCHOOL_DETAILS)
+def _routers(qos_raw: DataFrame) -> DataFrame:
+    """``ROUTER_SUMMARY`` per router, over its samples that have a download speed."""
+    return (
+        qos_raw.where(present("speed_download"))
+        .withColumnsRenamed({"device_id": "router_id", "school_id_govt": "router_school_id_govt"})
+        .groupBy(*ROUTER_KEY)
+        .agg(
+            F.min("sampled_at").alias("router_first"),
+            F.max("sampled_at").alias("router_last"),
+            F.count("*").alias("router_measurements"),
+            F.count_distinct("report_date").alias("router_days"),
+        )
+    )
 
 
-def _corrected(schools: DataFrame, column: str, corrections: Mapping[str, datetime]) -> DataFrame:
-    if not corrections:
-        return schools
-    cases = " ".join(
-        f"WHEN {quoted(school)} THEN TIMESTAMP '{moment.isoformat()}'"
-        for school, moment in corrections.items()
+def _source_label(app_marker: str, router_marker: str) -> Column:
+    """Which sides a joined row has, told by a column of each that is never null."""
+    return (
+        F.when(F.isnull(router_marker), "app").when(F.isnull(app_marker), "libre").otherwise("both")
     )
-    return derive(schools, **{column: f"CASE school_uid {cases} ELSE {column} END"})
+
+
+def _with_school_details(rows: DataFrame, master: DataFrame, iso3_code: str) -> DataFrame:
+    schools = master.where(F.col("iso3_code") == iso3_code)
+    return with_master_attributes(rows, schools, *SCHOOL_DETAILS)

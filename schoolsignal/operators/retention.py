@@ -4,70 +4,76 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.functions.columns import derive, named, over, present
-from schoolsignal.functions.dates import day, mondays_between, month_start, whole_days_between
+from schoolsignal.functions.columns import ColumnOrName, present
+from schoolsignal.functions.dates import midnight, mondays_between, month_start, whole_days_between
 from schoolsignal.functions.labels import install_status
-from schoolsignal.operators.speed_tests import ON_A_SCHOOL_DAY
+from schoolsignal.operators.speed_tests import in_school_time
+from schoolsignal.sources.schemas import DEVICE
+
+COHORT = ("iso3_code", "cohort_month")
 
 
 def install_status_transitions(tests: DataFrame, first_snapshot: date, run_date: date) -> DataFrame:
     """Per Monday and country, how many schools moved from one install status to another."""
     school = ("school_uid", "iso3_code")
-    weeks = (
-        tests.where(ON_A_SCHOOL_DAY)
-        .groupBy(*school, *named(known_from="next_day(test_date, 'MON')"))
-        .agg(*named(last_test="max(created_timestamp)"))
-    )
+    in_order = Window.partitionBy(*school).orderBy("known_from")
     # A week's last test decides the status on every Monday until a later one becomes known.
-    in_order = over(school, ["known_from"])
-    spans = derive(
-        weeks,
-        test_before=f"lag(last_test) {in_order}",
-        known_until=f"least(date_sub(lead(known_from) {in_order}, 1), {day(run_date)})",
-    )
-    mondays = mondays_between(f"greatest(known_from, {day(first_snapshot)})", "known_until")
-    snapshots = derive(spans, snapshot_date=f"explode({mondays})")
-    silences = derive(
-        snapshots,
-        now=whole_days_between("last_test", "snapshot_date"),
-        week_ago=whole_days_between(
-            "IF(snapshot_date = known_from, test_before, last_test)", "date_sub(snapshot_date, 7)"
-        ),
+    mondays = mondays_between(
+        F.greatest("known_from", F.lit(first_snapshot)),
+        F.least(F.date_sub("superseded_on", 1), F.lit(run_date)),
     )
-    statuses = named(
-        previous_status=f"IF(week_ago IS NULL, 'new', {install_status('week_ago')})",
-        install_status=install_status("now"),
+    snapshots = (
+        tests.where(in_school_time())
+        .groupBy(*school, F.next_day("test_date", "Mon").alias("known_from"))
+        .agg(F.max("created_timestamp").alias("last_test"))
+        .withColumn("test_before", F.lag("last_test").over(in_order))
+        .withColumn("superseded_on", F.lead("known_from").over(in_order))
+        .withColumn("snapshot_date", F.explode(mondays))
     )
-    return silences.groupBy("snapshot_date", "iso3_code", *statuses).agg(*named(schools="count(*)"))
+
+    monday, last_test = F.col("snapshot_date"), F.col("last_test")
+    just_tested = monday == F.col("known_from")
+    known_a_week_ago = F.when(just_tested, F.col("test_before")).otherwise(last_test)
+    a_week_ago = install_status(whole_days_between(known_a_week_ago, F.date_sub(monday, 7)))
+    return snapshots.groupBy(
+        monday,
+        "iso3_code",
+        F.when(known_a_week_ago.isNull(), "new").otherwise(a_week_ago).alias("previous_status"),
+        install_status(whole_days_between(last_test, monday)).alias("install_status"),
+    ).agg(F.count("*").alias("schools"))
 
 
 def cohort_retention(
     school_master: DataFrame, registrations: DataFrame, app_tests: DataFrame, run_date: date
 ) -> DataFrame:
     """For the schools that first registered in one month, the share testing in each later one."""
-    cohort = ["iso3_code", "cohort_month"]
     members = (
-        registrations.where(present("created_at"))
-        .groupBy("school_uid")
-        .agg(*named(cohort_month=month_start("min(created_at)")))
-        .where(f"cohort_month <= {day(run_date)}")
+        registrations.groupBy("school_uid")
+        .agg(month_start(F.min("created_at")).alias("cohort_month"))
+        .where(F.col("cohort_month") <= run_date)
         .join(school_master.select("school_uid", "iso3_code"), "school_uid")
     )
-    age = f"int(months_between({day(run_date.replace(day=1))}, cohort_month))"
-    sizes = members.groupBy(*cohort).agg(*named(cohort_schools="count(*)"))
-    grid = derive(sizes, months_since=f"explode(sequence(0, {age}))")
-
-    months = app_tests.select("school_uid", *named(month=month_start("test_date"))).distinct()
+    ages = F.sequence(F.lit(0), _months_since_cohort(F.lit(run_date.replace(day=1))))
+    every_month = (
+        members.groupBy(*COHORT)
+        .agg(F.count("*").alias("cohort_schools"))
+        .withColumn("months_since", F.explode(ages))
+    )
+    tested = app_tests.select("school_uid", month_start("test_date").alias("month")).distinct()
     active = (
-        members.join(months, "school_uid")
-        .groupBy(*cohort, *named(months_since="int(months_between(month, cohort_month))"))
-        .agg(*named(active_schools="count(*)"))
+        members.join(tested, "school_uid")
+        .groupBy(*COHORT, _months_since_cohort("month").alias("months_since"))
+        .agg(F.count("*").alias("active_schools"))
+    )
+    return (
+        every_month.join(active, [*COHORT, "months_since"], "left")
+        .fillna(0, ["active_schools"])
+        .withColumn("retention", F.col("active_schools") / F.col("cohort_schools"))
     )
-    counts = grid.join(active, [*cohort, "months_since"], "left").fillna(0, ["active_schools"])
-    return derive(counts, retention="active_schools / cohort_schools")
 
 
 def installation_funnel(
@@ -78,27 +84,31 @@ def installation_funnel(
     The version funnel lists only installations that sent a test. This one also counts those that
     never did.
     """
-    device = ["school_uid", "browser_id"]
     registered = (
         registrations.where(present("school_uid", "user_id", "created_at"))
-        .groupBy("school_uid", *named(browser_id="user_id"))
-        .agg(*named(registered_at="min(created_at)"))
+        .groupBy("school_uid", F.col("user_id").alias("browser_id"))
+        .agg(F.min("created_at").alias("registered_at"))
     )
-    tested = app_tests.groupBy(*device).agg(
-        *named(first_test="min(created_timestamp)", last_test="max(created_timestamp)")
+    tested = app_tests.groupBy(*DEVICE).agg(
+        F.min("created_timestamp").alias("first_test"),
+        F.max("created_timestamp").alias("last_test"),
     )
     codes = school_master.select("school_uid", "iso3_code")
-    silence = whole_days_between("last_test", day(run_date))
+    days_to_first = whole_days_between("registered_at", "first_test")
+    days_to_last = whole_days_between("registered_at", "last_test")
+    status = install_status(whole_days_between("last_test", midnight(run_date)))
     return (
-        enrich(registered.join(tested, device, "left"), codes, "school_uid")
-        .groupBy("iso3_code", *named(cohort_month=month_start("registered_at")))
+        enrich(registered.join(tested, list(DEVICE), "left"), codes, "school_uid")
+        .groupBy("iso3_code", month_start("registered_at").alias("cohort_month"))
         .agg(
-            *named(
-                registered="count(*)",
-                never_tested="count_if(first_test IS NULL)",
-                tested_in_first_week="count_if(first_test < registered_at + INTERVAL 7 DAYS)",
-                tested_after_a_month="count_if(last_test >= registered_at + INTERVAL 30 DAYS)",
-                still_live=f"count_if({install_status(silence)} = 'live')",
-            )
+            F.count("*").alias("registered"),
+            F.count_if(F.isnull("first_test")).alias("never_tested"),
+            F.count_if(days_to_first < 7).alias("tested_in_first_week"),
+            F.count_if(days_to_last >= 30).alias("tested_after_a_month"),
+            F.count_if(status == "live").alias("still_live"),
         )
     )
+
+
+def _months_since_cohort(month: ColumnOrName) -> Column:
+    return F.months_between(month, "cohort_month").cast("int")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.percentiles import exact_percentiles
 from schoolsignal.distributed.timelines import join_nearest
-from schoolsignal.functions.columns import derive, named, over, present
+from schoolsignal.functions.columns import present
 from schoolsignal.functions.dates import is_weekday, wall_clock
-from schoolsignal.operators.speed_tests import raw_tests
+from schoolsignal.sources.schemas import APP
 from schoolsignal.sources.scratch import materialize
 
 SCHOOL_DAY = ("iso3_code", "school_uid", "school_id_govt", "report_date")
@@ -22,28 +23,29 @@ MB_PER_GB = 1024
 
 def provider_feed_daily(qos: DataFrame) -> DataFrame:
     """The providers' period summaries as one row per school, day and provider; traffic in GB."""
-    speeds = {
-        f"{speed}_{figure}": f"{figure}({speed}_{figure})"
-        for speed in SPEEDS
-        for figure in ("min", "mean", "max")
-    }
-    traffic = {f"{name}_sum": f"sum({name}_sum) / {MB_PER_GB}" for name in TRAFFIC}
+    statistics = {"min": F.min, "mean": F.avg, "max": F.max}
     return qos.groupBy(*SCHOOL_DAY, "provider").agg(
-        *named(num_measurements="sum(sample_count)", **speeds, **traffic)
+        F.sum("sample_count").alias("num_measurements"),
+        *(
+            statistic(f"{speed}_{name}").alias(f"{speed}_{name}")
+            for speed in SPEEDS
+            for name, statistic in statistics.items()
+        ),
+        *((F.sum(f"{name}_sum") / MB_PER_GB).alias(f"{name}_sum") for name in TRAFFIC),
     )
 
 
 def router_daily_stats(qos_raw: DataFrame) -> DataFrame:
     """Daily speed statistics and traffic in GB per school, over all of its routers."""
-    figures = {"min": "min", "mean": "avg", "max": "max", "stdev": "stddev_samp"}
-    speeds = {
-        f"{speed}_{figure}": f"{function}({speed})"
-        for speed in SPEEDS
-        for figure, function in figures.items()
-    }
-    traffic = {f"{name}_sum": f"sum({name}) / {MB_PER_GB}" for name in TRAFFIC}
+    statistics = {"min": F.min, "mean": F.avg, "max": F.max, "stdev": F.stddev_samp}
     return qos_raw.groupBy(*SCHOOL_DAY).agg(
-        *named(num_measurements="count(*)", **speeds, **traffic)
+        F.count("*").alias("num_measurements"),
+        *(
+            statistic(speed).alias(f"{speed}_{name}")
+            for speed in SPEEDS
+            for name, statistic in statistics.items()
+        ),
+        *((F.sum(name) / MB_PER_GB).alias(f"{name}_sum") for name in TRAFFIC),
     )
 
 
@@ -51,34 +53,27 @@ def busy_hours(qos_raw: DataFrame, school_lookup: DataFrame) -> DataFrame:
     """Each school's weekday traffic and speed by local hour, against its fastest hour."""
     keys = ["school_uid", "local_hour"]
     zones = school_lookup.select("school_uid", "zone_name")
-    located = derive(
-        enrich(qos_raw.where(present("sampled_at")), zones, "school_uid", "inner", salt=True),
-        local_time=wall_clock("sampled_at", "zone_name"),
-    )
+    timed = qos_raw.where(present("sampled_at"))
     samples = materialize(
-        located.where(is_weekday("local_time"))
+        enrich(timed, zones, "school_uid", "inner", salt_by="sampled_at")
+        .withColumn("local_time", wall_clock("sampled_at", "zone_name"))
+        .where(is_weekday("local_time"))
         .drop("zone_name")
         .distinct()
-        .selectExpr(
-            "school_uid", "hour(local_time) AS local_hour", "inbound_traffic", "speed_download"
-        )
+        .withColumn("local_hour", F.hour("local_time"))
+        .select(*keys, "inbound_traffic", "speed_download")
     )
+    speed = F.avg("speed_download")
+    fastest = F.max(speed).over(Window.partitionBy("school_uid"))
     hours = samples.groupBy(*keys).agg(
-        *named(
-            samples="count(*)",
-            mean_inbound="avg(inbound_traffic)",
-            mean_download="avg(speed_download)",
-            fastest=f"max(avg(speed_download)) {over(['school_uid'])}",
-        )
+        F.count("*").alias("samples"),
+        F.avg("inbound_traffic").alias("mean_inbound"),
+        speed.alias("mean_download"),
+        F.when(fastest > 0, speed / fastest).alias("speed_ratio"),
     )
     peaks = exact_percentiles(samples, keys, p95_inbound=("inbound_traffic", 0.95))
-    return hours.join(peaks, keys, "left").selectExpr(
-        *keys,
-        "samples",
-        "mean_inbound",
-        "p95_inbound",
-        "mean_download",
-        "IF(fastest > 0, mean_download / fastest, NULL) AS speed_ratio",
+    return hours.join(peaks, keys, "left").select(
+        *keys, "samples", "mean_inbound", "p95_inbound", "mean_download", "speed_ratio"
     )
 
 
@@ -86,31 +81,28 @@ def app_router_agreement(
     measurements: DataFrame, qos_raw: DataFrame, tolerance: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
     """Per school, how far app tests lie from the router sample nearest to them in time."""
-    samples = qos_raw.selectExpr("school_uid", "sampled_at", "speed_download AS router").where(
-        present("school_uid", "sampled_at", "router")
-    )
-    tests = (
-        raw_tests(measurements)
-        .selectExpr("school_uid", "created_timestamp", "download / 1000 AS app")
-        .where(present("school_uid", "created_timestamp", "app"))
+    samples = qos_raw.where(present("school_uid", "sampled_at", "speed_download")).select(
+        "school_uid", "sampled_at", F.col("speed_download").alias("router")
     )
+    tests = measurements.where(
+        (F.col("test_source") == APP) & present("school_uid", "created_at", "download")
+    ).select("school_uid", "created_at", (F.col("download") / 1000).alias("app"))
     with_router = samples.select("school_uid").distinct()
+    app, router = F.col("app"), F.col("router")
     paired = join_nearest(
-        enrich(tests, with_router, "school_uid", "left_semi", salt=True),
+        enrich(tests, with_router, "school_uid", "left_semi", salt_by="created_at"),
         samples,
         ["school_uid"],
-        probe_time="created_timestamp",
+        probe_time="created_at",
         reading_time="sampled_at",
         tolerance=tolerance,
-        priority="-router",
+        priority=-router,
         look_ahead=True,
     )
     return paired.groupBy("school_uid").agg(
-        *named(
-            tests="count(*)",
-            paired_tests="count(router)",
-            app_mean="avg(app) FILTER (WHERE router IS NOT NULL)",
-            router_mean="avg(router)",
-            mean_abs_difference="avg(abs(app - router))",
-        )
+        F.count("*").alias("tests"),
+        F.count(router).alias("paired_tests"),
+        F.avg(F.when(router.isNotNull(), app)).alias("app_mean"),
+        F.avg(router).alias("router_mean"),
+        F.avg(F.abs(app - router)).alias("mean_abs_difference"),
     )

@@ -6,13 +6,17 @@ import zoneinfo
 from collections.abc import Mapping
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.ranking import first_per_key
-from schoolsignal.functions.columns import derive, named, present, quoted
+from schoolsignal.functions.columns import any_of, is_true, present
+from schoolsignal.functions.labels import corrected
 
-GEOGRAPHY = ("country", "world_region", "telecom_region", "continent")
+WORLD_AREAS = ("world_region", "telecom_region", "continent")
+GEOGRAPHY = ("country", *WORLD_AREAS)
+DEFAULT_ZONE = "UTC"
 
 # Countries whose name or areas are missing or outdated in the countries table, with the values
 # that the reports show instead, in the order of GEOGRAPHY.
@@ -38,15 +42,21 @@ TAG_LISTS = {"canton": "canton", "credit_status": "credit", "province": "provinc
 
 def live_schools(schools: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per live school in the registry, with its country. The lowest row id counts."""
-    return _with_country(schools, _country_codes(countries))
+    return _live_with_country(schools, countries)
 
 
 def school_lookup(
     schools: DataFrame, countries: DataFrame, country_timezones: DataFrame
 ) -> DataFrame:
     """``live_schools`` with a ``zone_name``: by country code, else by country name, else UTC."""
-    zoned = _with_zone(countries, country_timezones, match_names=True)
-    return _with_country(schools, _country_codes(zoned, "zone_name"))
+    name = F.lower("country_name").alias("name")
+    by_name = _smallest_zone(country_timezones, name, "zone_by_name")
+    zoned = enrich(_with_zone(countries, country_timezones).select("*", name), by_name, "name")
+    return (
+        _live_with_country(schools, zoned, "zone_name", "zone_by_name")
+        .withColumn("zone_name", F.coalesce("zone_name", "zone_by_name", F.lit(DEFAULT_ZONE)))
+        .drop("zone_by_name")
+    )
 
 
 def registry_zones(
@@ -56,24 +66,25 @@ def registry_zones(
 
     Daily uptime keeps the history of closed schools, and finds countries by two-letter code.
     """
-    by_code = first_per_key(countries.where(present("iso2")), ["iso2"], "id")
-    zoned = _with_zone(by_code, country_timezones, match_names=False).select(
-        "zone_name", *named(country_code="iso2", country="country_name")
+    zoned = _with_zone(first_per_key(countries, ["iso2"], "id"), country_timezones).select(
+        F.col("iso2").alias("country_code"), F.col("country_name").alias("country"), "zone_name"
+    )
+    registered = first_per_key(
+        schools.where(present("school_uid")).select("school_uid", "id", "country_code"),
+        ["school_uid"],
+        "id",
     )
-    registered = first_per_key(schools.where(present("school_uid")), ["school_uid"], "id")
     return enrich(registered, zoned, "country_code").select(
-        "school_uid", "country", *named(zone_name="coalesce(zone_name, 'UTC')")
+        "school_uid", "country", F.coalesce("zone_name", F.lit(DEFAULT_ZONE)).alias("zone_name")
     )
 
 
 def country_versions(master_history: DataFrame) -> DataFrame:
     """Each country's highest master version and the times of its last and first commit."""
     return master_history.groupBy("country_code").agg(
-        *named(
-            max_version="max(commit_version)",
-            max_date="max(committed_at)",
-            min_date="min(committed_at)",
-        )
+        F.max("commit_version").alias("max_version"),
+        F.max("committed_at").alias("max_date"),
+        F.min("committed_at").alias("min_date"),
     )
 
 
@@ -84,34 +95,27 @@ def with_geography(
 ) -> DataFrame:
     """The master with each country's name and areas. Every master column passes through."""
     by_code = first_per_key(countries, ["iso3_format"], "id").select(
-        *GEOGRAPHY[1:], *named(iso3_code="iso3_format", country="country_name")
+        F.col("iso3_format").alias("iso3_code"),
+        F.col("country_name").alias("country"),
+        *WORLD_AREAS,
     )
-
-    def corrected(position: int, column: str) -> str:
-        cases = " ".join(
-            f"WHEN {quoted(code)} THEN {quoted(values[position])}"
-            for code, values in corrections.items()
-        )
-        return f"CASE iso3_code {cases} ELSE {column} END" if cases else column
-
+    geography = []
+    for position, column in enumerate(GEOGRAPHY):
+        of_column = {code: values[position] for code, values in corrections.items()}
+        geography.append(corrected(column, "iso3_code", of_column).alias(column))
     keys = ("school_uid", "iso3_code")
-    return enrich(school_master, by_code, "iso3_code").select(
-        *keys,
-        *named(**{column: corrected(i, column) for i, column in enumerate(GEOGRAPHY)}),
-        *(column for column in school_master.columns if column not in keys),
-    )
+    attributes = (column for column in school_master.columns if column not in keys)
+    return enrich(school_master, by_code, "iso3_code").select(*keys, *geography, *attributes)
 
 
 def school_master_enriched(
     school_master: DataFrame, countries: DataFrame, country_versions: DataFrame
 ) -> DataFrame:
     """The master with its geography and the version of the source it was built from."""
-    versions = country_versions.groupBy(*named(iso3_code="upper(country_code)")).agg(
-        *named(
-            master_latest_version="max(max_version)",
-            master_first_updated="min(min_date)",
-            master_last_updated="max(max_date)",
-        )
+    versions = country_versions.groupBy(F.upper("country_code").alias("iso3_code")).agg(
+        F.max("max_version").alias("master_latest_version"),
+        F.min("min_date").alias("master_first_updated"),
+        F.max("max_date").alias("master_last_updated"),
     )
     return enrich(with_geography(school_master, countries), versions, "iso3_code")
 
@@ -127,70 +131,55 @@ def with_master_attributes(rows: DataFrame, master: DataFrame, *attributes: str)
 
 def school_tags(school_lists: DataFrame) -> DataFrame:
     """One row of tags per listed school. The greatest of contradicting values wins, flagged."""
-
-    def extreme(function: str, list_name: str) -> str:
-        return f"{function}(tag_value) FILTER (WHERE list_name = '{list_name}')"
-
-    conflicts = " OR ".join(
-        f"NOT {extreme('min', name)} <=> {extreme('max', name)}" for name in TAG_LISTS.values()
-    )
-    tags = {tag: extreme("max", name) for tag, name in TAG_LISTS.items()}
-    lines = school_lists.where(school_lists.list_name.isin(*TAG_LISTS.values()))
+    list_name = F.col("list_name")
+    tags = {tag: F.when(list_name == name, F.col("tag_value")) for tag, name in TAG_LISTS.items()}
+    has_conflict = is_true(any_of(F.min(value) < F.max(value) for value in tags.values()))
     return (
-        lines.where(present("school_uid"))
+        school_lists.where(present("school_uid") & list_name.isin(*TAG_LISTS.values()))
         .groupBy("school_uid")
-        .agg(*named(**tags, has_conflict=conflicts))
-    )
-
-
-def _country_codes(countries: DataFrame, *keep: str) -> DataFrame:
-    return countries.selectExpr(
-        "id AS country_id",
-        "country_name AS country",
-        "iso2 AS iso2_code",
-        "upper(trim(iso3_format)) AS iso3_code",
-        *keep,
+        .agg(
+            *(F.max(value).alias(tag) for tag, value in tags.items()),
+            has_conflict.alias("has_conflict"),
+        )
     )
 
 
-def _with_country(schools: DataFrame, country_codes: DataFrame) -> DataFrame:
-    live = schools.where("deleted IS NULL AND school_uid IS NOT NULL").selectExpr(
+def _live_with_country(schools: DataFrame, countries: DataFrame, *keep: str) -> DataFrame:
+    live = schools.where(F.isnull("deleted") & present("school_uid")).select(
         "school_uid",
-        "id AS school_row_id",
-        "external_id AS school_id_govt",
+        F.col("id").alias("school_row_id"),
+        F.col("external_id").alias("school_id_govt"),
         "school_name",
-        "admin_1_name AS admin1",
-        "admin_2_name AS admin2",
+        F.col("admin_1_name").alias("admin1"),
+        F.col("admin_2_name").alias("admin2"),
         "country_id",
     )
+    codes = countries.select(
+        F.col("id").alias("country_id"),
+        F.col("country_name").alias("country"),
+        F.col("iso2").alias("iso2_code"),
+        F.upper(F.trim("iso3_format")).alias("iso3_code"),
+        *keep,
+    )
     unique = first_per_key(live, ["school_uid"], "school_row_id")
-    located = enrich(unique, country_codes, "country_id").drop("country_id")
-    if "zone_name" in country_codes.columns:
-        return derive(located, zone_name="coalesce(zone_name, 'UTC')")
-    return located
+    return enrich(unique, codes, "country_id").drop("country_id")
+
 
+def _with_zone(countries: DataFrame, country_timezones: DataFrame) -> DataFrame:
+    """Add the ``zone_name`` that is listed under a country's code, if any."""
+    by_code = _smallest_zone(country_timezones, F.col("iso3").alias("iso3_format"), "zone_name")
+    return enrich(countries, by_code, "iso3_format")
 
-def _with_zone(countries: DataFrame, country_timezones: DataFrame, match_names: bool) -> DataFrame:
-    """Add the smallest usable zone listed under a country's code, or failing that its name."""
-    known = quoted(",".join(_iana_zones(countries.sparkSession)))
+
+def _smallest_zone(country_timezones: DataFrame, key: Column, name: str) -> DataFrame:
+    """One zone per key, among the IANA names that Spark knows. Any other would stop a job."""
+    is_iana = F.find_in_set("zone_name", F.lit(_iana_names())) > 0
+    is_known = F.try_to_timestamp(F.concat(F.lit("2000-01-01 00:00:00 "), "zone_name")).isNotNull()
     # The list has a few rows per country, so as one partition it is grouped without a shuffle.
-    usable = country_timezones.where(f"find_in_set(zone_name, {known}) > 0").coalesce(1)
-    by_code = usable.groupBy(*named(iso3_format="iso3")).agg(*named(zone_name="min(zone_name)"))
-    zoned = enrich(countries, by_code, "iso3_format")
-    if not match_names:
-        return zoned
-    by_name = usable.groupBy(*named(name="lower(country_name)")).agg(
-        *named(zone_by_name="min(zone_name)")
-    )
-    zoned = enrich(derive(zoned, name="lower(country_name)"), by_name, "name")
-    return derive(zoned, zone_name="coalesce(zone_name, zone_by_name)")
+    usable = country_timezones.where(is_iana & is_known).coalesce(1)
+    return usable.groupBy(key).agg(F.min("zone_name").alias(name))
 
 
 @cache
-def _iana_zones(spark: SparkSession) -> tuple[str, ...]:
-    """The IANA names that Spark can convert to. Any other name would stop a job."""
-    zone_id = spark._jvm.java.time.ZoneId
-    convertible = set()
-    for names in (zone_id.getAvailableZoneIds(), zone_id.SHORT_IDS.keySet()):
-        convertible.update(spark._jvm.java.lang.String.join(",", names).split(","))
-    return tuple(sorted(convertible & zoneinfo.available_timezones()))
+def _iana_names() -> str:
+    return ",".join(sorted(zoneinfo.available_timezones()))

@@ -5,29 +5,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.ranking import first_per_key
-from schoolsignal.functions.columns import derive, named, one_of, present
+from schoolsignal.distributed.sizes import spread_if_small
+from schoolsignal.functions.columns import is_true, present
 from schoolsignal.functions.dates import is_weekday, wall_clock
+from schoolsignal.functions.labels import null_if_empty
 from schoolsignal.functions.numbers import gigabytes, megabits
 from schoolsignal.functions.payloads import value_at
 from schoolsignal.operators.payload_fields import (
     NETWORK_FIELDS,
     TRANSFER_FIELDS,
-    with_payload_fields,
+    with_connection_fields,
+    with_transfer_fields,
+    with_wifi_fields,
 )
 from schoolsignal.sources.schemas import APP, SERVER_SIDE, TEST_SOURCES
 
-DURING_SCHOOL_HOURS = "local_hour BETWEEN 8 AND 16"
-ON_A_SCHOOL_DAY = f"is_weekday AND {DURING_SCHOOL_HOURS}"
+# How the reports spell each source, in rt_source.
+SOURCE_LABELS = {APP: "App", SERVER_SIDE: "Mlab"}
+# The first and last local hour in which a test counts as taken at school.
+SCHOOL_HOURS = (8, 16)
+# The network number with which most providers' names begin.
+AS_TOKEN_PATTERN = r"^AS[0-9]+(?= |\z)"
 
 VOLUMES = ("data_downloaded", "data_uploaded", "data_usage")
 SCHOOL_COLUMNS = ("school_uid", "school_name", "school_id_govt", "country", "iso3_code")
 # How a test names its school: an app test by global id, any other by government id and country.
 MATCH_KEY = ("rt_source", "match_id", "match_country")
-MATCH_DETAILS = (*MATCH_KEY[1:], "zone_name")
 
 NORMALISED_COLUMNS = (
     "measurement_id",
@@ -55,17 +63,25 @@ NORMALISED_COLUMNS = (
 )
 CONSOLIDATED_COLUMNS = (*NORMALISED_COLUMNS, "admin1", "admin2", "isp_name", "isp_asn")
 
-_AS_TOKEN = r"r'^AS[0-9]+(?= |\z)'"
+
+def from_app() -> Column:
+    """True for a normalised test that the installed app ran."""
+    return F.col("rt_source") == SOURCE_LABELS[APP]
+
+
+def in_school_time() -> Column:
+    """True for a located test taken on a weekday within ``SCHOOL_HOURS``."""
+    return F.col("is_weekday") & F.col("local_hour").between(*SCHOOL_HOURS)
 
 
 def app_measurements(measurements: DataFrame, school_lookup: DataFrame) -> DataFrame:
     """The installed app's tests, normalised. A test of an unknown school keeps its id."""
-    return normalise(measurements, school_lookup, [APP]).selectExpr(*NORMALISED_COLUMNS)
+    return _one_source(measurements, school_lookup, APP)
 
 
 def mlab_measurements(measurements: DataFrame, school_lookup: DataFrame) -> DataFrame:
     """The server-side tests, normalised to the columns of ``app_measurements``."""
-    return normalise(measurements, school_lookup, [SERVER_SIDE]).selectExpr(*NORMALISED_COLUMNS)
+    return _one_source(measurements, school_lookup, SERVER_SIDE)
 
 
 def measurement_data(
@@ -76,20 +92,25 @@ def measurement_data(
         differing = sorted(set(app_measurements.dtypes) ^ set(mlab_measurements.dtypes))
         raise ValueError(f"The two test sources differ in: {differing or 'column order'}")
     tests = app_measurements.unionByName(mlab_measurements)
-    return with_provider(with_admin_areas(tests, school_master))
+    return with_provider(with_admin_areas(tests, school_master, salt_by="created_timestamp"))
 
 
 def speed_tests(measurements: DataFrame, school_lookup: DataFrame) -> DataFrame:
     """``measurement_data`` without the administrative areas, from one pass over the raw tests."""
-    return with_provider(normalise(measurements, school_lookup))
+    return with_provider(normalise(measurements, school_directory(school_lookup)))
 
 
 def normalise(
-    measurements: DataFrame, school_lookup: DataFrame, sources: Sequence[str] = TEST_SOURCES
+    measurements: DataFrame, directory: DataFrame, sources: Sequence[str] = TEST_SOURCES
 ) -> DataFrame:
-    """The tests of ``sources`` with ``NORMALISED_COLUMNS``, followed by ``MATCH_DETAILS``."""
-    flattened = with_payload_fields(located_tests(measurements, school_lookup, sources))
-    return flattened.selectExpr(*NORMALISED_COLUMNS, *MATCH_DETAILS)
+    """Add ``NORMALISED_COLUMNS`` and those of a ``school_directory`` to the tests of ``sources``.
+
+    The bulky payloads are reduced to their fields before the join, so that it never shuffles
+    them. The two short ones are parsed after it, for those tests only that later filters keep.
+    """
+    tests = raw_tests(spread_if_small(measurements, "id"), sources)
+    located = match_schools(with_transfer_fields(with_wifi_fields(tests)), directory)
+    return with_connection_fields(with_local_time(located))
 
 
 def located_tests(
@@ -102,29 +123,34 @@ def located_tests(
 
 def raw_tests(measurements: DataFrame, sources: Sequence[str] = (APP,)) -> DataFrame:
     """Raw tests under the reports' column names and units, before any school is looked up."""
-    # A constant lets Spark see that app tests alone need no payload to find their school.
-    from_app = f"test_source = '{APP}'" if SERVER_SIDE in sources else "true"
-    client_country = value_at("client_info", "$.Country", "string")
-    return derive(
-        measurements.where(one_of("test_source", sources)),
-        measurement_id="id",
-        rt_source=f"IF({from_app}, 'App', 'Mlab')",
-        match_id=f"IF({from_app}, school_uid, school_id_govt)",
-        match_country=f"IF({from_app}, '', trim({client_country}))",
-        created_timestamp="created_at",
-        test_date="date(created_at)",
-        download_speed=megabits("download"),
-        upload_speed=megabits("upload"),
-        app_version=f"IF({from_app}, app_version, coalesce(app_version, 'mlab'))",
-        device_id="device_hardware_id",
-        **{f"{volume}_gb": gigabytes(volume) for volume in VOLUMES},
+    source, version = F.col("test_source"), F.col("app_version")
+    tests = measurements.where(source.isin(*sources)).withColumns(
+        {
+            "measurement_id": F.col("id"),
+            "created_timestamp": F.col("created_at"),
+            "test_date": F.to_date("created_at"),
+            "download_speed": megabits("download"),
+            "upload_speed": megabits("upload"),
+            "device_id": F.col("device_hardware_id"),
+            **{f"{volume}_gb": gigabytes(volume) for volume in VOLUMES},
+        }
+    )
+    of_app = _match_key(APP, F.col("school_uid"), F.lit("")) | {"app_version": version}
+    if SERVER_SIDE not in sources:
+        return tests.withColumns(of_app)
+    client_country = F.trim(value_at("client_info", "$.Country", "string"))
+    of_server = _match_key(SERVER_SIDE, F.col("school_id_govt"), client_country)
+    of_server["app_version"] = F.coalesce(version, F.lit("mlab"))
+    return tests.withColumns(
+        {name: F.when(source == APP, of_app[name]).otherwise(of_server[name]) for name in of_app}
     )
 
 
 def school_directory(school_lookup: DataFrame, sources: Sequence[str] = TEST_SOURCES) -> DataFrame:
     """One school, with its ``zone_name``, for each ``MATCH_KEY`` that tests can name it by."""
+    entries = (_directory_entries(school_lookup, source) for source in sources)
     columns = (*MATCH_KEY, *SCHOOL_COLUMNS, "zone_name")
-    return reduce(DataFrame.union, (_entries(school_lookup, s).select(*columns) for s in sources))
+    return reduce(DataFrame.unionByName, (of_source.select(*columns) for of_source in entries))
 
 
 def area_directory(school_lookup: DataFrame, school_master: DataFrame) -> DataFrame:
@@ -136,71 +162,89 @@ def area_directory(school_lookup: DataFrame, school_master: DataFrame) -> DataFr
     return with_admin_areas(school_directory(schools), school_master)
 
 
-def match_schools(tests: DataFrame, directory: DataFrame) -> DataFrame:
+def match_schools(
+    tests: DataFrame, directory: DataFrame, salt_by: str | None = "created_timestamp"
+) -> DataFrame:
     """Set a directory's columns on the tests of both sources, in a single join.
 
     ``zone_name`` is then null exactly for the tests that have no live school.
     """
     unmatched = tests.drop(*(name for name in directory.columns if name not in MATCH_KEY))
-    matched = enrich(unmatched, directory, MATCH_KEY, salt=True)
-    return derive(matched, school_uid="IF(rt_source = 'App', match_id, school_uid)")
+    matched = enrich(unmatched, directory, MATCH_KEY, salt_by=salt_by)
+    school_uid = F.when(from_app(), F.col("match_id")).otherwise(F.col("school_uid"))
+    return matched.withColumn("school_uid", school_uid)
 
 
 def with_local_time(tests: DataFrame) -> DataFrame:
     """Set the local time columns from ``zone_name``. An unknown time is outside school hours."""
-    local = "local_created_timestamp"
-    clocked = derive(tests, **{local: wall_clock("created_timestamp", "zone_name")})
-    return derive(
-        derive(clocked, local_hour=f"hour({local})"),
-        local_day_of_week=f"date_format({local}, 'EEEE')",
-        is_weekday=f"coalesce({is_weekday(local)}, false)",
-        measurement_time_window=f"""IF({DURING_SCHOOL_HOURS},
-            '8am-4pm(within school hrs)', '5pm-7am(outside school hrs)')""",
+    local = F.col("local_created_timestamp")
+    window = F.when(F.hour(local).between(*SCHOOL_HOURS), "8am-4pm(within school hrs)")
+    return tests.withColumn(
+        "local_created_timestamp", wall_clock("created_timestamp", "zone_name")
+    ).withColumns(
+        {
+            "local_hour": F.hour(local),
+            "local_day_of_week": F.date_format(local, "EEEE"),
+            "is_weekday": is_true(is_weekday(local)),
+            "measurement_time_window": window.otherwise("5pm-7am(outside school hrs)"),
+        }
     )
 
 
-def with_admin_areas(tests: DataFrame, school_master: DataFrame) -> DataFrame:
+def with_admin_areas(
+    tests: DataFrame, school_master: DataFrame, salt_by: str | None = None
+) -> DataFrame:
     """Set ``admin1`` and ``admin2`` from the master.
 
     App tests find them by global id. The others go by government id within their country, where
     the smallest global id wins.
     """
-    master = school_master.select("school_uid", "school_id_govt", "iso3_code", "admin1", "admin2")
-    govt_key = ["school_id_govt", "iso3_code"]
-    by_govt_id = first_per_key(master.where(present(*govt_key)), govt_key, "school_uid")
+    govt_key, areas = ["school_id_govt", "iso3_code"], ["admin1", "admin2"]
 
-    def areas(schools: DataFrame, **key: str) -> DataFrame:
-        return schools.select(*named(**key), "admin1", "admin2")
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {
+                "_id": F.when(from_app(), F.col("school_uid")).otherwise(F.col("school_id_govt")),
+                "_scope": F.when(from_app(), "").otherwise(F.col("iso3_code")),
+            }
+        )
 
-    directory = areas(master, rt_source="'App'", _id="school_uid", _scope="''").union(
-        areas(by_govt_id, rt_source="'Mlab'", _id="school_id_govt", _scope="iso3_code")
-    )
-    keyed = derive(
-        tests.drop("admin1", "admin2"),
-        _id="IF(rt_source = 'App', school_uid, school_id_govt)",
-        _scope="IF(rt_source = 'App', '', iso3_code)",
+    master = school_master.select("school_uid", *govt_key, *areas)
+    by_govt_id = first_per_key(master.where(present(*govt_key)), govt_key, "school_uid")
+    entries = master.withColumn("rt_source", F.lit(SOURCE_LABELS[APP])).unionByName(
+        by_govt_id.withColumn("rt_source", F.lit(SOURCE_LABELS[SERVER_SIDE]))
     )
-    return enrich(keyed, directory, ["rt_source", "_id", "_scope"], salt=True).drop("_id", "_scope")
+    key = ["rt_source", "_id", "_scope"]
+    directory = keyed(entries).select(*key, *areas)
+    return enrich(keyed(tests.drop(*areas)), directory, key, salt_by=salt_by).drop("_id", "_scope")
 
 
 def with_provider(tests: DataFrame) -> DataFrame:
     """Split a provider such as "AS64500 Example Net" into ``isp_name`` and ``isp_asn``."""
-    token = f"nullif(regexp_extract(detected_isp_raw, {_AS_TOKEN}, 0), '')"
-    return derive(
-        tests,
-        isp_name=f"nullif(trim(regexp_replace(detected_isp_raw, {_AS_TOKEN}, '')), '')",
-        isp_asn=f"coalesce(detected_isp_asn, {token})",
+    name = F.trim(F.regexp_replace("detected_isp_raw", AS_TOKEN_PATTERN, ""))
+    token = F.regexp_extract("detected_isp_raw", AS_TOKEN_PATTERN, 0)
+    return tests.withColumns(
+        {
+            "isp_name": null_if_empty(name),
+            "isp_asn": F.coalesce("detected_isp_asn", null_if_empty(token)),
+        }
     )
 
 
-def _entries(school_lookup: DataFrame, source: str) -> DataFrame:
+def _one_source(measurements: DataFrame, school_lookup: DataFrame, source: str) -> DataFrame:
+    directory = school_directory(school_lookup, [source])
+    return normalise(measurements, directory, [source]).select(*NORMALISED_COLUMNS)
+
+
+def _match_key(source: str, school_id: Column, country: Column) -> dict[str, Column]:
+    return dict(zip(MATCH_KEY, (F.lit(SOURCE_LABELS[source]), school_id, country), strict=True))
+
+
+def _directory_entries(school_lookup: DataFrame, source: str) -> DataFrame:
     """The schools under the key by which the tests of ``source`` name them, one per key."""
     if source == APP:
-        return derive(school_lookup, rt_source="'App'", match_id="school_uid", match_country="''")
-    keyed = derive(
-        school_lookup.where(present("school_id_govt", "iso2_code")),
-        rt_source="'Mlab'",
-        match_id="school_id_govt",
-        match_country="trim(iso2_code)",
+        return school_lookup.withColumns(_match_key(APP, F.col("school_uid"), F.lit("")))
+    keyed = school_lookup.where(present("school_id_govt", "iso2_code")).withColumns(
+        _match_key(source, F.col("school_id_govt"), F.trim("iso2_code"))
     )
     return first_per_key(keyed, MATCH_KEY, "school_row_id")

@@ -2,35 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.percentiles import exact_percentiles
-from schoolsignal.functions.columns import derive, named, over, present, where_computed
+from schoolsignal.functions.columns import is_true, present, where_computed
 from schoolsignal.functions.dates import week_start
 from schoolsignal.functions.numbers import hundredths
 from schoolsignal.functions.payloads import as_integer
 from schoolsignal.operators.benchmarks import benchmark_or_default, speed_class
-from schoolsignal.operators.speed_tests import ON_A_SCHOOL_DAY
+from schoolsignal.operators.speed_tests import in_school_time
 from schoolsignal.operators.validity import valid_tests
 from schoolsignal.sources.scratch import materialize
 
+PROVIDER = ["iso3_code", "isp_asn"]
+SNAPSHOT_COUNTERS = "TCPInfo struct<BytesRetrans string, BytesSent string>"
+
+# Where the bands of the Wi-Fi profile begin: a frequency in MHz and two signal qualities.
+FIVE_GHZ_FROM = 3000
+FAIR_FROM, STRONG_FROM = 40, 70
+
 
 def school_weekly_speed(tests: DataFrame, school_master: DataFrame) -> DataFrame:
     """Each school's weekly medians over its valid school-hour tests, against its benchmark."""
     keys = ["school_uid", "week_start"]
-    local = "local_created_timestamp"
     taken = materialize(
-        valid_tests(tests.where(ON_A_SCHOOL_DAY)).select(
+        valid_tests(tests.where(in_school_time())).select(
             "school_uid",
-            *named(week_start=week_start(local), local_date=f"date({local})"),
+            week_start("local_created_timestamp").alias("week_start"),
+            F.to_date("local_created_timestamp").alias("local_date"),
             "download_speed",
             "upload_speed",
             "latency",
         )
     )
     counts = taken.groupBy(*keys).agg(
-        *named(tests="count(*)", test_days="bit_count(bit_or(shiftleft(1, weekday(local_date))))")
+        F.count("*").alias("tests"), F.count_distinct("local_date").alias("test_days")
     )
     medians = exact_percentiles(
         taken,
@@ -40,12 +48,12 @@ def school_weekly_speed(tests: DataFrame, school_master: DataFrame) -> DataFrame
         median_latency=("latency", 0.5),
     )
     targets = school_master.select("school_uid", "download_speed_benchmark")
-    return derive(
-        enrich(counts.join(medians, keys), targets, "school_uid"),
-        test_days="bigint(test_days)",
-        benchmark=benchmark_or_default(),
-        benchmark_status=speed_class("median_download", benchmark_or_default()),
-    ).drop("download_speed_benchmark")
+    return (
+        enrich(counts.join(medians, keys), targets, "school_uid")
+        .withColumn("benchmark", benchmark_or_default())
+        .withColumn("benchmark_status", speed_class(F.col("median_download"), F.col("benchmark")))
+        .drop("download_speed_benchmark")
+    )
 
 
 def isp_scorecard(tests: DataFrame) -> DataFrame:
@@ -53,53 +61,45 @@ def isp_scorecard(tests: DataFrame) -> DataFrame:
 
     Taking the median twice gives a school with thousands of tests the same weight as any other.
     """
-    keys = ["iso3_code", "isp_asn"]
-    valid = valid_tests(tests.where(present("iso3_code")), present("isp_asn"))
-    counters = "TCPInfo struct<BytesRetrans string, BytesSent string>"
     taken = materialize(
-        derive(valid, tcp=f"from_json(s2c_final_snapshot, '{counters}').TCPInfo").select(
-            *keys,
+        valid_tests(tests.where(present("iso3_code")), also=present("isp_asn"))
+        .withColumn("snapshot", F.from_json("s2c_final_snapshot", SNAPSHOT_COUNTERS))
+        .select(
+            *PROVIDER,
             "school_uid",
             "isp_name",
-            *named(
-                speed=hundredths("download_speed"),
-                resent=as_integer("tcp.BytesRetrans"),
-                sent=as_integer("tcp.BytesSent"),
-            ),
+            hundredths("download_speed").alias("speed"),
+            as_integer("snapshot.TCPInfo.BytesRetrans").cast("double").alias("resent"),
+            as_integer("snapshot.TCPInfo.BytesSent").cast("double").alias("sent"),
         )
     )
-
-    def total(column: str) -> str:
-        return f"sum(double({column})) FILTER (WHERE sent > 0 AND resent IS NOT NULL)"
-
-    counts = taken.groupBy(*keys).agg(
-        *named(
-            tests="count(*)",
-            schools="count(DISTINCT school_uid)",
-            retransmission_rate=f"{total('resent')} / {total('sent')}",
-        )
+    counted = (F.col("sent") > 0) & present("resent")
+    resent, sent = (F.sum(F.when(counted, F.col(name))) for name in ("resent", "sent"))
+    counts = taken.groupBy(*PROVIDER).agg(
+        F.count("*").alias("tests"),
+        F.count_distinct("school_uid").alias("schools"),
+        (resent / sent).alias("retransmission_rate"),
     )
     names = (
         taken.where(present("isp_name"))
-        .groupBy(*keys, "isp_name")
+        .groupBy(*PROVIDER, "isp_name")
         .count()
-        .groupBy(*keys)
-        .agg(*named(isp_name="min(struct(-count, isp_name)).isp_name"))
+        .groupBy(*PROVIDER)
+        .agg(F.min_by("isp_name", F.struct(-F.col("count"), "isp_name")).alias("isp_name"))
     )
-    per_school = exact_percentiles(taken, [*keys, "school_uid"], speed=("speed", 0.5))
-    medians = exact_percentiles(materialize(per_school), keys, speed=("speed", 0.5))
+    per_school = exact_percentiles(taken, [*PROVIDER, "school_uid"], speed=("speed", 0.5))
+    medians = exact_percentiles(materialize(per_school), PROVIDER, speed=("speed", 0.5))
+    fastest_first = Window.partitionBy("iso3_code").orderBy(F.desc("speed"))
     return (
-        counts.join(medians, keys)
-        .join(names, keys, "left")
+        counts.join(medians, PROVIDER)
+        .join(names, PROVIDER, "left")
         .select(
-            *keys,
+            *PROVIDER,
             "isp_name",
             "tests",
             "schools",
-            *named(
-                median_download="speed / 100",
-                speed_rank=f"rank() {over(['iso3_code'], ['speed DESC'])}",
-            ),
+            (F.col("speed") / 100).alias("median_download"),
+            F.rank().over(fastest_first).alias("speed_rank"),
             "retransmission_rate",
         )
     )
@@ -108,22 +108,26 @@ def isp_scorecard(tests: DataFrame) -> DataFrame:
 def isp_switches(tests: DataFrame) -> DataFrame:
     """The weeks in which a school's most frequent provider changed, with the speeds around it."""
     dated = tests.where(present("school_uid", "test_date"))
-    main_providers = (
+    most_frequent_first = F.struct(-F.col("tests"), "isp_asn", "download", "week_start")
+    in_order = Window.partitionBy("school_uid").orderBy("week_start")
+    old, new = F.col("old"), F.col("new")
+    return (
         where_computed(dated, present("isp_asn"))
-        .groupBy("school_uid", *named(week_start=week_start("test_date")), "isp_asn")
-        .agg(*named(tests="count(*)", download="avg(download_speed)"))
+        .groupBy("school_uid", week_start("test_date").alias("week_start"), "isp_asn")
+        .agg(F.count("*").alias("tests"), F.avg("download_speed").alias("download"))
         .groupBy("school_uid", "week_start")
-        .agg(*named(new="min(struct(-tests, isp_asn, download, week_start))"))
-    )
-    weeks = derive(main_providers, old=f"lag(new) {over(['school_uid'], ['week_start'])}")
-    return weeks.where("old.isp_asn <> new.isp_asn").selectExpr(
-        "school_uid",
-        "week_start",
-        "old.week_start AS previous_week",
-        "old.isp_asn AS old_asn",
-        "new.isp_asn AS new_asn",
-        "old.download AS old_download",
-        "new.download AS new_download",
+        .agg(F.min(most_frequent_first).alias("new"))
+        .withColumn("old", F.lag(new).over(in_order))
+        .where(old["isp_asn"] != new["isp_asn"])
+        .select(
+            "school_uid",
+            "week_start",
+            old["week_start"].alias("previous_week"),
+            old["isp_asn"].alias("old_asn"),
+            new["isp_asn"].alias("new_asn"),
+            old["download"].alias("old_download"),
+            new["download"].alias("new_download"),
+        )
     )
 
 
@@ -131,24 +135,25 @@ def speed_drop_alerts(tests: DataFrame, baseline_span: int = 28, min_days: int =
     """Each school's daily median speed, flagged when below half of its own recent median."""
     taken = valid_tests(tests.where(present("local_created_timestamp"))).select(
         "school_uid",
-        *named(local_date="date(local_created_timestamp)", speed=hundredths("download_speed")),
+        F.to_date("local_created_timestamp").alias("local_date"),
+        hundredths("download_speed").alias("speed"),
     )
     days = exact_percentiles(materialize(taken), ["school_uid", "local_date"], speed=("speed", 0.5))
-    # A frame holds at most one row for each day of the span, so its list is small.
-    frame = f"RANGE BETWEEN {baseline_span} PRECEDING AND 1 PRECEDING"
-    recent = f"collect_list(speed) {over(['school_uid'], ['unix_date(local_date)'], frame)}"
-    middle = "(recent[int((size(recent) - 1) / 2)] + recent[int(size(recent) / 2)]) / 2"
-    compared = derive(
-        derive(days, recent=f"sort_array({recent})"),
-        baseline=f"IF(size(recent) >= {min_days}, {middle}, NULL)",
-    )
-    return compared.selectExpr(
+    # The frame holds at most one row for each day of the span, so its list is small.
+    days_before = (
+        Window.partitionBy("school_uid")
+        .orderBy(F.unix_date("local_date"))
+        .rangeBetween(-baseline_span, -1)
+    )
+    speed, recent = F.col("speed"), F.col("recent")
+    baseline = F.when(F.size(recent) >= min_days, _middle(recent))
+    return days.withColumn("recent", F.sort_array(F.collect_list(speed).over(days_before))).select(
         "school_uid",
         "local_date",
-        "speed / 100 AS day_download",
-        "bigint(size(recent)) AS baseline_days",
-        "baseline / 100 AS baseline_download",
-        "(speed < baseline / 2) IS TRUE AS is_drop",
+        (speed / 100).alias("day_download"),
+        F.size(recent).cast("bigint").alias("baseline_days"),
+        (baseline / 100).alias("baseline_download"),
+        is_true(speed < baseline / 2).alias("is_drop"),
     )
 
 
@@ -158,34 +163,44 @@ def wifi_speed_profile(app_measurements: DataFrame) -> DataFrame:
     A relative speed well below 1 points to the Wi-Fi rather than to the school's line.
     """
     keys = ["iso3_code", "wifi_band", "quality_band"]
-    readings = app_measurements.where("iso3_code IS NOT NULL AND download_speed > 0")
-    taken = materialize(
-        readings.select(
-            "iso3_code",
-            "school_uid",
-            "download_speed",
-            *named(
-                wifi_band="""CASE WHEN detected_wifi_frequency IS NULL THEN 'none'
-                    WHEN detected_wifi_frequency < 3000 THEN '2.4 GHz'
-                    ELSE '5 GHz' END""",
-                quality_band="""CASE WHEN detected_wifi_quality IS NULL THEN 'unknown'
-                    WHEN detected_wifi_quality < 40 THEN 'weak'
-                    WHEN detected_wifi_quality < 70 THEN 'fair'
-                    ELSE 'strong' END""",
-            ),
-        )
-    )
-    school = over(["school_uid"])
-    per_school = derive(
-        taken.groupBy(*keys, "school_uid").agg(*named(n="count(*)", total="sum(download_speed)")),
-        school_mean=f"sum(total) {school} / sum(n) {school}",
-    )
-    bands = per_school.groupBy(*keys).agg(
-        *named(
-            tests="sum(n)", schools="count(*)", relative_speed="sum(total / school_mean) / sum(n)"
+    readings = app_measurements.where(present("iso3_code") & (F.col("download_speed") > 0))
+    taken = materialize(_with_wifi_bands(readings).select(*keys, "school_uid", "download_speed"))
+    school = Window.partitionBy("school_uid")
+    bands = (
+        taken.groupBy(*keys, "school_uid")
+        .agg(F.count("*").alias("tests"), F.sum("download_speed").alias("total"))
+        .withColumn("school_mean", F.sum("total").over(school) / F.sum("tests").over(school))
+        .groupBy(*keys)
+        .agg(
+            F.sum("tests").alias("tests"),
+            F.count("*").alias("schools"),
+            (F.sum(F.col("total") / F.col("school_mean")) / F.sum("tests")).alias("relative_speed"),
         )
     )
     medians = exact_percentiles(taken, keys, median_download=("download_speed", 0.5))
     return bands.join(medians, keys).select(
         *keys, "tests", "schools", "median_download", "relative_speed"
     )
+
+
+def _middle(ascending: Column) -> Column:
+    """The median of a sorted array: its middle value, or the mean of the middle two."""
+    count = F.size(ascending)
+    lower, upper = ((count - 1) / 2).cast("int"), (count / 2).cast("int")
+    return (F.get(ascending, lower) + F.get(ascending, upper)) / 2
+
+
+def _with_wifi_bands(tests: DataFrame) -> DataFrame:
+    frequency, quality = F.col("detected_wifi_frequency"), F.col("detected_wifi_quality")
+    wifi_band = (
+        F.when(frequency.isNull(), "none")
+        .when(frequency < FIVE_GHZ_FROM, "2.4 GHz")
+        .otherwise("5 GHz")
+    )
+    quality_band = (
+        F.when(quality.isNull(), "unknown")
+        .when(quality < FAIR_FROM, "weak")
+        .when(quality < STRONG_FROM, "fair")
+        .otherwise("strong")
+    )
+    return tests.withColumns({"wifi_band": wifi_band, "quality_band": quality_band})

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.functions.columns import derive, named, one_of, present
+from schoolsignal.functions.columns import present
 from schoolsignal.functions.dates import (
-    day,
+    interval,
     is_weekday,
     midnight,
     wall_clock,
@@ -19,6 +20,8 @@ from schoolsignal.functions.dates import (
 from schoolsignal.functions.numbers import rounded_ratio
 from schoolsignal.functions.versions import version_parts
 from schoolsignal.operators.speed_tests import VOLUMES
+from schoolsignal.settings import LOOKBACK_DAYS
+from schoolsignal.sources.schemas import DEVICE
 from schoolsignal.sources.scratch import materialize
 
 PINGS_PER_HOUR = 4
@@ -30,68 +33,82 @@ HOURS_PER_DAYTIME = DAYTIME_HOURS[1] - DAYTIME_HOURS[0] + 1
 # What made the app run a test, as it writes it in notes.
 TRIGGERS = ("startup", "daily", "manual")
 
-HOUR_KEY = ("school_uid", "browser_id", "local_date_hour")
-DAY_KEY = ("school_uid", "browser_id", "local_date")
+HOUR_KEY = (*DEVICE, "local_date_hour")
+DAY_KEY = (*DEVICE, "local_date")
 # What is kept of an hour's pings. All of it can be added up when more of them arrive.
-HOURLY_TOTALS = {
-    "ping_records": "count(*)",
-    "connected_pings": "count_if(is_connected)",
-    "latency_sum": "sum(latency)",
-    "latency_count": "count(latency)",
-}
+HOURLY_TOTALS = ("ping_records", "connected_pings", "latency_sum", "latency_count")
 
 
 def ping_hourly(
-    pings: DataFrame, school_lookup: DataFrame, run_date: date, lookback_days: int = 90
+    pings: DataFrame, school_lookup: DataFrame, run_date: date, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Uptime and availability per school, device and local hour since the look-back began."""
-    recent = pings.where(f"checked_at >= {midnight(run_date - timedelta(lookback_days))}")
+    recent = checked_since(pings, run_date - timedelta(lookback_days))
     return describe_hours(hourly_totals(with_local_hour(recent, school_lookup)), school_lookup)
 
 
+def checked_since(pings: DataFrame, first_day: date) -> DataFrame:
+    """The pings from the start of a UTC day on, by the device's clock."""
+    return pings.where(F.col("checked_at") >= midnight(first_day))
+
+
 def with_local_hour(pings: DataFrame, school_lookup: DataFrame) -> DataFrame:
     """Add ``local_date_hour``. It and ``school_uid`` are null for a ping without a live school."""
     zones = school_lookup.select("school_uid", "zone_name")
-    return derive(
-        enrich(pings, zones, "school_uid", salt=True),
-        school_uid="IF(zone_name IS NULL, NULL, school_uid)",
-        local_date_hour=wall_clock_hour("checked_at", "zone_name"),
-    ).drop("zone_name")
+    return (
+        enrich(pings, zones, "school_uid", salt_by="checked_at")
+        .withColumn("school_uid", F.when(present("zone_name"), F.col("school_uid")))
+        .withColumn("local_date_hour", wall_clock_hour("checked_at", "zone_name"))
+        .drop("zone_name")
+    )
 
 
 def hourly_totals(located_pings: DataFrame, *also_by: str) -> DataFrame:
     """``HOURLY_TOTALS`` per ``HOUR_KEY`` and any further columns. Copies of a ping count once."""
     keys = (*HOUR_KEY, *also_by)
-    distinct = located_pings.select(*keys, "id", "is_connected", "latency").distinct()
-    return distinct.groupBy(*keys).agg(*named(**HOURLY_TOTALS))
+    return (
+        located_pings.select(*keys, "id", "is_connected", "latency")
+        .distinct()
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("ping_records"),
+            F.count_if("is_connected").alias("connected_pings"),
+            F.sum("latency").alias("latency_sum"),
+            F.count("latency").alias("latency_count"),
+        )
+    )
+
+
+def summed_totals() -> list[Column]:
+    """The aggregates that add several rows of ``hourly_totals`` up to one."""
+    return [F.sum(name).alias(name) for name in HOURLY_TOTALS]
 
 
 def with_hourly_rates(totals: DataFrame) -> DataFrame:
     """Add ``availability``, ``uptime`` and ``latency_ping`` to ``hourly_totals``."""
-    return derive(
-        totals,
-        availability=f"ping_records / {PINGS_PER_HOUR}",
-        uptime=rounded_ratio("connected_pings", "ping_records", 2),
-        latency_ping="try_divide(latency_sum, latency_count)",
+    return totals.withColumns(
+        {
+            "availability": F.col("ping_records") / PINGS_PER_HOUR,
+            "uptime": rounded_ratio("connected_pings", "ping_records", 2),
+            "latency_ping": F.try_divide("latency_sum", "latency_count"),
+        }
     )
 
 
 def describe_hours(totals: DataFrame, school_lookup: DataFrame, *keep: str) -> DataFrame:
     """Turn ``hourly_totals`` into report rows. Names are attached last, to keep shuffles narrow."""
     school = ("school_id_govt", "school_name", "country", "admin1", "admin2")
-    names = school_lookup.select("school_uid", *school)
+    names, hour = school_lookup.select("school_uid", *school), F.col("local_date_hour")
     return enrich(with_hourly_rates(totals), names, "school_uid").select(
         *HOUR_KEY,
-        *named(
-            local_date="date(local_date_hour)",
-            local_hour="hour(local_date_hour)",
-            local_date_minus_1hr="local_date_hour - INTERVAL 1 HOUR",
-            is_school_hours=_hour_within("local_date_hour", HOURLY_SCHOOL_HOURS),
-        ),
+        F.to_date(hour).alias("local_date"),
+        F.hour(hour).alias("local_hour"),
+        (hour - interval(timedelta(hours=1))).alias("local_date_minus_1hr"),
+        F.hour(hour).between(*HOURLY_SCHOOL_HOURS).alias("is_school_hours"),
         *school,
         "ping_records",
         "connected_pings",
-        *named(missing_pings=f"{PINGS_PER_HOUR} - ping_records"),
+        (PINGS_PER_HOUR - F.col("ping_records")).alias("missing_pings"),
         "availability",
         "uptime",
         "latency_ping",
@@ -101,62 +118,54 @@ def describe_hours(totals: DataFrame, school_lookup: DataFrame, *keep: str) -> D
 
 def ping_daily_uptime(pings: DataFrame, registry_zones: DataFrame, ping_start: date) -> DataFrame:
     """Uptime per school, device and local day, by day and by night. Repeated rows count."""
-    recent = pings.where(f"checked_at >= {midnight(ping_start)}")
-    located = derive(
-        enrich(recent, registry_zones, "school_uid", "inner", salt=True),
-        local_time=wall_clock("checked_at", "zone_name"),
-    )
-    counters = {}
-    for part, during in {"day": "daytime", "night": "NOT daytime"}.items():
-        counters[f"{part}_pings"] = f"count_if({during})"
-        counters[f"{part}_connected"] = f"count_if({during} AND is_connected)"
-        counters[f"{part}_not_connected"] = f"count_if({during} AND NOT is_connected)"
-    days = (
-        derive(
-            located,
-            local_date="date(local_time)",
-            daytime=_hour_within("local_time", DAYTIME_HOURS),
-        )
+    recent = checked_since(pings, ping_start)
+    connected, daytime = F.col("is_connected"), F.col("daytime")
+    counters = []
+    for part, during in {"day": daytime, "night": ~daytime}.items():
+        counters += [
+            F.count_if(during).alias(f"{part}_pings"),
+            F.count_if(during & connected).alias(f"{part}_connected"),
+            F.count_if(during & ~connected).alias(f"{part}_not_connected"),
+        ]
+    all_connected = F.col("day_connected") + F.col("night_connected")
+    return (
+        enrich(recent, registry_zones, "school_uid", "inner", salt_by="checked_at")
+        .withColumn("local_time", wall_clock("checked_at", "zone_name"))
+        .withColumn("local_date", F.to_date("local_time"))
+        .withColumn("daytime", F.hour("local_time").between(*DAYTIME_HOURS))
         .groupBy(*DAY_KEY, "country")
         .agg(
-            *named(
-                ping_records="count(*)",
-                distinct_checks="count(DISTINCT app_local_uuid)",
-                **counters,
-                latency_ping="avg(latency)",
-            )
+            F.count("*").alias("ping_records"),
+            F.count_distinct("app_local_uuid").alias("distinct_checks"),
+            *counters,
+            F.avg("latency").alias("latency_ping"),
         )
-    )
-    return derive(
-        days,
-        uptime=rounded_ratio("day_connected + night_connected", "ping_records", 2),
-        day_uptime=rounded_ratio("day_connected", "day_pings", 2),
+        .withColumn("uptime", rounded_ratio(all_connected, "ping_records", 2))
+        .withColumn("day_uptime", rounded_ratio("day_connected", "day_pings", 2))
     )
 
 
 def device_daily_speed(app_measurements: DataFrame, ping_start: date) -> DataFrame:
     """App tests per school, device, app version and local day, for days after ``ping_start``."""
-    volumes = [f"{volume}_gb" for volume in VOLUMES]
+    volumes, notes = [f"{volume}_gb" for volume in VOLUMES], F.col("notes")
     # No zone is a day ahead of UTC, so the bound on test_date only lets the scan skip old dates.
-    recent = app_measurements.where(f"test_date >= {day(ping_start)}")
-    days = (
-        derive(recent, local_date="date(local_created_timestamp)")
-        .where(f"local_date > {day(ping_start)}")
-        .groupBy("school_uid", "browser_id", "app_version", "local_date", "country")
+    recent = app_measurements.where(F.col("test_date") >= ping_start)
+    return (
+        recent.withColumn("local_date", F.to_date("local_created_timestamp"))
+        .where(F.col("local_date") > ping_start)
+        .groupBy(*DEVICE, "app_version", "local_date", "country")
         .agg(
-            *named(
-                measurement_records="count(*)",
-                download_speed="avg(download_speed)",
-                upload_speed="avg(upload_speed)",
-                latency_meter="avg(latency)",
-                **{f"avg_{volume}": f"avg({volume})" for volume in volumes},
-                **{f"total_{volume}": f"sum({volume})" for volume in volumes},
-                **{f"notes_{name}_count": f"count_if(notes = '{name}')" for name in TRIGGERS},
-                notes_other_count=f"count_if(NOT {one_of('notes', TRIGGERS)})",
-            )
+            F.count("*").alias("measurement_records"),
+            F.avg("download_speed").alias("download_speed"),
+            F.avg("upload_speed").alias("upload_speed"),
+            F.avg("latency").alias("latency_meter"),
+            *(F.avg(volume).alias(f"avg_{volume}") for volume in volumes),
+            *(F.sum(volume).alias(f"total_{volume}") for volume in volumes),
+            *(F.count_if(notes == name).alias(f"notes_{name}_count") for name in TRIGGERS),
+            F.count_if(~notes.isin(*TRIGGERS)).alias("notes_other_count"),
         )
+        .withColumns(version_parts("app_version"))
     )
-    return derive(days, **version_parts("app_version"))
 
 
 def ping_speed_daily(
@@ -170,78 +179,63 @@ def ping_speed_daily(
     The sides pair up by device and day. A day with several app versions repeats its ping figures,
     so those must not be summed across rows.
     """
-    shared = {*DAY_KEY, "country", "app_version"}
-    figures = [c for c in ping_daily_uptime.columns + device_daily_speed.columns if c not in shared]
-    uptime = materialize(ping_daily_uptime.where(f"local_date <= {day(run_date)}"))
-    speed = device_daily_speed.where(f"local_date <= {day(run_date)}").withColumnsRenamed(
-        {"school_uid": "test_school_uid", "country": "test_country"}
-    )
-    # Rows without a device pair with nothing; their school spreads them over the join's tasks.
-    both = derive(uptime, spread="IF(browser_id IS NULL, school_uid, '')").join(
-        derive(speed, spread="IF(browser_id IS NULL, test_school_uid, '')"),
-        ["browser_id", "local_date", "spread"],
-        "full",
-    )
-    paired = derive(
-        both,
-        school_uid="coalesce(school_uid, test_school_uid)",
-        country="coalesce(country, test_country)",
-    )
-
-    first_pings = uptime.groupBy("school_uid").agg(*named(first_ping="min(local_date)"))
-    monitored = enrich(paired, first_pings, "school_uid", "inner").where("local_date >= first_ping")
-    device = ["school_uid", "browser_id"]
-    versions = registered_versions.select(*device, "current_app_version").distinct()
-    return enrich(monitored, versions, device).select(
+    local_date = F.col("local_date")
+    uptime = materialize(ping_daily_uptime.where(local_date <= run_date))
+    speed = device_daily_speed.where(local_date <= run_date)
+    labels = {*DAY_KEY, "country", "app_version"}
+    figures = [name for name in uptime.columns + speed.columns if name not in labels]
+
+    first_pings = uptime.groupBy("school_uid").agg(F.min(local_date).alias("first_ping"))
+    days = enrich(_pair_by_device_and_day(uptime, speed), first_pings, "school_uid", "inner")
+    versions = registered_versions.select(*DEVICE, "current_app_version").distinct()
+    expected_pings = PINGS_PER_HOUR * HOURS_PER_DAYTIME
+    return enrich(days.where(local_date >= F.col("first_ping")), versions, DEVICE).select(
         *DAY_KEY,
         "test_school_uid",
         "country",
-        *named(
-            app_version="coalesce(app_version, current_app_version)",
-            ping_records_null="IF(ping_records IS NULL, 'yes', 'no')",
-            missing_pings=f"{PINGS_PER_HOUR * HOURS_PER_DAYTIME} - coalesce(day_pings, 0)",
-        ),
+        F.coalesce("app_version", "current_app_version").alias("app_version"),
+        F.when(F.isnull("ping_records"), "yes").otherwise("no").alias("ping_records_null"),
+        (expected_pings - F.coalesce("day_pings", F.lit(0))).alias("missing_pings"),
         *figures,
     )
 
 
 def silent_hours(
-    pings: DataFrame, school_lookup: DataFrame, run_date: date, lookback_days: int = 90
+    pings: DataFrame, school_lookup: DataFrame, run_date: date, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Split every weekday of a device into online, offline and silent daytime hours.
 
     Hourly uptime has no row for an hour without pings, which flatters a device that is mostly
     off. Here each weekday between a device's first and last ping has a row.
     """
-    recent = pings.where(f"checked_at >= {midnight(run_date - timedelta(lookback_days))}")
-    # A day's hours are the bits of one integer, so repeated pings need no removal.
-    daytime = _hour_within("local_date_hour", DAYTIME_HOURS)
-    hours = derive(
-        with_local_hour(recent.where(present("browser_id")), school_lookup),
-        local_date="date(local_date_hour)",
-        bit=f"IF({daytime}, shiftleft(1, hour(local_date_hour) - {DAYTIME_HOURS[0]}), 0)",
-    )
-    heard = materialize(
-        hours.where(f"local_date <= {day(run_date)}")
+    recent = checked_since(pings.where(present("browser_id")), run_date - timedelta(lookback_days))
+    days_heard = materialize(
+        with_local_hour(recent, school_lookup)
+        .withColumn("local_date", F.to_date("local_date_hour"))
+        .where(F.col("local_date") <= run_date)
         .groupBy(*DAY_KEY)
-        .agg(*named(heard="bit_or(bit)", online="bit_or(IF(is_connected, bit, 0))"))
+        .agg(
+            hours_with(_is_daytime()).alias("heard"),
+            hours_with(_is_daytime() & F.col("is_connected")).alias("online"),
+        )
     )
-    spans = heard.groupBy("school_uid", "browser_id").agg(
-        *named(dates="sequence(min(local_date), max(local_date))")
+    weekdays = (
+        days_heard.groupBy(*DEVICE)
+        .agg(F.sequence(F.min("local_date"), F.max("local_date")).alias("dates"))
+        .select(*DEVICE, F.explode("dates").alias("local_date"))
+        .where(is_weekday("local_date"))
     )
-    weekdays = derive(spans, local_date="explode(dates)").where(is_weekday("local_date"))
-    silences = f"split(lpad(bin(heard), {HOURS_PER_DAYTIME}, '0'), '1')"
+    # Written as binary digits, the daytime hours fall apart at the ones into runs of silence.
+    digits = F.lpad(F.bin(F.shiftright("heard", DAYTIME_HOURS[0])), HOURS_PER_DAYTIME, "0")
     return (
-        weekdays.join(heard, list(DAY_KEY), "left")
+        weekdays.join(days_heard, list(DAY_KEY), "left")
         .fillna(0, ["heard", "online"])
         .select(
             *DAY_KEY,
-            *named(
-                online_hours="bit_count(online)",
-                offline_hours="bit_count(heard ^ online)",
-                silent_hours=f"{HOURS_PER_DAYTIME} - bit_count(heard)",
-                longest_silence=f"length(array_max({silences}))",
-            ),
+            F.bit_count("online").alias("online_hours"),
+            (F.bit_count("heard") - F.bit_count("online")).alias("offline_hours"),
+            (HOURS_PER_DAYTIME - F.bit_count("heard")).alias("silent_hours"),
+            F.length(F.array_max(F.split(digits, "1"))).alias("longest_silence"),
         )
     )
 
@@ -252,25 +246,48 @@ def school_weekly_uptime(pings: DataFrame, school_lookup: DataFrame) -> DataFram
     An hour counts once, and as online if any device had a connected check in it. One laptop with
     broken Wi-Fi therefore does not count against the school's line.
     """
-    located = with_local_hour(pings.where(present("is_connected")), school_lookup)
-    daytime = _hour_within("local_date_hour", DAYTIME_HOURS)
-    hours = derive(
-        located.where(f"{is_weekday('local_date_hour')} AND {daytime}"),
-        bit="shiftleft(1, hour(local_date_hour))",
-    )
-    days = hours.groupBy("school_uid", *named(local_date="date(local_date_hour)")).agg(
-        *named(heard="bit_count(bit_or(bit))", online="bit_count(bit_or(IF(is_connected, bit, 0)))")
-    )
-    return days.groupBy("school_uid", *named(week_start=week_start("local_date"))).agg(
-        *named(
-            observed_days="count(*)",
-            offline_days="count_if(online = 0)",
-            observed_hours="sum(heard)",
-            online_hours="sum(online)",
-            uptime="sum(online) / sum(heard)",
+    return (
+        with_local_hour(pings.where(present("is_connected")), school_lookup)
+        .where(is_weekday("local_date_hour") & _is_daytime())
+        .groupBy("school_uid", F.to_date("local_date_hour").alias("local_date"))
+        .agg(
+            F.bit_count(hours_with(F.lit(True))).alias("heard"),
+            F.bit_count(hours_with(F.col("is_connected"))).alias("online"),
+        )
+        .groupBy("school_uid", week_start("local_date").alias("week_start"))
+        .agg(
+            F.count("*").alias("observed_days"),
+            F.count_if(F.col("online") == 0).alias("offline_days"),
+            F.sum("heard").alias("observed_hours"),
+            F.sum("online").alias("online_hours"),
+            (F.sum("online") / F.sum("heard")).alias("uptime"),
         )
     )
 
 
-def _hour_within(moment: str, hours: tuple[int, int]) -> str:
-    return f"hour({moment}) BETWEEN {hours[0]} AND {hours[1]}"
+def hours_with(condition: Column) -> Column:
+    """An aggregate over one local day: bit h is set if a ping in hour h meets ``condition``.
+
+    This counts distinct hours in a single aggregation, and repeated pings need no removal.
+    """
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("local_date_hour"))
+    return F.bit_or(F.when(condition, hour_bit).otherwise(0))
+
+
+def _is_daytime() -> Column:
+    return F.hour("local_date_hour").between(*DAYTIME_HOURS)
+
+
+def _pair_by_device_and_day(uptime: DataFrame, speed: DataFrame) -> DataFrame:
+    """The full join of both sides, under the school and country of the pings if there are any."""
+    # Rows without a device pair with nothing; their school spreads them over the join's tasks.
+    spread = F.when(F.isnull("browser_id"), F.col("school_uid")).otherwise("")
+    tests = speed.withColumn("spread", spread).withColumnsRenamed(
+        {"school_uid": "test_school_uid", "country": "test_country"}
+    )
+    return (
+        uptime.withColumn("spread", spread)
+        .join(tests, ["browser_id", "local_date", "spread"], "full")
+        .withColumn("school_uid", F.coalesce("school_uid", "test_school_uid"))
+        .withColumn("country", F.coalesce("country", "test_country"))
+    )

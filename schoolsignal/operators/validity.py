@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from schoolsignal.functions.columns import derive, named, where_computed
+from schoolsignal.functions.columns import any_of, is_true, where_computed
+from schoolsignal.functions.labels import listing
+from schoolsignal.operators.payload_fields import has_final_snapshot
 
 DIRECTIONS = {"s2c": "download", "c2s": "upload"}
 IDENTIFIERS = (
@@ -21,19 +23,6 @@ IDENTIFIERS = (
 )
 
 
-class Check(NamedTuple):
-    """One way in which a direction of a test can fail, with its wording in the reasons."""
-
-    flag: str
-    fails_when: str
-    phrase: str
-    detail: str = ""
-
-    def fails(self, *directions: str) -> str:
-        """True when the check fails in any of ``directions``. A missing number passes."""
-        return "(" + " OR ".join(f"({d}_{self.fails_when}) IS TRUE" for d in directions) + ")"
-
-
 @dataclass(frozen=True)
 class Limits:
     """The bounds within which each direction of a test is trusted."""
@@ -42,100 +31,103 @@ class Limits:
     min_seconds: float = 9
     max_seconds: float = 60
 
-    def checks(self) -> tuple[Check, ...]:
-        """The checks, in the order in which reasons are listed."""
-        size, shortest, longest = self.min_bytes, self.min_seconds, self.max_seconds
-        return (
-            Check("is_complete", "unfinished", "test incomplete"),
-            Check("is_small", f"bytes_acked < {size}", "insufficient data", f" (<{size} bytes)"),
-            Check("is_short", f"elapsed_time < {shortest}", "test too short", f" (<{shortest}s)"),
-            Check("is_long", f"elapsed_time > {longest}", "test too long", f" (>{longest}s)"),
-        )
-
 
 LIMITS = Limits()
 
 
+@dataclass(frozen=True)
+class _Check:
+    """One way in which a test can fail, with its wording in the reasons."""
+
+    flag: str
+    phrase: str
+    detail: str
+    fails_in: Mapping[str, Column]
+
+    @property
+    def fails(self) -> Column:
+        return any_of(self.fails_in.values())
+
+
 def valid_test_checker(
     app_measurements: DataFrame, mlab_measurements: DataFrame, limits: Limits = LIMITS
 ) -> DataFrame:
     """The identifiers of every test with its flags, verdicts and reasons."""
     tests = app_measurements.unionByName(mlab_measurements)
-    judged = with_verdicts(tests, limits)
-    return judged.select(*IDENTIFIERS, *judged.columns[len(tests.columns) :])
+    verdicts = _verdicts(_checks(tests, limits))
+    return tests.withColumns(verdicts).select(*IDENTIFIERS, *verdicts)
 
 
 def with_verdicts(tests: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """Add a 'pass' or 'fail' per check and direction, then the verdicts and their reasons."""
-    checks = limits.checks()
-    columns = {
-        f"{direction}_{check.flag}": _verdict([check], direction)
-        for direction in DIRECTIONS
-        for check in checks
-    }
-    for direction, name in DIRECTIONS.items():
-        columns[f"pass_fail_{name}"] = _verdict(checks, direction)
-        columns[f"reasons_failed_{name}"] = _listing(
-            f"IF({check.fails(direction)}, '{check.phrase}{check.detail}', NULL)"
-            for check in checks
-        )
-    columns["pass_fail_overall"] = _verdict(checks, *DIRECTIONS)
-    columns["reasons_failed_overall"] = _listing(map(_phrase_with_directions, checks))
-    return derive(_with_unfinished(tests), **columns).drop(*(f"{d}_unfinished" for d in DIRECTIONS))
+    return tests.withColumns(_verdicts(_checks(tests, limits)))
 
 
-def valid_tests(tests: DataFrame, condition: str = "true", limits: Limits = LIMITS) -> DataFrame:
-    """The tests that pass every check, have a download speed of at least 0 and meet ``condition``.
+def valid_tests(tests: DataFrame, also: Column | None = None, limits: Limits = LIMITS) -> DataFrame:
+    """The tests that pass every check and have a download speed of at least 0.
 
-    Give conditions on payload fields here rather than in a later filter; see ``where_computed``.
+    Give a further condition on payload fields as ``also`` rather than in a later filter; see
+    ``where_computed``.
     """
-    failed = " OR ".join(check.fails(*DIRECTIONS) for check in limits.checks())
-    measured = _with_unfinished(tests).where("download_speed >= 0")
-    return where_computed(measured, f"NOT ({failed}) AND {condition}")
+    passes = ~any_of(check.fails for check in _checks(tests, limits))
+    measured = tests.where(F.col("download_speed") >= 0)
+    return where_computed(measured, passes if also is None else passes & also)
 
 
 def failure_rates(tests: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """How many tests fail, and which checks, per country, source and app version."""
-    incomplete, small, short, long = (check.fails(*DIRECTIONS) for check in limits.checks())
-    flags = _with_unfinished(tests).select(
-        "iso3_code",
-        "rt_source",
-        "app_version",
-        "school_uid",
-        *named(incomplete=incomplete, small=small, short=short, long=long),
-    )
-    return (
-        derive(flags, failed="incomplete OR small OR short OR long")
-        .groupBy("iso3_code", "rt_source", "app_version")
-        .agg(
-            *named(
-                tests="count(*)",
-                failed_tests="count_if(failed)",
-                incomplete_tests="count_if(incomplete)",
-                small_tests="count_if(small)",
-                short_tests="count_if(short)",
-                long_tests="count_if(long)",
-                failure_rate="count_if(failed) / count(*)",
-                failing_schools="count(DISTINCT IF(failed, school_uid, NULL))",
-            )
-        )
+    incomplete, small, short, long = (check.fails for check in _checks(tests, limits))
+    failed = incomplete | small | short | long
+    return tests.groupBy("iso3_code", "rt_source", "app_version").agg(
+        F.count("*").alias("tests"),
+        F.count_if(failed).alias("failed_tests"),
+        F.count_if(incomplete).alias("incomplete_tests"),
+        F.count_if(small).alias("small_tests"),
+        F.count_if(short).alias("short_tests"),
+        F.count_if(long).alias("long_tests"),
+        (F.count_if(failed) / F.count("*")).alias("failure_rate"),
+        F.count_distinct(F.when(failed, F.col("school_uid"))).alias("failing_schools"),
     )
 
 
-def _with_unfinished(tests: DataFrame) -> DataFrame:
-    """Mark missing snapshots in a step of its own, which spares Spark rendering their text."""
-    return derive(tests, **{f"{d}_unfinished": f"{d}_final_snapshot IS NULL" for d in DIRECTIONS})
-
-
-def _verdict(checks: Iterable[Check], *directions: str) -> str:
-    return f"IF({' OR '.join(check.fails(*directions) for check in checks)}, 'fail', 'pass')"
+def _checks(tests: DataFrame, limits: Limits) -> list[_Check]:
+    """The checks, in the order in which reasons are listed. A missing number passes."""
+    incomplete, small, short, long = {}, {}, {}, {}
+    for direction in DIRECTIONS:
+        size, seconds = F.col(f"{direction}_bytes_acked"), F.col(f"{direction}_elapsed_time")
+        incomplete[direction] = ~has_final_snapshot(tests, direction)
+        small[direction] = is_true(size < limits.min_bytes)
+        short[direction] = is_true(seconds < limits.min_seconds)
+        long[direction] = is_true(seconds > limits.max_seconds)
+    return [
+        _Check("is_complete", "test incomplete", "", incomplete),
+        _Check("is_small", "insufficient data", f" (<{limits.min_bytes} bytes)", small),
+        _Check("is_short", "test too short", f" (<{limits.min_seconds}s)", short),
+        _Check("is_long", "test too long", f" (>{limits.max_seconds}s)", long),
+    ]
+
+
+def _verdicts(checks: list[_Check]) -> dict[str, Column]:
+    columns = {
+        f"{direction}_{check.flag}": _verdict(check.fails_in[direction])
+        for direction in DIRECTIONS
+        for check in checks
+    }
+    for direction, name in DIRECTIONS.items():
+        failures = {check.phrase + check.detail: check.fails_in[direction] for check in checks}
+        reasons = (F.when(failed, reason) for reason, failed in failures.items())
+        columns[f"pass_fail_{name}"] = _verdict(any_of(failures.values()))
+        columns[f"reasons_failed_{name}"] = listing(", ", reasons)
+    columns["pass_fail_overall"] = _verdict(any_of(check.fails for check in checks))
+    columns["reasons_failed_overall"] = listing(", ", map(_phrase_with_directions, checks))
+    return columns
 
 
-def _listing(phrases: Iterable[str]) -> str:
-    return f"nullif(concat_ws(', ', {', '.join(phrases)}), '')"
+def _verdict(failed: Column) -> Column:
+    return F.when(failed, "fail").otherwise("pass")
 
 
-def _phrase_with_directions(check: Check) -> str:
-    failing = ", ".join(f"IF({check.fails(d)}, '{name}', NULL)" for d, name in DIRECTIONS.items())
-    text = f"concat('{check.phrase} (', concat_ws(' & ', {failing}), ')')"
-    return f"IF({check.fails(*DIRECTIONS)}, {text}, NULL)"
+def _phrase_with_directions(check: _Check) -> Column:
+    """Such as "test too short (download & upload)"; null when the check passes."""
+    failing = (F.when(check.fails_in[direction], name) for direction, name in DIRECTIONS.items())
+    return F.concat(F.lit(f"{check.phrase} ("), listing(" & ", failing), F.lit(")"))

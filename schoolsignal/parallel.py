@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -14,18 +14,23 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def in_parallel(
+def attempt_all(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """The results of ``action`` for a few ``items``, in order, each run on a thread of its own.
+) -> list[Future[Result]]:
+    """Run ``action`` for a few ``items``, each on a thread, and return the outcomes in order.
 
-    All actions run to their end, and the first error in the order of ``items`` is then raised.
     The threads inherit the caller's job group, so cancelling that cancels their jobs too.
     """
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = [
+        return [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
         ]
-    return [future.result() for future in futures]
+
+
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """The results of ``attempt_all``. The first error is raised once all actions have ended."""
+    return [outcome.result() for outcome in attempt_all(spark, action, items)]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from schoolsignal.operators import (
     uptime,
     validity,
 )
+from schoolsignal.sources.schemas import TEST_SOURCES
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,11 @@ STEPS = {
         ("measurements", "school_lookup"),
         stands_in_for="app_measurements",
     ),
+    "located_tests": Definition(
+        partial(speed_tests.located_tests, sources=TEST_SOURCES),
+        ("measurements", "school_lookup"),
+        stands_in_for="measurement_data",
+    ),
     "tests": Definition(
         speed_tests.speed_tests,
         ("measurements", "school_lookup"),
@@ -148,7 +155,7 @@ REPORTING_TABLES = {
     ),
     "funnel_summary": Definition(
         countries.funnel_summary,
-        ("connectivity_shares", "countries", "registrations", "master", "tests", "qos"),
+        ("connectivity_shares", "countries", "registrations", "master", "located_tests", "qos"),
         companions=("provider_coverage",),
     ),
     "realtime_connectivity": Definition(
@@ -189,3 +196,23 @@ def upstream_tables(name: str) -> set[str]:
             replacement = STEPS[read].stands_in_for
             found |= {replacement} if replacement else upstream_tables(read)
     return found
+
+
+def build_stages(tables: Iterable[str]) -> list[list[str]]:
+    """``tables`` and all they are built from, in stages that each need only earlier stages."""
+    wanted = set(tables)
+    unknown = wanted - set(REPORTING_TABLES)
+    if unknown or not wanted:
+        raise ValueError(f"Choose among {list(REPORTING_TABLES)}, not {sorted(unknown)}")
+    for name in reversed(REPORTING_TABLES):
+        if name in wanted:
+            wanted |= upstream_tables(name)
+    stages: dict[int, list[str]] = {}
+    for name in REPORTING_TABLES:
+        if name in wanted:
+            stages.setdefault(_stage_of(name), []).append(name)
+    return [stages[number] for number in sorted(stages)]
+
+
+def _stage_of(name: str) -> int:
+    return max(map(_stage_of, upstream_tables(name)), default=0) + 1

@@ -5,16 +5,18 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Iterable
-from threading import Event
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed.sizes import source_bytes
-from schoolsignal.parallel import in_parallel
+from schoolsignal.parallel import attempt_all
 from schoolsignal.plans.datasets import Datasets
 from schoolsignal.plans.definitions import (
     DEFINITIONS,
     REPORTING_TABLES,
+    build_stages,
     raw_inputs,
     upstream_tables,
 )
@@ -69,7 +71,7 @@ def refresh_tables(
     """Store ``tables`` and those they are built from, each reading the stored earlier ones.
 
     Input schemas are checked before anything is written. Tables that do not depend on each other
-    are built side by side. One that fails stops those built on it, and its error is raised once
+    are written side by side. One that fails stops those built on it, and its error is raised once
     the others have finished. Calling again with the same arguments then skips what that run
     finished, whereas a call after a complete run starts a new one.
 
@@ -82,69 +84,72 @@ def refresh_tables(
         keep_existing: Leave tables that already exist as they are instead of replacing them.
 
     Returns:
-        ``table_name``, ``row_count`` as read back, and ``build_order`` as the tables finished.
+        ``table_name``, ``row_count`` as read back, and ``build_order``, the order in which the
+        tables were finished and handed on to later ones.
     """
     data = Datasets(spark, input_dir, settings)
     finished = _refresh(data, output_dir or scratch_path(spark, "tables"), tables, keep_existing)
-    counts = in_parallel(spark, lambda name: data[name].count(), finished)
-    rows = ", ".join(
-        f"('{name}', {count}L, {order})"
-        for order, (name, count) in enumerate(zip(finished, counts), start=1)
+    lines = (
+        data[name].agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(order).alias("build_order"),
+        )
+        for order, name in enumerate(finished, start=1)
     )
-    return spark.sql(f"VALUES {rows} AS built(table_name, row_count, build_order)")
+    return reduce(DataFrame.unionByName, lines)
 
 
 def _refresh(
     data: Datasets, output_dir: str, tables: Iterable[str], keep_existing: bool
 ) -> list[str]:
-    names = _with_upstream(tables)
-    data.inputs.check(set().union(*map(raw_inputs, names)))
-    runs = Folder(data.spark, f"{output_dir}/_runs")
-    request = hashlib.sha256(repr((data.inputs.folder, data.settings, names)).encode()).hexdigest()
-    run_id = f"{request[:16]}-{len(runs.names(f'{request[:16]}-*'))}"
-    finished: list[str] = []
-    settled = {name: Event() for name in names}
+    """Build stage after stage, and return the names of the tables in the order they finished."""
+    stages = build_stages(tables)
+    data.inputs.check({raw for stage in stages for name in stage for raw in raw_inputs(name)})
+    complete_runs = Folder(data.spark, f"{output_dir}/_runs")
+    run_id = _run_id(complete_runs, request=(data.inputs.folder, data.settings, stages))
 
-    def build(name: str) -> None:
+    def build(name: str) -> DataFrame:
         table = stored_table(data.spark, output_dir, name)
         if table.notes().get("run_id") == run_id or (keep_existing and table.exists()):
             log.info("Keeping %s", name)
         else:
             log.info("Building %s", name)
             _store(data, output_dir, name, {"run_id": run_id})
-        data.use(name, table.read())
-        finished.append(name)
+        return table.read()
 
-    def build_when_ready(name: str) -> None:
-        try:
-            if all(settled[other].wait() and other in finished for other in upstream_tables(name)):
-                build(name)
+    finished: list[str] = []
+    errors: list[BaseException] = []
+    for stage in stages:
+        ready = [name for name in stage if upstream_tables(name).issubset(finished)]
+        for name in sorted(set(stage) - set(ready)):
+            log.error("Skipping %s: a table it is built from has failed", name)
+        for name, outcome in zip(ready, attempt_all(data.spark, build, ready), strict=True):
+            if error := outcome.exception():
+                log.error("Could not build %s: %s", name, error)
+                errors.append(error)
             else:
-                log.error("Skipping %s: a table it is built from has failed", name)
-        finally:
-            settled[name].set()
-
-    in_parallel(data.spark, build_when_ready, names)
-    runs.create_text(run_id, "\n".join(finished))
+                data.use(name, outcome.result())
+                finished.append(name)
+    if errors:
+        raise errors[0]
+    complete_runs.create_text(run_id, "\n".join(finished))
     return finished
 
 
+def _run_id(complete_runs: Folder, request: object) -> str:
+    """An id that stays the same for one request until a run of it has been completed."""
+    digest = hashlib.sha256(repr(request).encode()).hexdigest()[:16]
+    earlier_runs = complete_runs.names(f"{digest}-*")
+    return f"{digest}-{len(earlier_runs)}"
+
+
 def _store(data: Datasets, output_dir: str, name: str, notes: Notes | None = None) -> None:
     """Companions go first, so that a finished table implies finished companions."""
     for part in (*REPORTING_TABLES[name].companions, name):
         table = stored_table(data.spark, output_dir, part)
         with scratch_scope(data.spark):
             rows = data[part]
-            small = source_bytes(rows) < DAILY_FOLDERS_FROM_BYTES
-            table.replace(rows, notes, by_month=small and table.partition_by == "test_date")
-
-
-def _with_upstream(tables: Iterable[str]) -> list[str]:
-    wanted = set(tables)
-    unknown = wanted - set(REPORTING_TABLES)
-    if unknown or not wanted:
-        raise ValueError(f"Choose among {list(REPORTING_TABLES)}, not {sorted(unknown)}")
-    for name in reversed(REPORTING_TABLES):
-        if name in wanted:
-            wanted |= upstream_tables(name)
-    return [name for name in REPORTING_TABLES if name in wanted]
+            by_date = table.partition_by == "test_date"
+            by_month = by_date and source_bytes(rows) < DAILY_FOLDERS_FROM_BYTES
+            table.replace(rows, notes, by_month)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from schoolsignal.functions.dates import require_monday
 from schoolsignal.operators.consistency import next_snapshot
+from schoolsignal.settings import DAILY_TARGET
 from schoolsignal.sources.scratch import scratch_scope
 from schoolsignal.sources.tables import Table
 
 
 def append_snapshot(
-    history: Table, app_measurements: DataFrame, monday: date, daily_target: int = 4
+    history: Table, app_measurements: DataFrame, monday: date, daily_target: int = DAILY_TARGET
 ) -> bool:
     """Score ``monday`` against the stored history and add it; returns whether anything was added.
 

@@ -6,26 +6,23 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from schoolsignal.functions.columns import derive, named
-from schoolsignal.operators.payload_fields import with_payload_fields
 from schoolsignal.operators.speed_tests import (
     CONSOLIDATED_COLUMNS,
-    MATCH_DETAILS,
     MATCH_KEY,
     SCHOOL_COLUMNS,
     area_directory,
     match_schools,
-    raw_tests,
+    normalise,
     with_local_time,
     with_provider,
 )
-from schoolsignal.sources.schemas import TEST_SOURCES
 from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table, partition_values
 
 # The table keeps how each test named its school, so that it can be matched again later.
-STORED_COLUMNS = (*CONSOLIDATED_COLUMNS, *MATCH_DETAILS)
+STORED_COLUMNS = (*CONSOLIDATED_COLUMNS, "match_id", "match_country", "zone_name")
 FROM_REGISTRY = (*SCHOOL_COLUMNS, "zone_name", "admin1", "admin2")
 
 
@@ -44,8 +41,7 @@ def merge_delivery(
     """
     with scratch_scope(table.spark):
         directory = materialize(area_directory(school_lookup, school_master))
-        located = with_local_time(match_schools(raw_tests(measurements, TEST_SOURCES), directory))
-        delivered = with_provider(with_payload_fields(located)).selectExpr(*STORED_COLUMNS)
+        delivered = with_provider(normalise(measurements, directory)).select(*STORED_COLUMNS)
         if not table.exists():
             table.create(delivered)
             return list(table.partitions())
@@ -54,27 +50,33 @@ def merge_delivery(
         dates = _dates_to_rewrite(table.read(), fresh, directory)
         if dates:
             kept = table.read(dates).join(fresh, "measurement_id", "left_anti")
-            corrected = with_local_time(match_schools(kept, directory)).selectExpr(*STORED_COLUMNS)
+            corrected = with_local_time(match_schools(kept, directory)).select(*STORED_COLUMNS)
             table.replace_partitions(dates, corrected.unionByName(fresh))
         return dates
 
 
 def describe_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of every test in ``after``, with its ``change_type`` relative to ``before``.
+    """The id and ``columns`` of every test in ``after``, with its ``change_type``.
 
-    That is 'inserted', 'updated' or 'unchanged'. The first column must be ``measurement_id``.
+    That is 'inserted', 'updated' or 'unchanged', judged by ``columns`` alone.
     """
-    content = f"struct({', '.join(columns[1:])})"
-    earlier = before.select("measurement_id", *named(earlier=content))
-    change = f"IF(earlier IS NULL, 'inserted', IF(earlier = {content}, 'unchanged', 'updated'))"
-    compared = derive(after.join(earlier, "measurement_id", "left"), change_type=change)
-    return compared.selectExpr("measurement_id", "change_type", *columns[1:])
+    compared = [name for name in columns if name != "measurement_id"]
+    content = F.struct(*compared)
+    change = (
+        F.when(F.isnull("earlier"), "inserted")
+        .when(F.col("earlier") == content, "unchanged")
+        .otherwise("updated")
+    )
+    earlier = before.select("measurement_id", content.alias("earlier"))
+    return after.join(earlier, "measurement_id", "left").select(
+        "measurement_id", change.alias("change_type"), *compared
+    )
 
 
 def _new_or_changed(table: Table, delivered: DataFrame) -> DataFrame:
     same_dates = table.read(partition_values(delivered, "test_date"))
     changes = describe_changes(same_dates, delivered, STORED_COLUMNS)
-    return changes.where("change_type <> 'unchanged'").drop("change_type")
+    return changes.where(F.col("change_type") != "unchanged").drop("change_type")
 
 
 def _dates_to_rewrite(
@@ -85,8 +87,9 @@ def _dates_to_rewrite(
     Only key columns are scanned, and the registry is consulted once per school and date.
     """
     superseded = stored.join(fresh, "measurement_id", "left_semi")
-    registered = f"struct({', '.join(FROM_REGISTRY)})"
-    matches = stored.select("test_date", *MATCH_KEY, *named(stored_as=registered)).distinct()
-    outdated = match_schools(matches, directory).where(f"stored_as <> {registered}")
+    registered = F.struct(*FROM_REGISTRY)
+    matches = stored.select("test_date", *MATCH_KEY, registered.alias("stored_as")).distinct()
+    matched_anew = match_schools(matches, directory, salt_by=None)
+    outdated = matched_anew.where(F.col("stored_as") != registered)
     touched = (rows.select("test_date") for rows in (fresh, superseded, outdated))
-    return partition_values(reduce(DataFrame.union, touched), "test_date")
+    return partition_values(reduce(DataFrame.unionByName, touched), "test_date")

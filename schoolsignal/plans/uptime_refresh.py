@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from schoolsignal.functions.columns import derive, named, quoted
-from schoolsignal.functions.dates import day, midnight
+from schoolsignal.functions.dates import midnight
 from schoolsignal.operators.uptime import (
     HOUR_KEY,
     HOURLY_TOTALS,
+    checked_since,
     describe_hours,
     hourly_totals,
     ping_daily_uptime,
+    summed_totals,
     with_local_hour,
 )
+from schoolsignal.settings import LOOKBACK_DAYS
 from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table, partition_values
 
@@ -37,43 +40,47 @@ def roll_hourly_forward(
     pings: DataFrame,
     school_lookup: DataFrame,
     run_date: date,
-    lookback_days: int = 90,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> None:
     """Bring the stored ``ping_hourly`` to ``run_date``, given the table of all ``pings`` so far.
 
-    Only pings received since the mark in the table's notes, or without a time of receipt, are read.
+    The table's notes hold a mark, the last time of receipt that was processed. Only pings received
+    from the mark on, or without a time of receipt, are read.
+
     Beside its figures each hour keeps ``parts``: its totals by UTC day, so that the look-back can
-    cut through an hour, and by whether their pings lay before the mark. Parts beyond the mark are
+    cut through an hour, and by whether their pings lay before the mark. The other parts are
     replaced rather than added to, so no rerun counts a ping twice. Stored hours keep the school
     they were matched to.
     """
     since, notes = run_date - timedelta(lookback_days), table.notes()
     # Expired hours are gone, so a look-back that reaches further than before starts afresh.
     resume = "checked_since" in notes and notes["checked_since"] <= since.isoformat()
-    mark = notes["received_until"] if resume else date.min.isoformat()
-    unprocessed = pings.where(f"created_at IS NULL OR created_at >= TIMESTAMP '{mark}'")
-    mark = _last_receipt(unprocessed, run_date) or mark
+    old_mark = notes["received_until"] if resume else None
+    unprocessed = pings.where(_not_before(old_mark))
+    mark = _last_receipt(unprocessed, run_date) or old_mark
     progress = {"checked_since": since.isoformat(), "received_until": mark}
 
-    located = derive(
-        with_local_hour(unprocessed.where(f"checked_at >= {midnight(since)}"), school_lookup),
-        check_date="date(checked_at)",
-        settled=f"(created_at < TIMESTAMP '{mark}') IS TRUE",
-    )
-    new_parts = hourly_totals(located, *PART_KEY)
-    if not resume:
-        table.replace(_assemble_hours(new_parts, school_lookup), progress)
-        return
-
     with scratch_scope(table.spark):
+        located = with_local_hour(checked_since(unprocessed, since), school_lookup).withColumns(
+            {"check_date": F.to_date("checked_at"), "settled": ~_not_before(mark)}
+        )
+        new_parts = hourly_totals(located, *PART_KEY)
+        if not resume:
+            table.replace(_assemble_hours(new_parts, school_lookup), progress)
+            return
+
         new_parts = materialize(new_parts)
         # Only these dates can straddle the bound. Earlier ones are dropped without being read.
         eve = (since - timedelta(1)).isoformat()
         touched = {eve, since.isoformat(), None}
-        touched.update(partition_values(new_parts, "date(local_date_hour)"))
+        touched.update(partition_values(new_parts, F.to_date("local_date_hour")))
         expired = {name for name in table.partitions() if name and name < eve}
-        stored_parts = table.read(touched).selectExpr(*HOUR_KEY, "inline(parts)")
-        parts = stored_parts.where(f"settled AND check_date >= {day(since)}").unionByName(new_parts)
+        parts = (
+            table.read(touched)
+            .select(*HOUR_KEY, F.inline("parts"))
+            .where(F.col("settled") & (F.col("check_date") >= since))
+            .unionByName(new_parts)
+        )
         table.replace_partitions(touched | expired, _assemble_hours(parts, school_lookup), progress)
 
 
@@ -81,7 +88,8 @@ def store_daily_uptime(
     table: Table, pings: DataFrame, registry_zones: DataFrame, ping_start: date, run_number: int
 ) -> None:
     """Store ``ping_daily_uptime`` for all countries, stamping the rows with ``run_number``."""
-    table.replace(_stamped_uptime(pings, registry_zones, ping_start, run_number))
+    with scratch_scope(table.spark):
+        table.replace(_stamped_uptime(pings, registry_zones, ping_start, run_number))
 
 
 def rebuild_country(
@@ -93,26 +101,30 @@ def rebuild_country(
     run_number: int,
 ) -> None:
     """Replace one country's rows of the daily table. The files of all others stay as they are."""
-    schools = registry_zones.where(f"country = {quoted(country)}")
-    table.replace_partitions([country], _stamped_uptime(pings, schools, ping_start, run_number))
+    schools = registry_zones.where(F.col("country") == country)
+    with scratch_scope(table.spark):
+        table.replace_partitions([country], _stamped_uptime(pings, schools, ping_start, run_number))
 
 
 def _stamped_uptime(pings: DataFrame, schools: DataFrame, start: date, run: int) -> DataFrame:
-    return derive(ping_daily_uptime(pings, schools, start), run_number=f"int({run})")
+    return ping_daily_uptime(pings, schools, start).withColumn("run_number", F.lit(run))
+
+
+def _not_before(mark: str | None) -> Column:
+    """True for a ping that was not received before ``mark``, and for all without a mark."""
+    if mark is None:
+        return F.lit(True)
+    return F.isnull("created_at") | (F.col("created_at") >= F.lit(mark).cast("timestamp"))
 
 
 def _last_receipt(pings: DataFrame, run_date: date) -> str | None:
     """The last receipt before the run date: a mark that a lagging feed cannot fall behind."""
-    received = pings.where(f"created_at < {midnight(run_date)}")
-    return received.selectExpr("string(max(created_at))").first()[0]
+    received = pings.where(F.col("created_at") < midnight(run_date))
+    return received.agg(F.max("created_at").cast("string")).first()[0]
 
 
 def _assemble_hours(parts: DataFrame, school_lookup: DataFrame) -> DataFrame:
     """Add up each hour's parts. A run gives an hour at most two for each day it has pings on."""
-    hours = parts.groupBy(*HOUR_KEY).agg(
-        *named(
-            **{name: f"sum({name})" for name in HOURLY_TOTALS},
-            parts=f"collect_list(struct({', '.join((*PART_KEY, *HOURLY_TOTALS))}))",
-        )
-    )
+    listed = F.collect_list(F.struct(*PART_KEY, *HOURLY_TOTALS))
+    hours = parts.groupBy(*HOUR_KEY).agg(*summed_totals(), listed.alias("parts"))
     return describe_hours(hours, school_lookup, "parts")

@@ -48,7 +48,7 @@ def school_top_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def school_highest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest app version that each school has used."""
-    return app_versions.highest_version(Datasets(spark, data_dir)["tests"])
+    return app_versions.highest_version(Datasets(spark, data_dir)["located_tests"])
 
 
 def device_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,7 +66,7 @@ def install_status_transitions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Week by week, how many schools move between live, at-risk and drop-off."""
-    tests = Datasets(spark, data_dir)["tests"]
+    tests = Datasets(spark, data_dir)["located_tests"]
     return retention.install_status_transitions(tests, settings.first_snapshot, settings.run_date)
 
 

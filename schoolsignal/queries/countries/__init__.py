@@ -54,6 +54,6 @@ def connectivity_rollup(
     """Connectivity and app adoption at every level from district to world."""
     data = Datasets(spark, data_dir)
     schools = adoption.school_adoption(
-        data["school_master"], data["tests"], data["registrations"], settings.run_date
+        data["school_master"], data["located_tests"], data["registrations"], settings.run_date
     )
     return countries.connectivity_rollup(schools)

@@ -42,14 +42,12 @@ def valid_test_checker(
 
 def network_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The server, provider and Wi-Fi fields of every raw test."""
-    tests = payload_fields.with_payload_fields(Datasets(spark, data_dir)["measurements"])
-    return tests.selectExpr("id AS measurement_id", *payload_fields.NETWORK_FIELDS)
+    return payload_fields.network_fields(Datasets(spark, data_dir)["measurements"])
 
 
 def transfer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The durations, byte counts, loss counters and final snapshots of every raw test."""
-    tests = payload_fields.with_payload_fields(Datasets(spark, data_dir)["measurements"])
-    return tests.selectExpr("id AS measurement_id", *payload_fields.TRANSFER_FIELDS)
+    return payload_fields.transfer_fields(Datasets(spark, data_dir)["measurements"])
 
 
 def failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:

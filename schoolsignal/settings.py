@@ -6,6 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
+DAILY_TARGET = 4
+LOOKBACK_DAYS = 90
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -22,8 +25,8 @@ class Settings:
 
     run_date: date = date(2025, 11, 3)
     first_snapshot: date = date(2024, 1, 1)
-    daily_target: int = 4
-    lookback_days: int = 90
+    daily_target: int = DAILY_TARGET
+    lookback_days: int = LOOKBACK_DAYS
     ping_start: date = date(2025, 5, 1)
     first_test_corrections: Mapping[str, datetime] = field(default_factory=dict)
 

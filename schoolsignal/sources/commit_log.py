@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from schoolsignal.functions.columns import named
-
-_COMMIT_FILE = r"r'/([^/]+)/_delta_log/([0-9]+)\.json$'"
+# A commit's file is named for its version, padded to this many digits.
+VERSION_DIGITS = 20
+COUNTRY_AND_VERSION = r"/([^/]+)/_delta_log/([0-9]+)\.json$"
 
 
 def read_commit_logs(spark: SparkSession, masters_dir: str) -> DataFrame:
@@ -15,13 +16,11 @@ def read_commit_logs(spark: SparkSession, masters_dir: str) -> DataFrame:
     One scan covers all countries, so a new country needs no change here, and no Delta library is
     required.
     """
-    actions = spark.read.schema("commitInfo struct<timestamp: bigint>").json(
-        f"{masters_dir}/*/_delta_log/{'[0-9]' * 20}.json"
-    )
-    return actions.where("commitInfo.timestamp IS NOT NULL").select(
-        *named(
-            country_code=f"lower(regexp_extract(_metadata.file_path, {_COMMIT_FILE}, 1))",
-            commit_version=f"bigint(regexp_extract(_metadata.file_path, {_COMMIT_FILE}, 2))",
-            committed_at="timestamp_millis(commitInfo.timestamp)",
-        )
+    files = f"{masters_dir}/*/_delta_log/{'[0-9]' * VERSION_DIGITS}.json"
+    actions = spark.read.schema("commitInfo struct<timestamp: bigint>").json(files)
+    path, millis = F.col("_metadata.file_path"), F.col("commitInfo.timestamp")
+    return actions.where(millis.isNotNull()).select(
+        F.lower(F.regexp_extract(path, COUNTRY_AND_VERSION, 1)).alias("country_code"),
+        F.regexp_extract(path, COUNTRY_AND_VERSION, 2).cast("bigint").alias("commit_version"),
+        F.timestamp_millis(millis).alias("committed_at"),
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from schoolsignal.functions.columns import derive, one_of
+from schoolsignal.functions.columns import any_of, is_true, present
 from schoolsignal.functions.payloads import is_malformed
 from schoolsignal.session import configure
 from schoolsignal.sources.schemas import PAYLOAD_COLUMNS, SCHEMAS, TEST_SOURCES, ddl
@@ -13,16 +14,6 @@ from schoolsignal.sources.tables import Table
 
 COLUMNS = SCHEMAS["measurements"]
 
-# Why a row is set aside. The first rule that applies is given.
-REJECT_RULES = {
-    "unreadable line": "raw_line IS NOT NULL",
-    "missing id": "id IS NULL",
-    "unknown source": f"({one_of('test_source', TEST_SOURCES)}) IS NOT TRUE",
-    "missing time": "created_at IS NULL",
-    "negative speed": "download < 0 OR upload < 0",
-    "malformed payload": " OR ".join(map(is_malformed, PAYLOAD_COLUMNS)),
-}
-
 
 def export_tables(spark: SparkSession, lake_dir: str) -> tuple[Table, Table]:
     """The table of loaded tests, by test date, and the quarantine beside it."""
@@ -40,24 +31,36 @@ def load_measurement_exports(spark: SparkSession, files: str, lake_dir: str) ->
     stopped is completed by repeating it.
     """
     reader = configure(spark).read.schema(ddl(COLUMNS | {"raw_line": "string"}))
-    lines = reader.json(str(files), columnNameOfCorruptRecord="raw_line")
-    reason = " ".join(f"WHEN {rule} THEN '{text}'" for text, rule in REJECT_RULES.items())
-    judged = derive(lines, reject_reason=f"CASE {reason} END", source_file="_metadata.file_path")
+    lines = reader.json(str(files), columnNameOfCorruptRecord="raw_line").withColumns(
+        {"reject_reason": _reject_reason(), "source_file": F.col("_metadata.file_path")}
+    )
     loaded, quarantine = export_tables(spark, lake_dir)
     with scratch_scope(spark):
-        rows = materialize(judged)
+        rows = materialize(lines)
         # Ids rise with arrival, so their range lets the scan skip nearly all stored files.
-        low, high = rows.selectExpr("nvl(min(id), 0)", "nvl(max(id), 0)").first()
-        nearby = f"id IS NULL OR id BETWEEN {low} AND {high}"
-        usable = rows.where("reject_reason IS NULL").selectExpr(*COLUMNS)
-        loaded.append_new(derive(usable, test_date="date(created_at)"), ["id"], nearby)
-        rejected = rows.where("reject_reason IS NOT NULL")
-        quarantine.append_new(rejected, [*COLUMNS, "raw_line"], nearby)
+        low, high = rows.agg(F.min("id"), F.max("id")).first()
+        nearby = F.isnull("id") | F.col("id").between(low, high)
+        rejected = present("reject_reason")
+        usable = rows.where(~rejected).select(*COLUMNS, F.to_date("created_at").alias("test_date"))
+        loaded.append_new(usable, ["id"], nearby)
+        quarantine.append_new(rows.where(rejected), [*COLUMNS, "raw_line"], nearby)
 
 
 def load_outcomes(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every stored test with its ``outcome``, 'loaded' or 'quarantined', and ``reject_reason``."""
     loaded, quarantine = export_tables(spark, lake_dir)
-    return derive(loaded.read(), outcome="'loaded'").unionByName(
-        derive(quarantine.read(), outcome="'quarantined'"), allowMissingColumns=True
+    accepted = loaded.read().withColumn("outcome", F.lit("loaded"))
+    rejected = quarantine.read().withColumn("outcome", F.lit("quarantined"))
+    return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
+def _reject_reason() -> Column:
+    """Why a row is set aside, by the first rule that applies; null for a usable row."""
+    return (
+        F.when(present("raw_line"), "unreadable line")
+        .when(F.isnull("id"), "missing id")
+        .when(~is_true(F.col("test_source").isin(*TEST_SOURCES)), "unknown source")
+        .when(F.isnull("created_at"), "missing time")
+        .when(F.least("download", "upload") < 0, "negative speed")
+        .when(any_of(map(is_malformed, PAYLOAD_COLUMNS)), "malformed payload")
     )

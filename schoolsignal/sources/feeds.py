@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from schoolsignal.functions.columns import derive, named
+from schoolsignal.functions.columns import present
 from schoolsignal.session import configure
 from schoolsignal.sources.schemas import SCHEMAS, ddl
 from schoolsignal.sources.scratch import materialize
@@ -12,6 +13,7 @@ from schoolsignal.sources.tables import Table
 
 COLUMNS = SCHEMAS["qos"]
 FILE_COLUMNS = {name: sql_type for name, sql_type in COLUMNS.items() if name != "iso3_code"}
+COUNTRY_FOLDER = "/(?:iso3_code=)?([^/]*)/[^/]*$"
 
 CSV_OPTIONS = {
     "header": True,
@@ -24,9 +26,6 @@ CSV_OPTIONS = {
     "columnNameOfCorruptRecord": "raw_line",
     "recursiveFileLookup": True,
 }
-REJECT_REASON = """CASE WHEN raw_line IS NOT NULL THEN 'unreadable line'
-    WHEN school_uid IS NULL THEN 'missing school'
-    WHEN report_date IS NULL THEN 'missing date' END"""
 
 
 def feed_tables(spark: SparkSession, lake_dir: str) -> tuple[Table, Table]:
@@ -41,41 +40,52 @@ def load_provider_feeds(spark: SparkSession, deliveries: str, lake_dir: str) ->
     columns stops the load. Rows without a school or date go to the quarantine. The feed has no
     key, so rows that are equal in every column are stored once, however often they are delivered.
     """
-    reader = configure(spark).read.schema(ddl(FILE_COLUMNS | {"raw_line": "string"}))
-    folder_name = "regexp_extract(_metadata.file_path, '/(?:iso3_code=)?([^/]*)/[^/]*$', 1)"
-    delivered = materialize(
-        derive(
-            reader.options(**CSV_OPTIONS).csv(str(deliveries)),
-            iso3_code=f"url_decode(replace({folder_name}, '+', '%2B'))",
-            reject_reason=REJECT_REASON,
-            source_file="_metadata.file_path",
-        )
-    )
+    delivered = materialize(_read_deliveries(spark, deliveries))
     feed, quarantine = feed_tables(spark, lake_dir)
-    usable = delivered.where("reject_reason IS NULL").selectExpr(*COLUMNS)
-    (since,) = usable.selectExpr("string(min(report_date))").first()
-    feed.append_new(usable, list(COLUMNS), f"report_date >= '{since}'" if since else "false")
-    quarantine.append_new(delivered.where("reject_reason IS NOT NULL"), [*COLUMNS, "raw_line"])
+    rejected = present("reject_reason")
+    usable = delivered.where(~rejected).select(*COLUMNS)
+    # Only stored rows of the delivered dates can be repeats, which lets the scan skip the rest.
+    first, last = usable.agg(F.min("report_date"), F.max("report_date")).first()
+    feed.append_new(usable, list(COLUMNS), F.col("report_date").between(first, last))
+    quarantine.append_new(delivered.where(rejected), [*COLUMNS, "raw_line"])
     return _report(delivered, feed.read())
 
 
+def _read_deliveries(spark: SparkSession, deliveries: str) -> DataFrame:
+    """Every delivered row with its country, its file and the reason to reject it, if any."""
+    reader = configure(spark).read.schema(ddl(FILE_COLUMNS | {"raw_line": "string"}))
+    path = F.col("_metadata.file_path")
+    # The path is a URI, in which a plus sign is no space.
+    folder = F.replace(F.regexp_extract(path, COUNTRY_FOLDER, 1), F.lit("+"), F.lit("%2B"))
+    reason = (
+        F.when(present("raw_line"), "unreadable line")
+        .when(F.isnull("school_uid"), "missing school")
+        .when(F.isnull("report_date"), "missing date")
+    )
+    rows = reader.options(**CSV_OPTIONS).csv(str(deliveries))
+    return rows.withColumns(
+        {"iso3_code": F.url_decode(folder), "reject_reason": reason, "source_file": path}
+    )
+
+
 def _report(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """This delivery's rows, its rejects and its repeats, beside what the table now holds."""
-    copies = delivered.groupBy(*COLUMNS, "reject_reason").count()
-    intake = copies.groupBy("iso3_code").agg(
-        *named(
-            delivered_rows="sum(count)",
-            rejected_rows="sum(IF(reject_reason IS NULL, 0, count))",
-            repeated_rows="sum(IF(reject_reason IS NULL, count - 1, 0))",
+    copies, rejected = F.col("count"), present("reject_reason")
+    intake = (
+        delivered.groupBy(*COLUMNS, "reject_reason")
+        .count()
+        .groupBy("iso3_code")
+        .agg(
+            F.sum(copies).alias("delivered_rows"),
+            F.sum(F.when(rejected, copies).otherwise(0)).alias("rejected_rows"),
+            F.sum(F.when(rejected, 0).otherwise(copies - 1)).alias("repeated_rows"),
         )
     )
     holdings = stored.groupBy("iso3_code").agg(
-        *named(
-            stored_rows="count(*)",
-            schools="count(DISTINCT school_uid)",
-            first_date="min(report_date)",
-            last_date="max(report_date)",
-            samples="sum(sample_count)",
-        )
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("school_uid").alias("schools"),
+        F.min("report_date").alias("first_date"),
+        F.max("report_date").alias("last_date"),
+        F.sum("sample_count").alias("samples"),
     )
     return intake.join(holdings, "iso3_code", "left").fillna(0, ["stored_rows", "schools"])

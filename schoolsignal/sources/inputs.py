@@ -22,16 +22,20 @@ class SchemaError(ValueError):
 
 
 class Inputs:
-    """Reads raw tables with their declared schemas: ``Inputs(spark, folder)["pings"]``."""
+    """Reads raw tables with their declared schemas: ``Inputs(spark, folder)["pings"]``.
+
+    A table's files are listed once, so all that is built from one instance sees the same rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._is_plain(name):
-            return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self._plain_path(name))
-        return self._table(name).read().selectExpr(*SCHEMAS[name])
+        if name not in self._opened:
+            self._opened.setdefault(name, self._open(name))
+        return self._opened[name]
 
     def check(self, names: Iterable[str]) -> None:
         """Raise a ``SchemaError`` that lists every missing table, missing column and wrong type.
@@ -43,6 +47,13 @@ class Inputs:
         if problems:
             raise SchemaError(f"Unusable input in {self.folder}: {'; '.join(problems)}")
 
+    def _open(self, name: str) -> DataFrame:
+        if self._is_plain(name):
+            return self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self._plain_path(name))
+        if not self._table(name).exists():
+            raise SchemaError(f"Unusable input in {self.folder}: table {name} is missing")
+        return self._table(name).read().select(*SCHEMAS[name])
+
     def _problems(self, name: str) -> list[str]:
         if self._is_plain(name):
             found = dict(self.spark.read.parquet(self._plain_path(name)).dtypes)

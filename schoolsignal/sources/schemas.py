@@ -8,6 +8,8 @@ from collections.abc import Mapping
 TEST_SOURCES = APP, SERVER_SIDE = "App", "MLab"
 # The columns of measurements that hold JSON.
 PAYLOAD_COLUMNS = ("results", "client_info", "server_info", "wifi_connections")
+# What identifies a device in tests and pings: one installation of the app at one school.
+DEVICE = ("school_uid", "browser_id")
 
 SCHEMAS: dict[str, dict[str, str]] = {
     # One speed test. Speeds are in kbps, latency in ms and volumes in bytes.

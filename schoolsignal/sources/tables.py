@@ -16,16 +16,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from schoolsignal.functions.columns import derive, named, quoted
+from schoolsignal.functions.columns import ColumnOrName, as_column
 from schoolsignal.functions.dates import month_start
 from schoolsignal.sources.files import Folder
 
@@ -47,6 +48,18 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def partition_of(self, folder: str) -> str | None:
+        """The value in a folder's name. A table without partitions counts as one, named null."""
+        value = unquote(folder.rsplit("=", 1)[-1]) if self.folders_by else NULL_VALUE
+        return {NULL_VALUE: None, EMPTY_TEXT: ""}.get(value, value)
+
+    def only(self, partitions: set[str | None]) -> _Version:
+        kept = [name for name in self.folders if self.partition_of(name) in partitions]
+        return replace(self, folders=kept)
+
+    def without(self, partitions: set[str | None]) -> _Version:
+        return self.only(set(map(self.partition_of, self.folders)) - partitions)
+
 
 class Table:
     """A stored table, partitioned by at most one column.
@@ -71,7 +84,8 @@ class Table:
 
     def partitions(self) -> set[str | None]:
         """The values that the table has folders for, as text."""
-        return {_value_of(folder) for folder in self._current().folders}
+        current = self._current()
+        return set(map(current.partition_of, current.folders))
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the result."""
@@ -79,11 +93,13 @@ class Table:
         if not current.number:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         if partitions is None:
-            return self._scan(current, current.folders)
+            return self._scan(current)
         wanted = _as_text(partitions)
-        if current.folders_by == MONTH:
-            return self._scan(current, current.folders).where(_among(self.partition_by, wanted))
-        return self._scan(current, [name for name in current.folders if _value_of(name) in wanted])
+        if current.folders_by != MONTH:
+            return self._scan(current.only(wanted))
+        dates = F.col(self.partition_by)
+        among = dates.isin([value for value in wanted if value is not None])
+        return self._scan(current).where(among | dates.isNull() if None in wanted else among)
 
     def create(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Store ``rows`` as a new table, and refuse if there is one already."""
@@ -104,31 +120,37 @@ class Table:
         """Add ``rows`` to the table."""
         self.replace_partitions([], rows, notes)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], among: str = "true") -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> None:
         """Add one of ``rows`` for each ``key`` that the table lacks, null equalling null.
 
         ``among`` narrows the stored rows that are searched, to let the scan skip files.
         """
         rows = rows.dropDuplicates(list(key))
         if self.exists():
-            identity = f"struct({', '.join(key)})"
-            stored = self.read().where(among).select(*named(_stored=identity))
-            rows = rows.join(stored, F.expr(f"{identity} = _stored"), "left_anti")
+            stored = self.read() if among is None else self.read().where(among)
+            stored_keys = stored.select(F.struct(*key).alias("_stored"))
+            rows = rows.join(stored_keys, F.struct(*key) == F.col("_stored"), "left_anti")
         self.append(rows)
 
     def replace_partitions(
         self, partitions: Iterable[Any], rows: DataFrame, notes: Notes | None = None
     ) -> None:
         """Take ``partitions`` out of the table and put ``rows`` in. No other file is touched."""
-        current, dropped = self._current(), _as_text(partitions)
+        current = self._current()
         if current.number:
             stored = StructType.fromJson(current.schema).simpleString(), current.folders_by
             given = rows.schema.simpleString(), self.partition_by
             if stored != given:
                 raise ValueError(f"{self.path} has columns and partitions {stored}, not {given}")
-        kept = [name for name in current.folders if _value_of(name) not in dropped]
-        rest = _Version(current.number, current.schema, self.partition_by, kept, current.notes)
-        self._publish(rest, rows, notes)
+        self._publish(current.without(_as_text(partitions)), rows, notes)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
+        current = self._current()
+        counts = Counter(map(current.partition_of, current.folders))
+        scattered = {value for value, folders in counts.items() if folders > max_folders}
+        if scattered:
+            self._publish(current.without(scattered), self._scan(current.only(scattered)), None)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table does not use. Ask only while no write is running."""
@@ -138,13 +160,19 @@ class Table:
 
     def _current(self) -> _Version:
         latest = self._published.last_name("*.json")
-        return _Version(**json.loads(self._published.read_text(latest))) if latest else _Version()
+        if latest is None:
+            return _Version(folders_by=self.partition_by)
+        return _Version(**json.loads(self._published.read_text(latest)))
 
     def _publish(self, base: _Version, rows: DataFrame, notes: Notes | None) -> None:
         """Write ``rows`` and publish them, with what ``base`` holds, as the version after it."""
-        folders = base.folders + self._write(rows, base.folders_by)
-        notes = base.notes | dict(notes or {})
-        new = _Version(base.number + 1, rows.schema.jsonValue(), base.folders_by, folders, notes)
+        new = replace(
+            base,
+            number=base.number + 1,
+            schema=rows.schema.jsonValue(),
+            folders=base.folders + self._write(rows, base.folders_by),
+            notes=base.notes | dict(notes or {}),
+        )
         self._published.create_text(f"{new.number:010d}.json", json.dumps(asdict(new)))
 
     def _write(self, rows: DataFrame, folders_by: str | None) -> list[str]:
@@ -152,44 +180,36 @@ class Table:
         if not folders_by:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
+        order = [folders_by]
         if folders_by == MONTH:
-            rows = derive(rows, **{MONTH: month_start(self.partition_by)})
+            rows = rows.withColumn(MONTH, month_start(self.partition_by))
+            order.append(self.partition_by)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.replace("", EMPTY_TEXT, folders_by).hint("rebalance", folders_by)
-        ordered = balanced.sortWithinPartitions(folders_by, self.partition_by)
-        ordered.write.partitionBy(folders_by).parquet(f"{self.path}/{write}")
+        writer = balanced.sortWithinPartitions(*order).write.partitionBy(folders_by)
+        writer.parquet(f"{self.path}/{write}")
         return self._partitions_in(write)
 
-    def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
+    def _scan(self, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        if not folders:
-            nulls = {f.name: f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema}
-            return self.spark.range(1).select(*named(**nulls)).where("false")
+        if not version.folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in version.folders))
         if version.folders_by:
             rows = rows.replace(EMPTY_TEXT, "", version.folders_by)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        return rows.select(*schema.names)
 
     def _partitions_in(self, write: str) -> list[str]:
         names = Folder(self.spark, f"{self.path}/{write}").names("*=*")
         return [f"{write}/{name}" for name in names]
 
 
-def partition_values(rows: DataFrame, column: str) -> list[str | None]:
+def partition_values(rows: DataFrame, column: ColumnOrName) -> list[str | None]:
     """The distinct values of a partition column as text: one per folder, such as one per day."""
-    return [row[0] for row in rows.selectExpr(f"string({column})").distinct().collect()]
-
-
-def _value_of(folder: str) -> str | None:
-    value = unquote(folder.rsplit("=", 1)[-1])
-    return {NULL_VALUE: None, EMPTY_TEXT: ""}.get(value, value)
+    return [row[0] for row in rows.select(as_column(column).cast("string")).distinct().collect()]
 
 
 def _as_text(partitions: Iterable[Any]) -> set[str | None]:
     return {None if value is None else str(value) for value in partitions}
-
-
-def _among(date_column: str, dates: Iterable[str | None]) -> str:
-    listed = ", ".join(quoted(value or NULL_VALUE) for value in dates)
-    return f"array_contains(array({listed}), nvl(string({date_column}), '{NULL_VALUE}'))"

@@ -5,21 +5,22 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.timelines import join_within, merge_spans
-from schoolsignal.functions.columns import derive, named, present
+from schoolsignal.functions.columns import all_of, is_true, present
 from schoolsignal.functions.dates import interval, seconds_between
-from schoolsignal.operators.outages import DEVICE, MAX_CHECK_GAP
+from schoolsignal.operators.outages import MAX_CHECK_GAP
 from schoolsignal.operators.speed_tests import raw_tests
 from schoolsignal.operators.uptime import (
     HOUR_KEY,
-    HOURLY_TOTALS,
     hourly_totals,
+    summed_totals,
     with_hourly_rates,
     with_local_hour,
 )
+from schoolsignal.sources.schemas import DEVICE
 from schoolsignal.sources.tables import partition_values
 from schoolsignal.streaming.sinks import (
     PARTITION,
@@ -27,6 +28,7 @@ from schoolsignal.streaming.sinks import (
     Ledger,
     Period,
     each_batch,
+    filed_by,
     period_of,
     with_periods,
 )
@@ -38,14 +40,13 @@ def count_hourly_uptime(
     """Keep ping totals per live school, device and local hour. A ping's copies count once."""
 
     def merge(totals: DataFrame) -> DataFrame:
-        sums = {name: f"sum({name})" for name in HOURLY_TOTALS}
-        return totals.groupBy(*HOUR_KEY, PARTITION).agg(*named(**sums))
+        return totals.groupBy(*HOUR_KEY, PARTITION).agg(*summed_totals())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = _first_sightings(batch, batch_id, folder, period)
         totals = hourly_totals(with_local_hour(new, school_lookup).where(present("school_uid")))
-        dated = derive(totals, period=period_of("local_date_hour", period))
-        BatchTable(batch.sparkSession, folder, "hours").fold(batch_id, dated, merge)
+        table = BatchTable(batch.sparkSession, folder, "hours")
+        table.fold(batch_id, filed_by(totals, "local_date_hour", period), merge)
 
     return each_batch(pings.where(present("school_uid", "checked_at")), folder, apply)
 
@@ -61,45 +62,24 @@ def track_sessions(
     pings: DataFrame, folder: str, period: Period = "day", max_gap: timedelta = MAX_CHECK_GAP
 ) -> DataStreamWriter:
     """Keep the sessions in which each device was on. A late ping extends one or joins two."""
-    gap = interval(max_gap)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = BatchTable(batch.sparkSession, folder, "sessions")
         if table.holds(batch_id):
             return
-        new = _first_sightings(batch, batch_id, folder, period).select(
-            *DEVICE,
-            *named(
-                session_start="checked_at",
-                session_end="checked_at",
-                pings="1L",
-                failed_pings="bigint(is_connected IS FALSE)",
-            ),
-            PARTITION,
-        )
-        # Sessions are filed by their end, so none before a device's earliest new ping can change.
-        reach = new.groupBy(*DEVICE).agg(
-            *named(since=f"min(session_start) - {gap}", until=f"max(session_end) + {gap}")
-        )
-        reach, starts = with_periods(derive(reach, period=period_of("since", period)))
-        later = [name for name in table.partitions() if starts and name >= min(starts)]
-
-        def stored(periods: list[str | None], in_reach: bool) -> DataFrame:
-            beside = enrich(table.rows_in(periods, new), reach.drop(PARTITION), DEVICE)
-            reached = "coalesce(session_end >= since AND session_start <= until, false)"
-            return beside.where(f"{reached} = {in_reach}").select(*new.columns)
-
-        pieces, touched = with_periods(stored(later, True).union(new))
-        merged = merge_spans(
-            pieces,
-            DEVICE,
-            start="session_start",
-            end="session_end",
-            max_gap=max_gap,
-            totals=["pings", "failed_pings"],
-        )
-        filed = derive(merged, period=period_of("session_end", period))
-        table.apply(batch_id, touched, stored(touched, False).unionByName(filed))
+        new_pings = _first_sightings(batch, batch_id, folder, period)
+        fresh = _merged(_one_session_each(new_pings), max_gap)
+        # Sessions are filed by their end, so no period before the earliest reach can change.
+        reach = F.col("session_start") - interval(max_gap)
+        fresh, reached = with_periods(fresh.withColumn(PARTITION, period_of(reach, period)))
+        later = [name for name in table.partitions() if reached and name >= min(reached)]
+
+        adjoining = _near(table.rows_in(later, fresh), fresh, max_gap, "left_semi")
+        pieces = filed_by(adjoining.unionByName(fresh), "session_end", period)
+        pieces, touched = with_periods(pieces)
+        others = _near(table.rows_in(touched, fresh), fresh, max_gap, "left_anti")
+        joined = filed_by(_merged(pieces, max_gap), "session_end", period)
+        table.apply(batch_id, touched, others.unionByName(joined))
 
     return each_batch(pings.where(present(*DEVICE, "checked_at")), folder, apply)
 
@@ -121,38 +101,30 @@ def match_tests_to_outages(
     Both streams go into one ledger. A pair is written by the batch that brings the later of its
     two rows, whichever side that is and however late it comes.
     """
-    tests = raw_tests(measurements).selectExpr("true AS is_test", "id", *DEVICE, "created_at AS at")
-    failures = pings.where("NOT is_connected").selectExpr(
-        "false AS is_test", "id", *DEVICE, "checked_at AS at", "error_message"
+    tests = raw_tests(measurements).select(
+        F.lit(True).alias("is_test"), "id", *DEVICE, F.col("created_at").alias("at")
+    )
+    failures = pings.where(~F.col("is_connected")).select(
+        F.lit(False).alias("is_test"),
+        "id",
+        *DEVICE,
+        F.col("checked_at").alias("at"),
+        "error_message",
     )
     events = tests.unionByName(failures, allowMissingColumns=True).where(present(*DEVICE, "at"))
 
-    def pairs(test_side: DataFrame, ping_side: DataFrame) -> DataFrame:
-        return join_within(
-            test_side.where("is_test").selectExpr("id AS measurement_id", *DEVICE, "at", PARTITION),
-            ping_side.where("NOT is_test").selectExpr(
-                "id AS ping_id", *DEVICE, "at AS failed_at", "error_message"
-            ),
-            DEVICE,
-            left_time="at",
-            right_time="failed_at",
-            tolerance=tolerance,
-        )
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = BatchTable(batch.sparkSession, folder, "pairs")
         if table.holds(batch_id):
             return
         ledger = Ledger(batch.sparkSession, folder, "ledger")
-        dated = derive(batch, period=period_of("at", period))
-        new = ledger.admit(batch_id, dated, ["is_test", "id"])
-        edges = (period_of(f"at {sign} {interval(tolerance)}", period) for sign in "-+")
-        nearby = derive(new, period=f"explode(array({', '.join(edges)}))")
-        known = ledger.read(partition_values(nearby, PARTITION))
-        found = pairs(new, known).union(pairs(known.where(f"batch_id < {batch_id}"), new))
-        offset = named(offset_seconds=seconds_between("at", "failed_at"))
-        columns = ("measurement_id", "ping_id", *DEVICE, *offset, "error_message", PARTITION)
-        table.apply(batch_id, [], found.select(*columns))
+        new = ledger.admit(batch_id, filed_by(batch, "at", period), ["is_test", "id"])
+        edges = [period_of(F.col("at") + interval(by), period) for by in (-tolerance, tolerance)]
+        within_reach = new.select(F.explode(F.array(*edges)).alias(PARTITION))
+        known = ledger.read(partition_values(within_reach, PARTITION))
+        earlier = known.where(F.col("batch_id") < batch_id)
+        found = _pairs(new, known, tolerance).unionByName(_pairs(earlier, new, tolerance))
+        table.apply(batch_id, [], found)
 
     return each_batch(events, folder, apply)
 
@@ -163,6 +135,58 @@ def outage_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _first_sightings(batch: DataFrame, batch_id: int, folder: str, period: Period) -> DataFrame:
-    columns = ("id", *DEVICE, "checked_at", "is_connected", "latency")
-    dated = batch.select(*columns, *named(period=period_of("checked_at", period)))
-    return Ledger(batch.sparkSession, folder, "ledger").admit(batch_id, dated, ["id"])
+    """The pings of a batch that no earlier batch has delivered, once each."""
+    checks = batch.select("id", *DEVICE, "checked_at", "is_connected", "latency")
+    ledger = Ledger(batch.sparkSession, folder, "ledger")
+    return ledger.admit(batch_id, filed_by(checks, "checked_at", period), ["id"])
+
+
+def _one_session_each(pings: DataFrame) -> DataFrame:
+    return pings.select(
+        *DEVICE,
+        F.col("checked_at").alias("session_start"),
+        F.col("checked_at").alias("session_end"),
+        F.lit(1).alias("pings"),
+        is_true(~F.col("is_connected")).cast("int").alias("failed_pings"),
+    )
+
+
+def _merged(sessions: DataFrame, max_gap: timedelta) -> DataFrame:
+    return merge_spans(
+        sessions,
+        DEVICE,
+        start="session_start",
+        end="session_end",
+        max_gap=max_gap,
+        totals=["pings", "failed_pings"],
+    )
+
+
+def _near(stored: DataFrame, fresh: DataFrame, max_gap: timedelta, how: str) -> DataFrame:
+    """The stored sessions with (``left_semi``) or without (``left_anti``) a fresh one in reach.
+
+    Both sides hold sessions, of which a device has no more than its calendar has gaps.
+    """
+    reach = fresh.select(
+        *(F.col(key).alias(f"fresh_{key}") for key in DEVICE),
+        (F.col("session_start") - interval(max_gap)).alias("since"),
+        (F.col("session_end") + interval(max_gap)).alias("until"),
+    )
+    same_device = all_of(F.col(key) == F.col(f"fresh_{key}") for key in DEVICE)
+    overlap = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
+    return stored.join(reach, same_device & overlap, how)
+
+
+def _pairs(test_side: DataFrame, ping_side: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The tests among the first events, paired with the failed checks among the second."""
+    tests = test_side.where("is_test").select(
+        F.col("id").alias("measurement_id"), *DEVICE, "at", PARTITION
+    )
+    failures = ping_side.where(~F.col("is_test")).select(
+        F.col("id").alias("ping_id"), *DEVICE, F.col("at").alias("failed_at"), "error_message"
+    )
+    near = join_within(
+        tests, failures, DEVICE, left_time="at", right_time="failed_at", tolerance=tolerance
+    )
+    offset = seconds_between("at", "failed_at").alias("offset_seconds")
+    return near.select("measurement_id", "ping_id", *DEVICE, offset, "error_message", PARTITION)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from schoolsignal.functions.columns import derive, named
 from schoolsignal.operators.routers import MB_PER_GB, SCHOOL_DAY, SPEEDS, TRAFFIC
-from schoolsignal.streaming.sinks import PARTITION, BatchTable, Period, each_batch, period_of
+from schoolsignal.streaming.sinks import PARTITION, BatchTable, Period, each_batch, filed_by
 
 
 def summarise_router_days(
@@ -16,7 +16,7 @@ def summarise_router_days(
     """Keep, per school and day, the moments from which its speed statistics follow."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        moments = _moments(derive(batch, period=period_of("report_date", period)))
+        moments = _moments(filed_by(batch, "report_date", period))
         BatchTable(batch.sparkSession, folder, "days").fold(batch_id, moments, _merge)
 
     return each_batch(qos_raw, folder, apply)
@@ -26,40 +26,45 @@ def router_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days of ``summarise_router_days`` with the columns of ``router_daily_stats``."""
     figures = []
     for speed in SPEEDS:
-        stdev = f"IF({speed}_n > 1, sqrt({speed}_squares / ({speed}_n - 1)), NULL)"
-        figures += [f"{speed}_min", f"{speed}_mean", f"{speed}_max", f"{stdev} AS {speed}_stdev"]
-    figures += [f"{name} / {MB_PER_GB} AS {name}_sum" for name in TRAFFIC]
+        count, squares = F.col(f"{speed}_count"), F.col(f"{speed}_squares")
+        stdev = F.when(count > 1, F.sqrt(squares / (count - 1)))
+        figures += [f"{speed}_min", f"{speed}_mean", f"{speed}_max", stdev.alias(f"{speed}_stdev")]
+    figures += [(F.col(name) / MB_PER_GB).alias(f"{name}_sum") for name in TRAFFIC]
     days = BatchTable(spark, folder, "days").read()
-    return days.selectExpr(*SCHOOL_DAY, "num_measurements", *figures)
+    return days.select(*SCHOOL_DAY, "num_measurements", *figures)
 
 
 def _moments(samples: DataFrame) -> DataFrame:
-    figures = {"num_measurements": "count(*)"} | {name: f"sum({name})" for name in TRAFFIC}
+    """Per day: counts, extremes, means, and ``_squares``, the squared deviations from the mean."""
+    figures = [F.count("*").alias("num_measurements")]
+    figures += [F.sum(name).alias(name) for name in TRAFFIC]
     for speed in SPEEDS:
-        figures |= {
-            f"{speed}_n": f"count({speed})",
-            f"{speed}_min": f"min({speed})",
-            f"{speed}_max": f"max({speed})",
-            f"{speed}_mean": f"avg({speed})",
-            f"{speed}_squares": f"var_pop({speed}) * count({speed})",
-        }
-    return samples.groupBy(*SCHOOL_DAY, PARTITION).agg(*named(**figures))
+        figures += [
+            F.count(speed).alias(f"{speed}_count"),
+            F.min(speed).alias(f"{speed}_min"),
+            F.max(speed).alias(f"{speed}_max"),
+            F.avg(speed).alias(f"{speed}_mean"),
+            (F.var_pop(speed) * F.count(speed)).alias(f"{speed}_squares"),
+        ]
+    return samples.groupBy(*SCHOOL_DAY, PARTITION).agg(*figures)
 
 
 def _merge(moments: DataFrame) -> DataFrame:
     """Merge a day's stored and new row by the pairwise rule of Chan, Golub and LeVeque.
 
     It adds squared deviations from the mean, which stay accurate where raw squares would cancel.
+    With two rows per day, ``min`` and ``max`` pick out one each.
     """
-    figures = {name: f"sum({name})" for name in ("num_measurements", *TRAFFIC)}
+    figures = [F.sum(name).alias(name) for name in ("num_measurements", *TRAFFIC)]
     for speed in SPEEDS:
-        n, mean = f"{speed}_n", f"{speed}_mean"
-        between = f"try_divide(pow(max({mean}) - min({mean}), 2) * min({n}) * max({n}), sum({n}))"
-        figures |= {
-            n: f"sum({n})",
-            f"{speed}_min": f"min({speed}_min)",
-            f"{speed}_max": f"max({speed}_max)",
-            mean: f"try_divide(sum({n} * {mean}), sum({n}))",
-            f"{speed}_squares": f"sum({speed}_squares) + {between}",
-        }
-    return moments.groupBy(*SCHOOL_DAY, PARTITION).agg(*named(**figures))
+        count, mean = F.col(f"{speed}_count"), F.col(f"{speed}_mean")
+        spread = (F.max(mean) - F.min(mean)) ** 2
+        between = F.try_divide(spread * F.min(count) * F.max(count), F.sum(count))
+        figures += [
+            F.sum(count).alias(f"{speed}_count"),
+            F.min(f"{speed}_min").alias(f"{speed}_min"),
+            F.max(f"{speed}_max").alias(f"{speed}_max"),
+            F.try_divide(F.sum(count * mean), F.sum(count)).alias(f"{speed}_mean"),
+            (F.sum(f"{speed}_squares") + between).alias(f"{speed}_squares"),
+        ]
+    return moments.groupBy(*SCHOOL_DAY, PARTITION).agg(*figures)

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from schoolsignal.distributed.joins import enrich
-from schoolsignal.functions.columns import derive
+from schoolsignal.functions.columns import ColumnOrName
 from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table, partition_values
 
@@ -22,11 +22,18 @@ from schoolsignal.sources.tables import Table, partition_values
 Period = Literal["day", "week", "month", "quarter"]
 
 PARTITION = "period"
+# Every batch that appends to a partition adds a folder to it. Beyond this many they are merged.
+MAX_FOLDERS_PER_PARTITION = 32
 
 
-def period_of(moment: str, period: Period) -> str:
+def period_of(moment: ColumnOrName, period: Period) -> Column:
     """The first date of the period that holds ``moment``."""
-    return f"date(date_trunc('{period}', {moment}))"
+    return F.to_date(F.date_trunc(period, moment))
+
+
+def filed_by(rows: DataFrame, moment: str, period: Period) -> DataFrame:
+    """``rows`` with the partition column, set from the time in the column ``moment``."""
+    return rows.withColumn(PARTITION, period_of(moment, period))
 
 
 def each_batch(
@@ -63,11 +70,12 @@ class BatchTable(Table):
 
     def rows_in(self, periods: Sequence[str | None], like: DataFrame) -> DataFrame:
         """The stored rows of ``periods``; before the first batch, an empty ``like``."""
-        return self.read(periods) if self.exists() else like.where("false")
+        return self.read(periods) if self.exists() else like.limit(0)
 
     def apply(self, batch_id: int, replaced: Sequence[str | None], rows: DataFrame) -> None:
         """Put ``rows`` in the place of the ``replaced`` periods, as the outcome of a batch."""
         self.replace_partitions(replaced, rows, {"batch_id": batch_id})
+        self.compact(MAX_FOLDERS_PER_PARTITION)
 
     def fold(
         self, batch_id: int, partials: DataFrame, merge: Callable[[DataFrame], DataFrame]
@@ -90,7 +98,8 @@ class Ledger(BatchTable):
         """
         if not self.holds(batch_id):
             rows, periods = with_periods(rows.distinct())
-            known = self.rows_in(periods, rows).select(*key)
-            new = derive(enrich(rows, known, key, "left_anti"), batch_id=f"{batch_id}L")
-            self.append(new, {"batch_id": batch_id, "periods": periods})
-        return self.read(self.notes()["periods"]).where(f"batch_id = {batch_id}")
+            new = rows.join(self.rows_in(periods, rows), list(key), "left_anti")
+            marked = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            self.append(marked, {"batch_id": batch_id, "periods": periods})
+            self.compact(MAX_FOLDERS_PER_PARTITION)
+        return self.read(self.notes()["periods"]).where(F.col("batch_id") == batch_id)

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+import operator
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from schoolsignal.functions.columns import derive, named, present
-from schoolsignal.functions.dates import day, require_monday, snapshots_covering
+from schoolsignal.functions.columns import present
+from schoolsignal.functions.dates import require_monday, snapshots_covering
 from schoolsignal.operators.adoption import with_install_status
-from schoolsignal.operators.app_versions import DEVICE
+from schoolsignal.operators.app_versions import latest_version
 from schoolsignal.operators.consistency import WINDOW_DAYS
-from schoolsignal.operators.speed_tests import ON_A_SCHOOL_DAY, located_tests, normalise, raw_tests
+from schoolsignal.operators.speed_tests import in_school_time, located_tests, raw_tests, speed_tests
 from schoolsignal.operators.validity import with_verdicts
-from schoolsignal.settings import DEFAULTS
+from schoolsignal.settings import DAILY_TARGET, DEFAULTS
+from schoolsignal.sources.schemas import DEVICE
 from schoolsignal.streaming.sinks import (
     PARTITION,
     BatchTable,
     Period,
     each_batch,
-    period_of,
+    filed_by,
     with_periods,
 )
 
@@ -35,6 +38,7 @@ VALIDATED_COLUMNS = (
     "pass_fail_overall",
     "reasons_failed_overall",
 )
+WINDOW_KEY = (PARTITION, "snapshot_date", "school_uid")
 
 
 def validate_tests(
@@ -45,9 +49,8 @@ def validate_tests(
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = BatchTable(batch.sparkSession, folder, "validated_tests")
         if not table.holds(batch_id):
-            judged = with_verdicts(normalise(batch, school_lookup))
-            rows = judged.select(*VALIDATED_COLUMNS, *named(period=period_of("test_date", period)))
-            table.apply(batch_id, [], rows)
+            judged = filed_by(with_verdicts(speed_tests(batch, school_lookup)), "test_date", period)
+            table.apply(batch_id, [], judged.select(*VALIDATED_COLUMNS, PARTITION))
 
     return each_batch(measurements, folder, apply)
 
@@ -65,16 +68,15 @@ def track_devices(measurements: DataFrame, folder: str, buckets: int = 64) -> Da
     """
     devices = (
         raw_tests(measurements)
-        .where(present(*DEVICE, "created_at"))
+        .where(present(*DEVICE, "created_timestamp"))
         .groupBy(*DEVICE)
         .agg(
-            *named(
-                tests="count(*)",
-                first_seen="min(created_at)",
-                last_seen="max(created_at)",
-                last_app_version="max_by(app_version, struct(created_at, id))",
-            )
+            F.count("*").alias("tests"),
+            F.min("created_timestamp").alias("first_seen"),
+            F.max("created_timestamp").alias("last_seen"),
+            latest_version().alias("last_app_version"),
         )
+        .withColumn(PARTITION, F.pmod(F.hash(*DEVICE), F.lit(buckets)))
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -85,8 +87,7 @@ def track_devices(measurements: DataFrame, folder: str, buckets: int = 64) -> Da
             others = table.rows_in(touched, changed).join(changed, list(DEVICE), "left_anti")
             table.apply(batch_id, touched, others.unionByName(changed))
 
-    bucketed = derive(devices, period=f"int(pmod(xxhash64({', '.join(DEVICE)}), {buckets}))")
-    return each_batch(bucketed, folder, apply).outputMode("update")
+    return each_batch(devices, folder, apply).outputMode("update")
 
 
 def device_status(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
@@ -108,42 +109,54 @@ def count_window_activity(
     late test arrives.
     """
     require_monday(first_snapshot)
-    key = (PARTITION, "snapshot_date", "school_uid")
-
-    def pack(days: DataFrame) -> DataFrame:
-        return days.groupBy(*key).agg(*named(days="collect_list(struct(test_date, tests, manual))"))
-
-    def merge(windows: DataFrame) -> DataFrame:
-        days = windows.repartition(*key).selectExpr(*key, "inline(days)").groupBy(*key, "test_date")
-        return pack(days.agg(*named(tests="sum(tests)", manual="sum(manual)")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        mondays = snapshots_covering("test_date", first_snapshot, date.max, WINDOW_DAYS)
         days = (
             located_tests(batch, school_lookup)
-            .where(ON_A_SCHOOL_DAY)
+            .where(in_school_time())
             .groupBy("school_uid", "test_date")
-            .agg(*named(tests="count(*)", manual="count_if(notes = 'manual')"))
+            .agg(
+                F.count("*").alias("tests"), F.count_if(F.col("notes") == "manual").alias("manual")
+            )
+            .withColumn("snapshot_date", F.explode(mondays))
         )
-        mondays = snapshots_covering("test_date", first_snapshot, date.max, WINDOW_DAYS)
-        spread = derive(days, snapshot_date=f"explode({mondays})")
-        windows = pack(derive(spread, period=period_of("snapshot_date", period)))
-        BatchTable(batch.sparkSession, folder, "windows").fold(batch_id, windows, merge)
+        windows = _listing_days(filed_by(days, "snapshot_date", period))
+        BatchTable(batch.sparkSession, folder, "windows").fold(batch_id, windows, _merge_windows)
 
     return each_batch(measurements, folder, apply)
 
 
 def window_activity(
-    spark: SparkSession, folder: str, run_date: date, daily_target: int = 4
+    spark: SparkSession, folder: str, run_date: date, daily_target: int = DAILY_TARGET
 ) -> DataFrame:
     """The counts behind the score, from ``count_window_activity``, up to ``run_date``."""
+
+    def total(counts: str) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("bigint"), operator.add)
+
+    on_target = F.filter("days.tests", lambda tests: tests >= daily_target)
     windows = BatchTable(spark, folder, "windows").read()
-    return windows.where(f"snapshot_date <= {day(run_date)}").select(
+    return windows.where(F.col("snapshot_date") <= run_date).select(
         "snapshot_date",
         "school_uid",
-        *named(
-            total_measurements="aggregate(days.tests, 0L, (total, n) -> total + n)",
-            manual_count="aggregate(days.manual, 0L, (total, n) -> total + n)",
-            active_days="bigint(size(days))",
-            days_meeting_target=f"bigint(size(filter(days.tests, n -> n >= {daily_target})))",
-        ),
+        total("days.tests").alias("total_measurements"),
+        total("days.manual").alias("manual_count"),
+        F.size("days").cast("bigint").alias("active_days"),
+        F.size(on_target).cast("bigint").alias("days_meeting_target"),
+    )
+
+
+def _listing_days(window_days: DataFrame) -> DataFrame:
+    day = F.struct("test_date", "tests", "manual")
+    return window_days.groupBy(*WINDOW_KEY).agg(F.collect_list(day).alias("days"))
+
+
+def _merge_windows(windows: DataFrame) -> DataFrame:
+    """Add up a window's stored and new days. One shuffle by window serves both aggregates."""
+    return _listing_days(
+        windows.repartition(*WINDOW_KEY)
+        .select(*WINDOW_KEY, F.inline("days"))
+        .groupBy(*WINDOW_KEY, "test_date")
+        .agg(F.sum("tests").alias("tests"), F.sum("manual").alias("manual"))
     )

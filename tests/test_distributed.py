@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed import percentiles
 from schoolsignal.distributed.ranking import top_values, with_row_number
@@ -55,7 +56,7 @@ def test_percentiles_are_exact_for_groups_of_any_size(spark, draw, monkeypatch,
 def test_row_numbers_equal_one_window(spark, draw):
     rows = [(draw.choice(["a", None]), draw.choice([1, 2, 3, None]), n) for n in range(300)]
     scores = frame(spark, "k string, score int, id int", rows)
-    numbered = with_row_number(scores, "place", ["k"], section="score", order=["id DESC"])
+    numbered = with_row_number(scores, "place", ["k"], section="score", order=[F.desc("id")])
     one_window = "row_number() OVER (PARTITION BY k ORDER BY score, id DESC)"
     assert values(numbered, "id", "place") == values(scores, "id", one_window)
 
@@ -121,7 +122,7 @@ def test_the_nearest_reading_is_found_across_slices(spark, draw, look_ahead):
         probe_time="asked_at",
         reading_time="read_at",
         tolerance=HALF_HOUR,
-        priority="number",
+        priority=F.col("number"),
         look_ahead=look_ahead,
     )
     assert in_order(matched, "probe", "number") == [nearest(key, at) for key, at, _ in probes]

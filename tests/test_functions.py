@@ -4,13 +4,12 @@ from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from schoolsignal.functions import dates, labels, numbers, versions
-from schoolsignal.functions.columns import quoted
 from tests.helpers import frame, records
 
 
 def evaluate(spark, expression, schema, rows):
     rows = [row if isinstance(row, tuple) else (row,) for row in rows]
-    return [row["x"] for row in records(frame(spark, schema, rows).selectExpr(f"{expression} x"))]
+    return [row["x"] for row in records(frame(spark, schema, rows).select(expression.alias("x")))]
 
 
 def test_ratios_round_exact_halves_away_from_zero(spark):
@@ -75,6 +74,8 @@ def test_install_status_boundaries(spark):
     assert found == ["live", "live", "at-risk", "at-risk", "drop-off", "Unknown"]
 
 
-def test_any_text_survives_quoting(spark):
-    for text in ("Côte d'Ivoire", "back\\slash\\", "') OR true --", "${spark.app.name}", ""):
-        assert evaluate(spark, quoted(text), "n int", [1]) == [text]
+def test_corrections_take_any_text_and_leave_other_keys_alone(spark):
+    texts = ["Côte d'Ivoire", "back\\slash\\", "') OR true --", "${spark.app.name}", ""]
+    fixed = labels.corrected("v", "k", {text: text for text in texts})
+    rows = [(key, "old") for key in [*texts, "other", None]]
+    assert evaluate(spark, fixed, "k string, v string", rows) == [*texts, "old", "old"]

@@ -1,11 +1,11 @@
 """Lookups onto facts with a hot key."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from schoolsignal.distributed import joins
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.distributed.sizes import fits_broadcast
-from schoolsignal.functions.columns import named
+from schoolsignal.distributed.sizes import BROADCAST_LIMIT_SETTING, fits_broadcast, measured_bytes
 from tests.helpers import frame, plan_of, session_conf, values, without_broadcasts
 
 ROWS = 240_000
@@ -17,39 +17,59 @@ def facts(spark):
     return spark.range(ROWS, numPartitions=24).selectExpr("id", "IF(id % 3 = 0, 0, id % 999) AS k")
 
 
+def lookup_from(ids):
+    return ids.groupBy((F.col("id") % 900).alias("k")).agg(F.min("id").alias("label"))
+
+
 @pytest.fixture
 def lookup(spark):
-    return spark.range(2000).groupBy(*named(k="id % 900")).agg(*named(label="min(id)"))
+    return lookup_from(spark.range(2000))
 
 
 def test_only_a_lookup_of_checked_size_is_broadcast(spark, facts, lookup):
     assert "BroadcastHashJoin" in plan_of(enrich(facts, lookup, "k"))
-    huge = spark.range(10**10).groupBy(*named(k="id % 900")).count()
+    huge = lookup_from(spark.range(10**10))
     assert not fits_broadcast(huge)
     assert "Broadcast" not in plan_of(enrich(facts, huge.limit(10**9), "k", "left"))
 
 
-@pytest.mark.parametrize("salt", [False, True])
-def test_null_keys_match_only_on_request(spark, salt):
+def test_a_lookup_from_large_sources_is_broadcast_if_it_measures_small(spark, facts, lookup):
+    def is_shuffled(limit):
+        conf = {"spark.sql.autoBroadcastJoinThreshold": "1", BROADCAST_LIMIT_SETTING: str(limit)}
+        with session_conf(spark, conf):
+            return "SortMergeJoin" in plan_of(enrich(facts, lookup, "k", salt_by="id"))
+
+    size = measured_bytes(lookup)
+    assert [is_shuffled(size), is_shuffled(size - 1)] == [False, True]
+
+
+def test_a_measured_size_counts_text_however_well_it_compresses(spark):
+    repetitive = spark.range(100).select(F.repeat(F.lit("é"), 5000).alias("text"))
+    assert 10**6 < measured_bytes(repetitive) < 1.01 * 10**6
+    assert measured_bytes(repetitive.limit(0)) == 0
+
+
+@pytest.mark.parametrize("salt_by", [None, "k"])
+def test_null_keys_match_only_on_request(spark, salt_by):
     left = frame(spark, "k string", [("a",), (None,), ("z",)])
     right = frame(spark, "k string, n int", [("a", 1), (None, 2)])
     with without_broadcasts(spark):
-        strict = values(enrich(left, right, "k", salt=salt), "k", "n")
-        lenient = values(enrich(left, right, "k", "inner", null_safe=True, salt=salt), "k", "n")
-        unmatched = values(enrich(left, right, "k", "left_anti", salt=salt), "k")
-    assert strict == [(None, None), ("a", 1), ("z", None)]
-    assert lenient == [(None, 2), ("a", 1)]
-    assert unmatched == [None, "z"]
+        strict = enrich(left, right, "k", salt_by=salt_by)
+        lenient = enrich(left, right, "k", "inner", null_safe=True, salt_by=salt_by)
+        unmatched = enrich(left, right, "k", "left_anti", salt_by=salt_by)
+        assert values(strict, "k", "n") == [(None, None), ("a", 1), ("z", None)]
+        assert values(lenient, "k", "n") == [(None, 2), ("a", 1)]
+        assert values(unmatched, "k") == [None, "z"]
 
 
 def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, facts, lookup, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3000)
-    totals = named(rows="count(*)", labels="sum(label)", matched="count(label)")
+    totals = F.count("*").alias("rows"), F.sum("label").alias("sum"), F.count("label").alias("hits")
     expected = enrich(facts, lookup, "k").agg(*totals).first()
     with without_broadcasts(spark), session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = enrich(facts, lookup, "k", salt=True)
-        tasks = joined.selectExpr("label", "spark_partition_id() AS task").groupBy("task")
-        per_task = values(tasks.agg(*totals), "rows", "labels", "matched")
+        joined = enrich(facts, lookup, "k", salt_by="id")
+        tasks = joined.select("label", F.spark_partition_id().alias("task")).groupBy("task")
+        per_task = values(tasks.agg(*totals), "rows", "sum", "hits")
     assert tuple(map(sum, zip(*per_task))) == tuple(expected)
     assert max(per_task)[0] < ROWS / 4
 
@@ -61,6 +81,6 @@ def test_without_salt_spark_can_split_the_hot_partition(spark, facts, lookup):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
     }
     with without_broadcasts(spark), session_conf(spark, tiny_partitions):
-        per_key = enrich(facts, lookup, "k").groupBy("k").agg(*named(total="sum(id + label)"))
+        per_key = enrich(facts, lookup, "k").groupBy("k").agg(F.sum(F.col("id") + F.col("label")))
         per_key.collect()
         assert "skew=true" in plan_of(per_key)

@@ -3,8 +3,8 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from schoolsignal.functions.columns import derive
 from schoolsignal.models import connectivity, dropoff, segments
 from schoolsignal.plans.datasets import Datasets
 from schoolsignal.settings import DEFAULTS
@@ -64,7 +64,8 @@ def test_connection_probability_is_accurate_calibrated_and_blind_to_its_own_labe
     assert abs(sum(chance - known for known, chance in labelled)) <= 0.02 * len(labelled)
 
     uid, _, chance = next(row for row in scored if row[1])
-    flipped = derive(master, connectivity=f"IF(school_uid = '{uid}', 'No', connectivity)")
+    answer = F.when(F.col("school_uid") == uid, "No").otherwise(F.col("connectivity"))
+    flipped = master.withColumn("connectivity", answer)
     again = connectivity.connection_probability(flipped).where(f"school_uid = '{uid}'")
     assert values(again, "probability") == [pytest.approx(chance)]
 

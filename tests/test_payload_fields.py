@@ -4,9 +4,9 @@ import json
 from decimal import Decimal
 
 from schoolsignal.functions.payloads import is_malformed
-from schoolsignal.operators.payload_fields import TRANSFER_FIELDS, with_payload_fields
+from schoolsignal.operators.payload_fields import TRANSFER_FIELDS, network_fields, transfer_fields
 from tests.helpers import frame, records
-from tests.samples import direction, results
+from tests.samples import direction, numbered, results
 
 NOT_JSON = [
     "",
@@ -26,8 +26,9 @@ NOT_JSON = [
 
 
 def flatten(spark, column, payloads):
-    raw = frame(spark, "measurements", [{column: payload} for payload in payloads])
-    return records(with_payload_fields(raw))
+    raw = frame(spark, "measurements", numbered({column: payload} for payload in payloads))
+    fields = network_fields(raw).join(transfer_fields(raw), "measurement_id")
+    return records(fields.orderBy("measurement_id"))
 
 
 def test_anything_but_one_json_value_gives_nothing(spark):
@@ -38,7 +39,7 @@ def test_anything_but_one_json_value_gives_nothing(spark):
 def test_malformed_means_present_but_not_json(spark):
     fine = [None, "null", "7", '"text"', "[]", ' {"a": 1, "a": 2} ']
     texts = frame(spark, "t string", [(text,) for text in NOT_JSON + fine])
-    verdicts = [row["bad"] for row in records(texts.selectExpr(f"{is_malformed('t')} AS bad"))]
+    verdicts = [row["bad"] for row in records(texts.select(is_malformed("t").alias("bad")))]
     assert verdicts == [True] * len(NOT_JSON) + [False] * len(fine)
 
 

@@ -1,6 +1,7 @@
 """The registry, the master and the hand-kept lists."""
 
-from schoolsignal.functions.columns import derive
+from pyspark.sql import functions as F
+
 from schoolsignal.operators.schools import with_geography, with_master_attributes
 from tests.helpers import frame, utc, values
 from tests.samples import SCHOOLS, TIMEZONES, school, world
@@ -45,7 +46,8 @@ def test_corrections_win_and_versions_merge_across_spellings(spark):
 
 def test_further_master_columns_pass_through(spark):
     data = world(spark, school_master=[("a", "KEN")])
-    wide = with_geography(derive(data["school_master"], num_teachers="12"), data["countries"], {})
+    master = data["school_master"].withColumn("num_teachers", F.lit(12))
+    wide = with_geography(master, data["countries"], {})
     assert values(wide, "country", "num_teachers") == [("Kenya", 12)]
 
 
