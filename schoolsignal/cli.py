@@ -28,6 +28,7 @@ from schoolsignal.sources.feeds import load_provider_feeds
 from schoolsignal.sources.schemas import SCHEMAS, ddl
 from schoolsignal.sources.scratch import scratch_scope
 from schoolsignal.sources.tables import Table
+from schoolsignal.sources.views import register_views
 from schoolsignal.streaming import pings, routers, speed_tests
 from schoolsignal.streaming.arrivals import catch_up, read_arrivals
 
@@ -72,6 +73,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _show(rows)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL statement over the stored tables of a folder and show its first rows."""
+    register_views(spark, args.tables)
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
 def _append_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Add the run date, a Monday, to the stored consistency history."""
     history = stored_table(spark, args.output, "consistency_history")
@@ -196,6 +203,12 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--keep-existing", action="store_true", help="do not replace any table")
 
     command("query", _query, reporting).add_argument("name", choices=all_queries(), metavar="NAME")
+
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+    sql.add_argument("--tables", required=True, help="the folder of stored tables")
+    sql.add_argument("--rows", type=int, default=100, help="how many to show")
+
     command("append-snapshot", _append_snapshot, reporting)
     command("merge-tests", _merge_tests, reporting).add_argument("delivery", help="Parquet files")
     command("roll-hourly", _roll_hourly, reporting)

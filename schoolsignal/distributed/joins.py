@@ -55,6 +55,15 @@ def enrich(
     return _join(facts, lookup, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A full outer join in which a hot key can be split, which Spark never does in its own.
+
+    It is ``enrich`` plus the lookup rows that no fact names, so both sides are read twice.
+    """
+    unnamed = lookup.join(facts.select(key).distinct(), key, "left_anti")
+    return enrich(facts, lookup, key).unionByName(unnamed, allowMissingColumns=True)
+
+
 def _salted(
     facts: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str
 ) -> tuple[DataFrame, DataFrame]:

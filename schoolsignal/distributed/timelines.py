@@ -28,6 +28,7 @@ def state_runs(
     time: str,
     state: str,
     tiebreak: Sequence[str] = (),
+    weight: str | None = None,
     max_gap: timedelta | None = None,
     slice_width: timedelta = timedelta(hours=1),
 ) -> DataFrame:
@@ -35,7 +36,8 @@ def state_runs(
 
     ``time`` and ``state`` must not be null. Returns the keys and the state with ``first_at``,
     ``last_at``, ``events``, the ``previous_state``, the time ``next_at`` of the event that follows
-    the run, and a ``position`` by which a key's runs sort.
+    the run, and a ``position`` by which a key's runs sort. Where a row stands for several events,
+    the column ``weight`` says how many.
 
     Runs are first found within each slice. Only a slice's first and last piece can continue in
     another, so at most two rows per slice meet in the task that stitches a key together.
@@ -52,7 +54,7 @@ def state_runs(
         )
         .withColumn("piece", F.count_if("starts").over(_so_far(in_slice)))
         .groupBy(*keys, "slice", "piece", state)
-        .agg(*_run_figures(time, time, F.count("*")))
+        .agg(*_run_figures(time, time, F.sum(weight) if weight else F.count("*")))
     )
 
     # Pieces at the edge of a slice share the null lane; inner pieces stay with their slice.

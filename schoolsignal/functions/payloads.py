@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from schoolsignal.functions.columns import ColumnOrName, as_column
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
 
 # Spark's parsers stop after the first value and ignore what follows it. A text is therefore
 # parsed with a marker behind it, which is only found in its place if the text was one value.

@@ -134,7 +134,12 @@ def version_history(app_tests: DataFrame) -> DataFrame:
     """Each device's versions as dated periods, marked as upgrades or rollbacks."""
     tests = app_tests.where(present(*DEVICE, "created_timestamp") & is_release("app_version"))
     periods = state_runs(
-        tests, DEVICE, time="created_timestamp", state="app_version", tiebreak=["measurement_id"]
+        _with_copies_counted(tests),
+        DEVICE,
+        time="created_timestamp",
+        state="app_version",
+        tiebreak=["measurement_id"],
+        weight="copies",
     )
     numbered = with_row_number(
         materialize(periods), "period_number", DEVICE, section="position.slice", order=["position"]
@@ -178,3 +183,24 @@ def version_share_weekly(
         .agg(F.count("*").alias("devices"))
         .withColumn("device_share", F.col("devices") / F.sum("devices").over(in_country))
     )
+
+
+def _with_copies_counted(tests: DataFrame) -> DataFrame:
+    """A device's simultaneous tests as one row with their number of ``copies``.
+
+    No slice of time can part a test from its re-sent copies, however many there are. Where
+    simultaneous tests differ in version their order matters, so those few stay as they are.
+    """
+    moment = [*DEVICE, "created_timestamp"]
+    moments = materialize(
+        tests.groupBy(*moment).agg(
+            F.min("measurement_id").alias("measurement_id"),
+            F.min("app_version").alias("app_version"),
+            F.count("*").alias("copies"),
+            (F.min("app_version") != F.max("app_version")).alias("mixed"),
+        )
+    )
+    merged = moments.where(~F.col("mixed")).drop("mixed")
+    mixed = moments.where("mixed").select(*moment)
+    single = enrich(tests, mixed, moment, "left_semi", salt_by="measurement_id")
+    return merged.unionByName(single.withColumn("copies", F.lit(1)).select(*merged.columns))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolsignal.distributed.joins import enrich
+from schoolsignal.distributed.joins import enrich, full_join
 from schoolsignal.distributed.percentiles import exact_percentiles
 from schoolsignal.functions.columns import is_true, present
 from schoolsignal.functions.dates import midnight, month_start, week_start, whole_days_between
@@ -100,15 +100,17 @@ def feed_registration(
             whole_days_between(F.max("reported_at"), midnight(run_date)).alias("days_since_last"),
         )
     )
-    schools = (
-        programme_schools.where("in_master")
-        .drop("in_master")
-        .join(monitored, "school_uid", "full")
+    master = programme_schools.where("in_master").drop("in_master")
+    return (
+        full_join(monitored, master, "school_uid")
         .fillna(NOT_FUNDED, FUND_FLAGS)
         .withColumn("school_id_govt", F.coalesce("school_id_govt", "feed_school_id_govt"))
-        .withColumn("registered", F.lower(yes_if_present("first_measurement_date")))
+        .select(
+            *feed_key,
+            *(name for name in master.columns + monitored.columns if name not in feed_key),
+            F.lower(yes_if_present("first_measurement_date")).alias("registered"),
+        )
     )
-    return schools.select(*feed_key, *(name for name in schools.columns if name not in feed_key))
 
 
 def daily_benchmark(

@@ -93,6 +93,37 @@ def unconnected_school_counts(schools: DataFrame, countries: DataFrame) -> DataF
     )
 
 
+def connectivity_changes(
+    schools: DataFrame, school_status: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """Per country and ISO week, the live schools that came online or went offline.
+
+    A school's status is compared with its latest earlier one, however old. Deleted and undecided
+    records are skipped, and of several for one week the last to arrive counts.
+    """
+    week = ("iso_year", "iso_week")
+    decided = F.isnull("deleted") & present("school_id", "connectivity", *week)
+    online, was_online = F.col("online"), F.col("was_online")
+    in_order = Window.partitionBy("school_id").orderBy(*week)
+    history = (
+        school_status.where((F.col("cadence") == "weekly") & decided)
+        .groupBy("school_id", *week)
+        .agg(F.max_by("connectivity", "id").alias("online"))
+        .withColumn("was_online", F.lag(online).over(in_order))
+    )
+    homes = _mapped(schools, countries).select(F.col("id").alias("school_id"), "country")
+    return (
+        history.join(homes, "school_id")
+        .groupBy("country", *week)
+        .agg(
+            F.count("*").alias("schools_rated"),
+            F.count_if(online).alias("connected_schools"),
+            F.count_if(online & ~was_online).alias("came_online"),
+            F.count_if(~online & was_online).alias("went_offline"),
+        )
+    )
+
+
 def provider_coverage(qos: DataFrame) -> DataFrame:
     """The schools that each feed covers and its first date, per provider and per country."""
     feed = ["iso3_code", "provider"]

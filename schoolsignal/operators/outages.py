@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.timelines import join_nearest, state_runs
 from schoolsignal.functions.columns import present
-from schoolsignal.functions.dates import seconds_between
+from schoolsignal.functions.dates import seconds_between, week_start
+from schoolsignal.functions.labels import folded
 from schoolsignal.sources.schemas import DEVICE
 
 # Checks are due every 15 minutes, so this bridges one missed check and no more.
 MAX_CHECK_GAP = timedelta(minutes=30)
 
+# The causes of a failed check, and the words in its error message that tell each. The first wins.
+FAILURE_CAUSES = {
+    "name lookup": "not resolved|dns",
+    "no route": "unreachable",
+    "timeout": "timeout|timed out",
+    "connection dropped": "reset|refused",
+}
+
 
 def outage_episodes(pings: DataFrame, max_gap: timedelta = MAX_CHECK_GAP) -> DataFrame:
     """Each device's runs of failed checks, with the time of recovery if it was observed."""
@@ -60,6 +69,32 @@ def area_outage_hours(
     )
 
 
+def failure_causes(pings: DataFrame, live_schools: DataFrame) -> DataFrame:
+    """Per country, UTC week and cause: the failed checks of live schools, and their share.
+
+    Name lookups and timeouts point to the provider, a missing route to the school's own network.
+    Copies of a ping count once.
+    """
+    week = week_start("checked_at").alias("week_start")
+    per_school = (
+        pings.where(~F.col("is_connected") & present("school_uid", "checked_at"))
+        .select("id", "school_uid", week, _cause().alias("cause"))
+        .distinct()
+        .groupBy("school_uid", "week_start", "cause")
+        .count()
+    )
+    failed, all_causes = F.sum("count"), Window.partitionBy("iso3_code", "week_start")
+    return (
+        enrich(per_school, live_schools.select("school_uid", "iso3_code"), "school_uid", "inner")
+        .groupBy("iso3_code", "week_start", "cause")
+        .agg(
+            failed.alias("failed_checks"),
+            F.count("*").alias("schools"),
+            (failed / F.sum(failed).over(all_causes)).alias("failure_share"),
+        )
+    )
+
+
 def ping_context(
     app_tests: DataFrame, pings: DataFrame, max_age: timedelta = MAX_CHECK_GAP
 ) -> DataFrame:
@@ -84,3 +119,11 @@ def ping_context(
     return matched.select(
         "measurement_id", "ping_id", "is_connected", "ping_latency", age.alias("ping_age_seconds")
     )
+
+
+def _cause() -> Column:
+    message = folded("error_message")
+    cause = F.when(message.isNull() | (message == ""), "not given")
+    for name, words in FAILURE_CAUSES.items():
+        cause = cause.when(message.rlike(words), name)
+    return cause.otherwise("other")

@@ -13,11 +13,22 @@ from schoolsignal.functions.columns import is_true, present
 from schoolsignal.functions.dates import month_start, seconds_between
 from schoolsignal.functions.labels import answered, folded, listing
 from schoolsignal.operators.speed_tests import from_app, speed_tests
+from schoolsignal.sources.schemas import DEVICE
 from schoolsignal.sources.scratch import materialize
 
 EARLIEST_PLAUSIBLE_YEAR = 1000
 # The fields that the registry and the master should agree on.
 SHARED_FIELDS = ("iso3_code", "school_id_govt", "school_name", "admin1", "admin2")
+# Raw tests that agree in all of these are one test, whatever their ids.
+SAME_TEST = (
+    "test_source",
+    "school_uid",
+    "school_id_govt",
+    "browser_id",
+    "created_at",
+    "download",
+    "upload",
+)
 # The bounds of the classes of upload delay, in seconds.
 HOUR, DAY, WEEK = 3600, 86_400, 604_800
 
@@ -148,6 +159,27 @@ def school_match_rate(measurements: DataFrame, school_lookup: DataFrame) -> Data
     )
 
 
+def resent_tests(measurements: DataFrame) -> DataFrame:
+    """The tests that repeat an earlier one under a new id, with its id and all its ``copies``.
+
+    Most reports count such tests again. An anti-join with this list takes them out. Tests without
+    a time cannot be told apart and are never listed.
+    """
+    tests = measurements.where(present("created_at")).select(
+        F.col("id").alias("measurement_id"), *SAME_TEST
+    )
+    repeated = materialize(
+        tests.groupBy(*SAME_TEST)
+        .agg(F.min("measurement_id").alias("original_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        enrich(tests, repeated, SAME_TEST, "inner", null_safe=True, salt_by="measurement_id")
+        .where(F.col("measurement_id") > F.col("original_id"))
+        .select("measurement_id", "original_id", "copies", "test_source", *DEVICE, "created_at")
+    )
+
+
 def upload_delay(pings: DataFrame) -> DataFrame:
     """Per day of receipt, how late pings arrived and how many dates they reached back into."""
     delays = materialize(

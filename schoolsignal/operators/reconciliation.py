@@ -8,13 +8,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolsignal.distributed.joins import enrich
+from schoolsignal.distributed.joins import enrich, full_join
 from schoolsignal.functions.columns import present
 from schoolsignal.functions.dates import midnight, whole_days_between
 from schoolsignal.functions.labels import corrected
 from schoolsignal.operators.adoption import app_school_summary, usage
 from schoolsignal.operators.routers import provider_feed_daily
 from schoolsignal.operators.schools import with_master_attributes
+from schoolsignal.sources.scratch import materialize
 
 SCHOOL_DETAILS = ("school_id_govt", "school_name", "admin1", "admin2", "connectivity")
 APP_SUMMARY = (
@@ -66,7 +67,7 @@ def monitoring_sources(
     routers = _routers(qos_raw.where(F.col("iso3_code") == iso3_code))
     last_times = ("app_last_measurement_date", "router_last")
     last = F.greatest(*(F.coalesce(name, midnight(NEVER)) for name in last_times))
-    sources = routers.join(app, "school_uid", "full").select(
+    sources = full_join(routers, materialize(app), "school_uid").select(
         *ROUTER_KEY,
         _source_label("app_initial_registration_date", "router_measurements").alias("rtm_source"),
         *(f"app_{name}" for name in APP_SUMMARY),

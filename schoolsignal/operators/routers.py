@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,32 @@ def provider_feed_daily(qos: DataFrame) -> DataFrame:
     )
 
 
+def feed_gaps(qos: DataFrame, run_date: date, min_days: int = 3) -> DataFrame:
+    """The runs of at least ``min_days`` dates on which a provider reported for no school at all.
+
+    In the weekly tables such a gap looks like schools dropping out. A gap that has lasted until
+    the eve of ``run_date`` is open, and ``schools_before`` reported on the last date before it.
+    """
+    feed, day = ("iso3_code", "provider"), F.col("report_date")
+    next_report = F.lead(day).over(Window.partitionBy(*feed).orderBy(day))
+    last_missing = F.date_sub(F.coalesce("next_report", F.lit(run_date)), 1)
+    return (
+        qos.where(present("provider") & (day <= run_date))
+        .groupBy(*feed, day)
+        .agg(F.count_distinct("school_uid").alias("schools_before"))
+        .withColumn("next_report", next_report)
+        .select(
+            *feed,
+            F.date_add(day, 1).alias("first_missing"),
+            last_missing.alias("last_missing"),
+            F.datediff(last_missing, day).alias("missing_days"),
+            "schools_before",
+            F.isnull("next_report").alias("is_open"),
+        )
+        .where(F.col("missing_days") >= min_days)
+    )
+
+
 def router_daily_stats(qos_raw: DataFrame) -> DataFrame:
     """Daily speed statistics and traffic in GB per school, over all of its routers."""
     statistics = {"min": F.min, "mean": F.avg, "max": F.max, "stdev": F.stddev_samp}

@@ -56,6 +56,39 @@ def school_weekly_speed(tests: DataFrame, school_master: DataFrame) -> DataFrame
     )
 
 
+def service_levels(
+    weekly_speed: DataFrame,
+    weekly_uptime: DataFrame,
+    school_tags: DataFrame,
+    min_uptime: float = 0.9,
+) -> DataFrame:
+    """Per school and week, whether its line was both fast and reliable enough.
+
+    A shortfall on either side is reported even if the other was not measured; 'met' needs both.
+    The credit status shows which lines a connectivity credit pays for.
+    """
+    slow, unreliable = F.col("benchmark_status") != "good", F.col("uptime") < min_uptime
+    level = (
+        F.when(slow & unreliable, "slow and unreliable")
+        .when(slow, "slow")
+        .when(unreliable, "unreliable")
+        .when(present("benchmark_status", "uptime"), "met")
+        .otherwise("partly measured")
+    )
+    weeks = weekly_speed.join(weekly_uptime, ["school_uid", "week_start"], "full")
+    return enrich(weeks, school_tags, "school_uid").select(
+        "school_uid",
+        "week_start",
+        "credit_status",
+        "tests",
+        "median_download",
+        "benchmark",
+        "observed_hours",
+        "uptime",
+        level.alias("service_level"),
+    )
+
+
 def isp_scorecard(tests: DataFrame) -> DataFrame:
     """Each country's providers, ranked by the median of their schools' median speeds.
 

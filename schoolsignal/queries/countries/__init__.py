@@ -29,6 +29,12 @@ def connectivity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return Datasets(spark, data_dir)["connectivity_shares"]
 
 
+def connectivity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and week, the schools that the map saw come online or go offline."""
+    data = Datasets(spark, data_dir)
+    return countries.connectivity_changes(data["schools"], data["school_status"], data["countries"])
+
+
 def provider_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schools that each provider feed covers, and since when."""
     return Datasets(spark, data_dir)["provider_coverage"]

@@ -67,6 +67,13 @@ def provider_feed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return routers.provider_feed_daily(Datasets(spark, data_dir)["qos"])
 
 
+def provider_feed_gaps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The runs of days for which a provider delivered nothing, so that they can be asked for."""
+    return routers.feed_gaps(Datasets(spark, data_dir)["qos"], settings.run_date)
+
+
 def router_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily speed statistics and traffic per school, from raw router samples."""
     return routers.router_daily_stats(Datasets(spark, data_dir)["qos_raw"])

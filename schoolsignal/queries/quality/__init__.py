@@ -55,6 +55,11 @@ def school_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.school_match_rate(data["measurements"], data["school_lookup"])
 
 
+def resent_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tests that repeat an earlier one under a new id, and so count twice in most reports."""
+    return quality.resent_tests(Datasets(spark, data_dir)["measurements"])
+
+
 def ping_upload_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late pings arrive, which tells how far back a refresh has to look."""
     return quality.upload_delay(Datasets(spark, data_dir)["pings"])

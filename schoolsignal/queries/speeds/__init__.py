@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolsignal.operators import speeds
+from schoolsignal.operators import speeds, uptime
 from schoolsignal.plans.datasets import Datasets
 
 
@@ -14,6 +14,16 @@ def school_weekly_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return speeds.school_weekly_speed(data["tests"], data["school_master"])
 
 
+def school_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school and week, whether its line was both fast and reliable enough."""
+    data = Datasets(spark, data_dir)
+    return speeds.service_levels(
+        speeds.school_weekly_speed(data["tests"], data["school_master"]),
+        uptime.school_weekly_uptime(data["pings"], data["school_lookup"]),
+        data["school_tags"],
+    )
+
+
 def isp_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's internet providers, ranked by the speed their schools get."""
     return speeds.isp_scorecard(Datasets(spark, data_dir)["tests"])

@@ -59,6 +59,12 @@ def area_outage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.area_outage_hours(data["pings"], data["live_schools"])
 
 
+def ping_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and week, why connectivity checks failed, by their error messages."""
+    data = Datasets(spark, data_dir)
+    return outages.failure_causes(data["pings"], data["live_schools"])
+
+
 def ping_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every app test with the connection state that its device last reported."""
     data = Datasets(spark, data_dir)

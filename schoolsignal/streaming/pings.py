@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from schoolsignal.distributed.timelines import join_within, merge_spans
-from schoolsignal.functions.columns import all_of, is_true, present
+from schoolsignal.functions.columns import is_true, present
 from schoolsignal.functions.dates import interval, seconds_between
 from schoolsignal.operators.outages import MAX_CHECK_GAP
 from schoolsignal.operators.speed_tests import raw_tests
@@ -63,23 +63,26 @@ def track_sessions(
 ) -> DataStreamWriter:
     """Keep the sessions in which each device was on. A late ping extends one or joins two."""
 
+    def merge(pieces: DataFrame) -> DataFrame:
+        whole = merge_spans(
+            pieces,
+            DEVICE,
+            start="session_start",
+            end="session_end",
+            max_gap=max_gap,
+            totals=["pings", "failed_pings"],
+        )
+        return filed_by(whole, "session_end", period)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = BatchTable(batch.sparkSession, folder, "sessions")
         if table.holds(batch_id):
             return
         new_pings = _first_sightings(batch, batch_id, folder, period)
-        fresh = _merged(_one_session_each(new_pings), max_gap)
-        # Sessions are filed by their end, so no period before the earliest reach can change.
-        reach = F.col("session_start") - interval(max_gap)
-        fresh, reached = with_periods(fresh.withColumn(PARTITION, period_of(reach, period)))
-        later = [name for name in table.partitions() if reached and name >= min(reached)]
-
-        adjoining = _near(table.rows_in(later, fresh), fresh, max_gap, "left_semi")
-        pieces = filed_by(adjoining.unionByName(fresh), "session_end", period)
-        pieces, touched = with_periods(pieces)
-        others = _near(table.rows_in(touched, fresh), fresh, max_gap, "left_anti")
-        joined = filed_by(_merged(pieces, max_gap), "session_end", period)
-        table.apply(batch_id, touched, others.unionByName(joined))
+        fresh, touched = with_periods(merge(_one_session_each(new_pings)))
+        if table.exists():
+            touched += _periods_within_reach(table, fresh, max_gap)
+        table.apply(batch_id, touched, merge(table.rows_in(touched, fresh).unionByName(fresh)))
 
     return each_batch(pings.where(present(*DEVICE, "checked_at")), folder, apply)
 
@@ -151,30 +154,21 @@ def _one_session_each(pings: DataFrame) -> DataFrame:
     )
 
 
-def _merged(sessions: DataFrame, max_gap: timedelta) -> DataFrame:
-    return merge_spans(
-        sessions,
-        DEVICE,
-        start="session_start",
-        end="session_end",
-        max_gap=max_gap,
-        totals=["pings", "failed_pings"],
-    )
-
+def _periods_within_reach(
+    table: BatchTable, fresh: DataFrame, max_gap: timedelta
+) -> list[str | None]:
+    """The partitions with a session that a fresh one may adjoin: same device, and a common day."""
 
-def _near(stored: DataFrame, fresh: DataFrame, max_gap: timedelta, how: str) -> DataFrame:
-    """The stored sessions with (``left_semi``) or without (``left_anti``) a fresh one in reach.
+    def days_of(spans: DataFrame, margin: timedelta) -> DataFrame:
+        first = F.to_date(F.col("session_start") - interval(margin))
+        last = F.to_date(F.col("session_end") + interval(margin))
+        return spans.withColumn("day", F.explode(F.sequence(first, last)))
 
-    Both sides hold sessions, of which a device has no more than its calendar has gaps.
-    """
-    reach = fresh.select(
-        *(F.col(key).alias(f"fresh_{key}") for key in DEVICE),
-        (F.col("session_start") - interval(max_gap)).alias("since"),
-        (F.col("session_end") + interval(max_gap)).alias("until"),
-    )
-    same_device = all_of(F.col(key) == F.col(f"fresh_{key}") for key in DEVICE)
-    overlap = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-    return stored.join(reach, same_device & overlap, how)
+    reach = days_of(fresh, max_gap).select(*DEVICE, "day").distinct()
+    # No session that ends before the first day in reach matters, so the scan can skip its files.
+    first_day = reach.agg(F.min("day")).first()[0]
+    stored = days_of(table.read().where(F.col("session_end") >= first_day), timedelta(0))
+    return partition_values(stored.join(reach, [*DEVICE, "day"], "left_semi"), PARTITION)
 
 
 def _pairs(test_side: DataFrame, ping_side: DataFrame, tolerance: timedelta) -> DataFrame:
