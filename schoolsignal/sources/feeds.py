@@ -9,7 +9,7 @@ from schoolsignal.functions.columns import present
 from schoolsignal.session import configure
 from schoolsignal.sources.schemas import SCHEMAS, ddl
 from schoolsignal.sources.scratch import materialize
-from schoolsignal.sources.tables import Table
+from schoolsignal.sources.tables import NULL_VALUE, Table
 
 COLUMNS = SCHEMAS["qos"]
 FILE_COLUMNS = {name: sql_type for name, sql_type in COLUMNS.items() if name != "iso3_code"}
@@ -62,10 +62,10 @@ def _read_deliveries(spark: SparkSession, deliveries: str) -> DataFrame:
         .when(F.isnull("school_uid"), "missing school")
         .when(F.isnull("report_date"), "missing date")
     )
+    # A provider that exports with Spark gives the folder of an empty code the name of a null.
+    code = F.when(folder == NULL_VALUE, "").otherwise(F.url_decode(folder))
     rows = reader.options(**CSV_OPTIONS).csv(str(deliveries))
-    return rows.withColumns(
-        {"iso3_code": F.url_decode(folder), "reject_reason": reason, "source_file": path}
-    )
+    return rows.withColumns({"iso3_code": code, "reject_reason": reason, "source_file": path})
 
 
 def _report(delivered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -150,7 +150,9 @@ class Table:
         counts = Counter(map(current.partition_of, current.folders))
         scattered = {value for value, folders in counts.items() if folders > max_folders}
         if scattered:
-            self._publish(current.without(scattered), self._scan(current.only(scattered)), None)
+            rows = self._scan(current.only(scattered))
+            merged = rows if current.folders_by else rows.hint("rebalance")
+            self._publish(current.without(scattered), merged, None)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table does not use. Ask only while no write is running."""

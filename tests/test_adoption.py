@@ -45,6 +45,17 @@ def test_version_history_compares_by_number(spark):
     ]
 
 
+def test_simultaneous_tests_count_as_copies_or_go_by_id(spark):
+    copies = 3 * [speed_test("2025-10-01", app_version="1.0.0")]
+    mixed = [speed_test("2025-10-02", app_version=v) for v in ("1.0.0", "1.0.1", "1.0.0")]
+    periods = app_versions.version_history(world(spark, measurements=copies + mixed)["app_tests"])
+    assert in_order(periods, "period_number", "change_type", "tests") == [
+        ("first", 4),
+        ("upgrade", 1),
+        ("rollback", 1),
+    ]
+
+
 def test_an_unknown_login_state_counts_as_logged_in(spark):
     rows = [{"school_uid": "ke", "user_id": "b", "is_active": on} for on in (True, None, False)]
     stats = adoption.registration_stats(world(spark, registrations=rows)["registrations"])

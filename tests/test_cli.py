@@ -37,6 +37,15 @@ def test_any_query_can_be_stored(run):
     assert run("country_versions", "query", "country_versions").isEmpty()
 
 
+def test_stored_tables_can_be_asked_in_sql(run, tmp_path, capsys):
+    run("school_lookup", "query", "school_lookup")
+    run("ping_hourly", "refresh", "--tables", "ping_hourly", "--run-date", "2025-10-21")
+    capsys.readouterr()
+    statement = "SELECT max(zone_name) FROM ping_hourly JOIN school_lookup USING (school_uid)"
+    main(["sql", statement, "--tables", str(tmp_path / "out")])
+    assert "Asia/Kathmandu" in capsys.readouterr().out
+
+
 def test_incremental_jobs(run, tmp_path):
     delivery = tmp_path / "in" / "measurements.parquet"
     assert run("measurement_data_current", "merge-tests", delivery).count() == 1

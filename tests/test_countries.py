@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from schoolsignal.operators.countries import growth_timeline
+from schoolsignal.operators.countries import connectivity_changes, growth_timeline
 from tests.helpers import in_order, utc, values
 from tests.samples import school, world
 
@@ -51,3 +51,26 @@ def test_a_missing_funnel_stage_is_null_and_a_feed_can_be_one_provider(spark):
         ("Mongolia", 1, None),
         ("Nepal", None, None),
     ]
+
+
+def test_a_change_is_judged_against_the_last_decided_week(spark):
+    records = [
+        (2024, 52, False, None),
+        (2025, 1, None, None),
+        (2025, 2, False, None),
+        (2025, 2, True, None),
+        (2025, 3, True, "2025-02-01"),
+        (2025, 9, False, None),
+    ]
+    fields = ("iso_year", "iso_week", "connectivity", "deleted")
+    statuses = [
+        {"id": n, "school_id": 1, "cadence": "weekly"} | dict(zip(fields, record))
+        for n, record in enumerate(records)
+    ]
+    data = world(spark, school_status=statuses)
+    changes = connectivity_changes(data["schools"], data["school_status"], data["countries"])
+    assert values(changes, "iso_year", "iso_week", "came_online", "went_offline") == [
+        (2024, 52, 0, 0),
+        (2025, 2, 1, 0),
+        (2025, 9, 0, 1),
+    ]

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed import joins
-from schoolsignal.distributed.joins import enrich
+from schoolsignal.distributed.joins import enrich, full_join
 from schoolsignal.distributed.sizes import BROADCAST_LIMIT_SETTING, fits_broadcast, measured_bytes
-from tests.helpers import frame, plan_of, session_conf, values, without_broadcasts
+from tests.helpers import assert_same_rows, frame, plan_of, session_conf, values, without_broadcasts
 
 ROWS = 240_000
 
@@ -62,6 +62,12 @@ def test_null_keys_match_only_on_request(spark, salt_by):
         assert values(unmatched, "k") == [None, "z"]
 
 
+def test_the_full_join_equals_sparks_own(spark):
+    left = frame(spark, "k string, m int", [("a", 1), ("a", 2), ("b", 3), (None, 4)])
+    right = frame(spark, "k string, n int", [("a", 5), ("c", 6), (None, 7)])
+    assert_same_rows(full_join(left, right, "k"), left.join(right, "k", "full"))
+
+
 def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, facts, lookup, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3000)
     totals = F.count("*").alias("rows"), F.sum("label").alias("sum"), F.count("label").alias("hits")

@@ -1,7 +1,9 @@
 """Provider benchmarks, routers and their reconciliation with the app."""
 
+from datetime import date
+
 from schoolsignal import Settings
-from schoolsignal.operators import benchmarks
+from schoolsignal.operators import benchmarks, routers
 from tests.helpers import in_order, utc, values
 from tests.samples import speed_test, world
 
@@ -92,3 +94,11 @@ def test_the_daily_comparison_takes_the_greatest_version_as_text(spark):
     )
     columns = "data_source", "app_tests", "app_version"
     assert values(data["mng_measurements"], *columns) == [("both", 2, "1.0.9")]
+
+
+def test_a_feed_has_a_gap_only_when_no_school_reports(spark):
+    days = [("a", 1), ("b", 4), ("a", 8), ("b", 8), ("a", 25)]
+    rows = [brazilian(uid, provider="p", report_date=date(2025, 10, day)) for uid, day in days]
+    gaps = routers.feed_gaps(world(spark, qos=rows)["qos"], date(2025, 10, 20))
+    columns = "day(first_missing)", "missing_days", "schools_before", "is_open"
+    assert values(gaps, *columns) == [(5, 3, 1, False), (9, 11, 2, True)]

@@ -1,7 +1,11 @@
 """Every query against its plain SQL, and what its plan may contain."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from schoolsignal.distributed import sizes
 from schoolsignal.plans.datasets import Datasets
 from schoolsignal.queries import estimates, predictions, speed_tests, uptime
 from schoolsignal.queries.catalog import all_queries
@@ -16,11 +20,25 @@ EXACT = {
 }
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written during the test, intermediate steps included."""
+    frames, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, df):
+        frames.append(df)
+        start_writing(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_plain_sql(spark, rough_data, name):
+def test_query_equals_its_plain_sql(spark, rough_data, written, name):
     rows = EXACT[name](spark, rough_data)
-    for unscalable in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert unscalable not in plan_of(rows)
+    for plan in map(plan_of, [*written, rows]):
+        for unscalable in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+            assert unscalable not in plan
     assert_same_rows(rows, run_sql(rough_data, plain_sql(name)))
 
 
@@ -44,6 +62,15 @@ def test_validity_parses_the_results_once_and_renders_no_snapshot(spark, rough_d
         assert "get_json_object" not in plan
 
 
+def test_the_school_join_shuffles_no_raw_results(spark, rough_data, monkeypatch):
+    monkeypatch.setattr(sizes, "BYTES_PER_CORE", 0)
+    with without_broadcasts(spark):
+        plan = plan_of(speed_tests.failure_rates(spark, rough_data))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert any("s2c_has_snapshot" in columns for columns in shuffled)
+    assert not any("results" in columns or "final_snapshot" in columns for columns in shuffled)
+
+
 def test_the_start_date_reaches_the_ping_scan(spark, rough_data):
     plan = plan_of(uptime.ping_daily_uptime(spark, rough_data))
     assert "GreaterThanOrEqual(checked_at,2025-05-01" in plan

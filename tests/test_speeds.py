@@ -2,9 +2,9 @@
 
 import json
 
-from schoolsignal.operators import speeds
+from schoolsignal.operators import speeds, uptime
 from tests.helpers import in_order, values
-from tests.samples import speed_test, world
+from tests.samples import ping, speed_test, world
 
 
 def measured(mbps, at="2025-10-06 08:00", uid="ke", asn="AS1", **columns):
@@ -42,3 +42,20 @@ def test_a_drop_needs_five_earlier_days_and_less_than_half_their_speed(spark):
     raw = [measured(mbps, f"2025-10-0{n} 08:00") for n, mbps in enumerate(daily, start=1)]
     alerts = speeds.speed_drop_alerts(world(spark, measurements=raw)["tests"])
     assert in_order(alerts, "local_date", "is_drop") == [False] * 6 + [True]
+
+
+def test_a_service_level_is_met_only_when_both_sides_were_measured(spark):
+    weeks = {1: (60, True), 8: (5, False), 15: (5, None), 22: (None, False), 29: (60, None)}
+    at = "2025-09-{:02} 08:00".format
+    data = world(
+        spark,
+        measurements=[measured(mbps, at(day)) for day, (mbps, _) in weeks.items() if mbps],
+        pings=[ping(at(day), up) for day, (_, up) in weeks.items()],
+    )
+    levels = speeds.service_levels(
+        speeds.school_weekly_speed(data["tests"], data["school_master"]),
+        uptime.school_weekly_uptime(data["pings"], data["school_lookup"]),
+        data["school_tags"],
+    )
+    expected = ["met", "slow and unreliable", "slow", "unreliable", "partly measured"]
+    assert in_order(levels, "week_start", "service_level") == expected

@@ -1,6 +1,6 @@
 """Streaming jobs give the batch result, whatever arrives late and wherever they are stopped."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +10,7 @@ from schoolsignal.operators import consistency
 from schoolsignal.operators.routers import router_daily_stats
 from schoolsignal.settings import DEFAULTS
 from schoolsignal.sources.scratch import materialize
-from schoolsignal.streaming import pings, routers, speed_tests
+from schoolsignal.streaming import pings, routers, sinks, speed_tests
 from schoolsignal.streaming.arrivals import catch_up, read_arrivals
 from schoolsignal.streaming.sinks import BatchTable
 from tests.helpers import arrow_table, assert_same_rows, frame, in_order, utc, values
@@ -27,8 +27,9 @@ def run(spark, tmp_path, monkeypatch):
     """Feed a job two deliveries of raw tables and return its folder.
 
     The job is stopped twice in the second batch: before its result is stored, and then after that
-    but before Spark has noted the batch as done.
+    but before Spark has noted the batch as done. Every append is compacted at once.
     """
+    monkeypatch.setattr(sinks, "MAX_FOLDERS_PER_PARTITION", 1)
     apply = BatchTable.apply
 
     def stop(stored):
@@ -127,6 +128,14 @@ def test_a_late_ping_joins_two_sessions_across_midnight(spark, run):
     ]
 
 
+def test_a_late_ping_finds_a_session_that_ends_days_later(spark, run):
+    always_on = [ping(utc("2025-10-01") + timedelta(minutes=30 * n), id=n) for n in range(200)]
+    late = [ping("2025-09-30 23:45", id=-1), ping("2025-10-02 12:10", id=-2)]
+    folder = run(pings.track_sessions, {"pings": always_on}, {"pings": late})
+    found = values(pings.sessions(spark, folder), "session_start", "pings")
+    assert found == [(utc("2025-09-30 23:45"), 202)]
+
+
 def test_a_pair_is_found_whichever_side_comes_late(spark, run):
     failure = ping("2025-10-05 23:50", False, id=1)
     first = {"measurements": [speed_test("2025-10-05 23:55", id=1)], "pings": [failure]}

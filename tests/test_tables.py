@@ -70,6 +70,19 @@ def test_only_new_keys_are_appended(spark, tmp_path):
     assert values(table.read(), "place") == [None, ""]
 
 
+@pytest.mark.parametrize("partition_by, files", [("place", 2), (None, 1)])
+def test_compacting_merges_appends_and_keeps_rows_and_notes(spark, tmp_path, partition_by, files):
+    table = Table(spark, tmp_path, partition_by)
+    for n, place in enumerate(["a", "a", "b", "a"]):
+        table.append(rows(spark, (place, n)), {"last": n})
+    table.compact(max_folders=4)
+    assert table.superseded_folders() == []
+
+    Table(spark, tmp_path).compact()
+    assert values(table.read(), "n", "place") == [(0, "a"), (1, "a"), (2, "b"), (3, "a")]
+    assert (len(table.read().inputFiles()), table.notes()) == (files, {"last": 3})
+
+
 def test_a_table_stored_by_month_is_still_read_by_date(spark, tmp_path):
     days = frame(spark, "on date", [("2025-01-01",), ("2025-01-02",), ("2025-02-01",), (None,)])
     table = Table(spark, tmp_path, "on")

@@ -80,3 +80,17 @@ def test_an_area_is_out_when_two_schools_and_half_of_all_are(spark):
     data = world(spark, pings=pings, schools=SCHOOLS + [school(9 + n, f"s{n}") for n in range(4)])
     hours = outages.area_outage_hours(data["pings"], data["live_schools"])
     assert values(hours, "schools_down", "is_area_outage") == [(1, False), (2, True)]
+
+
+def test_the_cause_of_a_failure_is_read_from_its_whole_message(spark):
+    # The error messages are made up for the test.
+    messages = ["retrying\n" * 500 + "Timed Out", "DNS timeout", "DNS timeout", " ", None, "?"]
+    failed = [ping("2025-10-06", False, id=n, error_message=m) for n, m in enumerate(messages)]
+    data = world(spark, pings=[*failed, failed[0], ping("2025-10-06", None, id=9)])
+    causes = outages.failure_causes(data["pings"], data["live_schools"])
+    assert values(causes, "cause", "failed_checks") == [
+        ("name lookup", 2),
+        ("not given", 2),
+        ("other", 1),
+        ("timeout", 1),
+    ]
