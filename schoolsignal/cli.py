@@ -7,8 +7,10 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,21 +28,30 @@ from schoolsignal.sources.database import Database, extract_tables
 from schoolsignal.sources.exports import load_measurement_exports
 from schoolsignal.sources.feeds import load_provider_feeds
 from schoolsignal.sources.schemas import SCHEMAS, ddl
-from schoolsignal.sources.scratch import scratch_scope
+from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table
 from schoolsignal.sources.views import register_views
-from schoolsignal.streaming import pings, routers, speed_tests
+from schoolsignal.streaming import heartbeats, pings, routers, speed_tests
 from schoolsignal.streaming.arrivals import catch_up, read_arrivals
 
-# Each streaming job with the raw tables it follows and the fixed datasets it needs.
-STREAMS: dict[str, tuple[Callable[..., DataStreamWriter], list[str], list[str]]] = {
-    "validated-tests": (speed_tests.validate_tests, ["measurements"], ["school_lookup"]),
-    "device-status": (speed_tests.track_devices, ["measurements"], []),
-    "consistency-windows": (speed_tests.count_window_activity, ["measurements"], ["school_lookup"]),
-    "ping-uptime": (pings.count_hourly_uptime, ["pings"], ["school_lookup"]),
-    "ping-sessions": (pings.track_sessions, ["pings"], []),
-    "tests-near-outages": (pings.match_tests_to_outages, ["measurements", "pings"], []),
-    "router-daily": (routers.summarise_router_days, ["qos_raw"], []),
+
+class Stream(NamedTuple):
+    """A streaming job, the raw tables it follows, and whether it also takes the school lookup."""
+
+    job: Callable[..., DataStreamWriter]
+    follows: Sequence[str]
+    lookup: bool = False
+
+
+STREAMS = {
+    "validated-tests": Stream(speed_tests.validate_tests, ["measurements"], lookup=True),
+    "device-status": Stream(speed_tests.track_devices, ["measurements"]),
+    "consistency-windows": Stream(speed_tests.count_window_activity, ["measurements"], lookup=True),
+    "ping-uptime": Stream(pings.count_hourly_uptime, ["pings"], lookup=True),
+    "ping-sessions": Stream(pings.track_sessions, ["pings"]),
+    "tests-near-outages": Stream(pings.match_tests_to_outages, ["measurements", "pings"]),
+    "router-daily": Stream(routers.summarise_router_days, ["qos_raw"]),
+    "heartbeats": Stream(heartbeats.record_heartbeats, ["pings"]),
 }
 
 
@@ -118,10 +129,11 @@ def _daily_uptime(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files in <arrivals>/<raw table>."""
-    job, followed, fixed = STREAMS[args.name]
-    data = Datasets(spark, args.input)
-    streams = [read_arrivals(spark, name, f"{args.arrivals}/{name}") for name in followed]
-    writer = job(*streams, *(data[name] for name in fixed), f"{args.output}/{args.name}")
+    stream = STREAMS[args.name]
+    inputs = [read_arrivals(spark, name, f"{args.arrivals}/{name}") for name in stream.follows]
+    if stream.lookup:
+        inputs.append(materialize(Datasets(spark, args.input)["school_lookup"]))
+    writer = stream.job(*inputs, f"{args.output}/{args.name}")
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -162,15 +174,19 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 
 
 def _settings(args: Namespace) -> Settings:
-    fields = ("run_date", "first_snapshot", "daily_target", "lookback_days", "ping_start")
-    return Settings(**{field: getattr(args, field) for field in fields})
+    return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+
+
+def _read_times(path: str) -> dict[str, datetime]:
+    listed = json.loads(Path(path).read_text(encoding="utf-8"))
+    return {key: datetime.fromisoformat(moment) for key, moment in listed.items()}
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=40)
 
 
-def _parser() -> ArgumentParser:
+def _reporting_options() -> ArgumentParser:
     reporting = ArgumentParser(add_help=False)
     reporting.add_argument("--input", required=True, help="the folder of raw tables")
     reporting.add_argument("--output", required=True, help="the folder for the results")
@@ -183,11 +199,25 @@ def _parser() -> ArgumentParser:
     }.items():
         default = getattr(DEFAULTS, flag.replace("-", "_"))
         reporting.add_argument(f"--{flag}", type=parse, default=default, help=f"default: {default}")
+    reporting.add_argument(
+        "--first-test-corrections",
+        type=_read_times,
+        default={},
+        metavar="FILE",
+        help="a JSON object of school ids and the hand-checked times of their first tests",
+    )
+    return reporting
 
+
+def _loading_options() -> ArgumentParser:
     loading = ArgumentParser(add_help=False)
     loading.add_argument("source", help="what to load")
     loading.add_argument("--lake", required=True, help="the folder of raw tables to fill")
+    return loading
+
 
+def _parser() -> ArgumentParser:
+    reporting, loading = _reporting_options(), _loading_options()
     parser = ArgumentParser(prog="schoolsignal", description="School connectivity analytics.")
     parser.add_argument("--master", help="a Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="job")

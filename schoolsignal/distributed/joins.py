@@ -35,7 +35,7 @@ def enrich(
     Args:
         facts: The large side. Its columns come first and keep their order.
         lookup: The side with few rows per key. It must be no larger than the tables it reads.
-        on: The key columns, named alike on both sides.
+        on: The key columns, alike in name and type on both sides.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         null_safe: Whether null keys match each other.
         salt_by: A column of ``facts`` that varies within a key, such as a time. Give it for raw
@@ -46,13 +46,15 @@ def enrich(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup, measure=salt_by is not None):
         return _join(facts, F.broadcast(lookup), keys, how, null_safe)
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The keys {keys} must have the same types on both sides")
+    # Spark splits a skewed join only between two fresh shuffles, and a lookup that was just
+    # grouped by the key would get none. Leading with a hash of the key ensures both, and makes
+    # the rows quick to sort.
+    facts, lookup = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (facts, lookup))
     if salt_by and not facts.isStreaming:
         facts, lookup = _salted(facts, lookup, keys, salt_by)
-    else:
-        # Spark splits a skewed join only between two fresh shuffles, and a lookup that was just
-        # grouped by the key would get none. One more key, derived from the others, ensures both.
-        facts, lookup = (side.withColumn("_salt", F.xxhash64(*keys)) for side in (facts, lookup))
-    return _join(facts, lookup, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return _join(facts, lookup, ["_hash", *keys], how, null_safe).drop("_hash")
 
 
 def full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -67,7 +69,7 @@ def full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 def _salted(
     facts: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each fact of a hot key one of several salts, and its lookup rows all of them.
+    """Mix one of several salts into the hash of a hot key's facts, and each into its lookup rows.
 
     A fact's salt follows from its content, so a retried task picks the same one as the lost task.
     """
@@ -75,7 +77,12 @@ def _salted(
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return _join(side, hot, keys, "left", True).withColumn("_salt", salt).drop("_salts")
+        return (
+            _join(side, hot, keys, "left", null_safe=True)
+            .withColumn("_salt", salt)
+            .withColumn("_hash", F.col("_hash").bitwiseXOR(F.col("_salt")))
+            .drop("_salts", "_salt")
+        )
 
     return (
         with_salt(facts, F.pmod(F.hash(salt_by), salts)),

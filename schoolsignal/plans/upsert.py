@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from schoolsignal.operators.speed_tests import (
     with_provider,
 )
 from schoolsignal.sources.scratch import materialize, scratch_scope
-from schoolsignal.sources.tables import Table, partition_values
+from schoolsignal.sources.tables import Table, in_partitions, partition_values
 
 # The table keeps how each test named its school, so that it can be matched again later.
 STORED_COLUMNS = (*CONSOLIDATED_COLUMNS, "match_id", "match_country", "zone_name")
@@ -33,7 +32,7 @@ def central_table(spark: SparkSession, path: str) -> Table:
 
 def merge_delivery(
     table: Table, measurements: DataFrame, school_lookup: DataFrame, school_master: DataFrame
-) -> list[str | None]:
+) -> set[str | None]:
     """Upsert raw tests by id, and bring stored tests in line with the present registry.
 
     Only dates on which some row really changes are rewritten, and those are returned. Delivering
@@ -44,11 +43,13 @@ def merge_delivery(
         delivered = with_provider(normalise(measurements, directory)).select(*STORED_COLUMNS)
         if not table.exists():
             table.create(delivered)
-            return list(table.partitions())
+            return table.partitions()
 
-        fresh = materialize(_new_or_changed(table, materialize(delivered)))
-        dates = _dates_to_rewrite(table.read(), fresh, directory)
+        delivered, stored = materialize(delivered), table.read()
+        changed = _changed_dates(stored, delivered)
+        dates = changed | _outdated_dates(stored, directory)
         if dates:
+            fresh = delivered.where(in_partitions("test_date", changed))
             kept = table.read(dates).join(fresh, "measurement_id", "left_anti")
             corrected = with_local_time(match_schools(kept, directory)).select(*STORED_COLUMNS)
             table.replace_partitions(dates, corrected.unionByName(fresh))
@@ -73,23 +74,32 @@ def describe_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]
     )
 
 
-def _new_or_changed(table: Table, delivered: DataFrame) -> DataFrame:
-    same_dates = table.read(partition_values(delivered, "test_date"))
-    changes = describe_changes(same_dates, delivered, STORED_COLUMNS)
-    return changes.where(F.col("change_type") != "unchanged").drop("change_type")
+def _changed_dates(stored: DataFrame, delivered: DataFrame) -> set[str | None]:
+    """The dates that gain a new or altered test, or lose one to another date.
+
+    Tests are compared by a fingerprint, so that no whole row is shuffled. Ids rise with arrival,
+    so the range of the delivered ones lets the scan skip most stored files.
+    """
+    low, high = delivered.agg(F.min("measurement_id"), F.max("measurement_id")).first()
+    # A hash skips nulls, so it is also told where they are.
+    fingerprint = F.xxhash64(*STORED_COLUMNS, *map(F.isnull, STORED_COLUMNS))
+    version = F.struct("test_date", fingerprint.alias("fingerprint"))
+    old = stored.where(F.col("measurement_id").between(low, high))
+    versions = (
+        delivered.select("measurement_id", version.alias("new"))
+        .join(old.select("measurement_id", version.alias("old")), "measurement_id", "left")
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+        .select(F.inline(F.array_compact(F.array("new", "old"))))
+    )
+    return set(partition_values(versions, "test_date"))
 
 
-def _dates_to_rewrite(
-    stored: DataFrame, fresh: DataFrame, directory: DataFrame
-) -> list[str | None]:
-    """The dates that gain a test, lose one to another date, or hold one whose school changed.
+def _outdated_dates(stored: DataFrame, directory: DataFrame) -> set[str | None]:
+    """The dates that hold a test whose school has changed in the registry or the master.
 
     Only key columns are scanned, and the registry is consulted once per school and date.
     """
-    superseded = stored.join(fresh, "measurement_id", "left_semi")
     registered = F.struct(*FROM_REGISTRY)
-    matches = stored.select("test_date", *MATCH_KEY, registered.alias("stored_as")).distinct()
-    matched_anew = match_schools(matches, directory, salt_by=None)
-    outdated = matched_anew.where(F.col("stored_as") != registered)
-    touched = (rows.select("test_date") for rows in (fresh, superseded, outdated))
-    return partition_values(reduce(DataFrame.unionByName, touched), "test_date")
+    matches = stored.select("test_date", *MATCH_KEY, *FROM_REGISTRY).distinct()
+    rematched = match_schools(matches.withColumn("stored_as", registered), directory, salt_by=None)
+    return set(partition_values(rematched.where(F.col("stored_as") != registered), "test_date"))

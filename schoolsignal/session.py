@@ -16,6 +16,8 @@ REQUIRED = {
 # These only affect speed, and give way to whatever the session already sets.
 PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a lookup whose partitions all turn out this small, instead of sorting the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Writing many small date partitions costs time per file, so keep such writes parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # The JVM does not compile longer methods, which the widest projections would otherwise get.

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from schoolsignal.distributed.joins import enrich
 from schoolsignal.functions.columns import ColumnOrName, as_column
 from schoolsignal.functions.dates import month_start
 from schoolsignal.sources.files import Folder
@@ -97,9 +98,7 @@ class Table:
         wanted = _as_text(partitions)
         if current.folders_by != MONTH:
             return self._scan(current.only(wanted))
-        dates = F.col(self.partition_by)
-        among = dates.isin([value for value in wanted if value is not None])
-        return self._scan(current).where(among | dates.isNull() if None in wanted else among)
+        return self._scan(current).where(in_partitions(self.partition_by, wanted))
 
     def create(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Store ``rows`` as a new table, and refuse if there is one already."""
@@ -123,13 +122,15 @@ class Table:
     def append_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> None:
         """Add one of ``rows`` for each ``key`` that the table lacks, null equalling null.
 
-        ``among`` narrows the stored rows that are searched, to let the scan skip files.
+        ``rows`` is read twice. ``among`` narrows the stored rows that are searched, to let the
+        scan skip files.
         """
-        rows = rows.dropDuplicates(list(key))
+        # Checking a lone key column first usually spares shuffling whole rows.
+        if len(key) > 1 or not rows.groupBy(*key).count().where(F.col("count") > 1).isEmpty():
+            rows = rows.dropDuplicates(list(key))
         if self.exists():
             stored = self.read() if among is None else self.read().where(among)
-            stored_keys = stored.select(F.struct(*key).alias("_stored"))
-            rows = rows.join(stored_keys, F.struct(*key) == F.col("_stored"), "left_anti")
+            rows = enrich(rows, stored.select(*key), key, "left_anti", null_safe=True)
         self.append(rows)
 
     def replace_partitions(
@@ -213,5 +214,11 @@ def partition_values(rows: DataFrame, column: ColumnOrName) -> list[str | None]:
     return [row[0] for row in rows.select(as_column(column).cast("string")).distinct().collect()]
 
 
+def in_partitions(column: str, values: Collection[str | None]) -> Column:
+    """True where a partition column has one of some ``partition_values``."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.isnull(column) if None in values else listed
+
+
 def _as_text(partitions: Iterable[Any]) -> set[str | None]:
     return {None if value is None else str(value) for value in partitions}

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as raw rows arrive.
 
-Devices upload weeks late and their clocks can be months ahead, so any watermark would drop rows
-that count. The jobs therefore keep what they must remember in their own date-partitioned tables
-rather than in the state store, and each batch reads back only the dates it touches.
+Devices upload weeks late and their clocks can be months ahead, so a watermark on a device's time
+would drop rows that count. Jobs whose memory grows with time therefore keep it in date-partitioned
+tables rather than in the state store, and each batch rewrites only the dates it touches.
 
 Every job returns a ``DataStreamWriter`` with its checkpoint set. The caller picks a trigger and
 starts it, and starts it again on the same folder to resume.

@@ -5,7 +5,7 @@ import pytest
 
 from schoolsignal.cli import main
 from schoolsignal.sources.tables import Table
-from tests.helpers import arrow_table, values, write_inputs
+from tests.helpers import arrow_table, utc, values, write_inputs
 from tests.samples import WORLD, numbered, ping, speed_test
 
 
@@ -17,6 +17,8 @@ def run(spark, tmp_path):
         **WORLD,
         pings=numbered([ping("2025-10-06"), ping("2025-10-20", uid="np")]),
         measurements=numbered([speed_test()]),
+        school_master=[("mn", "MNG")],
+        registrations=[{"school_uid": "mn", "created": "2024-05-01"}],
     )
 
     def run_and_read(table, *arguments):
@@ -32,6 +34,13 @@ def test_settings_reach_a_refresh(run, capsys):
     assert "ping_hourly" in capsys.readouterr().out
 
 
+def test_corrections_are_read_from_a_file(run, tmp_path):
+    file = tmp_path / "corrections.json"
+    file.write_text('{"mn": "2024-05-05 09:30"}')
+    stored = run("mng_registered", "query", "mng_registered", "--first-test-corrections", file)
+    assert values(stored, "app_first_measurement_date") == [utc("2024-05-05 09:30")]
+
+
 def test_any_query_can_be_stored(run):
     assert run("school_lookup", "query", "school_lookup").count() == 4
     assert run("country_versions", "query", "country_versions").isEmpty()

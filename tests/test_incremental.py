@@ -16,7 +16,7 @@ def test_merging_follows_redeliveries_and_registry_changes(spark, tmp_path):
     def merge(tests, schools):
         data = world(spark, measurements=tests, schools=schools)
         inputs = data["measurements"], data["school_lookup"], data["school_master"]
-        return set(upsert.merge_delivery(table, *inputs))
+        return upsert.merge_delivery(table, *inputs)
 
     server_side = {"test_source": "MLab", "school_id_govt": "9", "client_info": '{"Country":"KE"}'}
     stored = [
@@ -42,6 +42,15 @@ def test_merging_follows_redeliveries_and_registry_changes(spark, tmp_path):
     assert merge(delivery, registry) == set()
 
 
+def test_a_value_that_moves_to_the_next_column_is_a_change(spark, tmp_path):
+    table = upsert.central_table(spark, tmp_path)
+    for column in ("installed_path", "windows_username"):
+        data = world(spark, measurements=[speed_test("2025-09-01", **{column: "x"})])
+        inputs = data["measurements"], data["school_lookup"], data["school_master"]
+        assert upsert.merge_delivery(table, *inputs) == {"2025-09-01"}
+    assert values(table.read(), "installed_path", "windows_username") == [(None, "x")]
+
+
 def test_rolling_forward_equals_a_rebuild(spark, tmp_path):
     early = [
         ping("2025-07-30 08:00"),

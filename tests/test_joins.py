@@ -62,6 +62,11 @@ def test_null_keys_match_only_on_request(spark, salt_by):
         assert values(unmatched, "k") == [None, "z"]
 
 
+def test_keys_of_different_types_are_refused_rather_than_unmatched(spark, facts):
+    with without_broadcasts(spark), pytest.raises(TypeError, match="same types"):
+        enrich(facts, frame(spark, "k int, label int", [(1, 1)]), "k")
+
+
 def test_the_full_join_equals_sparks_own(spark):
     left = frame(spark, "k string, m int", [("a", 1), ("a", 2), ("b", 3), (None, 4)])
     right = frame(spark, "k string, n int", [("a", 5), ("c", 6), (None, 7)])

@@ -10,7 +10,7 @@ from schoolsignal.operators import consistency
 from schoolsignal.operators.routers import router_daily_stats
 from schoolsignal.settings import DEFAULTS
 from schoolsignal.sources.scratch import materialize
-from schoolsignal.streaming import pings, routers, sinks, speed_tests
+from schoolsignal.streaming import heartbeats, pings, routers, sinks, speed_tests
 from schoolsignal.streaming.arrivals import catch_up, read_arrivals
 from schoolsignal.streaming.sinks import BatchTable
 from tests.helpers import arrow_table, assert_same_rows, frame, in_order, utc, values
@@ -173,6 +173,29 @@ def test_router_days_equal_the_batch_statistics(spark, run):
     assert_same_rows(routers.router_days(spark, folder), expected)
 
 
+def test_a_heartbeat_window_survives_a_restart_and_is_written_once(spark, tmp_path):
+    deliveries = [
+        [ping("2025-10-06 08:01", False), ping("2025-10-06 08:02", False, "np")],
+        [
+            ping("2025-10-06 08:14"),
+            ping("2025-09-01", uid="fj", created_at="2025-10-06 08:10"),
+            ping("2025-10-06 08:26"),
+        ],
+        [ping("2025-10-06 08:27")],
+    ]
+    (tmp_path / "pings").mkdir()
+    for number, rows in enumerate(deliveries):
+        pq.write_table(arrow_table("pings", rows), tmp_path / "pings" / f"{number}.parquet")
+        arrivals = read_arrivals(spark, "pings", tmp_path / "pings")
+        catch_up(heartbeats.record_heartbeats(arrivals, tmp_path / "job"))
+    closed = heartbeats.school_heartbeats(spark, tmp_path / "job")
+    assert values(closed, "school_uid", "minute(last_received_at)", "state") == [
+        ("fj", 10, "backlog"),
+        ("ke", 14, "online"),
+        ("np", 2, "failing"),
+    ]
+
+
 def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
     table = BatchTable(spark, tmp_path, "hours")
     table.apply(5, [], frame(spark, "period date, n int"))
