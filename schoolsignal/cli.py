@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
@@ -186,6 +186,11 @@ def _show(rows: DataFrame) -> None:
     rows.show(truncate=40)
 
 
+def _query_list() -> str:
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+    return "queries:" + "".join(f"\n  {name}\n    {text}" for name, text in purposes.items())
+
+
 def _reporting_options() -> ArgumentParser:
     reporting = ArgumentParser(add_help=False)
     reporting.add_argument("--input", required=True, help="the folder of raw tables")
@@ -232,7 +237,9 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--tables", nargs="+", choices=tables, default=tables, metavar="TABLE")
     refresh.add_argument("--keep-existing", action="store_true", help="do not replace any table")
 
-    command("query", _query, reporting).add_argument("name", choices=all_queries(), metavar="NAME")
+    query = command("query", _query, reporting)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
+    query.epilog, query.formatter_class = _query_list(), RawDescriptionHelpFormatter
 
     sql = command("sql", _sql)
     sql.add_argument("statement")

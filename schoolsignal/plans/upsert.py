@@ -18,7 +18,7 @@ from schoolsignal.operators.speed_tests import (
     with_provider,
 )
 from schoolsignal.sources.scratch import materialize, scratch_scope
-from schoolsignal.sources.tables import Table, in_partitions, partition_values
+from schoolsignal.sources.tables import Table, in_partitions, in_range_of, partition_values
 
 # The table keeps how each test named its school, so that it can be matched again later.
 STORED_COLUMNS = (*CONSOLIDATED_COLUMNS, "match_id", "match_country", "zone_name")
@@ -80,11 +80,10 @@ def _changed_dates(stored: DataFrame, delivered: DataFrame) -> set[str | None]:
     Tests are compared by a fingerprint, so that no whole row is shuffled. Ids rise with arrival,
     so the range of the delivered ones lets the scan skip most stored files.
     """
-    low, high = delivered.agg(F.min("measurement_id"), F.max("measurement_id")).first()
     # A hash skips nulls, so it is also told where they are.
     fingerprint = F.xxhash64(*STORED_COLUMNS, *map(F.isnull, STORED_COLUMNS))
     version = F.struct("test_date", fingerprint.alias("fingerprint"))
-    old = stored.where(F.col("measurement_id").between(low, high))
+    old = stored.where(in_range_of(delivered, "measurement_id"))
     versions = (
         delivered.select("measurement_id", version.alias("new"))
         .join(old.select("measurement_id", version.alias("old")), "measurement_id", "left")

@@ -10,7 +10,7 @@ from schoolsignal.functions.payloads import is_malformed
 from schoolsignal.session import configure
 from schoolsignal.sources.schemas import PAYLOAD_COLUMNS, SCHEMAS, TEST_SOURCES, ddl
 from schoolsignal.sources.scratch import materialize, scratch_scope
-from schoolsignal.sources.tables import Table
+from schoolsignal.sources.tables import Table, in_range_of
 
 COLUMNS = SCHEMAS["measurements"]
 
@@ -38,8 +38,7 @@ def load_measurement_exports(spark: SparkSession, files: str, lake_dir: str) ->
     with scratch_scope(spark):
         rows = materialize(lines)
         # Ids rise with arrival, so their range lets the scan skip nearly all stored files.
-        low, high = rows.agg(F.min("id"), F.max("id")).first()
-        nearby = F.isnull("id") | F.col("id").between(low, high)
+        nearby = F.isnull("id") | in_range_of(rows, "id")
         rejected = present("reject_reason")
         usable = rows.where(~rejected).select(*COLUMNS, F.to_date("created_at").alias("test_date"))
         loaded.append_new(usable, ["id"], nearby)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolsignal.functions.columns import present
 from schoolsignal.session import configure
 from schoolsignal.sources.schemas import SCHEMAS, ddl
 from schoolsignal.sources.scratch import materialize
-from schoolsignal.sources.tables import NULL_VALUE, Table
+from schoolsignal.sources.tables import NULL_VALUE, Table, in_range_of
 
 COLUMNS = SCHEMAS["qos"]
 FILE_COLUMNS = {name: sql_type for name, sql_type in COLUMNS.items() if name != "iso3_code"}
-COUNTRY_FOLDER = "/(?:iso3_code=)?([^/]*)/[^/]*$"
+PARTITION_PREFIX = "iso3_code="
 
 CSV_OPTIONS = {
     "header": True,
@@ -44,9 +44,7 @@ def load_provider_feeds(spark: SparkSession, deliveries: str, lake_dir: str) ->
     feed, quarantine = feed_tables(spark, lake_dir)
     rejected = present("reject_reason")
     usable = delivered.where(~rejected).select(*COLUMNS)
-    # Only stored rows of the delivered dates can be repeats, which lets the scan skip the rest.
-    first, last = usable.agg(F.min("report_date"), F.max("report_date")).first()
-    feed.append_new(usable, list(COLUMNS), F.col("report_date").between(first, last))
+    feed.append_new(usable, list(COLUMNS), in_range_of(usable, "report_date"))
     quarantine.append_new(delivered.where(rejected), [*COLUMNS, "raw_line"])
     return _report(delivered, feed.read())
 
@@ -55,17 +53,26 @@ def _read_deliveries(spark: SparkSession, deliveries: str) -> DataFrame:
     """Every delivered row with its country, its file and the reason to reject it, if any."""
     reader = configure(spark).read.schema(ddl(FILE_COLUMNS | {"raw_line": "string"}))
     path = F.col("_metadata.file_path")
-    # The path is a URI, in which a plus sign is no space.
-    folder = F.replace(F.regexp_extract(path, COUNTRY_FOLDER, 1), F.lit("+"), F.lit("%2B"))
     reason = (
         F.when(present("raw_line"), "unreadable line")
         .when(F.isnull("school_uid"), "missing school")
         .when(F.isnull("report_date"), "missing date")
     )
-    # A provider that exports with Spark gives the folder of an empty code the name of a null.
-    code = F.when(folder == NULL_VALUE, "").otherwise(F.url_decode(folder))
     rows = reader.options(**CSV_OPTIONS).csv(str(deliveries))
-    return rows.withColumns({"iso3_code": code, "reject_reason": reason, "source_file": path})
+    return rows.withColumns(
+        {"iso3_code": _country_of(path), "reject_reason": reason, "source_file": path}
+    )
+
+
+def _country_of(file_uri: Column) -> Column:
+    """The code that a file's folder is named for, plainly or as Spark names a partition."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    folder = unescaped(F.element_at(F.split(file_uri, "/"), -2))
+    value = F.regexp_replace(folder, f"^{PARTITION_PREFIX}({NULL_VALUE})?", "")
+    return F.when(folder.startswith(PARTITION_PREFIX), unescaped(value)).otherwise(folder)
 
 
 def _report(delivered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -220,5 +220,14 @@ def in_partitions(column: str, values: Collection[str | None]) -> Column:
     return listed | F.isnull(column) if None in values else listed
 
 
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """True where ``column`` lies between its extremes in ``rows``, which are read to find them.
+
+    Every match for a non-null value of ``rows`` passes, and a Parquet scan can skip files by it.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(low, high)
+
+
 def _as_text(partitions: Iterable[Any]) -> set[str | None]:
     return {None if value is None else str(value) for value in partitions}

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from schoolsignal.functions.columns import present
-from schoolsignal.functions.dates import seconds_between
+from schoolsignal.functions.dates import seconds_between, week_start
 
 HEARTBEAT_SCHEMA = """school_uid string, window_start timestamp, last_received_at timestamp,
-    state string, receipt_date date"""
+    state string, receipt_week date"""
 # A check that was made further than this from its receipt says nothing about the present.
 MAX_CHECK_AGE = timedelta(minutes=30)
 
@@ -47,16 +47,16 @@ def record_heartbeats(
             F.col("window.start").alias("window_start"),
             "last_received_at",
             "state",
-            F.to_date("window.start").alias("receipt_date"),
+            week_start("window.start").alias("receipt_week"),
         )
     )
     return (
         heartbeats.writeStream.format("parquet")
-        .partitionBy("receipt_date")
+        .partitionBy("receipt_week")
         .options(path=f"{folder}/heartbeats", checkpointLocation=f"{folder}/checkpoint")
     )
 
 
 def school_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
     """The windows that ``record_heartbeats`` has closed."""
-    return spark.read.schema(HEARTBEAT_SCHEMA).parquet(f"{folder}/heartbeats")
+    return spark.read.schema(HEARTBEAT_SCHEMA).parquet(f"{folder}/heartbeats").drop("receipt_week")

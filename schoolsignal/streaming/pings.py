@@ -121,7 +121,7 @@ def match_tests_to_outages(
         if table.holds(batch_id):
             return
         ledger = Ledger(batch.sparkSession, folder, "ledger")
-        new = ledger.admit(batch_id, filed_by(batch, "at", period), ["is_test", "id"])
+        new = ledger.admit(batch_id, filed_by(batch, "at", period), "is_test")
         edges = [period_of(F.col("at") + interval(by), period) for by in (-tolerance, tolerance)]
         within_reach = new.select(F.explode(F.array(*edges)).alias(PARTITION))
         known = ledger.read(partition_values(within_reach, PARTITION))
@@ -138,10 +138,13 @@ def outage_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _first_sightings(batch: DataFrame, batch_id: int, folder: str, period: Period) -> DataFrame:
-    """The pings of a batch that no earlier batch has delivered, once each."""
-    checks = batch.select("id", *DEVICE, "checked_at", "is_connected", "latency")
-    ledger = Ledger(batch.sparkSession, folder, "ledger")
-    return ledger.admit(batch_id, filed_by(checks, "checked_at", period), ["id"])
+    """The pings of a batch that no earlier batch has delivered, once each.
+
+    They are filed by receipt, so a batch of late uploads does not reopen weeks of the ledger.
+    """
+    received = period_of(F.coalesce("created_at", "checked_at"), period).alias(PARTITION)
+    checks = batch.select("id", *DEVICE, "checked_at", "is_connected", "latency", received)
+    return Ledger(batch.sparkSession, folder, "ledger").admit(batch_id, checks)
 
 
 def _one_session_each(pings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from schoolsignal.functions.columns import ColumnOrName
 from schoolsignal.sources.scratch import materialize, scratch_scope
-from schoolsignal.sources.tables import Table, partition_values
+from schoolsignal.sources.tables import Table, in_range_of, partition_values
 
 # How much time one partition of a job's tables spans. A batch rewrites the partitions it touches,
 # so choose the shortest span that still gives files of a useful size.
@@ -90,16 +90,18 @@ class BatchTable(Table):
 class Ledger(BatchTable):
     """The distinct rows that a stream has delivered, each marked with the batch that brought it."""
 
-    def admit(self, batch_id: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Record the rows whose ``key`` is new and return them; the same ones on a replay.
+    def admit(self, batch_id: int, rows: DataFrame, *id_scope: str) -> DataFrame:
+        """Record the rows whose ``id`` is new and return them; the same ones on a replay.
 
-        Rows with one key must be copies. They then share a period, so only the periods in the
-        batch are searched.
+        Rows that agree in ``id`` and ``id_scope`` must be copies. They then share a period, so
+        only the batch's periods are searched, and within them only its range of ids.
         """
         if not self.holds(batch_id):
             rows, periods = with_periods(rows.distinct())
-            new = rows.join(self.rows_in(periods, rows), list(key), "left_anti")
-            marked = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            if self.exists():
+                known = self.read(periods).where(in_range_of(rows, "id"))
+                rows = rows.join(known, ["id", *id_scope], "left_anti").select(*rows.columns)
+            marked = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             self.append(marked, {"batch_id": batch_id, "periods": periods})
             self.compact(MAX_FOLDERS_PER_PARTITION)
         return self.read(self.notes()["periods"]).where(F.col("batch_id") == batch_id)

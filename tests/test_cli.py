@@ -73,3 +73,9 @@ def test_an_unknown_query_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "--input", "in", "--output", "out"])
     assert "invalid choice" in capsys.readouterr().err
+
+
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "isp_switches\n    The weeks in which a school changed" in capsys.readouterr().out
