@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.sizes import fits_broadcast
+from schoolsignal.distributed.skew import hot_groups
 from schoolsignal.functions.columns import all_of
 from schoolsignal.sources.scratch import materialize
 
-SAMPLE_FRACTION = 0.001
-ROWS_PER_SALT = 100_000
 # Bounds the broadcast list of hot keys. A key beyond it is joined like any other, and holds at
 # most one row in 10,000.
 MAX_HOT_KEYS = 10_000
@@ -93,14 +92,11 @@ def _salted(
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that need several salts, and how many.
 
-    The sample only decides how widely a key is spread; every row is joined whatever it finds. The
-    result is written down so that both sides of the join, and any retry, see the same numbers.
+    They are written down so that both sides of the join, and any retry, see the same numbers.
     """
     most = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = F.ceil(F.col("count") / (SAMPLE_FRACTION * ROWS_PER_SALT))
-    sampled = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
-    hottest = sampled.where(needed > 1).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    salts = F.least(needed, F.lit(most)).cast("int")
+    hottest = hot_groups(facts, keys).orderBy(F.desc("tasks")).limit(MAX_HOT_KEYS)
+    salts = F.least("tasks", F.lit(most)).cast("int")
     return materialize(hottest.select(*keys, salts.alias("_salts")))
 
 

@@ -49,9 +49,13 @@ def fits_broadcast(df: DataFrame, *, measure: bool = False) -> bool:
     return measure and measured_bytes(df) <= limit
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` reads too little to keep all cores busy."""
+    return source_bytes(df) < df.sparkSession.sparkContext.defaultParallelism * BYTES_PER_CORE
+
+
 def spread_if_small(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small input before costly work per row; a large one has it."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or source_bytes(df) >= cores * BYTES_PER_CORE:
+    if df.isStreaming or not is_small(df):
         return df
-    return df.repartition(cores, key)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)

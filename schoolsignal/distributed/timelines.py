@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
+from schoolsignal.distributed.skew import is_known_even
 from schoolsignal.functions.columns import present
 from schoolsignal.functions.dates import micros, micros_between
 from schoolsignal.functions.numbers import quotient
@@ -21,6 +22,11 @@ from schoolsignal.functions.numbers import quotient
 TOLERANCES_PER_SLICE = 8
 
 
+def with_slice(events: DataFrame, time: str, width: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Add ``slice``, the number of the stretch of time that an event falls into."""
+    return events.withColumn("slice", _slice(F.unix_micros(time), width))
+
+
 def state_runs(
     events: DataFrame,
     keys: Sequence[str],
@@ -30,22 +36,28 @@ def state_runs(
     tiebreak: Sequence[str] = (),
     weight: str | None = None,
     max_gap: timedelta | None = None,
-    slice_width: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """The longest runs of consecutive events in one state, no more than ``max_gap`` apart.
 
-    ``time`` and ``state`` must not be null. Returns the keys and the state with ``first_at``,
-    ``last_at``, ``events``, the ``previous_state``, the time ``next_at`` of the event that follows
-    the run, and a ``position`` by which a key's runs sort. Where a row stands for several events,
-    the column ``weight`` says how many.
-
     Runs are first found within each slice. Only a slice's first and last piece can continue in
     another, so at most two rows per slice meet in the task that stitches a key together.
+
+    Args:
+        events: Rows that have been through ``with_slice``.
+        keys: The columns that say whose timeline an event is on.
+        time: The column with its time, never null.
+        state: The column with its state, never null.
+        tiebreak: The columns that order simultaneous events.
+        weight: Where a row stands for several events, the column that says how many.
+        max_gap: The longest pause within a run; by default any.
+
+    Returns:
+        The keys and the state with ``first_at``, ``last_at``, ``events``, the ``previous_state``,
+        the time ``next_at`` of the event after the run, and a ``position`` that sorts a key's runs.
     """
     in_slice = Window.partitionBy(*keys, "slice").orderBy(time, *tiebreak)
     pieces = (
-        events.withColumn("slice", _slice(F.unix_micros(time), slice_width))
-        .withColumns(
+        events.withColumns(
             {
                 "starts": _breaks_run(in_slice, state, time, time, max_gap),
                 "previous_state": F.lag(state).over(in_slice),
@@ -96,8 +108,8 @@ def join_nearest(
     equally near readings wins, and of simultaneous ones that with the highest ``priority``, which
     must not be null. Probes without a reading keep nulls.
 
-    No probe is paired with several candidates: both sides are reduced to distinct instants and
-    laid on one timeline, where each instant takes over its neighbour's reading.
+    No probe is paired with several candidates: both sides are laid on one timeline, where each
+    probe takes over its neighbour's reading.
     """
     reach, width = micros(tolerance), TOLERANCES_PER_SLICE * tolerance
     values = [name for name in readings.columns if name not in (*keys, reading_time)]
@@ -105,32 +117,35 @@ def join_nearest(
 
     asked = (
         probes.where(present(*keys, probe_time))
-        .select(*keys, F.unix_micros(probe_time).alias("at"), F.lit(True).alias("asked"))
-        .withColumn("slice", _slice(at, width))
+        .select(*keys, F.unix_micros(probe_time).alias("at"))
+        .withColumns({"is_probe": F.lit(True), "slice": _slice(at, width)})
     )
     served = F.sequence(_slice(at - reach if look_ahead else at, width), _slice(at + reach, width))
     offered = (
         readings.where(present(*keys, reading_time))
         .select(*keys, *values, F.unix_micros(reading_time).alias("at"), priority.alias("priority"))
-        .withColumn("slice", F.explode(served))
-    )
-    best = F.struct(at, *(F.max_by(name, "priority").alias(name) for name in values))
-    instants = (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .groupBy(*keys, "slice", "at")
-        .agg(F.max("asked").alias("asked"), F.when(F.count("priority") > 0, best).alias("reading"))
+        .withColumns({"is_probe": F.lit(False), "slice": F.explode(served)})
     )
+    timeline = asked.unionByName(offered, allowMissingColumns=True)
+    if not is_known_even(timeline, [*keys, "at"]):
+        # No slice can part rows of one instant, so of those only one per side goes on.
+        timeline = timeline.groupBy(*keys, "slice", "at", "is_probe").agg(
+            F.max("priority").alias("priority"),
+            *(F.max_by(name, "priority").alias(name) for name in values),
+        )
     answers = (
-        _with_nearest_reading(instants, keys, look_ahead)
-        .where(F.col("asked") & (F.abs(F.col("nearest.at") - at) <= reach))
+        _with_nearest_reading(timeline, keys, values, look_ahead)
+        .where(F.col("is_probe") & (F.abs(F.col("nearest.at") - at) <= reach))
         .select(
             *keys,
+            "slice",
             F.timestamp_micros(at).alias(probe_time),
             F.timestamp_micros("nearest.at").alias(reading_time),
             *(f"nearest.{name}" for name in values),
         )
+        .distinct()
     )
-    return enrich(probes, answers, [*keys, probe_time])
+    return enrich(probes, answers.drop("slice"), [*keys, probe_time])
 
 
 def join_within(
@@ -176,7 +191,8 @@ def merge_spans(
     in_order = Window.partitionBy(*keys).orderBy("slice")
     latest_end = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.groupBy(*keys, _slice(F.unix_micros(start), max_gap).alias("slice"))
+        with_slice(spans, start, max_gap)
+        .groupBy(*keys, "slice")
         .agg(*merged)
         .withColumn("apart", micros_between(latest_end, start) > micros(max_gap))
         .withColumn("span", F.count_if("apart").over(_so_far(in_order)))
@@ -208,18 +224,24 @@ def _run_figures(start: str, end: str, events: Column) -> list[Column]:
     ]
 
 
-def _with_nearest_reading(instants: DataFrame, keys: Sequence[str], look_ahead: bool) -> DataFrame:
-    """Add ``nearest``: the closest ``reading`` in the instant's slice, however far away."""
-    at, in_slice = F.col("at"), Window.partitionBy(*keys, "slice")
-    carried = F.last("reading", ignorenulls=True)
-    before = carried.over(_so_far(in_slice.orderBy(at)))
+def _with_nearest_reading(
+    timeline: DataFrame, keys: Sequence[str], values: Sequence[str], look_ahead: bool
+) -> DataFrame:
+    """Add ``nearest``: the time and ``values`` of the slice's closest reading, however far."""
+    at = F.col("at")
+    reading = F.when(~F.col("is_probe"), F.struct(at, *values))
+
+    def last_passed(direction: Column) -> Column:
+        # At one instant the best reading comes last, followed only by the probes.
+        order = Window.partitionBy(*keys, "slice").orderBy(direction, "is_probe", "priority")
+        return F.last(reading, ignorenulls=True).over(_so_far(order))
+
     if not look_ahead:
-        return instants.withColumn("nearest", before)
-    after = carried.over(_so_far(in_slice.orderBy(at.desc())))
+        return timeline.withColumn("nearest", last_passed(at))
+    neighbours = timeline.withColumns({"before": last_passed(at), "after": last_passed(at.desc())})
     after_is_nearer = F.isnull("before") | (F.col("after.at") - at < at - F.col("before.at"))
-    return instants.withColumns({"before": before, "after": after}).withColumn(
-        "nearest", F.when(after_is_nearer, F.col("after")).otherwise(F.col("before"))
-    )
+    nearest = F.when(after_is_nearer, F.col("after")).otherwise(F.col("before"))
+    return neighbours.withColumn("nearest", nearest)
 
 
 def _so_far(order: WindowSpec) -> WindowSpec:

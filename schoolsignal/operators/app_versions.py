@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.ranking import with_row_number
-from schoolsignal.distributed.timelines import state_runs
+from schoolsignal.distributed.skew import is_known_even
+from schoolsignal.distributed.timelines import state_runs, with_slice
 from schoolsignal.functions.columns import present
 from schoolsignal.functions.dates import leading_date, snapshots_covering
 from schoolsignal.functions.labels import null_if_empty, yes_if_present
@@ -134,7 +135,7 @@ def version_history(app_tests: DataFrame) -> DataFrame:
     """Each device's versions as dated periods, marked as upgrades or rollbacks."""
     tests = app_tests.where(present(*DEVICE, "created_timestamp") & is_release("app_version"))
     periods = state_runs(
-        _with_copies_counted(tests),
+        with_slice(_with_copies_counted(tests), "created_timestamp"),
         DEVICE,
         time="created_timestamp",
         state="app_version",
@@ -186,12 +187,14 @@ def version_share_weekly(
 
 
 def _with_copies_counted(tests: DataFrame) -> DataFrame:
-    """A device's simultaneous tests as one row with their number of ``copies``.
+    """Add ``copies``, merging a device's simultaneous tests into one row if there may be many.
 
     No slice of time can part a test from its re-sent copies, however many there are. Where
     simultaneous tests differ in version their order matters, so those few stay as they are.
     """
     moment = [*DEVICE, "created_timestamp"]
+    if is_known_even(tests, moment):
+        return tests.withColumn("copies", F.lit(1))
     moments = materialize(
         tests.groupBy(*moment).agg(
             F.min("measurement_id").alias("measurement_id"),

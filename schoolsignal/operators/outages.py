@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.distributed.timelines import join_nearest, state_runs
+from schoolsignal.distributed.skew import is_known_even
+from schoolsignal.distributed.timelines import join_nearest, state_runs, with_slice
 from schoolsignal.functions.columns import present
 from schoolsignal.functions.dates import seconds_between, week_start
 from schoolsignal.functions.labels import folded
@@ -28,10 +29,11 @@ FAILURE_CAUSES = {
 
 def outage_episodes(pings: DataFrame, max_gap: timedelta = MAX_CHECK_GAP) -> DataFrame:
     """Each device's runs of failed checks, with the time of recovery if it was observed."""
-    checks = (
-        pings.where(present(*DEVICE, "checked_at", "is_connected"))
-        .groupBy(*DEVICE, "checked_at")
-        .agg(F.bool_or("is_connected").alias("connected"))
+    usable = with_slice(pings.where(present(*DEVICE, "checked_at", "is_connected")), "checked_at")
+    if is_known_even(usable, [*DEVICE, "slice"]):
+        usable = usable.repartition(*DEVICE, "slice")
+    checks = usable.groupBy(*DEVICE, "slice", "checked_at").agg(
+        F.bool_or("is_connected").alias("connected")
     )
     runs = state_runs(checks, DEVICE, time="checked_at", state="connected", max_gap=max_gap)
     # A failed check this soon would have continued the run, so the next one is a recovery.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
+from schoolsignal.distributed.skew import is_known_even
 from schoolsignal.functions.columns import present
 from schoolsignal.functions.dates import (
     interval,
@@ -119,6 +120,15 @@ def describe_hours(totals: DataFrame, school_lookup: DataFrame, *keep: str) -> D
 def ping_daily_uptime(pings: DataFrame, registry_zones: DataFrame, ping_start: date) -> DataFrame:
     """Uptime per school, device and local day, by day and by night. Repeated rows count."""
     recent = checked_since(pings, ping_start)
+    located = (
+        enrich(recent, registry_zones, "school_uid", "inner", salt_by="checked_at")
+        .withColumn("local_time", wall_clock("checked_at", "zone_name"))
+        .withColumn("local_date", F.to_date("local_time"))
+        .withColumn("daytime", F.hour("local_time").between(*DAYTIME_HOURS))
+    )
+    if is_known_even(recent, [*DEVICE, F.to_date("checked_at")]):
+        located = located.repartition(*DAY_KEY)
+
     connected, daytime = F.col("is_connected"), F.col("daytime")
     counters = []
     for part, during in {"day": daytime, "night": ~daytime}.items():
@@ -129,11 +139,7 @@ def ping_daily_uptime(pings: DataFrame, registry_zones: DataFrame, ping_start: d
         ]
     all_connected = F.col("day_connected") + F.col("night_connected")
     return (
-        enrich(recent, registry_zones, "school_uid", "inner", salt_by="checked_at")
-        .withColumn("local_time", wall_clock("checked_at", "zone_name"))
-        .withColumn("local_date", F.to_date("local_time"))
-        .withColumn("daytime", F.hour("local_time").between(*DAYTIME_HOURS))
-        .groupBy(*DAY_KEY, "country")
+        located.groupBy(*DAY_KEY, "country")
         .agg(
             F.count("*").alias("ping_records"),
             F.count_distinct("app_local_uuid").alias("distinct_checks"),

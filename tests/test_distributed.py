@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from schoolsignal.distributed import percentiles
 from schoolsignal.distributed.ranking import top_values, with_row_number
-from schoolsignal.distributed.timelines import join_nearest, join_within, merge_spans, state_runs
+from schoolsignal.distributed.timelines import (
+    join_nearest,
+    join_within,
+    merge_spans,
+    state_runs,
+    with_slice,
+)
 from tests.helpers import frame, in_order, records, utc, values
 
 HALF_HOUR = timedelta(minutes=30)
@@ -86,15 +92,9 @@ def test_runs_do_not_depend_on_the_slices(spark, draw, max_gap, slice_minutes):
         run = {"k": key, "s": state, "first_at": at, "last_at": at, "events": 1}
         runs[key].append(run | {"previous_state": last and last["s"], "next_at": None})
 
-    found = state_runs(
-        frame(spark, "k string, at timestamp, id int, s string", events),
-        ["k"],
-        time="at",
-        state="s",
-        tiebreak=["id"],
-        max_gap=max_gap,
-        slice_width=timedelta(minutes=slice_minutes),
-    )
+    rows = frame(spark, "k string, at timestamp, id int, s string", events)
+    sliced = with_slice(rows, "at", timedelta(minutes=slice_minutes))
+    found = state_runs(sliced, ["k"], time="at", state="s", tiebreak=["id"], max_gap=max_gap)
     assert records(found.orderBy("k", "position").drop("position")) == runs["k"] + runs["l"]
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from schoolsignal.distributed import joins
+from schoolsignal.distributed import skew
 from schoolsignal.distributed.joins import enrich, full_join
 from schoolsignal.distributed.sizes import BROADCAST_LIMIT_SETTING, fits_broadcast, measured_bytes
 from tests.helpers import assert_same_rows, frame, plan_of, session_conf, values, without_broadcasts
@@ -74,7 +74,7 @@ def test_the_full_join_equals_sparks_own(spark):
 
 
 def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, facts, lookup, monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3000)
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 3000)
     totals = F.count("*").alias("rows"), F.sum("label").alias("sum"), F.count("label").alias("hits")
     expected = enrich(facts, lookup, "k").agg(*totals).first()
     with without_broadcasts(spark), session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -48,6 +48,21 @@ def test_results_do_not_depend_on_broadcasting(spark, rough_data, name):
         assert_same_rows(Datasets(spark, rough_data)[name], run_sql(rough_data, plain_sql(name)))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ping_daily_uptime",
+        "outage_episodes",
+        "ping_context",
+        "app_router_agreement",
+        "device_version_history",
+    ],
+)
+def test_the_plan_for_large_even_input_gives_the_same_rows(spark, rough_data, monkeypatch, name):
+    monkeypatch.setattr(sizes, "BYTES_PER_CORE", 0)
+    assert_same_rows(EXACT[name](spark, rough_data), run_sql(rough_data, plain_sql(name)))
+
+
 def test_scoring_does_not_read_the_payloads(spark, rough_data):
     plan = plan_of(consistency_window_metrics(spark, rough_data))
     assert "EqualTo(test_source,App)" in plan
