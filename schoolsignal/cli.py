@@ -27,6 +27,7 @@ from schoolsignal.sources.commit_log import read_commit_logs
 from schoolsignal.sources.database import Database, extract_tables
 from schoolsignal.sources.exports import load_measurement_exports
 from schoolsignal.sources.feeds import load_provider_feeds
+from schoolsignal.sources.inputs import SchemaError
 from schoolsignal.sources.schemas import SCHEMAS, ddl
 from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table
@@ -61,8 +62,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("schoolsignal").setLevel(logging.INFO)
     spark = build_session(args.master)
-    with scratch_scope(spark):
-        args.run(spark, args)
+    try:
+        with scratch_scope(spark):
+            args.run(spark, args)
+    except SchemaError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -74,10 +78,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one query and store its result under its name."""
     query = all_queries()[args.name]
-    accepted = inspect.signature(query).parameters
-    offered = {"settings": _settings(args), "output_dir": args.output}
-    rows = query(spark, args.input, **{key: offered[key] for key in offered if key in accepted})
-    if "output_dir" not in accepted:
+    options = _accepted_by(query, settings=_settings(args), output_dir=args.output)
+    rows = query(spark, args.input, **options)
+    if "output_dir" not in options:
         table = Table(spark, f"{args.output}/{args.name}")
         table.replace(rows)
         rows = table.read()
@@ -133,7 +136,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     inputs = [read_arrivals(spark, name, f"{args.arrivals}/{name}") for name in stream.follows]
     if stream.lookup:
         inputs.append(materialize(Datasets(spark, args.input)["school_lookup"]))
-    writer = stream.job(*inputs, f"{args.output}/{args.name}")
+    options = _accepted_by(stream.job, first_snapshot=args.first_snapshot)
+    writer = stream.job(*inputs, f"{args.output}/{args.name}", **options)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -177,6 +181,12 @@ def _settings(args: Namespace) -> Settings:
     return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
 
 
+def _accepted_by(function: Callable[..., object], **offered: object) -> dict[str, object]:
+    """Those of the ``offered`` keyword arguments that ``function`` has a use for."""
+    parameters = inspect.signature(function).parameters
+    return {name: value for name, value in offered.items() if name in parameters}
+
+
 def _read_times(path: str) -> dict[str, datetime]:
     listed = json.loads(Path(path).read_text(encoding="utf-8"))
     return {key: datetime.fromisoformat(moment) for key, moment in listed.items()}

@@ -46,10 +46,12 @@ def top_values(
     by_frequency = Window.partitionBy(*keys, "attribute").orderBy(
         F.desc("occurrences"), "attribute_value"
     )
+    # Counting combinations first shuffles each row once, not once for every attribute.
+    combinations = df.groupBy(*keys, *attributes.values()).count()
     return (
-        stack_attributes(df, keys, attributes)
+        stack_attributes(combinations, [*keys, "count"], attributes)
         .groupBy(*keys, "attribute", "attribute_value")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum("count").alias("occurrences"))
         .withColumn("value_rank", F.row_number().over(by_frequency))
         .where(F.col("value_rank") <= k)
     )

@@ -69,6 +69,11 @@ def test_a_stream_catches_up_and_stops(run, tmp_path):
     assert run("ping-uptime/hours", "stream", "ping-uptime", "--arrivals", tmp_path).count() == 1
 
 
+def test_unusable_input_ends_the_job_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="table school_lists is missing"):
+        main(["query", "school_tags", "--input", str(tmp_path), "--output", str(tmp_path)])
+
+
 def test_an_unknown_query_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "--input", "in", "--output", "out"])
