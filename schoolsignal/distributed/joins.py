@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,10 +69,7 @@ def full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 def _salted(
     facts: DataFrame, lookup: DataFrame, keys: list[str], salt_by: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Mix one of several salts into the hash of a hot key's facts, and each into its lookup rows.
-
-    A fact's salt follows from its content, so a retried task picks the same one as the lost task.
-    """
+    """Mix a salt into the hash of each hot fact, and repeat its lookup rows for every salt."""
     hot = F.broadcast(_hot_keys(facts, keys))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -84,11 +82,23 @@ def _salted(
         )
 
     return (
-        with_salt(facts, F.pmod(F.hash(salt_by), salts)),
+        with_salt(_with_draw(facts, salt_by), F.pmod("_draw", salts)).drop("_draw"),
         with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
+def _with_draw(facts: DataFrame, salt_by: str) -> DataFrame:
+    """Add a number that looks random, but is the same in a retried task as in the lost one.
+
+    Where the facts come from Parquet, a row's place in its file parts even identical rows.
+    """
+    try:
+        place = facts.metadataColumn("_metadata")["row_index"]
+        return facts.select("*", F.hash(salt_by, place).alias("_draw"))
+    except AnalysisException:
+        return facts.select("*", F.hash(salt_by).alias("_draw"))
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that need several salts, and how many.
 

@@ -126,7 +126,7 @@ def _app_schools(
     """``APP_SUMMARY`` for the dated registrations of the schools in ``master``, and no others."""
     wanted = master.select("school_uid")
     registrations = enrich(registrations, wanted, "school_uid", "left_semi")
-    tests = enrich(tests, wanted, "school_uid", "left_semi", salt_by="created_timestamp")
+    tests = enrich(tests, wanted, "school_uid", "left_semi", salt_by="measurement_id")
     corrections = {
         school: moment.replace(tzinfo=moment.tzinfo or UTC)
         for school, moment in (first_test_corrections or {}).items()

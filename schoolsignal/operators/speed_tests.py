@@ -92,7 +92,7 @@ def measurement_data(
         differing = sorted(set(app_measurements.dtypes) ^ set(mlab_measurements.dtypes))
         raise ValueError(f"The two test sources differ in: {differing or 'column order'}")
     tests = app_measurements.unionByName(mlab_measurements)
-    return with_provider(with_admin_areas(tests, school_master, salt_by="created_timestamp"))
+    return with_provider(with_admin_areas(tests, school_master, salt_by="measurement_id"))
 
 
 def speed_tests(measurements: DataFrame, school_lookup: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def area_directory(school_lookup: DataFrame, school_master: DataFrame) -> DataFr
 
 
 def match_schools(
-    tests: DataFrame, directory: DataFrame, salt_by: str | None = "created_timestamp"
+    tests: DataFrame, directory: DataFrame, salt_by: str | None = "measurement_id"
 ) -> DataFrame:
     """Set a directory's columns on the tests of both sources, in a single join.
 

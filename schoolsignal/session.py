@@ -15,6 +15,9 @@ REQUIRED = {
 
 # These only affect speed, and give way to whatever the session already sets.
 PREFERRED = {
+    # Copies compress so well that a partition full of them looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a lookup whose partitions all turn out this small, instead of sorting the facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
@@ -31,7 +34,7 @@ AT_STARTUP = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide hot keys from its
     # skew handling.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # The tables share many plan fragments, whose compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from schoolsignal.distributed import skew
 from schoolsignal.distributed.joins import enrich, full_join
 from schoolsignal.distributed.sizes import BROADCAST_LIMIT_SETTING, fits_broadcast, measured_bytes
+from schoolsignal.sources.scratch import materialize
 from tests.helpers import assert_same_rows, frame, plan_of, session_conf, values, without_broadcasts
 
 ROWS = 240_000
@@ -73,7 +74,10 @@ def test_the_full_join_equals_sparks_own(spark):
     assert_same_rows(full_join(left, right, "k"), left.join(right, "k", "full"))
 
 
-def test_salting_spreads_a_hot_key_and_keeps_every_row(spark, facts, lookup, monkeypatch):
+@pytest.mark.parametrize("identical", [False, True])
+def test_salting_spreads_a_hot_key_and_keeps_all_rows(spark, facts, lookup, monkeypatch, identical):
+    if identical:
+        facts = materialize(facts.withColumn("id", F.col("k")))
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 3000)
     totals = F.count("*").alias("rows"), F.sum("label").alias("sum"), F.count("label").alias("hits")
     expected = enrich(facts, lookup, "k").agg(*totals).first()
