@@ -232,12 +232,16 @@ def connectivity_rollup(school_adoption: DataFrame) -> DataFrame:
     }
     areas_rolled_up = F.bit_count(F.grouping_id())
     level = F.elt(areas_rolled_up + 1, *map(F.lit, AREA_LEVELS))
+    # One district without schools gives the world a row even when there are no others.
+    nowhere = school_adoption.sparkSession.range(1).select(*(F.lit(0).alias(n) for n in figures))
     # Districts are totalled first, so that the rollup repeats those and not the schools.
     return (
         school_adoption.groupBy(*AREAS)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .unionByName(nowhere, allowMissingColumns=True)
         .rollup(*AREAS)
         .agg(level.alias("area_level"), *(F.sum(name).alias(name) for name in figures))
+        .where((F.col("schools") > 0) | (F.col("area_level") == "world"))
         .select("area_level", *AREAS, *figures)
     )
 

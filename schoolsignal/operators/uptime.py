@@ -64,19 +64,20 @@ def with_local_hour(pings: DataFrame, school_lookup: DataFrame) -> DataFrame:
     )
 
 
-def hourly_totals(located_pings: DataFrame, *also_by: str) -> DataFrame:
-    """``HOURLY_TOTALS`` per ``HOUR_KEY`` and any further columns. Copies of a ping count once."""
+def hourly_totals(located_pings: DataFrame, *also_by: str, has_copies: bool = True) -> DataFrame:
+    """``HOURLY_TOTALS`` per ``HOUR_KEY`` and any further columns. Copies of a ping count once.
+
+    Where copies have been removed already, ``has_copies=False`` saves a shuffle.
+    """
     keys = (*HOUR_KEY, *also_by)
-    return (
-        located_pings.select(*keys, "id", "is_connected", "latency")
-        .distinct()
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("ping_records"),
-            F.count_if("is_connected").alias("connected_pings"),
-            F.sum("latency").alias("latency_sum"),
-            F.count("latency").alias("latency_count"),
-        )
+    checks = located_pings.select(*keys, "id", "is_connected", "latency")
+    if has_copies:
+        checks = checks.distinct()
+    return checks.groupBy(*keys).agg(
+        F.count("*").alias("ping_records"),
+        F.count_if("is_connected").alias("connected_pings"),
+        F.sum("latency").alias("latency_sum"),
+        F.count("latency").alias("latency_count"),
     )
 
 

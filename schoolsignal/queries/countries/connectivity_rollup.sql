@@ -14,3 +14,5 @@ FROM (
     FROM registered_schools r JOIN school_master m ON m.school_uid = r.school_uid
 )
 GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT 'world', NULL, NULL, NULL, 0, 0, 0, 0, 0, 0, 0 WHERE NOT EXISTS (FROM school_master)

@@ -44,7 +44,8 @@ def count_hourly_uptime(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = _first_sightings(batch, batch_id, folder, period)
-        totals = hourly_totals(with_local_hour(new, school_lookup).where(present("school_uid")))
+        located = with_local_hour(new, school_lookup).where(present("school_uid"))
+        totals = hourly_totals(located, has_copies=False)
         table = BatchTable(batch.sparkSession, folder, "hours")
         table.fold(batch_id, filed_by(totals, "local_date_hour", period), merge)
 

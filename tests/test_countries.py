@@ -3,7 +3,8 @@
 from datetime import date
 
 from schoolsignal.operators.countries import connectivity_changes, growth_timeline
-from tests.helpers import in_order, utc, values
+from schoolsignal.queries.countries import connectivity_rollup
+from tests.helpers import in_order, utc, values, write_inputs
 from tests.samples import school, world
 
 
@@ -74,3 +75,8 @@ def test_a_change_is_judged_against_the_last_decided_week(spark):
         (2025, 2, 1, 0),
         (2025, 9, 0, 1),
     ]
+
+
+def test_the_world_has_a_row_even_without_schools(spark, tmp_path):
+    totals = connectivity_rollup(spark, write_inputs(tmp_path))
+    assert values(totals, "area_level", "schools", "students") == [("world", 0, 0)]
