@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -30,10 +30,14 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation, and gives Spark the true
     size of the result for planning the joins that follow.
     """
-    path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
-    _written_in_scope.get([]).append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, _written_in_scope.get([]))
+
+
+def materialize_last(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove all that it materialized on the way."""
+    callers_folders = _written_in_scope.get([])
+    with scratch_scope(spark):
+        return _write(steps(), callers_folders)
 
 
 @contextmanager
@@ -53,6 +57,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def _write(df: DataFrame, written: list[str]) -> DataFrame:
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    written.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
