@@ -11,10 +11,97 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolsignal.llm import sentence_pieces
+from schoolsignal.llm import chat, sentence_pieces
 from schoolsignal.llm.arrays import Ragged
-from schoolsignal.llm.inputs import BYTE_TOKENIZER, PIECE_MODEL, read_documents, tokenizer_file
+from schoolsignal.llm.decontamination import flag_contaminated
+from schoolsignal.llm.inputs import (
+    BYTE_TOKENIZER,
+    PIECE_MODEL,
+    read_documents,
+    read_table,
+    tokenizer_file,
+)
+from schoolsignal.llm.near_duplicates import near_duplicate_classes
+from schoolsignal.llm.quality import fit_log_ratios, judge_quality
+from schoolsignal.llm.repeats import remove_repeats
+from schoolsignal.llm.secret_examples import bootstrap_findings
+from schoolsignal.llm.secret_scan import BASE_KINDS, find_secrets, train_secret_model
 from schoolsignal.llm.token_counts import count_tokens
+from schoolsignal.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from schoolsignal.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
+
+# The verdict, host and path of each rule for the crawled pages.
+URL_RULES = (
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its findings by fixed rule, and all its spans as ``kind:start:end``."""
+    docs = read_documents(spark, data_dir)
+    found = find_secrets(docs, train_secret_model(bootstrap_findings(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(labels, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of exact and near copies, named by the smallest id in it."""
+    return near_duplicate_classes(read_documents(spark, data_dir)).drop("text")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that a folder's labels give, without the quarter of them that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity and offending sentences, and whether training never saw it."""
+    scored = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    held_out = _is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "offending")
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Per conversation, the turns and the loss text that its formatted windows read back as."""
+    return chat.conversation_digests(chat.format_windows(conversations))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in 200-byte repeats, and what is left without them."""
+    cut = remove_repeats(read_documents(spark, data_dir))
+    zero = F.lit(0).cast("long")
+    removed = F.aggregate("removed", zero, lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its rule counts and verdict. Documents labelled as good are the trusted ones."""
+    docs = read_documents(spark, data_dir)
+    trusted = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
+    return judge_quality(docs, fit_log_ratios(docs, trusted)).drop("text")
 
 
 def piece_round_trip(
@@ -31,12 +118,28 @@ def piece_round_trip(
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its host and path, and the rule of ``URL_RULES`` that allows or blocks it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its bytes, its byte-level BPE tokens, and whether those exceed 512."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
     return count_tokens(read_documents(spark, data_dir), tokenizer).drop("text")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds test items, how many, and how closely."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(read_documents(spark, data_dir), benchmark).drop("text")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _ids_sha256(column: str) -> Column:
     """The digest of a list of ids as little-endian 32-bit integers, the layout of a token file."""
 
