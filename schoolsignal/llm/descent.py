@@ -17,12 +17,12 @@ class Adam:
     """Updates ``parameters`` in place by the method of Kingma and Ba (2015)."""
 
     def __init__(self, parameters: Sequence[np.ndarray], rate: float) -> None:
-        self._rate, self._steps = rate, 0
+        self.rate, self._steps = rate, 0
         self._state = [(own, np.zeros_like(own), np.zeros_like(own)) for own in parameters]
 
     def step(self, gradients: Sequence[np.ndarray]) -> None:
         self._steps += 1
-        rate = self._rate * (1 - SQUARE_DECAY**self._steps) ** 0.5 / (1 - MEAN_DECAY**self._steps)
+        rate = self.rate * (1 - SQUARE_DECAY**self._steps) ** 0.5 / (1 - MEAN_DECAY**self._steps)
         for (parameter, mean, square), gradient in zip(self._state, gradients, strict=True):
             mean += (1 - MEAN_DECAY) * (gradient - mean)
             square += (1 - SQUARE_DECAY) * (gradient**2 - square)

@@ -42,7 +42,7 @@ WORDS = (
 )
 
 
-def bootstrap_findings(docs: DataFrame, texts: int = 500, per_text: int = 12) -> DataFrame:
+def bootstrap_findings(docs: DataFrame, texts: int = 500, per_text: int = 32) -> DataFrame:
     """Rows of ``FINDING_FIELDS``, about half of them secrets.
 
     Args:

@@ -16,13 +16,10 @@ KERNEL, EMBEDDING, FILTERS = 5, 10, 24
 # Every ASCII character is a symbol. The first also pads, and the last stands for all others.
 SYMBOLS = 128
 PAD = "\0"
-# The outputs of the convolution are pooled apart for the three parts of a window.
-ZONES = (
-    slice(0, BEFORE - KERNEL // 2),
-    slice(BEFORE - KERNEL // 2, BEFORE + VALUE - KERNEL // 2),
-    slice(BEFORE + VALUE - KERNEL // 2, None),
-)
-EPOCHS, BATCH, LEARNING_RATE = 6, 64, 0.01
+# The convolution's outputs are pooled apart for the far and near lead, the value and what follows.
+ZONE_STARTS = (BEFORE // 2, BEFORE - KERNEL // 2, BEFORE + VALUE - KERNEL // 2)
+ZONES = tuple(map(slice, (0, *ZONE_STARTS), (*ZONE_STARTS, None)))
+EPOCHS, BATCH, LEARNING_RATE = 4, 64, 0.02
 
 
 class Candidate(NamedTuple):
@@ -51,7 +48,8 @@ class CharacterNetwork:
         windows = windows_of(candidates)
         targets = is_secret[windows.owners()].astype(np.float32)
         optimiser = Adam(self.parameters(), LEARNING_RATE)
-        for _ in range(EPOCHS):
+        for epoch in range(EPOCHS):
+            optimiser.rate = LEARNING_RATE * (1 - epoch / EPOCHS)
             order = self._random.permutation(len(targets))
             for batch in np.array_split(order, len(order) // BATCH + 1):
                 optimiser.step(self.gradients(windows.values[batch], targets[batch]))
@@ -73,7 +71,6 @@ class CharacterNetwork:
             is_peak = np.arange(own.shape[1])[:, None] == own.argmax(1)[:, None]
             by_map[:, zone] = is_peak * of_peak + of_mean / own.shape[1]
         by_map *= (maps > 0) * errors[:, None, None]
-        by_map = by_map.reshape(-1, FILTERS)
 
         by_patch = (by_map @ self.kernel.T).reshape(*maps.shape[:2], KERNEL, EMBEDDING)
         by_place = np.zeros((*windows.shape, EMBEDDING), by_patch.dtype)
@@ -82,17 +79,16 @@ class CharacterNetwork:
         dimensions = by_place.reshape(-1, EMBEDDING).T
         return [
             np.stack([np.bincount(windows.ravel(), own, SYMBOLS) for own in dimensions], axis=1),
-            patches.T @ by_map,
-            by_map.sum(0),
+            (patches.transpose(0, 2, 1) @ by_map).sum(0),
+            by_map.sum((0, 1)),
             np.einsum("b,zpbf->zpf", errors, pooled),
             errors.sum(keepdims=True),
         ]
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         views = np.lib.stride_tricks.sliding_window_view(windows, KERNEL, axis=1)
-        patches = self.embedding.take(views, axis=0).reshape(-1, KERNEL * EMBEDDING)
+        patches = self.embedding.take(views, axis=0).reshape(*views.shape[:2], KERNEL * EMBEDDING)
         maps = np.maximum(patches @ self.kernel + self.kernel_bias, 0)
-        maps = maps.reshape(*views.shape[:2], FILTERS)
         pooled = np.array([[maps[:, zone].max(1), maps[:, zone].mean(1)] for zone in ZONES])
         log_odds = np.einsum("zpbf,zpf->b", pooled, self.output) + self.output_bias
         return patches, maps, pooled, log_odds

@@ -28,11 +28,11 @@ SENTENCE_ENDS = ".!?\n…。！？"
 FEATURE_BITS = 24
 STEM_LENGTHS = (4, 6)
 # A feature gets a weight only if it is this many standard deviations too frequent in toxic texts.
-MIN_EVIDENCE = 4.0
+MIN_EVIDENCE = 3.0
 
 STEPS, LEARNING_RATE = 300, 0.15
 # The cost of a unit of weight, in log-likelihood, for a feature with the least evidence.
-PENALTY = 0.5
+PENALTY = 0.25
 
 
 @dataclass(frozen=True)
