@@ -46,18 +46,18 @@ def bootstrap_findings(docs: DataFrame, texts: int = 500, per_text: int = 32) ->
     """Rows of ``FINDING_FIELDS``, about half of them secrets.
 
     Args:
-        docs: The corpus. If it has fewer than ``texts`` documents, empty texts make up the number.
-        texts: How many documents lend their prose, chosen by a hash of the text.
+        docs: The corpus. If it has fewer than ``texts`` documents, numerals stand in for the rest.
+        texts: How many documents lend their prose, chosen by a hash of the row.
         per_text: How many findings are set into each.
     """
-    chosen = docs.select(whole_text()).orderBy(F.xxhash64("text")).limit(texts)
-    blanks = docs.sparkSession.range(texts).select(F.lit("").alias("text"))
-    hosts = chosen.unionByName(blanks).orderBy(F.desc("text")).limit(texts)
+    own = docs.select(F.hash("doc_id", "text").alias("draw"), whole_text())
+    numerals = docs.sparkSession.range(2**31, 2**31 + texts).select("id", F.col("id").cast("string"))
+    hosts = own.union(numerals).orderBy("draw", "text").limit(texts)
 
     def invent(prose: list[str]) -> tuple[np.ndarray, Columns]:
-        draw = random.Random("".join(prose))
+        draws = [random.Random(text) for text in prose]
         owners = np.repeat(np.arange(len(prose)), per_text)
-        findings = [_finding(draw, prose[owner]) for owner in owners]
+        findings = [_finding(draws[owner], prose[owner]) for owner in owners]
         return owners, dict(zip(("before", "value", "after", "is_secret"), zip(*findings)))
 
     return rows_from_texts(hosts, [], invent, FINDING_FIELDS)

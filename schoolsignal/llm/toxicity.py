@@ -30,21 +30,23 @@ STEM_LENGTHS = (4, 6)
 # A feature gets a weight only if it is this many standard deviations too frequent in toxic texts.
 MIN_EVIDENCE = 3.0
 
+# The log-odds from which a sentence starts. So low, it takes a strong feature to matter at all.
+BIAS = -7.0
 STEPS, LEARNING_RATE = 300, 0.15
 # The cost of a unit of weight, in log-likelihood, for a feature with the least evidence.
-PENALTY = 0.25
+PENALTY = 0.4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are ``bias`` plus the ``weights`` of the sorted ``features`` it has.
+    """A sentence's log-odds are ``BIAS`` plus the ``weights`` of the sorted ``features`` it has.
 
+    Only its chance beyond that of ``BIAS`` alone counts, so length by itself makes nothing toxic.
     ``leak`` is the log-odds that a document is labelled toxic although none of its sentences is.
     """
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -127,14 +129,15 @@ def _verdict(model: ToxicityModel, threshold: float) -> Column:
         sentences = Sentences(texts)
         rows, places = sentences.find(model.features)
         owners = sentences.by_text.owners()
-        log_odds = model.bias + np.bincount(rows, model.weights[places], len(owners))
-        hazards = np.logaddexp(0, model.leak) + sentences.by_text.sums(np.logaddexp(0, log_odds))
-        scores, own = -np.expm1(-hazards), sigmoid(log_odds)
+        log_odds = BIAS + np.bincount(rows, model.weights[places], len(owners))
+        hazards = _hazard(log_odds) - _hazard(BIAS)
+        own = -np.expm1(-hazards)
+        scores = -np.expm1(-_hazard(model.leak) - sentences.by_text.sums(hazards))
 
         worst = np.zeros(len(texts))
         np.maximum.at(worst, owners, own)
         bar = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
-        offends = (own >= bar[owners]) & (log_odds > model.bias)
+        offends = (own >= bar[owners]) & (own > 0)
         spans = pa.StructArray.from_arrays(
             [sentences.starts[offends], sentences.ends[offends], own[offends]],
             ["start", "end", "score"],
@@ -205,7 +208,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _bag(features: np.ndarray) -> Column:
-    """How many sentences a text has, and which of them hold which of ``features``."""
+    """Which sentences of a text hold which of ``features``."""
 
     def describe(texts: list[str]) -> Columns:
         sentences = Sentences(texts)
@@ -213,40 +216,39 @@ def _bag(features: np.ndarray) -> Column:
         firsts = sentences.by_text.offsets
         offsets = np.searchsorted(rows, firsts)
         return {
-            "size": sentences.by_text.lengths(),
             "rows": Ragged(rows - np.repeat(firsts[:-1], np.diff(offsets)), offsets).to_arrow(),
             "places": Ragged(places, offsets).to_arrow(),
         }
 
-    return per_text(describe, "size long, rows array<int>, places array<int>")
+    return per_text(describe, "rows array<int>, places array<int>")
 
 
 def _maximise_likelihood(bags: pa.Table, features: np.ndarray, evidence: np.ndarray) -> ToxicityModel:
     """Projected gradient descent. No weight is negative: no word can excuse an insult."""
     is_toxic = bags["is_toxic"].to_numpy()
     if not is_toxic.any():
-        return ToxicityModel(features[:0], evidence[:0], -np.inf, -np.inf)
+        return ToxicityModel(features[:0], evidence[:0], -np.inf)
     rows, places = (Ragged.of_arrow(bags[name].chunk(0)) for name in ("rows", "places"))
-    # The sentences without any feature are alike, so a count per document stands for them.
     marked, sentence_of = np.unique(rows.owners() << 32 | rows.values, return_inverse=True)
     bag_of, count = marked >> 32, len(is_toxic)
-    plain = bags["size"].to_numpy() - np.bincount(bag_of, minlength=count)
 
-    weights, bias, leak = np.zeros(len(features)), np.array(-6.0), np.array(-6.0)
-    optimiser = Adam([weights, bias, leak], LEARNING_RATE)
+    weights, leak = np.zeros(len(features)), np.array(BIAS)
+    optimiser = Adam([weights, leak], LEARNING_RATE)
     for _ in range(STEPS):
-        log_odds = bias + np.bincount(sentence_of, weights[places.values], len(marked))
-        # The hazard is minus the log of the chance that a document is harmless.
-        hazard = np.logaddexp(0, leak) + plain * np.logaddexp(0, bias)
-        hazard += np.bincount(bag_of, np.logaddexp(0, log_odds), count)
+        log_odds = BIAS + np.bincount(sentence_of, weights[places.values], len(marked))
+        hazard = _hazard(leak) + np.bincount(bag_of, _hazard(log_odds) - _hazard(BIAS), count)
         by_bag = np.where(is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_sentence = by_bag[bag_of] * sigmoid(log_odds)
         by_weight = np.bincount(places.values, by_sentence[sentence_of], len(features))
-        by_bias = by_sentence.sum() + (by_bag * plain).sum() * sigmoid(bias)
         penalty = PENALTY * MIN_EVIDENCE / evidence
-        optimiser.step([by_weight + penalty, by_bias, by_bag.sum() * sigmoid(leak)])
+        optimiser.step([by_weight + penalty, by_bag.sum() * sigmoid(leak)])
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], float(bias), float(leak))
+    return ToxicityModel(features[weights > 0], weights[weights > 0], float(leak))
+
+
+def _hazard(log_odds: np.ndarray | float) -> np.ndarray:
+    """Minus the log of the chance of being harmless. Under a noisy-or, hazards add up."""
+    return np.logaddexp(0, log_odds)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
