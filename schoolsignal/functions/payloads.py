@@ -14,52 +14,50 @@ from schoolsignal.functions.columns import ColumnOrName, as_column
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
 
+# The types that Spark gives to a JSON string, an integer, and one of 19 to 38 digits.
+TEXT_TYPE_PATTERN = r"^(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))"
+
 # Spark's parsers stop after the first value and ignore what follows it. A text is therefore
 # parsed with a marker behind it, which is only found in its place if the text was one value.
 _END = "end of payload"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
-
-
-def with_parsed(df: DataFrame, name: str, text: ColumnOrName, schema: str) -> DataFrame:
-    """Add the column ``name``: the JSON in ``text`` as ``schema``, whose leaves are strings.
-
-    A payload of the expected shape is parsed once. The few others go through ``value_at``, which
-    costs twice as much but keeps every part that does fit.
-    """
-    marked = F.concat(F.lit('{"body":['), text, F.lit(f'],"mark":"{_END}"}}'))
-    attempt = F.from_json(marked, f"body array<{schema}>, mark string, error string", _STRICT)
-    body, mark, error = (F.col(f"{name}.{field}") for field in ("body", "mark", "error"))
-    as_expected = error.isNull() & (mark == _END) & (F.size(body) == 1)
-    parsed = F.when(as_expected, body[0]).otherwise(value_at(text, "$", schema))
-    return df.withColumn(name, attempt).withColumn(name, parsed)
-
-
-def is_json(text: ColumnOrName) -> Column:
-    """True for a text that is exactly one complete JSON value, otherwise false."""
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    return F.try_variant_get(marked, "$[1]", "string").eqNullSafe(_END)
+
+
+def with_parsed(df: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add the column ``name``: the JSON in ``text`` as a variant, from a single parse."""
+    body = F.when(_has_marker(F.col(name)), value_at(name, "$[0]"))
+    return df.withColumn(name, _marked(text)).withColumn(name, body)
 
 
 def is_malformed(text: ColumnOrName) -> Column:
-    """True for a text that is present but not JSON, an empty one included."""
-    return as_column(text).isNotNull() & ~is_json(text)
+    """True for a text that is present but not exactly one JSON value, an empty one included."""
+    return as_column(text).isNotNull() & ~_has_marker(_marked(text))
+
+
+def value_at(parsed: ColumnOrName, path: str) -> Column:
+    """The variant at a path, in which a JSON null differs from a missing key."""
+    return F.try_variant_get(parsed, path, "variant")
 
 
-def value_at(text: ColumnOrName, path: str, sql_type: str) -> Column:
-    """The value at a path. As a ``variant``, a JSON null differs from a missing key."""
-    return F.when(is_json(text), F.try_variant_get(F.try_parse_json(text), path, sql_type))
+def text_at(parsed: ColumnOrName, path: str) -> Column:
+    """A string, or an integer's digits; null for any other value, such as an object or 72.0."""
+    is_text = F.schema_of_variant(value_at(parsed, path)).rlike(TEXT_TYPE_PATTERN)
+    return F.when(is_text, F.try_variant_get(parsed, path, "string"))
 
 
-def as_integer(leaf: ColumnOrName, sql_type: str = "bigint") -> Column:
+def integer_at(parsed: ColumnOrName, path: str, sql_type: str = "bigint") -> Column:
     """Digits with an optional sign, quoted or not; null for anything else, such as 72.2."""
-    return F.regexp_extract(leaf, INTEGER_PATTERN, 0).try_cast(sql_type)
+    return F.regexp_extract(text_at(parsed, path), INTEGER_PATTERN, 0).try_cast(sql_type)
 
 
-def as_number(leaf: ColumnOrName, sql_type: str = "double") -> Column:
+def number_at(parsed: ColumnOrName, path: str, sql_type: str = "double") -> Column:
     """A number, quoted or not; null for words, "NaN" and booleans included."""
-    text = as_column(leaf)
+    text = F.try_variant_get(parsed, path, "string")
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(sql_type))
+
+
+def _marked(text: ColumnOrName) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def _has_marker(marked: Column) -> Column:
+    return F.try_variant_get(marked, "$[1]", "string").eqNullSafe(_END)

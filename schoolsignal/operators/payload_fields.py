@@ -9,23 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.sizes import spread_if_small
-from schoolsignal.functions.payloads import as_integer, as_number, value_at, with_parsed
+from schoolsignal.functions.payloads import integer_at, number_at, text_at, value_at, with_parsed
 
 # The two directions of a test, server to client (download) and client to server (upload), and
-# their keys in the results.
-RESULT_KEYS = {"s2c": "NDTResult.S2C", "c2s": "NDTResult.C2S"}
-
-SERVER_INFO = "struct<City string>"
-CLIENT_INFO = "struct<ISP string, ASN string, IP string, Country string>"
-WIFI_CONNECTIONS = """array<struct<ssid string, model string, quality string, signalLevel string,
-    txRate string, channel string, frequency string>>"""
-DIRECTION = """struct<LastClientMeasurement struct<ElapsedTime string>,
-    LastServerMeasurement struct<TCPInfo struct<BytesAcked string>>>"""
-# The test client writes either one dotted key for each direction or nested keys. Loss counters
-# are read from the nested form, all else from the dotted one.
-RESULTS = f"""struct<`NDTResult.S2C` {DIRECTION}, `NDTResult.C2S` {DIRECTION},
-    NDTResult struct<S2C struct<LastServerMeasurement struct<
-        TCPInfo struct<Lost string, BytesRetrans string, BytesSent string>>>>>"""
+# their paths in the results. The test client writes either these dotted keys or nested ones. Loss
+# counters are read from the nested form, all else from the dotted one.
+DIRECTION_PATHS = {"s2c": '$["NDTResult.S2C"]', "c2s": '$["NDTResult.C2S"]'}
+LOSS_PATH = "$.NDTResult.S2C.LastServerMeasurement.TCPInfo"
 
 NETWORK_FIELDS = (
     "server_location",
@@ -68,45 +58,41 @@ def transfer_fields(measurements: DataFrame) -> DataFrame:
 
 def with_connection_fields(tests: DataFrame) -> DataFrame:
     """Add the fields of ``server_info`` and ``client_info``."""
-    tests = with_parsed(tests, "_server", "server_info", SERVER_INFO)
-    tests = with_parsed(tests, "_client", "client_info", CLIENT_INFO)
+    tests = with_parsed(with_parsed(tests, "_server", "server_info"), "_client", "client_info")
     fields = {
-        "server_location": F.col("_server.City"),
-        "detected_isp_raw": F.col("_client.ISP"),
-        "detected_isp_asn": F.col("_client.ASN"),
-        "detected_isp_ip_address": F.col("_client.IP"),
-        "client_country": F.col("_client.Country"),
+        "server_location": text_at("_server", "$.City"),
+        "detected_isp_raw": text_at("_client", "$.ISP"),
+        "detected_isp_asn": text_at("_client", "$.ASN"),
+        "detected_isp_ip_address": text_at("_client", "$.IP"),
+        "client_country": text_at("_client", "$.Country"),
     }
     return tests.withColumns(fields).drop("_server", "_client")
 
 
 def with_wifi_fields(tests: DataFrame) -> DataFrame:
     """Add the fields of the first network in ``wifi_connections``, which is the one in use."""
-    network = F.get("_wifi", 0)
     fields = {
-        "detected_wifi_ssid": network["ssid"],
-        "detected_wifi_model": network["model"],
-        "detected_wifi_quality": as_integer(network["quality"], "int"),
-        "detected_wifi_signal": as_number(network["signalLevel"], "decimal(10, 2)"),
-        "detected_wifi_tx_rate": as_integer(network["txRate"], "int"),
-        "detected_wifi_channel": as_integer(network["channel"], "int"),
-        "detected_wifi_frequency": as_integer(network["frequency"], "int"),
+        "detected_wifi_ssid": text_at("_wifi", "$[0].ssid"),
+        "detected_wifi_model": text_at("_wifi", "$[0].model"),
+        "detected_wifi_quality": integer_at("_wifi", "$[0].quality", "int"),
+        "detected_wifi_signal": number_at("_wifi", "$[0].signalLevel", "decimal(10, 2)"),
+        "detected_wifi_tx_rate": integer_at("_wifi", "$[0].txRate", "int"),
+        "detected_wifi_channel": integer_at("_wifi", "$[0].channel", "int"),
+        "detected_wifi_frequency": integer_at("_wifi", "$[0].frequency", "int"),
     }
-    parsed = with_parsed(tests, "_wifi", "wifi_connections", WIFI_CONNECTIONS)
-    return parsed.withColumns(fields).drop("_wifi")
+    return with_parsed(tests, "_wifi", "wifi_connections").withColumns(fields).drop("_wifi")
 
 
 def with_transfer_fields(tests: DataFrame) -> DataFrame:
     """Add the fields of ``results``, and the flags that ``has_final_snapshot`` looks for."""
-    loss = F.col("_results.NDTResult.S2C.LastServerMeasurement.TCPInfo")
     fields = {
-        "s2c_lost": as_integer(loss["Lost"], "int"),
-        "s2c_bytes_retrans": as_integer(loss["BytesRetrans"]),
-        "s2c_bytes_sent": as_integer(loss["BytesSent"]),
+        "s2c_lost": integer_at("_results", f"{LOSS_PATH}.Lost", "int"),
+        "s2c_bytes_retrans": integer_at("_results", f"{LOSS_PATH}.BytesRetrans"),
+        "s2c_bytes_sent": integer_at("_results", f"{LOSS_PATH}.BytesSent"),
     }
-    for direction, key in RESULT_KEYS.items():
-        fields |= {f"{direction}_{name}": value for name, value in _direction_fields(key).items()}
-    return with_parsed(tests, "_results", "results", RESULTS).withColumns(fields).drop("_results")
+    for direction, path in DIRECTION_PATHS.items():
+        fields |= {f"{direction}_{name}": value for name, value in _direction_fields(path).items()}
+    return with_parsed(tests, "_results", "results").withColumns(fields).drop("_results")
 
 
 def has_final_snapshot(tests: DataFrame, direction: str) -> Column:
@@ -121,17 +107,12 @@ def has_final_snapshot(tests: DataFrame, direction: str) -> Column:
     return F.col(f"{direction}_final_snapshot").isNotNull()
 
 
-def _direction_fields(key: str) -> dict[str, Column]:
-    direction = F.col("_results")[key]
-    snapshot = direction["LastServerMeasurement"]
-    is_object = snapshot.isNotNull()
-    # A snapshot that is no object, such as a JSON null, still counts. Only a variant shows it.
-    other_value = value_at("results", f'$["{key}"].LastServerMeasurement', "variant")
-    other = F.when(direction.isNotNull(), other_value)
-    as_sent = F.get_json_object("results", f"$['{key}'].LastServerMeasurement")
+def _direction_fields(path: str) -> dict[str, Column]:
+    # A snapshot that is no object, such as a JSON null, still counts.
+    snapshot = value_at("_results", f"{path}.LastServerMeasurement")
     return {
-        "elapsed_time": as_number(direction["LastClientMeasurement"]["ElapsedTime"]),
-        "bytes_acked": as_integer(snapshot["TCPInfo"]["BytesAcked"]),
-        "has_snapshot": is_object | other.isNotNull(),
-        "final_snapshot": F.when(is_object, as_sent).otherwise(F.to_json(other)),
+        "elapsed_time": number_at("_results", f"{path}.LastClientMeasurement.ElapsedTime"),
+        "bytes_acked": integer_at("_results", f"{path}.LastServerMeasurement.TCPInfo.BytesAcked"),
+        "has_snapshot": snapshot.isNotNull(),
+        "final_snapshot": F.to_json(snapshot),
     }

@@ -15,7 +15,7 @@ from schoolsignal.functions.columns import is_true, present
 from schoolsignal.functions.dates import is_weekday, wall_clock
 from schoolsignal.functions.labels import null_if_empty
 from schoolsignal.functions.numbers import gigabytes, megabits
-from schoolsignal.functions.payloads import value_at
+from schoolsignal.functions.payloads import text_at, with_parsed
 from schoolsignal.operators.payload_fields import (
     NETWORK_FIELDS,
     TRANSFER_FIELDS,
@@ -24,6 +24,7 @@ from schoolsignal.operators.payload_fields import (
     with_wifi_fields,
 )
 from schoolsignal.sources.schemas import APP, SERVER_SIDE, TEST_SOURCES
+from schoolsignal.sources.scratch import materialize
 
 # How the reports spell each source, in rt_source.
 SOURCE_LABELS = {APP: "App", SERVER_SIDE: "Mlab"}
@@ -95,6 +96,14 @@ def measurement_data(
     return with_provider(with_admin_areas(tests, school_master, salt_by="measurement_id"))
 
 
+def consolidated_tests(
+    measurements: DataFrame, school_lookup: DataFrame, school_master: DataFrame
+) -> DataFrame:
+    """The rows of ``measurement_data`` from one scan of the raw tests and one join."""
+    directory = materialize(area_directory(school_lookup, school_master))
+    return with_provider(normalise(measurements, directory)).select(*CONSOLIDATED_COLUMNS)
+
+
 def speed_tests(measurements: DataFrame, school_lookup: DataFrame) -> DataFrame:
     """``measurement_data`` without the administrative areas, from one pass over the raw tests."""
     return with_provider(normalise(measurements, school_directory(school_lookup)))
@@ -138,12 +147,12 @@ def raw_tests(measurements: DataFrame, sources: Sequence[str] = (APP,)) -> DataF
     of_app = _match_key(APP, F.col("school_uid"), F.lit("")) | {"app_version": version}
     if SERVER_SIDE not in sources:
         return tests.withColumns(of_app)
-    client_country = F.trim(value_at("client_info", "$.Country", "string"))
+    client_country = F.trim(text_at("_client", "$.Country"))
     of_server = _match_key(SERVER_SIDE, F.col("school_id_govt"), client_country)
     of_server["app_version"] = F.coalesce(version, F.lit("mlab"))
-    return tests.withColumns(
-        {name: F.when(source == APP, of_app[name]).otherwise(of_server[name]) for name in of_app}
-    )
+    either = {key: F.when(source == APP, of_app[key]).otherwise(of_server[key]) for key in of_app}
+    parsed = with_parsed(tests, "_client", F.when(source != APP, F.col("client_info")))
+    return parsed.withColumns(either).drop("_client")
 
 
 def school_directory(school_lookup: DataFrame, sources: Sequence[str] = TEST_SOURCES) -> DataFrame:

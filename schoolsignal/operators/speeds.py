@@ -10,14 +10,13 @@ from schoolsignal.distributed.percentiles import exact_percentiles
 from schoolsignal.functions.columns import is_true, present, where_computed
 from schoolsignal.functions.dates import week_start
 from schoolsignal.functions.numbers import hundredths
-from schoolsignal.functions.payloads import as_integer
+from schoolsignal.functions.payloads import integer_at
 from schoolsignal.operators.benchmarks import benchmark_or_default, speed_class
 from schoolsignal.operators.speed_tests import in_school_time
 from schoolsignal.operators.validity import valid_tests
 from schoolsignal.sources.scratch import materialize
 
 PROVIDER = ["iso3_code", "isp_asn"]
-SNAPSHOT_COUNTERS = "TCPInfo struct<BytesRetrans string, BytesSent string>"
 
 # Where the bands of the Wi-Fi profile begin: a frequency in MHz and two signal qualities.
 FIVE_GHZ_FROM = 3000
@@ -96,14 +95,14 @@ def isp_scorecard(tests: DataFrame) -> DataFrame:
     """
     taken = materialize(
         valid_tests(tests.where(present("iso3_code")), also=present("isp_asn"))
-        .withColumn("snapshot", F.from_json("s2c_final_snapshot", SNAPSHOT_COUNTERS))
+        .withColumn("snapshot", F.try_parse_json("s2c_final_snapshot"))
         .select(
             *PROVIDER,
             "school_uid",
             "isp_name",
             hundredths("download_speed").alias("speed"),
-            as_integer("snapshot.TCPInfo.BytesRetrans").cast("double").alias("resent"),
-            as_integer("snapshot.TCPInfo.BytesSent").cast("double").alias("sent"),
+            integer_at("snapshot", "$.TCPInfo.BytesRetrans").cast("double").alias("resent"),
+            integer_at("snapshot", "$.TCPInfo.BytesSent").cast("double").alias("sent"),
         )
     )
     counted = (F.col("sent") > 0) & present("resent")

@@ -3,6 +3,8 @@
 import json
 from decimal import Decimal
 
+import pytest
+
 from schoolsignal.functions.payloads import is_malformed
 from schoolsignal.operators.payload_fields import TRANSFER_FIELDS, network_fields, transfer_fields
 from tests.helpers import frame, records
@@ -90,3 +92,30 @@ def test_a_value_of_the_wrong_kind_costs_one_field(spark):
     rows = flatten(spark, "results", map(results, [*words, misshapen]))
     assert [row["s2c_elapsed_time"] for row in rows] == [9.5] + [None] * 5
     assert {(row["s2c_bytes_acked"], row["c2s_elapsed_time"]) for row in rows} == {(50_000, 10.0)}
+
+
+@pytest.mark.parametrize("sent", [{"n": "x"}, [1, 2], 72.0, True])
+def test_no_text_or_integer_field_takes_another_kind_of_value(spark, sent):
+    network = dict.fromkeys(["ssid", "model", "quality", "txRate", "channel", "frequency"], sent)
+    counters = dict.fromkeys(["BytesAcked", "Lost", "BytesRetrans", "BytesSent"], sent)
+    download = {"LastServerMeasurement": {"TCPInfo": counters}}
+    regular = {
+        "server_info": {"City": sent},
+        "client_info": dict.fromkeys(["ISP", "ASN", "IP", "Country"], sent),
+        "wifi_connections": [network],
+        "results": {"NDTResult.S2C": download, "NDTResult": {"S2C": download}},
+    }
+    misshapen = regular | {
+        "wifi_connections": [network, 5],
+        "results": regular["results"] | {"NDTResult.C2S": "lost"},
+    }
+    rows = ({name: json.dumps(value) for name, value in own.items()} for own in (regular, misshapen))
+    raw = frame(spark, "measurements", numbered(rows))
+    for row in records(network_fields(raw).join(transfer_fields(raw), "measurement_id")):
+        filled = {name for name, value in row.items() if value is not None}
+        assert filled == {"measurement_id", "s2c_final_snapshot"}
+
+
+def test_text_that_looks_like_json_and_a_very_long_integer_are_kept(spark):
+    (row,) = flatten(spark, "client_info", [json.dumps({"ISP": "[1,2]", "ASN": 10**25 + 1})])
+    assert (row["detected_isp_raw"], row["detected_isp_asn"]) == ("[1,2]", str(10**25 + 1))
