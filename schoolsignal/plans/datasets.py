@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolsignal.plans.definitions import DEFINITIONS
+from schoolsignal.plans.definitions import DEFINITIONS, upstream_tables
 from schoolsignal.settings import DEFAULTS, Settings
 from schoolsignal.sources.inputs import Inputs
 
@@ -29,9 +31,17 @@ class Datasets:
         definition = DEFINITIONS[name]
         if definition.stands_in_for in self._given:
             return self._given[definition.stands_in_for]
+        if definition.in_one_pass and upstream_tables(name).isdisjoint(self._given):
+            return self[definition.in_one_pass]
         options = {field: getattr(self.settings, field) for field in definition.settings}
         return definition.operator(*(self[read] for read in definition.reads), **options)
 
     def use(self, name: str, rows: DataFrame) -> None:
         """Take ``rows`` for ``name`` from now on, typically those of a stored table."""
         self._given[name] = rows
+
+    def copy(self) -> Datasets:
+        """The same tables, on which a further ``use`` does not affect this object."""
+        twin = copy.copy(self)
+        twin._given = dict(self._given)
+        return twin

@@ -35,6 +35,8 @@ class Definition:
         companions: Steps that are stored beside the table.
         stands_in_for: A reporting table that holds everything this step is read for. Once that
             is stored it is read instead; until then the step is the cheaper way to those columns.
+        in_one_pass: A step that gives the same rows straight from raw input. It is used while none
+            of the reporting tables in ``reads`` is stored.
     """
 
     operator: Callable[..., DataFrame]
@@ -43,6 +45,7 @@ class Definition:
     partition_by: str | None = None
     companions: tuple[str, ...] = ()
     stands_in_for: str | None = None
+    in_one_pass: str | None = None
 
 
 # Intermediate results that several tables and queries share.
@@ -78,6 +81,9 @@ STEPS = {
         ("measurements", "school_lookup"),
         stands_in_for="measurement_data",
     ),
+    "consolidated_tests": Definition(
+        speed_tests.consolidated_tests, ("measurements", "school_lookup", "school_master")
+    ),
     "usage": Definition(adoption.usage, ("tests",), stands_in_for="measurement_data"),
     "registered_versions": Definition(
         app_versions.registered_versions,
@@ -116,6 +122,7 @@ REPORTING_TABLES = {
         speed_tests.measurement_data,
         ("app_measurements", "mlab_measurements", "school_master"),
         partition_by="test_date",
+        in_one_pass="consolidated_tests",
     ),
     "valid_test_checker": Definition(
         validity.valid_test_checker, ("app_measurements", "mlab_measurements")
@@ -179,11 +186,15 @@ REPORTING_TABLES = {
 DEFINITIONS = STEPS | REPORTING_TABLES
 
 
+def ingredients(name: str) -> set[str]:
+    """``name`` and all steps, reporting tables and raw tables that it comes from."""
+    reads = DEFINITIONS[name].reads if name in DEFINITIONS else ()
+    return {name}.union(*map(ingredients, reads))
+
+
 def raw_inputs(name: str) -> set[str]:
     """All raw tables that ``name`` comes from."""
-    if name not in DEFINITIONS:
-        return {name}
-    return set().union(*map(raw_inputs, DEFINITIONS[name].reads))
+    return ingredients(name) - DEFINITIONS.keys()
 
 
 def upstream_tables(name: str) -> set[str]:

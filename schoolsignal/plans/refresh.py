@@ -10,25 +10,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolsignal.distributed.sizes import source_bytes
-from schoolsignal.parallel import attempt_all
+from schoolsignal.parallel import attempt_all, in_parallel
 from schoolsignal.plans.datasets import Datasets
 from schoolsignal.plans.definitions import (
     DEFINITIONS,
     REPORTING_TABLES,
     build_stages,
+    ingredients,
     raw_inputs,
     upstream_tables,
 )
+from schoolsignal.plans.snapshots import append_due_snapshots
 from schoolsignal.settings import DEFAULTS, Settings
 from schoolsignal.sources.files import Folder
-from schoolsignal.sources.scratch import scratch_path, scratch_scope
+from schoolsignal.sources.scratch import materialize, scratch_path, scratch_scope
 from schoolsignal.sources.tables import Notes, Table
 
 log = logging.getLogger(__name__)
 
-# Below this much input, a folder per test date would hold files of a megabyte or less.
-DAILY_FOLDERS_FROM_BYTES = 2**30
+# The one table whose rows are published scores, which a rerun must not change.
+HISTORY = "consistency_history"
 
 
 def stored_table(spark: SparkSession, output_dir: str, name: str) -> Table:
@@ -42,24 +43,42 @@ def build_table(
     input_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    store_upstream: bool = False,
 ) -> DataFrame:
     """Store one reporting table in place of any earlier one, and return the stored rows.
 
-    The tables it is built from are computed on the way, only as far as it needs them, unless
-    ``store_upstream`` asks to store them first. Without ``output_dir`` a new scratch folder is
-    used.
+    The tables it is built from are computed on the way from raw input, only as far as it needs
+    them. Without ``output_dir`` a new scratch folder is used.
     """
     output_dir = output_dir or scratch_path(spark, "tables")
     data = Datasets(spark, input_dir, settings)
-    if store_upstream:
-        _refresh(data, output_dir, [name], keep_existing=False)
-    else:
-        data.inputs.check(raw_inputs(name))
-        _store(data, output_dir, name)
+    data.inputs.check(raw_inputs(name))
+    _store(data, output_dir, name)
     return stored_table(spark, output_dir, name).read()
 
 
+def rebuild_table(data: Datasets, name: str, output_dir: str | None = None) -> DataFrame:
+    """Store one reporting table anew from the stored tables it is built from, and return it.
+
+    Those are read as they are, however old, and only absent ones are built and stored first.
+    Without ``output_dir`` a new scratch folder is used.
+    """
+    output_dir = output_dir or scratch_path(data.spark, "tables")
+    stages, due = build_stages([name]), {name}
+    stored = {own: stored_table(data.spark, output_dir, own) for stage in stages for own in stage}
+    for own in reversed(stored):
+        if own in due:
+            due |= {earlier for earlier in upstream_tables(own) if not stored[earlier].exists()}
+    data.inputs.check(raw_inputs(name))
+    with scratch_scope(data.spark):
+        data = _sharing_lookup(data, due)
+        for stage in stages:
+            ready = due.intersection(stage)
+            for earlier in set().union(*map(upstream_tables, ready)):
+                data.use(earlier, stored[earlier].read())
+            in_parallel(data.spark, lambda own: _store(data, output_dir, own), ready)
+    return stored[name].read()
+
+
 def refresh_tables(
     spark: SparkSession,
     input_dir: str,
@@ -67,6 +86,7 @@ def refresh_tables(
     settings: Settings = DEFAULTS,
     tables: Iterable[str] = tuple(REPORTING_TABLES),
     keep_existing: bool = False,
+    replace_history: bool = False,
 ) -> DataFrame:
     """Store ``tables`` and those they are built from, each reading the stored earlier ones.
 
@@ -82,13 +102,20 @@ def refresh_tables(
         settings: The run date and other parameters.
         tables: The wanted tables; by default all.
         keep_existing: Leave tables that already exist as they are instead of replacing them.
+        replace_history: Score all Mondays anew. Otherwise a stored consistency history keeps its
+            snapshots and gains the later ones.
 
     Returns:
         ``table_name``, ``row_count`` as read back, and ``build_order``, the order in which the
         tables were finished and handed on to later ones.
     """
     data = Datasets(spark, input_dir, settings)
-    finished = _refresh(data, output_dir or scratch_path(spark, "tables"), tables, keep_existing)
+    output_dir, stages = output_dir or scratch_path(spark, "tables"), build_stages(tables)
+    wanted = [name for stage in stages for name in stage]
+    data.inputs.check(set().union(*map(raw_inputs, wanted)))
+    with scratch_scope(spark):
+        data = _sharing_lookup(data, wanted)
+        finished = _refresh(data, output_dir, stages, keep_existing, replace_history)
     lines = (
         data[name].agg(
             F.lit(name).alias("table_name"),
@@ -101,13 +128,15 @@ def refresh_tables(
 
 
 def _refresh(
-    data: Datasets, output_dir: str, tables: Iterable[str], keep_existing: bool
+    data: Datasets,
+    output_dir: str,
+    stages: list[list[str]],
+    keep_existing: bool,
+    replace_history: bool,
 ) -> list[str]:
     """Build stage after stage, and return the names of the tables in the order they finished."""
-    stages = build_stages(tables)
-    data.inputs.check({raw for stage in stages for name in stage for raw in raw_inputs(name)})
     complete_runs = Folder(data.spark, f"{output_dir}/_runs")
-    run_id = _run_id(complete_runs, request=(data.inputs.folder, data.settings, stages))
+    run_id = _run_id(complete_runs, (data.inputs.folder, data.settings, stages, replace_history))
 
     def build(name: str) -> DataFrame:
         table = stored_table(data.spark, output_dir, name)
@@ -115,7 +144,7 @@ def _refresh(
             log.info("Keeping %s", name)
         else:
             log.info("Building %s", name)
-            _store(data, output_dir, name, {"run_id": run_id})
+            _store(data, output_dir, name, {"run_id": run_id}, replace_history)
         return table.read()
 
     finished: list[str] = []
@@ -144,12 +173,26 @@ def _run_id(complete_runs: Folder, request: object) -> str:
     return f"{digest}-{len(earlier_runs)}"
 
 
-def _store(data: Datasets, output_dir: str, name: str, notes: Notes | None = None) -> None:
+def _sharing_lookup(data: Datasets, tables: Iterable[str]) -> Datasets:
+    """A copy of ``data`` in which the school lookup is written once for all ``tables``."""
+    shared = data.copy()
+    if any("school_lookup" in ingredients(name) for name in tables):
+        shared.use("school_lookup", materialize(data["school_lookup"]))
+    return shared
+
+
+def _store(
+    data: Datasets,
+    output_dir: str,
+    name: str,
+    notes: Notes | None = None,
+    replace_history: bool = False,
+) -> None:
     """Companions go first, so that a finished table implies finished companions."""
     for part in (*REPORTING_TABLES[name].companions, name):
         table = stored_table(data.spark, output_dir, part)
         with scratch_scope(data.spark):
-            rows = data[part]
-            by_date = table.partition_by == "test_date"
-            by_month = by_date and source_bytes(rows) < DAILY_FOLDERS_FROM_BYTES
-            table.replace(rows, notes, by_month)
+            if part == HISTORY and table.partitions() and not replace_history:
+                append_due_snapshots(table, data["located_app_tests"], data.settings)
+            else:
+                table.replace(data[part], notes)

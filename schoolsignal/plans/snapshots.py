@@ -1,14 +1,14 @@
-"""Adding one Monday to the stored consistency history."""
+"""Adding Mondays to the stored consistency history."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from schoolsignal.functions.dates import require_monday
 from schoolsignal.operators.consistency import next_snapshot
-from schoolsignal.settings import DAILY_TARGET
+from schoolsignal.settings import DAILY_TARGET, Settings
 from schoolsignal.sources.scratch import scratch_scope
 from schoolsignal.sources.tables import Table
 
@@ -30,3 +30,10 @@ def append_snapshot(
     with scratch_scope(history.spark):
         history.append(next_snapshot(app_measurements, history.read(), monday, daily_target))
     return True
+
+
+def append_due_snapshots(history: Table, app_measurements: DataFrame, settings: Settings) -> None:
+    """Add every Monday after the last stored one, through the run date."""
+    monday = date.fromisoformat(max(history.partitions()))
+    while (monday := monday + timedelta(weeks=1)) <= settings.run_date:
+        append_snapshot(history, app_measurements, monday, settings.daily_target)

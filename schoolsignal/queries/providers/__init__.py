@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolsignal.operators import benchmarks, routers
 from schoolsignal.plans.datasets import Datasets
-from schoolsignal.plans.refresh import build_table
+from schoolsignal.plans.refresh import build_table, rebuild_table
 from schoolsignal.settings import DEFAULTS, Settings
 
 
@@ -27,10 +27,8 @@ def bra_daily(
 def bra_benchmark_wow(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store ``bra_daily``, and from it the schools per class and their change week over week."""
-    return build_table(
-        spark, "bra_benchmark_wow", data_dir, output_dir, settings, store_upstream=True
-    )
+    """Store the schools per class and their weekly change, from the stored ``bra_daily``."""
+    return rebuild_table(Datasets(spark, data_dir, settings), "bra_benchmark_wow", output_dir)
 
 
 def mng_registered(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolsignal.operators import payload_fields, validity
 from schoolsignal.plans.datasets import Datasets
-from schoolsignal.plans.refresh import build_table
+from schoolsignal.plans.refresh import build_table, rebuild_table
 from schoolsignal.settings import DEFAULTS, Settings
 
 
@@ -34,10 +34,8 @@ def measurement_data(
 def valid_test_checker(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store both normalised test tables, and from them each test's verdicts and reasons."""
-    return build_table(
-        spark, "valid_test_checker", data_dir, output_dir, settings, store_upstream=True
-    )
+    """Store each test's verdicts and reasons, from the two stored normalised test tables."""
+    return rebuild_table(Datasets(spark, data_dir, settings), "valid_test_checker", output_dir)
 
 
 def network_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -14,6 +15,19 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def folder_below(spark: SparkSession, root: str, file_uri: Column) -> Column:
+    """The name of the first folder below ``root`` on the way to a file; null if there is none."""
+    file_system, path = resolve(spark, root)
+    names = F.split(F.parse_url(file_uri, F.lit("PATH")), "/")
+    place = file_system.makeQualified(path).depth() + 1
+    return F.when(F.size(names) > place + 1, unescaped(names[place]))
+
+
+def unescaped(name: Column) -> Column:
+    """A part of a URI with its percent escapes resolved."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 class Folder:
     """A folder that may not exist yet."""
 
@@ -34,6 +48,10 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below an entry."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._child(name))

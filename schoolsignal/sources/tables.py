@@ -7,18 +7,20 @@ the folders a reader should use::
     <table>/_published/0000000007.json
 
 A job that stops early has published nothing, so readers never see half a table and a restart
-starts from a whole one. A job may also read the table that it is about to replace. Nothing is
-deleted here: ``superseded_folders`` tells a retention job what is no longer in use. A table has
-one writer at a time.
+starts from a whole one. A job may also read the table that it is about to replace. A long-running
+job can ``expire`` what it wrote itself; ``superseded_folders`` tells a retention job about the
+rest. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from typing import Any
 from urllib.parse import unquote
 
@@ -28,13 +30,10 @@ from pyspark.sql.types import StructType
 
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.functions.columns import ColumnOrName, as_column
-from schoolsignal.functions.dates import month_start
-from schoolsignal.sources.files import Folder
+from schoolsignal.sources.files import Folder, resolve
 
 # What stands in a folder's name for a null, and for the empty text that Spark would take for one.
 NULL_VALUE, EMPTY_TEXT = "__HIVE_DEFAULT_PARTITION__", "__EMPTY_TEXT__"
-# The folder column of a table that is stored by month.
-MONTH = "stored_month"
 
 Notes = Mapping[str, Any]
 
@@ -74,6 +73,8 @@ class Table:
         self.path = str(path).rstrip("/")
         self.partition_by = partition_by
         self._published = Folder(spark, f"{self.path}/_published")
+        # The folders that this object has written, and since when each has been out of use.
+        self._own_folders: dict[str, float | None] = {}
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -93,12 +94,7 @@ class Table:
         current = self._current()
         if not current.number:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        if partitions is None:
-            return self._scan(current)
-        wanted = _as_text(partitions)
-        if current.folders_by != MONTH:
-            return self._scan(current.only(wanted))
-        return self._scan(current).where(in_partitions(self.partition_by, wanted))
+        return self._scan(current if partitions is None else current.only(_as_text(partitions)))
 
     def create(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Store ``rows`` as a new table, and refuse if there is one already."""
@@ -106,14 +102,9 @@ class Table:
             raise FileExistsError(f"A table already exists at {self.path}")
         self.replace(rows, notes)
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None, by_month: bool = False) -> None:
-        """Make ``rows`` the whole table. Earlier notes go with the earlier rows.
-
-        ``by_month`` spares a small table one tiny file per date: its folders are then months, in
-        which the rows are sorted by date. Such a table can only be replaced as a whole.
-        """
-        folders_by = MONTH if by_month else self.partition_by
-        self._publish(_Version(self._current().number, folders_by=folders_by), rows, notes)
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Make ``rows`` the whole table. Earlier notes go with the earlier rows."""
+        self._publish(_Version(self._current().number, folders_by=self.partition_by), rows, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -145,15 +136,43 @@ class Table:
                 raise ValueError(f"{self.path} has columns and partitions {stored}, not {given}")
         self._publish(current.without(_as_text(partitions)), rows, notes)
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have spread over more than ``max_folders``."""
-        current = self._current()
-        counts = Counter(map(current.partition_of, current.folders))
-        scattered = {value for value, folders in counts.items() if folders > max_folders}
+    def compact(
+        self, max_folders: int = 1, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite what appends have spread over more than ``max_folders`` of a partition.
+
+        While that limit allows, a folder that outweighs all later ones is left alone, so small
+        appends do not rewrite a large partition again and again. ``merge`` may combine the rows.
+        """
+        current, by_partition, scattered = self._current(), defaultdict(list), set()
+        for name in current.folders:
+            by_partition[current.partition_of(name)].append(name)
+        for names in by_partition.values():
+            if len(names) > max_folders:
+                sizes, settled = list(map(Folder(self.spark, self.path).size, names)), 0
+                while settled < max_folders - 1 and sizes[settled] > sum(sizes[settled + 1 :]):
+                    settled += 1
+                scattered.update(names[settled:])
         if scattered:
-            rows = self._scan(current.only(scattered))
-            merged = rows if current.folders_by else rows.hint("rebalance")
-            self._publish(current.without(scattered), merged, None)
+            rows = self._scan(replace(current, folders=sorted(scattered)))
+            rows = merge(rows) if merge else rows
+            rest = replace(current, folders=[n for n in current.folders if n not in scattered])
+            self._publish(rest, rows if current.folders_by else rows.hint("rebalance"), None)
+
+    def expire(self, grace: timedelta) -> None:
+        """Remove the folders that this very object wrote, once they are out of use for ``grace``.
+
+        Call it regularly, with a ``grace`` in which any reader of the table can finish.
+        """
+        in_use, now = set(self._current().folders), time.monotonic()
+        for name in self._own_folders.keys() - in_use:
+            unused_since = self._own_folders[name] = self._own_folders[name] or now
+            if now - unused_since >= grace.total_seconds():
+                del self._own_folders[name]
+                write = name.partition("/")[0]
+                is_last = not any(other.startswith(write) for other in self._own_folders)
+                file_system, path = resolve(self.spark, f"{self.path}/{write if is_last else name}")
+                file_system.delete(path, True)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table does not use. Ask only while no write is running."""
@@ -169,11 +188,13 @@ class Table:
 
     def _publish(self, base: _Version, rows: DataFrame, notes: Notes | None) -> None:
         """Write ``rows`` and publish them, with what ``base`` holds, as the version after it."""
+        written = self._write(rows, base.folders_by)
+        self._own_folders |= dict.fromkeys(written)
         new = replace(
             base,
             number=base.number + 1,
             schema=rows.schema.jsonValue(),
-            folders=base.folders + self._write(rows, base.folders_by),
+            folders=base.folders + written,
             notes=base.notes | dict(notes or {}),
         )
         self._published.create_text(f"{new.number:010d}.json", json.dumps(asdict(new)))
@@ -183,14 +204,9 @@ class Table:
         if not folders_by:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
-        order = [folders_by]
-        if folders_by == MONTH:
-            rows = rows.withColumn(MONTH, month_start(self.partition_by))
-            order.append(self.partition_by)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.replace("", EMPTY_TEXT, folders_by).hint("rebalance", folders_by)
-        writer = balanced.sortWithinPartitions(*order).write.partitionBy(folders_by)
-        writer.parquet(f"{self.path}/{write}")
+        balanced.write.partitionBy(folders_by).parquet(f"{self.path}/{write}")
         return self._partitions_in(write)
 
     def _scan(self, version: _Version) -> DataFrame:
@@ -225,7 +241,9 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
 
     Every match for a non-null value of ``rows`` passes, and a Parquet scan can skip files by it.
     """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+    # As text, a time does not pass through the zone of this machine.
+    extremes = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(text).cast(rows.schema[column].dataType) for text in extremes)
     return F.col(column).between(low, high)
 
 

@@ -1,15 +1,17 @@
 """Building all reporting tables."""
 
 from dataclasses import replace
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from schoolsignal.plans import refresh
+from schoolsignal.plans.datasets import Datasets
 from schoolsignal.plans.definitions import DEFINITIONS, REPORTING_TABLES, upstream_tables
-from schoolsignal.plans.refresh import build_table, refresh_tables, stored_table
+from schoolsignal.plans.refresh import build_table, rebuild_table, refresh_tables, stored_table
 from schoolsignal.queries.plain_sql import plain_sql
+from schoolsignal.settings import Settings
 from schoolsignal.sources.inputs import SchemaError
 from tests.helpers import assert_same_rows, records, run_sql, values, write_inputs
 from tests.samples import WORLD, numbered, speed_test
@@ -71,10 +73,49 @@ def test_nothing_is_written_when_an_input_is_unusable(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_large_test_table_gets_a_folder_per_date(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(refresh, "DAILY_FOLDERS_FROM_BYTES", 0)
+def test_one_date_of_a_tiny_test_table_can_be_replaced(spark, tmp_path):
     tests = numbered(speed_test(at) for at in ("2025-10-06", "2025-10-07", None))
     inputs = write_inputs(tmp_path / "in", **WORLD, measurements=tests)
     assert build_table(spark, "app_measurements", inputs, tmp_path).count() == 3
     stored = stored_table(spark, tmp_path, "app_measurements")
     assert stored.partitions() == {"2025-10-06", "2025-10-07", None}
+    stored.replace_partitions(["2025-10-06"], stored.read().limit(0))
+    assert values(stored.read(), "measurement_id") == [2, 3]
+
+
+def test_a_rebuild_reads_stored_tables_as_they_are_and_builds_absent_ones(spark, tmp_path):
+    def inputs(name, tests_per_source):
+        tests = [speed_test(), speed_test(test_source="MLab")] * tests_per_source
+        return write_inputs(tmp_path / name, **WORLD, measurements=numbered(tests))
+
+    stale = build_table(spark, "app_measurements", inputs("early", 1), tmp_path).inputFiles()
+    checked = rebuild_table(Datasets(spark, inputs("late", 2)), "valid_test_checker", tmp_path)
+    assert values(checked, "rt_source") == ["App", "Mlab", "Mlab"]
+    assert stored_table(spark, tmp_path, "app_measurements").read().inputFiles() == stale
+    assert stored_table(spark, tmp_path, "mlab_measurements").exists()
+
+
+def test_a_refresh_adds_to_the_history_unless_told_to_replace_it(spark, tmp_path):
+    def run(tests, day, **options):
+        inputs = write_inputs(tmp_path / "in", **WORLD, measurements=numbered([speed_test()] * tests))
+        settings = Settings(run_date=date(2025, 10, day))
+        refresh_tables(spark, inputs, tmp_path / "out", settings, ["consistency_history"], **options)
+        history = stored_table(spark, tmp_path / "out", "consistency_history").read()
+        return values(history, "day(snapshot_date)", "total_measurements")
+
+    assert run(1, 6) == [(6, 1)]
+    assert run(2, 21) == [(6, 1), (13, 2), (20, 2)]
+    assert run(3, 13, replace_history=True) == [(6, 3), (13, 3)]
+
+
+def test_the_school_lookup_is_computed_once_per_refresh(spark, tmp_path, monkeypatch):
+    lookup, calls = DEFINITIONS["school_lookup"], []
+
+    def counted(*tables):
+        calls.append(tables)
+        return lookup.operator(*tables)
+
+    monkeypatch.setitem(DEFINITIONS, "school_lookup", replace(lookup, operator=counted))
+    wanted = ["ping_hourly", "valid_test_checker"]
+    refresh_tables(spark, write_inputs(tmp_path / "in", **WORLD), tmp_path / "out", tables=wanted)
+    assert len(calls) == 1

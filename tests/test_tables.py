@@ -1,6 +1,6 @@
 """Stored tables and scratch space."""
 
-from datetime import date
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from schoolsignal.sources.files import Folder
-from schoolsignal.sources.scratch import materialize, scratch_path, scratch_scope
+from schoolsignal.sources.scratch import materialize, materialize_last, scratch_path, scratch_scope
 from schoolsignal.sources.tables import Table, partition_values
 from tests.helpers import frame, values
 
@@ -83,15 +83,28 @@ def test_compacting_merges_appends_and_keeps_rows_and_notes(spark, tmp_path, par
     assert (len(table.read().inputFiles()), table.notes()) == (files, {"last": 3})
 
 
-def test_a_table_stored_by_month_is_still_read_by_date(spark, tmp_path):
-    days = frame(spark, "on date", [("2025-01-01",), ("2025-01-02",), ("2025-02-01",), (None,)])
-    table = Table(spark, tmp_path, "on")
-    table.replace(days, by_month=True)
-    assert (len(table.read().inputFiles()), table.read().columns) == (3, ["on"])
-    assert values(table.read([date(2025, 1, 2), None]), "on") == [None, date(2025, 1, 2)]
-    assert table.read([]).isEmpty()
-    with pytest.raises(ValueError, match="partitions"):
-        table.replace_partitions([date(2025, 1, 1)], days)
+def test_compacting_small_appends_spares_the_large_folder_before_them(spark, tmp_path):
+    table = Table(spark, tmp_path, "place")
+    table.append(rows(spark, *(("a", n) for n in range(10_000))))
+    large = set(table.read().inputFiles())
+    for n in range(3):
+        table.append(rows(spark, ("a", -n)))
+    table.compact(max_folders=3)
+    assert len(set(table.read().inputFiles()) ^ large) == 1
+    assert table.read().count() == 10_003
+
+
+def test_only_own_folders_expire_and_only_after_the_grace(spark, tmp_path):
+    Table(spark, tmp_path, "place").replace(rows(spark, ("a", 1)))
+    table = Table(spark, tmp_path, "place")
+    table.replace(rows(spark, ("a", 2), ("b", 2)))
+    of_another_run = table.superseded_folders()
+    table.replace_partitions(["a"], rows(spark, ("a", 3)))
+    table.expire(timedelta(hours=1))
+    assert len(table.superseded_folders()) == 2
+    table.expire(timedelta(0))
+    assert table.superseded_folders() == of_another_run
+    assert values(table.read(), "place", "n") == [("a", 3), ("b", 2)]
 
 
 def test_a_second_writer_of_one_version_is_refused(spark, tmp_path):
@@ -113,6 +126,17 @@ def test_a_scope_removes_its_own_steps_only(spark):
     assert outside.exists() and not inside.parent.exists()
 
 
+def test_a_chain_of_steps_keeps_only_its_result(spark):
+    steps = []
+
+    def chain():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert values(materialize_last(spark, chain), "id") == [1, 2]
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+
+
 def test_scratch_space_on_a_cluster_must_be_shared():
     def session(master, conf):
         context = SimpleNamespace(master=master, applicationId="1", getCheckpointDir=lambda: None)
