@@ -2,7 +2,8 @@
 
 Devices upload weeks late and their clocks can be months ahead, so a watermark on a device's time
 would drop rows that count. Jobs whose memory grows with time therefore keep it in date-partitioned
-tables rather than in the state store, and each batch rewrites only the dates it touches.
+tables rather than in the state store. A batch only appends its own partial results, which are
+merged on reading and, from time to time, on disk.
 
 Every job returns a ``DataStreamWriter`` with its checkpoint set. The caller picks a trigger and
 starts it, and starts it again on the same folder to resume.

@@ -1,8 +1,7 @@
 """A quick view of which schools are reporting right now, for an operations desk.
 
-The other jobs order pings by the device's clock and so must wait for ever. This one goes by the
-time of receipt, which the server sets and which only moves forward. A watermark is therefore
-safe, the state stays small, and triggers can be seconds apart.
+The other jobs order pings by the device's clock. This one goes by the server's time of receipt.
+Copies change none of its figures, so it needs no ledger and triggers can be seconds apart.
 """
 
 from __future__ import annotations
@@ -14,49 +13,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from schoolsignal.functions.columns import present
-from schoolsignal.functions.dates import seconds_between, week_start
+from schoolsignal.functions.dates import seconds_between
+from schoolsignal.streaming.sinks import PARTITION, BatchTable, Period, each_batch, filed_by
 
-HEARTBEAT_SCHEMA = """school_uid string, window_start timestamp, last_received_at timestamp,
-    state string, receipt_week date"""
 # A check that was made further than this from its receipt says nothing about the present.
 MAX_CHECK_AGE = timedelta(minutes=30)
 
 
 def record_heartbeats(
-    pings: DataFrame, folder: str, window: str = "15 minutes", feed_lag: str = "10 minutes"
+    pings: DataFrame, folder: str, period: Period = "day", window: str = "15 minutes"
 ) -> DataStreamWriter:
-    """Append a row for each school and ``window`` of receipt in which it was heard from.
+    """Keep a row for each school and ``window`` of receipt in which it was heard from.
 
-    Its ``state`` is 'online' with a recent connected check, 'failing' with recent checks that all
-    failed, and otherwise 'backlog': a device is uploading old checks, or its clock is wrong.
-
-    A window is written once a ping arrives that was received ``feed_lag`` after its end. Set that
-    to the longest the server takes to hand a ping over; the hourly table counts any that are later
-    still.
+    Every ping counts, in whatever order its file lands.
     """
-    age = F.abs(seconds_between("checked_at", "created_at"))
-    connected = F.bool_or(F.when(age <= MAX_CHECK_AGE.total_seconds(), F.col("is_connected")))
-    state = F.when(connected, "online").when(~connected, "failing").otherwise("backlog")
-    heartbeats = (
-        pings.where(present("school_uid", "created_at"))
-        .withWatermark("created_at", feed_lag)
-        .groupBy("school_uid", F.window("created_at", window))
-        .agg(F.max("created_at").alias("last_received_at"), state.alias("state"))
-        .select(
+    table = BatchTable(pings.sparkSession, folder, "heartbeats", _merge)
+    is_recent = F.abs(seconds_between("checked_at", "created_at")) <= MAX_CHECK_AGE.total_seconds()
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        beats = batch.select(
             "school_uid",
-            F.col("window.start").alias("window_start"),
-            "last_received_at",
-            "state",
-            week_start("window.start").alias("receipt_week"),
+            F.window("created_at", window)["start"].alias("window_start"),
+            F.col("created_at").alias("last_received_at"),
+            is_recent.alias("is_recent"),
+            F.when(is_recent, F.col("is_connected")).alias("is_connected"),
         )
-    )
-    return (
-        heartbeats.writeStream.format("parquet")
-        .partitionBy("receipt_week")
-        .options(path=f"{folder}/heartbeats", checkpointLocation=f"{folder}/checkpoint")
-    )
+        table.apply(batch_id, _merge(filed_by(beats, "window_start", period)))
+
+    return each_batch(pings.where(present("school_uid", "created_at")), folder, apply, table)
 
 
 def school_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
-    """The windows that ``record_heartbeats`` has closed."""
-    return spark.read.schema(HEARTBEAT_SCHEMA).parquet(f"{folder}/heartbeats").drop("receipt_week")
+    """The windows of ``record_heartbeats``, the running one included, each with its ``state``.
+
+    That is 'online' with a recent connected check, else 'failing' with a recent failed one, else
+    'unknown' with a recent one that does not say, and otherwise 'backlog': a device is uploading
+    old checks, or its clock is wrong.
+    """
+    connected = F.col("is_connected")
+    state = F.when(connected, "online").when(~connected, "failing")
+    state = state.when(F.col("is_recent"), "unknown").otherwise("backlog")
+    windows = BatchTable(spark, folder, "heartbeats", _merge).merged()
+    return windows.select("school_uid", "window_start", "last_received_at", state.alias("state"))
+
+
+def _merge(beats: DataFrame) -> DataFrame:
+    greatest = (F.max(name).alias(name) for name in ("last_received_at", "is_recent", "is_connected"))
+    return beats.groupBy("school_uid", "window_start", PARTITION).agg(*greatest)

@@ -21,76 +21,57 @@ from schoolsignal.operators.uptime import (
     with_local_hour,
 )
 from schoolsignal.sources.schemas import DEVICE
-from schoolsignal.sources.tables import partition_values
+from schoolsignal.sources.tables import in_range_of, partition_values
 from schoolsignal.streaming.sinks import (
     PARTITION,
     BatchTable,
+    CurrentLookup,
     Ledger,
     Period,
     each_batch,
     filed_by,
     period_of,
-    with_periods,
 )
 
 
 def count_hourly_uptime(
-    pings: DataFrame, school_lookup: DataFrame, folder: str, period: Period = "day"
+    pings: DataFrame, school_lookup: CurrentLookup, folder: str, period: Period = "day"
 ) -> DataStreamWriter:
     """Keep ping totals per live school, device and local hour. A ping's copies count once."""
-
-    def merge(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*HOUR_KEY, PARTITION).agg(*summed_totals())
+    ledger, hours = Ledger(pings.sparkSession, folder, "ledger"), _hours(pings.sparkSession, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = _first_sightings(batch, batch_id, folder, period)
-        located = with_local_hour(new, school_lookup).where(present("school_uid"))
+        new = ledger.admit(batch_id, _filed_by_receipt(batch, period))
+        located = with_local_hour(new, school_lookup()).where(present("school_uid"))
         totals = hourly_totals(located, has_copies=False)
-        table = BatchTable(batch.sparkSession, folder, "hours")
-        table.fold(batch_id, filed_by(totals, "local_date_hour", period), merge)
+        hours.apply(batch_id, filed_by(totals, "local_date_hour", period))
 
-    return each_batch(pings.where(present("school_uid", "checked_at")), folder, apply)
+    timed = pings.where(present("school_uid", "checked_at"))
+    return each_batch(timed, folder, apply, ledger, hours)
 
 
 def hourly_uptime(spark: SparkSession, folder: str) -> DataFrame:
     """The hours of ``count_hourly_uptime`` with their uptime, availability and latency."""
-    return with_hourly_rates(BatchTable(spark, folder, "hours").read()).select(
+    return with_hourly_rates(_hours(spark, folder).merged()).select(
         *HOUR_KEY, "ping_records", "connected_pings", "uptime", "availability", "latency_ping"
     )
 
 
-def track_sessions(
-    pings: DataFrame, folder: str, period: Period = "day", max_gap: timedelta = MAX_CHECK_GAP
-) -> DataStreamWriter:
+def track_sessions(pings: DataFrame, folder: str, period: Period = "day") -> DataStreamWriter:
     """Keep the sessions in which each device was on. A late ping extends one or joins two."""
-
-    def merge(pieces: DataFrame) -> DataFrame:
-        whole = merge_spans(
-            pieces,
-            DEVICE,
-            start="session_start",
-            end="session_end",
-            max_gap=max_gap,
-            totals=["pings", "failed_pings"],
-        )
-        return filed_by(whole, "session_end", period)
+    spark = pings.sparkSession
+    ledger, pieces = Ledger(spark, folder, "ledger"), _session_pieces(spark, folder, period)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = BatchTable(batch.sparkSession, folder, "sessions")
-        if table.holds(batch_id):
-            return
-        new_pings = _first_sightings(batch, batch_id, folder, period)
-        fresh, touched = with_periods(merge(_one_session_each(new_pings)))
-        if table.exists():
-            touched += _periods_within_reach(table, fresh, max_gap)
-        table.apply(batch_id, touched, merge(table.rows_in(touched, fresh).unionByName(fresh)))
+        new = ledger.admit(batch_id, _filed_by_receipt(batch, period))
+        pieces.apply(batch_id, pieces.merge(_one_session_each(new)))
 
-    return each_batch(pings.where(present(*DEVICE, "checked_at")), folder, apply)
+    return each_batch(pings.where(present(*DEVICE, "checked_at")), folder, apply, ledger, pieces)
 
 
 def sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions of ``track_sessions``, those still open included."""
-    return BatchTable(spark, folder, "sessions").read().drop(PARTITION)
+    return _session_pieces(spark, folder).merged()
 
 
 def match_tests_to_outages(
@@ -116,36 +97,55 @@ def match_tests_to_outages(
         "error_message",
     )
     events = tests.unionByName(failures, allowMissingColumns=True).where(present(*DEVICE, "at"))
+    spark = events.sparkSession
+    ledger, table = Ledger(spark, folder, "ledger"), BatchTable(spark, folder, "pairs")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = BatchTable(batch.sparkSession, folder, "pairs")
-        if table.holds(batch_id):
-            return
-        ledger = Ledger(batch.sparkSession, folder, "ledger")
         new = ledger.admit(batch_id, filed_by(batch, "at", period), "is_test")
-        edges = [period_of(F.col("at") + interval(by), period) for by in (-tolerance, tolerance)]
-        within_reach = new.select(F.explode(F.array(*edges)).alias(PARTITION))
-        known = ledger.read(partition_values(within_reach, PARTITION))
+        edges = [F.col("at") + interval(by) for by in (-tolerance, tolerance)]
+        reach = new.select(F.explode(F.array(*edges)).alias("at"))
+        # The range of times lets the scan skip most files of the periods in reach.
+        periods = partition_values(reach, period_of("at", period))
+        known = ledger.read(periods).where(in_range_of(reach, "at"))
         earlier = known.where(F.col("batch_id") < batch_id)
         found = _pairs(new, known, tolerance).unionByName(_pairs(earlier, new, tolerance))
-        table.apply(batch_id, [], found)
+        table.apply(batch_id, found)
 
-    return each_batch(events, folder, apply)
+    return each_batch(events, folder, apply, ledger, table)
 
 
 def outage_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of ``match_tests_to_outages``."""
-    return BatchTable(spark, folder, "pairs").read().drop(PARTITION)
+    return BatchTable(spark, folder, "pairs").merged()
 
 
-def _first_sightings(batch: DataFrame, batch_id: int, folder: str, period: Period) -> DataFrame:
-    """The pings of a batch that no earlier batch has delivered, once each.
+def _hours(spark: SparkSession, folder: str) -> BatchTable:
+    def merge(totals: DataFrame) -> DataFrame:
+        summed = totals.groupBy(*HOUR_KEY, PARTITION).agg(*summed_totals())
+        return summed.select(*totals.columns)
 
-    They are filed by receipt, so a batch of late uploads does not reopen weeks of the ledger.
-    """
+    return BatchTable(spark, folder, "hours", merge)
+
+
+def _session_pieces(spark: SparkSession, folder: str, period: Period = "day") -> BatchTable:
+    def merge(pieces: DataFrame) -> DataFrame:
+        whole = merge_spans(
+            pieces,
+            DEVICE,
+            start="session_start",
+            end="session_end",
+            max_gap=MAX_CHECK_GAP,
+            totals=["pings", "failed_pings"],
+        )
+        return filed_by(whole, "session_end", period)
+
+    return BatchTable(spark, folder, "sessions", merge)
+
+
+def _filed_by_receipt(pings: DataFrame, period: Period) -> DataFrame:
+    """What the ledger keeps. By receipt, a batch of late uploads does not reopen weeks of it."""
     received = period_of(F.coalesce("created_at", "checked_at"), period).alias(PARTITION)
-    checks = batch.select("id", *DEVICE, "checked_at", "is_connected", "latency", received)
-    return Ledger(batch.sparkSession, folder, "ledger").admit(batch_id, checks)
+    return pings.select("id", *DEVICE, "checked_at", "is_connected", "latency", received)
 
 
 def _one_session_each(pings: DataFrame) -> DataFrame:
@@ -158,23 +158,6 @@ def _one_session_each(pings: DataFrame) -> DataFrame:
     )
 
 
-def _periods_within_reach(
-    table: BatchTable, fresh: DataFrame, max_gap: timedelta
-) -> list[str | None]:
-    """The partitions with a session that a fresh one may adjoin: same device, and a common day."""
-
-    def days_of(spans: DataFrame, margin: timedelta) -> DataFrame:
-        first = F.to_date(F.col("session_start") - interval(margin))
-        last = F.to_date(F.col("session_end") + interval(margin))
-        return spans.withColumn("day", F.explode(F.sequence(first, last)))
-
-    reach = days_of(fresh, max_gap).select(*DEVICE, "day").distinct()
-    # No session that ends before the first day in reach matters, so the scan can skip its files.
-    first_day = reach.agg(F.min("day")).first()[0]
-    stored = days_of(table.read().where(F.col("session_end") >= first_day), timedelta(0))
-    return partition_values(stored.join(reach, [*DEVICE, "day"], "left_semi"), PARTITION)
-
-
 def _pairs(test_side: DataFrame, ping_side: DataFrame, tolerance: timedelta) -> DataFrame:
     """The tests among the first events, paired with the failed checks among the second."""
     tests = test_side.where("is_test").select(

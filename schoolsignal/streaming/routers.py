@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,12 +14,12 @@ def summarise_router_days(
     qos_raw: DataFrame, folder: str, period: Period = "day"
 ) -> DataStreamWriter:
     """Keep, per school and day, the moments from which its speed statistics follow."""
+    days = BatchTable(qos_raw.sparkSession, folder, "days", _merge)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        moments = _moments(filed_by(batch, "report_date", period))
-        BatchTable(batch.sparkSession, folder, "days").fold(batch_id, moments, _merge)
+        days.apply(batch_id, _moments(filed_by(batch, "report_date", period)))
 
-    return each_batch(qos_raw, folder, apply)
+    return each_batch(qos_raw, folder, apply, days)
 
 
 def router_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def router_days(spark: SparkSession, folder: str) -> DataFrame:
         stdev = F.when(count > 1, F.sqrt(squares / (count - 1)))
         figures += [f"{speed}_min", f"{speed}_mean", f"{speed}_max", stdev.alias(f"{speed}_stdev")]
     figures += [(F.col(name) / MB_PER_GB).alias(f"{name}_sum") for name in TRAFFIC]
-    days = BatchTable(spark, folder, "days").read()
+    days = BatchTable(spark, folder, "days", _merge).merged()
     return days.select(*SCHOOL_DAY, "num_measurements", *figures)
 
 
@@ -50,21 +50,22 @@ def _moments(samples: DataFrame) -> DataFrame:
 
 
 def _merge(moments: DataFrame) -> DataFrame:
-    """Merge a day's stored and new row by the pairwise rule of Chan, Golub and LeVeque.
+    """Merge a day's rows, of which there is at most one for each folder of its partition.
 
-    It adds squared deviations from the mean, which stay accurate where raw squares would cancel.
-    With two rows per day, ``min`` and ``max`` pick out one each.
+    Each row's squared deviations are moved from its own mean to the common one. That stays accurate
+    where raw squares would cancel.
     """
+    day, moved = Window.partitionBy(*SCHOOL_DAY, PARTITION), {}
     figures = [F.sum(name).alias(name) for name in ("num_measurements", *TRAFFIC)]
     for speed in SPEEDS:
-        count, mean = F.col(f"{speed}_count"), F.col(f"{speed}_mean")
-        spread = (F.max(mean) - F.min(mean)) ** 2
-        between = F.try_divide(spread * F.min(count) * F.max(count), F.sum(count))
+        count, mean, squares = (F.col(f"{speed}_{name}") for name in ("count", "mean", "squares"))
+        common = F.try_divide(F.sum(count * mean).over(day), F.sum(count).over(day))
+        moved[f"{speed}_squares"] = squares + count * (mean - common) ** 2
         figures += [
             F.sum(count).alias(f"{speed}_count"),
             F.min(f"{speed}_min").alias(f"{speed}_min"),
             F.max(f"{speed}_max").alias(f"{speed}_max"),
             F.try_divide(F.sum(count * mean), F.sum(count)).alias(f"{speed}_mean"),
-            (F.sum(f"{speed}_squares") + between).alias(f"{speed}_squares"),
+            F.sum(squares).alias(f"{speed}_squares"),
         ]
-    return moments.groupBy(*SCHOOL_DAY, PARTITION).agg(*figures)
+    return moments.withColumns(moved).groupBy(*SCHOOL_DAY, PARTITION).agg(*figures)

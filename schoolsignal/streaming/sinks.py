@@ -6,7 +6,8 @@ Spark replays a batch after a stop, every table that has it already skips it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from datetime import timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +18,18 @@ from schoolsignal.functions.columns import ColumnOrName
 from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table, in_range_of, partition_values
 
-# How much time one partition of a job's tables spans. A batch rewrites the partitions it touches,
-# so choose the shortest span that still gives files of a useful size.
+# How much time one partition of a job's tables spans.
 Period = Literal["day", "week", "month", "quarter"]
+# Gives the school lookup as it is now. A job calls it for every batch, and so sees new schools.
+CurrentLookup = Callable[[], DataFrame]
+# Combines any number of partial rows into as few as possible, of the same columns.
+Merge = Callable[[DataFrame], DataFrame]
 
 PARTITION = "period"
 # Every batch that appends to a partition adds a folder to it. Beyond this many they are merged.
 MAX_FOLDERS_PER_PARTITION = 32
+# How long a running job leaves its merged folders in place, for readers that still use them.
+READER_GRACE = timedelta(hours=1)
 
 
 def period_of(moment: ColumnOrName, period: Period) -> Column:
@@ -37,29 +43,37 @@ def filed_by(rows: DataFrame, moment: str, period: Period) -> DataFrame:
 
 
 def each_batch(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]
+    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], *tables: BatchTable
 ) -> DataStreamWriter:
-    """A writer that hands every batch to ``apply`` and keeps its checkpoint in ``folder``."""
+    """A writer that hands every batch to ``apply`` and then tidies the ``tables`` it writes to.
+
+    Its checkpoint is in ``folder``.
+    """
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             apply(batch, batch_id)
+            for table in tables:
+                table.compact(MAX_FOLDERS_PER_PARTITION, table.merge)
+                table.expire(READER_GRACE)
 
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
     return writer.foreachBatch(apply_and_tidy)
 
 
-def with_periods(rows: DataFrame) -> tuple[DataFrame, list[str | None]]:
-    """``rows``, computed once, and the partitions that they fall into."""
-    written = materialize(rows)
-    return written, partition_values(written, PARTITION)
-
-
 class BatchTable(Table):
-    """A table in a job's folder, partitioned by the column ``period``."""
-
-    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
-        super().__init__(spark, f"{folder}/{name}", PARTITION)
+    """A table in a job's folder to which batches append. ``merge`` adds their rows up."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        merge: Merge | None = None,
+        partition_by: str | None = PARTITION,
+    ) -> None:
+        super().__init__(spark, f"{folder}/{name}", partition_by)
+        self.merge = merge
 
     def holds(self, batch_id: int) -> bool:
         """Whether the batch has been applied. An older one means the checkpoint was lost."""
@@ -68,23 +82,14 @@ class BatchTable(Table):
             raise RuntimeError(f"{self.path} holds batch {last}, but the stream is at {batch_id}")
         return batch_id == last
 
-    def rows_in(self, periods: Sequence[str | None], like: DataFrame) -> DataFrame:
-        """The stored rows of ``periods``; before the first batch, an empty ``like``."""
-        return self.read(periods) if self.exists() else like.limit(0)
-
-    def apply(self, batch_id: int, replaced: Sequence[str | None], rows: DataFrame) -> None:
-        """Put ``rows`` in the place of the ``replaced`` periods, as the outcome of a batch."""
-        self.replace_partitions(replaced, rows, {"batch_id": batch_id})
-        self.compact(MAX_FOLDERS_PER_PARTITION)
+    def apply(self, batch_id: int, rows: DataFrame) -> None:
+        """Append ``rows`` as the outcome of a batch, unless the table holds that already."""
+        if not self.holds(batch_id):
+            self.append(rows, {"batch_id": batch_id})
 
-    def fold(
-        self, batch_id: int, partials: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Combine a batch's partial aggregates with the stored ones of the periods it touches."""
-        if self.holds(batch_id):
-            return
-        partials, periods = with_periods(partials)
-        self.apply(batch_id, periods, merge(self.rows_in(periods, partials).unionByName(partials)))
+    def merged(self) -> DataFrame:
+        """What all batches so far add up to."""
+        return (self.merge(self.read()) if self.merge else self.read()).drop(PARTITION)
 
 
 class Ledger(BatchTable):
@@ -97,11 +102,11 @@ class Ledger(BatchTable):
         only the batch's periods are searched, and within them only its range of ids.
         """
         if not self.holds(batch_id):
-            rows, periods = with_periods(rows.distinct())
+            rows = materialize(rows.distinct())
+            periods = partition_values(rows, PARTITION)
             if self.exists():
                 known = self.read(periods).where(in_range_of(rows, "id"))
                 rows = rows.join(known, ["id", *id_scope], "left_anti").select(*rows.columns)
             marked = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             self.append(marked, {"batch_id": batch_id, "periods": periods})
-            self.compact(MAX_FOLDERS_PER_PARTITION)
         return self.read(self.notes()["periods"]).where(F.col("batch_id") == batch_id)

@@ -18,13 +18,14 @@ from schoolsignal.operators.speed_tests import in_school_time, located_tests, ra
 from schoolsignal.operators.validity import with_verdicts
 from schoolsignal.settings import DAILY_TARGET, DEFAULTS
 from schoolsignal.sources.schemas import DEVICE
+from schoolsignal.sources.scratch import materialize
 from schoolsignal.streaming.sinks import (
     PARTITION,
     BatchTable,
+    CurrentLookup,
     Period,
     each_batch,
     filed_by,
-    with_periods,
 )
 
 VALIDATED_COLUMNS = (
@@ -42,29 +43,28 @@ WINDOW_KEY = (PARTITION, "snapshot_date", "school_uid")
 
 
 def validate_tests(
-    measurements: DataFrame, school_lookup: DataFrame, folder: str, period: Period = "day"
+    measurements: DataFrame, school_lookup: CurrentLookup, folder: str, period: Period = "day"
 ) -> DataStreamWriter:
     """Normalise and judge every arriving test with the batch operators, and append it once."""
+    table = BatchTable(measurements.sparkSession, folder, "validated_tests")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = BatchTable(batch.sparkSession, folder, "validated_tests")
-        if not table.holds(batch_id):
-            judged = filed_by(with_verdicts(speed_tests(batch, school_lookup)), "test_date", period)
-            table.apply(batch_id, [], judged.select(*VALIDATED_COLUMNS, PARTITION))
+        judged = filed_by(with_verdicts(speed_tests(batch, school_lookup())), "test_date", period)
+        table.apply(batch_id, judged.select(*VALIDATED_COLUMNS, PARTITION))
 
-    return each_batch(measurements, folder, apply)
+    return each_batch(measurements, folder, apply, table)
 
 
 def validated_tests(spark: SparkSession, folder: str) -> DataFrame:
     """What ``validate_tests`` has stored so far."""
-    return BatchTable(spark, folder, "validated_tests").read().drop(PARTITION)
+    return BatchTable(spark, folder, "validated_tests").merged()
 
 
-def track_devices(measurements: DataFrame, folder: str, buckets: int = 64) -> DataStreamWriter:
+def track_devices(measurements: DataFrame, folder: str) -> DataStreamWriter:
     """Keep one row per device with its test count, first and last test, and latest version.
 
     This state grows with the devices and not with time, so it lives in Spark's state store, which
-    emits the devices that changed. They are upserted into ``buckets`` hash partitions.
+    emits the devices that changed. Their rows are appended, and supersede the earlier ones.
     """
     devices = (
         raw_tests(measurements)
@@ -76,29 +76,25 @@ def track_devices(measurements: DataFrame, folder: str, buckets: int = 64) -> Da
             F.max("created_timestamp").alias("last_seen"),
             latest_version().alias("last_app_version"),
         )
-        .withColumn(PARTITION, F.pmod(F.hash(*DEVICE), F.lit(buckets)))
     )
+    table = _devices(measurements.sparkSession, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table = BatchTable(batch.sparkSession, folder, "devices")
         # The state store only advances if the batch is computed, so a replay computes it too.
-        changed, touched = with_periods(batch)
-        if not table.holds(batch_id):
-            others = table.rows_in(touched, changed).join(changed, list(DEVICE), "left_anti")
-            table.apply(batch_id, touched, others.unionByName(changed))
+        table.apply(batch_id, materialize(batch) if table.holds(batch_id) else batch)
 
-    return each_batch(devices, folder, apply).outputMode("update")
+    return each_batch(devices, folder, apply, table).outputMode("update")
 
 
 def device_status(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
     """The devices of ``track_devices``. Status is derived here, as silence brings no batch."""
-    devices = BatchTable(spark, folder, "devices").read().drop(PARTITION)
+    devices = _devices(spark, folder).merged()
     return with_install_status(devices, "last_seen", run_date).drop("days_since_last")
 
 
 def count_window_activity(
     measurements: DataFrame,
-    school_lookup: DataFrame,
+    school_lookup: CurrentLookup,
     folder: str,
     first_snapshot: date = DEFAULTS.first_snapshot,
     period: Period = "week",
@@ -109,11 +105,12 @@ def count_window_activity(
     late test arrives.
     """
     require_monday(first_snapshot)
+    table = BatchTable(measurements.sparkSession, folder, "windows", _merge_windows)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         mondays = snapshots_covering("test_date", first_snapshot, date.max, WINDOW_DAYS)
         days = (
-            located_tests(batch, school_lookup)
+            located_tests(batch, school_lookup())
             .where(in_school_time())
             .groupBy("school_uid", "test_date")
             .agg(
@@ -121,10 +118,9 @@ def count_window_activity(
             )
             .withColumn("snapshot_date", F.explode(mondays))
         )
-        windows = _listing_days(filed_by(days, "snapshot_date", period))
-        BatchTable(batch.sparkSession, folder, "windows").fold(batch_id, windows, _merge_windows)
+        table.apply(batch_id, _listing_days(filed_by(days, "snapshot_date", period)))
 
-    return each_batch(measurements, folder, apply)
+    return each_batch(measurements, folder, apply, table)
 
 
 def window_activity(
@@ -136,7 +132,7 @@ def window_activity(
         return F.aggregate(counts, F.lit(0).cast("bigint"), operator.add)
 
     on_target = F.filter("days.tests", lambda tests: tests >= daily_target)
-    windows = BatchTable(spark, folder, "windows").read()
+    windows = BatchTable(spark, folder, "windows", _merge_windows).merged()
     return windows.where(F.col("snapshot_date") <= run_date).select(
         "snapshot_date",
         "school_uid",
@@ -147,13 +143,21 @@ def window_activity(
     )
 
 
+def _devices(spark: SparkSession, folder: str) -> BatchTable:
+    def latest_states(states: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*states.columns), "tests").alias("latest")
+        return states.groupBy(*DEVICE).agg(latest).select("latest.*")
+
+    return BatchTable(spark, folder, "devices", latest_states, partition_by=None)
+
+
 def _listing_days(window_days: DataFrame) -> DataFrame:
     day = F.struct("test_date", "tests", "manual")
     return window_days.groupBy(*WINDOW_KEY).agg(F.collect_list(day).alias("days"))
 
 
 def _merge_windows(windows: DataFrame) -> DataFrame:
-    """Add up a window's stored and new days. One shuffle by window serves both aggregates."""
+    """Add up the days that batches gave a window. One shuffle by window serves both aggregates."""
     return _listing_days(
         windows.repartition(*WINDOW_KEY)
         .select(*WINDOW_KEY, F.inline("days"))

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result, whatever arrives late and wherever they are stopped."""
 
+import uuid
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -14,12 +15,18 @@ from schoolsignal.streaming import heartbeats, pings, routers, sinks, speed_test
 from schoolsignal.streaming.arrivals import catch_up, read_arrivals
 from schoolsignal.streaming.sinks import BatchTable
 from tests.helpers import arrow_table, assert_same_rows, frame, in_order, utc, values
-from tests.samples import ping, speed_test, world
+from tests.samples import SCHOOLS, ping, school, speed_test, world
 
 
 @pytest.fixture(scope="module")
 def lookup(spark):
-    return materialize(world(spark)["school_lookup"])
+    fixed = materialize(world(spark)["school_lookup"])
+    return lambda: fixed
+
+
+def land(folder, table, rows):
+    (folder / table).mkdir(exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / table / f"{uuid.uuid4().hex}.parquet")
 
 
 @pytest.fixture
@@ -41,18 +48,17 @@ def run(spark, tmp_path, monkeypatch):
         return apply_and_stop
 
     def feed(job, first, second, *fixed):
-        def land(delivery, name):
+        def deliver(delivery):
             for table, rows in delivery.items():
-                (tmp_path / table).mkdir(exist_ok=True)
-                pq.write_table(arrow_table(table, rows), tmp_path / table / f"{name}.parquet")
+                land(tmp_path, table, rows)
 
         def start():
             streams = [read_arrivals(spark, table, tmp_path / table) for table in first]
             catch_up(job(*streams, *fixed, tmp_path / "job"))
 
-        land(first, "first")
+        deliver(first)
         start()
-        land(second, "second")
+        deliver(second)
         for stored in (False, True):
             with monkeypatch.context() as patch:
                 patch.setattr(BatchTable, "apply", stop(stored))
@@ -173,31 +179,88 @@ def test_router_days_equal_the_batch_statistics(spark, run):
     assert_same_rows(routers.router_days(spark, folder), expected)
 
 
-def test_a_heartbeat_window_survives_a_restart_and_is_written_once(spark, tmp_path):
-    deliveries = [
-        [ping("2025-10-06 08:01", False), ping("2025-10-06 08:02", False, "np")],
-        [
-            ping("2025-10-06 08:14"),
-            ping("2025-09-01", uid="fj", created_at="2025-10-06 08:10"),
-            ping("2025-10-06 08:26"),
-        ],
-        [ping("2025-10-06 08:27")],
+@pytest.mark.parametrize("order", [1, -1])
+def test_heartbeats_count_every_ping_in_whichever_order_files_land(spark, run, order):
+    later = [ping("2025-10-06 10:40"), ping("2025-10-06 10:01", False), ping("2025-10-06 10:03", None, "mn")]
+    earlier = [
+        ping("2025-10-06 10:05", False, "np"),
+        ping("2025-10-06 10:14"),
+        ping("2025-09-01", uid="fj", created_at="2025-10-06 10:10"),
+        ping("1969-12-31 23:50", uid="old"),
     ]
-    (tmp_path / "pings").mkdir()
-    for number, rows in enumerate(deliveries):
-        pq.write_table(arrow_table("pings", rows), tmp_path / "pings" / f"{number}.parquet")
-        arrivals = read_arrivals(spark, "pings", tmp_path / "pings")
-        catch_up(heartbeats.record_heartbeats(arrivals, tmp_path / "job"))
-    closed = heartbeats.school_heartbeats(spark, tmp_path / "job")
-    assert values(closed, "school_uid", "minute(last_received_at)", "state") == [
-        ("fj", 10, "backlog"),
-        ("ke", 14, "online"),
-        ("np", 2, "failing"),
+    deliveries = [{"pings": later}, {"pings": earlier}][::order]
+    windows = heartbeats.school_heartbeats(spark, run(heartbeats.record_heartbeats, *deliveries))
+    minutes = "minute(window_start)", "minute(last_received_at)"
+    assert values(windows, "school_uid", *minutes, "state") == [
+        ("fj", 0, 10, "backlog"),
+        ("ke", 0, 14, "online"),
+        ("ke", 30, 40, "online"),
+        ("mn", 0, 3, "unknown"),
+        ("np", 0, 5, "failing"),
+        ("old", 45, 50, "online"),
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (pings.count_hourly_uptime, "pings"),
+        (pings.track_sessions, "pings"),
+        (speed_tests.track_devices, "measurements"),
+        (speed_tests.count_window_activity, "measurements"),
+        (routers.summarise_router_days, "qos_raw"),
+    ],
+)
+def test_a_batch_of_one_row_writes_only_a_few(spark, tmp_path, job, table):
+    def row(number):
+        uid = f"s{number % 10_000}"
+        return {
+            "pings": ping("2025-10-06 08:00", uid=uid, id=number),
+            "measurements": speed_test(uid=uid, id=number),
+            "qos_raw": {"school_uid": uid, "report_date": "2025-10-06"},
+        }[table]
+
+    registry = world(spark, schools=[school(n, f"s{n}") for n in range(10_000)])
+    needs_lookup = job in (pings.count_hourly_uptime, speed_tests.count_window_activity)
+    fixed, on_disk = [lambda: registry["school_lookup"]] * needs_lookup, []
+    for numbers in (range(10_000), [10_000]):
+        land(tmp_path, table, map(row, numbers))
+        catch_up(job(read_arrivals(spark, table, tmp_path / table), *fixed, tmp_path / "job"))
+        files = (tmp_path / "job").rglob("*.parquet")
+        on_disk.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert on_disk[0] >= 10_000
+    assert 1 <= on_disk[1] - on_disk[0] <= 5
+
+
+def test_a_running_job_merges_its_rows_and_removes_the_old_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(sinks, "READER_GRACE", timedelta(0))
+    for speed in (1.0, 2.0, 6.0):
+        land(tmp_path, "qos_raw", [{"speed_download": speed}])
+    arrivals = read_arrivals(spark, "qos_raw", tmp_path / "qos_raw", files_per_batch=1)
+    catch_up(routers.summarise_router_days(arrivals, tmp_path / "job"))
+    (file,) = (tmp_path / "job").rglob("*.parquet")
+    assert pq.read_metadata(file).num_rows == 1
+    days = routers.router_days(spark, tmp_path / "job")
+    assert values(days, "speed_download_mean", "speed_download_stdev") == [(3.0, 7**0.5)]
+
+
+def test_a_running_job_sees_a_school_that_is_registered_meanwhile(spark, tmp_path):
+    registries = iter([SCHOOLS, [*SCHOOLS, school(9, "new")]])
+    for number in range(2):
+        land(tmp_path, "pings", [ping("2025-10-06", uid="new", id=number)])
+    arrivals = read_arrivals(spark, "pings", tmp_path / "pings", files_per_batch=1)
+
+    def current_lookup():
+        return world(spark, schools=next(registries))["school_lookup"]
+
+    catch_up(pings.count_hourly_uptime(arrivals, current_lookup, tmp_path / "job"))
+    hours = pings.hourly_uptime(spark, tmp_path / "job")
+    assert values(hours, "school_uid", "ping_records") == [("new", 1)]
+
+
 def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
     table = BatchTable(spark, tmp_path, "hours")
-    table.apply(5, [], frame(spark, "period date, n int"))
+    table.apply(5, frame(spark, "period date, n int"))
     with pytest.raises(RuntimeError, match="holds batch 5"):
         table.holds(0)
