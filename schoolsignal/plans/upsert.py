@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolsignal.distributed.joins import enrich
 from schoolsignal.operators.speed_tests import (
     CONSOLIDATED_COLUMNS,
     MATCH_KEY,
@@ -18,7 +19,7 @@ from schoolsignal.operators.speed_tests import (
     with_provider,
 )
 from schoolsignal.sources.scratch import materialize, scratch_scope
-from schoolsignal.sources.tables import Table, in_partitions, in_range_of, partition_values
+from schoolsignal.sources.tables import Notes, Table, in_partitions, in_range_of, partition_values
 
 # The table keeps how each test named its school, so that it can be matched again later.
 STORED_COLUMNS = (*CONSOLIDATED_COLUMNS, "match_id", "match_country", "zone_name")
@@ -36,23 +37,21 @@ def merge_delivery(
     """Upsert raw tests by id, and bring stored tests in line with the present registry.
 
     Only dates on which some row really changes are rewritten, and those are returned. Delivering
-    the same tests again therefore writes nothing.
+    the same tests again therefore writes nothing. The school directory is kept beside the table,
+    so the history is searched only for the schools that differ from it, if any.
     """
     with scratch_scope(table.spark):
         directory = materialize(area_directory(school_lookup, school_master))
+        last_used = Table(table.spark, f"{table.path}/directory")
+        notes = {"directory": _fingerprint_of_all(directory)}
         delivered = with_provider(normalise(measurements, directory)).select(*STORED_COLUMNS)
-        if not table.exists():
-            table.create(delivered)
-            return table.partitions()
-
-        delivered, stored = materialize(delivered), table.read()
-        changed = _changed_dates(stored, delivered)
-        dates = changed | _outdated_dates(stored, directory)
-        if dates:
-            fresh = delivered.where(in_partitions("test_date", changed))
-            kept = table.read(dates).join(fresh, "measurement_id", "left_anti")
-            corrected = with_local_time(match_schools(kept, directory)).select(*STORED_COLUMNS)
-            table.replace_partitions(dates, corrected.unionByName(fresh))
+        if table.exists():
+            dates = _upsert(table, materialize(delivered), directory, last_used, notes)
+        else:
+            table.create(delivered, notes)
+            dates = table.partitions()
+        if last_used.notes() != notes:
+            last_used.replace(directory, notes)
         return dates
 
 
@@ -74,15 +73,47 @@ def describe_changes(before: DataFrame, after: DataFrame, columns: Sequence[str]
     )
 
 
+def _upsert(
+    table: Table, delivered: DataFrame, directory: DataFrame, last_used: Table, notes: Notes
+) -> set[str | None]:
+    stored = table.read()
+    changed = _changed_dates(stored, delivered)
+    dates, is_current = set(changed), table.notes() == notes
+    if not is_current:
+        # After a stop between the two writes the kept directory is stale, and all tests count.
+        if last_used.exists() and last_used.notes() == table.notes():
+            stored = enrich(stored, _changed_keys(last_used.read(), directory), MATCH_KEY, "left_semi")
+        dates |= _outdated_dates(stored, directory)
+    if dates or not is_current:
+        fresh = delivered.where(in_partitions("test_date", changed))
+        kept = table.read(dates).join(fresh, "measurement_id", "left_anti")
+        corrected = with_local_time(match_schools(kept, directory)).select(*STORED_COLUMNS)
+        table.replace_partitions(dates, corrected.unionByName(fresh), notes)
+    return dates
+
+
+def _fingerprint(columns: Sequence[str]) -> Column:
+    # A hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def _fingerprint_of_all(rows: DataFrame) -> int | None:
+    return rows.agg(F.bit_xor(_fingerprint(rows.columns))).first()[0]
+
+
+def _changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The keys that two directories do not list alike."""
+    entries = before.unionByName(after).groupBy(*after.columns).count()
+    return materialize(entries.where(F.col("count") == 1).select(*MATCH_KEY).distinct())
+
+
 def _changed_dates(stored: DataFrame, delivered: DataFrame) -> set[str | None]:
     """The dates that gain a new or altered test, or lose one to another date.
 
     Tests are compared by a fingerprint, so that no whole row is shuffled. Ids rise with arrival,
     so the range of the delivered ones lets the scan skip most stored files.
     """
-    # A hash skips nulls, so it is also told where they are.
-    fingerprint = F.xxhash64(*STORED_COLUMNS, *map(F.isnull, STORED_COLUMNS))
-    version = F.struct("test_date", fingerprint.alias("fingerprint"))
+    version = F.struct("test_date", _fingerprint(STORED_COLUMNS).alias("fingerprint"))
     old = stored.where(in_range_of(delivered, "measurement_id"))
     versions = (
         delivered.select("measurement_id", version.alias("new"))

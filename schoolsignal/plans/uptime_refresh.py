@@ -22,7 +22,7 @@ from schoolsignal.settings import LOOKBACK_DAYS
 from schoolsignal.sources.scratch import materialize, scratch_scope
 from schoolsignal.sources.tables import Table, partition_values
 
-PART_KEY = ("check_date", "settled")
+PART_KEY = ("check_date", "unmarked_id")
 
 
 def hourly_table(spark: SparkSession, path: str) -> Table:
@@ -42,45 +42,44 @@ def roll_hourly_forward(
     run_date: date,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> None:
-    """Bring the stored ``ping_hourly`` to ``run_date``, given the table of all ``pings`` so far.
+    """Bring the stored ``ping_hourly`` to ``run_date``, given the new ``pings`` or all so far.
 
-    The table's notes hold a mark, the last time of receipt that was processed. Only pings received
-    from the mark on, or without a time of receipt, are read.
+    The table's notes hold a mark: all pings received up to and at that time are processed, and are
+    skipped if they come again. Only a first run, or a longer look-back, needs all pings.
 
     Beside its figures each hour keeps ``parts``: its totals by UTC day, so that the look-back can
-    cut through an hour, and by whether their pings lay before the mark. The other parts are
-    replaced rather than added to, so no rerun counts a ping twice. Stored hours keep the school
-    they were matched to.
+    cut through an hour. A ping that the mark does not cover, because its receipt is missing or
+    after the run date, is a part of its own under its id. So no rerun counts a ping twice. Stored
+    hours keep the school they were matched to.
     """
     since, notes = run_date - timedelta(lookback_days), table.notes()
     # Expired hours are gone, so a look-back that reaches further than before starts afresh.
     resume = "checked_since" in notes and notes["checked_since"] <= since.isoformat()
     old_mark = notes["received_until"] if resume else None
-    unprocessed = pings.where(_not_before(old_mark))
+    unprocessed = pings.where(_is_beyond(old_mark))
     mark = _last_receipt(unprocessed, run_date) or old_mark
     progress = {"checked_since": since.isoformat(), "received_until": mark}
+    unmarked_id = F.when(_is_beyond(mark), F.col("id"))
 
     with scratch_scope(table.spark):
         located = with_local_hour(checked_since(unprocessed, since), school_lookup).withColumns(
-            {"check_date": F.to_date("checked_at"), "settled": ~_not_before(mark)}
+            {"check_date": F.to_date("checked_at"), "unmarked_id": unmarked_id}
         )
-        new_parts = hourly_totals(located, *PART_KEY)
         if not resume:
-            table.replace(_assemble_hours(new_parts, school_lookup), progress)
+            parts = hourly_totals(located, *PART_KEY)
+            table.replace(_assemble_hours(parts, school_lookup), progress)
             return
 
-        new_parts = materialize(new_parts)
+        located = materialize(located.select(*HOUR_KEY, *PART_KEY, "id", "is_connected", "latency"))
         # Only these dates can straddle the bound. Earlier ones are dropped without being read.
         eve = (since - timedelta(1)).isoformat()
         touched = {eve, since.isoformat(), None}
-        touched.update(partition_values(new_parts, F.to_date("local_date_hour")))
+        touched.update(partition_values(located, F.to_date("local_date_hour")))
         expired = {name for name in table.partitions() if name and name < eve}
-        parts = (
-            table.read(touched)
-            .select(*HOUR_KEY, F.inline("parts"))
-            .where(F.col("settled") & (F.col("check_date") >= since))
-            .unionByName(new_parts)
-        )
+        kept = table.read(touched).select(*HOUR_KEY, F.inline("parts"))
+        kept = kept.where(F.col("check_date") >= since)
+        counted = kept.select(F.col("unmarked_id").alias("id")).dropna()
+        parts = kept.unionByName(hourly_totals(located.join(counted, "id", "left_anti"), *PART_KEY))
         table.replace_partitions(touched | expired, _assemble_hours(parts, school_lookup), progress)
 
 
@@ -110,11 +109,11 @@ def _stamped_uptime(pings: DataFrame, schools: DataFrame, start: date, run: int)
     return ping_daily_uptime(pings, schools, start).withColumn("run_number", F.lit(run))
 
 
-def _not_before(mark: str | None) -> Column:
-    """True for a ping that was not received before ``mark``, and for all without a mark."""
+def _is_beyond(mark: str | None) -> Column:
+    """True for a ping that was not received by ``mark``, and for all without a mark."""
     if mark is None:
         return F.lit(True)
-    return F.isnull("created_at") | (F.col("created_at") >= F.lit(mark).cast("timestamp"))
+    return F.isnull("created_at") | (F.col("created_at") > F.lit(mark).cast("timestamp"))
 
 
 def _last_receipt(pings: DataFrame, run_date: date) -> str | None:
@@ -124,7 +123,8 @@ def _last_receipt(pings: DataFrame, run_date: date) -> str | None:
 
 
 def _assemble_hours(parts: DataFrame, school_lookup: DataFrame) -> DataFrame:
-    """Add up each hour's parts. A run gives an hour at most two for each day it has pings on."""
+    """Add up each hour's parts, and list them with one for each ``PART_KEY``."""
     listed = F.collect_list(F.struct(*PART_KEY, *HOURLY_TOTALS))
-    hours = parts.groupBy(*HOUR_KEY).agg(*summed_totals(), listed.alias("parts"))
+    merged = parts.groupBy(*HOUR_KEY, *PART_KEY).agg(*summed_totals())
+    hours = merged.groupBy(*HOUR_KEY).agg(*summed_totals(), listed.alias("parts"))
     return describe_hours(hours, school_lookup, "parts")

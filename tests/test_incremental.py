@@ -2,10 +2,13 @@
 
 from datetime import date
 
+import pytest
+
 from schoolsignal.operators.speed_tests import CONSOLIDATED_COLUMNS
 from schoolsignal.operators.uptime import ping_hourly
 from schoolsignal.plans import uptime_refresh, upsert
 from schoolsignal.settings import DEFAULTS
+from schoolsignal.sources.tables import Table
 from tests.helpers import assert_same_rows, in_order, values
 from tests.samples import SCHOOLS, ping, school, speed_test, world
 
@@ -51,6 +54,51 @@ def test_a_value_that_moves_to_the_next_column_is_a_change(spark, tmp_path):
     assert values(table.read(), "installed_path", "windows_username") == [(None, "x")]
 
 
+def test_the_history_is_searched_only_for_schools_that_changed(spark, tmp_path, monkeypatch):
+    table, searched, search = upsert.central_table(spark, tmp_path), [], upsert._outdated_dates
+
+    def watched(stored, directory):
+        searched.append(values(stored, "school_uid"))
+        return search(stored, directory)
+
+    def merge(tests, schools):
+        data = world(spark, measurements=tests, schools=schools)
+        upsert.merge_delivery(table, data["measurements"], data["school_lookup"], data["school_master"])
+
+    monkeypatch.setattr(upsert, "_outdated_dates", watched)
+    merge([speed_test(id=1)], SCHOOLS)
+    merge([speed_test(uid="np", id=2)], SCHOOLS)
+    assert searched == []
+
+    # The job stops before it has kept the new directory, and the registry then changes back.
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "replace", None)
+        merge([], SCHOOLS[1:])
+    merge([], SCHOOLS)
+    assert searched == [["ke"], ["ke", "np"]]
+    assert values(table.read(), "country") == ["Kenya", "Nepal"]
+
+
+def test_rolling_forward_from_new_pings_alone_loses_and_doubles_none(spark, tmp_path):
+    table, lookup = uptime_refresh.hourly_table(spark, tmp_path), world(spark)["school_lookup"]
+
+    def roll(pings, run_date):
+        uptime_refresh.roll_hourly_forward(table, world(spark, pings=pings)["pings"], lookup, run_date)
+        return values(table.read(), "local_hour", "ping_records")
+
+    first = [ping("2025-10-20 06:00", id=1), ping("2025-10-20 07:00", id=2)]
+    second = [
+        ping("2025-10-20 08:00", id=3, created_at="2025-10-28"),
+        ping("2025-10-20 07:15", id=4, created_at=None),
+        ping("2025-10-20 08:15", id=5, created_at="2025-11-04"),
+    ]
+    third = [ping("2025-10-20 09:00", id=6, created_at="2025-11-05")]
+    assert roll(first, date(2025, 10, 27)) == [(9, 1), (10, 1)]
+    for delivery in (second, second, []):
+        assert roll(delivery, date(2025, 11, 3)) == [(9, 1), (10, 2), (11, 2)]
+    assert roll(second[2:] + third, date(2025, 11, 10)) == [(9, 1), (10, 2), (11, 2), (12, 1)]
+
+
 def test_rolling_forward_equals_a_rebuild(spark, tmp_path):
     early = [
         ping("2025-07-30 08:00"),
