@@ -5,22 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolsignal.sources.files import Folder, unescaped
+from schoolsignal.sources.tables import Table
+
+LOG_FOLDERS = "*/_delta_log"
 # A commit's file is named for its version, padded to this many digits.
 VERSION_DIGITS = 20
 COUNTRY_AND_VERSION = r"/([^/]+)/_delta_log/([0-9]+)\.json$"
 
 
+def load_commit_logs(spark: SparkSession, masters_dir: str, lake_dir: str) -> DataFrame:
+    """Store the commits as the lake's ``master_history``, in place of any earlier ones."""
+    history = Table(spark, f"{lake_dir}/master_history")
+    history.replace(read_commit_logs(spark, masters_dir))
+    return history.read()
+
+
 def read_commit_logs(spark: SparkSession, masters_dir: str) -> DataFrame:
     """One row per commit that is still logged under ``<masters_dir>/<iso3>/_delta_log``.
 
     One scan covers all countries, so a new country needs no change here, and no Delta library is
     required.
     """
-    files = f"{masters_dir}/*/_delta_log/{'[0-9]' * VERSION_DIGITS}.json"
-    actions = spark.read.schema("commitInfo struct<timestamp: bigint>").json(files)
+    has_logs = Folder(spark, str(masters_dir)).last_name(LOG_FOLDERS) is not None
+    actions = spark.read.schema("commitInfo struct<timestamp: bigint>").json(
+        [f"{masters_dir}/{LOG_FOLDERS}"] if has_logs else [],
+        pathGlobFilter=f"{'[0-9]' * VERSION_DIGITS}.json",
+    )
     path, millis = F.col("_metadata.file_path"), F.col("commitInfo.timestamp")
     return actions.where(millis.isNotNull()).select(
-        F.lower(F.regexp_extract(path, COUNTRY_AND_VERSION, 1)).alias("country_code"),
+        unescaped(F.regexp_extract(path, COUNTRY_AND_VERSION, 1)).alias("country_code"),
         F.regexp_extract(path, COUNTRY_AND_VERSION, 2).cast("bigint").alias("commit_version"),
         F.timestamp_millis(millis).alias("committed_at"),
     )

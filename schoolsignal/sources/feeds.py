@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from schoolsignal.functions.columns import present
 from schoolsignal.session import configure
+from schoolsignal.sources.files import folder_below, unescaped
 from schoolsignal.sources.schemas import SCHEMAS, ddl
-from schoolsignal.sources.scratch import materialize
+from schoolsignal.sources.scratch import materialize, materialize_last
 from schoolsignal.sources.tables import NULL_VALUE, Table, in_range_of
 
 COLUMNS = SCHEMAS["qos"]
@@ -36,41 +37,41 @@ def feed_tables(spark: SparkSession, lake_dir: str) -> tuple[Table, Table]:
 def load_provider_feeds(spark: SparkSession, deliveries: str, lake_dir: str) -> DataFrame:
     """Merge the files in ``<deliveries>/<ISO3>/`` into the lake's ``qos``, and report per country.
 
-    A folder may also be called ``iso3_code=<ISO3>``. A file whose header differs from the declared
-    columns stops the load. Rows without a school or date go to the quarantine. The feed has no
-    key, so rows that are equal in every column are stored once, however often they are delivered.
+    A country's folder may also be called ``iso3_code=<ISO3>``, and may have subfolders. A file whose
+    header differs from the declared columns stops the load. Rows without a country, school or date
+    go to the quarantine. The feed has no key, so rows that are equal in every column are stored
+    once, however often they are delivered.
     """
-    delivered = materialize(_read_deliveries(spark, deliveries))
     feed, quarantine = feed_tables(spark, lake_dir)
     rejected = present("reject_reason")
-    usable = delivered.where(~rejected).select(*COLUMNS)
-    feed.append_new(usable, list(COLUMNS), in_range_of(usable, "report_date"))
-    quarantine.append_new(delivered.where(rejected), [*COLUMNS, "raw_line"])
-    return _report(delivered, feed.read())
+
+    def load() -> DataFrame:
+        delivered = materialize(_read_deliveries(spark, str(deliveries)))
+        usable = delivered.where(~rejected).select(*COLUMNS)
+        feed.append_new(usable, list(COLUMNS), in_range_of(usable, "report_date"))
+        quarantine.append_new(delivered.where(rejected), [*COLUMNS, "raw_line"])
+        return _report(delivered, feed.read())
+
+    return materialize_last(spark, load)
 
 
 def _read_deliveries(spark: SparkSession, deliveries: str) -> DataFrame:
     """Every delivered row with its country, its file and the reason to reject it, if any."""
     reader = configure(spark).read.schema(ddl(FILE_COLUMNS | {"raw_line": "string"}))
     path = F.col("_metadata.file_path")
+    country = _country_of(folder_below(spark, deliveries, path))
     reason = (
         F.when(present("raw_line"), "unreadable line")
+        .when(country.isNull(), "missing country")
         .when(F.isnull("school_uid"), "missing school")
         .when(F.isnull("report_date"), "missing date")
     )
-    rows = reader.options(**CSV_OPTIONS).csv(str(deliveries))
-    return rows.withColumns(
-        {"iso3_code": _country_of(path), "reject_reason": reason, "source_file": path}
-    )
-
-
-def _country_of(file_uri: Column) -> Column:
-    """The code that a file's folder is named for, plainly or as Spark names a partition."""
+    rows = reader.options(**CSV_OPTIONS).csv(deliveries)
+    return rows.withColumns({"iso3_code": country, "reject_reason": reason, "source_file": path})
 
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    folder = unescaped(F.element_at(F.split(file_uri, "/"), -2))
+def _country_of(folder: Column) -> Column:
+    """The code that a folder is named for, plainly or as Spark names a partition."""
     value = F.regexp_replace(folder, f"^{PARTITION_PREFIX}({NULL_VALUE})?", "")
     return F.when(folder.startswith(PARTITION_PREFIX), unescaped(value)).otherwise(folder)
 

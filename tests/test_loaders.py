@@ -2,14 +2,17 @@
 
 import json
 import uuid
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from schoolsignal.sources import database
-from schoolsignal.sources.commit_log import read_commit_logs
+from schoolsignal.sources.commit_log import load_commit_logs
 from schoolsignal.sources.exports import load_measurement_exports, load_outcomes
 from schoolsignal.sources.feeds import FILE_COLUMNS, feed_tables, load_provider_feeds
 from schoolsignal.sources.inputs import Inputs
+from schoolsignal.sources.scratch import scratch_path
 from schoolsignal.sources.tables import Table
 from tests.helpers import assert_same_rows, frame, in_order, utc, values
 from tests.samples import numbered, ping, school
@@ -79,6 +82,19 @@ def test_redelivered_feed_rows_are_stored_once(spark, tmp_path):
     assert reasons == ["missing date", "missing school", "unreadable line"]
 
 
+def test_the_country_is_the_first_folder_and_no_copy_of_the_delivery_stays(spark, tmp_path):
+    files = tmp_path / "feeds 100%"
+    for folder in ("BRA/2025-11", "BRA", "KEN/late/again", "."):
+        deliver(files / folder, f"{folder},,p,2025-10-06,,3")
+    scratch = Path(urlparse(scratch_path(spark, "any")).path).parent
+    before = set(scratch.glob("step-*"))
+    report = load_provider_feeds(spark, files, tmp_path / "lake")
+    outcomes = values(report, "iso3_code", "rejected_rows", "stored_rows")
+    assert outcomes == [(None, 1, 0), ("BRA", 0, 2), ("KEN", 0, 1)]
+    (kept,) = set(scratch.glob("step-*")) - before
+    assert kept.name in report.inputFiles()[0]
+
+
 def test_a_feed_with_other_columns_stops_the_load(spark, tmp_path):
     deliver(tmp_path / "files" / "KEN", "a,,p,2025-10-06,,3", header=sorted(FILE_COLUMNS))
     with pytest.raises(Exception, match="CSV header does not conform"):
@@ -87,13 +103,14 @@ def test_a_feed_with_other_columns_stops_the_load(spark, tmp_path):
 
 
 def test_commit_logs_give_the_master_history(spark, tmp_path):
-    for country, version in [("KEN", 0), ("KEN", 12), ("npl", 3)]:
+    for country, version in [("ken", 0), ("ken", 12), ("npl", 3)]:
         log = tmp_path / country / "_delta_log"
         log.mkdir(parents=True, exist_ok=True)
         actions = [{"commitInfo": {"timestamp": 1000 * version}}, {"add": {"path": "part-0"}}]
         (log / f"{version:020}.json").write_text("\n".join(map(json.dumps, actions)))
         (log / f"{version:020}.crc").write_text("{}")
-    commits = read_commit_logs(spark, tmp_path)
+    assert load_commit_logs(spark, tmp_path / "none", tmp_path / "lake").isEmpty()
+    commits = load_commit_logs(spark, tmp_path, tmp_path / "lake")
     assert values(commits, "country_code", "commit_version", "second(committed_at)") == [
         ("ken", 0, 0),
         ("ken", 12, 12),
@@ -140,6 +157,14 @@ def test_a_stopped_extract_resumes_after_its_last_slice(spark, url, tmp_path, mo
     assert_same_rows(Inputs(spark, tmp_path)["pings"], frame(spark, "pings", checks))
 
 
+def test_a_lower_id_that_commits_late_is_copied_or_shows_as_missing(spark, url, tmp_path):
+    source = database.Database(url, late_ids=5)
+    for ids, expected in [([7, 10], (2, 2)), ([5, 11], (4, 4)), ([1], (4, 5))]:
+        insert(url, "pings", frame(spark, "pings", [ping(None, id=n) for n in ids]))
+        report = database.extract_tables(spark, source, tmp_path, "any", ["pings"])
+        assert values(report, "row_count", "source_rows") == [expected]
+
+
 def test_changing_tables_are_copied_whole_once_per_run(spark, url, tmp_path):
     entry = {"rt_registered": True, "rt_registration_date": utc("2025-01-01"), "deleted": None}
     tables = {
