@@ -86,7 +86,7 @@ def test_connection_probability_keeps_schools_with_odd_features(spark):
 
 def segment(small, count):
     activity = small["located_app_tests"], small["pings"], small["school_lookup"]
-    return segments.usage_segments(segments.weekly_rhythms(*activity, DEFAULTS.run_date, 28), count)
+    return segments.usage_segments(segments.weekly_rhythms(*activity, DEFAULTS.run_date), count)
 
 
 def test_segments_recover_planted_rhythms_in_order_of_activity(spark):
@@ -111,3 +111,10 @@ def test_segments_cope_with_one_school_or_none(spark):
     lonely = world(spark, pings=[ping("2025-10-06 08:00", False)])
     assert values(segment(lonely, 5), "segment", "distance", "failed_share") == [(1, 0.0, 1.0)]
     assert segment(world(spark), 5).isEmpty()
+
+
+def test_a_school_that_has_long_been_silent_is_in_the_last_segment(spark):
+    lapsed = [speed_test(f"{day} 08:00", "np") for day in ("2025-06-23", "2025-06-24", "2025-07-14")]
+    found = segment(world(spark, measurements=[*lapsed, speed_test("2025-10-06 08:00")]), 2)
+    columns = "segment", "tested_mon", "tested_tue", "active_weeks_share", "recency"
+    assert in_order(found, "school_uid", *columns) == [(1, 1, 0, 1, 1 / 2), (2, 1, 0.5, 0.5, 1 / 16)]
