@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.sources.scratch import materialize
+from schoolsignal.sources.scratch import materialize, materialize_last
 
 
 def links_by_shared_value(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -32,17 +32,22 @@ def links_by_shared_value(rows: DataFrame, node: str, shared: Sequence[str]) ->
 
 def with_cluster_id(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``cluster_id``: the smallest node that a row's ``node`` reaches through ``links``."""
+    edges = materialize_last(links.sparkSession, lambda: _stars(links))
+    roots = edges.select(F.col("high").alias(node), F.col("low").alias("cluster_id"))
+    return enrich(rows, roots, node).withColumn("cluster_id", F.coalesce("cluster_id", node))
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """An edge from every linked node, as ``high``, to the smallest of its component, as ``low``."""
     edges = materialize(
         links.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
+        .withColumn("moved", F.lit(True))
     )
-    while True:
+    while not edges.where("moved").isEmpty():
         edges = materialize(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            break
-    roots = edges.select(F.col("high").alias(node), F.col("low").alias("cluster_id"))
-    return enrich(rows, roots, node).withColumn("cluster_id", F.coalesce("cluster_id", node))
+    return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from schoolsignal.functions.dates import month_start, seconds_between
 from schoolsignal.functions.labels import answered, folded, listing
 from schoolsignal.operators.speed_tests import from_app, speed_tests
 from schoolsignal.sources.schemas import DEVICE
-from schoolsignal.sources.scratch import materialize
+from schoolsignal.sources.scratch import materialize, materialize_last
 
 EARLIEST_PLAUSIBLE_YEAR = 1000
 # The fields that the registry and the master should agree on.
@@ -182,6 +182,10 @@ def resent_tests(measurements: DataFrame) -> DataFrame:
 
 def upload_delay(pings: DataFrame) -> DataFrame:
     """Per day of receipt, how late pings arrived and how many dates they reached back into."""
+    return materialize_last(pings.sparkSession, lambda: _delays_by_receipt(pings))
+
+
+def _delays_by_receipt(pings: DataFrame) -> DataFrame:
     delays = materialize(
         pings.where(present("checked_at", "created_at"))
         .select("id", "checked_at", "created_at")

@@ -70,9 +70,10 @@ def _shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _single_machine_root()
+    return _single_machine_root().name
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="schoolsignal-")
+def _single_machine_root() -> tempfile.TemporaryDirectory[str]:
+    """A new folder, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="schoolsignal-", ignore_cleanup_errors=True)
