@@ -82,19 +82,21 @@ def installation_funnel(
     """Per country and month of registration, how far the installations got.
 
     The version funnel lists only installations that sent a test. This one also counts those that
-    never did.
+    never did. The first week is the seven days from an installation's first registration on.
     """
     registered = (
         registrations.where(present("school_uid", "user_id", "created_at"))
         .groupBy("school_uid", F.col("user_id").alias("browser_id"))
         .agg(F.min("created_at").alias("registered_at"))
     )
-    tested = app_tests.groupBy(*DEVICE).agg(
-        F.min("created_timestamp").alias("first_test"),
-        F.max("created_timestamp").alias("last_test"),
+    at, since = F.col("created_timestamp"), F.col("registered_at")
+    in_first_week = (at >= since) & (whole_days_between(since, at) < 7)
+    tested = (
+        enrich(app_tests.select(*DEVICE, at), registered, DEVICE, "inner")
+        .groupBy(*DEVICE)
+        .agg(F.bool_or(in_first_week).alias("in_first_week"), F.max(at).alias("last_test"))
     )
     codes = school_master.select("school_uid", "iso3_code")
-    days_to_first = whole_days_between("registered_at", "first_test")
     days_to_last = whole_days_between("registered_at", "last_test")
     status = install_status(whole_days_between("last_test", midnight(run_date)))
     return (
@@ -102,8 +104,8 @@ def installation_funnel(
         .groupBy("iso3_code", month_start("registered_at").alias("cohort_month"))
         .agg(
             F.count("*").alias("registered"),
-            F.count_if(F.isnull("first_test")).alias("never_tested"),
-            F.count_if(days_to_first < 7).alias("tested_in_first_week"),
+            F.count_if(F.isnull("last_test")).alias("never_tested"),
+            F.count_if("in_first_week").alias("tested_in_first_week"),
             F.count_if(days_to_last >= 30).alias("tested_after_a_month"),
             F.count_if(status == "live").alias("still_live"),
         )

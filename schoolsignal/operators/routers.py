@@ -40,12 +40,13 @@ def feed_gaps(qos: DataFrame, run_date: date, min_days: int = 3) -> DataFrame:
 
     In the weekly tables such a gap looks like schools dropping out. A gap that has lasted until
     the eve of ``run_date`` is open, and ``schools_before`` reported on the last date before it.
+    A country's rows without a provider count as one provider.
     """
     feed, day = ("iso3_code", "provider"), F.col("report_date")
     next_report = F.lead(day).over(Window.partitionBy(*feed).orderBy(day))
     last_missing = F.date_sub(F.coalesce("next_report", F.lit(run_date)), 1)
     return (
-        qos.where(present("provider") & (day <= run_date))
+        qos.where(day <= run_date)
         .groupBy(*feed, day)
         .agg(F.count_distinct("school_uid").alias("schools_before"))
         .withColumn("next_report", next_report)

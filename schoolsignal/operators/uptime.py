@@ -21,6 +21,7 @@ from schoolsignal.functions.dates import (
 from schoolsignal.functions.numbers import rounded_ratio
 from schoolsignal.functions.versions import version_parts
 from schoolsignal.operators.speed_tests import VOLUMES
+from schoolsignal.parallel import in_parallel
 from schoolsignal.settings import LOOKBACK_DAYS
 from schoolsignal.sources.schemas import DEVICE
 from schoolsignal.sources.scratch import materialize
@@ -187,8 +188,8 @@ def ping_speed_daily(
     so those must not be summed across rows.
     """
     local_date = F.col("local_date")
-    uptime = materialize(ping_daily_uptime.where(local_date <= run_date))
-    speed = device_daily_speed.where(local_date <= run_date)
+    sides = (side.where(local_date <= run_date) for side in (ping_daily_uptime, device_daily_speed))
+    uptime, speed = in_parallel(ping_daily_uptime.sparkSession, materialize, sides)
     labels = {*DAY_KEY, "country", "app_version"}
     figures = [name for name in uptime.columns + speed.columns if name not in labels]
 
@@ -286,15 +287,21 @@ def _is_daytime() -> Column:
 
 
 def _pair_by_device_and_day(uptime: DataFrame, speed: DataFrame) -> DataFrame:
-    """The full join of both sides, under the school and country of the pings if there are any."""
-    # Rows without a device pair with nothing; their school spreads them over the join's tasks.
-    spread = F.when(F.isnull("browser_id"), F.col("school_uid")).otherwise("")
-    tests = speed.withColumn("spread", spread).withColumnsRenamed(
-        {"school_uid": "test_school_uid", "country": "test_country"}
-    )
+    """The full join of both sides, under the school and country of the pings if there are any.
+
+    An installation that was cloned to many schools has many rows on both sides. Spark can spread
+    such a key over tasks in an inner join and in anti joins, but not in a full one.
+    """
+    key = ("browser_id", "local_date")
+    tests = speed.withColumnsRenamed({"school_uid": "test_school_uid", "country": "test_country"})
+
+    def unpaired(side: DataFrame, other: DataFrame) -> DataFrame:
+        return enrich(side, other.select(*key).distinct(), key, "left_anti")
+
     return (
-        uptime.withColumn("spread", spread)
-        .join(tests, ["browser_id", "local_date", "spread"], "full")
+        enrich(uptime, tests, key, "inner")
+        .unionByName(unpaired(uptime, tests), allowMissingColumns=True)
+        .unionByName(unpaired(tests, uptime), allowMissingColumns=True)
         .withColumn("school_uid", F.coalesce("school_uid", "test_school_uid"))
         .withColumn("country", F.coalesce("country", "test_country"))
     )

@@ -1,12 +1,12 @@
 WITH days AS (
     SELECT iso3_code, provider, report_date, count(DISTINCT school_uid) AS schools
     FROM qos
-    WHERE provider IS NOT NULL AND report_date <= DATE '2025-11-03'
+    WHERE report_date <= DATE '2025-11-03'
     GROUP BY ALL
 ), followed AS (
     SELECT d.*, min(later.report_date) AS resumed
     FROM days d LEFT JOIN days later ON later.iso3_code = d.iso3_code
-        AND later.provider = d.provider AND later.report_date > d.report_date
+        AND later.provider IS NOT DISTINCT FROM d.provider AND later.report_date > d.report_date
     GROUP BY ALL
 )
 SELECT iso3_code, provider, report_date + 1 AS first_missing,
