@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from schoolsignal.plans import uptime_refresh, upsert
+from schoolsignal.plans.consolidation import consolidate_masters
+from schoolsignal.plans.dashboards import register_dashboard_views
 from schoolsignal.plans.datasets import Datasets
 from schoolsignal.plans.definitions import REPORTING_TABLES
-from schoolsignal.plans.refresh import refresh_tables, stored_table
+from schoolsignal.plans.refresh import rebuild_table, refresh_tables, stored_table
 from schoolsignal.plans.snapshots import append_snapshot
 from schoolsignal.queries.catalog import all_queries
 from schoolsignal.session import build_session
 from schoolsignal.settings import DEFAULTS, Settings
-from schoolsignal.sources.commit_log import read_commit_logs
+from schoolsignal.sources.commit_log import load_commit_logs
 from schoolsignal.sources.database import Database, extract_tables
 from schoolsignal.sources.exports import load_measurement_exports
 from schoolsignal.sources.feeds import load_provider_feeds
@@ -71,10 +73,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Build and store the reporting tables."""
-    options = _settings(args), args.tables, args.keep_existing
+    options = _settings(args), args.tables, args.keep_existing, args.replace_history
     _show(refresh_tables(spark, args.input, args.output, *options))
 
 
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild one reporting table from the stored tables it reads."""
+    _show(rebuild_table(Datasets(spark, args.input, _settings(args)), args.table, args.output))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one query and store its result under its name."""
     query = all_queries()[args.name]
@@ -90,6 +97,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement over the stored tables of a folder and show its first rows."""
     register_views(spark, args.tables)
+    register_dashboard_views(spark, args.tables)
     spark.sql(args.statement).show(args.rows, truncate=False)
 
 
@@ -110,6 +118,12 @@ def _merge_tests(spark: SparkSession, args: Namespace) -> None:
     print(f"{len(dates)} dates written")
 
 
+def _merge_masters(spark: SparkSession, args: Namespace) -> None:
+    """Merge the countries' master tables into the enriched master, with any extra columns."""
+    data = Datasets(spark, args.input)
+    _show(consolidate_masters(data, args.masters, args.output, dict(args.extra)))
+
+
 def _roll_hourly(spark: SparkSession, args: Namespace) -> None:
     """Roll the hourly uptime table forward to the run date."""
     data = Datasets(spark, args.input)
@@ -135,7 +149,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     stream = STREAMS[args.name]
     inputs = [read_arrivals(spark, name, f"{args.arrivals}/{name}") for name in stream.follows]
     if stream.lookup:
-        inputs.append(materialize(Datasets(spark, args.input)["school_lookup"]))
+        inputs.append(lambda: materialize(Datasets(spark, args.input)["school_lookup"]))
     options = _accepted_by(stream.job, first_snapshot=args.first_snapshot)
     writer = stream.job(*inputs, f"{args.output}/{args.name}", **options)
     if args.every:
@@ -156,7 +170,7 @@ def _load_feeds(spark: SparkSession, args: Namespace) -> None:
 
 def _load_commits(spark: SparkSession, args: Namespace) -> None:
     """Load the commit logs of the countries' master tables into the lake."""
-    Table(spark, f"{args.lake}/master_history").replace(read_commit_logs(spark, args.source))
+    load_commit_logs(spark, args.source, args.lake)
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -246,6 +260,8 @@ def _parser() -> ArgumentParser:
     tables = list(REPORTING_TABLES)
     refresh.add_argument("--tables", nargs="+", choices=tables, default=tables, metavar="TABLE")
     refresh.add_argument("--keep-existing", action="store_true", help="do not replace any table")
+    refresh.add_argument("--replace-history", action="store_true", help="score past Mondays anew")
+    command("rebuild", _rebuild, reporting).add_argument("table", choices=tables, metavar="TABLE")
 
     query = command("query", _query, reporting)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
@@ -260,6 +276,10 @@ def _parser() -> ArgumentParser:
     command("merge-tests", _merge_tests, reporting).add_argument("delivery", help="Parquet files")
     command("roll-hourly", _roll_hourly, reporting)
 
+    masters = command("merge-masters", _merge_masters, reporting)
+    masters.add_argument("masters", help="the folder with a Parquet table per country")
+    masters.add_argument("--extra", nargs=2, action="append", default=[], metavar=("NAME", "TYPE"))
+
     daily = command("daily-uptime", _daily_uptime, reporting)
     daily.add_argument("--run-number", type=int, required=True, help="stamped on the rows written")
     daily.add_argument("--country", help="the one country to rebuild")

@@ -38,7 +38,7 @@ def links_within(places: DataFrame, node: str, scope: str, metres: float) -> Dat
         scope: Only places that agree in this column are linked.
         metres: The greatest great-circle distance that links two places.
     """
-    reach = 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))
+    reach = chord(metres)
     points = _points(places, node, scope, side=0.999 * reach / math.sqrt(3))
     cubes = materialize(points.groupBy("scope", "cube").agg(_box()))
     members = _members(points, cubes, ["scope", "cube"])
@@ -55,17 +55,26 @@ def links_within(places: DataFrame, node: str, scope: str, metres: float) -> Dat
         members, pairs = _split(members, undecided.join(found, ["a", "b"], "left_anti"))
 
 
-def _points(places: DataFrame, node: str, scope: str, side: float) -> DataFrame:
-    """Each place as a point in metres from the centre of the earth, with the cube it lies in."""
+def chord(metres: float) -> float:
+    """The straight distance between two places that are ``metres`` apart on the surface."""
+    return 2 * EARTH_RADIUS_METRES * math.sin(metres / (2 * EARTH_RADIUS_METRES))
+
+
+def point_in_space() -> dict[str, Column]:
+    """``latitude`` and ``longitude`` as metres from the centre of the earth along the ``AXES``."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     from_axis = F.cos(latitude) * EARTH_RADIUS_METRES
-    points = places.select(
-        F.col(node).alias("node"),
-        F.col(scope).alias("scope"),
-        (from_axis * F.cos(longitude)).alias("x"),
-        (from_axis * F.sin(longitude)).alias("y"),
-        (F.sin(latitude) * EARTH_RADIUS_METRES).alias("z"),
-    )
+    return {
+        "x": from_axis * F.cos(longitude),
+        "y": from_axis * F.sin(longitude),
+        "z": F.sin(latitude) * EARTH_RADIUS_METRES,
+    }
+
+
+def _points(places: DataFrame, node: str, scope: str, side: float) -> DataFrame:
+    """Each place as a point in space, with the cube it lies in."""
+    named = F.col(node).alias("node"), F.col(scope).alias("scope")
+    points = places.withColumns(point_in_space()).select(*named, *AXES)
     cube = F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in AXES))
     return points.withColumn("cube", cube)
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolsignal.operators import identity
+from schoolsignal.operators import identity, master
+from schoolsignal.parallel import in_parallel
+from schoolsignal.plans import dashboards
 from schoolsignal.plans.datasets import Datasets
 from schoolsignal.plans.refresh import build_table
 from schoolsignal.settings import DEFAULTS, Settings
+from schoolsignal.sources.scratch import scratch_path
 
 
 def country_versions(
@@ -37,3 +40,25 @@ def school_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_school_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master records grouped by shared government id or a position within 100 metres."""
     return identity.duplicate_schools(Datasets(spark, data_dir)["school_master"])
+
+
+def master_realtime_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources measure each master school, and whether the master knows of it."""
+    data = Datasets(spark, data_dir)
+    feeds = data["qos"], data["qos_raw"]
+    return master.realtime_status(data["school_master"], data["located_tests"], *feeds)
+
+
+def school_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schools within 1, 2 and 3 km of each school, and its nearest connected one."""
+    return master.school_proximity(Datasets(spark, data_dir)["school_master"])
+
+
+def dashboard_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the school reports, offer them as wide views, and list the values to filter them by."""
+    output_dir = output_dir or scratch_path(spark, "tables")
+    tables = (dashboards.MASTER, *dashboards.REPORTS)
+    in_parallel(spark, lambda name: build_table(spark, name, data_dir, output_dir, settings), tables)
+    return master.filter_values(dashboards.register_dashboard_views(spark, output_dir))

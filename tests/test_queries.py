@@ -13,10 +13,13 @@ from schoolsignal.queries.consistency import consistency_window_metrics
 from schoolsignal.queries.plain_sql import plain_sql
 from tests.helpers import assert_same_rows, plan_of, run_sql, without_broadcasts
 
+# These are held against hand-worked cases and brute force instead.
+WITHOUT_SQL = ("master_realtime_status", "school_proximity", "dashboard_views")
 EXACT = {
     name: query
     for name, query in all_queries().items()
     if query.__module__ not in (estimates.__name__, predictions.__name__)
+    and name not in WITHOUT_SQL
 }
 
 
@@ -73,8 +76,20 @@ def test_scoring_does_not_read_the_payloads(spark, rough_data):
 def test_validity_parses_the_results_once_and_renders_no_snapshot(spark, rough_data):
     for query in (estimates.approx_speed_percentiles, speed_tests.failure_rates):
         plan = plan_of(query(spark, rough_data))
-        assert plan.count("from_json") == 1
-        assert "get_json_object" not in plan
+        assert plan.count("concat([, results") == 1
+        assert "StructsToJson" not in plan and "to_json" not in plan
+
+
+def test_the_central_table_takes_one_scan_one_parse_and_one_wide_shuffle(
+    spark, rough_data, monkeypatch
+):
+    monkeypatch.setattr(sizes, "BYTES_PER_CORE", 0)
+    with without_broadcasts(spark):
+        plan = plan_of(Datasets(spark, rough_data)["measurement_data"])
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert len(re.findall(r"ReadSchema: .*test_source", plan)) == 1
+    assert plan.count("concat([, results") == 1
+    assert sum("measurement_id" in columns for columns in shuffled) == 1
 
 
 def test_the_school_join_shuffles_no_raw_results(spark, rough_data, monkeypatch):
