@@ -68,6 +68,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return both.withColumns({name: F.col(unused)[name] for name in names}).drop(unused)
 
 
+def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
+    """Up to ``size`` rows with the lowest hashes of the columns ``by``, in that order.
+
+    A count first tells how low those hashes are, so that tasks hand on only few more than are kept.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*by), 1)
+    share = 2 * (size + 50) / max(rows.count(), 1)
+    return rows.where(draw <= share * 2**63).orderBy(draw, *by).limit(size)
+
+
 def per_text(
     compute: Callable[[list[str]], Columns], fields: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolsignal.llm.batches import Columns, rows_from_texts, whole_text
+from schoolsignal.llm.batches import Columns, bounded_sample, rows_from_texts, whole_text
 from schoolsignal.llm.secret_network import AFTER, BEFORE
 
 FINDING_FIELDS = "before string, value string, after string, is_secret boolean"
@@ -23,23 +23,18 @@ HEX = string.digits + "abcdef"
 BASE62 = string.ascii_letters + string.digits
 BASE64 = BASE62 + "+/"
 # Publicly documented beginnings of access tokens.
-TOKEN_PREFIXES = ("ghp_", "gho_", "glpat-", "xoxb-", "sk-", "sk_live_", "hf_", "npm_", "AIza", "eyJ")
+TOKEN_PREFIXES = "ghp_ gho_ glpat- xoxb- sk- sk_live_ hf_ npm_ AIza eyJ".split()
 # How secrets are introduced, and how harmless identifiers and digests are.
-SECRET_NAMES = (
-    "password", "pwd", "passphrase", "secret", "client_secret", "secret_access_key", "token",
-    "auth", "api_key", "access_key", "private_key", "signing_key", "credential",
-)
+SECRET_NAMES = """password pwd passphrase secret client_secret secret_access_key token auth api_key
+    access_key private_key signing_key credential""".split()
 SECRET_LEADS = ("Authorization: Bearer ", "Authorization: Basic ", "the key is ", "log in with ")
-HARMLESS_NAMES = (
-    "id", "request_id", "trace_id", "uuid", "sha256", "md5", "checksum", "etag", "digest", "build",
-    "order", "cache_key", "sort_key", "public_key",
-)
+HARMLESS_NAMES = """id request_id trace_id uuid sha256 md5 checksum etag digest build order
+    cache_key sort_key public_key""".split()
 HARMLESS_LEADS = ("commit ", "revision ", "sha512-", "data:image/png;base64,", "/watch?v=", "ref. ")
 ASSIGNMENTS = ('{} = "', "{} = '", "{}=", "{}: ", '"{}": "', "--{} ")
-WORDS = (
-    "your", "example", "default", "user", "account", "report", "value", "config", "service", "get",
-    "update", "final", "version", "image", "data", "here", "name", "linux", "test", "summer",
-)
+# What readable identifiers and placeholders are made of.
+WORDS = """your example default user account report value config service get update final version
+    image data here name linux test summer""".split()
 
 
 def bootstrap_findings(docs: DataFrame, texts: int = 500, per_text: int = 32) -> DataFrame:
@@ -50,9 +45,9 @@ def bootstrap_findings(docs: DataFrame, texts: int = 500, per_text: int = 32) ->
         texts: How many documents lend their prose, chosen by a hash of the row.
         per_text: How many findings are set into each.
     """
-    own = docs.select(F.hash("doc_id", "text").alias("draw"), whole_text())
-    numerals = docs.sparkSession.range(2**31, 2**31 + texts).select("id", F.col("id").cast("string"))
-    hosts = own.union(numerals).orderBy("draw", "text").limit(texts)
+    sample = bounded_sample(docs.select("doc_id", whole_text()), texts, "doc_id", "text")
+    numerals = docs.sparkSession.range(texts).selectExpr("string(id) AS text")
+    hosts = sample.select("text").union(numerals).orderBy(-F.length("text"), "text").limit(texts)
 
     def invent(prose: list[str]) -> tuple[np.ndarray, Columns]:
         draws = [random.Random(text) for text in prose]
@@ -77,7 +72,8 @@ def _secret(draw: random.Random) -> tuple[str, str, str]:
     """A token in a known format anywhere, or a random string or password under a telling name."""
     named = _lead(draw, SECRET_NAMES, SECRET_LEADS)
     token = draw.choice(TOKEN_PREFIXES) + _letters(draw, BASE62, 24, 64)
-    password = draw.choice(["", draw.choice(WORDS).title()]) + _letters(draw, BASE62 + "!#%*", 8, 16)
+    password = draw.choice(["", draw.choice(WORDS).title()])
+    password += _letters(draw, BASE62 + "!#%*", 8, 16)
     return draw.choice(
         [
             (draw.choice([named, ""]), token, ""),

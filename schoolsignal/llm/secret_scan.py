@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolsignal.llm.arrays import union_of_spans
-from schoolsignal.llm.batches import Columns, per_text, with_fields
+from schoolsignal.llm.batches import Columns, bounded_sample, per_text, with_fields
 from schoolsignal.llm.descent import sigmoid
 from schoolsignal.llm.secret_network import AFTER, BEFORE, Candidate, CharacterNetwork
+from schoolsignal.sources.scratch import materialize, scratch_scope
 
 REDACTED = "[SECRET]"
 LEARNED = "learned"
@@ -94,7 +95,7 @@ def train_secret_model(
         min_recall: The share of secrets like these that must be found.
         max_findings: The size of the training sample, chosen by a hash of the row.
     """
-    rows = (
+    usable = (
         findings.select(
             F.right("before", F.lit(BEFORE)).alias("before"),
             "value",
@@ -104,9 +105,9 @@ def train_secret_model(
         .fillna("", ["before", "after"])
         .dropna()
         .distinct()
-        .orderBy(F.xxhash64("before", "value", "after", "is_secret"))
-        .take(max_findings)
     )
+    with scratch_scope(findings.sparkSession):
+        rows = bounded_sample(materialize(usable), max_findings, *usable.columns).collect()
     held_out, fitted = rows[: len(rows) // 4], rows[len(rows) // 4 :]
     if any(len({row.is_secret for row in part}) < 2 for part in (held_out, fitted)):
         raise ValueError("Training needs more findings, both secrets and harmless ones")
@@ -138,7 +139,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = REDACTED)
 
     def redact(texts: list[str]) -> Columns:
         scanned = zip(texts, _scan(texts, model))
-        return {"text": [_redacted(text, found, marker) if found else None for text, found in scanned]}
+        return {"text": [_redacted(text, own, marker) if own else None for text, own in scanned]}
 
     return docs.withColumn("text", F.coalesce(per_text(redact, "text string")["text"], "text"))
 

@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolsignal.llm.arrays import Ragged, group_offsets, scramble
-from schoolsignal.llm.batches import Columns, per_text, text_chunks, whole_text, with_fields
+from schoolsignal.llm.batches import (
+    Columns,
+    bounded_sample,
+    per_text,
+    text_chunks,
+    whole_text,
+    with_fields,
+)
 from schoolsignal.llm.descent import Adam, sigmoid
 from schoolsignal.llm.words import Words, is_alphanumeric, per_character
 from schoolsignal.sources.scratch import materialize, scratch_scope
@@ -69,7 +76,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8_00
         return _maximise_likelihood(bags.toArrow().combine_chunks(), features, evidence)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on) and ``offending``.
 
     ``offending`` lists ``start``, ``end`` (code points, exclusive) and ``score`` of the sentences
@@ -105,7 +114,8 @@ class Sentences:
         words, of_word = self._words, self._of_word
         hashes = words.hashes.values
         paired = np.flatnonzero(of_word[1:] == of_word[:-1])
-        found = [(of_word, hashes), (of_word[paired], scramble(3 * hashes[:-1] + hashes[1:])[paired])]
+        pairs = scramble(3 * hashes[paired] + hashes[paired + 1])
+        found = [(of_word, hashes), (of_word[paired], pairs)]
         for length in STEM_LENGTHS:
             longer = np.flatnonzero(words.ends - words.starts > length)
             starts = words.starts[longer]
@@ -155,18 +165,16 @@ def _verdict(model: ToxicityModel, threshold: float) -> Column:
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    chosen = (
+    labelled = (
         labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("is_toxic"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("is_toxic").alias("is_toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(size)
     )
-    # Copies would make the harmless words of one toxic text look like evidence.
+    # One text per id keeps the bound. Copies would make a toxic text's every word look telling.
     return (
         docs.select("doc_id", whole_text())
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(bounded_sample(labelled, size, "doc_id")), "doc_id")
         .groupBy("doc_id", "is_toxic")
         .agg(F.max("text").alias("text"))
         .groupBy("text")
@@ -223,7 +231,9 @@ def _bag(features: np.ndarray) -> Column:
     return per_text(describe, "rows array<int>, places array<int>")
 
 
-def _maximise_likelihood(bags: pa.Table, features: np.ndarray, evidence: np.ndarray) -> ToxicityModel:
+def _maximise_likelihood(
+    bags: pa.Table, features: np.ndarray, evidence: np.ndarray
+) -> ToxicityModel:
     """Projected gradient descent. No weight is negative: no word can excuse an insult."""
     is_toxic = bags["is_toxic"].to_numpy()
     if not is_toxic.any():

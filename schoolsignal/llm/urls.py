@@ -3,7 +3,7 @@
 With its labels reversed, a host is a prefix of all its subdomains, and the keys with one prefix
 are an interval of the sort order. Intervals of prefixes nest, so a sweep over the sorted keys needs
 only a stack of the open ones. One sweep finds the rule hosts above a URL, and a second the rule
-paths under each of those. Nothing is broadcast, so the rules may be as many as the URLs.
+paths under each of those. The rules are not broadcast, and may be as many as the URLs.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.llm.batches import in_steps, packed, unpacked
+from schoolsignal.llm.batches import bounded_sample, in_steps, packed, unpacked
 from schoolsignal.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -74,10 +74,12 @@ def enclosing_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """
     key, beyond = F.col("key"), F.concat("key", F.lit(HIGHEST_BYTE))
     cuts = _range_cuts(probes.select(key).union(prefixes.select(key)))
-    ends = F.array(*(F.struct(at.alias("key"), F.lit(step).alias("step")) for at, step in ((key, 1), (beyond, -1))))
-    events = prefixes.withColumn(
-        "range", F.explode(F.sequence(_range_of(key, cuts), _range_of(beyond, cuts)))
-    ).select("range", "payload", F.inline(ends))
+    opening = F.struct(key, F.lit(1).alias("step"))
+    closing = F.struct(beyond.alias("key"), F.lit(-1).alias("step"))
+    reached = F.sequence(_range_of(key, cuts), _range_of(beyond, cuts))
+    events = prefixes.withColumn("range", F.explode(reached)).select(
+        "range", "payload", F.inline(F.array(opening, closing))
+    )
 
     sweep = Window.partitionBy("range").orderBy("key", F.desc("step"))
     sweep = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -133,8 +135,9 @@ def _decisions(parsed: DataFrame, rules: DataFrame) -> DataFrame:
 def _range_cuts(keys: DataFrame) -> list[bytes]:
     """The lowest key of each range. The sample only balances the ranges and changes no result."""
     count = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shortened = keys.select(F.substring("key", 1, SAMPLE_BYTES), F.xxhash64("key").alias("draw"))
-    sample = sorted(bytes(row[0]) for row in shortened.orderBy("draw").take(SAMPLE_PER_RANGE * count))
+    sampled = bounded_sample(keys, SAMPLE_PER_RANGE * count, "key")
+    shortened = sampled.select(F.substring("key", 1, SAMPLE_BYTES)).collect()
+    sample = sorted(bytes(row[0]) for row in shortened)
     return sorted({b"", *sample[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE]})
 
 
