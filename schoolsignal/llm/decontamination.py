@@ -33,8 +33,10 @@ from schoolsignal.llm.batches import (
 from schoolsignal.llm.words import Words, is_alphanumeric, ngrams
 from schoolsignal.sources.scratch import materialize
 
-# The filter that every task gets has about 64 bits for an n-gram, and never more than 32 MiB.
-MAX_FILTER_WORDS = 2**22
+# The filter that every task gets has four words for an n-gram, but never more than 32 MiB. Every
+# n-gram of a document is a chance to pass it wrongly, so each sets six bits, read at these shifts.
+FILTER_WORDS_PER_GRAM, MAX_FILTER_WORDS = 4, 2**22
+FILTER_SHIFTS = range(24, 60, 6)
 # An n-gram that more items than this share belongs to their template, not to their content.
 TEMPLATE_ITEMS = 10
 # An n-gram is rare with up to this many occurrences in the corpus, however small that is.
@@ -206,18 +208,23 @@ def _words_and_grams(texts: Sequence[str], n: int) -> tuple[Ragged, Ragged]:
 
 def _bloom_filter(grams: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A test that every ``gram`` passes and little else. What passes wrongly finds no partner."""
-    size = min(1 << grams.count().bit_length(), MAX_FILTER_WORDS)
-    two_bits = F.expr("shiftleft(1L, int(gram >> 32 & 63)) | shiftleft(1L, int(gram >> 40 & 63))")
+    size = min(FILTER_WORDS_PER_GRAM << grams.count().bit_length(), MAX_FILTER_WORDS)
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, int(gram >> {n} & 63))" for n in FILTER_SHIFTS))
     filled = (
         grams.groupBy(F.col("gram").bitwiseAND(size - 1).alias("word"))
-        .agg(F.bit_or(two_bits).alias("bits"))
+        .agg(F.bit_or(own_bits).alias("bits"))
         .toArrow()
     )
     table = np.zeros(size, np.int64)
     table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
 
     def may_hold(hashes: np.ndarray) -> np.ndarray:
-        bits = 1 << (hashes >> 32 & 63) | 1 << (hashes >> 40 & 63)
-        return table[hashes & (size - 1)] & bits == bits
+        words = table[hashes & (size - 1)]
+        places = np.flatnonzero(words)
+        for shift in FILTER_SHIFTS:
+            places = places[words[places] >> (hashes[places] >> shift & 63) & 1 == 1]
+        passes = np.zeros(len(hashes), bool)
+        passes[places] = True
+        return passes
 
     return may_hold
