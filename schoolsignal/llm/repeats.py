@@ -61,11 +61,16 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     def cuts() -> DataFrame:
         places, segments = _shared_segments(docs, min_length)
         covered = _scan(segments, min_length, _covered_spans, "first long, stop long")
-        # Both ends of a span are packed into one number, which keeps a long list small.
-        start = F.col("start")
-        span = F.shiftleft(start + F.col("first"), 32) + start + F.col("stop")
-        by_document = places.join(materialize(covered), list(SEGMENT)).groupBy(*DOCUMENT_KEY)
-        return by_document.agg(F.collect_set(span).alias("spans"))
+        start, end = (F.col("start") + F.col(offset) for offset in ("first", "stop"))
+        # Spans that start within one stretch of min_length overlap, and so become one. Both ends
+        # are packed into one number, which keeps the list of a long text small.
+        return (
+            places.join(materialize(covered), list(SEGMENT))
+            .groupBy(*DOCUMENT_KEY, F.floor(start / min_length))
+            .agg((F.shiftleft(F.min(start), 32) + F.max(end)).alias("span"))
+            .groupBy(*DOCUMENT_KEY)
+            .agg(F.collect_list("span").alias("spans"))
+        )
 
     keyed = packed(docs, *document_key())
     joined = enrich(keyed, in_steps(docs.sparkSession, cuts), DOCUMENT_KEY, null_safe=True)

@@ -84,7 +84,8 @@ class Repeats:
     def longest(self) -> np.ndarray:
         """For every suffix, the length of the longest repeat that starts there."""
         lengths = np.zeros(len(self.segments), np.int64)
-        for first, stop, length in zip(*(a[::-1].tolist() for a in (self.firsts, self.stops, self.lengths))):
+        parents_first = np.column_stack([self.firsts, self.stops, self.lengths])[::-1]
+        for first, stop, length in parents_first.tolist():
             lengths[first:stop] = length
         return lengths
 
@@ -115,8 +116,8 @@ def maximal_repeats(segments: Ragged, copies: np.ndarray, min_length: int) -> It
 def prefix_intervals(common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First suffix, stop and depth of each inner node of the interval tree but its root.
 
-    ``common[i]`` is the common prefix of the sorted suffixes ``i`` and ``i + 1``. This is the
-    bottom-up scan of Abouelhoda et al., "Replacing suffix trees with enhanced suffix arrays" (2004).
+    ``common[i]`` is the common prefix of the sorted suffixes ``i`` and ``i + 1``. This is the scan
+    of Abouelhoda et al., "Replacing suffix trees with enhanced suffix arrays" (2004).
     """
     stack, closed = [(0, 0)], []
     for last, shared in enumerate([*common.tolist(), 0]):
