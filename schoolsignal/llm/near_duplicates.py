@@ -5,9 +5,9 @@ word shingles with the lowest hashes, each labelled with its occurrence number,
 the order of the text. Texts with an equal sketch share a bucket, and are linked if a banded
 alignment confirms their edit similarity. Classes are the connected components of those links.
 
-Exact copies become one text first. The members of a bucket are then aligned with its hub, which
+Exact copies become one text first. The members of a bucket are then aligned with two hubs, which
 settles a group of any size at a cost in proportion to it. Only where a bucket still holds several
-classes are its other pairs examined, all of them, in tiles of bounded size.
+classes are its other pairs examined, all of them, in tiles of bounded size. No bucket has a limit.
 """
 
 from __future__ import annotations
@@ -44,18 +44,16 @@ class OrderMinHash:
             Words lie between white space, and their case is ignored.
         sketches: How many buckets each text is in.
         samples: The shingles in a sketch. Texts with a share ``j`` of their shingles in common
-            meet with probability ``1 - (1 - j**samples)**sketches``.
-        crowd: A bucket with more texts is often held together by boilerplate alone. Its members
-            are also aligned with its shortest, and then regrouped by a longer sketch.
-        crowd_samples: The shingles in that longer sketch. Its buckets have no limit.
+            meet in a bucket with probability ``1 - (1 - j**samples)**sketches``: 0.9999 at 0.8.
+        hub_samples: The buckets that agree in this many first samples have their hubs in common.
+            That also finds most copies whose scattered edits have spoilt too many shingles.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     sketches: int = 32
-    samples: int = 2
-    crowd: int = 64
-    crowd_samples: int = 6
+    samples: int = 6
+    hub_samples: int = 2
 
     def allowed_edits(self, longer: np.ndarray | int) -> np.ndarray:
         return np.floor((1 - self.min_similarity) * longer + 1e-9).astype(np.int64)
@@ -81,16 +79,17 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Exactly one unchanged row of every class: its original, once even if that row repeats."""
     by_id = F.struct(F.col("doc_id").isNull(), "doc_id")
-    texts = packed(docs, F.col("doc_id"), _digest()).groupBy("digest")
+    keyed = packed(docs, F.col("doc_id"), _digest())
+    texts = keyed.groupBy("digest").agg(F.min_by("row", by_id).alias("row"))
     others = _classes(docs, method).where(~F.col("is_first"))
-    return unpacked(texts.agg(F.min_by("row", by_id).alias("row")).join(others, "digest", "left_anti"))
+    return unpacked(texts.join(others, "digest", "left_anti"))
 
 
 def order_sketches(words: Ragged, method: OrderMinHash) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of word hashes, the hashes of its short sketches and of its long ones."""
+    """For each row of word hashes, its sketches hashed by their first samples, and by all."""
     draws = np.random.default_rng(0).integers(2**64, size=(3, method.sketches, 1), dtype=np.uint64)
     factors, shifts, salts = draws[0] | 1, draws[1] << 32, draws[2].ravel()
-    depth = method.crowd_samples
+    depth = method.samples
     places, sampled = np.zeros((2, len(words), method.sketches, depth), np.uint64)
     for row, shingles in enumerate(ngrams(words, method.shingle_words)):
         if not len(shingles):
@@ -111,7 +110,7 @@ def order_sketches(words: Ragged, method: OrderMinHash) -> tuple[np.ndarray, np.
         weights = scramble(np.arange(1, count + 1, dtype=np.uint64)) | 1
         return scramble(ordered @ weights + salts).view(np.int64)
 
-    return in_text_order(method.samples), in_text_order(depth)
+    return in_text_order(method.hub_samples), in_text_order(depth)
 
 
 def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -146,13 +145,22 @@ def _different_texts(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     return (
         docs.select("doc_id", _digest(), sketched.alias("own"))
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("own").alias("own"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "doc_id", "copies", "own.*")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.first("own").alias("own"),
+        )
+        .select("digest", "doc_id", "copies", "own.*")
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
 def _bucket_members(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Every ``node`` in a shared ``bucket``, with the ``hubs`` that it is aligned with first."""
+    """Every ``node`` in a shared ``bucket``, with the ``hubs`` that it is aligned with first.
+
+    One hub is any member, which is typical of a group of copies. The other is the shortest, which
+    is closest to all the rest where they have only boilerplate in common.
+    """
     entries = texts.select(
         "node", "n_words", F.hash("digest").alias("draw"), F.inline(F.arrays_zip("short", "long"))
     )
@@ -165,12 +173,11 @@ def _bucket_members(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         )
         .where(F.col("size") > 1)
     )
-    is_crowded = F.col("size") > method.crowd
     return entries.join(materialize(shared), "short").select(
         "node",
         "n_words",
-        F.when(is_crowded, F.xxhash64("short", "long")).otherwise(F.col("short")).alias("bucket"),
-        F.when(is_crowded, F.array("hub", "shortest")).otherwise(F.array("hub")).alias("hubs"),
+        F.xxhash64("short", "long").alias("bucket"),
+        F.array("hub", "shortest").alias("hubs"),
     )
 
 
@@ -194,8 +201,12 @@ def _hub_links(members: DataFrame, words: DataFrame, method: OrderMinHash) -> Da
             for one, other in zip(Ragged.of_arrow(ones), Ragged.of_arrow(others))
         )
 
-    pairs = members.select(F.col("node").alias("a"), F.explode("hubs").alias("b"))
-    pairs = pairs.where(F.col("a") != F.col("b")).distinct()
+    pairs = (
+        members.select("node", F.explode("hubs").alias("hub"))
+        .where(F.col("node") != F.col("hub"))
+        .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+        .distinct()
+    )
     for end in ("a", "b"):
         pairs = enrich(pairs, words.toDF(end, f"words_{end}"), end, "inner")
     aligned = materialize(pairs.select("a", "b", are_similar("words_a", "words_b").alias("linked")))

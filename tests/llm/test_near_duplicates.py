@@ -46,7 +46,7 @@ def test_classes_equal_brute_force_with_chains_crowds_and_boilerplate(spark):
 
 def test_no_link_within_a_bucket_is_lost_when_its_hub_resembles_nobody(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_WORDS", 3000)
-    method = OrderMinHash(sketches=1, samples=1, crowd_samples=1)
+    method = OrderMinHash(sketches=1, samples=1, hub_samples=1)
     letters = [f"{prose(3, 70)} {prose(seed, 30)}" for seed in range(100, 130)]
     texts = [*letters, *(edited(text, 2, 0) for text in letters)]
     bucket = sketches(texts, method)[0][:, 0]
@@ -81,6 +81,13 @@ def test_edited_copies_share_a_sketch(edits, recall):
     assert (own == other).any(axis=1).mean() >= recall
 
 
+def test_texts_with_four_fifths_of_their_shingles_in_common_share_a_bucket():
+    originals = [prose(seed, 200) for seed in range(300)]
+    shortened = [" ".join(text.split()[:161]) for text in originals]
+    own, other = (sketches(texts, OrderMinHash())[1] for texts in (originals, shortened))
+    assert (own == other).any(axis=1).all()
+
+
 def test_sketches_see_the_order_and_the_number_of_equal_shingles():
     one, other = prose(0, 400), prose(1, 400)
     texts = [f"{one} {other}", f"{other} {one}", f"{one} ", f"{one} " * 4]
