@@ -62,7 +62,9 @@ class LeakSearch:
     min_seeds: float = 0.75
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """A row for each different document and each item in it, with the item's best passage.
 
     The columns are ``doc_id``, ``text_hash``, ``item_id``, ``score`` (up to 1), ``first_word`` and
@@ -163,7 +165,7 @@ def _seeds(item_grams: DataFrame, docs: DataFrame, search: LeakSearch) -> DataFr
 
 
 def _documents_with(seeds: DataFrame, docs: DataFrame, seed_words: int) -> DataFrame:
-    """The different documents that may hold a seed, with those ``grams`` and all their ``words``."""
+    """The different documents that may hold a seed, with those ``grams`` and all ``words``."""
     may_hold = _bloom_filter(seeds)
 
     def pick(texts: list[str]) -> tuple[np.ndarray, Columns]:

@@ -98,7 +98,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its rule counts and verdict. Documents labelled as good are the trusted ones."""
+    """Per document, its rule counts and verdict. Those labelled as good are trusted."""
     docs = read_documents(spark, data_dir)
     trusted = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
     return judge_quality(docs, fit_log_ratios(docs, trusted)).drop("text")

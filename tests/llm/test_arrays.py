@@ -55,7 +55,8 @@ def test_a_union_of_spans_covers_the_same_places_with_gaps_between(spans):
 
 
 def test_groups_are_never_split_between_blocks():
-    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2, 2], [], [2, 2], [2, 3, 4, 5])]
+    keys = [[1, 2, 2], [], [2, 2], [2, 3, 4, 5]]
+    batches = [pa.record_batch({"key": pa.array(own, pa.int64())}) for own in keys]
     blocks = [block["key"].to_pylist() for block in whole_groups(batches, "key", 2)]
     assert blocks == [[1], [2, 2, 2, 2, 2], [3, 4], [5]]
 

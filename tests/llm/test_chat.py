@@ -35,7 +35,8 @@ def test_later_windows_repeat_the_system_turn_and_history_outside_the_mask(spark
 def test_a_long_conversation_keeps_budget_history_and_targets_across_sections(spark):
     draw = random.Random(0)
     turns = [("system", "be brief")]
-    turns += [(draw.choice(["user", "assistant"]), f"{n}" + "." * draw.randint(0, 15)) for n in range(300)]
+    for number in range(300):
+        turns.append((draw.choice(["user", "assistant"]), str(number) + "." * draw.randint(0, 15)))
     budget = Budget(tokens=100, history_turns=2, history_tokens=50, section_turns=16)
     windows = windows_of(spark, [(1, n, *turn) for n, turn in enumerate(turns)], budget)
 
@@ -76,7 +77,7 @@ def test_nulls_ties_repeats_and_forged_markers_read_back_in_order(spark):
     windows = windows_of(spark, rows[::-1])
     turns = [(turn["role"], turn["text"]) for window in windows for turn in window["turns"]]
     assert turns == [(role or "", text or "") for _, _, role, text in rows]
-    assert [text for window in windows for text in window["targets"]] == ["", forged, forged, "last"]
+    assert [window["targets"] for window in windows] == [[], ["", forged, forged], ["last"]]
 
 
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
@@ -95,7 +96,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
 
 def test_clashing_columns_are_dropped_and_no_python_runs(spark):
     clashing = {name: F.lit("x") for name in ("section", "entry", "tokens", "window", "system")}
-    windows = format_windows(frame(spark, TURNS, [(1, 0, "user", "Hello, you")]).withColumns(clashing))
+    turns = frame(spark, TURNS, [(1, 0, "user", "Hello, you")])
+    windows = format_windows(turns.withColumns(clashing))
     assert [(w["window"], w["n_tokens"]) for w in records(windows)] == [(0, 4 + 4)]
     assert "Python" not in plan_of(windows)
 

@@ -79,4 +79,5 @@ def test_without_items_all_documents_are_clean(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert records(flag_contaminated(documents(spark, []), benchmark(spark, [(1, prose(0, 9))]))) == []
+    items = benchmark(spark, [(1, prose(0, 9))])
+    assert records(flag_contaminated(documents(spark, []), items)) == []

@@ -65,7 +65,8 @@ def test_token_counts(spark, folder):
 
 def test_piece_round_trip(spark, folder):
     pieces = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
-    for row, text in zip(by_id(queries.piece_round_trip(spark, folder)), texts_of(folder), strict=True):
+    rows = by_id(queries.piece_round_trip(spark, folder))
+    for row, text in zip(rows, texts_of(folder), strict=True):
         ids = pieces.encode(text, add_bos=True, add_eos=True)
         assert (row["n_tokens"], row["ids_sha256"]) == (len(ids), sha256(np.array(ids, "<u4")))
         assert row["decoded_sha256"] == sha256(pieces.decode(ids).encode())
@@ -98,7 +99,7 @@ def test_toxicity_is_found_in_held_out_documents(spark, data_root):
 
 
 def test_near_duplicates_recall_the_similar_pairs(spark, folder):
-    words, holders = [text.lower().split() for text in texts_of(folder)], defaultdict(set)
+    words, holders = [np.array(text.lower().split()) for text in texts_of(folder)], defaultdict(set)
     for number, own in enumerate(words):
         for trigram in zip(own, own[1:], own[2:]):
             holders[trigram].add(number)
@@ -107,11 +108,11 @@ def test_near_duplicates_recall_the_similar_pairs(spark, folder):
         (a, b)
         for (a, b), count in shared.items()
         if 10 * count >= len(set(words[a]))
-        and within_edits(np.array(words[a]), np.array(words[b]), max(len(words[a]), len(words[b])) // 5)
+        and within_edits(words[a], words[b], max(len(words[a]), len(words[b])) // 5)
     ]
     classes = [row["class_id"] for row in by_id(queries.near_duplicates(spark, folder))]
     assert np.mean([classes[a] == classes[b] for a, b in similar]) >= 0.98
-    copies = {number for number, own in enumerate(classes) if own != number and len(words[number]) > 2}
+    copies = {n for n, own in enumerate(classes) if own != n and len(words[n]) > 2}
     assert copies <= {number for pair in similar for number in pair}
 
 

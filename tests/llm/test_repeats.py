@@ -82,8 +82,8 @@ def test_every_group_is_a_maximal_repeat_with_all_its_occurrences(spark):
     for (_, length), places in groups.items():
         string = data[places[0][0]][places[0][1] :][:length]
         strings.add(string)
-        everywhere = [(n, at) for n, own in enumerate(data) for at in range(len(own)) if own.startswith(string, at)]
-        assert sorted(places) == everywhere
+        starts = ((n, at) for n, own in enumerate(data) for at in range(len(own)))
+        assert sorted(places) == [(n, at) for n, at in starts if data[n].startswith(string, at)]
         for offset in (-1, length):
             beside = {data[n][at + offset : at + offset + 1] or (n, at) for n, at in places}
             assert len(beside) > 1

@@ -24,7 +24,10 @@ def model(spark):
 
 def found_in(spark, model, texts):
     rows = by_id(find_secrets(documents(spark, texts), model))
-    return [[(s["kind"], row["text"][s["start"] : s["end"]]) for s in row["secrets"]] for row in rows]
+    return [
+        [(span["kind"], row["text"][span["start"] : span["end"]]) for span in row["secrets"]]
+        for row in rows
+    ]
 
 
 def test_the_fixed_rules_at_their_bounds(spark, model):
@@ -69,7 +72,8 @@ def test_recall_and_calibration_hold_on_new_findings(spark, model):
 
 def test_a_demand_for_recall_lowers_the_threshold_on_noisy_reviews(spark):
     reviews = [(None, f"{'ab'[n % 2]}{n}", None, (n % 2 == 0) != (n % 9 == 0)) for n in range(800)]
-    reviews = frame(spark, FINDING_FIELDS, [*reviews, *reviews[:5], ("", None, "", True), ("", "a", "", None)])
+    unusable = [("", None, "", True), ("", "a", "", None)]
+    reviews = frame(spark, FINDING_FIELDS, reviews + reviews[:5] + unusable)
     relaxed, strict = (train_secret_model(reviews, recall).threshold for recall in (0.5, 0.98))
     assert strict < relaxed == 0.5
     with pytest.raises(ValueError, match="both"):

@@ -19,8 +19,8 @@ def model(spark):
     harmless = [f"{prose(seed, 30)} You ba co! {prose(-seed, 30)}" for seed in range(200)]
     toxic = [insulting(seed, f"{seed % 7}x") for seed in range(200, 240)]
     labels = [(number, int(number >= 200)) for number in range(240)]
-    odd_labels = [(None, 1), (3, None), (200, 0), (201, 1), (999, 1)]
-    return train_toxicity(documents(spark, harmless + toxic), frame(spark, LABELS, labels + odd_labels))
+    labels += [(None, 1), (3, None), (200, 0), (201, 1), (999, 1)]
+    return train_toxicity(documents(spark, harmless + toxic), frame(spark, LABELS, labels))
 
 
 def test_the_offending_sentence_of_an_unseen_document_is_located(spark, model):
