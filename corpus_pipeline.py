@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop toxic ones, copies and leaked tests, then redact and encode.
+"""From documents to token ids: drop toxic ones, copies and leaked tests, then redact and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables,
 and all but the last return the columns of ``docs``. Null and empty texts are clean, and count as
