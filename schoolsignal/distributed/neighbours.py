@@ -24,9 +24,9 @@ SLOTS, FEW_POINTS = 8, 32
 
 
 def count_within(places: DataFrame, metres: Mapping[str, float]) -> DataFrame:
-    """For each valid ``POSITION`` in ``places``, a column per radius: the other places within it."""
+    """For each ``POSITION`` in ``places``, a column per radius: the other places within it."""
     reaches = {name: chord(radius) for name, radius in metres.items()}
-    is_settled = all_of((_nearest() <= reach) == (_farthest() <= reach) for reach in reaches.values())
+    is_settled = all_of((_nearest() <= own) == (_farthest() <= own) for own in reaches.values())
 
     def count() -> DataFrame:
         spots = _spots(places.withColumn("scope", F.lit(0)))
@@ -81,7 +81,7 @@ def _descend(
     narrow: Callable[[DataFrame], DataFrame],
     is_settled: Column,
 ) -> DataFrame:
-    """Each seeker with every ``box`` of its scope that ``narrow`` keeps, split until it is settled."""
+    """Each seeker with every ``box`` of its scope that ``narrow`` keeps, split until settled."""
     pairs, settled = enrich(seekers, sought.groupBy("part").agg(_box()), "part", "inner"), []
     while True:
         pairs = materialize(narrow(pairs).withColumn("part", F.col("box.part")))
@@ -90,7 +90,8 @@ def _descend(
         if pairs.isEmpty():
             return reduce(DataFrame.unionByName, settled)
         sought = enrich(sought, pairs.select("part", "box").distinct(), "part", "inner")
-        sought = materialize(sought.select(*AXES, "places", F.col("part").alias("parent"), _piece()))
+        parent = F.col("part").alias("parent")
+        sought = materialize(sought.select(*AXES, "places", parent, _piece()))
         pieces = sought.groupBy("parent", "part").agg(_box()).selectExpr("parent AS part", "box")
         pairs = enrich(pairs.drop("box"), pieces, "part", "inner")
 

@@ -35,13 +35,14 @@ def realtime_status(
     feeds = (qos, "reported_at", "speed_download_mean"), (qos_raw, "sampled_at", "speed_download")
     sightings = tests.selectExpr("school_uid", "rt_source", "created_timestamp AS at")
     for feed, time, speed in feeds:
-        sightings = sightings.union(feed.where(present(speed)).select("school_uid", F.lit("QoS"), time))
+        with_speed = feed.where(present(speed))
+        sightings = sightings.union(with_speed.select("school_uid", F.lit("QoS"), time))
     measured = sightings.groupBy("school_uid").agg(
         F.array_join(F.sort_array(F.collect_set("rt_source")), ",").alias("rt_sources"),
         F.min("at").alias("first_measured_at"),
         F.max("at").alias("last_measured_at"),
     )
-    is_measured = present("rt_sources")
+    is_measured, is_offline = present("rt_sources"), is_true(folded("connectivity") == "no")
     status = F.when(is_measured, "Yes").otherwise("No")
     return school_master.join(measured, "school_uid", "left").select(
         "school_uid",
@@ -49,7 +50,7 @@ def realtime_status(
         status.alias("measured_rt"),
         *measured.columns[1:],
         (~folded("connectivity_rt").eqNullSafe(F.lower(status))).alias("rt_differs"),
-        is_true(is_measured & (folded("connectivity") == "no")).alias("measured_but_reported_offline"),
+        (is_measured & is_offline).alias("measured_but_reported_offline"),
     )
 
 
@@ -67,12 +68,15 @@ def school_proximity(school_master: DataFrame) -> DataFrame:
         lambda: nearest_other(placed, "iso3_code", "is_connected"),
     )
     counts, nearest = in_parallel(schools.sparkSession, lambda search: search(), searches)
-    found = enrich(enrich(schools, counts, POSITION), nearest, ["iso3_code", *POSITION, "is_connected"])
+    counted = enrich(schools, counts, POSITION)
+    found = enrich(counted, nearest, ["iso3_code", *POSITION, "is_connected"])
     distance = (F.col("metres") / 1000).alias("nearest_connected_km")
     return found.select("school_uid", "iso3_code", *radii, distance)
 
 
-def field_completeness(master: DataFrame, deliveries: DataFrame, fields: Sequence[str]) -> DataFrame:
+def field_completeness(
+    master: DataFrame, deliveries: DataFrame, fields: Sequence[str]
+) -> DataFrame:
     """Per country and field: whether it was delivered, how often it is filled, and how variously.
 
     ``deliveries`` has ``iso3_code`` and the ``delivered`` columns of the table that a row is from.
@@ -82,8 +86,8 @@ def field_completeness(master: DataFrame, deliveries: DataFrame, fields: Sequenc
         (F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string").alias(name)
         for name, kind in master.select(*fields).dtypes
     ]
-    delivered = deliveries.select("iso3_code", "delivered").distinct()
-    delivered = delivered.select("iso3_code", F.explode("delivered").alias("column_name")).distinct()
+    shapes = deliveries.select("iso3_code", "delivered").distinct()
+    delivered = shapes.select("iso3_code", F.explode("delivered").alias("column_name")).distinct()
     figures = (
         master.select(F.col("iso3_code").alias("of_country"), *texts)
         .unpivot("of_country", list(fields), "column_name", "value")

@@ -37,10 +37,11 @@ def consolidate_masters(
 
 
 def _read_masters(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
-    """All rows, each with the ``delivered`` columns of its table. Tables of one shape share a scan."""
+    """All rows, each with the ``delivered`` columns of its table. Like tables share a scan."""
     paths = [f"{folder}/{name}" for name in Folder(spark, str(folder)).names("[^_.]*")]
+    shapes = in_parallel(spark, lambda path: spark.read.parquet(path).columns, paths)
     by_shape = defaultdict(list)
-    for path, shape in zip(paths, in_parallel(spark, lambda own: spark.read.parquet(own).columns, paths)):
+    for path, shape in zip(paths, shapes, strict=True):
         by_shape[tuple(shape)].append(path)
     scans = (
         spark.read.schema(ddl(columns)).parquet(*own).withColumn("delivered", F.lit(list(shape)))

@@ -82,7 +82,8 @@ def _upsert(
     if not is_current:
         # After a stop between the two writes the kept directory is stale, and all tests count.
         if last_used.exists() and last_used.notes() == table.notes():
-            stored = enrich(stored, _changed_keys(last_used.read(), directory), MATCH_KEY, "left_semi")
+            keys = _changed_keys(last_used.read(), directory)
+            stored = enrich(stored, keys, MATCH_KEY, "left_semi")
         dates |= _outdated_dates(stored, directory)
     if dates or not is_current:
         fresh = delivered.where(in_partitions("test_date", changed))

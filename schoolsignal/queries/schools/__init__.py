@@ -60,5 +60,5 @@ def dashboard_views(
     """Store the school reports, offer them as wide views, and list the values to filter them by."""
     output_dir = output_dir or scratch_path(spark, "tables")
     tables = (dashboards.MASTER, *dashboards.REPORTS)
-    in_parallel(spark, lambda name: build_table(spark, name, data_dir, output_dir, settings), tables)
+    in_parallel(spark, lambda own: build_table(spark, own, data_dir, output_dir, settings), tables)
     return master.filter_values(dashboards.register_dashboard_views(spark, output_dir))

@@ -37,10 +37,10 @@ def feed_tables(spark: SparkSession, lake_dir: str) -> tuple[Table, Table]:
 def load_provider_feeds(spark: SparkSession, deliveries: str, lake_dir: str) -> DataFrame:
     """Merge the files in ``<deliveries>/<ISO3>/`` into the lake's ``qos``, and report per country.
 
-    A country's folder may also be called ``iso3_code=<ISO3>``, and may have subfolders. A file whose
-    header differs from the declared columns stops the load. Rows without a country, school or date
-    go to the quarantine. The feed has no key, so rows that are equal in every column are stored
-    once, however often they are delivered.
+    A country's folder may also be called ``iso3_code=<ISO3>``, and may have subfolders. A file
+    whose header differs from the declared columns stops the load. Rows without a country, school or
+    date go to the quarantine. The feed has no key, so rows that are equal in every column are
+    stored once, however often they are delivered.
     """
     feed, quarantine = feed_tables(spark, lake_dir)
     rejected = present("reject_reason")

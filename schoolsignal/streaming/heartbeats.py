@@ -58,5 +58,6 @@ def school_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merge(beats: DataFrame) -> DataFrame:
-    greatest = (F.max(name).alias(name) for name in ("last_received_at", "is_recent", "is_connected"))
+    figures = ("last_received_at", "is_recent", "is_connected")
+    greatest = (F.max(name).alias(name) for name in figures)
     return beats.groupBy("school_uid", "window_start", PARTITION).agg(*greatest)

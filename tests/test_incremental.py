@@ -63,7 +63,8 @@ def test_the_history_is_searched_only_for_schools_that_changed(spark, tmp_path,
 
     def merge(tests, schools):
         data = world(spark, measurements=tests, schools=schools)
-        upsert.merge_delivery(table, data["measurements"], data["school_lookup"], data["school_master"])
+        inputs = data["measurements"], data["school_lookup"], data["school_master"]
+        upsert.merge_delivery(table, *inputs)
 
     monkeypatch.setattr(upsert, "_outdated_dates", watched)
     merge([speed_test(id=1)], SCHOOLS)
@@ -83,7 +84,8 @@ def test_rolling_forward_from_new_pings_alone_loses_and_doubles_none(spark, tmp_
     table, lookup = uptime_refresh.hourly_table(spark, tmp_path), world(spark)["school_lookup"]
 
     def roll(pings, run_date):
-        uptime_refresh.roll_hourly_forward(table, world(spark, pings=pings)["pings"], lookup, run_date)
+        delivered = world(spark, pings=pings)["pings"]
+        uptime_refresh.roll_hourly_forward(table, delivered, lookup, run_date)
         return values(table.read(), "local_hour", "ping_records")
 
     first = [ping("2025-10-20 06:00", id=1), ping("2025-10-20 07:00", id=2)]

@@ -58,7 +58,7 @@ def test_neighbours_in_crowds_of_any_density_equal_brute_force(spark):
 
 def test_any_measurement_makes_a_school_real_time(spark, tmp_path):
     reported = {"ke": (" YES ", "no"), "mn": ("No", "Yes"), "np": (None, "no"), "fj": ("no", None)}
-    server_side = {"test_source": "MLab", "school_id_govt": "007", "client_info": '{"Country":"KE"}'}
+    of_server = {"test_source": "MLab", "school_id_govt": "007", "client_info": '{"Country":"KE"}'}
     inputs = write_inputs(
         tmp_path,
         **WORLD,
@@ -66,7 +66,7 @@ def test_any_measurement_makes_a_school_real_time(spark, tmp_path):
             {"school_uid": uid, "connectivity_rt": real_time, "connectivity": connected}
             for uid, (real_time, connected) in reported.items()
         ],
-        measurements=numbered([speed_test("2025-10-06"), speed_test(None, "np", **server_side)]),
+        measurements=numbered([speed_test("2025-10-06"), speed_test(None, "np", **of_server)]),
         qos=[{"school_uid": "ke", "reported_at": "2024-01-01", "speed_download_mean": 0.0}],
         qos_raw=[{"school_uid": "mn", "speed_download": 1.0}, {"school_uid": "fj"}],
     )

@@ -114,7 +114,7 @@ def test_segments_cope_with_one_school_or_none(spark):
 
 
 def test_a_school_that_has_long_been_silent_is_in_the_last_segment(spark):
-    lapsed = [speed_test(f"{day} 08:00", "np") for day in ("2025-06-23", "2025-06-24", "2025-07-14")]
+    lapsed = [speed_test(f"2025-{day} 08:00", "np") for day in ("06-23", "06-24", "07-14")]
     found = segment(world(spark, measurements=[*lapsed, speed_test("2025-10-06 08:00")]), 2)
     columns = "segment", "tested_mon", "tested_tue", "active_weeks_share", "recency"
-    assert in_order(found, "school_uid", *columns) == [(1, 1, 0, 1, 1 / 2), (2, 1, 0.5, 0.5, 1 / 16)]
+    assert in_order(found, "school_uid", *columns) == [(1, 1, 0, 1, 0.5), (2, 1, 0.5, 0.5, 1 / 16)]

@@ -109,7 +109,7 @@ def test_no_text_or_integer_field_takes_another_kind_of_value(spark, sent):
         "wifi_connections": [network, 5],
         "results": regular["results"] | {"NDTResult.C2S": "lost"},
     }
-    rows = ({name: json.dumps(value) for name, value in own.items()} for own in (regular, misshapen))
+    rows = ({name: json.dumps(own[name]) for name in own} for own in (regular, misshapen))
     raw = frame(spark, "measurements", numbered(rows))
     for row in records(network_fields(raw).join(transfer_fields(raw), "measurement_id")):
         filled = {name for name, value in row.items() if value is not None}

@@ -97,10 +97,11 @@ def test_a_rebuild_reads_stored_tables_as_they_are_and_builds_absent_ones(spark,
 
 def test_a_refresh_adds_to_the_history_unless_told_to_replace_it(spark, tmp_path):
     def run(tests, day, **options):
-        inputs = write_inputs(tmp_path / "in", **WORLD, measurements=numbered([speed_test()] * tests))
+        measurements = numbered([speed_test()] * tests)
+        inputs = write_inputs(tmp_path / "in", **WORLD, measurements=measurements)
         settings = Settings(run_date=date(2025, 10, day))
-        refresh_tables(spark, inputs, tmp_path / "out", settings, ["consistency_history"], **options)
-        history = stored_table(spark, tmp_path / "out", "consistency_history").read()
+        refresh_tables(spark, inputs, tmp_path, settings, ["consistency_history"], **options)
+        history = stored_table(spark, tmp_path, "consistency_history").read()
         return values(history, "day(snapshot_date)", "total_measurements")
 
     assert run(1, 6) == [(6, 1)]

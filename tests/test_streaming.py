@@ -181,7 +181,11 @@ def test_router_days_equal_the_batch_statistics(spark, run):
 
 @pytest.mark.parametrize("order", [1, -1])
 def test_heartbeats_count_every_ping_in_whichever_order_files_land(spark, run, order):
-    later = [ping("2025-10-06 10:40"), ping("2025-10-06 10:01", False), ping("2025-10-06 10:03", None, "mn")]
+    later = [
+        ping("2025-10-06 10:40"),
+        ping("2025-10-06 10:01", False),
+        ping("2025-10-06 10:03", None, "mn"),
+    ]
     earlier = [
         ping("2025-10-06 10:05", False, "np"),
         ping("2025-10-06 10:14"),

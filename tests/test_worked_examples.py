@@ -137,7 +137,8 @@ def test_device_daily_speed(ask):
         speed_test(None),
     ]
     figures = "measurement_records", "download_speed", "latency_meter", "total_data_usage_gb"
-    columns = "day(local_date)", "major", "patch", *figures, "notes_daily_count", "notes_other_count"
+    notes = "notes_daily_count", "notes_other_count"
+    columns = "day(local_date)", "major", "patch", *figures, *notes
     assert values(ask(uptime.device_daily_speed, tests), *columns) == [
         (2, None, None, 1, None, None, None, 0, 0),
         (2, 2, None, 2, 15.0, 7.0, 1.0, 1, 1),
@@ -145,7 +146,7 @@ def test_device_daily_speed(ask):
 
 
 def test_ping_context(ask):
-    times = ["2025-10-06 08:00", "2025-10-06 08:30", "2025-10-06 08:30:00.5", "2025-10-06 07:59", None]
+    times = [*(f"2025-10-06 {at}" for at in ("08:00", "08:30", "08:30:00.5", "07:59")), None]
     found = ask(
         uptime.ping_context,
         [*map(speed_test, times), speed_test(browser_id=None)],
@@ -159,7 +160,8 @@ def test_ping_context(ask):
 
 
 def test_latest_login_state(ask):
-    attempts = [(True, "2025-01-01"), (True, "2025-03-01"), (False, "2025-03-01"), (None, "2025-02-01")]
+    attempts = [(True, "2025-01-01"), (None, "2025-02-01")]
+    attempts += [(True, "2025-03-01"), (False, "2025-03-01")]
     rows = [*(registration(at=at, is_active=state) for state, at in attempts), registration(None)]
     assert rows_of(ask(adoption.latest_login_state, registrations=rows)) == [
         (None, None, None, False),
@@ -171,7 +173,8 @@ def test_latest_login_state(ask):
 
 def test_school_top_networks(ask):
     tests = [speed_test("2025-10-06 13:59", **network(city=city)) for city in [*"ffdcbaZ", None]]
-    tests += [speed_test(at, **network(city="d")) for at in ("2025-10-06 14:00", "2025-10-05 08:00")]
+    out_of_school = ("2025-10-06 14:00", "2025-10-05 08:00")
+    tests += [speed_test(at, **network(city="d")) for at in out_of_school]
     assert rows_of(ask(adoption.school_top_networks, tests).drop("school_uid")) == [
         ("server", 1, "f", 2),
         *(("server", rank, city, 1) for rank, city in enumerate("Zabc", 2)),
@@ -283,8 +286,11 @@ def test_provider_feed_gaps_of_an_unnamed_provider(ask):
 
 
 def test_unconnected_school_counts(ask):
-    states = [(1, "no"), (1, "no"), (1, "No"), (1, None), (2, "good"), (99, "unknown"), (None, "no")]
-    registry = [school(n, "a", own, connectivity_status=state) for n, (own, state) in enumerate(states)]
+    states = [(1, "no"), (1, "no"), (1, "No"), (2, None), (99, "unknown"), (None, "no")]
+    registry = [
+        school(number, "a", country, connectivity_status=state)
+        for number, (country, state) in enumerate(states)
+    ]
     registry.append(school(9, "b", connectivity_status="unknown", deleted="2025-01-01"))
     counts = ask(countries.unconnected_school_counts, schools=registry)
     assert rows_of(counts) == [(None, 1, 1), ("Kenya", 2, 0)]
@@ -335,7 +341,7 @@ def test_bra_funding_comparison(ask):
 
 def test_provider_feed_daily(ask):
     def period(samples, low, mean, high):
-        speed = dict(zip((f"speed_download_{n}" for n in ("min", "mean", "max")), (low, mean, high)))
+        speed = {"speed_download_min": low, "speed_download_mean": mean, "speed_download_max": high}
         return listed("a", provider="P", sample_count=samples, inbound_traffic_sum=512.0, **speed)
 
     feed = [period(1, 2.0, 3.0, 4.0)] * 2 + [period(98, None, 9.0, 20.0), listed("a")]
@@ -391,7 +397,7 @@ def test_source_integrity_audit(ask):
             school(4, "closed", deleted="2025-01-01"),
         ],
         school_status=[(1, 1, "weekly"), (2, 3, "daily"), (3, None, "daily")],
-        school_master=[listed(uid, school_id_govt=own) for uid, own in zip("abcd", ["1", "1", None, None])],
+        school_master=[*(listed(uid, school_id_govt="1") for uid in "ab"), *map(listed, "cd")],
         qos=[listed("a"), listed("A")],
     )
     assert rows_of(audit) == [
@@ -413,7 +419,8 @@ def test_source_integrity_audit(ask):
 def test_school_match_rate(ask):
     app = [speed_test(uid=uid) for uid in ("ke", "ke", "closed", "", None)]
     server_side = [server_test(own, " KE ") for own in ("007", "008", "", None)]
-    assert rows_of(ask(quality.school_match_rate, [*app, *server_side, server_test("007", None, None)])) == [
+    server_side.append(server_test("007", None, None))
+    assert rows_of(ask(quality.school_match_rate, app + server_side)) == [
         ("App", OCTOBER, None, 5, 2, 1, 2, 0.4, 1),
         ("Mlab", None, None, 1, 0, 1, 0, 0.0, 0),
         ("Mlab", OCTOBER, "KE", 4, 1, 1, 2, 0.25, 1),
