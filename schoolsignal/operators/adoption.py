@@ -13,7 +13,7 @@ from schoolsignal.distributed.ranking import top_value_lists, top_values
 from schoolsignal.functions.columns import is_true, present
 from schoolsignal.functions.dates import leading_date, midnight, whole_days_between
 from schoolsignal.functions.labels import install_status, yes_if_present
-from schoolsignal.operators.app_versions import highest_version, latest_version
+from schoolsignal.operators.app_versions import highest_version, latest_version, registered_versions
 from schoolsignal.operators.schools import TAG_LISTS
 from schoolsignal.operators.speed_tests import from_app, in_school_time
 from schoolsignal.sources.schemas import DEVICE
@@ -154,6 +154,11 @@ def device_activity(tests: DataFrame, run_date: date) -> DataFrame:
     return enrich(rated, _top_lists(tests, MACHINE, NETWORKS), MACHINE, null_safe=True)
 
 
+def versions_in_use(registrations: DataFrame, usage: DataFrame) -> DataFrame:
+    """``registered_versions`` from tests that are written down already, not from the raw ones."""
+    return registered_versions(registrations, usage.where(from_app()))
+
+
 def registered_devices(
     registrations: DataFrame,
     device_activity: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,17 +25,22 @@ class Datasets:
         self._given: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
-        if name not in DEFINITIONS:
-            return self.inputs[name]
-        definition = DEFINITIONS[name]
-        if definition.stands_in_for in self._given:
-            return self._given[definition.stands_in_for]
-        if definition.in_one_pass and upstream_tables(name).isdisjoint(self._given):
-            return self[definition.in_one_pass]
-        options = {field: getattr(self.settings, field) for field in definition.settings}
-        return definition.operator(*(self[read] for read in definition.reads), **options)
+        # A step that several others read is built once, which matters where it is materialized.
+        @cache
+        def build(name: str) -> DataFrame:
+            if name in self._given:
+                return self._given[name]
+            if name not in DEFINITIONS:
+                return self.inputs[name]
+            definition = DEFINITIONS[name]
+            if definition.stands_in_for in self._given:
+                return self._given[definition.stands_in_for]
+            if definition.in_one_pass and upstream_tables(name).isdisjoint(self._given):
+                return build(definition.in_one_pass)
+            options = {field: getattr(self.settings, field) for field in definition.settings}
+            return definition.operator(*map(build, definition.reads), **options)
+
+        return build(name)
 
     def use(self, name: str, rows: DataFrame) -> None:
         """Take ``rows`` for ``name`` from now on, typically those of a stored table."""

@@ -90,6 +90,9 @@ STEPS = {
         ("registrations", "app_tests"),
         stands_in_for="app_version_funnel",
     ),
+    "versions_in_use": Definition(
+        adoption.versions_in_use, ("registrations", "usage"), stands_in_for="app_version_funnel"
+    ),
     "ping_daily_uptime": Definition(
         uptime.ping_daily_uptime, ("pings", "registry_zones"), ("ping_start",)
     ),
@@ -148,7 +151,7 @@ REPORTING_TABLES = {
         (
             "registrations",
             "device_activity",
-            "registered_versions",
+            "versions_in_use",
             "live_schools",
             "master",
             "school_tags",
