@@ -63,9 +63,8 @@ def format_windows(
         tokens: The tokens of a row's text, such as those of ``token_counts``; else an estimate.
     """
     turns = _rendered_turns(conversations, tokens)
-    is_system = F.col("entry.role") == "system"
-    systems = turns.where(is_system).groupBy("conv_id").agg(F.min("entry").alias("system"))
-    sections = enrich(_sections(turns, budget), systems, "conv_id", null_safe=True)
+    placed = _placed(turns, budget)
+    sections = _sections(placed).join(_system_turns(turns, placed), "place", "left")
     windows = sections.withColumn("cuts", _cuts(budget)).select(
         "*", F.posexplode("cuts").alias("window", "cut")
     )
@@ -82,8 +81,7 @@ def format_windows(
     targets = F.filter(F.sequence(first, stop - 1), lambda n: entries[n]["role"] == "assistant")
     body = F.array_join(F.slice(entries, shown + 1, stop - shown)["rendered"], "")
     return windows.select(
-        "conv_id",
-        "section",
+        "place.*",
         "window",
         F.concat(opening, body).alias("text"),
         (first - shown + _follows_system(shown).cast("int")).alias("n_context"),
@@ -151,7 +149,7 @@ def unescape(text: Column) -> Column:
 
 
 def _rendered_turns(conversations: DataFrame, tokens: Column | None) -> DataFrame:
-    """``conv_id`` and an ``entry`` for every turn. Entries sort in the order of the conversation."""
+    """``conv_id``, ``turn`` and an ``entry`` for every row. Entries sort as they were said."""
     role, text = F.coalesce("role", F.lit("")), whole_text()
     counted = F.regexp_count(text, F.lit(TOKEN_ESTIMATE)) if tokens is None else tokens
     escaped = conversations.select(
@@ -170,30 +168,45 @@ def _rendered_turns(conversations: DataFrame, tokens: Column | None) -> DataFram
         F.length("body").alias("text_chars"),
         "tokens",
     )
-    return escaped.select("conv_id", entry.alias("entry"))
+    return escaped.select("conv_id", "turn", entry.alias("entry"))
+
 
+def _placed(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Each turn in the ``place`` of its section, and borrowed by the next if that is near."""
+
+    def section_of(shift: int) -> Column:
+        return F.floor((F.col("turn").cast("double") + shift) / budget.section_turns)
+
+    homes = F.array_distinct(F.array(section_of(0), section_of(budget.history_turns)))
+    return turns.withColumn("section", F.explode(homes)).select(
+        F.struct("conv_id", "section").alias("place"),
+        "entry",
+        (section_of(0) < F.col("section")).alias("is_borrowed"),
+    )
 
-def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
+
+def _system_turns(turns: DataFrame, placed: DataFrame) -> DataFrame:
+    """The ``system`` entry for each place, so that it moves to the sections and they stay put."""
+    own = turns.where(F.col("entry.role") == "system")
+    firsts = own.groupBy("conv_id").agg(F.min("entry").alias("system"))
+    places = placed.select("place").distinct().select("place", "place.conv_id")
+    return enrich(places, firsts, "conv_id", "inner", null_safe=True).drop("conv_id")
+
+
+def _sections(placed: DataFrame) -> DataFrame:
     """A row per section with its sorted ``entries``, of which the first ``n_borrowed`` are history.
 
     ``tokens`` and ``chars`` are their prefix sums: element ``n`` counts what precedes entry ``n``.
     """
-
-    def section_of(turn: Column) -> Column:
-        return F.floor(turn / budget.section_turns)
-
-    turn = F.col("entry.turn").cast("double")
-    homes = F.array_distinct(F.array(section_of(turn), section_of(turn + budget.history_turns)))
-    so_far = Window.partitionBy("conv_id", "section").orderBy("entry")
+    so_far = Window.partitionBy("place").orderBy("entry")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        turns.withColumn("section", F.explode(homes))
-        .withColumn("tokens", F.sum("entry.tokens").over(so_far))
+        placed.withColumn("tokens", F.sum("entry.tokens").over(so_far))
         .withColumn("chars", F.sum(F.length("entry.rendered")).over(so_far))
-        .groupBy("conv_id", "section")
+        .groupBy("place")
         .agg(
             F.sort_array(F.collect_list("entry")).alias("entries"),
-            F.count_if(section_of(turn) < F.col("section")).cast("int").alias("n_borrowed"),
+            F.count_if("is_borrowed").cast("int").alias("n_borrowed"),
             *(
                 F.array_prepend(F.sort_array(F.collect_list(name)), 0).alias(name)
                 for name in ("tokens", "chars")
