@@ -12,11 +12,13 @@ NARROWEST_BAND, WIDEST_BLOCK = 64, 1024
 def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements make the two equal.
 
-    Close copies are settled in a narrow band, which widens only as far as is needed.
+    Close copies are settled on two diagonals or in a narrow band, which widens only as needed.
     """
-    shorter, longer = sorted((one.tolist(), other.tolist()), key=len)
+    shorter, longer = sorted((one, other), key=len)
+    if _edits_with_one_gap(longer, shorter) <= limit:
+        return True
     band = min(NARROWEST_BAND, limit)
-    while not _within_band(longer, shorter, band):
+    while not _within_band(longer.tolist(), shorter.tolist(), band):
         if band == limit:
             return False
         band = min(4 * band, limit)
@@ -44,6 +46,13 @@ def _best_cell(pattern: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]
     return best
 
 
+def _edits_with_one_gap(longer: np.ndarray, shorter: np.ndarray) -> int:
+    """The cost of the best alignment that moves once, from the first diagonal to the last."""
+    surplus = len(longer) - len(shorter)
+    on_first, on_last = longer[: len(shorter)] != shorter, longer[surplus:] != shorter
+    return surplus + on_last.sum() + (np.cumsum(on_first) - np.cumsum(on_last)).min(initial=0)
+
+
 def _within_band(longer: list[int], shorter: list[int], limit: int) -> bool:
     """The edit-distance table, only on the diagonals that ``limit`` edits can reach.
 
