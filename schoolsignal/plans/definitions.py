@@ -189,29 +189,31 @@ REPORTING_TABLES = {
 DEFINITIONS = STEPS | REPORTING_TABLES
 
 
-def ingredients(name: str) -> set[str]:
-    """``name`` and all steps, reporting tables and raw tables that it comes from."""
-    reads = DEFINITIONS[name].reads if name in DEFINITIONS else ()
-    return {name}.union(*map(ingredients, reads))
-
-
 def raw_inputs(name: str) -> set[str]:
     """All raw tables that ``name`` comes from."""
-    return ingredients(name) - DEFINITIONS.keys()
+    if name not in DEFINITIONS:
+        return {name}
+    return set().union(*map(raw_inputs, DEFINITIONS[name].reads))
 
 
-def upstream_tables(name: str) -> set[str]:
-    """The reporting tables that ``name`` reads when they are stored, directly or through steps."""
+def ingredients(*names: str) -> set[str]:
+    """The steps, raw tables and reporting tables that ``names`` read when the last are stored."""
     found: set[str] = set()
-    for read in DEFINITIONS[name].reads:
-        if read in REPORTING_TABLES:
+    for read in (read for name in names for read in DEFINITIONS[name].reads):
+        if read not in STEPS:
             found.add(read)
-        elif read in STEPS:
-            replacement = STEPS[read].stands_in_for
-            found |= {replacement} if replacement else upstream_tables(read)
+        elif replacement := STEPS[read].stands_in_for:
+            found.add(replacement)
+        else:
+            found |= {read} | ingredients(read)
     return found
 
 
+def upstream_tables(*names: str) -> set[str]:
+    """The reporting tables among the ``ingredients``."""
+    return ingredients(*names) & REPORTING_TABLES.keys()
+
+
 def build_stages(tables: Iterable[str]) -> list[list[str]]:
     """``tables`` and all they are built from, in stages that each need only earlier stages."""
     wanted = set(tables)

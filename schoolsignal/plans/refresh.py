@@ -68,12 +68,11 @@ def rebuild_table(data: Datasets, name: str, output_dir: str | None = None) -> D
     for own in reversed(stored):
         if own in due:
             due |= {earlier for earlier in upstream_tables(own) if not stored[earlier].exists()}
-    data.inputs.check(raw_inputs(name))
     with scratch_scope(data.spark):
-        data = _sharing_lookup(data, due)
+        data = _prepared(data, due)
         for stage in stages:
             ready = due.intersection(stage)
-            for earlier in set().union(*map(upstream_tables, ready)):
+            for earlier in upstream_tables(*ready):
                 data.use(earlier, stored[earlier].read())
             in_parallel(data.spark, lambda own: _store(data, output_dir, own), ready)
     return stored[name].read()
@@ -111,10 +110,8 @@ def refresh_tables(
     """
     data = Datasets(spark, input_dir, settings)
     output_dir, stages = output_dir or scratch_path(spark, "tables"), build_stages(tables)
-    wanted = [name for stage in stages for name in stage]
-    data.inputs.check(set().union(*map(raw_inputs, wanted)))
     with scratch_scope(spark):
-        data = _sharing_lookup(data, wanted)
+        data = _prepared(data, [name for stage in stages for name in stage])
         finished = _refresh(data, output_dir, stages, keep_existing, replace_history)
     lines = (
         data[name].agg(
@@ -173,10 +170,11 @@ def _run_id(complete_runs: Folder, request: object) -> str:
     return f"{digest}-{len(earlier_runs)}"
 
 
-def _sharing_lookup(data: Datasets, tables: Iterable[str]) -> Datasets:
-    """A copy of ``data`` in which the school lookup is written once for all ``tables``."""
-    shared = data.copy()
-    if any("school_lookup" in ingredients(name) for name in tables):
+def _prepared(data: Datasets, tables: Iterable[str]) -> Datasets:
+    """Check the raw input of ``tables``, and give them a ``data`` with one shared school lookup."""
+    needed, shared = ingredients(*tables), data.copy()
+    data.inputs.check(needed - DEFINITIONS.keys())
+    if "school_lookup" in needed:
         shared.use("school_lookup", materialize(data["school_lookup"]))
     return shared
 

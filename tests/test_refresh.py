@@ -92,7 +92,8 @@ def test_a_rebuild_reads_stored_tables_as_they_are_and_builds_absent_ones(spark,
     checked = rebuild_table(Datasets(spark, inputs("late", 2)), "valid_test_checker", tmp_path)
     assert values(checked, "rt_source") == ["App", "Mlab", "Mlab"]
     assert stored_table(spark, tmp_path, "app_measurements").read().inputFiles() == stale
-    assert stored_table(spark, tmp_path, "mlab_measurements").exists()
+    without_raw_tables = Datasets(spark, tmp_path / "nowhere")
+    assert rebuild_table(without_raw_tables, "valid_test_checker", tmp_path).count() == 3
 
 
 def test_a_refresh_adds_to_the_history_unless_told_to_replace_it(spark, tmp_path):
