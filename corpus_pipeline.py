@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolsignal.distributed.sizes import spread_if_small
 from schoolsignal.llm.decontamination import drop_contaminated
 from schoolsignal.llm.inputs import PIECE_MODEL, read_table, tokenizer_file
 from schoolsignal.llm.near_duplicates import drop_near_duplicates
@@ -65,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each is written as Parquet and read again."""
 
     def stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
+        docs = spread_if_small(read_table(spark, sf_dir, "documents"), "doc_id")
         for _, stage in STAGES[:-1]:
             docs = materialize(stage(spark, docs, sf_dir))
         return STAGES[-1][1](spark, docs, sf_dir)
