@@ -43,7 +43,7 @@ def whole_text() -> Column:
 
 def document_key() -> list[Column]:
     """The columns of ``DOCUMENT_KEY``."""
-    return [F.col("doc_id"), F.hash(F.col("text").cast("string")).alias("text_hash")]
+    return [F.col("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")]
 
 
 def packed(rows: DataFrame, *columns: Column) -> DataFrame:
