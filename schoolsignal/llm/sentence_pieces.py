@@ -23,7 +23,7 @@ BPE = 2
 # How the pieces spell a space.
 SPACE_MARK = "▁"
 # Equal words of a chunk are merged once, so large chunks save work.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 CHUNK_IDS = 2**17
 # What Python's "surrogateescape" makes of a byte that is not part of valid UTF-8.
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -54,12 +54,26 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     def decoded(lists: pa.Array) -> pa.Array:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         ids = Ragged.of_lengths(lists.flatten().fill_null(-1).to_numpy(), lengths)
-        parts = (ids.take(np.arange(len(ids))[p]) for p in slices_within(ids.offsets, CHUNK_IDS))
-        return pa.array([text for part in parts for text in model.decode(part)], pa.string())
+        return pa.array(model.decode(ids), pa.string())
 
     return encoded.withColumn("decoded", decoded("ids"))
 
 
+def encode_checked(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``encode``, and add whether the ids decode to the text again as ``is_lossless``.
+
+    They do unless the text holds the ``SPACE_MARK`` itself. One Python worker serves both steps.
+    """
+
+    def there_and_back(texts: list[str]) -> Columns:
+        ids = model.encode(texts, add_ends=True)
+        is_lossless = [text == decoded for text, decoded in zip(texts, model.decode(ids))]
+        return {"ids": ids.to_arrow(), "n_tokens": ids.lengths(), "is_lossless": is_lossless}
+
+    fields = "ids array<int>, n_tokens long, is_lossless boolean"
+    return with_fields(docs, per_text(there_and_back, fields, CHUNK_BYTES))
+
+
 def load_model(path: str) -> PieceModel:
     """Read a ``.model`` file of the lossless kind: BPE with byte fallback and no normalisation."""
     proto = ModelProto.FromString(Path(path).read_bytes())
@@ -121,6 +135,10 @@ class PieceModel:
         return self._enclosed(ids) if add_ends else ids
 
     def decode(self, ids: Ragged) -> list[str]:
+        parts = (np.arange(len(ids))[part] for part in slices_within(ids.offsets, CHUNK_IDS))
+        return [text for rows in parts for text in self._texts_of(ids.take(rows))]
+
+    def _texts_of(self, ids: Ragged) -> list[str]:
         is_known = (ids.values >= 0) & (ids.values < len(self._kinds))
         pieces = np.where(is_known, ids.values, self._unknown)
         kinds, surfaces = self._kinds[pieces], self._surfaces.take(pieces)

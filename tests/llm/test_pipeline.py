@@ -60,6 +60,7 @@ def test_awkward_documents_keep_their_columns_through_the_stages(spark, folder):
     assert all(values(docs, "n_chars <=> length(text)"))
     encoded = corpus_pipeline.tokenize(spark, docs, folder)
     assert values(encoded, "doc_id") == [None, None, 0, 3, 4, 5, 6, 20, 23, 23, 25]
+    assert values(encoded.where("NOT is_lossless"), "doc_id") == [6]
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
