@@ -17,7 +17,7 @@ from schoolsignal.llm.near_duplicates import drop_near_duplicates
 from schoolsignal.llm.queries import toxicity_model
 from schoolsignal.llm.secret_examples import bootstrap_findings
 from schoolsignal.llm.secret_scan import redact_secrets, train_secret_model
-from schoolsignal.llm.sentence_pieces import decode, encode, load_model
+from schoolsignal.llm.sentence_pieces import encode_checked, load_model
 from schoolsignal.llm.toxicity import drop_toxic
 from schoolsignal.sources.scratch import materialize, materialize_last
 
@@ -48,9 +48,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again."""
     model = load_model(tokenizer_file(PIECE_MODEL))
-    both = decode(encode(docs.select("doc_id", "text"), model), model)
-    is_lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return both.select("doc_id", "n_tokens", "ids", is_lossless.alias("is_lossless"))
+    return encode_checked(docs.select("doc_id", "text"), model).drop("text")
 
 
 STAGES = [
