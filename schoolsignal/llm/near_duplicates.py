@@ -168,8 +168,10 @@ def _bucket_members(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         entries.groupBy("short")
         .agg(
             F.count("*").alias("size"),
-            F.min_by("node", "draw").alias("hub"),
+            F.min_by("node", "draw").alias("typical"),
+            F.min_by("n_words", "draw").alias("typical_words"),
             F.min_by("node", F.shiftleft("n_words", 32) + F.col("draw")).alias("shortest"),
+            F.min("n_words").alias("shortest_words"),
         )
         .where(F.col("size") > 1)
     )
@@ -177,7 +179,8 @@ def _bucket_members(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         "node",
         "n_words",
         F.xxhash64("short", "long").alias("bucket"),
-        F.array("hub", "shortest").alias("hubs"),
+        F.array("typical", "shortest").alias("hubs"),
+        F.array("typical_words", "shortest_words").alias("hub_words"),
     )
 
 
@@ -201,10 +204,13 @@ def _hub_links(members: DataFrame, words: DataFrame, method: OrderMinHash) -> Da
             for one, other in zip(Ragged.of_arrow(ones), Ragged.of_arrow(others))
         )
 
+    # Every word of difference in length takes an edit.
+    lengths = ("n_words", "hub_words")
+    in_reach = F.least(*lengths) + 1 > method.min_similarity * F.greatest(*lengths)
     pairs = (
-        members.select("node", F.explode("hubs").alias("hub"))
-        .where(F.col("node") != F.col("hub"))
-        .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+        members.select("node", "n_words", F.inline(F.arrays_zip("hubs", "hub_words")))
+        .where((F.col("node") != F.col("hubs")) & in_reach)
+        .select(F.least("node", "hubs").alias("a"), F.greatest("node", "hubs").alias("b"))
         .distinct()
     )
     for end in ("a", "b"):
