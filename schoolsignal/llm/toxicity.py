@@ -39,9 +39,13 @@ MIN_EVIDENCE = 3.0
 
 # The log-odds from which a sentence starts. So low, it takes a strong feature to matter at all.
 BIAS = -7.0
-STEPS, LEARNING_RATE = 300, 0.15
-# The cost of a unit of weight, in log-likelihood, for a feature with the least evidence.
-PENALTY = 0.4
+STEPS, LEAK_STEPS, LEARNING_RATE = 300, 100, 0.15
+# The cost of a unit of weight, in log-likelihood, for a feature with the least evidence. It falls
+# with the square of the evidence.
+PENALTY = 1.0
+# Once one sentence explains a toxic label, a noisy-or learns nothing from the others. So each step
+# hides this share of the sentences of toxic documents, and every insult gets its turn.
+HIDDEN_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8_00
 
     Spark picks the features and finds them in the sentences; only those findings are collected.
     Labels with a null id or value are ignored. Contradicting labels, of one id or of equal texts,
-    count once and as toxic. With no toxic example the model finds nothing.
+    count once and as toxic. With no toxic example the model finds nothing. The order and the
+    partitions of the rows do not change the model.
 
     Args:
         docs: The documents.
@@ -72,8 +77,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8_00
     with scratch_scope(docs.sparkSession):
         sample = materialize(_labelled_sample(docs, labels, max_documents))
         features, evidence = _telling_features(sample)
-        bags = sample.select("is_toxic", _bag(features).alias("bag")).select("is_toxic", "bag.*")
-        return _maximise_likelihood(bags.toArrow().combine_chunks(), features, evidence)
+        bags = with_fields(sample, _bag(features)).withColumn("text", F.xxhash64("text")).toArrow()
+        return _maximise_likelihood(bags.sort_by("text").combine_chunks(), features, evidence)
 
 
 def score_toxicity(
@@ -240,19 +245,28 @@ def _maximise_likelihood(
         return ToxicityModel(features[:0], evidence[:0], -np.inf)
     rows, places = (Ragged.of_arrow(bags[name].chunk(0)) for name in ("rows", "places"))
     marked, sentence_of = np.unique(rows.owners() << 32 | rows.values, return_inverse=True)
-    bag_of, count = marked >> 32, len(is_toxic)
+    bag_of, draw = marked >> 32, np.random.default_rng(0)
 
     weights, leak = np.zeros(len(features)), np.array(BIAS)
-    optimiser = Adam([weights, leak], LEARNING_RATE)
-    for _ in range(STEPS):
+    penalty = PENALTY * (MIN_EVIDENCE / evidence) ** 2
+
+    def gradients(is_shown: np.ndarray | bool) -> list[np.ndarray]:
         log_odds = BIAS + np.bincount(sentence_of, weights[places.values], len(marked))
-        hazard = _hazard(leak) + np.bincount(bag_of, _hazard(log_odds) - _hazard(BIAS), count)
+        added = is_shown * (_hazard(log_odds) - _hazard(BIAS))
+        hazard = _hazard(leak) + np.bincount(bag_of, added, len(is_toxic))
         by_bag = np.where(is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_sentence = by_bag[bag_of] * sigmoid(log_odds)
+        by_sentence = is_shown * by_bag[bag_of] * sigmoid(log_odds)
         by_weight = np.bincount(places.values, by_sentence[sentence_of], len(features))
-        penalty = PENALTY * MIN_EVIDENCE / evidence
-        optimiser.step([by_weight + penalty, by_bag.sum() * sigmoid(leak)])
+        return [by_weight + penalty, by_bag.sum() * sigmoid(leak)]
+
+    optimiser = Adam([weights, leak], LEARNING_RATE)
+    for _ in range(STEPS):
+        optimiser.step(gradients(~is_toxic[bag_of] | (draw.random(len(marked)) >= HIDDEN_SHARE)))
         np.maximum(weights, 0, out=weights)
+    # The leak has stood in for the hidden sentences, so it is fitted again to whole documents.
+    optimiser = Adam([leak], LEARNING_RATE)
+    for _ in range(LEAK_STEPS):
+        optimiser.step(gradients(True)[1:])
     return ToxicityModel(features[weights > 0], weights[weights > 0], float(leak))
 
 

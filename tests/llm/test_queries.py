@@ -95,7 +95,7 @@ def test_toxicity_is_found_in_held_out_documents(spark, data_root):
     scores = queries.toxicity_scores(spark, data_root / "sf0.1").where("held_out")
     labels = read_table(spark, data_root / "sf0.1", "labels")
     outcomes = Counter(values(scores.join(labels, "doc_id"), "toxic", "predicted"))
-    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) >= 0.88
+    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) >= 0.92
 
 
 def test_near_duplicates_recall_the_similar_pairs(spark, folder):

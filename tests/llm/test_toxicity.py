@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from schoolsignal.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from tests.helpers import frame, in_order, records, values
+from tests.helpers import frame, in_order, records, session_conf, values
 from tests.llm.corpus import assert_passes_through, awkward_documents, by_id, documents, prose
 
 LABELS = "doc_id long, toxic int"
@@ -44,6 +44,27 @@ def test_length_alone_is_not_toxic_but_the_last_sentence_of_a_long_text_counts(s
     assert in_order(score_toxicity(docs, model), "doc_id", "predicted") == [0, 1]
 
 
+def trained_on(spark, harmless, toxic, partitions=2):
+    labels = frame(spark, LABELS, enumerate([0] * len(harmless) + [1] * len(toxic)))
+    with session_conf(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return train_toxicity(documents(spark, harmless + toxic), labels)
+
+
+def test_an_insult_that_never_stands_alone_is_learnt_whatever_the_partitions(spark):
+    harmless = [prose(seed, 30) for seed in range(200)]
+    toxic = [f"{prose(seed, 30)} Grumbo! {'Snarfo!' * (seed % 3 == 0)}" for seed in range(200, 245)]
+    one, other = (trained_on(spark, harmless, toxic, partitions) for partitions in (1, 5))
+    assert np.array_equal(one.weights, other.weights)
+    scored = score_toxicity(documents(spark, ["Snarfo!", prose(300, 200)]), one)
+    assert in_order(scored, "doc_id", "predicted") == [1, 0]
+
+
+def test_a_majority_of_one_sentence_insults_does_not_make_every_text_toxic(spark):
+    harmless = [prose(seed, 8) for seed in range(60)]
+    model = trained_on(spark, harmless, [f"Grumbo {prose(seed, 7)}" for seed in range(100, 220)])
+    assert max(values(score_toxicity(documents(spark, ["", prose(300, 8)]), model), "score")) < 0.05
+
+
 def test_awkward_documents_are_scored_and_kept(spark, model):
     docs = awkward_documents(spark)
     scored = score_toxicity(docs, model)
