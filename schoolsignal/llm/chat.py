@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.llm.batches import whole_text
+from schoolsignal.distributed.ranking import with_row_number
+from schoolsignal.llm.batches import in_steps, whole_text
+from schoolsignal.sources.scratch import materialize
 
 # A turn is written as TURN_START, its role, TEXT_START, its text, TURN_END.
 TURN_START, TEXT_START, TURN_END = "<|turn|>", "<|text|>", "<|end|>\n"
@@ -25,6 +27,8 @@ TOKENS_PER_TURN = 4
 AFTER_ANGLE, AFTER_SQUARE = r"(?=\\*(?:\||/?s>|/?SYS>))", r"(?=\\*/?INST\])"
 # Without a tokenizer's counts, up to four letters or any other visible character are one token.
 TOKEN_ESTIMATE = r"\p{L}{1,4}|\S"
+# Tied and missing turn numbers may fill a section to this many times its size.
+MAX_OVERFILL = 4
 
 
 @dataclass(frozen=True)
@@ -56,13 +60,14 @@ def format_windows(
 
     A null text or role is empty, and a null ``conv_id`` is one conversation. Turns without a number
     come last, equal numbers go by role and text, and a repeated row is a further turn. The system
-    turn is the first with that role. Other columns are dropped, and no rows give no windows.
+    turn is the first with that role. Where such ties overfill a section, the conversation's turns
+    are numbered anew in that order. Other columns are dropped, and no rows give no windows.
 
     Args:
         conversations: ``conv_id``, ``turn``, ``role`` and ``text``.
         tokens: The tokens of a row's text, such as those of ``token_counts``; else an estimate.
     """
-    turns = _rendered_turns(conversations, tokens)
+    turns = _without_crowding(_rendered_turns(conversations, tokens), budget)
     placed = _placed(turns, budget)
     sections = _sections(placed).join(_system_turns(turns, placed), "place", "left")
     windows = sections.withColumn("cuts", _cuts(budget)).select(
@@ -171,17 +176,40 @@ def _rendered_turns(conversations: DataFrame, tokens: Column | None) -> DataFram
     return escaped.select("conv_id", "turn", entry.alias("entry"))
 
 
-def _placed(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Each turn in the ``place`` of its section, and borrowed by the next if that is near."""
+def _section(budget: Budget, shift: int = 0) -> Column:
+    return F.floor((F.col("turn").cast("double") + shift) / budget.section_turns)
+
+
+def _without_crowding(turns: DataFrame, budget: Budget) -> DataFrame:
+    """The same turns, numbered so that every section is of bounded size."""
+    sizes = turns.groupBy("conv_id", _section(budget)).count()
+    crowded = sizes.where(F.col("count") > MAX_OVERFILL * budget.section_turns).select("conv_id")
+    if crowded.isEmpty():
+        return turns
+    tied, others = (
+        enrich(turns, crowded, "conv_id", how, null_safe=True) for how in ("left_semi", "left_anti")
+    )
+    return others.unionByName(in_steps(turns.sparkSession, lambda: _renumbered(tied)))
 
-    def section_of(shift: int) -> Column:
-        return F.floor((F.col("turn").cast("double") + shift) / budget.section_turns)
 
-    homes = F.array_distinct(F.array(section_of(0), section_of(budget.history_turns)))
+def _renumbered(turns: DataFrame) -> DataFrame:
+    """Count each conversation's turns from 0, in ranges of the sort order that part even copies."""
+    unique = materialize(turns.drop("turn").withColumn("copy", F.monotonically_increasing_id()))
+    spread = unique.repartitionByRange("conv_id", "entry", "copy")
+    ranged = materialize(spread.withColumn("range", F.spark_partition_id()))
+    counted = with_row_number(ranged, "number", ["conv_id"], section="range", order=["entry"])
+    turn = (F.col("number").cast("long") - 1).alias("turn")
+    entry = F.col("entry").withField("is_unnumbered", F.lit(False)).withField("turn", turn)
+    return counted.select("conv_id", turn, entry.alias("entry"))
+
+
+def _placed(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Each turn in the ``place`` of its section, and borrowed by the next if that is near."""
+    homes = F.array_distinct(F.array(_section(budget), _section(budget, budget.history_turns)))
     return turns.withColumn("section", F.explode(homes)).select(
         F.struct("conv_id", "section").alias("place"),
         "entry",
-        (section_of(0) < F.col("section")).alias("is_borrowed"),
+        (_section(budget) < F.col("section")).alias("is_borrowed"),
     )
 
 

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from schoolsignal.llm.chat import Budget, escape, format_windows, read_back, unescape
-from tests.helpers import frame, plan_of, records
+from tests.helpers import frame, plan_of, records, without_broadcasts
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -80,6 +80,19 @@ def test_nulls_ties_repeats_and_forged_markers_read_back_in_order(spark):
     assert [window["targets"] for window in windows] == [[], ["", forged, forged], ["last"]]
 
 
+def test_tied_unnumbered_and_repeated_turns_are_split_as_if_they_were_numbered(spark):
+    said = [(0, "system", "be brief")]
+    said += [(7, role, f"{n:03}") for role in ("assistant", "user") for n in range(60)]
+    said += [(None, "assistant", "again")] * 150
+    ordinary = [(2, 40, "user", "hi"), (2, 41, "assistant", "hello")]
+    budget = Budget(tokens=60, section_turns=16)
+    with without_broadcasts(spark):
+        windows = windows_of(spark, [(None, *turn) for turn in said[::-1]] + ordinary, budget)
+    numbered = [(None, n, role, text) for n, (_, role, text) in enumerate(said)]
+    assert windows == windows_of(spark, numbered + ordinary, budget)
+    assert {w["section"] for w in windows if w["conv_id"] is None} == set(range(17))
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     controls = ["<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>"]
     draw = random.Random(0)
