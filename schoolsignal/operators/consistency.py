@@ -138,14 +138,9 @@ def consistency_history(
     return _with_trends(scores.withColumns(previous))
 
 
-def next_snapshot(
-    app_measurements: DataFrame,
-    earlier_history: DataFrame,
-    monday: date,
-    daily_target: int = DAILY_TARGET,
-) -> DataFrame:
-    """The rows of ``consistency_history`` for one Monday, with trends from the stored past."""
-    scores = with_scores(window_metrics(app_measurements, monday, monday, daily_target))
+def next_snapshot(monday_metrics: DataFrame, earlier_history: DataFrame) -> DataFrame:
+    """The history's rows for one Monday's ``window_metrics``, with trends from the stored past."""
+    scores = with_scores(monday_metrics)
     previous = earlier_history.groupBy("school_uid").agg(
         *(F.max_by(name, "snapshot_date").alias(f"prev_{name}") for name in CARRIED_FORWARD)
     )

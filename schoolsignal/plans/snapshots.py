@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from schoolsignal.functions.dates import require_monday
-from schoolsignal.operators.consistency import next_snapshot
+from schoolsignal.operators.consistency import next_snapshot, window_metrics
 from schoolsignal.settings import DAILY_TARGET, Settings
-from schoolsignal.sources.scratch import scratch_scope
-from schoolsignal.sources.tables import Table
+from schoolsignal.sources.scratch import materialize, scratch_scope
+from schoolsignal.sources.tables import Table, partition_values
 
 
 def append_snapshot(
@@ -27,13 +28,25 @@ def append_snapshot(
         return False
     if stored and monday.isoformat() < max(stored):
         raise ValueError(f"The history already reaches {max(stored)}, so {monday} cannot be added")
-    with scratch_scope(history.spark):
-        history.append(next_snapshot(app_measurements, history.read(), monday, daily_target))
+    _append(history, window_metrics(app_measurements, monday, monday, daily_target))
     return True
 
 
 def append_due_snapshots(history: Table, app_measurements: DataFrame, settings: Settings) -> None:
-    """Add every Monday after the last stored one, through the run date."""
-    monday = date.fromisoformat(max(history.partitions()))
-    while (monday := monday + timedelta(weeks=1)) <= settings.run_date:
-        append_snapshot(history, app_measurements, monday, settings.daily_target)
+    """Add every Monday after the last stored one, through the run date.
+
+    The tests are read once, however many Mondays are due, and a Monday without tests costs nothing.
+    """
+    first = date.fromisoformat(max(history.partitions())) + timedelta(weeks=1)
+    if first > settings.run_date:
+        return
+    metrics = window_metrics(app_measurements, first, settings.run_date, settings.daily_target)
+    with scratch_scope(history.spark):
+        metrics = materialize(metrics)
+        for monday in sorted(partition_values(metrics, "snapshot_date")):
+            _append(history, metrics.where(F.col("snapshot_date") == monday))
+
+
+def _append(history: Table, monday_metrics: DataFrame) -> None:
+    with scratch_scope(history.spark):
+        history.append(next_snapshot(monday_metrics, history.read()))

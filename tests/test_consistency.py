@@ -7,7 +7,7 @@ import pytest
 from schoolsignal import Settings
 from schoolsignal.plans.datasets import Datasets
 from schoolsignal.plans.refresh import stored_table
-from schoolsignal.plans.snapshots import append_snapshot
+from schoolsignal.plans.snapshots import append_due_snapshots, append_snapshot
 from schoolsignal.queries.consistency import consistency_history
 from tests.helpers import assert_same_rows, in_order, values, write_inputs
 from tests.samples import WORLD, numbered, school, speed_test
@@ -69,3 +69,21 @@ def test_appending_equals_the_backfill_and_never_rewrites(spark, inputs, history
         append_snapshot(table, tests, date(2023, 12, 25))
     with pytest.raises(FileExistsError):
         consistency_history(spark, inputs, str(tmp_path))
+
+
+def test_catching_up_reads_the_tests_once_and_equals_the_backfill(spark, inputs, history, tmp_path):
+    table = stored_table(spark, str(tmp_path), "consistency_history")
+    table.create(history.where("snapshot_date = '2024-01-01'"))
+    tests = Datasets(spark, inputs)["located_app_tests"]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = tests.mapInArrow(counted, tests.schema)
+    for day in (15, 21):
+        append_due_snapshots(table, watched, Settings(run_date=date(2024, 1, day)))
+    assert rows_read.value == tests.count()
+    assert_same_rows(table.read(), history)
