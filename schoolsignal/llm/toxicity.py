@@ -39,13 +39,16 @@ MIN_EVIDENCE = 3.0
 
 # The log-odds from which a sentence starts. So low, it takes a strong feature to matter at all.
 BIAS = -7.0
-STEPS, LEAK_STEPS, LEARNING_RATE = 300, 100, 0.15
+STEPS, LEARNING_RATE = 300, 0.15
 # The cost of a unit of weight, in log-likelihood, for a feature with the least evidence. It falls
 # with the square of the evidence.
 PENALTY = 1.0
 # Once one sentence explains a toxic label, a noisy-or learns nothing from the others. So each step
 # hides this share of the sentences of toxic documents, and every insult gets its turn.
 HIDDEN_SHARE = 0.5
+# Only features with evidence beyond chance learn that way. Others would take the blame for what is
+# hidden, and learn from whole documents.
+SURE_EVIDENCE = 6.0
 
 
 @dataclass(frozen=True)
@@ -247,26 +250,26 @@ def _maximise_likelihood(
     marked, sentence_of = np.unique(rows.owners() << 32 | rows.values, return_inverse=True)
     bag_of, draw = marked >> 32, np.random.default_rng(0)
 
-    weights, leak = np.zeros(len(features)), np.array(BIAS)
-    penalty = PENALTY * (MIN_EVIDENCE / evidence) ** 2
+    weights, penalty = np.zeros(len(features)), PENALTY * (MIN_EVIDENCE / evidence) ** 2
+    # Documents with hidden sentences have a leak of their own, which stands in for those.
+    leak, thinned_leak = np.array(BIAS), np.array(BIAS)
 
-    def gradients(is_shown: np.ndarray | bool) -> list[np.ndarray]:
+    def gradients(is_shown: np.ndarray | bool, own_leak: np.ndarray) -> list[np.ndarray]:
         log_odds = BIAS + np.bincount(sentence_of, weights[places.values], len(marked))
         added = is_shown * (_hazard(log_odds) - _hazard(BIAS))
-        hazard = _hazard(leak) + np.bincount(bag_of, added, len(is_toxic))
+        hazard = _hazard(own_leak) + np.bincount(bag_of, added, len(is_toxic))
         by_bag = np.where(is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_sentence = is_shown * by_bag[bag_of] * sigmoid(log_odds)
         by_weight = np.bincount(places.values, by_sentence[sentence_of], len(features))
-        return [by_weight + penalty, by_bag.sum() * sigmoid(leak)]
+        return [by_weight + penalty, by_bag.sum() * sigmoid(own_leak)]
 
-    optimiser = Adam([weights, leak], LEARNING_RATE)
+    optimiser = Adam([weights, leak, thinned_leak], LEARNING_RATE)
     for _ in range(STEPS):
-        optimiser.step(gradients(~is_toxic[bag_of] | (draw.random(len(marked)) >= HIDDEN_SHARE)))
+        is_shown = ~is_toxic[bag_of] | (draw.random(len(marked)) >= HIDDEN_SHARE)
+        whole, thinned = gradients(True, leak), gradients(is_shown, thinned_leak)
+        by_weight = np.where(evidence >= SURE_EVIDENCE, thinned[0], whole[0])
+        optimiser.step([by_weight, whole[1], thinned[1]])
         np.maximum(weights, 0, out=weights)
-    # The leak has stood in for the hidden sentences, so it is fitted again to whole documents.
-    optimiser = Adam([leak], LEARNING_RATE)
-    for _ in range(LEAK_STEPS):
-        optimiser.step(gradients(True)[1:])
     return ToxicityModel(features[weights > 0], weights[weights > 0], float(leak))
 
 
