@@ -37,8 +37,10 @@ from schoolsignal.sources.scratch import materialize
 # n-gram of a document is a chance to pass it wrongly, so each sets six bits, read at these shifts.
 FILTER_WORDS_PER_GRAM, MAX_FILTER_WORDS = 4, 2**22
 FILTER_SHIFTS = range(24, 60, 6)
-# An n-gram that more items than this share belongs to their template, not to their content.
+# Wording that more items than this share is their template, if it is common in the corpus too.
 TEMPLATE_ITEMS = 10
+# Beyond so many words or this share of an item it is content all the same, like a reading passage.
+TEMPLATE_WORDS, TEMPLATE_SHARE = 50, 0.75
 # An n-gram is rare with up to this many occurrences in the corpus, however small that is.
 ALWAYS_RARE = 100
 
@@ -70,7 +72,8 @@ def find_leaks(
     The columns are ``doc_id``, ``text_hash``, ``item_id``, ``score`` (up to 1), ``first_word`` and
     ``end_word`` (exclusive). Case and punctuation are ignored. Of equally good passages the first
     is given. Null and empty texts, on either side, match nothing. Items with equal texts are each
-    reported, and an ``item_id`` may be null.
+    reported, and an ``item_id`` may be null. A passage counts for all the items that share it.
+    Only a template, which is short and common in both items and corpus, is no leak by itself.
 
     Args:
         benchmark: ``item_id`` and ``text`` of the test items, however many.
@@ -115,7 +118,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
         .select("item", per_text(hashed, "item_words array<long>, grams array<long>").alias("own"))
         .select("item", "own.*")
     )
-    item_grams = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
+    item_grams = items.select(
+        "item",
+        F.size("item_words").alias("n_words"),
+        F.explode(F.array_distinct("grams")).alias("gram"),
+    )
     seeds = materialize(_seeds(item_grams, docs, search))
     suspects = materialize(_documents_with(seeds, docs, search.seed_words))
 
@@ -154,10 +161,13 @@ def _seeds(item_grams: DataFrame, docs: DataFrame, search: LeakSearch) -> DataFr
     )
     own = Window.partitionBy("item")
     rare = max(ALWAYS_RARE, search.rare_share * docs.count())
+    is_common = (F.col("items") > TEMPLATE_ITEMS) & (F.col("occurrences") > rare)
+    share = F.col("common_share")
+    is_content = (share > TEMPLATE_SHARE) | (share * F.col("n_words") > TEMPLATE_WORDS)
     return (
         enrich(item_grams, counts, "gram")
-        .withColumn("fewest_items", F.min("items").over(own))
-        .where(F.col("items") <= F.greatest("fewest_items", F.lit(TEMPLATE_ITEMS)))
+        .withColumn("common_share", F.avg(is_common.cast("int")).over(own))
+        .where(~is_common | is_content)
         .withColumn("rarer", F.percent_rank().over(own.orderBy("occurrences")))
         .where((F.col("occurrences") <= rare) | (F.col("rarer") <= search.min_seeds))
         .select("item", "gram")

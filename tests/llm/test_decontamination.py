@@ -1,5 +1,7 @@
 """Leaked test items. The items and the documents are made up."""
 
+import pytest
+
 from schoolsignal.llm import decontamination
 from schoolsignal.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.helpers import frame, records, values, without_broadcasts
@@ -58,6 +60,15 @@ def test_a_widely_leaked_item_is_found_but_a_shared_template_is_no_leak(spark, m
     assert values(flagged.where("contaminated"), "doc_id", "n_items") == [(n, 1) for n in range(20)]
 
 
+@pytest.mark.parametrize(("length", "copies"), [(150, 1), (20, 1), (150, 101)])
+def test_a_passage_is_a_leak_of_all_the_items_that_share_it(spark, length, copies):
+    passage = " ".join(words(50, length))
+    items = [f"{passage} {' '.join(words(seed, 10))}" for seed in range(12)]
+    docs = documents(spark, [f"page{n} {passage} end" for n in range(copies)])
+    flagged = flag_contaminated(docs, benchmark(spark, enumerate(items)))
+    assert values(flagged, "n_items", "best_score") == [(12, length / (length + 10))] * copies
+
+
 def test_awkward_documents_and_items(spark):
     docs = awkward_documents(spark)
     last_words = " ".join(prose(20, 60_000).split()[-30:])
