@@ -2,7 +2,7 @@
 
 A sketch (Marçais et al., "Locality-sensitive hashing for the edit distance", 2019) samples the
 word shingles with the lowest hashes, each labelled with its occurrence number, and lists them in
-the order of the text. Texts with an equal sketch share a bucket, and are linked if a banded
+the order of the text. Texts whose first samples agree share a bucket, and are linked if a banded
 alignment confirms their edit similarity. Classes are the connected components of those links.
 
 Exact copies become one text first. The members of a bucket are then aligned with two hubs, which
@@ -12,7 +12,7 @@ classes are its other pairs examined, all of them, in tiles of bounded size. No
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from schoolsignal.distributed.components import with_cluster_id
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.llm.alignment import within_edits
-from schoolsignal.llm.arrays import Ragged, group_offsets, scramble
+from schoolsignal.llm.arrays import Ragged, group_offsets, ranges, running_total, scramble
 from schoolsignal.llm.batches import Columns, in_steps, packed, per_text, unpacked, whole_text
 from schoolsignal.llm.words import Words, is_visible, ngrams
 from schoolsignal.sources.scratch import materialize
@@ -43,10 +43,10 @@ class OrderMinHash:
         min_similarity: One minus the word edits that a link allows, per word of the longer text.
             Words lie between white space, and their case is ignored.
         sketches: How many buckets each text is in.
-        samples: The shingles in a sketch. Texts with a share ``j`` of their shingles in common
-            meet in a bucket with probability ``1 - (1 - j**samples)**sketches``: 0.9999 at 0.8.
-        hub_samples: The buckets that agree in this many first samples have their hubs in common.
-            That also finds most copies whose scattered edits have spoilt too many shingles.
+        samples: The shingles in a whole sketch, as ``order_sketches`` gives it.
+        hub_samples: The first samples, which alone decide a bucket and its hubs. Texts with a
+            share ``j`` of their shingles in common meet in a bucket with probability
+            ``1 - (1 - j**hub_samples)**sketches``: 0.9999 at 0.5, and 0.95 at 0.3.
     """
 
     shingle_words: int = 5
@@ -133,15 +133,14 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 def _different_texts(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     def sketch(texts: list[str]) -> Columns:
         words = _words(texts)
-        short, long = order_sketches(words, method)
+        buckets = order_sketches(words, method)[0]
         offsets = np.arange(len(texts) + 1) * method.sketches
         return {
             "n_words": words.lengths(),
-            "short": Ragged(short.ravel(), offsets).to_arrow(),
-            "long": Ragged(long.astype(np.int32).ravel(), offsets).to_arrow(),
+            "buckets": Ragged(buckets.ravel(), offsets).to_arrow(),
         }
 
-    sketched = per_text(sketch, "n_words long, short array<long>, long array<int>")
+    sketched = per_text(sketch, "n_words long, buckets array<long>")
     return (
         docs.select("doc_id", _digest(), sketched.alias("own"))
         .groupBy("digest")
@@ -162,10 +161,10 @@ def _bucket_members(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     is closest to all the rest where they have only boilerplate in common.
     """
     entries = texts.select(
-        "node", "n_words", F.hash("digest").alias("draw"), F.inline(F.arrays_zip("short", "long"))
+        "node", "n_words", F.hash("digest").alias("draw"), F.explode("buckets").alias("bucket")
     )
     shared = (
-        entries.groupBy("short")
+        entries.groupBy("bucket")
         .agg(
             F.count("*").alias("size"),
             F.min_by("node", "draw").alias("typical"),
@@ -175,10 +174,10 @@ def _bucket_members(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         )
         .where(F.col("size") > 1)
     )
-    return entries.join(materialize(shared), "short").select(
+    return entries.join(materialize(shared), "bucket").select(
         "node",
         "n_words",
-        F.xxhash64("short", "long").alias("bucket"),
+        "bucket",
         F.array("typical", "shortest").alias("hubs"),
         F.array("typical_words", "shortest_words").alias("hub_words"),
     )
@@ -269,20 +268,12 @@ def _remaining_links(tiles: DataFrame, words: DataFrame, method: OrderMinHash) -
         texts = Ragged.of_arrow(tile["words"].combine_chunks())
         nodes, groups = tile["node"].to_numpy(), tile["group"].to_numpy().copy()
         is_probe, is_outsider = tile["is_probe"].to_numpy(), tile["is_outsider"].to_numpy()
-        labelled = np.concatenate([_occurrence_labelled(own.astype(np.uint64)) for own in texts])
-        vocabulary, numbers = np.unique(labelled, return_inverse=True)
-        bags, links = Ragged(numbers, texts.offsets), []
+        in_reach, links = _word_filter(texts, ~is_probe, method), []
         for probe in np.flatnonzero(is_probe):
-            is_own = np.zeros(len(vocabulary), bool)
-            is_own[bags[probe]] = True
-            longer = np.maximum(texts.lengths(), len(texts[probe]))
-            limits = method.allowed_edits(longer)
-            # Each word of the longer text that the other lacks takes an edit.
-            in_reach = longer - bags.sums(is_own[bags.values]) <= limits
-            is_due = ~is_probe & (~is_outsider | (nodes > nodes[probe]))
-            for target in np.flatnonzero(is_due & in_reach):
+            is_due = ~is_probe & (~is_outsider | (nodes > nodes[probe])) & (groups != groups[probe])
+            for target, limit in in_reach(probe, is_due):
                 one, other = groups[probe], groups[target]
-                if one != other and within_edits(texts[probe], texts[target], int(limits[target])):
+                if one != other and within_edits(texts[probe], texts[target], int(limit)):
                     links.append((one, other))
                     groups[groups == other] = one
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
@@ -291,6 +282,36 @@ def _remaining_links(tiles: DataFrame, words: DataFrame, method: OrderMinHash) -
     return by_tile.applyInArrow(link, "a long, b long")
 
 
+def _word_filter(
+    texts: Ragged, is_target: np.ndarray, method: OrderMinHash
+) -> Callable[[int, np.ndarray], Iterable[tuple[int, int]]]:
+    """A search for the due targets that have enough of a probe's words, with their allowed edits.
+
+    Each word of one text that the other lacks takes an edit, so no similar pair is lost.
+    """
+    labelled = np.concatenate([_occurrence_labelled(own.astype(np.uint64)) for own in texts])
+    coded = pa.array(labelled).dictionary_encode()
+    bags, lengths = Ragged(coded.indices.to_numpy(), texts.offsets), texts.lengths()
+    is_held = np.repeat(is_target, lengths)
+    counts = np.bincount(bags.values[is_held], minlength=len(coded.dictionary))
+    holders, starts = bags.owners()[is_held][bags.values[is_held].argsort()], running_total(counts)
+
+    def in_reach(probe: int, is_due: np.ndarray) -> Iterable[tuple[int, int]]:
+        own, spare = bags[probe], method.allowed_edits(lengths[probe])
+        # The rarest words have few holders, and already rule out texts that share only a passage.
+        rarest = own[counts[own].argsort()[: 2 * spare + 1]]
+        held = np.bincount(holders[ranges(starts[rarest], counts[rarest])], minlength=len(texts))
+        targets = np.flatnonzero(is_due & (len(rarest) - held <= spare))
+        if not len(targets):
+            return ()
+        others, longer = bags.take(targets), np.maximum(lengths[targets], lengths[probe])
+        limits = method.allowed_edits(longer)
+        is_close = longer - others.sums(np.isin(others.values, own, kind="table")) <= limits
+        return zip(targets[is_close], limits[is_close])
+
+    return in_reach
+
+
 def _named_classes(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     clustered = materialize(
         texts.select("node", "digest", "doc_id", "copies")

@@ -56,6 +56,16 @@ def test_no_link_within_a_bucket_is_lost_when_its_hub_resembles_nobody(spark, mo
     assert found == classes_by_brute_force(texts, lambda one, other: bucket[one] == bucket[other])
 
 
+def test_copies_with_scattered_edits_are_linked_among_texts_that_share_a_passage(spark):
+    letters = [f"{prose(4, 70)} {prose(seed, 30)}".split() for seed in range(100, 700)]
+    copies = [
+        [f"new{n}x{at}" if at >= 70 and at % 3 == 0 else word for at, word in enumerate(own)]
+        for n, own in enumerate(letters)
+    ]
+    docs = documents(spark, [" ".join(own) for own in (*letters, *copies)])
+    assert in_order(near_duplicate_classes(docs), "doc_id", "class_id") == [*range(600)] * 2
+
+
 def test_the_threshold_is_inclusive_and_order_matters(spark):
     first, second, third = (prose(seed, 100).split() for seed in range(3))
     pairs = [
