@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
-from schoolsignal.llm.alignment import GAP, MATCH, local_alignment
-from schoolsignal.llm.arrays import Ragged, union_of_spans
+from schoolsignal.llm.alignment import GAP, MATCH, MISMATCH, local_alignment
+from schoolsignal.llm.arrays import Ragged, running_total, scramble, union_of_spans
 from schoolsignal.llm.batches import (
     DOCUMENT_KEY,
     Columns,
@@ -30,7 +30,7 @@ from schoolsignal.llm.batches import (
     unpacked,
     whole_text,
 )
-from schoolsignal.llm.words import Words, is_alphanumeric, ngrams
+from schoolsignal.llm.words import Words, is_alphanumeric
 from schoolsignal.sources.scratch import materialize
 
 # The filter that every task gets has four words for an n-gram, but never more than 32 MiB. Every
@@ -50,7 +50,8 @@ class LeakSearch:
     """What counts as a leak.
 
     Attributes:
-        seed_words: The length of a seed. An item with fewer words is no evidence and never found.
+        seed_words: The words in a seed, among which one other word may be skipped. An item with
+            fewer words is no evidence and never found, nor is a copy whose edits spoil every seed.
         min_score: The share of a perfect alignment's score that a passage must reach. One half
             is half of the item word for word, or all of it with a third of its words replaced.
         rare_share: An n-gram is also rare with up to this many occurrences per document.
@@ -193,9 +194,15 @@ def _documents_with(seeds: DataFrame, docs: DataFrame, seed_words: int) -> DataF
 
 
 def _best_passage(search: LeakSearch) -> Column:
+    size = search.seed_words
+
     def align(words: np.ndarray, item: np.ndarray, seeds: np.ndarray) -> tuple[float, int, int]:
-        grams = ngrams(Ragged.of_lengths(words.view(np.uint64), [len(words)]), search.seed_words)
-        places = np.flatnonzero(np.isin(grams.values.view(np.int64), seeds))
+        # No passage scores more than if every word of it that the item holds were a match.
+        gains = running_total(np.where(np.isin(words, item), MATCH, -min(MISMATCH, GAP)))
+        if (gains - np.minimum.accumulate(gains)).max() / (MATCH * len(item)) < search.min_score:
+            return 0.0, 0, 0
+        grams = _skip_grams(Ragged.of_lengths(words.view(np.uint64), [len(words)]), size)
+        places = np.flatnonzero(np.isin(grams.values.view(np.int64), seeds)) // size
         # An alignment that spans more words than this loses more in gaps than it can gain.
         reach = len(item) * (1 + MATCH // GAP)
         passages = zip(*union_of_spans(np.maximum(places - reach, 0), places + reach))
@@ -214,10 +221,28 @@ def _best_passage(search: LeakSearch) -> Column:
 def _words_and_grams(texts: Sequence[str], n: int) -> tuple[Ragged, Ragged]:
     """Hashes as signed numbers, which are all that Spark has."""
     words = Words(texts, is_alphanumeric, fold_case=True).hashes
-    grams = ngrams(words, n)
+    grams = _skip_grams(words, n)
     return tuple(Ragged(rows.values.view(np.int64), rows.offsets) for rows in (words, grams))
 
 
+def _skip_grams(words: Ragged, n: int) -> Ragged:
+    """For each place in turn ``n`` hashes: of ``n`` words, and of ``n + 1`` less each inner one.
+
+    A hash does not tell which word was skipped, so it spans a replaced, added or missing word.
+    The last place of a row has only the first of them.
+    """
+    total, padded = len(words.values), np.pad(words.values, (0, n))
+    weights = scramble(np.arange(1, n + 1, dtype=np.uint64)) | 1
+    steps, hashes = np.diff(padded), np.empty((total, n), np.uint64)
+    hashes[:, 0] = running = sum(padded[at : at + total] * weights[at] for at in range(n))
+    for at in range(n - 1, 0, -1):
+        running += steps[at : at + total] * weights[at]
+        hashes[:, at] = running
+    counts = np.maximum(n * (words.lengths() - n) + 1, 0)
+    rows = (hashes[start:].ravel()[:count] for start, count in zip(words.offsets, counts))
+    return Ragged.of_lengths(np.concatenate([padded[:0], *rows]), counts)
+
+
 def _bloom_filter(grams: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A test that every ``gram`` passes and little else. What passes wrongly finds no partner."""
     size = min(FILTER_WORDS_PER_GRAM << grams.count().bit_length(), MAX_FILTER_WORDS)

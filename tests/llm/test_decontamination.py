@@ -51,6 +51,20 @@ def test_leaks_equal_aligning_every_document_with_every_item(spark):
     assert values(leaks, "doc_id", "item_id", "score") == [row for row in scores if row[2] >= 0.5]
 
 
+def test_copies_without_four_intact_words_in_a_row_are_found(spark):
+    item = words(0, 40)
+    edits = [(4, "other"), (3, "other"), (4, ""), (3, "{} extra")]
+    copies = [
+        " ".join(new.format(word) if at % step == 0 else word for at, word in enumerate(item, 1))
+        for step, new in edits
+    ]
+    docs = documents(spark, [f"{'before ' * 500}{copy} after" for copy in copies])
+    leaks = find_leaks(docs, benchmark(spark, [(9, " ".join(item))]))
+    assert values(leaks, "doc_id", "score", "first_word") == [
+        (doc, smith_waterman(item, copy.split()) / 80, 500) for doc, copy in enumerate(copies)
+    ]
+
+
 def test_a_widely_leaked_item_is_found_but_a_shared_template_is_no_leak(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ALWAYS_RARE", 3)
     template = " ".join(words(50, 30))
