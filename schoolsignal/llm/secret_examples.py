@@ -22,6 +22,7 @@ FINDING_FIELDS = "before string, value string, after string, is_secret boolean"
 HEX = string.digits + "abcdef"
 BASE62 = string.ascii_letters + string.digits
 BASE64 = BASE62 + "+/"
+VOWELS, CONSONANTS = "aeiouy", "bcdfghjklmnprstvwz"
 # Publicly documented beginnings of access tokens.
 TOKEN_PREFIXES = "ghp_ gho_ glpat- xoxb- sk- sk_live_ hf_ npm_ AIza eyJ".split()
 # How secrets are introduced, and how harmless identifiers and digests are.
@@ -74,6 +75,7 @@ def _secret(draw: random.Random) -> tuple[str, str, str]:
     token = draw.choice(TOKEN_PREFIXES) + _letters(draw, BASE62, 24, 64)
     password = draw.choice(["", draw.choice(WORDS).title()])
     password += _letters(draw, BASE62 + "!#%*", 8, 16)
+    password = draw.choice([password, _plain(draw)])
     return draw.choice(
         [
             (draw.choice([named, ""]), token, ""),
@@ -104,6 +106,7 @@ def _look_alike(draw: random.Random) -> tuple[str, str, str]:
         [
             (named, _opaque(draw), ""),
             (named, _opaque(draw), ""),
+            (named, _plain(draw), ""),
             (draw.choice([named, "", ""]), readable, ""),
             (draw.choice([named, "", ""]), readable, ""),
             (_lead(draw, SECRET_NAMES, SECRET_LEADS), draw.choice([placeholder, masked]), ""),
@@ -121,5 +124,13 @@ def _opaque(draw: random.Random) -> str:
     return _letters(draw, draw.choice([HEX, HEX.upper(), BASE62, BASE64]), 16, 64)
 
 
+def _plain(draw: random.Random) -> str:
+    """A number, or a word that can be spoken, in one case or capitalised."""
+    syllables = range(draw.choice([2, 3, 4, draw.randint(5, 10)]))
+    word = "".join(_letters(draw, CONSONANTS, 1, 2) + draw.choice(VOWELS) for _ in syllables)
+    number = _letters(draw, string.digits, 4, 16)
+    return draw.choice([word, word, word.title(), word.upper(), number])
+
+
 def _letters(draw: random.Random, alphabet: str, least: int, most: int) -> str:
     return "".join(draw.choices(alphabet, k=draw.randint(least, most)))

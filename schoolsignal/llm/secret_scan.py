@@ -44,9 +44,10 @@ BASE_RULES = (
     Rule("access", r"(AKIA[A-Z0-9]+)", 16),
     Rule("hex", r"([0-9a-f]{32,})", 32),
 )
+LONG_TOKEN = Rule(LEARNED, r"([A-Za-z0-9+/_-]{16,}=*)", 16)
 # Any long token, a value under a name that hints at a credential, and the password in a URL.
 CANDIDATE_RULES = (
-    Rule(LEARNED, r"([A-Za-z0-9+/_-]{16,}=*)", 16),
+    LONG_TOKEN,
     Rule(
         LEARNED,
         r"""(?i)(pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|credential)["']? *[:=] *["']?"""
@@ -56,7 +57,7 @@ CANDIDATE_RULES = (
     Rule(LEARNED, r"://[^\s/:@]+:([^\s/@]+)@", 4),
 )
 BASE_KINDS = tuple(rule.kind for rule in BASE_RULES)
-# A plain word or number is no candidate, however long.
+# Length alone does not make a plain word or number a candidate.
 PLAIN = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 
@@ -160,13 +161,14 @@ def _scan(texts: list[str], model: SecretModel) -> list[list[Finding]]:
 def _spans(texts: list[str]) -> Iterator[tuple[int, str, int, int]]:
     """The text, kind, start and end of every value that a rule accepts or proposes."""
     column = pa.array(texts, pa.string())
-    for kind, pattern, min_length in (*BASE_RULES, *CANDIDATE_RULES):
+    for rule in (*BASE_RULES, *CANDIDATE_RULES):
+        kind, pattern, min_length = rule
         matches = re.compile(pattern, re.ASCII).finditer
         # Arrow's automaton tells far faster than Python which texts have any match.
         for number in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
             for match in matches(texts[number]):
                 value = match[match.lastindex]
-                if len(value) >= min_length and not (kind == LEARNED and PLAIN.fullmatch(value)):
+                if len(value) >= min_length and not (rule is LONG_TOKEN and PLAIN.fullmatch(value)):
                     yield number, kind, *match.span(match.lastindex)
 
 

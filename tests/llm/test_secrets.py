@@ -61,6 +61,18 @@ def test_the_context_decides_about_the_same_string(spark, model):
     ]
 
 
+def test_plain_words_and_numbers_are_secrets_in_the_place_of_a_password(spark, model):
+    # These passwords are made up for the test.
+    cases = {
+        "postgres://admin:sunshine@db": "postgres://admin:[SECRET]@db",
+        "pwd=84731920": "pwd=[SECRET]",
+        "passphrase: correcthorsebatterystaple": "passphrase: [SECRET]",
+    }
+    harmless = ["see internationalisation or 4000123412341234", "with sort_key=timestamp set"]
+    redacted = redact_secrets(documents(spark, [*cases, *harmless]), model)
+    assert in_order(redacted, "doc_id", "text") == [*cases.values(), *harmless]
+
+
 def test_recall_and_calibration_hold_on_new_findings(spark, model):
     rows = bootstrap_findings(corpus(spark, 1000), per_text=8).collect()
     is_secret = np.array([row.is_secret for row in rows])
