@@ -25,7 +25,7 @@ from schoolsignal.llm.near_duplicates import near_duplicate_classes
 from schoolsignal.llm.quality import fit_log_ratios, judge_quality
 from schoolsignal.llm.repeats import remove_repeats
 from schoolsignal.llm.secret_examples import bootstrap_findings
-from schoolsignal.llm.secret_scan import BASE_KINDS, find_secrets, train_secret_model
+from schoolsignal.llm.secret_scan import BASE_KINDS, LEARNED, find_secrets, train_secret_model
 from schoolsignal.llm.token_counts import count_tokens
 from schoolsignal.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from schoolsignal.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
@@ -41,15 +41,25 @@ URL_RULES = (
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its findings by fixed rule, and all its spans as ``kind:start:end``."""
+    """Per document, its findings by fixed rule, and all its spans as ``kind:start:end``.
+
+    A fixed rule's span is its whole match, which for an assignment includes the name.
+    """
     docs = read_documents(spark, data_dir)
     found = find_secrets(docs, train_secret_model(bootstrap_findings(docs)))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def whole_match(span: Column) -> Column:
+        rank = F.array_position(F.lit([*BASE_KINDS, LEARNED]), span["kind"])
+        order = {"start": span["match_start"], "rank": rank, "longest_first": -span["end"]}
+        fields = order | {"kind": span["kind"], "end": span["end"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
     def listed(spans: Column) -> Column:
-        labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        matches = F.sort_array(F.transform(spans, whole_match))
+        labels = F.transform(matches, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(labels, ",")
 
     return found.select(

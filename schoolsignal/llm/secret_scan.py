@@ -66,6 +66,7 @@ class Finding(NamedTuple):
     start: int
     end: int
     probability: float
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -130,8 +131,12 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     A span is the value itself, in code points and with an exclusive end. The list is ordered by
     start, then by kind as in ``BASE_RULES`` with ``learned`` last. A learned span is left out
     where a base span covers it. A null or empty text has an empty list. Nothing is shuffled.
+
+    ``match_start`` is where a fixed rule's whole match begins, so for ``assign`` at the name in
+    front of the value. For a learned finding it equals ``start``.
     """
-    fields = "secrets array<struct<kind string, start int, end int, probability double>>"
+    finding = "kind string, start int, end int, probability double, match_start int"
+    fields = f"secrets array<struct<{finding}>>"
     return with_fields(docs, per_text(lambda texts: {"secrets": _scan(texts, model)}, fields))
 
 
@@ -148,18 +153,19 @@ def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = REDACTED)
 def _scan(texts: list[str], model: SecretModel) -> list[list[Finding]]:
     kinds = (*BASE_KINDS, LEARNED)
     spans = sorted(set(_spans(texts)), key=lambda s: (s[0], s[2], kinds.index(s[1]), -s[3]))
-    candidates = [_in_context(texts[number], start, end) for number, _, start, end in spans]
+    candidates = [_in_context(texts[number], start, end) for number, _, start, end, _ in spans]
     findings: list[list[Finding]] = [[] for _ in texts]
     covered = [0] * len(texts)
-    for (number, kind, start, end), probability in zip(spans, model.probabilities(candidates)):
+    for span, probability in zip(spans, model.probabilities(candidates)):
+        number, kind, start, end, match_start = span
         if kind != LEARNED or (probability >= model.threshold and end > covered[number]):
-            findings[number].append(Finding(kind, start, end, probability))
+            findings[number].append(Finding(kind, start, end, probability, match_start))
             covered[number] = max(covered[number], end)
     return findings
 
 
-def _spans(texts: list[str]) -> Iterator[tuple[int, str, int, int]]:
-    """The text, kind, start and end of every value that a rule accepts or proposes."""
+def _spans(texts: list[str]) -> Iterator[tuple[int, str, int, int, int]]:
+    """The text, kind, start, end and match start of every value that a rule accepts or proposes."""
     column = pa.array(texts, pa.string())
     for rule in (*BASE_RULES, *CANDIDATE_RULES):
         kind, pattern, min_length = rule
@@ -169,7 +175,8 @@ def _spans(texts: list[str]) -> Iterator[tuple[int, str, int, int]]:
             for match in matches(texts[number]):
                 value = match[match.lastindex]
                 if len(value) >= min_length and not (rule is LONG_TOKEN and PLAIN.fullmatch(value)):
-                    yield number, kind, *match.span(match.lastindex)
+                    start, end = match.span(match.lastindex)
+                    yield number, kind, start, end, start if kind == LEARNED else match.start()
 
 
 def _in_context(text: str, start: int, end: int) -> Candidate:

@@ -91,6 +91,23 @@ def test_secret_findings(spark, folder):
         assert row["n_assign"] == text.lower().count('token = "')
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        '😀 Token = "abcdefgh"': "assign:2:19",
+        f"secret={'0f' * 16}": "assign:0:39,hex:7:39",
+        f"{'0' * 31}apikey:AKIA{'0' * 12}": "hex:0:32,assign:31:54,access:38:54",
+        "password=1234567": "",
+        None: "",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(queries.secret_findings(spark, tmp_path))
+    for row, expected in zip(rows, cases.values(), strict=True):
+        base = [span for span in row["spans"].split(",") if not span.startswith("learned")]
+        assert (",".join(base), row["base_sha256"]) == (expected, sha256(expected.encode()))
+
+
 def test_toxicity_is_found_in_held_out_documents(spark, data_root):
     scores = queries.toxicity_scores(spark, data_root / "sf0.1").where("held_out")
     labels = read_table(spark, data_root / "sf0.1", "labels")
