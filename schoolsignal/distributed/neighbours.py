@@ -1,26 +1,32 @@
 """Counting the places around each place and finding the nearest, without pairing all of them.
 
-The places sought form a tree of boxes, which every position descends one level per round. A box
-that is too far away is dropped, one that lies wholly within a radius is counted as a whole, and
-only the rest are split. The result is exact, and a crowded spot costs a few rows, not its square.
+Space is split until each part, a tile, holds few enough positions for one task. On the way only
+the boxes around the parts are paired, and those too far apart are dropped. A position then visits
+the few tiles whose box leaves its answer open, and is measured against their points. The result is
+exact, and most positions travel to their own tile alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import reduce
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from schoolsignal.distributed.distances import two_nearest, weight_within
 from schoolsignal.distributed.joins import enrich
 from schoolsignal.distributed.proximity import AXES, EARTH_RADIUS_METRES, chord, point_in_space
 from schoolsignal.functions.columns import all_of
 from schoolsignal.sources.scratch import materialize, materialize_last
 
 POSITION = ("latitude", "longitude")
-# A box is cut into this many slots along its longest side, or into its points if it has so few.
-SLOTS, FEW_POINTS = 8, 32
+SPOT = ("scope", *POSITION, "wanted")
+# A part with more points than a tile may hold is cut into this many slots along its longest side.
+TILE_POINTS, SLOTS = 2**15, 4
 
 
 def count_within(places: DataFrame, metres: Mapping[str, float]) -> DataFrame:
@@ -28,16 +34,23 @@ def count_within(places: DataFrame, metres: Mapping[str, float]) -> DataFrame:
     reaches = {name: chord(radius) for name, radius in metres.items()}
     is_settled = all_of((_nearest() <= own) == (_farthest() <= own) for own in reaches.values())
 
+    def in_reach(pairs: DataFrame) -> DataFrame:
+        return pairs.where(_nearest() <= max(reaches.values()))
+
+    def measure(seekers: pa.StructArray, tile: pa.StructArray) -> list[np.ndarray]:
+        sides = _coordinates(seekers), _coordinates(tile), tile.field("places").to_numpy()
+        return [weight_within(*sides, reach) for reach in reaches.values()]
+
     def count() -> DataFrame:
-        spots = _spots(places.withColumn("scope", F.lit(0)))
-        boxes = _descend(
-            spots, spots, lambda pairs: pairs.where(_nearest() <= max(reaches.values())), is_settled
-        )
-        return boxes.groupBy(*POSITION).agg(
-            *(
-                (F.sum(F.when(_farthest() <= reach, F.col("box.places"))) - 1).alias(name)
-                for name, reach in reaches.items()
-            )
+        spots, pairs = _tiles(_spots(places, F.lit(0), F.lit(True)), in_reach)
+        near = in_reach(_with_boxes(spots.select(*POSITION, *AXES, "part"), pairs))
+        whole = (F.when(_farthest() <= reach, F.col("box.places")) for reach in reaches.values())
+        fields = ", ".join(f"`{name}` bigint" for name in reaches)
+        return (
+            _visit(near.where(~is_settled), spots, measure, fields)
+            .union(near.where(is_settled).select(*POSITION, *whole))
+            .groupBy(*POSITION)
+            .agg(*((F.sum(name) - 1).alias(name) for name in reaches))
         )
 
     return materialize_last(places.sparkSession, count)
@@ -49,81 +62,144 @@ def nearest_other(places: DataFrame, scope: str, wanted: str) -> DataFrame:
     There is a row for each ``scope``, ``POSITION`` and value of the boolean column ``wanted`` that
     has such a place in its scope.
     """
-    keys = (scope, *POSITION, wanted)
+    of_part, is_home = Window.partitionBy("own.part"), F.col("own.part") == F.col("box.part")
 
     def closest(pairs: DataFrame) -> DataFrame:
-        is_itself = F.col(wanted) & (F.col("box.places") == 1) & (_farthest() == 0)
-        return (
-            pairs.where(~is_itself)
-            .withColumn("at_most", F.min(_farthest()).over(Window.partitionBy(*keys)))
-            .where(_nearest() <= F.col("at_most"))
-            .drop("at_most")
-        )
+        # The only wanted place of a part may be the seeker itself, so it proves no distance.
+        proven = F.when(~is_home | (F.col("box.places") > 1), _farthest()).otherwise(math.inf)
+        bounded = pairs.withColumn("at_most", F.min(proven).over(of_part))
+        return bounded.where(_nearest() <= F.col("at_most")).drop("at_most")
+
+    def measure(seekers: pa.StructArray, tile: pa.StructArray) -> list[np.ndarray]:
+        points = _coordinates(tile).repeat(tile.field("places").to_numpy().clip(max=2), axis=1)
+        first, second = two_nearest(_coordinates(seekers), points)
+        return [np.where(np.asarray(seekers.field("is_among")), second, first)]
 
     def search() -> DataFrame:
-        spots = _spots(places.withColumn("scope", F.col(scope)), scope, wanted)
-        boxes = _descend(spots, spots.where(wanted), closest, _nearest() == _farthest())
-        half_angle = F.asin(F.least(F.min(_nearest()) / (2 * EARTH_RADIUS_METRES), F.lit(1.0)))
-        return boxes.groupBy(*keys).agg((2 * EARTH_RADIUS_METRES * half_angle).alias("metres"))
+        spots, pairs = _tiles(_spots(places, F.col(scope), F.col(wanted)), closest)
+
+        def visit(seekers: DataFrame, *keep: str) -> DataFrame:
+            marked = seekers.withColumn("is_among", F.col("wanted").eqNullSafe(True) & is_home)
+            return _visit(marked, spots, measure, "distance double", (*SPOT, *keep))
+
+        # What a seeker finds in the most promising tile rules out nearly all the others.
+        rank = F.row_number().over(of_part.orderBy(~is_home, _farthest(), "box.part"))
+        ranked = pairs.withColumn("rank", rank)
+        first = materialize(visit(_with_boxes(spots, ranked.where("rank = 1")), *AXES, "part"))
+        further = _with_boxes(first, ranked.where("rank > 1")).where(_nearest() < F.col("distance"))
+        half_angle = F.asin(F.least(F.min("distance") / (2 * EARTH_RADIUS_METRES), F.lit(1.0)))
+        return (
+            visit(further)
+            .unionByName(first.select(*SPOT, "distance"))
+            .where(F.col("distance") < math.inf)
+            .groupBy(*SPOT)
+            .agg(2 * EARTH_RADIUS_METRES * half_angle)
+            .toDF(scope, *POSITION, wanted, "metres")
+        )
 
     return materialize_last(places.sparkSession, search)
 
 
-def _spots(places: DataFrame, *also_by: str) -> DataFrame:
-    """Each position once, with its number of ``places``, in the one ``part`` that its scope is."""
-    counted = places.groupBy("scope", *POSITION, *also_by).agg(F.count("*").alias("places"))
+def _spots(places: DataFrame, scope: Column, wanted: Column) -> DataFrame:
+    """Each ``SPOT`` once, with its number of ``places``, in the one ``part`` that its scope is."""
+    counted = places.groupBy(scope.alias("scope"), *POSITION, wanted.alias("wanted")).agg(
+        F.count("*").alias("places")
+    )
     return materialize(counted.withColumns({**point_in_space(), "part": F.xxhash64("scope")}))
 
 
-def _descend(
+def _tiles(
+    spots: DataFrame, narrow: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The spots with their tile as ``part``, and the pairs of tiles that ``narrow`` keeps.
+
+    A pair is the box around all spots of one tile, ``own``, and the ``box`` around the wanted
+    spots of the other.
+    """
+    spots = spots.withColumn("parent", F.col("part"))
+    parents = spots.selectExpr("part AS own_parent", "parent").distinct()
+    boxes = _box(F.lit(True)).alias("own"), _box(F.col("wanted")).alias("box")
+    is_crowded = (F.col("own.points") > TILE_POINTS) & (_longest_side() > 0)
+    while True:
+        parts = materialize(spots.groupBy("parent", "part").agg(*boxes))
+        pairs = parents.join(parts.selectExpr("parent AS own_parent", "own"), "own_parent")
+        pairs = pairs.join(parts.where("box.points > 0").select("parent", "box"), "parent")
+        pairs = materialize(narrow(pairs.select("own", "box")))
+        crowded = parts.where(is_crowded).select("part", "own")
+        if crowded.isEmpty():
+            return materialize(spots.drop("parent")), pairs
+        pieces = {"parent": F.col("part"), "part": _piece()}
+        spots = enrich(spots, materialize(crowded), "part").withColumns(pieces).drop("own")
+        parents = pairs.selectExpr("own.part AS own_parent", "box.part AS parent")
+
+
+def _with_boxes(seekers: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each seeker, as a box of its ``own``, with every ``box`` that its tile is paired with."""
+    bounds = (F.col(axis).alias(f"{axis}_{end}") for axis in AXES for end in ("min", "max"))
+    paired = enrich(seekers, pairs.select("own.part", "box"), "part", "inner")
+    return paired.withColumn("own", F.struct("part", *bounds))
+
+
+def _visit(
     seekers: DataFrame,
-    sought: DataFrame,
-    narrow: Callable[[DataFrame], DataFrame],
-    is_settled: Column,
+    spots: DataFrame,
+    measure: Callable[[pa.StructArray, pa.StructArray], list[np.ndarray]],
+    fields: str,
+    keep: tuple[str, ...] = POSITION,
 ) -> DataFrame:
-    """Each seeker with every ``box`` of its scope that ``narrow`` keeps, split until settled."""
-    pairs, settled = enrich(seekers, sought.groupBy("part").agg(_box()), "part", "inner"), []
-    while True:
-        pairs = materialize(narrow(pairs).withColumn("part", F.col("box.part")))
-        settled.append(pairs.where(is_settled))
-        pairs = pairs.where(~is_settled)
-        if pairs.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        sought = enrich(sought, pairs.select("part", "box").distinct(), "part", "inner")
-        parent = F.col("part").alias("parent")
-        sought = materialize(sought.select(*AXES, "places", parent, _piece()))
-        pieces = sought.groupBy("parent", "part").agg(_box()).selectExpr("parent AS part", "box")
-        pairs = enrich(pairs.drop("box"), pieces, "part", "inner")
+    """Beside ``keep``, the ``fields`` that ``measure`` finds for a seeker in the tile of its box.
 
+    Seekers come one tile at a time, so a call has two tiles to hold however many visit one.
+    """
+    sent = F.struct(*seekers.drop("own", "box").columns)
+    points = F.collect_list(F.struct(*AXES, "places")).alias("points")
+    tiles = spots.where("wanted").groupBy(F.col("part").alias("tile")).agg(points)
+    visits = seekers.groupBy("part", F.col("box.part").alias("tile")).agg(
+        F.collect_list(sent).alias("seekers")
+    )
+    result = StructType([*seekers.select(*keep).schema, *StructType.fromDDL(fields)])
 
-def _box() -> Column:
-    bounds = [f(axis).alias(f"{axis}_{f.__name__}") for axis in AXES for f in (F.min, F.max)]
-    sizes = F.count("*").alias("points"), F.sum("places").alias("places")
-    return F.struct("part", *sizes, *bounds).alias("box")
+    def measure_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, tile in zip(*batch.columns):
+                found = measure(own.values, tile.values)
+                yield pa.record_batch([*map(own.values.field, keep), *found], result.names)
 
+    met = enrich(visits, tiles, "tile", "inner")
+    return met.select("seekers", "points").mapInArrow(measure_all, result)
 
-def _piece() -> Column:
-    """The name of the part that a point falls into when its box is split."""
-    side = F.greatest(*(F.col(f"box.{axis}_max") - F.col(f"box.{axis}_min") for axis in AXES))
-    slots = (F.floor(SLOTS * F.try_divide(_above_min(axis), side)) for axis in AXES)
-    alone = F.when(F.col("box.points") <= FEW_POINTS, F.xxhash64("part", *AXES))
-    return alone.otherwise(F.xxhash64("part", *slots)).alias("part")
 
+def _coordinates(points: pa.StructArray) -> np.ndarray:
+    return np.stack([points.field(axis).to_numpy() for axis in AXES])
 
-def _nearest() -> Column:
-    """The straight distance from a seeker to the nearest point of its box."""
-    gaps = (F.greatest(-_above_min(axis), -_below_max(axis), F.lit(0.0)) for axis in AXES)
-    return F.sqrt(sum(gap * gap for gap in gaps))
 
+def _box(counts: Column) -> Column:
+    """The size and bounds of those spots of a part for which ``counts`` holds."""
+    bounds = (
+        end(F.when(counts, F.col(axis))).alias(f"{axis}_{end.__name__}")
+        for axis in AXES
+        for end in (F.min, F.max)
+    )
+    places = F.sum(F.when(counts, F.col("places")))
+    return F.struct("part", F.count_if(counts).alias("points"), places.alias("places"), *bounds)
 
-def _farthest() -> Column:
-    spans = (F.greatest(_above_min(axis), _below_max(axis)) for axis in AXES)
-    return F.sqrt(sum(span * span for span in spans))
 
+def _piece() -> Column:
+    """The name of the part that a point falls into. Without an ``own`` box, a part stays whole."""
+    shares = (F.try_divide(F.col(x) - F.col(f"own.{x}_min"), _longest_side()) for x in AXES)
+    return F.xxhash64("part", *(F.floor(SLOTS * share) for share in shares))
 
-def _above_min(axis: str) -> Column:
-    return F.col(axis) - F.col(f"box.{axis}_min")
 
+def _longest_side() -> Column:
+    return F.greatest(*(F.expr(f"own.{x}_max - own.{x}_min") for x in AXES))
 
-def _below_max(axis: str) -> Column:
-    return F.col(f"box.{axis}_max") - F.col(axis)
+
+def _nearest() -> Column:
+    """The shortest straight distance between ``own`` and ``box``."""
+    gaps = (f"greatest(box.{x}_min - own.{x}_max, own.{x}_min - box.{x}_max, 0)" for x in AXES)
+    return F.sqrt(sum(gap * gap for gap in map(F.expr, gaps)))
+
+
+def _farthest() -> Column:
+    spans = (f"greatest(own.{x}_max - box.{x}_min, box.{x}_max - own.{x}_min)" for x in AXES)
+    return F.sqrt(sum(span * span for span in map(F.expr, spans)))

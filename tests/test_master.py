@@ -4,10 +4,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from schoolsignal.distributed import neighbours
 from schoolsignal.operators import master
 from schoolsignal.plans.consolidation import consolidate_masters
 from schoolsignal.plans.refresh import stored_table
 from schoolsignal.queries import schools
+from schoolsignal.sources.scratch import materialize
 from tests.helpers import arrow_table, frame, in_order, utc, values, write_inputs
 from tests.samples import WORLD, numbered, speed_test, world
 
@@ -56,6 +58,33 @@ def test_neighbours_in_crowds_of_any_density_equal_brute_force(spark):
     assert found[:, 3] == pytest.approx(nearest, abs=1e-9)
 
 
+def test_neighbours_across_many_tiles_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_POINTS", 200)
+    test_neighbours_in_crowds_of_any_density_equal_brute_force(spark)
+
+
+def test_a_connected_school_alone_in_its_tile_finds_the_next(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_POINTS", 1)
+    places = [("A", 0.0, 10.0, "yes"), ("A", 0.0, 14.0, "no"), ("A", 0.0, 20.0, "yes")]
+    found = proximity(spark, [*places, places[-1], ("B", 0.0, 30.0, "yes")])
+    expected = [pytest.approx(6371 * np.radians(degrees)) for degrees in (10, 4, 0, 0)]
+    assert [row[-1] for row in found] == [*expected, None]
+
+
+def test_no_step_of_the_search_stores_more_rows_than_there_are_schools(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(neighbours, "materialize", counted)
+    town = 10 + 0.1 * np.random.default_rng(0).random((1000, 2))
+    proximity(spark, [("A", *position, "yes") for position in town])
+    assert max(sizes) == len(town)
+
+
 def test_any_measurement_makes_a_school_real_time(spark, tmp_path):
     reported = {"ke": (" YES ", "no"), "mn": ("No", "Yes"), "np": (None, "no"), "fj": ("no", None)}
     of_server = {"test_source": "MLab", "school_id_govt": "007", "client_info": '{"Country":"KE"}'}
