@@ -1,6 +1,7 @@
 """Choosing a plan by whether the input has a hot group."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from schoolsignal.distributed import sizes
 from schoolsignal.distributed.skew import hot_groups, is_known_even
 from schoolsignal.operators.outages import outage_episodes
-from tests.helpers import plan_of, values
+from schoolsignal.operators.uptime import ping_daily_uptime
+from schoolsignal.sources.scratch import materialize
+from tests.helpers import frame, plan_of, values
 
 ROWS = 1_200_000
 
@@ -40,3 +43,36 @@ def test_copies_get_a_shuffle_of_their_own_only_if_many(spark, monkeypatch, with
     monkeypatch.setattr(sizes, "BYTES_PER_CORE", 0)
     plan = plan_of(outage_episodes(checks(spark, with_copies)))
     assert len(re.findall(r"\) Exchange\n", plan)) == shuffles
+
+
+def fixed_partitions(rows):
+    """The partitions of each shuffle that Spark will not merge again."""
+    return [int(number) for number in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(rows))]
+
+
+def many_checks(spark, rows):
+    """The pings of ten schools, which are the first hundred of a source with so many ``rows``."""
+    number = F.col("id")
+    return spark.range(rows, numPartitions=1).limit(100).select(
+        (number % 10).cast("string").alias("school_uid"),
+        F.lit("device").alias("browser_id"),
+        number.cast("string").alias("app_local_uuid"),
+        F.timestamp_seconds(number).alias("checked_at"),
+        (number >= 50).alias("is_connected"),
+        F.lit(1.0).alias("latency"),
+    )
+
+
+def test_a_source_of_unknown_size_is_left_to_spark(spark):
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id long")
+    assert fixed_partitions(sizes.partition_by_size(rows, "id")) == []
+
+
+def test_daily_uptime_takes_more_tasks_for_more_input(spark):
+    zones = frame(spark, "school_uid string, country string, zone_name string", [("0", "A", "UTC")])
+    days, more_days = (
+        ping_daily_uptime(many_checks(spark, rows), materialize(zones), date(1970, 1, 1))
+        for rows in (2**28, 2**30)
+    )
+    assert (fixed_partitions(days), fixed_partitions(more_days)) == ([257], [1025])
+    assert values(days, "distinct_checks", "uptime") == [(10, 0.5)]
