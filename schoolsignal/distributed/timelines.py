@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
+from schoolsignal.distributed.sizes import partition_by_size
 from schoolsignal.distributed.skew import is_known_even
 from schoolsignal.functions.columns import present
 from schoolsignal.functions.dates import micros, micros_between
@@ -75,8 +76,9 @@ def state_runs(
     first_piece = F.max(F.when(F.col("starts"), F.col("piece")))
     position = F.struct(F.min("slice").alias("slice"), first_piece.alias("piece"))
     breaks = _breaks_run(in_lane, state, "first_at", "last_at", max_gap)
+    lane = F.when(follows_a_piece & present("next_at"), F.col("slice"))
     return (
-        pieces.withColumn("lane", F.when(follows_a_piece & present("next_at"), F.col("slice")))
+        partition_by_size(pieces.withColumn("lane", lane), *keys, "lane")
         .withColumns(
             {
                 "starts": follows_a_piece | breaks,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolsignal.distributed.joins import enrich
+from schoolsignal.distributed.sizes import partition_by_size
 from schoolsignal.distributed.skew import is_known_even
 from schoolsignal.distributed.timelines import join_nearest, state_runs, with_slice
 from schoolsignal.functions.columns import present
@@ -30,11 +31,14 @@ FAILURE_CAUSES = {
 def outage_episodes(pings: DataFrame, max_gap: timedelta = MAX_CHECK_GAP) -> DataFrame:
     """Each device's runs of failed checks, with the time of recovery if it was observed."""
     usable = with_slice(pings.where(present(*DEVICE, "checked_at", "is_connected")), "checked_at")
-    if is_known_even(usable, [*DEVICE, "slice"]):
-        usable = usable.repartition(*DEVICE, "slice")
+    is_even = is_known_even(usable, [*DEVICE, "slice"])
+    if is_even:
+        usable = partition_by_size(usable, *DEVICE, "slice")
     checks = usable.groupBy(*DEVICE, "slice", "checked_at").agg(
         F.bool_or("is_connected").alias("connected")
     )
+    if not is_even:
+        checks = partition_by_size(checks, *DEVICE, "slice")
     runs = state_runs(checks, DEVICE, time="checked_at", state="connected", max_gap=max_gap)
     # A failed check this soon would have continued the run, so the next one is a recovery.
     followed_soon = seconds_between("last_at", "next_at") <= max_gap.total_seconds()

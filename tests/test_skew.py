@@ -76,3 +76,8 @@ def test_daily_uptime_takes_more_tasks_for_more_input(spark):
     )
     assert (fixed_partitions(days), fixed_partitions(more_days)) == ([257], [1025])
     assert values(days, "distinct_checks", "uptime") == [(10, 0.5)]
+
+
+def test_both_sorts_of_outages_take_more_tasks_for_more_input(spark):
+    assert fixed_partitions(outage_episodes(many_checks(spark, 2**28))) == [257, 257]
+    assert fixed_partitions(outage_episodes(many_checks(spark, 2**30))) == [1025, 1025]
