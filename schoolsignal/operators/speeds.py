@@ -10,7 +10,7 @@ from schoolsignal.distributed.percentiles import exact_percentiles
 from schoolsignal.functions.columns import is_true, present, where_computed
 from schoolsignal.functions.dates import week_start
 from schoolsignal.functions.numbers import hundredths
-from schoolsignal.functions.payloads import integer_at
+from schoolsignal.functions.payloads import integer_at, with_parsed
 from schoolsignal.operators.benchmarks import benchmark_or_default, speed_class
 from schoolsignal.operators.speed_tests import in_school_time
 from schoolsignal.operators.validity import valid_tests
@@ -93,10 +93,9 @@ def isp_scorecard(tests: DataFrame) -> DataFrame:
 
     Taking the median twice gives a school with thousands of tests the same weight as any other.
     """
+    valid = valid_tests(tests.where(present("iso3_code")), also=present("isp_asn"))
     taken = materialize(
-        valid_tests(tests.where(present("iso3_code")), also=present("isp_asn"))
-        .withColumn("snapshot", F.try_parse_json("s2c_final_snapshot"))
-        .select(
+        with_parsed(valid, "snapshot", "s2c_final_snapshot").select(
             *PROVIDER,
             "school_uid",
             "isp_name",

@@ -11,7 +11,9 @@ from schoolsignal.queries import estimates, predictions, speed_tests, uptime
 from schoolsignal.queries.catalog import all_queries
 from schoolsignal.queries.consistency import consistency_window_metrics
 from schoolsignal.queries.plain_sql import plain_sql
-from tests.helpers import assert_same_rows, plan_of, run_sql, without_broadcasts
+from schoolsignal.sources.scratch import materialize
+from tests.helpers import assert_same_rows, plan_of, run_sql, session_conf, without_broadcasts
+from tests.samples import SCHOOLS, school, speed_test, world
 
 # These are held against hand-worked cases and brute force instead.
 WITHOUT_SQL = ("master_realtime_status", "school_proximity", "dashboard_views")
@@ -101,6 +103,21 @@ def test_the_school_join_shuffles_no_raw_results(spark, rough_data, monkeypatch)
     assert not any("results" in columns or "final_snapshot" in columns for columns in shuffled)
 
 
+def test_schools_without_tests_cost_the_tests_no_shuffle(spark):
+    schools = [*SCHOOLS, *(school(number, f"idle-{number}") for number in range(100, 200))]
+    master = [{"school_uid": row["school_uid"], "admin1": "North"} for row in schools]
+    tests = [speed_test(id=1), speed_test(uid="unknown", id=2), speed_test(uid=None, id=3)]
+    data = world(spark, measurements=tests, schools=schools, school_master=master)
+    expected = data["measurement_data"].toArrow()
+    few = {"spark.sql.autoBroadcastJoinThreshold": "1", sizes.BROADCAST_LIMIT_SETTING: "1000"}
+    with session_conf(spark, few):
+        for name in ("app_measurements", "mlab_measurements", "measurement_data"):
+            rows = data[name]
+            assert "SortMergeJoin" not in plan_of(rows)
+            data.use(name, materialize(rows))
+    assert_same_rows(data["measurement_data"], expected)
+
+
 def test_the_start_date_reaches_the_ping_scan(spark, rough_data):
     plan = plan_of(uptime.ping_daily_uptime(spark, rough_data))
     assert "GreaterThanOrEqual(checked_at,2025-05-01" in plan
