@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolsignal.distributed.joins import enrich
+from schoolsignal.distributed.joins import enrich, named_rows
+from schoolsignal.functions.columns import is_true
 from schoolsignal.operators.speed_tests import (
     CONSOLIDATED_COLUMNS,
     MATCH_KEY,
@@ -84,15 +85,39 @@ def _upsert(
         if last_used.exists() and last_used.notes() == table.notes():
             keys = _changed_keys(last_used.read(), directory)
             stored = enrich(stored, keys, MATCH_KEY, "left_semi")
+        else:
+            keys = stored.select(*MATCH_KEY).distinct()
         dates |= _outdated_dates(stored, directory)
     if dates or not is_current:
         fresh = delivered.where(in_partitions("test_date", changed))
-        kept = table.read(dates).join(fresh, "measurement_id", "left_anti")
-        corrected = with_local_time(match_schools(kept, directory)).select(*STORED_COLUMNS)
+        kept = _without(table.read(dates), fresh)
+        corrected = kept if is_current else _rematched(kept, keys, directory)
         table.replace_partitions(dates, corrected.unionByName(fresh), notes)
     return dates
 
 
+def _without(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored tests that were not delivered again. Only the ids in both meet whole rows."""
+    again = named_rows(delivered.select("measurement_id"), stored, ["measurement_id"])
+    return enrich(stored, again, "measurement_id", "left_anti")
+
+
+def _rematched(stored: DataFrame, keys: DataFrame, directory: DataFrame) -> DataFrame:
+    """Match the tests of ``keys`` again, and leave the others as they are.
+
+    The entries of changed keys are usually few enough to broadcast, unlike the whole directory.
+    """
+    entry = F.col("entry")
+    entries = match_schools(keys, directory, salt_by=None).select(
+        *MATCH_KEY, F.struct(*FROM_REGISTRY).alias("entry")
+    )
+    values = {
+        name: F.when(entry.isNull(), F.col(name)).otherwise(entry[name]) for name in FROM_REGISTRY
+    }
+    matched = enrich(stored, materialize(entries), MATCH_KEY, salt_by="measurement_id")
+    return with_local_time(matched.withColumns(values)).select(*STORED_COLUMNS)
+
+
 def _fingerprint(columns: Sequence[str]) -> Column:
     # A hash skips nulls, so it is also told where they are.
     return F.xxhash64(*columns, *map(F.isnull, columns))
@@ -112,13 +137,18 @@ def _changed_dates(stored: DataFrame, delivered: DataFrame) -> set[str | None]:
     """The dates that gain a new or altered test, or lose one to another date.
 
     Tests are compared by a fingerprint, so that no whole row is shuffled. Ids rise with arrival,
-    so the range of the delivered ones lets the scan skip most stored files.
+    so the range of the delivered ones lets the scan skip most stored files. A test stored on a
+    date that the delivery lacks differs by that alone, so only its id is read.
     """
     version = F.struct("test_date", _fingerprint(STORED_COLUMNS).alias("fingerprint"))
-    old = stored.where(in_range_of(delivered, "measurement_id"))
+    date_only = F.struct("test_date", F.lit(None).cast("bigint").alias("fingerprint"))
+    in_range = stored.where(in_range_of(delivered, "measurement_id"))
+    same_dates = is_true(in_partitions("test_date", partition_values(delivered, "test_date")))
+    old = in_range.where(same_dates).select("measurement_id", version.alias("old"))
+    moved = in_range.where(~same_dates).select("measurement_id", date_only.alias("old"))
     versions = (
         delivered.select("measurement_id", version.alias("new"))
-        .join(old.select("measurement_id", version.alias("old")), "measurement_id", "left")
+        .join(old.unionByName(moved), "measurement_id", "left")
         .where(~F.col("new").eqNullSafe(F.col("old")))
         .select(F.inline(F.array_compact(F.array("new", "old"))))
     )

@@ -1,15 +1,17 @@
 """Updates must leave the same rows as a rebuild, and touch no more than they have to."""
 
+import re
 from datetime import date
 
 import pytest
 
+from schoolsignal.distributed.sizes import BROADCAST_LIMIT_SETTING
 from schoolsignal.operators.speed_tests import CONSOLIDATED_COLUMNS
 from schoolsignal.operators.uptime import ping_hourly
 from schoolsignal.plans import uptime_refresh, upsert
 from schoolsignal.settings import DEFAULTS
 from schoolsignal.sources.tables import Table
-from tests.helpers import assert_same_rows, in_order, values
+from tests.helpers import assert_same_rows, in_order, plan_of, session_conf, values
 from tests.samples import SCHOOLS, ping, school, speed_test, world
 
 
@@ -80,6 +82,28 @@ def test_the_history_is_searched_only_for_schools_that_changed(spark, tmp_path,
     assert values(table.read(), "country") == ["Kenya", "Nepal"]
 
 
+def test_stored_tests_are_corrected_without_a_shuffle_by_school(spark, tmp_path, monkeypatch):
+    table, plans, write = upsert.central_table(spark, tmp_path), [], Table.replace_partitions
+
+    def watched(self, dates, rows, notes):
+        plans.append(plan_of(rows))
+        write(self, dates, rows, notes)
+
+    def merge(tests, schools):
+        data = world(spark, measurements=tests, schools=schools)
+        inputs = data["measurements"], data["school_lookup"], data["school_master"]
+        upsert.merge_delivery(table, *inputs)
+
+    merge([speed_test(id=1), speed_test(uid="np", id=2)], SCHOOLS)
+    monkeypatch.setattr(Table, "replace_partitions", watched)
+    one_school = {"spark.sql.autoBroadcastJoinThreshold": "1", BROADCAST_LIMIT_SETTING: "400"}
+    with session_conf(spark, one_school):
+        merge([speed_test(uid="np", id=3)], SCHOOLS[1:])
+    (plan,) = plans
+    assert not re.search(r"hashpartitioning\(.*match_id", plan)
+    assert in_order(table.read(), "measurement_id", "country") == [None, "Nepal", "Nepal"]
+
+
 def test_rolling_forward_from_new_pings_alone_loses_and_doubles_none(spark, tmp_path):
     table, lookup = uptime_refresh.hourly_table(spark, tmp_path), world(spark)["school_lookup"]
 
